@@ -1,0 +1,297 @@
+"""Each step of loading, building and searching as a job of its own.
+
+These show the rows as they leave one step, which is how to find out where a movie went missing or
+why it stands where it does. They add no logic: each calls what the full flow calls.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelrank.functions.ratings import shown_rating, stored_rating
+from reelrank.functions.text import genre_tokens, release_year, without_year
+from reelrank.maintenance.changes import CHANGE_ORDER, is_delete
+from reelrank.operators.keyed import first_per_key
+from reelrank.operators.ordered import numbered, top_n
+from reelrank.plans.catalog import (
+    catalog_order,
+    genre_rows,
+    lists_genres,
+    read_catalog,
+    row_order,
+    split_year,
+    with_ids,
+    write_serving,
+)
+from reelrank.plans.loading import FILE_ORDER, land_files
+from reelrank.plans.rebuild import fill_warehouse, warehouse_in
+from reelrank.plans.relational import load_staging_database
+from reelrank.plans.search import (
+    Search,
+    distinct_genres,
+    leading_rows,
+    listed_blocks,
+    matching_rows,
+    requested_blocks,
+    search,
+    search_hits,
+)
+from reelrank.plans.staging import conform_texts, read_staged_movies, staged_means, staged_movies
+from reelrank.plans.votes import mean_of_totals, read_ratings, vote_totals
+from reelrank.sources.archives import member_records
+from reelrank.sources.csv_files import MOVIE_FILES, RATING_FILES, Layout, read_records
+from reelrank.sources.export import CsvExport
+from reelrank.sources.inputs import read_input
+from reelrank.sources.schemas import SERVING, STAGED_MOVIES
+from reelrank.sources.tables import FolderTable, insert_missing
+from reelrank.workspace import new_folder
+
+EVERY_FILTER = Search(n=10, pattern="war", year_from=1990, year_to=2015, genres="Drama|Comedy")
+
+
+# Reading and writing
+
+
+def movie_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good records of the delivered movie files, with their file and line."""
+    return _good_records(spark, land_files(spark, data_dir, "movie_lines"), MOVIE_FILES)
+
+
+def rating_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good records of the delivered rating files, with their file and line."""
+    return _good_records(spark, land_files(spark, data_dir, "rating_lines"), RATING_FILES)
+
+
+def _good_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    records = read_records(spark, path, layout).where(F.col("reason").isNull())
+    return records.select(*FILE_ORDER, *layout.loaded)
+
+
+def archive_member_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records of every archive's two members, and the members that cannot be read."""
+    return member_records(read_input(spark, data_dir, "dataset_archives"))
+
+
+def recreated_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the databases and their three tables, fill them, and count each table's rows."""
+    warehouse = warehouse_in(spark, new_folder(spark, "warehouse"))
+    stored_means = staged_means(read_ratings(spark, data_dir))
+    fill_warehouse(warehouse, read_staged_movies(spark, data_dir), stored_means)
+    movies, means, catalog = (
+        table.read().agg(F.lit(table.name.split(".")[1]), F.count("*")) for table in warehouse.tables
+    )
+    return movies.union(means).union(catalog).toDF("table_name", "n_rows")
+
+
+def staging_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged movies, read by name from Spark's catalog."""
+    warehouse = warehouse_in(spark, new_folder(spark, "warehouse"))
+    warehouse.recreate()
+    warehouse.movies.append(read_staged_movies(spark, data_dir))
+    return warehouse.movies.read()
+
+
+def movies_loaded_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging when the edited records are loaded first: the movies file only fills the gaps."""
+    staging = FolderTable(spark, new_folder(spark, "staging"), STAGED_MOVIES)
+    edits = read_input(spark, data_dir, "movie_changes").where(~is_delete())
+    insert_missing(staging, staged_movies(edits, CHANGE_ORDER))
+    insert_missing(staging, read_staged_movies(spark, data_dir))
+    return staging.read()
+
+
+def written_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table as an append to an empty one leaves it."""
+    folder = new_folder(spark, "catalog")
+    serving = FolderTable(spark, f"{folder}/catalog", SERVING)
+    movies, means = read_staged_movies(spark, data_dir), staged_means(read_ratings(spark, data_dir))
+    write_serving(movies, means, serving, FolderTable(spark, f"{folder}/too_wide"), "append")
+    return serving.read()
+
+
+def database_after_one_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both staging tables as one load over parallel connections leaves them in a database."""
+    return load_staging_database(spark, data_dir, loads=1)
+
+
+def search_as_csv(spark: SparkSession, data_dir: str, query: Search = Search(n=3)) -> DataFrame:
+    """A search result written as CSV and read back line by line."""
+    export = CsvExport(spark, new_folder(spark, "export"))
+    export.write(search(read_catalog(spark, data_dir), query))
+    return export.read()
+
+
+# From raw rows to staging
+
+
+def conformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie record with its texts fitted to staging."""
+    return conform_texts(read_input(spark, data_dir, "movies"))
+
+
+def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uncut record that wins for each movie id."""
+    records = read_input(spark, data_dir, "movies").where(F.col("movie_id").isNotNull())
+    return first_per_key(records, ["movie_id"], ["line_no"])
+
+
+def unrounded_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's number of votes and their exact mean."""
+    totals = vote_totals(read_ratings(spark, data_dir), "movie_id")
+    return totals.select("movie_id", "n_votes", mean_of_totals().alias("mean_rating"))
+
+
+def means_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exact mean beside the value that is stored for it."""
+    return unrounded_means(spark, data_dir).withColumn("rating", stored_rating(F.col("mean_rating")))
+
+
+def means_as_shown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored mean beside the value that a search shows for it."""
+    means = staged_means(read_ratings(spark, data_dir))
+    return means.withColumn("shown_rating", shown_rating(F.col("rating")))
+
+
+# From staging to the catalog
+
+
+def rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged movies that have a mean."""
+    means = staged_means(read_ratings(spark, data_dir))
+    return read_staged_movies(spark, data_dir).join(means, "movie_id")
+
+
+def bare_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged title without its year suffix."""
+    movies = read_staged_movies(spark, data_dir)
+    return movies.select("movie_id", without_year("title").alias("title"))
+
+
+def title_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged title with the year found in it, or null."""
+    movies = read_staged_movies(spark, data_dir)
+    return movies.select("movie_id", "title", release_year("title").alias("year"))
+
+
+def dated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated movies that have a year."""
+    return split_year(rated_movies(spark, data_dir))
+
+
+def movies_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated movies whose genre list is not the placeholder for none."""
+    return dated_movies(spark, data_dir).where(lists_genres())
+
+
+def genre_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of every staged genre list with its position from 0, blank ones included."""
+    entries = F.posexplode(genre_tokens("genres")).alias("position", "genre")
+    return read_staged_movies(spark, data_dir).select("movie_id", entries)
+
+
+def all_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per usable movie and entry of its genre list, blank entries included."""
+    movies = movies_with_genres(spark, data_dir)
+    return movies.withColumn("genre", F.explode(genre_tokens("genres"))).drop("genres")
+
+
+def named_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre rows without the blank entries, before their width is checked."""
+    return genre_rows(rated_movies(spark, data_dir))
+
+
+def catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surrogate id that each catalog row would get."""
+    return with_ids(read_catalog(spark, data_dir)).select("id", "movie_id", "genre")
+
+
+# Searching
+
+
+def released_since(spark: SparkSession, data_dir: str, year: int = 1990) -> DataFrame:
+    """The catalog rows of ``year`` and later."""
+    return matching_rows(read_catalog(spark, data_dir), Search(year_from=year))
+
+
+def released_until(spark: SparkSession, data_dir: str, year: int = 1995) -> DataFrame:
+    """The catalog rows of ``year`` and earlier."""
+    return matching_rows(read_catalog(spark, data_dir), Search(year_to=year))
+
+
+def titles_matching(spark: SparkSession, data_dir: str, pattern: str = "war") -> DataFrame:
+    """The catalog rows whose title has ``pattern`` anywhere, in exactly that case."""
+    return matching_rows(read_catalog(spark, data_dir), Search(pattern=pattern))
+
+
+def rows_of_genre(spark: SparkSession, data_dir: str, genre: str = "drama") -> DataFrame:
+    """The catalog rows of ``genre``, however either is spelled."""
+    return matching_rows(read_catalog(spark, data_dir), Search(genres=genre))
+
+
+def filtered_rows(spark: SparkSession, data_dir: str, query: Search = EVERY_FILTER) -> DataFrame:
+    """The catalog rows that pass all filters of a search, before N is applied."""
+    return matching_rows(read_catalog(spark, data_dir), query)
+
+
+def parsed_genre_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks that each logged request with a genre list asks for, in their order."""
+    requests = read_input(spark, data_dir, "search_log").select("request_id", "genres").distinct()
+    return listed_blocks(requests.where(F.col("genres") != ""))
+
+
+def rows_per_block(spark: SparkSession, data_dir: str, genres: str = "War|drama|War") -> DataFrame:
+    """The catalog rows paired with each entry of a genre list that asks for them."""
+    blocks = F.broadcast(requested_blocks(spark, genres))
+    return rows_of_genre(spark, data_dir, genres).join(blocks, "genre_key")
+
+
+def catalog_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct genres of the catalog."""
+    return distinct_genres(read_catalog(spark, data_dir))
+
+
+def ordered_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's genres in the order in which a search without a list goes through them."""
+    return numbered(catalog_genres(spark, data_dir), ["genre_key"]).drop("genre_key")
+
+
+def sorted_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole catalog, numbered genre by genre and best first."""
+    return numbered(read_catalog(spark, data_dir), catalog_order())
+
+
+def places_in_genre(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    """Every catalog row with its place in its genre."""
+    return top_n(read_catalog(spark, data_dir), ["genre_key"], row_order(), n)
+
+
+def genre_leaders(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The first ``n`` rows of each genre, still with their stored rating."""
+    return places_in_genre(spark, data_dir, n)
+
+
+def ordered_blocks(spark: SparkSession, data_dir: str, genres: str = "drama|War|Action") -> DataFrame:
+    """Three hits per listed genre, showing that blocks follow the names' code points."""
+    hits = search_hits(read_catalog(spark, data_dir), Search(n=3, genres=genres))
+    return hits.select("row_no", "block_no", "requested", "movie_id")
+
+
+def repeated_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hits per listed genre, showing that a genre listed twice is answered twice."""
+    return ordered_blocks(spark, data_dir, "Drama|Comedy|Drama")
+
+
+def full_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A search without arguments: the whole catalog in the columns that a user is shown."""
+    return search(read_catalog(spark, data_dir))
+
+
+def films_of_one_genre(
+    spark: SparkSession, data_dir: str, query: Search = Search(10, "war", 1990, None, "Drama")
+) -> DataFrame:
+    """The single-genre search, which also gives each hit's movie id."""
+    return leading_rows(read_catalog(spark, data_dir), query)
+
+
+def filtered_search(spark: SparkSession, data_dir: str, query: Search = EVERY_FILTER) -> DataFrame:
+    """A search that uses every argument."""
+    return search(read_catalog(spark, data_dir), query)
