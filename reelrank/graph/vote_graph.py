@@ -1,0 +1,71 @@
+"""Votes as a graph of users and movies, for jobs that pass values back and forth many times."""
+
+import math
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.operators.skew import Salting
+from reelrank.session import broadcast_bytes, rows_per_task
+from reelrank.workspace import checkpointed
+
+_OTHER_END = {"user_id": "movie_id", "movie_id": "user_id"}
+_FEWEST_VOTES_PER_TASK = 50_000
+
+
+class VoteGraph:
+    """(user_id, movie_id, ...) rows, shuffled once by each end and cached for the ``with`` block.
+
+    After that the votes never move: a step sends only one row of numbers per user or movie. If
+    those are few enough they are broadcast; otherwise they are shuffled to where the votes lie. Hot
+    users and movies are salted in both layouts, and a lost cache is rebuilt from a checkpoint.
+    """
+
+    def __init__(self, votes: DataFrame):
+        self.votes = checkpointed(votes)
+        self._spark = votes.sparkSession
+        self._n_nodes, self._salting, self._laid_out = {}, {}, {}
+        for end in _OTHER_END:
+            self._lay_out(end)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for votes in self._laid_out.values():
+            votes.unpersist()
+
+    def per_user(self, *aggregates: Column, movies: DataFrame | None = None) -> DataFrame:
+        """Aggregate each user's votes, which also see their movie's numbers in ``movies``."""
+        return self._aggregate("user_id", aggregates, movies)
+
+    def per_movie(self, *aggregates: Column, users: DataFrame | None = None) -> DataFrame:
+        """Aggregate each movie's votes, which also see their user's numbers in ``users``."""
+        return self._aggregate("movie_id", aggregates, users)
+
+    def _lay_out(self, end: str) -> None:
+        degrees = self.votes.groupBy(end).count()
+        n_nodes, n_votes, largest = degrees.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        n_votes, cores = n_votes or 1, self._spark.sparkContext.defaultParallelism
+        partitions = max(
+            math.ceil(n_votes / rows_per_task(self._spark)),
+            min(math.ceil(n_votes / _FEWEST_VOTES_PER_TASK), cores),
+        )
+        salting = Salting(degrees, [end], largest or 0)
+        self._n_nodes[end], self._salting[end] = n_nodes, salting
+        self._laid_out[end] = (
+            salting.split(self.votes).repartition(partitions, *salting.join_keys).persist()
+        )
+
+    def _aggregate(
+        self, end: str, aggregates: tuple[Column, ...], values: DataFrame | None
+    ) -> DataFrame:
+        source = _OTHER_END[end]
+        if values is None:
+            votes = self._laid_out[end]
+        elif 8 * (len(values.columns) + 1) * self._n_nodes[source] <= broadcast_bytes(self._spark):
+            votes = self._laid_out[end].join(F.broadcast(values), source)
+        else:
+            votes = self._salting[source].join(self._laid_out[source], values, hint="shuffle_hash")
+        return votes.groupBy(end).agg(*aggregates)
