@@ -14,7 +14,7 @@ from reelrank.functions.text import (
     without_year,
 )
 from reelrank.operators.ordered import numbered
-from reelrank.plans.staging import read_staged_movies, set_aside, staged_means
+from reelrank.plans.staging import read_staged_movies, refuse_any, set_aside, staged_means
 from reelrank.plans.votes import read_ratings
 from reelrank.sources.schemas import SERVING, SERVING_GENRE_WIDTH, SERVING_TITLE_WIDTH
 from reelrank.sources.tables import FolderTable, Table, publish
@@ -79,6 +79,12 @@ def catalog_rows(movies: DataFrame, scores: DataFrame) -> DataFrame:
     return rows.select("movie_id", "title", "year", "genre", "genre_key", *measures)
 
 
+def too_wide_rows(movies: DataFrame, means: DataFrame) -> DataFrame:
+    """The rows that ``catalog_rows`` leaves out for their width."""
+    long_texts = movies.where(~fits_serving(genre="genres"))
+    return genre_rows(long_texts.join(means, "movie_id")).where(~fits_serving())
+
+
 def listable_movies(movies: DataFrame) -> DataFrame:
     """The staged movies that are in the catalog once they have a vote, one row each.
 
@@ -119,9 +125,7 @@ def write_serving(
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-    long_texts = movies.where(~fits_serving(genre="genres"))
-    too_wide = genre_rows(long_texts.join(means, "movie_id")).where(~fits_serving())
-    set_aside(too_wide, quarantine, strict)
+    set_aside(too_wide_rows(movies, means), quarantine, strict)
     write = serving.replace if mode == "replace" else serving.append
     write(clustered(catalog_rows(movies, means)))
 
@@ -163,8 +167,11 @@ def build_catalog(
 ) -> DataFrame:
     """Fill both staging tables, turn them into the serving table and return that."""
     output_dir = output_dir or new_folder(spark, "catalog")
-    movies = publish(read_staged_movies(spark, data_dir), f"{output_dir}/staged_movies")
-    means = publish(staged_means(read_ratings(spark, data_dir)), f"{output_dir}/staged_means")
+    movies, means = read_staged_movies(spark, data_dir), staged_means(read_ratings(spark, data_dir))
+    if strict:
+        refuse_any(too_wide_rows(movies, means))
+    movies = publish(movies, f"{output_dir}/staged_movies")
+    means = publish(means, f"{output_dir}/staged_means")
     serving = FolderTable(spark, f"{output_dir}/catalog", SERVING)
     write_serving(movies, means, serving, FolderTable(spark, f"{output_dir}/too_wide"), mode, strict)
     return serving.read()

@@ -34,12 +34,18 @@ def staged_means(ratings: DataFrame) -> DataFrame:
     return movie_scores(vote_totals(ratings, "movie_id")).drop("n_votes")
 
 
+def refuse_any(rejected: DataFrame) -> None:
+    """Raise ``RejectedRowsError`` if there is a rejected row."""
+    if example := rejected.take(1):
+        raise RejectedRowsError(f"strict load stopped at {example[0].asDict()}")
+
+
 def set_aside(rejected: DataFrame, quarantine: Table, strict: bool = False) -> None:
     """Write rejected rows to a quarantine table or, if ``strict``, fail on the first of them."""
-    if not strict:
+    if strict:
+        refuse_any(rejected)
+    else:
         quarantine.replace(rejected)
-    elif example := rejected.take(1):
-        raise RejectedRowsError(f"strict load stopped at {example[0].asDict()}")
 
 
 def read_staged_movies(spark: SparkSession, data_dir: str) -> DataFrame:

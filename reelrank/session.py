@@ -1,5 +1,8 @@
 """A Spark session for the command line, and the settings that the library reads from a session."""
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.reelrank.broadcastBytes"
@@ -20,6 +23,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, then put back what the session had."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is broadcast instead of shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))

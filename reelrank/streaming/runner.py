@@ -1,13 +1,12 @@
 """What all streaming jobs share: how they start, and how stored history is replayed through them."""
 
-import contextlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelrank.session import shuffle_partitions
+from reelrank.session import session_settings, shuffle_partitions
 from reelrank.sources.tables import FolderTable, KeyedTable
 from reelrank.workspace import checkpointed, new_folder
 
@@ -42,7 +41,9 @@ class StreamJob:
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else catch up and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _sized_state(self.spark):
+        # A query keeps its first number of state partitions for good, so it is not left at 200.
+        partitions = str(shuffle_partitions(self.spark))
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": partitions}):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 .trigger(**trigger)
@@ -92,7 +93,7 @@ def each_batch(stream: DataFrame, write: Callable[[DataFrame, str], None]) -> Da
 
     def write_labelled(batch: DataFrame, batch_id: int) -> None:
         # The stream's own session has adaptive execution off; the batch work here gains from it.
-        with _setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             write(batch, f"batch{batch_id}")
 
     return stream.writeStream.outputMode("update").foreachBatch(write_labelled)
@@ -131,21 +132,3 @@ def _equal_periods(rows: DataFrame, instant: str, count: int) -> list[Column]:
     first, span = first or 0, (last or 0) - (first or 0) + 1
     cuts = [F.timestamp_micros(F.lit(first + span * at // count)) for at in range(count + 1)]
     return [(F.col(instant) >= cuts[at]) & (F.col(instant) < cuts[at + 1]) for at in range(count)]
-
-
-def _sized_state(spark: SparkSession) -> contextlib.AbstractContextManager:
-    """A query keeps its first number of state partitions for good, so it is not left at 200."""
-    return _setting(spark, "spark.sql.shuffle.partitions", str(shuffle_partitions(spark)))
-
-
-@contextlib.contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)

@@ -1,5 +1,7 @@
 """Comparing a job's result with what DuckDB makes of the same tables."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -43,6 +45,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).split("[")[0] for field in table.schema}
 
