@@ -10,12 +10,12 @@ from reelrank.operators.cooccurrence import audience_overlaps, item_sizes
 from reelrank.operators.ordered import top_n
 from reelrank.operators.skew import lookup_join
 from reelrank.plans.votes import current_likes, current_votes, is_vote, read_ratings
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, stored
 
 
 def similar_movies(votes: DataFrame, n: int = 10, min_common: int = 3) -> DataFrame:
     """Each movie's ``n`` nearest by the cosine of their ratings, given one vote per user and movie."""
-    entries = checkpointed(votes.select("user_id", "movie_id", "rating").toDF("user_id", "item", "weight"))
+    entries = stored(votes.select("user_id", "movie_id", "rating").toDF("user_id", "item", "weight"))
     movies = item_sizes(entries).where(F.col("norm") > 0).withColumn("min_common", F.lit(min_common))
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
     neighbours = audience_overlaps(entries, movies, best=n).select(
@@ -30,7 +30,7 @@ def similar_movies(votes: DataFrame, n: int = 10, min_common: int = 3) -> DataFr
 def similar_audiences(ratings: DataFrame, min_overlap: float = 0.3, min_voters: int = 10) -> DataFrame:
     """All pairs of movies whose common voters are at least ``min_overlap`` of their joint voters."""
     votes = ratings.where(is_vote() & F.col("user_id").isNotNull())
-    entries = _unweighted(checkpointed(votes.select("user_id", "movie_id").distinct()))
+    entries = _unweighted(stored(votes.select("user_id", "movie_id").distinct()))
     # Such a pair shares that part of either audience at least, which rules out most pairs early.
     min_common = F.greatest(F.floor(F.col("audience") * min_overlap), F.lit(1))
     movies = item_sizes(entries).where(F.col("audience") >= min_voters)
@@ -108,7 +108,7 @@ def liked_together_sets(
 
     Only users who like two or more movies count towards the share.
     """
-    likes = checkpointed(current_likes(read_ratings(spark, data_dir)))
+    likes = stored(current_likes(read_ratings(spark, data_dir)))
     n_users = likes.groupBy("user_id").count().where(F.col("count") > 1).count()
     return frequent_sets(likes, max(min_users, math.ceil(n_users / one_user_in))).select(
         F.array_join(F.col("movies").cast("array<string>"), ",").alias("movie_ids"),

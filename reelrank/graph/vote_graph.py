@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.skew import Salting
 from reelrank.session import broadcast_bytes, rows_per_task
-from reelrank.workspace import checkpointed
+from reelrank.workspace import stored
 
 _OTHER_END = {"user_id": "movie_id", "movie_id": "user_id"}
 _FEWEST_VOTES_PER_TASK = 50_000
@@ -19,11 +19,11 @@ class VoteGraph:
 
     After that the votes never move: a step sends only one row of numbers per user or movie. If
     those are few enough they are broadcast; otherwise they are shuffled to where the votes lie. Hot
-    users and movies are salted in both layouts, and a lost cache is rebuilt from a checkpoint.
+    users and movies are salted in both layouts, and a lost cache is rebuilt from a stored table.
     """
 
     def __init__(self, votes: DataFrame):
-        self.votes = checkpointed(votes)
+        self.votes = stored(votes)
         self._spark = votes.sparkSession
         self._n_nodes, self._salting, self._laid_out = {}, {}, {}
         for end in _OTHER_END:

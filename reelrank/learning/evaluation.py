@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.skew import lookup_join
 from reelrank.sources.tables import publish
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, stored
 
 log = logging.getLogger(__name__)
 
@@ -17,7 +17,7 @@ REGULAR_USER_VOTES = 5
 
 def hold_out_last_votes(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split current votes into those to learn from and the last one of each regular user."""
-    votes = checkpointed(votes)
+    votes = stored(votes)
     held_out = checkpointed(
         votes.groupBy("user_id")
         .agg(F.max(F.struct("rated_at", "movie_id", "rating")).alias("last"), F.count("*").alias("n"))

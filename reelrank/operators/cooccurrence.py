@@ -1,19 +1,20 @@
 """Exact overlaps between items' audiences, as a tiled sparse matrix product.
 
-A self-join on the user would shuffle one row for every two votes of every user. Here items are
-hashed into blocks of about a task's worth of votes, and Spark sends each vote only to the tiles
-(pairs of blocks) in which its user has another vote. A task multiplies one tile in small batches
-and returns just the pairs that are wanted.
+A self-join on the user would shuffle and add up one row for every two votes of every user. Here
+items are hashed into blocks, and Spark sends each vote only to the tiles (pairs of blocks) in which
+its user has another vote. A task multiplies one tile in small batches and returns just the pairs
+that are wanted.
 
 Both kinds of skew are handled without losing a pair:
 
-* An item with more votes than fit a task is a block of its own. A tile of two such items is
-  sharded by user, and Spark adds up the shards.
+* An item with more votes than a block should have is a block of its own. Its tiles are sharded by
+  user where they would be too large, and Spark adds up the shards.
 * A user with a vast number of votes is not multiplied out. A pair needs ``min_common`` users, so
   it is still found when an item's ``min_common - 1`` busiest users are left out; these are then
   looked up only for the pairs that were found.
 """
 
+import bisect
 import itertools
 import math
 import sys
@@ -30,11 +31,12 @@ from reelrank.operators.skew import lookup_join
 from reelrank.session import rows_per_task, shuffle_partitions
 from reelrank.workspace import checkpointed
 
+_TILE = ["row_block", "column_block", "shard", "n_shards", "n_hot"]
 _PAIRS = (
     "item_a BIGINT, item_b BIGINT, audience_a BIGINT, audience_b BIGINT, "
     "min_common BIGINT, n_common BIGINT, cosine DOUBLE"
 )
-_PRODUCTS_PER_BATCH = 1 << 17
+_PRODUCTS_PER_BATCH = 1 << 16
 # Looking a user up beats multiplying them out once they outweigh an item's other users this much.
 _LOOKUP_ADVANTAGE = 4
 # Pairs this close to the last of the best are kept too, so that callers may round before ranking.
@@ -48,7 +50,7 @@ def audience_overlaps(votes: DataFrame, items: DataFrame, best: int | None = Non
     """Each pair of items with enough common users, once, with ``item_a < item_b``.
 
     Args:
-        votes: (user_id, item, weight), at most one row per user and item. It is read twice.
+        votes: (user_id, item, weight), at most one row per user and item. It is read repeatedly.
         items: (item, audience, norm, min_common) for the items to compare: their number of votes,
             the length of their vector of weights, and the fewest users a pair with them must share.
         best: If given, a pair may be left out when it is among the ``best`` of neither item.
@@ -56,43 +58,17 @@ def audience_overlaps(votes: DataFrame, items: DataFrame, best: int | None = Non
     Returns:
         (item_a, item_b, audience_a, audience_b, n_common, cosine).
     """
-    spark = votes.sparkSession
-    capacity = rows_per_task(spark)
     items = checkpointed(items.where(F.col("audience") >= F.col("min_common")))
-    n_votes = items.agg(F.sum("audience")).first()[0] or 0
-    enough_for_all_cores = math.isqrt(2 * spark.sparkContext.defaultParallelism)
-    n_blocks = max(math.ceil(n_votes / capacity), enough_for_all_cores)
-
-    shards = F.ceil(F.col("audience") / capacity)
-    block_id = F.when(shards > 1, F.col("item")).otherwise(F.pmod(F.xxhash64("item"), F.lit(n_blocks)))
-    blocked = items.withColumn("block", F.struct(shards.alias("shards"), block_id.alias("id")))
-    placed = lookup_join(votes, blocked, ["item"])
-    reach = (
-        placed.groupBy("user_id")
-        .agg(F.collect_set("block").alias("blocks"), F.count("*").alias("n_items"))
-        .where(F.col("n_items") > 1)
-    )
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    tile = F.struct(low, high, F.pmod(F.xxhash64("user_id"), low["shards"]))
-    tiled = (
-        lookup_join(placed, reach, ["user_id"])
-        .withColumn("partner", F.explode("blocks"))
-        .withColumns({"tile": tile, "is_row": F.col("block") == low, "is_column": F.col("block") == high})
-        .drop("block", "partner", "blocks", "n_items")
-    )
 
     def multiply(table: pa.Table) -> pa.Table:
         return _Tile(table).wanted_pairs(best)
 
     # The work in a tile far exceeds its size, so its partitions must not be coalesced by size.
-    parts = (
-        tiled.withColumn("is_shard", F.col("tile.col1.shards") > 1)
-        .repartition(4 * shuffle_partitions(spark), "tile")
-        .groupBy("tile")
-        .applyInArrow(multiply, _PAIRS)
-    )
+    tiled = _tiled(votes, items).repartition(4 * shuffle_partitions(votes.sparkSession), *_TILE)
     return (
-        parts.groupBy("item_a", "item_b", "audience_a", "audience_b", "min_common")
+        tiled.groupBy(*_TILE)
+        .applyInArrow(multiply, _PAIRS)
+        .groupBy("item_a", "item_b", "audience_a", "audience_b", "min_common")
         .agg(F.sum("n_common").alias("n_common"), F.sum("cosine").alias("cosine"))
         .where(F.col("n_common") >= F.col("min_common"))
         .drop("min_common")
@@ -105,58 +81,121 @@ def item_sizes(votes: DataFrame) -> DataFrame:
     return votes.groupBy("item").agg(F.count("*").alias("audience"), norm.alias("norm"))
 
 
+def _block_count(votes: DataFrame, n_votes: int) -> int:
+    """The fewest blocks that busy all cores and give each side of a tile a task's worth of rows.
+
+    A vote goes to no more tiles than its user has votes, so tiles thin out as blocks multiply.
+    """
+    spark = votes.sparkSession
+    capacity = rows_per_task(spark)
+    fewest = math.isqrt(2 * spark.sparkContext.defaultParallelism)
+    if n_votes <= fewest * capacity:
+        return fewest
+    degrees = votes.groupBy("user_id").count()
+    classes = degrees.groupBy(F.ceil(F.log2("count"))).agg(F.max("count"), F.sum("count")).collect()
+
+    def fits(n_blocks: int) -> bool:
+        n_rows = sum(size * min(degree, n_blocks) for _, degree, size in classes)
+        return n_rows <= capacity * n_blocks**2
+
+    return bisect.bisect_left(range(math.ceil(n_votes / capacity)), True, fewest, key=fits)
+
+
+def _tiled(votes: DataFrame, items: DataFrame) -> DataFrame:
+    """Each vote once per tile that needs it, marked as lying on the row side, the column or both."""
+    n_votes = items.agg(F.sum("audience")).first()[0] or 0
+    n_blocks, capacity = _block_count(votes, n_votes), rows_per_task(votes.sparkSession)
+    block_votes = max(n_votes // n_blocks, capacity)
+
+    load = F.ceil(F.col("audience") / block_votes)
+    block_id = F.when(load > 1, F.col("item")).otherwise(F.pmod(F.xxhash64("item"), F.lit(n_blocks)))
+    blocked = items.withColumn("block", F.struct(load.alias("load"), block_id.alias("id")))
+    placed = lookup_join(votes, blocked, ["item"])
+    reach = (
+        placed.groupBy("user_id", "block")
+        .count()
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("block", "count")).alias("partners"), F.sum("count").alias("n"))
+        .where(F.col("n") > 1)
+    )
+
+    own, other = F.col("block"), F.col("partner.block")
+    low, high = F.least(own, other), F.greatest(own, other)
+    # A tile grows with both of its blocks, but has no more users than the smaller of them.
+    n_shards = F.least(low["load"] * high["load"], F.ceil(low["load"] * (block_votes / capacity)))
+    return (
+        lookup_join(placed, reach, ["user_id"])
+        .withColumn("partner", F.explode("partners"))
+        .where((own != other) | (F.col("partner.count") > 1))
+        .select(
+            low["id"].alias("row_block"),
+            high["id"].alias("column_block"),
+            F.pmod(F.xxhash64("user_id"), n_shards).cast("int").alias("shard"),
+            n_shards.cast("int").alias("n_shards"),
+            ((low["load"] > 1).cast("byte") + (high["load"] > 1).cast("byte")).alias("n_hot"),
+            (own == low).alias("is_row"),
+            (own == high).alias("is_column"),
+            "user_id",
+            "weight",
+            *items.columns,
+        )
+    )
+
+
 class _Pairs(NamedTuple):
     row: np.ndarray
     column: np.ndarray
     n_common: np.ndarray
     cosine: np.ndarray
 
-    def select(self, mask: np.ndarray) -> "_Pairs":
-        return _Pairs(*(values[mask] for values in self))
-
 
 class _Tile:
     """The votes of one tile, with its users and items renumbered from zero."""
 
     def __init__(self, table: pa.Table):
-        def values(name: str) -> np.ndarray:
-            return table[name].to_numpy()
-
-        self.ids, sample, item = np.unique(values("item"), return_index=True, return_inverse=True)
-        self.width = len(self.ids)
-        self.audience, self.norm = values("audience")[sample], values("norm")[sample]
-        self.min_common = values("min_common")[sample].astype(np.int64)
+        def values(name: str, rows: np.ndarray) -> np.ndarray:
+            return table[name].to_numpy()[rows]
+
+        def codes(name: str) -> np.ndarray:
+            return table[name].combine_chunks().dictionary_encode().indices.to_numpy().astype(int)
+
+        item = codes("item")
+        self.width = item.max() + 1
+        sample = np.empty(self.width, int)
+        sample[item] = np.arange(len(item))
+        self.ids, self.audience = values("item", sample), values("audience", sample)
+        self.norm, self.min_common = values("norm", sample), values("min_common", sample).astype(int)
         # A shard sees only some of a pair's users, so it cannot tell that there are too few.
-        self.need = np.ones_like(self.min_common) if table["is_shard"][0].as_py() else self.min_common
-
-        user_start = np.unique(values("user_id"), return_inverse=True)[1] * self.width
-        weight, is_row, is_column = values("weight"), values("is_row"), values("is_column")
-        cells = (user_start + item)[is_column]
-        by_cell = np.argsort(cells)
-        self.cells = cells[by_cell]
-        self.cell_item, self.cell_weight = item[is_column][by_cell], weight[is_column][by_cell]
-
-        # Each vote on the row side meets a run of its user's cells; within one block, the later ones.
-        first_partner = np.where(is_column, item + 1, 0)
-        start = np.searchsorted(self.cells, (user_start + first_partner)[is_row])
-        length = np.searchsorted(self.cells, user_start[is_row] + self.width) - start
-        by_item = np.argsort(item[is_row] * (self.width + 1) + length)
-        by_item = by_item[length[by_item] > 0]
-        self.start, self.length = start[by_item], length[by_item]
-        self.item, self.weight = item[is_row][by_item], weight[is_row][by_item]
-        self.user_start = user_start[is_row][by_item]
+        is_whole = table["n_shards"][0].as_py() == 1
+        self.need = self.min_common if is_whole else np.ones_like(self.min_common)
+
+        cell = codes("user_id") * self.width + item
+        by_cell = np.argsort(cell)
+        rows, columns = by_cell[values("is_row", by_cell)], by_cell[values("is_column", by_cell)]
+        self.cells, self.cell_item = cell[columns], item[columns]
+        self.cell_weight = values("weight", columns)
+
+        # A vote on the row side meets its user's run of cells; within one block, the later ones.
+        user_start = cell[rows] - item[rows]
+        first_cell = np.where(values("is_column", rows), cell[rows] + 1, user_start)
+        start = np.searchsorted(self.cells, first_cell)
+        length = np.searchsorted(self.cells, user_start + self.width) - start
+        order = np.argsort(item[rows] * (self.width + 1) + length)
+        order = order[length[order] > 0]
+        self.start, self.length, self.user_start = start[order], length[order], user_start[order]
+        self.item, self.weight = item[rows[order]], values("weight", rows[order])
 
     def wanted_pairs(self, best: int | None) -> pa.Table:
         """The tile's pairs with enough common users, thinned to each item's ``best`` if given."""
-        found = [_Pairs(*(np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, np.float64)))]
-        unthinned = 0
+        found, unthinned = [], 0
         for pairs in self._products():
             found.append(pairs)
             unthinned += len(pairs.row)
             if best and unthinned > 2 * best * self.width:
-                found, unthinned = [_best_only(_concatenated(found), best)], 0
-        pairs = _best_only(_concatenated(found), best) if best else _concatenated(found)
-        a, b = np.minimum(pairs.row, pairs.column), np.maximum(pairs.row, pairs.column)
+                found, unthinned = [_merged(found, best)], 0
+        pairs = _merged(found, best)
+        in_order = self.ids[pairs.row] < self.ids[pairs.column]
+        a, b = np.where(in_order, (pairs.row, pairs.column), (pairs.column, pairs.row))
         return pa.table(
             {
                 "item_a": self.ids[a],
@@ -171,7 +210,7 @@ class _Tile:
 
     def _products(self) -> Iterator[_Pairs]:
         """Multiply whole rows, as many at a time as make a batch."""
-        row_end = np.searchsorted(self.item, np.arange(self.width), side="right")
+        row_end = np.searchsorted(self.item, np.arange(self.width), "right")
         is_busiest = row_end[self.item] - np.arange(len(self.item)) < self.need[self.item]
         rest = np.bincount(self.item, self.length * ~is_busiest, self.width)
         looked_up = is_busiest & (self.length > _LOOKUP_ADVANTAGE * rest[self.item])
@@ -185,14 +224,13 @@ class _Tile:
 
     def _multiply(self, expanded: np.ndarray, looked_up: np.ndarray) -> _Pairs:
         vote, cell = _runs(expanded, self.start[expanded], self.length[expanded])
-        pair, slot, n_common = np.unique(
-            self.item[vote] * self.width + self.cell_item[cell], return_inverse=True, return_counts=True
-        )
+        meetings = self.item[vote] * self.width + self.cell_item[cell]
+        pair, slot, n_common = np.unique(meetings, return_inverse=True, return_counts=True)
         dot = np.bincount(slot, self.weight[vote] * self.cell_weight[cell], len(pair))
         row, column = np.divmod(pair, self.width)
 
-        first = np.searchsorted(row, self.item[looked_up])
-        vote, slot = _runs(looked_up, first, np.searchsorted(row, self.item[looked_up], "right") - first)
+        first, last = (np.searchsorted(row, self.item[looked_up], end) for end in ("left", "right"))
+        vote, slot = _runs(looked_up, first, last - first)
         sought = self.user_start[vote] + column[slot]
         cell = np.searchsorted(self.cells, sought).clip(max=len(self.cells) - 1)
         hit = self.cells[cell] == sought
@@ -200,27 +238,27 @@ class _Tile:
         n_common = n_common + np.bincount(slot[hit], minlength=len(pair))
         dot = dot + np.bincount(slot[hit], products, len(pair))
 
-        pairs = _Pairs(row, column, n_common, dot)
-        pairs = pairs.select(n_common >= np.maximum(self.need[row], self.need[column]))
-        return pairs._replace(cosine=pairs.cosine / (self.norm[pairs.row] * self.norm[pairs.column]))
+        enough = n_common >= np.maximum(self.need[row], self.need[column])
+        row, column = row[enough], column[enough]
+        cosine = dot[enough] / (self.norm[row] * self.norm[column])
+        return _Pairs(row, column, n_common[enough], cosine)
 
 
-def _runs(owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _runs(owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """Every index of the runs ``start .. start + length``, each beside the owner of its run."""
     shifts = starts - (np.cumsum(lengths) - lengths)
     return np.repeat(owners, lengths), np.arange(lengths.sum()) + np.repeat(shifts, lengths)
 
 
-def _concatenated(parts: list[_Pairs]) -> _Pairs:
-    return _Pairs(*(np.concatenate(values) for values in zip(*parts)))
-
-
-def _best_only(pairs: _Pairs, best: int) -> _Pairs:
-    """The pairs that are among the ``best`` of their row or of their column."""
+def _merged(parts: list[_Pairs], best: int | None) -> _Pairs:
+    """All pairs of the parts, or those among the ``best`` of their row or of their column."""
+    pairs = _Pairs(*(np.concatenate(values) for values in zip(*parts)))
+    if not best:
+        return pairs
     keep = np.zeros(len(pairs.row), bool)
     for item in (pairs.row, pairs.column):
         order = np.lexsort((-pairs.cosine, item))
-        owner, cosine = item[order], pairs.cosine[order]
-        end = np.minimum(np.searchsorted(owner, owner) + best, np.searchsorted(owner, owner, "right"))
-        keep[order] |= ~(cosine < cosine[end - 1] - _TIE_MARGIN)
-    return pairs.select(keep)
+        sizes = np.bincount(item)
+        last_of_best = np.cumsum(sizes) - sizes + np.minimum(sizes, best) - 1
+        keep |= pairs.cosine >= pairs.cosine[order[last_of_best[item]]] - _TIE_MARGIN
+    return _Pairs(*(values[keep] for values in pairs))

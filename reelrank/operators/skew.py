@@ -33,6 +33,15 @@ def lookup_join(
     return salting.join(salting.split(facts), lookup, how)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure ``rows``, and mark them for broadcast if they are within the limit.
+
+    Spark's own choice of a broadcast comes only after it has begun to shuffle the other side.
+    """
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured, uncompressed size of ``rows`` is within the broadcast limit."""
     size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).collect()[0][0]
@@ -60,7 +69,8 @@ class Salting:
         """Give every row one of its key's sub-keys, the same one again if a task is retried."""
         if self._hot is None:
             return facts
-        scatter = F.xxhash64(F.spark_partition_id(), *facts.columns)
+        hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+        scatter = F.xxhash64(F.spark_partition_id(), *hashable)
         return self._with_splits(facts).withColumn(_SALT, F.pmod(scatter, _SPLITS)).drop(_SPLITS)
 
     def join(

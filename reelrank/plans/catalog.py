@@ -91,10 +91,15 @@ def listable_movies(movies: DataFrame) -> DataFrame:
     ``genre_keys`` holds the sorted, distinct keys of the movie's catalog rows. Jobs that count a
     movie once per genre start here, which spares them a shuffle to undo repeated rows.
     """
-    accepted = F.filter(listed_genres(), lambda genre: fits_serving(genre=genre))
-    keys = F.sort_array(F.array_distinct(F.transform(accepted, lambda genre: fold(genre))))
-    usable = split_year(movies).where(lists_genres()).where(F.size(accepted) > 0)
-    return usable.withColumn("genre_keys", keys).drop("genres")
+
+    def is_accepted(genre: Column) -> Column:
+        return ~is_blank(genre) & (F.length(genre) <= SERVING_GENRE_WIDTH)
+
+    tokens = genre_tokens("genres")
+    keys = F.transform(F.filter(tokens, is_accepted), fold)
+    usable = lists_genres() & (F.length("title") <= SERVING_TITLE_WIDTH) & F.exists(tokens, is_accepted)
+    listable = split_year(movies).where(usable)
+    return listable.withColumn("genre_keys", F.sort_array(F.array_distinct(keys))).drop("genres")
 
 
 def per_genre(movies: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from reelrank.operators.ordered import top_n
 from reelrank.operators.skew import lookup_join
 from reelrank.plans.catalog import per_genre, rank_order, read_catalog_movies, read_listable_movies
 from reelrank.plans.votes import current_votes, is_vote, read_ratings
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, stored
+
+_PAGE = 1024
 
 
 def with_genres(votes: DataFrame, movies: DataFrame) -> DataFrame:
@@ -19,21 +21,25 @@ def first_unseen_places(lists: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     """For each user and ranked list, the first ``n`` places that the user has not seen.
 
     ``lists`` holds (user_id, genre_key, n_seen) and ``seen`` holds (user_id, genre_key, place).
-    Each wanted place is at most ``n`` steps after a seen place or after the start of the list, and
-    within its first ``n_seen + n``. The work is thus proportional to the user's votes near the top
-    of the list and not to the list's length. Places may lie beyond the end of a short list.
+    The wanted places lie within a list's first ``n_seen + n``, so the work follows the user's votes
+    near the top and not the list's length. Lists are searched page by page, which shares a user who
+    has seen nearly everything among many tasks. Places may lie beyond the end of a short list.
     """
     keys = ["user_id", "genre_key"]
-    place = F.col("place")
-    near_top = lookup_join(seen, lists, keys).where(place < F.col("n_seen") + n)
-    anchors = near_top.select(*keys, "place").union(lists.select(*keys, F.lit(0)))
-    steps = anchors.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(n))))
-    unseen = (
-        steps.groupBy(*keys, (place + F.col("step")).alias("place"))
-        .agg(F.min("step").alias("step"))
-        .where(F.col("step") > 0)
+    reach = F.col("n_seen") + n
+    near_top = lookup_join(seen, lists, keys).where(F.col("place") < reach)
+    page_of_place = F.floor((F.col("place") - 1) / _PAGE).alias("page")
+    every_page = F.explode(F.sequence(F.lit(0), F.floor((reach - 1) / _PAGE))).alias("page")
+    pages = (
+        near_top.select(*keys, page_of_place, "place")
+        .unionByName(lists.select(*keys, every_page), allowMissingColumns=True)
+        .groupBy(*keys, "page")
+        .agg(F.collect_list("place").alias("seen"))
     )
-    return top_n(unseen.drop("step"), keys, ["place"], n, "pick")
+    before = F.col("page") * _PAGE
+    head = F.sequence(before + 1, before + F.least(F.size("seen") + n, F.lit(_PAGE)))
+    unseen = F.explode(F.slice(F.array_except(head, "seen"), 1, n)).alias("place")
+    return top_n(pages.select(*keys, unseen), keys, ["place"], n, "pick")
 
 
 def unseen_top_for_users(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -43,7 +49,7 @@ def unseen_top_for_users(spark: SparkSession, data_dir: str, n: int = 3) -> Data
     ranked = checkpointed(ranked.select("genre_key", "place", "movie_id", "rating"))
 
     votes = read_ratings(spark, data_dir).where(is_vote() & F.col("user_id").isNotNull())
-    rated = checkpointed(votes.select("user_id", "movie_id").distinct())
+    rated = stored(votes.select("user_id", "movie_id").distinct())
     seen = lookup_join(rated, ranked.drop("rating"), ["movie_id"]).drop("movie_id")
     counts = seen.groupBy("user_id", "genre_key").agg(F.count("*").alias("n_seen"))
     favourites = top_n(counts, ["user_id"], [F.desc("n_seen"), "genre_key"], 1).drop("place")

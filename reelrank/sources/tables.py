@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reelrank.operators.keyed import last_per_key
+from reelrank.operators.skew import broadcast_if_small
 
 _FULL = "full"
 _ADDED = "added"
@@ -133,8 +134,8 @@ class KeyedTable(FolderTable):
         rows = self._scan(versions, StructType([*self._schema, StructField(_VERSION, LongType())]))
         if where is not None:
             rows = rows.where(where)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+        if only is not None and versions:
+            rows = rows.join(broadcast_if_small(only), only.columns, "left_semi")
         if len(versions) > 1:
             rows = last_per_key(rows, self.key, [_VERSION])
         return rows.select(*self._schema.names)

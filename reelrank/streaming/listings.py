@@ -48,8 +48,8 @@ class LiveCatalog(StatefulJob):
         return self.catalog.read()
 
 
-def first_week_totals(listings: DataFrame, votes: DataFrame) -> DataFrame:
-    """``n_votes`` and ``rating_sum`` of the votes cast in the 168 hours from each listing on.
+def first_week_totals(listings: DataFrame, votes: DataFrame, on: list[str]) -> DataFrame:
+    """Totals of the votes that match a listing ``on`` some columns, in the 168 hours from it on.
 
     Time is cut into fixed weeks, so a listing's first week is the end of one and the start of the
     next. Both parts are running totals: one counted backwards from the end of its week, the other
@@ -57,7 +57,7 @@ def first_week_totals(listings: DataFrame, votes: DataFrame) -> DataFrame:
     """
     side = F.explode(F.array(F.lit(False), F.lit(True))).alias("forwards")
     forwards = F.col("forwards")
-    keys = ["movie_id", "week", "forwards"]
+    keys = [*on, "week", "forwards"]
     marks = listings.select("*", side).withColumn(
         "week", period_no("changed_at", WEEK_MICROS) + forwards.cast("int")
     )
@@ -112,21 +112,32 @@ class FirstWeekVotes(StreamJob):
         known = self.figures.read()
         offered = batch.where(is_listing).select(*_LISTING).distinct()
         new = checkpointed(offered.join(known.select("change_id"), "change_id", "left_anti"))
-        changes = known.limit(0)
-        if (earliest := new.agg(F.unix_micros(F.min("changed_at"))).first()[0]) is not None:
-            since = F.col("rated_at") >= F.timestamp_micros(F.lit(earliest))
-            changes = first_week_totals(new, self.votes.read().where(since))
-        if not known.isEmpty():
-            gains = first_week_totals(known.select(*_LISTING), new_votes).where(F.col("n_votes") > 0)
-            held = known.join(gains, "change_id", "left_semi")
-            changes = changes.unionByName(add_totals(held.unionByName(gains), *_LISTING))
-        self.figures.upsert(changes, label)
+        earliest = new.agg(F.unix_micros(F.min("changed_at"))).first()[0]
+        history = self.votes.read().where(F.col("rated_at") >= F.timestamp_micros(F.lit(earliest)))
+
+        # A new listing meets all votes so far, and a known one only those of this batch.
+        gains = first_week_totals(
+            _new_and_known(new, known.select(*_LISTING)),
+            _new_and_known(history, new_votes),
+            ["movie_id", "is_new"],
+        )
+        held = known.select("change_id", F.struct("n_votes", "rating_sum").alias("held"))
+        changed = gains.join(held, "change_id", "left").where("held IS NULL OR n_votes > 0")
+        totals = {
+            name: F.col(name) + F.coalesce(f"held.{name}", F.lit(0))
+            for name in ("n_votes", "rating_sum")
+        }
+        self.figures.upsert(changed.withColumns(totals), label)
 
     def read(self) -> DataFrame:
         mean = mean_of_totals().alias("mean_rating")
         return self.figures.read().select("change_id", "movie_id", "n_votes", mean)
 
 
+def _new_and_known(new: DataFrame, known: DataFrame) -> DataFrame:
+    return new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+
+
 def stream_movie_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -41,9 +41,13 @@ class StreamJob:
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else catch up and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # A query keeps its first number of state partitions for good, so it is not left at 200.
-        partitions = str(shuffle_partitions(self.spark))
-        with session_settings(self.spark, {"spark.sql.shuffle.partitions": partitions}):
+        settings = {
+            # A query keeps its first number of state partitions for good, so it is not left at 200.
+            "spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark)),
+            # No result waits for a watermark, so old state can be released with the next data.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        with session_settings(self.spark, settings):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 .trigger(**trigger)

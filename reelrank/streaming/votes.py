@@ -63,10 +63,11 @@ class CleanVotes(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.incomplete.append(batch.where(~is_complete_vote()), label)
         complete = batch.where(is_complete_vote()).drop("received_at")
-        offered = complete.withColumn("month", utc_month("rated_at"))
-        months = offered.agg(F.collect_set("month")).first()[0]
-        held = self.votes.read().where(F.col("month").isin(months))
-        new = offered.distinct().join(held, offered.columns, "left_anti")
+        new = complete.distinct().withColumn("month", utc_month("rated_at"))
+        if self.votes.versions():
+            months = complete.agg(F.collect_set(utc_month("rated_at"))).first()[0]
+            held = self.votes.read().where(F.col("month").isin(months)).drop("month")
+            new = new.join(held, held.columns, "left_anti")
         self.votes.append(new.sortWithinPartitions("month"), label)
 
     def read(self) -> DataFrame:

@@ -47,8 +47,10 @@ def test_predicted_ratings_beat_the_movie_mean(spark, medium_dir, out):
     assert reported.model_rmse < 0.97 * reported.baseline_rmse
 
 
-@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
-def test_recommendations_are_unseen_and_keep_up_with_popularity(spark, request, out, data):
+@pytest.mark.parametrize(("data", "large"), [("medium_dir", False), ("awkward_dir", True)])
+def test_recommendations_are_unseen_and_keep_up_with_popularity(spark, request, out, data, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     data_dir = request.getfixturevalue(data)
     lists = recommend_movies(spark, data_dir, out).toPandas().sort_values("place").groupby("user_id")
     training = frame(data_dir, "SELECT * FROM training SEMI JOIN catalog USING (movie_id)")
