@@ -1,0 +1,113 @@
+"""The command line: rebuild and search a catalog, or run any job over a data folder."""
+
+import argparse
+import importlib
+import inspect
+import pkgutil
+import sys
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+import reelrank
+from reelrank.errors import InvalidPatternError, RejectedRowsError
+from reelrank.plans.rebuild import ResumableRebuild, search_warehouse
+from reelrank.plans.search import Search
+from reelrank.session import build_session
+from reelrank.sources.archives import MEMBER_FOLDER, read_zip_files
+from reelrank.sources.export import HEADER, CsvExport, csv_line
+from reelrank.sources.tables import publish
+from reelrank.sources.warehouse import Warehouse
+
+
+def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs by name: public functions, other than readers, that need just (spark, data_dir)."""
+    jobs = {}
+    for found in pkgutil.walk_packages(reelrank.__path__, "reelrank."):
+        module = importlib.import_module(found.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = inspect.signature(function).parameters.values()
+            required = [each.name for each in parameters if each.default is each.empty]
+            if required == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
+                jobs[name] = function
+    return jobs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status."""
+    options = _parser().parse_args(argv)
+    if options.command is None:
+        for name, job in sorted(find_jobs().items()):
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        return 0
+    try:
+        options.command(spark or build_session(), options)
+    except (FileNotFoundError, InvalidPatternError, RejectedRowsError) as error:
+        print(f"reelrank: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> None:
+    query = Search(options.n, options.pattern, options.year_from, options.year_to, options.genres)
+    archives = read_zip_files(spark, options.rebuild_from) if options.rebuild_from else None
+    warehouse = Warehouse(spark, options.warehouse)
+    result = search_warehouse(warehouse, query, archives, options.member_folder)
+    if options.output:
+        export = CsvExport(spark, options.output)
+        export.write(result)
+        print(export.folder)
+        return
+    print(HEADER)
+    for (line,) in result.select(csv_line()).toLocalIterator():
+        print(line)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_id = options.run_id or uuid.uuid4().hex[:8]
+    print(f"run id: {run_id}", flush=True)
+    rebuild = ResumableRebuild(Warehouse(spark, options.warehouse), run_id)
+    rebuild.run(options.movies, options.ratings)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = find_jobs()[options.job]
+    keeps_tables = "output_dir" in inspect.signature(job).parameters
+    result = job(spark, options.data_dir, **({"output_dir": options.output} if keeps_tables else {}))
+    if options.output:
+        result = publish(result, f"{options.output}/result")
+    result.show()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="reelrank", description=reelrank.__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    search = commands.add_parser("search", help="print the best-rated movies of each genre as CSV")
+    search.set_defaults(command=_search)
+    search.add_argument("warehouse", help="folder of the staging and serving tables")
+    search.add_argument("-n", type=int, help="hits per genre (default: all)")
+    search.add_argument("--pattern", help="case-sensitive Java regular expression for the title")
+    search.add_argument("--year-from", type=int, help="earliest release year")
+    search.add_argument("--year-to", type=int, help="latest release year")
+    search.add_argument("--genres", help="genres joined by '|' (default: all)")
+    search.add_argument("--rebuild-from", metavar="PATH", help="first rebuild from these zip files")
+    search.add_argument("--member-folder", default=MEMBER_FOLDER, help="folder inside the zips")
+    search.add_argument("--output", metavar="FOLDER", help="write CSV files instead of printing")
+
+    load = commands.add_parser("load", help="rebuild a warehouse from CSV files")
+    load.set_defaults(command=_load)
+    load.add_argument("warehouse", help="folder of the staging and serving tables")
+    load.add_argument("--movies", required=True, metavar="PATH", help="movie file or folder")
+    load.add_argument("--ratings", required=True, metavar="PATH", help="rating file or folder")
+    load.add_argument("--run-id", help="the id of a stopped run, to resume it")
+
+    run = commands.add_parser("run", help="run a job over a folder of input tables")
+    run.set_defaults(command=_run)
+    run.add_argument("job", choices=find_jobs(), metavar="job", help="a name that 'jobs' lists")
+    run.add_argument("data_dir", help="folder of the input tables")
+    run.add_argument("--output", metavar="FOLDER", help="where to keep the tables and the result")
+
+    commands.add_parser("jobs", help="list the jobs").set_defaults(command=None)
+    return parser

@@ -8,11 +8,11 @@ from reelrank.plans.staging import read_staged_movies, staged_means, staged_movi
 from reelrank.plans.votes import read_ratings, received_before
 from reelrank.sources.inputs import read_input
 from reelrank.sources.schemas import STAGED_MEANS, STAGED_MOVIES
-from reelrank.sources.tables import FolderTable, Table, insert_missing
+from reelrank.sources.tables import FolderTable, insert_missing
 from reelrank.workspace import checkpointed, new_folder
 
 
-def apply_loads(staging: Table, *loads: DataFrame) -> None:
+def apply_loads(staging: FolderTable, *loads: DataFrame) -> None:
     """Offer the loads in turn. Each added row notes the ``load_no``, from 1, that brought it."""
     for load_no, rows in enumerate(loads, start=1):
         insert_missing(staging, rows.withColumn("load_no", F.lit(load_no)))

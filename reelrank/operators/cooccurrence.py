@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.skew import lookup_join
-from reelrank.session import rows_per_task, shuffle_partitions
+from reelrank.session import rows_per_task, session_settings, shuffle_partitions
 from reelrank.workspace import checkpointed
 
 _TILE = ["row_block", "column_block", "shard", "n_shards", "n_hot"]
@@ -41,6 +41,9 @@ _PRODUCTS_PER_BATCH = 1 << 16
 _LOOKUP_ADVANTAGE = 4
 # Pairs this close to the last of the best are kept too, so that callers may round before ranking.
 _TIE_MARGIN = 2e-6
+# At this value Spark stops re-measuring an Arrow batch after every row, which would take longer
+# than the products themselves. Rows are of fixed width, so their number per batch is limit enough.
+_UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,17 +61,18 @@ def audience_overlaps(votes: DataFrame, items: DataFrame, best: int | None = Non
     Returns:
         (item_a, item_b, audience_a, audience_b, n_common, cosine).
     """
+    spark = votes.sparkSession
     items = checkpointed(items.where(F.col("audience") >= F.col("min_common")))
 
     def multiply(table: pa.Table) -> pa.Table:
         return _Tile(table).wanted_pairs(best)
 
     # The work in a tile far exceeds its size, so its partitions must not be coalesced by size.
-    tiled = _tiled(votes, items).repartition(4 * shuffle_partitions(votes.sparkSession), *_TILE)
+    tiled = _tiled(votes, items).repartition(4 * shuffle_partitions(spark), *_TILE)
+    with session_settings(spark, _UNMEASURED_BATCHES):
+        parts = checkpointed(tiled.groupBy(*_TILE).applyInArrow(multiply, _PAIRS))
     return (
-        tiled.groupBy(*_TILE)
-        .applyInArrow(multiply, _PAIRS)
-        .groupBy("item_a", "item_b", "audience_a", "audience_b", "min_common")
+        parts.groupBy("item_a", "item_b", "audience_a", "audience_b", "min_common")
         .agg(F.sum("n_common").alias("n_common"), F.sum("cosine").alias("cosine"))
         .where(F.col("n_common") >= F.col("min_common"))
         .drop("min_common")

@@ -17,7 +17,7 @@ from reelrank.operators.ordered import numbered
 from reelrank.plans.staging import read_staged_movies, refuse_any, set_aside, staged_means
 from reelrank.plans.votes import read_ratings
 from reelrank.sources.schemas import SERVING, SERVING_GENRE_WIDTH, SERVING_TITLE_WIDTH
-from reelrank.sources.tables import FolderTable, Table, publish
+from reelrank.sources.tables import FolderTable, publish
 from reelrank.workspace import new_folder
 
 
@@ -118,8 +118,8 @@ def clustered(catalog: DataFrame) -> DataFrame:
 def write_serving(
     movies: DataFrame,
     means: DataFrame,
-    serving: Table,
-    quarantine: Table,
+    serving: FolderTable,
+    quarantine: FolderTable,
     mode: Literal["replace", "append"] = "replace",
     strict: bool = False,
 ) -> None:
@@ -140,7 +140,7 @@ def with_ids(catalog: DataFrame, after: int = 0) -> DataFrame:
     return numbered(catalog, catalog_order(), "id").withColumn("id", F.col("id") + after)
 
 
-def append_with_ids(catalog: DataFrame, serving: Table) -> None:
+def append_with_ids(catalog: DataFrame, serving: FolderTable) -> None:
     """Append catalog rows whose ids go on after the highest one stored."""
     highest = serving.read().agg(F.max("id")).first()[0]
     serving.append(with_ids(catalog, highest or 0))

@@ -16,14 +16,14 @@ from reelrank.sources.csv_files import (
 )
 from reelrank.sources.inputs import read_input
 from reelrank.sources.schemas import STAGED_MEANS, STAGED_MOVIES
-from reelrank.sources.tables import FolderTable, Table, insert_missing, publish
+from reelrank.sources.tables import FolderTable, insert_missing, publish
 from reelrank.workspace import checkpointed, new_folder
 
 FILE_ORDER = ("file_name", "line_no")
 
 
 def accepted_records(
-    spark: SparkSession, path: str, layout: Layout, rejects: Table, strict: bool = False
+    spark: SparkSession, path: str, layout: Layout, rejects: FolderTable, strict: bool = False
 ) -> DataFrame:
     """The records of those files under ``path`` that have no bad line.
 
@@ -39,7 +39,7 @@ def accepted_records(
 
 
 def load_movies(
-    spark: SparkSession, path: str, staging: Table, rejects: Table, strict: bool = False
+    spark: SparkSession, path: str, staging: FolderTable, rejects: FolderTable, strict: bool = False
 ) -> None:
     """Add the movies of the CSV files under ``path`` to ``staging``, skipping known ids."""
     records = accepted_records(spark, path, MOVIE_FILES, rejects, strict)
@@ -47,7 +47,7 @@ def load_movies(
 
 
 def load_ratings(
-    spark: SparkSession, path: str, staging: Table, rejects: Table, strict: bool = False
+    spark: SparkSession, path: str, staging: FolderTable, rejects: FolderTable, strict: bool = False
 ) -> None:
     """Add the mean ratings of the CSV files under ``path`` to ``staging``, skipping known ids."""
     records = accepted_records(spark, path, RATING_FILES, rejects, strict)

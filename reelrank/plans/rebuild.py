@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.keyed import first_per_key
 from reelrank.operators.skew import lookup_join
-from reelrank.plans.catalog import catalog_rows, clustered, write_serving
+from reelrank.plans.catalog import catalog_rows, clustered, too_wide_rows, write_serving
 from reelrank.plans.loading import FILE_ORDER, accepted_records, land_files
 from reelrank.plans.search import Search, check_pattern, search
 from reelrank.plans.staging import staged_means, staged_movies
@@ -22,7 +22,7 @@ from reelrank.sources.csv_files import MOVIE_FILES, RATING_FILES, Layout, parse_
 from reelrank.sources.export import CsvExport
 from reelrank.sources.inputs import read_input
 from reelrank.sources.schemas import SERVING, STAGED_MEANS, STAGED_MOVIES
-from reelrank.sources.tables import FolderTable, Table, publish
+from reelrank.sources.tables import FolderTable, publish
 from reelrank.sources.warehouse import Warehouse
 from reelrank.workspace import new_folder, stored
 
@@ -30,7 +30,7 @@ ARCHIVE_ORDER = ("archive_id", "record_no")
 
 
 def archive_contents(
-    archives: DataFrame, skipped: Table, member_folder: str = MEMBER_FOLDER
+    archives: DataFrame, skipped: FolderTable, member_folder: str = MEMBER_FOLDER
 ) -> tuple[DataFrame, DataFrame]:
     """The movie records and the votes of all sound archives.
 
@@ -55,11 +55,10 @@ def archive_contents(
 
 
 def fill_warehouse(warehouse: Warehouse, movies: DataFrame, means: DataFrame) -> None:
-    """Recreate the warehouse's tables, load staging, and write the serving table from it."""
-    warehouse.recreate()
-    warehouse.movies.append(movies)
-    warehouse.means.append(means)
-    too_wide = FolderTable(warehouse.spark, f"{warehouse.folder}/too_wide")
+    """Recreate both staging tables with these rows, and the serving table from them."""
+    warehouse.movies.replace(movies)
+    warehouse.means.replace(means)
+    too_wide = warehouse.quarantine("too_wide")
     write_serving(warehouse.movies.read(), warehouse.means.read(), warehouse.catalog, too_wide)
 
 
@@ -67,18 +66,23 @@ def rebuild_warehouse(
     warehouse: Warehouse, archives: DataFrame, member_folder: str = MEMBER_FOLDER
 ) -> None:
     """Fill the warehouse anew from (archive_id, zip_bytes) rows."""
-    skipped = FolderTable(warehouse.spark, f"{warehouse.folder}/skipped_archives")
+    skipped = warehouse.quarantine("skipped_archives")
     records, votes = archive_contents(archives, skipped, member_folder)
     fill_warehouse(warehouse, staged_movies(records, ARCHIVE_ORDER), staged_means(votes))
 
 
 def search_warehouse(
-    warehouse: Warehouse, query: Search = Search(), rebuild_from: DataFrame | None = None
+    warehouse: Warehouse,
+    query: Search = Search(),
+    rebuild_from: DataFrame | None = None,
+    member_folder: str = MEMBER_FOLDER,
 ) -> DataFrame:
     """Search the stored serving table, after rebuilding it if archives are given."""
+    check_pattern(warehouse.spark, query.pattern)
     if rebuild_from is not None:
-        check_pattern(warehouse.spark, query.pattern)
-        rebuild_warehouse(warehouse, rebuild_from)
+        rebuild_warehouse(warehouse, rebuild_from, member_folder)
+    if not warehouse.catalog.versions():
+        raise FileNotFoundError(f"no catalog has been built in {warehouse.folder}")
     return search(warehouse.catalog.read(), query)
 
 
@@ -90,14 +94,16 @@ class ResumableRebuild:
     Readers see the earlier catalog until the last stage is done.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, run_id: str):
-        self.spark = spark
-        self.folder = folder
+    def __init__(self, warehouse: Warehouse, run_id: str):
+        if not run_id:
+            raise ValueError("a run needs an id")
+        self.warehouse = warehouse
         self.run_id = run_id
-        self.movies = FolderTable(spark, f"{folder}/staged_movies", STAGED_MOVIES)
-        self.means = FolderTable(spark, f"{folder}/staged_means", STAGED_MEANS)
-        self.catalog = FolderTable(spark, f"{folder}/catalog", SERVING)
-        self._targets = {"movies": self.movies, "means": self.means, "catalog": self.catalog}
+        self._targets = {
+            "movies": warehouse.movies,
+            "means": warehouse.means,
+            "catalog": warehouse.catalog,
+        }
 
     def finished_stages(self) -> list[str]:
         """Those of ``movies``, ``means`` and ``catalog`` that this run has completed."""
@@ -110,17 +116,26 @@ class ResumableRebuild:
         contents = {
             "movies": lambda: staged_movies(self._read(movies_path, MOVIE_FILES), FILE_ORDER),
             "means": lambda: staged_means(self._read(ratings_path, RATING_FILES)),
-            "catalog": lambda: clustered(catalog_rows(self.movies.read(), self.means.read())),
+            "catalog": self._catalog,
         }
         for stage, table in self._targets.items():
-            if not table.has(self.run_id):
+            if table.has(self.run_id):
+                table.register()
+            else:
                 table.replace(contents[stage](), self.run_id)
             if stage == stop_after:
                 break
 
     def _read(self, path: str, layout: Layout) -> DataFrame:
-        rejects = FolderTable(self.spark, f"{self.folder}/rejected_files/{layout.source}")
-        return accepted_records(self.spark, path, layout, rejects)
+        rejects = self.warehouse.quarantine(f"rejected_files/{layout.source}")
+        return accepted_records(self.warehouse.spark, path, layout, rejects)
+
+    def _catalog(self) -> DataFrame:
+        """Built from what this run staged, even if another run has written staging since."""
+        movies = self.warehouse.movies.written_as(self.run_id)
+        means = self.warehouse.means.written_as(self.run_id)
+        self.warehouse.quarantine("too_wide").replace(too_wide_rows(movies, means))
+        return clustered(catalog_rows(movies, means))
 
 
 def warehouse_in(spark: SparkSession, folder: str) -> Warehouse:
@@ -156,7 +171,7 @@ def resume_stopped_rebuild(
     """Rebuild from the delivered files in two sittings, stopping once the movies are staged."""
     output_dir = output_dir or new_folder(spark, "rebuild")
     paths = [land_files(spark, data_dir, table) for table in ("movie_lines", "rating_lines")]
-    ResumableRebuild(spark, output_dir, run_id).run(*paths, stop_after="movies")
-    restarted = ResumableRebuild(spark, output_dir, run_id)
-    restarted.run(*paths)
-    return restarted.catalog.read()
+    warehouse = warehouse_in(spark, output_dir)
+    ResumableRebuild(warehouse, run_id).run(*paths, stop_after="movies")
+    ResumableRebuild(warehouse, run_id).run(*paths)
+    return warehouse.catalog.read()

@@ -11,7 +11,7 @@ from reelrank.operators.keyed import first_per_key
 from reelrank.plans.votes import is_vote, movie_scores, read_ratings, vote_totals
 from reelrank.sources.inputs import read_input
 from reelrank.sources.schemas import STAGED_TEXT_WIDTH
-from reelrank.sources.tables import FolderTable, Table, publish
+from reelrank.sources.tables import FolderTable, publish
 from reelrank.workspace import new_folder
 
 
@@ -40,7 +40,7 @@ def refuse_any(rejected: DataFrame) -> None:
         raise RejectedRowsError(f"strict load stopped at {example[0].asDict()}")
 
 
-def set_aside(rejected: DataFrame, quarantine: Table, strict: bool = False) -> None:
+def set_aside(rejected: DataFrame, quarantine: FolderTable, strict: bool = False) -> None:
     """Write rejected rows to a quarantine table or, if ``strict``, fail on the first of them."""
     if strict:
         refuse_any(rejected)

@@ -77,7 +77,8 @@ def recreated_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_means = staged_means(read_ratings(spark, data_dir))
     fill_warehouse(warehouse, read_staged_movies(spark, data_dir), stored_means)
     movies, means, catalog = (
-        table.read().agg(F.lit(table.name.split(".")[1]), F.count("*")) for table in warehouse.tables
+        spark.table(table.name).agg(F.lit(table.name.split(".")[1]), F.count("*"))
+        for table in (warehouse.movies, warehouse.means, warehouse.catalog)
     )
     return movies.union(means).union(catalog).toDF("table_name", "n_rows")
 
@@ -85,9 +86,8 @@ def recreated_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged movies, read by name from Spark's catalog."""
     warehouse = warehouse_in(spark, new_folder(spark, "warehouse"))
-    warehouse.recreate()
-    warehouse.movies.append(read_staged_movies(spark, data_dir))
-    return warehouse.movies.read()
+    warehouse.movies.replace(read_staged_movies(spark, data_dir))
+    return spark.table(warehouse.movies.name)
 
 
 def movies_loaded_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import hashlib
 import io
 import itertools
 import lzma
+import posixpath
 import re
 import sys
 import uuid
@@ -27,10 +28,11 @@ from reelrank.operators.ordered import numbered
 from reelrank.operators.skew import lookup_join
 from reelrank.session import shuffle_partitions
 from reelrank.sources.csv_files import QUOTED_TEXT
+from reelrank.workspace import qualified
 
 MOVIES_MEMBER = "movies.csv"
 RATINGS_MEMBER = "ratings.csv"
-MEMBER_FOLDER = "dataset/"
+MEMBER_FOLDER = "dataset"
 
 # What the standard library raises for bytes that are not an intact zip file.
 _ZIP_ERRORS = (
@@ -74,7 +76,7 @@ def member_records(archives: DataFrame, member_folder: str = MEMBER_FOLDER) -> D
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for archive_id, member, content in _wanted_members(batches):
             try:
-                with _open_member(content, member_folder + member) as stream:
+                with _open_member(content, posixpath.join(member_folder, member)) as stream:
                     for record_no, record in enumerate(_records(stream), start=1):
                         yield archive_id, member, record_no, record, None
             except _MemberError as problem:
@@ -93,12 +95,12 @@ def extract_members(
     """
     schema = "archive_id BIGINT, member STRING, status STRING, n_bytes BIGINT, sha256 STRING"
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
-    location = _qualified(archives.sparkSession, landing)
+    location = qualified(archives.sparkSession, landing)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         file_system, root = _file_system(location)
         for archive_id, member, content in _wanted_members(batches):
-            entry = member_folder + member
+            entry = posixpath.join(member_folder, member)
             try:
                 with _open_member(content, entry) as stream:
                     digest = hashlib.file_digest(stream, "sha256").hexdigest()
@@ -178,12 +180,6 @@ def _records(stream: IO[bytes]) -> Iterator[str]:
         yield "".join(pending)
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with the scheme that Spark would give it, so that tasks write where Spark reads."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
 def _file_system(location: str) -> tuple[FileSystem, str]:
     if location.startswith("file:"):
         return LocalFileSystem(), location.removeprefix("file:")

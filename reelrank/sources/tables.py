@@ -11,7 +11,7 @@ Nothing is ever deleted here, and a table has one writer at a time.
 import re
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +25,6 @@ _ADDED = "added"
 _VERSION = "_version"
 
 
-class Table(Protocol):
-    """What a loader needs of its target."""
-
-    def read(self) -> DataFrame: ...
-
-    def append(self, rows: DataFrame) -> None: ...
-
-    def replace(self, rows: DataFrame) -> None: ...
-
-
 class Version(NamedTuple):
     """One finished write."""
 
@@ -56,6 +46,10 @@ class FolderTable:
         """The table as it is now. Later writes do not change the returned rows."""
         return self._scan(self.live_versions(), self._schema)
 
+    def written_as(self, label: str) -> DataFrame:
+        """What the write with this label wrote."""
+        return self._scan([each for each in self.versions() if each.label == label], self._schema)
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
         self._write(rows, _ADDED, label)
@@ -152,7 +146,7 @@ class KeyedTable(FolderTable):
         return super()._writer(rows.withColumn(_VERSION, F.lit(number).cast("long")), number)
 
 
-def insert_missing(table: Table, rows: DataFrame, key: str = "movie_id") -> None:
+def insert_missing(table: FolderTable, rows: DataFrame, key: str = "movie_id") -> None:
     """Append those of ``rows``, one per key, whose key is not in the table. Nothing is updated."""
     table.append(rows.join(table.read().select(key), key, "left_anti"))
 

@@ -1,45 +1,42 @@
-"""The staging and serving databases in Spark's catalog, where SQL users can find them by name."""
-
-import uuid
+"""The staging and serving tables of one catalog, which SQL users can also find by name."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.sources.schemas import SERVING, STAGED_MEANS, STAGED_MOVIES
+from reelrank.sources.tables import FolderTable
+from reelrank.workspace import qualified
 
 
-class CatalogTable:
-    """An external Parquet table. Dropping or replacing it leaves its earlier files in place."""
-
-    def __init__(self, spark: SparkSession, name: str, folder: str, schema: str):
-        self.spark = spark
-        self.name = name
-        self._folder = folder
-        self._schema = schema
+class NamedTable(FolderTable):
+    """A folder table whose current version is also an external table in Spark's catalog.
 
-    def recreate(self) -> None:
-        """Drop the table if it exists and create it empty."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({self._schema}) USING parquet "
-            f"LOCATION {_literal(self._new_location())}"
-        )
+    The folder is the truth, so the table can be read in a later session even without a metastore.
+    """
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.spark.table(self.name)
+    def __init__(self, spark: SparkSession, folder: str, database: str, table: str, schema: str):
+        super().__init__(spark, f"{folder}/{table}", schema)
+        self.name = f"{database}.{table}"
+        self._database, self._database_folder, self._columns = database, folder, schema
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        rows.select(*self.read().columns).write.insertInto(self.name)
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Write the new content, and only then recreate the named table over it."""
+        super().replace(rows, label)
+        self.register()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Write ``rows`` to a new folder, then point the table at it in one step."""
-        location = self._new_location()
-        rows.select(*self.read().columns).write.parquet(location)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(location)}")
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """A named table has one location, so adding rows writes it anew."""
+        self.replace(self.read().unionByName(rows), label)
 
-    def _new_location(self) -> str:
-        return f"{self._folder}/{uuid.uuid4().hex[:12]}"
+    def register(self) -> None:
+        """Create the database if it is absent, and drop and create the table in it."""
+        for statement in (
+            f"CREATE DATABASE IF NOT EXISTS {self._database} "
+            f"LOCATION {_literal(self._database_folder)}",
+            f"DROP TABLE IF EXISTS {self.name}",
+            f"CREATE TABLE {self.name} ({self._columns}) USING parquet "
+            f"LOCATION {_literal(self.versions()[-1].path)}",
+        ):
+            self.spark.sql(statement)
 
 
 class Warehouse:
@@ -49,28 +46,16 @@ class Warehouse:
         if not (name.isascii() and name.isidentifier()):
             raise ValueError(f"not a plain database name: {name!r}")
         self.spark = spark
-        self.folder = folder
-        self._name = name
-        self.movies = self._table("staging", "movies", STAGED_MOVIES)
-        self.means = self._table("staging", "mean_ratings", STAGED_MEANS)
-        self.catalog = self._table("serving", "catalog", SERVING)
-
-    @property
-    def tables(self) -> tuple[CatalogTable, ...]:
-        """The two staging tables and the serving table."""
-        return self.movies, self.means, self.catalog
-
-    def recreate(self) -> None:
-        """Create the databases if they are absent, and start all three tables afresh."""
-        for layer in ("staging", "serving"):
-            location = _literal(f"{self.folder}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name}_{layer} LOCATION {location}")
-        for table in self.tables:
-            table.recreate()
-
-    def _table(self, layer: str, table: str, schema: str) -> CatalogTable:
-        name = f"{self._name}_{layer}.{table}"
-        return CatalogTable(self.spark, name, f"{self.folder}/{layer}/{table}", schema)
+        self.folder = qualified(spark, folder)
+        staging = (spark, f"{self.folder}/staging", f"{name}_staging")
+        serving = (spark, f"{self.folder}/serving", f"{name}_serving")
+        self.movies = NamedTable(*staging, "movies", STAGED_MOVIES)
+        self.means = NamedTable(*staging, "mean_ratings", STAGED_MEANS)
+        self.catalog = NamedTable(*serving, "catalog", SERVING)
+
+    def quarantine(self, name: str) -> FolderTable:
+        """A table for input that a rebuild had to leave out."""
+        return FolderTable(self.spark, f"{self.folder}/{name}")
 
 
 def _literal(text: str) -> str:

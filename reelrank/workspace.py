@@ -26,6 +26,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as an absolute location on the file system where Spark would look for it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. Partitions and their order are kept."""
     shared_folder(rows.sparkSession)

@@ -14,6 +14,7 @@ from reelrank.session import session_settings
 from reelrank.sources.csv_files import MOVIE_FILES, parse_records, read_records
 from reelrank.sources.schemas import STAGED_MEANS, STAGED_MOVIES
 from reelrank.sources.tables import FolderTable
+from reelrank.sources.warehouse import Warehouse
 from tests.comparing import rows_of
 from tests.samples import at, write_tables
 
@@ -120,11 +121,12 @@ def test_a_stopped_rebuild_keeps_the_old_catalog_and_resumes(spark, tmp_path, ou
     ratings = write_files(tmp_path / "ratings", a="h\n1,1,4,1\n1,1,5,1\n")
     old = write_files(tmp_path / "old", a="h\n1,Old (2000),War\n")
     new = write_files(tmp_path / "new", a="h\n1,New (2000),War\n")
-    ResumableRebuild(spark, out, "monday").run(old, ratings)
-    ResumableRebuild(spark, out, "tuesday").run(new, ratings, stop_after)
+    warehouse = Warehouse(spark, out)
+    ResumableRebuild(warehouse, "monday").run(old, ratings)
+    ResumableRebuild(warehouse, "tuesday").run(new, ratings, stop_after)
 
-    restarted = ResumableRebuild(spark, out, "tuesday")
+    restarted = ResumableRebuild(warehouse, "tuesday")
     assert restarted.finished_stages()[-1] == stop_after
-    assert rows_of(restarted.catalog.read(), "title") == [("Old",)]
+    assert rows_of(warehouse.catalog.read(), "title") == [("Old",)]
     restarted.run(str(tmp_path / "not read again"), ratings)
-    assert rows_of(restarted.catalog.read(), "title", "rating") == [("New", 4.5)]
+    assert rows_of(warehouse.catalog.read(), "title", "rating") == [("New", 4.5)]

@@ -61,13 +61,13 @@ def test_upserts_keep_the_newest_row_across_merges(spark, out, rows):
     assert rows_of(table.read(only=rows((0, 0.0)).select("movie_id"))) == [(0, 5.0)]
 
 
-def test_catalog_tables_take_the_same_loads(spark, tmp_path, rows):
-    warehouse = Warehouse(spark, str(tmp_path / "it's here"), "table_test")
-    warehouse.recreate()
+def test_warehouse_tables_are_found_by_name_and_by_folder(spark, tmp_path, rows):
+    folder, name = str(tmp_path / "it's here"), "table_test_staging.mean_ratings"
+    warehouse = Warehouse(spark, folder, "table_test")
     insert_missing(warehouse.means, rows((1, 1.0)))
     insert_missing(warehouse.means, rows((1, 5.0), (2, 2.0)))
-    assert rows_of(spark.table("table_test_staging.mean_ratings")) == [(1, 1.0), (2, 2.0)]
+    assert rows_of(spark.table(name)) == [(1, 1.0), (2, 2.0)]
     warehouse.means.replace(rows((3, 3.0)))
-    assert rows_of(warehouse.means.read()) == [(3, 3.0)]
-    warehouse.recreate()
-    assert warehouse.means.read().isEmpty()
+    assert rows_of(spark.table(name)) == [(3, 3.0)]
+    spark.sql(f"DROP TABLE {name}")
+    assert rows_of(Warehouse(spark, folder, "table_test").means.read()) == [(3, 3.0)]
