@@ -1,7 +1,8 @@
 """Clean, rank, search and analyse a rated film catalog on Apache Spark."""
 
 from reelrank.errors import InvalidPatternError, RejectedRowsError
-from reelrank.plans.catalog import catalog_rows, read_catalog
+from reelrank.plans.catalog import catalog_movies, catalog_rows, read_catalog, write_serving
+from reelrank.plans.loading import load_movies, load_ratings
 from reelrank.plans.rebuild import ResumableRebuild, rebuild_warehouse, search_warehouse
 from reelrank.plans.routines import register_routines
 from reelrank.plans.search import Search, search
@@ -14,7 +15,10 @@ __all__ = [
     "ResumableRebuild",
     "Search",
     "Warehouse",
+    "catalog_movies",
     "catalog_rows",
+    "load_movies",
+    "load_ratings",
     "read_catalog",
     "rebuild_warehouse",
     "register_routines",
@@ -22,4 +26,5 @@ __all__ = [
     "search_warehouse",
     "staged_means",
     "staged_movies",
+    "write_serving",
 ]

@@ -1,13 +1,21 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTE_MICROS = 60 * 1_000_000
-DAY_MICROS = 24 * 60 * MINUTE_MICROS
+HOUR_MICROS = 60 * MINUTE_MICROS
+DAY_MICROS = 24 * HOUR_MICROS
 WEEK_MICROS = 7 * DAY_MICROS
 
 
+def instant_of(moment: datetime) -> Column:
+    """A timestamp constant. A ``moment`` without a time zone is taken to be in UTC."""
+    return F.lit(moment.replace(tzinfo=moment.tzinfo or UTC).isoformat()).cast("timestamp")
+
+
 def period_no(instant: Column | str, length_micros: int) -> Column:
     """Which period holds the instant, when time is cut into equal periods from 1970 on."""
     micros, length = F.unix_micros(instant), F.lit(length_micros)
@@ -19,6 +27,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_no(instant, DAY_MICROS).cast("int"))
 
 
+def utc_week(instant: Column | str) -> Column:
+    """The Monday of the instant's UTC week."""
+    return F.trunc(utc_day(instant), "week")
+
+
 def utc_month(instant: Column | str) -> Column:
     """The first day of the instant's UTC month."""
     return F.trunc(utc_day(instant), "month")

@@ -1,6 +1,7 @@
 """What the graph jobs return, stated by brute force in DuckDB's SQL over the input tables."""
 
-from reelrank.plans.duckdb_sql import WITH_CATALOG, dated, fold
+from reelrank.plans.duckdb_sql import WITH_CATALOG, catalog_of, dated, fold, stored
+from reelrank.reports.duckdb_sql import best
 
 # DuckDB's edit distance counts bytes, so one edit is spelled out character by character.
 _WITH_DUPLICATES = rf"""{WITH_CATALOG},
@@ -19,21 +20,37 @@ _WITH_DUPLICATES = rf"""{WITH_CATALOG},
 
 DUPLICATE_PAIRS = f"{_WITH_DUPLICATES} SELECT * FROM duplicates"
 
-DUPLICATE_GROUPS = f"""{_WITH_DUPLICATES},
+_WITH_GROUPS = f"""{_WITH_DUPLICATES},
     links AS MATERIALIZED (
         SELECT movie_id_a AS here, movie_id_b AS there FROM duplicates
         UNION SELECT movie_id_b, movie_id_a FROM duplicates),
     reach (movie_id, reached) AS (
         SELECT here, here FROM links
-        UNION SELECT movie_id, there FROM reach JOIN links ON here = reached)
+        UNION SELECT movie_id, there FROM reach JOIN links ON here = reached),
+    members AS (SELECT movie_id, min(reached) AS group_id FROM reach GROUP BY 1)"""
+
+DUPLICATE_GROUPS = f"""{_WITH_GROUPS}
     SELECT movie_id, group_id, count(*) OVER film AS n_listings,
            coalesce(sum(n) OVER film, 0)::BIGINT AS pooled_votes,
            sum(total) OVER film / sum(n) OVER film AS pooled_rating
-    FROM (SELECT movie_id, min(reached) AS group_id FROM reach GROUP BY 1)
+    FROM members
     LEFT JOIN (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM votes GROUP BY 1)
         USING (movie_id)
     WINDOW film AS (PARTITION BY group_id)"""
 
+MERGED_LISTING_TOP_TEN = f"""{_WITH_GROUPS},
+    films AS (
+        SELECT movie_id, coalesce(group_id, movie_id) AS film
+        FROM staged LEFT JOIN members USING (movie_id)),
+    pooled AS (
+        SELECT film, count(*) AS n_votes, {stored("avg(rating)")} AS rating
+        FROM votes JOIN films USING (movie_id) GROUP BY 1),
+    shared_means AS (SELECT * FROM films JOIN pooled USING (film)),
+    scored AS (
+        SELECT * FROM {catalog_of("staged", "shared_means")}
+        QUALIFY row_number() OVER (PARTITION BY genre_key, film ORDER BY movie_id) = 1)
+    {best("movie_id, title, year, n_votes, rating", "scored", 10)}"""
+
 SIMILAR_MOVIES = f"""{WITH_CATALOG},
     measured AS (
         SELECT *, sqrt(sum(rating * rating) OVER (PARTITION BY movie_id)) AS norm

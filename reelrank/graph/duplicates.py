@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.ratings import stored_rating
 from reelrank.functions.text import fold
 from reelrank.operators.components import connected_components
+from reelrank.operators.keyed import first_per_key
+from reelrank.operators.ordered import top_n
 from reelrank.operators.skew import lookup_join
-from reelrank.plans.catalog import split_year
+from reelrank.plans.catalog import listable_movies, per_genre, rank_order, split_year
 from reelrank.plans.staging import read_staged_movies
-from reelrank.plans.votes import read_ratings, vote_totals
+from reelrank.plans.votes import add_totals, mean_of_totals, read_ratings, vote_totals
 from reelrank.session import shuffle_partitions
 from reelrank.workspace import checkpointed
 
@@ -23,7 +26,7 @@ def listing_names(movies: DataFrame) -> DataFrame:
 
 
 def distinct_names(listings: DataFrame) -> DataFrame:
-    """Each year and name once, with its ``n_listings`` and the lowest of their ids as ``name_id``."""
+    """Each year and name once, with its ``n_listings`` and their lowest id as ``name_id``."""
     return listings.groupBy(*_NAME).agg(
         F.min("movie_id").alias("name_id"), F.count("*").alias("n_listings")
     )
@@ -118,22 +121,64 @@ def listing_groups(movies: DataFrame) -> DataFrame:
     return lookup_join(listings, grouped, _NAME).select("movie_id", "group_id")
 
 
-def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of ids that seem to be one film, which splits its votes and can rank it twice."""
-    return duplicate_pairs(read_staged_movies(spark, data_dir))
-
-
-def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All listings of each film that has several, with the votes of the film as a whole."""
-    members = listing_groups(read_staged_movies(spark, data_dir))
-    totals = vote_totals(read_ratings(spark, data_dir), "movie_id")
+def pooled_groups(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each of the ``listing_groups``' members, with the size and the votes of its whole group."""
+    members = listing_groups(movies)
     pooled = (
-        members.join(totals, "movie_id", "left")
+        members.join(vote_totals(ratings, "movie_id"), "movie_id", "left")
         .groupBy("group_id")
         .agg(
             F.count("*").alias("n_listings"),
-            F.coalesce(F.sum("n_votes"), F.lit(0)).alias("pooled_votes"),
+            F.zeroifnull(F.sum("n_votes")).alias("pooled_votes"),
             (F.sum("rating_sum") / F.sum("n_votes")).alias("pooled_rating"),
         )
     )
     return lookup_join(members, pooled, ["group_id"]).select("movie_id", *pooled.columns)
+
+
+def film_charts(movies: DataFrame, ratings: DataFrame, n: int) -> DataFrame:
+    """Each genre's ``n`` best films, where a film is a group of listings or a listing by itself."""
+    groups = checkpointed(listing_groups(movies))
+
+    def with_film(rows: DataFrame) -> DataFrame:
+        film_id = F.coalesce("group_id", "movie_id")
+        return rows.join(groups, "movie_id", "left").withColumn("film_id", film_id)
+
+    totals = add_totals(with_film(vote_totals(ratings, "movie_id")), "film_id")
+    listings = per_genre(with_film(listable_movies(movies)))
+    entries = first_per_key(listings, ["genre_key", "film_id"], ["movie_id"])
+    scored = entries.join(totals, "film_id").withColumn("rating", stored_rating(mean_of_totals()))
+    best = top_n(scored, ["genre_key"], rank_order(), n)
+    return best.select("genre_key", "place", "movie_id", "title", "year", "n_votes", "rating")
+
+
+def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find films listed under two ids, which splits their votes and can rank them twice.
+
+    Two listings are paired if they have the same year and their names are equal (``distance`` 0)
+    or one character apart (1). Case, accents and the position of an article do not matter.
+
+    Returns (movie_id_a, movie_id_b, year, distance).
+    """
+    return duplicate_pairs(read_staged_movies(spark, data_dir))
+
+
+def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all listings of one film, through chains of near-equal names, and pool their votes.
+
+    A group is named after its lowest movie id. Movies that are listed only once are left out.
+
+    Returns (movie_id, group_id, n_listings, pooled_votes, pooled_rating).
+    """
+    return pooled_groups(read_staged_movies(spark, data_dir), read_ratings(spark, data_dir))
+
+
+def merged_listing_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Rank each genre with duplicate listings merged, so that a film takes one place at most.
+
+    A film is rated by the votes of all its listings. It competes in every genre that one of them
+    has, where the listing with the lowest id stands for it.
+
+    Returns (genre_key, place, movie_id, title, year, n_votes, rating).
+    """
+    return film_charts(read_staged_movies(spark, data_dir), read_ratings(spark, data_dir), n)

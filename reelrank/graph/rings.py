@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import utc_day
 from reelrank.functions.ratings import HIGHEST_RATING, LOWEST_RATING, stored_rating
 from reelrank.operators.components import connected_components
-from reelrank.operators.cooccurrence import audience_overlaps, item_sizes
-from reelrank.operators.ordered import numbered, top_n
+from reelrank.operators.cooccurrence import as_entries, audience_overlaps, item_sizes
+from reelrank.operators.ordered import numbered, numbered_within
 from reelrank.operators.skew import lookup_join
 from reelrank.plans.catalog import per_genre, rank_order, read_listable_movies
 from reelrank.plans.votes import current_votes, is_vote, read_ratings
-from reelrank.sources.tables import publish
-from reelrank.workspace import new_folder, stored
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import stored
 
 _PUSH = ["movie_id", "day", "direction"]
 
@@ -55,7 +55,7 @@ def find_rings(ratings: DataFrame, min_accounts: int = 5, min_surprise: float =
     pushes = find_pushes(extreme, min_accounts, min_surprise)
     parts = stored(lookup_join(extreme, pushes, _PUSH).select("user_id", "push_id", "direction"))
 
-    entries = parts.select("user_id", F.col("push_id").alias("item"), F.lit(1.0).alias("weight"))
+    entries = as_entries(parts, "push_id")
     min_common = F.greatest(F.ceil(F.col("audience") / 3), F.lit(min_accounts))
     links = audience_overlaps(entries, item_sizes(entries).withColumn("min_common", min_common))
     rings = connected_components(links.select("item_a", "item_b")).toDF("push_id", "ring_id")
@@ -85,20 +85,34 @@ def ranking_without(accounts: DataFrame, movies: DataFrame, ratings: DataFrame)
         )
         .where(F.col("n_votes") > 0)
     )
-    ranked = top_n(per_genre(movies.join(scores, "movie_id")), ["genre_key"], rank_order(), None)
+    entries = per_genre(movies.join(scores, "movie_id"))
+    ranked = numbered_within(entries, ["genre_key"], rank_order(), "place")
     return ranked.select("genre_key", "place", "movie_id", "title", "year", *scores.columns[1:])
 
 
-def vote_ring_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts of each voting ring."""
-    return find_rings(read_ratings(spark, data_dir))
+def vote_ring_members(spark: SparkSession, data_dir: str, min_accounts: int = 5) -> DataFrame:
+    """List the accounts of each voting ring, for moderators to look into.
+
+    Returns (ring_id, user_id, n_pushed_up, n_pushed_down), counting the ring's pushes in which the
+    account took part.
+    """
+    return find_rings(read_ratings(spark, data_dir), min_accounts)
 
 
 def detect_vote_rings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_accounts: int = 5
 ) -> DataFrame:
-    """Store the ring members, and rank the catalog without them beside each movie's usual mean."""
-    output_dir = output_dir or new_folder(spark, "rings")
-    members = publish(vote_ring_members(spark, data_dir), f"{output_dir}/ring_members")
+    """Find accounts that vote together to push movies up or down, and rank without their votes.
+
+    A ring has at least ``min_accounts`` accounts, which gave several movies the highest or lowest
+    rating on the same days. Each genre's full ranking is given without any vote of theirs, beside
+    the mean that counts them. A movie that only rings voted for drops out.
+
+    Writes ``reports/ring_members``.
+    Returns (genre_key, place, movie_id, title, year, n_votes, rating, n_ring_votes,
+    rating_with_rings).
+    """
+    members = vote_ring_members(spark, data_dir, min_accounts)
+    members = Warehouse(spark, output_dir).publish("reports/ring_members", members)
     movies = read_listable_movies(spark, data_dir)
     return ranking_without(members, movies, read_ratings(spark, data_dir))

@@ -1,111 +1,24 @@
 """Movie scores that depend on who voted, found by iterating over the graph of votes."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import fold
+from reelrank.graph.offsets import fit_offsets
 from reelrank.graph.vote_graph import VoteGraph
 from reelrank.plans.catalog import read_listable_movies
 from reelrank.plans.votes import current_likes, current_votes, read_ratings
 from reelrank.workspace import checkpointed
 
-_MAX_ITERATIONS = 500
-
-
-@dataclass(frozen=True)
-class Offsets:
-    """A vote explained as ``mean + user_offset + movie_offset``."""
-
-    mean: float
-    users: DataFrame
-    movies: DataFrame
-
-
-def fit_offsets(votes: DataFrame, penalty: float = 10.0, tolerance: float = 1e-8) -> Offsets:
-    """The offsets with the least squared error plus ``penalty`` times their own squares.
-
-    Given the movies' offsets, each user's is a plain damped mean. That leaves a linear system in
-    the movies' offsets alone, which is solved until none would move by more than ``tolerance``.
-    """
-    with VoteGraph(votes.select("user_id", "movie_id", "rating")) as graph:
-        mean = graph.votes.agg(F.avg("rating")).first()[0] or 0.0
-        centred, damped_count = F.col("rating") - mean, F.count("*") + penalty
-        users = graph.per_user(
-            (F.sum(centred) / damped_count).alias("lean"), (1 / damped_count).alias("share")
-        )
-        system = graph.per_movie(
-            F.count("*").alias("n_votes"),
-            (damped_count - F.sum("share")).alias("diagonal"),
-            F.sum(centred - F.col("lean")).alias("residual"),
-            users=users,
-        )
-        movies = _conjugate_gradients(graph, checkpointed(system), penalty, tolerance)
-    user_offset = F.sum(centred - F.col("movie_offset")) / damped_count
-    users = graph.per_user(user_offset.alias("user_offset"), movies=movies)
-    return Offsets(mean, users, movies)
-
-
-def _conjugate_gradients(
-    graph: VoteGraph, system: DataFrame, penalty: float, tolerance: float
-) -> DataFrame:
-    """Solve with a diagonal preconditioner, at one trip to the users and back per iteration.
-
-    Alternating between the two kinds of offset would cost the same per trip, but needs many times
-    more trips when some users and movies have very many votes.
-    """
-    residual, diagonal = F.col("residual"), F.col("diagonal")
-    direction, product = F.col("direction"), F.col("product")
-    state = system.withColumns({"movie_offset": F.lit(0.0), "direction": residual / diagonal})
-    for _ in range(_MAX_ITERATIONS):
-        answer = (F.sum(direction) / (F.count("*") + penalty)).alias("answer")
-        users = graph.per_user(answer, movies=state.select("movie_id", "direction"))
-        echoes = graph.per_movie(F.sum("answer").alias("echo"), users=users)
-        state = checkpointed(
-            _side_by_side(state, echoes)
-            .withColumn("product", (F.col("n_votes") + penalty) * direction - F.col("echo"))
-            .drop("echo")
-        )
-        sums = state.agg(
-            F.sum(residual * residual / diagonal).alias("error"),
-            F.sum(direction * product).alias("curvature"),
-            F.sum(residual * product / diagonal).alias("mixed"),
-            F.sum(product * product / diagonal).alias("square"),
-            F.max(F.abs(residual / diagonal)).alias("largest_move"),
-        ).first()
-        if sums.curvature:
-            step = sums.error / sums.curvature
-            kept = max(1 - (2 * step * sums.mixed - step**2 * sums.square) / sums.error, 0.0)
-            state = state.withColumns(
-                {
-                    "movie_offset": F.col("movie_offset") + step * direction,
-                    "residual": residual - step * product,
-                    "direction": (residual - step * product) / diagonal + kept * direction,
-                }
-            )
-        if not sums.curvature or sums.largest_move <= tolerance:
-            return state.select("movie_id", "n_votes", "movie_offset")
-    raise ArithmeticError(f"offsets did not settle in {_MAX_ITERATIONS} iterations")
-
-
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two tables of numbers with the same movies.
-
-    As a union, the optimizer's size estimate is their sum. As a join it would be their product,
-    which over many iterations grows into a number too long to compute with.
-    """
-    both = left.unionByName(right, allowMissingColumns=True)
-    values = [F.max(name).alias(name) for name in both.columns if name != "movie_id"]
-    return both.groupBy("movie_id").agg(*values)
-
 
 def reputation_scores(votes: DataFrame, passes: int = 5, floor: float = 0.25) -> DataFrame:
     """Alternate between weighted movie means and user weights of ``1 / (floor + mean error²)``."""
     rating, weight = F.col("rating"), F.col("weight")
     plain = [F.count("*").alias("n_votes"), F.avg(rating).alias("plain_mean")]
     error = rating - F.col("score")
-    weighted = F.when(F.count("*") == 1, F.avg(rating)).otherwise(F.sum(rating * weight) / F.sum(weight))
+    # A single vote is kept as it is, since weighting it could change its last digit.
+    weighted_mean = F.sum(rating * weight) / F.sum(weight)
+    weighted = F.when(F.count("*") == 1, F.avg(rating)).otherwise(weighted_mean)
     with VoteGraph(votes.select("user_id", "movie_id", "rating")) as graph:
         scores = checkpointed(graph.per_movie(*plain, F.avg(rating).alias("score")))
         for _ in range(passes - 1):
@@ -139,20 +52,37 @@ def audience_walk(
     return scores.select("movie_id", "is_seed", "score")
 
 
-def debiased_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's score once the strictness or generosity of its voters is taken out."""
-    offsets = fit_offsets(current_votes(read_ratings(spark, data_dir)))
+def debiased_movie_scores(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
+    """Score movies after allowing for how strict or generous their voters are.
+
+    Each current vote is explained as the overall mean plus an offset for the user and one for the
+    movie, with offsets damped by ``penalty``. A movie's score is the mean plus its offset.
+
+    Returns (movie_id, n_votes, score).
+    """
+    offsets = fit_offsets(current_votes(read_ratings(spark, data_dir)), penalty)
     score = offsets.mean + F.col("movie_offset")
     return offsets.movies.select("movie_id", "n_votes", score.alias("score"))
 
 
-def reputation_weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's mean with less weight for users who keep disagreeing with everyone else."""
-    return reputation_scores(current_votes(read_ratings(spark, data_dir)))
+def reputation_weighted_ratings(spark: SparkSession, data_dir: str, passes: int = 5) -> DataFrame:
+    """Average each movie's votes with less weight for users who keep disagreeing with the rest.
+
+    Scores and weights are worked out from each other in turn, ``passes`` times, from current votes.
+
+    Returns (movie_id, n_votes, plain_mean, score).
+    """
+    return reputation_scores(current_votes(read_ratings(spark, data_dir)), passes)
 
 
 def genre_audience_walk(spark: SparkSession, data_dir: str, genre: str = "Children") -> DataFrame:
-    """How close every liked movie, of whatever genre, is to the audience of ``genre``."""
+    """Find the movies, of whatever genre, that are closest to the audience of ``genre``.
+
+    A score of 1 starts on the genre's liked movies, the seeds, and flows to their fans and on to
+    what else those like. The scores add up to 1. Without a seed there are no rows.
+
+    Returns (movie_id, is_seed, score) for every movie that somebody likes.
+    """
     movies = read_listable_movies(spark, data_dir)
     seeds = movies.where(F.array_contains("genre_keys", fold(F.lit(genre))))
     return audience_walk(current_likes(read_ratings(spark, data_dir)), seeds)

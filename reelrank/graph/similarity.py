@@ -1,25 +1,24 @@
-"""Movies that share their voters, two at a time or in larger sets."""
-
-import functools
-import math
+"""Pairs of movies that share their voters."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.cooccurrence import audience_overlaps, item_sizes
+from reelrank.operators.cooccurrence import as_entries, audience_overlaps, item_sizes
 from reelrank.operators.ordered import top_n
-from reelrank.operators.skew import lookup_join
-from reelrank.plans.votes import current_likes, current_votes, is_vote, read_ratings
-from reelrank.workspace import checkpointed, stored
+from reelrank.plans.votes import current_votes, rated_pairs, read_ratings
+from reelrank.workspace import stored
 
 
-def similar_movies(votes: DataFrame, n: int = 10, min_common: int = 3) -> DataFrame:
-    """Each movie's ``n`` nearest by the cosine of their ratings, given one vote per user and movie."""
-    entries = stored(votes.select("user_id", "movie_id", "rating").toDF("user_id", "item", "weight"))
-    movies = item_sizes(entries).where(F.col("norm") > 0).withColumn("min_common", F.lit(min_common))
+def similar_movies(votes: DataFrame, n: int, min_common: int) -> DataFrame:
+    """Each movie's ``n`` nearest by the cosine of their ratings, given one vote per user."""
+    entries = stored(as_entries(votes, "movie_id", F.col("rating")))
+    movies = item_sizes(entries).where(F.col("norm") > 0)
+    pairs = audience_overlaps(entries, movies.withColumn("min_common", F.lit(min_common)), best=n)
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
-    neighbours = audience_overlaps(entries, movies, best=n).select(
-        both_ways.alias("movie_id", "other_movie_id"), "n_common", F.col("cosine").alias("similarity")
+    neighbours = pairs.select(
+        both_ways.alias("movie_id", "other_movie_id"),
+        "n_common",
+        F.col("cosine").alias("similarity"),
     )
     # Rounding keeps floating-point noise from deciding between equally similar movies.
     order = [F.round("similarity", 6).desc(), "other_movie_id"]
@@ -27,10 +26,9 @@ def similar_movies(votes: DataFrame, n: int = 10, min_common: int = 3) -> DataFr
     return nearest.select("movie_id", "place", "other_movie_id", "n_common", "similarity")
 
 
-def similar_audiences(ratings: DataFrame, min_overlap: float = 0.3, min_voters: int = 10) -> DataFrame:
-    """All pairs of movies whose common voters are at least ``min_overlap`` of their joint voters."""
-    votes = ratings.where(is_vote() & F.col("user_id").isNotNull())
-    entries = _unweighted(stored(votes.select("user_id", "movie_id").distinct()))
+def similar_audiences(rated: DataFrame, min_overlap: float, min_voters: int) -> DataFrame:
+    """All pairs of movies in distinct (user_id, movie_id) rows whose voters overlap enough."""
+    entries = as_entries(stored(rated), "movie_id")
     # Such a pair shares that part of either audience at least, which rules out most pairs early.
     min_common = F.greatest(F.floor(F.col("audience") * min_overlap), F.lit(1))
     movies = item_sizes(entries).where(F.col("audience") >= min_voters)
@@ -44,75 +42,27 @@ def similar_audiences(ratings: DataFrame, min_overlap: float = 0.3, min_voters:
     )
 
 
-def frequent_sets(likes: DataFrame, min_users: int) -> DataFrame:
-    """Every set of two or more ``movies`` that ``n_users >= min_users`` users all like.
-
-    Frequent pairs come from the overlap of audiences. Larger sets grow from them one movie at a
-    time: a user is followed from a set to the next only if the new movie also extends the set's
-    beginning to a frequent one. No task has to hold a tree of all baskets, as FP-growth would.
-    """
-    entries = _unweighted(likes)
-    pairs = audience_overlaps(entries, item_sizes(entries).withColumn("min_common", F.lit(min_users)))
-    level = checkpointed(pairs.select(F.array("item_a", "item_b"), "n_common").toDF("movies", "n_users"))
-    levels = [level]
-
-    # A basket keeps only movies that are in some frequent pair, which the threshold keeps few.
-    paired = level.select(F.explode("movies").alias("movie_id")).distinct()
-    baskets = (
-        lookup_join(likes, paired, ["movie_id"], "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_list("movie_id").alias("options"))
-        .select(F.array().cast("array<bigint>").alias("movies"), "options")
-    )
-    holders = _grow(baskets.where(F.size("options") > 2))
-    while not level.isEmpty():
-        beginning = F.slice("movies", 1, F.size("movies") - 1).alias("movies")
-        endings = level.groupBy(beginning).agg(F.collect_list(F.element_at("movies", -1)).alias("endings"))
-        narrowed = lookup_join(holders, endings, ["movies"]).select(
-            "movies", F.sort_array(F.array_intersect("options", "endings")).alias("options")
-        )
-        holders = _grow(checkpointed(narrowed.where(F.size("options") > 1)))
-        candidates = _grow(holders).groupBy("movies").agg(F.count("*").alias("n_users"))
-        level = checkpointed(candidates.where(F.col("n_users") >= min_users))
-        levels.append(level)
-    return functools.reduce(DataFrame.union, levels)
-
-
-def _grow(holders: DataFrame) -> DataFrame:
-    """Add each of a user's ``options`` to their set; only higher ids remain as options after it."""
-    added = F.col("added")
-    return holders.withColumn("added", F.explode("options")).select(
-        F.array_append("movies", added).alias("movies"),
-        F.filter("options", lambda option: option > added).alias("options"),
-    )
-
-
-def _unweighted(votes: DataFrame) -> DataFrame:
-    return votes.select("user_id", F.col("movie_id").alias("item"), F.lit(1.0).alias("weight"))
-
-
-def similar_movies_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each movie, the ten that the same users currently rate most alike."""
-    return similar_movies(current_votes(read_ratings(spark, data_dir)))
+def similar_movies_by_votes(
+    spark: SparkSession, data_dir: str, n: int = 10, min_common: int = 3
+) -> DataFrame:
+    """For each movie, find the ``n`` that the same users rate most alike, to show beside it.
 
+    ``similarity`` is the cosine of the two movies' current votes over all users. A pair needs
+    ``min_common`` users who voted on both.
 
-def approx_similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of movies rated by largely the same accounts, such as the targets of a voting ring."""
-    return similar_audiences(read_ratings(spark, data_dir))
+    Returns (movie_id, place, other_movie_id, n_common, similarity).
+    """
+    return similar_movies(current_votes(read_ratings(spark, data_dir)), n, min_common)
 
 
-def liked_together_sets(
-    spark: SparkSession, data_dir: str, min_users: int = 10, one_user_in: int = 200
+def approx_similar_audiences(
+    spark: SparkSession, data_dir: str, min_overlap: float = 0.3, min_voters: int = 10
 ) -> DataFrame:
-    """The sets of movies liked by ``min_users`` users and by one in ``one_user_in``.
+    """Find pairs of movies rated by largely the same accounts, such as one voting ring's targets.
 
-    Only users who like two or more movies count towards the share.
+    ``overlap`` is the number of voters of both divided by that of either, among movies with at
+    least ``min_voters``. An estimate would serve this purpose, but no pair is in fact missed.
+
+    Returns (movie_id_a, movie_id_b, n_common, overlap).
     """
-    likes = stored(current_likes(read_ratings(spark, data_dir)))
-    n_users = likes.groupBy("user_id").count().where(F.col("count") > 1).count()
-    return frequent_sets(likes, max(min_users, math.ceil(n_users / one_user_in))).select(
-        F.array_join(F.col("movies").cast("array<string>"), ",").alias("movie_ids"),
-        F.size("movies").alias("n_movies"),
-        "n_users",
-        (F.col("n_users") / n_users).alias("support"),
-    )
+    return similar_audiences(rated_pairs(read_ratings(spark, data_dir)), min_overlap, min_voters)

@@ -46,7 +46,8 @@ class VoteGraph:
 
     def _lay_out(self, end: str) -> None:
         degrees = self.votes.groupBy(end).count()
-        n_nodes, n_votes, largest = degrees.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        sizes = degrees.agg(F.count("*"), F.sum("count"), F.max("count"))
+        n_nodes, n_votes, largest = sizes.first()
         n_votes, cores = n_votes or 1, self._spark.sparkContext.defaultParallelism
         partitions = max(
             math.ceil(n_votes / rows_per_task(self._spark)),

@@ -1 +1 @@
-"""Models of users and movies. Each is saved, and is measured on held-out data against a baseline."""
+"""Models of users and movies. They are saved, and measured on held-out data against a baseline."""

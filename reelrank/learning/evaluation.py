@@ -1,13 +1,12 @@
 """How data is held out from training, and how a model's measured quality is reported."""
 
 import logging
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.skew import lookup_join
-from reelrank.sources.tables import publish
+from reelrank.sources.warehouse import Warehouse
 from reelrank.workspace import checkpointed, stored
 
 log = logging.getLogger(__name__)
@@ -18,10 +17,11 @@ REGULAR_USER_VOTES = 5
 def hold_out_last_votes(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split current votes into those to learn from and the last one of each regular user."""
     votes = stored(votes)
+    last = F.max(F.struct("rated_at", "movie_id", "rating"))
     held_out = checkpointed(
         votes.groupBy("user_id")
-        .agg(F.max(F.struct("rated_at", "movie_id", "rating")).alias("last"), F.count("*").alias("n"))
-        .where(F.col("n") >= REGULAR_USER_VOTES)
+        .agg(last.alias("last"), F.count("*").alias("n_votes"))
+        .where(F.col("n_votes") >= REGULAR_USER_VOTES)
         .select("user_id", "last.movie_id", "last.rating")
     )
     last_movies = held_out.select("user_id", F.col("movie_id").alias("last_movie_id"))
@@ -41,11 +41,6 @@ def rmse(predicted: Column | float, actual: Column) -> Column:
     return F.sqrt(F.avg(F.pow(actual - predicted, 2)))
 
 
-def new_model_path(folder: str) -> str:
-    """Where to save an MLlib model without touching an earlier one. The newest sorts last."""
-    return f"{folder}/model/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-
-
-def report(metrics: DataFrame, folder: str) -> None:
-    """Store a one-row table of metrics beside the model, and log it."""
-    log.info("%s: %s", folder, publish(metrics, f"{folder}/metrics").first().asDict())
+def report(warehouse: Warehouse, model: str, metrics: DataFrame) -> None:
+    """Store a one-row table of metrics in the folder ``model``, and log it."""
+    log.info("%s: %s", model, warehouse.publish(f"{model}/metrics", metrics).first().asDict())

@@ -4,7 +4,7 @@ The model is a sparse table of (term, genre) weights, counted and applied with j
 vocabulary nor the number of genres has to fit in one machine's memory.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import decade_of
@@ -15,9 +15,10 @@ from reelrank.operators.skew import lookup_join
 from reelrank.plans.catalog import listed_genres, split_year
 from reelrank.plans.staging import read_staged_movies
 from reelrank.sources.schemas import SERVING_GENRE_WIDTH
-from reelrank.sources.tables import publish
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import checkpointed
 
+_MODEL = "models/missing_genres"
 # A term's genres are estimated as if this many more movies had it, with genres as usual.
 _PRIOR_MOVIES = 10.0
 # Every movie has this term, so that the commonest genre is always among its candidates.
@@ -26,7 +27,7 @@ _ANY_MOVIE = ""
 
 def labelled_terms(movies: DataFrame) -> DataFrame:
     """Dated movies as (movie_id, year, terms, labels), where labels are their real genres."""
-    keys = F.array_distinct(F.transform(listed_genres(), lambda genre: fold(genre)))
+    keys = F.array_distinct(F.transform(listed_genres(), fold))
     labels = F.filter(keys, lambda key: (key != NO_GENRES) & (F.length(key) <= SERVING_GENRE_WIDTH))
     decade = F.concat(F.lit("decade:"), decade_of(F.col("year")))
     terms = F.array_append(title_words("title"), decade)
@@ -41,8 +42,8 @@ def fit_genre_model(training: DataFrame) -> DataFrame:
     """
     n_movies = training.select(F.count("*")).scalar()
     labelled = training.withColumn("label", F.explode("labels"))
-    priors = labelled.groupBy("label").count().select("label", (F.col("count") / n_movies).alias("prior"))
-    priors = checkpointed(priors)
+    prior = (F.col("count") / n_movies).alias("prior")
+    priors = checkpointed(labelled.groupBy("label").count().select("label", prior))
     together = labelled.withColumn("term", F.explode("terms")).groupBy("term", "label").count()
     evidence = F.log1p(F.col("count") / (_PRIOR_MOVIES * F.col("prior"))).alias("evidence")
     weights = lookup_join(together, priors, ["label"]).select("term", "label", "prior", evidence)
@@ -62,24 +63,40 @@ def suggest_genres(model: DataFrame, movies: DataFrame) -> DataFrame:
     return best.select("movie_id", F.col("label").alias("suggested"))
 
 
+def accuracy(tested: DataFrame, model: DataFrame) -> DataFrame:
+    """How often ``suggested`` is among a movie's labels, and how often the commonest genre is."""
+    commonest = model.where(F.col("term") == _ANY_MOVIE).select("label").scalar()
+
+    def share_right(guess: str) -> Column:
+        return F.avg(F.array_contains("labels", F.col(guess)).cast("int"))
+
+    return tested.withColumn("commonest", commonest).agg(
+        F.count("*").alias("n_test"),
+        share_right("suggested").alias("model_accuracy"),
+        share_right("commonest").alias("baseline_accuracy"),
+    )
+
+
 def suggest_missing_genres(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Suggest a genre for the movies that have none and, to measure accuracy, for held-out ones."""
-    folder = f"{output_dir or new_folder(spark, 'models')}/missing_genres"
+    """Suggest a genre for the movies that the catalog drops for having none.
+
+    The model learns from the titles and years of movies with genres. Those of every fifth release
+    year are held out, with the ``role`` ``test``, to compare it with always naming the commonest
+    genre. The other movies listed are ``missing`` a genre.
+
+    Writes ``weights`` and ``metrics`` in ``models/missing_genres``.
+    Returns (movie_id, role, suggested).
+    """
+    warehouse = Warehouse(spark, output_dir)
     movies = checkpointed(labelled_terms(split_year(read_staged_movies(spark, data_dir))))
     has_labels = F.size("labels") > 0
     is_training = has_labels & ~is_test_year()
-    model = publish(fit_genre_model(movies.where(is_training)), f"{folder}/model")
+    model = warehouse.publish(f"{_MODEL}/weights", fit_genre_model(movies.where(is_training)))
 
     others = movies.where(~is_training)
     scored = checkpointed(others.join(suggest_genres(model, others), "movie_id", "left"))
-    commonest = model.where(F.col("term") == _ANY_MOVIE).select("label").scalar()
-    metrics = scored.where(has_labels).withColumn("commonest", commonest).agg(
-        F.count("*").alias("n_test"),
-        F.avg(F.array_contains("labels", F.col("suggested")).cast("int")).alias("model_accuracy"),
-        F.avg(F.array_contains("labels", F.col("commonest")).cast("int")).alias("baseline_accuracy"),
-    )
-    report(metrics, folder)
+    report(warehouse, _MODEL, accuracy(scored.where(has_labels), model))
     role = F.when(has_labels, "test").otherwise("missing")
     return scored.select("movie_id", role.alias("role"), "suggested")

@@ -1,25 +1,30 @@
 """Personal lists of the movies that a user is likely to rate next.
 
 The model is a mixture: a user picks a genre by their own habits, then a movie of that genre by its
-popularity. A movie's score is the chance of being picked that way. Users are never compared with
-the whole catalog; they are scored on a shortlist of the most popular movies they have not seen,
-overall and in their favourite genres.
+popularity. A movie's score is the chance of being picked that way. A vote is shared equally among
+its movie's genres.
+
+Users are never compared with the whole catalog. Retrieval is part of the model: it offers a user
+the most popular movies that they have not seen, overall and in their favourite genres, and the
+score then orders these.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.learning.evaluation import hold_out_last_votes, report
-from reelrank.operators.ordered import top_n
-from reelrank.operators.skew import lookup_join
-from reelrank.plans.catalog import per_genre, read_listable_movies
+from reelrank.operators.gaps import first_free_places
+from reelrank.operators.ordered import numbered_within, top_n
+from reelrank.operators.skew import Lookup, broadcast_if_small, lookup_join
+from reelrank.plans.catalog import per_genre, read_listable_movies, with_genres
 from reelrank.plans.votes import current_votes, read_ratings
-from reelrank.reports.audiences import first_unseen_places, with_genres
-from reelrank.sources.tables import publish
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import checkpointed
 
+_MODEL = "models/recommendations"
 # The list of all movies is kept like that of a genre, under a key that no genre can have.
 _ALL_MOVIES = ""
 _FAVOURITE_GENRES = 2
@@ -29,97 +34,117 @@ _PRIOR_VOTES = 10.0
 
 @dataclass(frozen=True)
 class TasteModel:
-    """A vote is shared equally among its movie's genres.
+    """What users rate, and what each of them rates.
 
     Attributes:
-        movies: (movie_id, share, genres): the movie's share of all votes, and that of its genres.
-        users: (user_id, n_votes, genres): the user's votes in all, and by genre.
+        movies: (movie_id, share, genre_shares): the movie's share of all votes, and its genres'.
+        users: (user_id, n_votes, genre_votes): the user's votes in all, and by genre.
     """
 
     movies: DataFrame
     users: DataFrame
 
     @classmethod
-    def fit(cls, votes: DataFrame, listable: DataFrame) -> "TasteModel":
+    def fit(cls, votes: DataFrame, listable: DataFrame) -> Self:
         """Learn from the (user_id, movie_id) votes for ``listable`` movies."""
-        weight = 1 / F.size("genre_keys")
         movies = checkpointed(votes.groupBy("movie_id").count().join(listable, "movie_id"))
         share = F.col("count") / movies.select(F.sum("count")).scalar()
-        entries = per_genre(movies.withColumns({"share": share, "weight": weight}))
-        genres = entries.groupBy("genre_key").agg(F.sum(F.col("share") * F.col("weight")).alias("value"))
-        by_genre = F.map_from_entries(F.collect_list(F.struct("genre_key", "value"))).alias("genres")
+        entries = _shared_among_genres(movies.withColumn("share", share))
+        genre_share = F.sum(F.col("share") * F.col("weight")).alias("genre_share")
+        described = (
+            lookup_join(entries, entries.groupBy("genre_key").agg(genre_share), ["genre_key"])
+            .groupBy("movie_id", "share")
+            .agg(_by_genre("genre_share").alias("genre_shares"))
+        )
         users = (
-            per_genre(with_genres(votes, movies).withColumn("weight", weight))
+            _shared_among_genres(with_genres(votes, movies))
             .groupBy("user_id", "genre_key")
-            .agg(F.sum("weight").alias("value"))
+            .agg(F.sum("weight").alias("weight"))
             .groupBy("user_id")
-            .agg(F.sum("value").alias("n_votes"), by_genre)
+            .agg(F.sum("weight").alias("n_votes"), _by_genre("weight").alias("genre_votes"))
         )
-        described = lookup_join(entries, genres, ["genre_key"]).groupBy("movie_id", "share")
-        return cls(described.agg(by_genre), users)
+        return cls(described, users)
 
-    def saved(self, folder: str) -> "TasteModel":
+    def saved(self, warehouse: Warehouse) -> Self:
         """Write the model's two tables and return the stored copy."""
-        return TasteModel(publish(self.movies, f"{folder}/movies"), publish(self.users, f"{folder}/users"))
+        movies = warehouse.publish(f"{_MODEL}/movies", self.movies)
+        return type(self)(movies, warehouse.publish(f"{_MODEL}/users", self.users))
 
     def shortlist(self, users: DataFrame, seen: DataFrame, n: int) -> DataFrame:
         """For each user and list, the ``n`` most popular unseen movies, numbered by ``pick``."""
-        lists = F.explode(F.array_append(F.map_keys("genres"), _ALL_MOVIES)).alias("genre_key")
-        entries = self.movies.select("movie_id", "share", lists)
-        ranked = top_n(entries, ["genre_key"], [F.desc("share"), "movie_id"], None)
-        ranked = checkpointed(ranked.drop("share"))
+        lists = F.explode(F.array_append(F.map_keys("genre_shares"), _ALL_MOVIES))
+        entries = self.movies.select("movie_id", "share", lists.alias("genre_key"))
+        ranked = numbered_within(entries, ["genre_key"], [F.desc("share"), "movie_id"], "place")
+        ranking = Lookup(ranked.drop("share"))
 
-        by_weight = F.transform(
-            F.map_entries("genres"), lambda genre: F.struct(-F.round(genre["value"], 6), genre["key"])
-        )
-        favourites = F.slice(F.sort_array(by_weight), 1, _FAVOURITE_GENRES)
-        keys = F.coalesce(F.transform(favourites, lambda genre: genre["key"]), F.array())
         wanted = users.join(self.users, "user_id", "left").select(
             "user_id",
-            F.explode(F.array_append(keys, _ALL_MOVIES)).alias("genre_key"),
-            F.coalesce(F.ceil("n_votes"), F.lit(0)).alias("n_seen"),
+            F.explode(F.array_append(_favourite_genres(), _ALL_MOVIES)).alias("genre_key"),
+            F.zeroifnull(F.ceil("n_votes")).alias("n_taken"),
         )
-        seen_places = lookup_join(seen.select("user_id", "movie_id"), ranked, ["movie_id"])
-        picks = first_unseen_places(checkpointed(wanted), seen_places, n)
-        return lookup_join(picks, ranked, ["genre_key", "place"]).drop("place")
+        taken = ranking.join(seen.select("user_id", "movie_id"), ["movie_id"])
+        picks = first_free_places(checkpointed(wanted), taken, ["user_id", "genre_key"], n)
+        return ranking.join(picks, ["genre_key", "place"]).drop("place")
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Add to (user_id, movie_id) rows the chance that the user's next vote is for the movie."""
-        movies = self.movies.withColumnRenamed("genres", "genre_shares")
-        joined = lookup_join(lookup_join(pairs, self.users, ["user_id"], "left"), movies, ["movie_id"])
-        habit = F.aggregate(
-            F.map_entries("genre_shares"),
-            F.lit(0.0),
-            lambda total, genre: total
-            + F.coalesce(F.try_element_at("genres", genre["key"]), F.lit(0.0)) / genre["value"],
-        )
-        n_votes = F.coalesce("n_votes", F.lit(0.0))
-        lift = (habit / F.size("genre_shares") + _PRIOR_VOTES) / (n_votes + _PRIOR_VOTES)
-        return joined.select(*pairs.columns, (F.col("share") * lift).alias("score"))
+        """Add to a few (user_id, movie_id) rows per user the chance that the movie comes next."""
+
+        def add_genre(total: Column, genre: Column) -> Column:
+            own_votes = F.zeroifnull(F.try_element_at("genre_votes", genre["key"]))
+            return total + own_votes / genre["value"]
+
+        known = pairs.join(broadcast_if_small(self.users), "user_id", "left")
+        known = lookup_join(known, self.movies, ["movie_id"])
+        habit = F.aggregate(F.map_entries("genre_shares"), F.lit(0.0), add_genre)
+        own_and_prior = habit / F.size("genre_shares") + _PRIOR_VOTES
+        lift = own_and_prior / (F.zeroifnull("n_votes") + _PRIOR_VOTES)
+        return known.select(*pairs.columns, (F.col("share") * lift).alias("score"))
+
+
+def _shared_among_genres(rows: DataFrame) -> DataFrame:
+    return per_genre(rows.withColumn("weight", 1 / F.size("genre_keys")))
+
+
+def _by_genre(value: str) -> Column:
+    return F.map_from_entries(F.sort_array(F.collect_list(F.struct("genre_key", value))))
+
+
+def _favourite_genres() -> Column:
+    def most_first(genre: Column) -> Column:
+        return F.struct((-F.round(genre["value"], 6)).alias("order"), genre["key"].alias("key"))
+
+    ordered = F.sort_array(F.transform(F.map_entries("genre_votes"), most_first))
+    return F.coalesce(F.slice(ordered, 1, _FAVOURITE_GENRES)["key"], F.array())
 
 
 def recommend_movies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 10
 ) -> DataFrame:
-    """Store ``n`` unseen catalog movies per regular user, and count how often the next vote is one.
+    """Learn a personal list of ``n`` unseen catalog movies for each user with five or more votes.
+
+    Each such user's last vote is held out. A *hit* is a list that has that movie, and hits are
+    compared with those of giving every user the most voted movies that they have not seen.
 
-    The baseline gives every user the most voted movies that they have not seen.
+    Writes ``lists``, ``metrics``, ``movies`` and ``users`` in ``models/recommendations``.
+    Returns (user_id, place, movie_id, score).
     """
-    folder = f"{output_dir or new_folder(spark, 'models')}/recommendations"
+    warehouse = Warehouse(spark, output_dir)
     training, held_out = hold_out_last_votes(current_votes(read_ratings(spark, data_dir)))
-    model = TasteModel.fit(training, read_listable_movies(spark, data_dir)).saved(f"{folder}/model")
+    model = TasteModel.fit(training, read_listable_movies(spark, data_dir)).saved(warehouse)
     shortlist = checkpointed(model.shortlist(held_out.select("user_id"), training, n))
 
     pair = ["user_id", "movie_id"]
     scored = model.score(shortlist.select(*pair).distinct())
     best = top_n(scored, ["user_id"], [F.desc("score"), "movie_id"], n)
-    lists = publish(best.select("user_id", "place", "movie_id", "score"), f"{folder}/lists")
+    best = best.select("user_id", "place", "movie_id", "score")
+    lists = warehouse.publish(f"{_MODEL}/lists", best)
 
     baseline = shortlist.where(F.col("genre_key") == _ALL_MOVIES)
-    metrics = held_out.join(lists, pair, "left").join(baseline, pair, "left").agg(
+    outcomes = held_out.join(lists, pair, "left").join(baseline, pair, "left")
+    metrics = outcomes.agg(
         F.count("*").alias("n_users"),
         F.count("place").alias("model_hits"),
         F.count("pick").alias("baseline_hits"),
     )
-    report(metrics, folder)
+    report(warehouse, _MODEL, metrics)
     return lists

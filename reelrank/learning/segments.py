@@ -7,27 +7,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.learning.evaluation import REGULAR_USER_VOTES
-from reelrank.plans.catalog import read_listable_movies
-from reelrank.plans.votes import is_vote, read_ratings
-from reelrank.reports.audiences import with_genres
-from reelrank.sources.tables import publish
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.plans.catalog import read_listable_movies, with_genres
+from reelrank.plans.votes import rated_pairs, read_ratings
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import checkpointed, stored
 
+# A profile this close to a center differs from it only by the rounding of the mean.
+_SAME_PROFILE = 1e-9
 
-def genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each regular user's ``n_movies`` rated, and ``counts``: how many of them have each genre."""
-    votes = ratings.where(is_vote() & F.col("user_id").isNotNull())
+
+def genre_shares(rated: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each regular user's ``n_movies`` rated, and ``shares``: the part of them with each genre."""
+    counts = F.map_from_entries(F.collect_list(F.struct("genre_key", "count")))
+    shares = F.transform_values("counts", lambda _, count: count / F.col("n_movies"))
     return (
-        with_genres(votes.select("user_id", "movie_id").distinct(), movies)
+        with_genres(stored(rated), movies)
         .select("user_id", F.posexplode("genre_keys").alias("position", "genre_key"))
         .groupBy("user_id", "genre_key")
         .agg(F.count("*").alias("count"), F.count_if(F.col("position") == 0).alias("n_first"))
         .groupBy("user_id")
-        .agg(
-            F.sum("n_first").alias("n_movies"),
-            F.map_from_entries(F.collect_list(F.struct("genre_key", "count"))).alias("counts"),
-        )
+        .agg(F.sum("n_first").alias("n_movies"), counts.alias("counts"))
         .where(F.col("n_movies") >= REGULAR_USER_VOTES)
+        .select("user_id", "n_movies", shares.alias("shares"))
     )
 
 
@@ -38,51 +39,58 @@ def assign_segments(users: DataFrame, k: int, seed: int = 1) -> tuple[DataFrame,
     center), where a center is its members' mean. All ``k`` segments are used if there are that many
     different profiles.
     """
-    if users.isEmpty():
-        assigned = users.withColumn("segment", F.lit(0))
-    else:
-        points = checkpointed(users.withColumn("features", array_to_vector(F.col("profile"))))
-        k_means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
-        assigned = k_means.fit(points).transform(points).drop("features")
-
+    assigned = _k_means(users, k, seed)
     while True:
-        center = vector_to_array(Summarizer.mean(array_to_vector(F.col("profile"))))
-        segments = assigned.groupBy("segment").agg(F.count("*").alias("n_users"), center.alias("center"))
-        segments = checkpointed(segments)
-        measured = assigned.join(F.broadcast(segments), "segment").withColumn("distance", _distance())
-        unused = sorted(set(range(k)) - {row.segment for row in segments.select("segment").collect()})
+        segments = checkpointed(_centers(assigned))
+        measured = assigned.join(F.broadcast(segments), "segment")
+        measured = measured.withColumn("distance", _distance("profile", "center"))
+        unused = set(range(k)) - {row.segment for row in segments.select("segment").collect()}
         # K-means can leave a segment empty; it then goes to the profile that fits its own worst.
-        misfits = measured.where(F.col("distance") > 1e-9).orderBy(F.desc("distance"), "profile")
-        worst = misfits.first() if unused else None
+        misfits = measured.where(F.col("distance") > _SAME_PROFILE)
+        worst = misfits.orderBy(F.desc("distance"), "profile").first() if unused else None
         if worst is None:
             return measured.select(*users.columns, "segment", "distance"), segments
-        moved = F.when(F.col("profile") == F.lit(worst.profile), unused[0])
+        moved = F.when(F.col("profile") == F.lit(worst.profile), min(unused))
         assigned = assigned.withColumn("segment", moved.otherwise(F.col("segment")))
 
 
-def _distance() -> Column:
-    squares = F.zip_with("profile", "center", lambda own, mean: (own - mean) * (own - mean))
+def _k_means(users: DataFrame, k: int, seed: int) -> DataFrame:
+    points = checkpointed(users.withColumn("features", array_to_vector(F.col("profile"))))
+    if points.isEmpty():
+        return points.withColumn("segment", F.lit(0))
+    k_means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+    return k_means.fit(points).transform(points)
+
+
+def _centers(assigned: DataFrame) -> DataFrame:
+    center = vector_to_array(Summarizer.mean(F.col("features")))
+    return assigned.groupBy("segment").agg(F.count("*").alias("n_users"), center.alias("center"))
+
+
+def _distance(first: str, second: str) -> Column:
+    squares = F.zip_with(first, second, lambda a, b: (a - b) * (a - b))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
 def cluster_user_tastes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 6
 ) -> DataFrame:
-    """Divide regular users into ``k`` segments, and store each segment's size and center.
+    """Divide regular users into ``k`` segments by the genres they rate, to address each by taste.
 
-    A user's profile holds, for every genre, the share of their movies that have it.
+    A regular user has rated five or more catalog movies. Their profile holds, for every genre, the
+    share of those that have it. ``distance`` is how far it lies from the segment's mean profile.
+
+    Writes each segment's size and center to ``models/taste_segments``.
+    Returns (user_id, n_movies, segment, distance).
     """
-    output_dir = output_dir or new_folder(spark, "models")
-    movies = read_listable_movies(spark, data_dir)
-    users = checkpointed(genre_counts(read_ratings(spark, data_dir), movies))
-    keys = users.select(F.explode(F.map_keys("counts")).alias("genre_key"))
-    genres = keys.select(F.sort_array(F.collect_set("genre_key"))).scalar()
-    profile = F.transform(
-        "genres", lambda genre: F.coalesce(F.try_element_at("counts", genre), F.lit(0)) / F.col("n_movies")
-    )
-    profiles = users.withColumn("genres", genres).select("user_id", "n_movies", profile.alias("profile"))
+    rated = rated_pairs(read_ratings(spark, data_dir))
+    users = checkpointed(genre_shares(rated, read_listable_movies(spark, data_dir)))
+    keys = users.select(F.explode(F.map_keys("shares")).alias("genre_key"))
+    genres = checkpointed(keys.select(F.sort_array(F.collect_set("genre_key")))).scalar()
+    profile = F.transform("genres", lambda genre: F.zeroifnull(F.try_element_at("shares", genre)))
+    profiles = users.withColumn("genres", genres).withColumn("profile", profile)
 
-    members, segments = assign_segments(profiles, k)
+    members, segments = assign_segments(profiles.select("user_id", "n_movies", "profile"), k)
     named = segments.withColumn("center", F.map_from_arrays(genres, "center"))
-    publish(named, f"{output_dir}/taste_segments")
+    Warehouse(spark, output_dir).publish("models/taste_segments", named)
     return members.drop("profile")

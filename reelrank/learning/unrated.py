@@ -1,5 +1,7 @@
 """Estimating a rating for movies without votes, from their title, year and genres."""
 
+from datetime import UTC, datetime
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
@@ -9,12 +11,13 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import decade_of
 from reelrank.functions.ratings import HIGHEST_RATING, LOWEST_RATING, clip_to_scale
 from reelrank.functions.text import fold, title_words
-from reelrank.learning.evaluation import is_test_year, new_model_path, report, rmse
+from reelrank.learning.evaluation import is_test_year, report, rmse
 from reelrank.plans.catalog import listed_genres, split_year
-from reelrank.plans.staging import read_staged_movies, staged_means
-from reelrank.plans.votes import read_ratings
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.plans.staging import read_staged_means, read_staged_movies
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import checkpointed
 
+_MODEL = "models/unrated_movies"
 # Few enough terms for the regression to be solved exactly, in one pass over the movies.
 _VOCABULARY = 512
 # Each term's effect is damped as if this many more movies had the term and an average rating.
@@ -30,7 +33,9 @@ def with_terms(movies: DataFrame) -> DataFrame:
 
 def fit_rating_model(training: DataFrame, n_movies: int) -> PipelineModel:
     """Ridge regression of ``rating`` on the commonest terms of ``n_movies`` training movies."""
-    terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY, binary=True)
+    terms = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY, binary=True
+    )
     ridge = LinearRegression(
         labelCol="rating", regParam=_PRIOR_MOVIES / n_movies, standardization=False, solver="normal"
     )
@@ -40,9 +45,17 @@ def fit_rating_model(training: DataFrame, n_movies: int) -> PipelineModel:
 def predict_unrated_movies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict a rating for the movies without votes and, to measure the error, for held-out ones."""
-    folder = f"{output_dir or new_folder(spark, 'models')}/unrated_movies"
-    means = staged_means(read_ratings(spark, data_dir))
+    """Estimate a rating for the movies that the catalog drops for lack of votes.
+
+    The model learns from the titles, years and genres of rated movies. Those of every fifth release
+    year are held out, with the ``role`` ``test``, to compare it with always giving the mean rating.
+    The other movies listed are ``unrated``.
+
+    Writes ``metrics`` and ``pipeline/<time of saving>`` in ``models/unrated_movies``.
+    Returns (movie_id, role, actual, predicted).
+    """
+    warehouse = Warehouse(spark, output_dir)
+    means = read_staged_means(spark, data_dir)
     movies = split_year(read_staged_movies(spark, data_dir)).join(means, "movie_id", "left")
     movies = checkpointed(with_terms(movies))
     actual = F.col("rating")
@@ -52,7 +65,7 @@ def predict_unrated_movies(
     n_training, mean = training.agg(F.count("*"), F.avg(actual)).first()
     if n_training:
         model = fit_rating_model(training, n_training)
-        model.save(new_model_path(folder))
+        model.save(warehouse.path(f"{_MODEL}/pipeline/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
         others = model.transform(others)
     else:
         mean = (LOWEST_RATING + HIGHEST_RATING) / 2
@@ -69,5 +82,5 @@ def predict_unrated_movies(
         rmse(F.col("predicted"), F.col("actual")).alias("model_rmse"),
         rmse(mean, F.col("actual")).alias("baseline_rmse"),
     )
-    report(metrics, folder)
+    report(warehouse, _MODEL, metrics)
     return scored

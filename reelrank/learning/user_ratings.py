@@ -4,30 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import clip_to_scale
-from reelrank.graph.scores import Offsets, fit_offsets
+from reelrank.graph.offsets import Offsets, fit_offsets
 from reelrank.learning.evaluation import hold_out_last_votes, report, rmse
 from reelrank.operators.skew import lookup_join
 from reelrank.plans.votes import current_votes, read_ratings
-from reelrank.sources.tables import FolderTable, publish
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import checkpointed
 
+_MODEL = "models/user_ratings"
 # About the variance of a single vote divided by that of the offsets.
 _PENALTY = 3.0
 # Predictions err by about half a star, so the offsets need not be more exact than this.
 _TOLERANCE = 0.02
 
 
-def save_offsets(model: Offsets, path: str) -> None:
+def save_offsets(warehouse: Warehouse, model: Offsets) -> None:
     """Save the model as one table, so that all its parts are replaced together."""
-    overall = model.users.sparkSession.range(1).select(F.lit("mean"), "id", F.lit(model.mean))
+    overall = warehouse.spark.range(1).select(F.lit("mean"), "id", F.lit(model.mean))
     users = model.users.select(F.lit("user"), "user_id", "user_offset")
     movies = model.movies.select(F.lit("movie"), "movie_id", "movie_offset")
-    publish(overall.union(users).union(movies).toDF("part", "id", "value"), path)
+    parts = overall.union(users).union(movies).toDF("part", "id", "value")
+    warehouse.publish(f"{_MODEL}/offsets", parts)
 
 
-def load_offsets(spark: SparkSession, path: str) -> Offsets:
+def load_offsets(warehouse: Warehouse) -> Offsets:
     """Read what ``save_offsets`` wrote."""
-    saved = FolderTable(spark, path, "part STRING, id BIGINT, value DOUBLE").read()
+    saved = warehouse.table(f"{_MODEL}/offsets", "part STRING, id BIGINT, value DOUBLE").read()
     overall, users, movies = (
         saved.where(F.col("part") == part).drop("part") for part in ("mean", "user", "movie")
     )
@@ -41,7 +43,7 @@ def load_offsets(spark: SparkSession, path: str) -> Offsets:
 def predict_ratings(model: Offsets, pairs: DataFrame) -> DataFrame:
     """Add ``predicted`` to (user_id, movie_id) rows. An unknown user or movie has no offset."""
     known = lookup_join(pairs, model.users, ["user_id"], "left")
-    known = lookup_join(known, model.movies.select("movie_id", "movie_offset"), ["movie_id"], "left")
+    known = lookup_join(known, model.movies, ["movie_id"], "left")
     predicted = clip_to_scale(model.mean + F.col("user_offset") + F.col("movie_offset"))
     filled = known.fillna(0.0, ["user_offset", "movie_offset"])
     return filled.select(*pairs.columns, predicted.alias("predicted"))
@@ -50,11 +52,19 @@ def predict_ratings(model: Offsets, pairs: DataFrame) -> DataFrame:
 def predict_held_out_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict each regular user's last vote from all other votes, beside the movie's plain mean."""
-    folder = f"{output_dir or new_folder(spark, 'models')}/user_ratings"
+    """Learn to predict a user's own rating of a movie better than the movie's plain mean does.
+
+    The model adds an offset for the user and one for the movie to the overall mean. The last vote
+    of each user with five or more is held out and predicted by the saved model; ``baseline`` is the
+    movie's mean over the other votes.
+
+    Writes ``offsets`` and ``metrics`` in ``models/user_ratings``.
+    Returns (user_id, movie_id, actual, baseline, predicted).
+    """
+    warehouse = Warehouse(spark, output_dir)
     training, held_out = hold_out_last_votes(current_votes(read_ratings(spark, data_dir)))
-    save_offsets(fit_offsets(training, _PENALTY, _TOLERANCE), f"{folder}/model")
-    model = load_offsets(spark, f"{folder}/model")
+    save_offsets(warehouse, fit_offsets(training, _PENALTY, _TOLERANCE))
+    model = load_offsets(warehouse)
 
     means = training.groupBy("movie_id").agg(F.avg("rating").alias("baseline"))
     tests = lookup_join(held_out, means, ["movie_id"], "left").fillna(model.mean, ["baseline"])
@@ -65,5 +75,5 @@ def predict_held_out_ratings(
         rmse(F.col("predicted"), F.col("actual")).alias("model_rmse"),
         rmse(F.col("baseline"), F.col("actual")).alias("baseline_rmse"),
     )
-    report(metrics, folder)
+    report(warehouse, _MODEL, metrics)
     return scored

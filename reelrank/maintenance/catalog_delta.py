@@ -1,66 +1,34 @@
 """Bringing a stored serving table up to date by rewriting only the movies that differ."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.maintenance.changes import change_events, initial_events, last_events, surviving
-from reelrank.plans.catalog import catalog_rows
+from reelrank.functions.text import fold
+from reelrank.maintenance.changes import edited_movies
+from reelrank.plans.catalog import catalog_rows, clustered
 from reelrank.plans.staging import read_staged_movies, staged_means
-from reelrank.plans.votes import read_ratings, received_before
+from reelrank.plans.votes import EARLIER_SNAPSHOT, read_ratings, received_before
 from reelrank.sources.inputs import read_input
-from reelrank.sources.tables import KeyedTable, publish
-from reelrank.workspace import checkpointed, new_folder
-
-_ROW_FIELDS = ("title", "year", "genre", "genre_key", "rating")
-_MOVIE_ROWS = (
-    "movie_id BIGINT, rows ARRAY<STRUCT<"
-    "title STRING, year SMALLINT, genre STRING, genre_key STRING, rating FLOAT>>"
-)
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import checkpointed
 
 
-class EditableCatalog:
-    """A serving table in which all rows of a movie can be replaced without rewriting the others.
+def changed_movies(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The movies whose rows differ between two catalogs, as (movie_id, old, new).
 
-    A movie's rows are stored together; the width of its genre list bounds their number.
+    Each side is a struct of title, year, rating and genres, or null if the catalog lacks the movie.
     """
+    compared = _by_movie(old, "old").join(_by_movie(new, "new"), "movie_id", "full")
+    return compared.where(~F.col("old").eqNullSafe(F.col("new")))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _MOVIE_ROWS, ["movie_id"])
-
-    def read(self) -> DataFrame:
-        """The catalog rows."""
-        return self._table.read().select("movie_id", F.inline("rows"))
-
-    def replace(self, catalog: DataFrame, label: str = "") -> None:
-        """Make ``catalog`` the whole content."""
-        self._table.replace(_by_movie(catalog), label)
-
-    def replace_movies(self, movie_ids: DataFrame, catalog: DataFrame, label: str = "") -> None:
-        """Give the distinct ``movie_ids`` their rows in ``catalog``; those with none there leave."""
-        self._table.upsert(movie_ids.join(_by_movie(catalog), "movie_id", "left"), label)
 
-    def update_to(self, catalog: DataFrame) -> None:
-        """Make the table equal to ``catalog`` by writing the movies whose rows differ."""
-        held = self._table.read().withColumnRenamed("rows", "held")
-        compared = _by_movie(catalog).join(held, "movie_id", "full")
-        self._table.upsert(compared.where(~F.col("rows").eqNullSafe(F.col("held"))).drop("held"))
-
-
-def _by_movie(catalog: DataFrame) -> DataFrame:
-    rows = F.sort_array(F.collect_list(F.struct(*_ROW_FIELDS)))
-    return catalog.groupBy("movie_id").agg(rows.alias("rows"))
-
-
-def catalog_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The inserts, deletes and updates, by movie and genre spelling, from one catalog to another."""
-    values = F.struct("title", "year", "rating")
-    sides = old.select("movie_id", "genre", values.alias("old")).unionByName(
-        new.select("movie_id", "genre", values.alias("new")), allowMissingColumns=True
-    )
-    pairs = sides.groupBy("movie_id", "genre").agg(
-        F.max("old").alias("old"), F.max("new").alias("new")
-    )
-    before, after = F.col("old"), F.col("new")
+def differences(changed: DataFrame) -> DataFrame:
+    """``changed_movies`` as inserts, deletes and updates, by movie and exact genre spelling."""
+    genres = F.array_distinct(F.flatten(F.array_compact(F.array("old.genres", "new.genres"))))
+    pairs = changed.withColumn("genre", F.explode(genres))
+    before, after = _values_under_genre("old"), _values_under_genre("new")
     action = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     latest = F.coalesce(after, before)
     return pairs.where(~before.eqNullSafe(after)).select(
@@ -74,19 +42,47 @@ def catalog_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def refresh_serving(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
+    """Make the serving table equal to ``catalog``, and store and return the ``differences``."""
+    changed = checkpointed(changed_movies(warehouse.catalog.read(), catalog))
+    report = warehouse.publish("reports/catalog_changes", differences(changed))
+    rows = changed.select("movie_id", "new.*").withColumn("genre", F.explode_outer("genres"))
+    has_left = F.col("genre").isNull()
+    warehouse.catalog.upsert(rows.withColumn("genre_key", fold("genre")), removed=has_left)
+    return report
+
+
+def _by_movie(catalog: DataFrame, side: str) -> DataFrame:
+    """The width of a genre list bounds the number of rows that are gathered for a movie."""
+    genres = F.sort_array(F.collect_list("genre")).alias("genres")
+    values = [F.max(name).alias(name) for name in ("title", "year", "rating")]
+    return catalog.groupBy("movie_id").agg(F.struct(*values, genres).alias(side))
+
+
+def _values_under_genre(side: str) -> Column:
+    values = F.struct(f"{side}.title", f"{side}.year", f"{side}.rating")
+    return F.when(F.array_contains(f"{side}.genres", F.col("genre")), values)
+
+
 def refresh_catalog_delta(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshot: datetime = EARLIER_SNAPSHOT,
 ) -> DataFrame:
-    """Store the catalog of an earlier snapshot, apply later votes and edits, and report changes."""
-    output_dir = output_dir or new_folder(spark, "catalog")
-    movies = checkpointed(read_staged_movies(spark, data_dir))
-    ratings = read_ratings(spark, data_dir)
-    serving = EditableCatalog(spark, f"{output_dir}/editable_catalog")
-    serving.replace(catalog_rows(movies, staged_means(received_before(ratings))))
-
-    edits = change_events(read_input(spark, data_dir, "movie_changes"))
-    edited = surviving(last_events(initial_events(movies).unionByName(edits)))
-    new = checkpointed(catalog_rows(edited, staged_means(ratings)))
-    differences = publish(catalog_differences(serving.read(), new), f"{output_dir}/catalog_changes")
-    serving.update_to(new)
-    return differences
+    """Bring the serving table up to date with all votes and edits, and report what changed.
+
+    Only the rows of movies that differ are written. If ``output_dir`` has no serving table yet, it
+    starts as the catalog of the movies file and the votes received before ``snapshot``.
+
+    Writes ``serving/catalog`` and ``reports/catalog_changes``.
+    Returns (movie_id, genre, action, title, year, old_rating, new_rating), where the action is
+    ``insert``, ``delete`` or ``update``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    movies, ratings = read_staged_movies(spark, data_dir), read_ratings(spark, data_dir)
+    if not warehouse.catalog.versions():
+        earlier_means = staged_means(ratings.where(received_before(snapshot)))
+        warehouse.catalog.replace(clustered(catalog_rows(movies, earlier_means)))
+    edited = edited_movies(movies, read_input(spark, data_dir, "movie_changes"))
+    return refresh_serving(warehouse, catalog_rows(edited, staged_means(ratings)))

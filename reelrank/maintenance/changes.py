@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.keyed import last_per_key
 from reelrank.operators.ordered import following, previous, running_sum, scan_groups
-from reelrank.plans.staging import conform_texts, read_staged_movies, set_aside
+from reelrank.plans.staging import conform_texts, read_staged_movies
 from reelrank.sources.inputs import read_input
-from reelrank.sources.tables import FolderTable, KeyedTable, publish
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.sources.tables import KeyedTable
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import checkpointed
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
-_STATE = (
+_EVENTS = (
     "movie_id BIGINT, changed_at TIMESTAMP, change_id BIGINT, deleted BOOLEAN, "
     "title STRING, genres STRING"
 )
@@ -29,62 +30,49 @@ def change_events(changes: DataFrame) -> DataFrame:
     return named.select("movie_id", *CHANGE_ORDER, is_delete().alias("deleted"), "title", "genres")
 
 
-def initial_events(movies: DataFrame) -> DataFrame:
-    """Staged movies as events without a time, which sort before every change."""
-    return movies.select(
-        "movie_id",
-        F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(None).cast("bigint").alias("change_id"),
-        F.lit(False).alias("deleted"),
-        "title",
-        "genres",
-    )
-
-
 def last_events(events: DataFrame) -> DataFrame:
     """The event that decides each movie's state."""
     return last_per_key(events, ["movie_id"], CHANGE_ORDER)
 
 
 def surviving(events: DataFrame) -> DataFrame:
-    """The staged rows that deciding events leave, with the change that each comes from."""
-    return events.where(~F.col("deleted")).select(
-        "movie_id", "title", "genres", F.col("change_id").alias("last_change_id")
-    )
+    """The staged rows that deciding events leave."""
+    return events.where(~F.col("deleted")).select("movie_id", "title", "genres")
 
 
-class MergedMovies:
-    """A movies staging table that takes changes in any order and any number of times.
+def edited_movies(movies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Staged movies as they are after all the changes, without writing anything."""
+    return surviving(last_events(_all_events(movies, change_events(changes))))
 
-    Deleted movies stay in the table as markers, so that an older edit that arrives in a later
-    merge cannot bring them back.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _STATE, ["movie_id"])
+def last_changes(warehouse: Warehouse) -> KeyedTable:
+    """The event that decided each edited movie of a warehouse, deletes included."""
+    return warehouse.keyed_table("staging/last_changes", _EVENTS, ["movie_id"])
 
-    def start_from(self, movies: DataFrame) -> None:
-        """Fill the table with staged movies, unless that was done before."""
-        self._table.replace(initial_events(movies), "initial")
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply changes in one atomic write that holds only the movies they name."""
-        offered = checkpointed(last_events(change_events(changes)))
-        held = self._table.read(only=offered.select("movie_id"))
-        self._table.upsert(last_events(held.unionByName(offered)))
+def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Apply changes to the staged movies, in one atomic write of only the movies that they name.
 
-    def read(self) -> DataFrame:
-        """The movies that exist now."""
-        return surviving(self._table.read())
+    Changes may be merged in any order and any number of times: they compete with those in
+    ``last_changes``, so an older edit neither undoes a newer one nor revives a deleted movie. A
+    merge that was stopped between its two writes is completed by running it again.
+    """
+    warehouse.set_aside("changes_without_id", changes.where(F.col("movie_id").isNull()))
+    decided = last_changes(warehouse)
+    offered = checkpointed(last_events(change_events(changes)))
+    earlier = decided.read(only=offered.select("movie_id"))
+    deciding = checkpointed(last_events(offered.unionByName(earlier)))
+    decided.upsert(deciding)
+    warehouse.movies.upsert(deciding, removed=F.col("deleted"))
 
 
 def version_history(movies: DataFrame, changes: DataFrame) -> DataFrame:
     """Every state that each movie has had, with the period in which it held.
 
-    An event that leaves the state as it was starts no version. A delete ends a version without
-    starting another.
+    A movie's events are compared and numbered in slices, so one with very many edits is shared
+    among tasks.
     """
-    events = initial_events(movies).unionByName(change_events(changes).distinct())
+    events = _all_events(movies, change_events(changes).distinct())
     absent = F.array().cast("array<string>")
     state = F.when(F.col("deleted"), absent).otherwise(F.array("title", "genres"))
     compared = scan_groups(events, ["movie_id"], CHANGE_ORDER, before=previous(state))
@@ -105,25 +93,42 @@ def version_history(movies: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _all_events(movies: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the staged rows as events without a time, which sort before every change."""
+    return events.unionByName(movies.withColumn("deleted", F.lit(False)), allowMissingColumns=True)
+
+
 def merge_movie_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the change feed into the staged movies; changes without a movie id are quarantined."""
-    output_dir = output_dir or new_folder(spark, "staging")
-    changes = read_input(spark, data_dir, "movie_changes")
-    quarantine = FolderTable(spark, f"{output_dir}/changes_without_id")
-    set_aside(changes.where(F.col("movie_id").isNull()), quarantine)
-    movies = MergedMovies(spark, f"{output_dir}/merged_movies")
-    movies.start_from(read_staged_movies(spark, data_dir))
-    movies.merge(changes)
-    return movies.read()
+    """Merge the feed of inserts, updates and deletes into the staged movies, without a rebuild.
+
+    Each movie's last change by ``changed_at``, then ``change_id``, decides. If ``output_dir`` has
+    no staged movies yet, the movies file is staged first. Merging again changes nothing.
+
+    Writes ``staging/movies``, ``staging/last_changes`` and ``quarantine/changes_without_id``.
+    Returns (movie_id, title, genres, last_change_id), where the last is null if never edited.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if not warehouse.movies.versions():
+        warehouse.movies.replace(read_staged_movies(spark, data_dir))
+    merge_changes(warehouse, read_input(spark, data_dir, "movie_changes"))
+    change_id = F.col("change_id").alias("last_change_id")
+    sources = last_changes(warehouse).read().select("movie_id", change_id)
+    return warehouse.movies.read().join(sources, "movie_id", "left")
 
 
 def movie_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the history of every movie's title and genres, and return it."""
-    output_dir = output_dir or new_folder(spark, "history")
+    """Keep every version of each movie's title and genres, to tell what was listed when.
+
+    An edit that changes nothing starts no version, and a delete ends one without starting another.
+    ``valid_from`` is null for the record of the movies file, and ``valid_to`` for today's version.
+
+    Writes ``reports/movie_history``.
+    Returns (movie_id, version_no, title, genres, valid_from, valid_to).
+    """
     changes = read_input(spark, data_dir, "movie_changes")
     history = version_history(read_staged_movies(spark, data_dir), changes)
-    return publish(history, f"{output_dir}/movie_history")
+    return Warehouse(spark, output_dir).publish("reports/movie_history", history)

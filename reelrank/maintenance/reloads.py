@@ -1,46 +1,64 @@
 """Later loads into filled staging tables. A load adds new ids and never touches a known one."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.maintenance.changes import CHANGE_ORDER, is_delete
 from reelrank.plans.staging import read_staged_movies, staged_means, staged_movies
-from reelrank.plans.votes import read_ratings, received_before
+from reelrank.plans.votes import EARLIER_SNAPSHOT, read_ratings, received_before
 from reelrank.sources.inputs import read_input
-from reelrank.sources.schemas import STAGED_MEANS, STAGED_MOVIES
-from reelrank.sources.tables import FolderTable, insert_missing
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.sources.tables import KeyedTable
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import checkpointed
+
 
+def apply_loads(staging: KeyedTable, *loads: DataFrame) -> DataFrame:
+    """Offer the loads in turn, and return the table with the ``load_no`` that brought each row."""
+    for rows in loads:
+        staging.insert_missing(rows, "movie_id")
+    return staging.read_by_write().withColumnRenamed("write_no", "load_no")
 
-def apply_loads(staging: FolderTable, *loads: DataFrame) -> None:
-    """Offer the loads in turn. Each added row notes the ``load_no``, from 1, that brought it."""
-    for load_no, rows in enumerate(loads, start=1):
-        insert_missing(staging, rows.withColumn("load_no", F.lit(load_no)))
+
+def delivered_movies(changes: DataFrame) -> DataFrame:
+    """The change feed read as one more movies file: the first record that it has for each id."""
+    return staged_movies(changes.where(~is_delete()), CHANGE_ORDER)
 
 
 def reload_movies_keep_existing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage the movies file, then load the records of the change feed as a later delivery."""
-    output_dir = output_dir or new_folder(spark, "staging")
-    staging = FolderTable(spark, f"{output_dir}/loaded_movies", f"{STAGED_MOVIES}, load_no INT")
-    delivery = read_input(spark, data_dir, "movie_changes").where(~is_delete())
-    apply_loads(staging, read_staged_movies(spark, data_dir), staged_movies(delivery, CHANGE_ORDER))
-    return staging.read()
+    """Stage the movies file, then add the movies that only a later delivery has.
+
+    The later delivery is the records of the change feed. It neither updates nor deletes a staged
+    movie, so loading it again changes nothing.
+
+    Writes ``staging/movies``.
+    Returns (movie_id, title, genres, load_no).
+    """
+    first = read_staged_movies(spark, data_dir)
+    later = delivered_movies(read_input(spark, data_dir, "movie_changes"))
+    return apply_loads(Warehouse(spark, output_dir).movies, first, later)
 
 
 def reload_ratings_keep_existing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshot: datetime = EARLIER_SNAPSHOT,
 ) -> DataFrame:
-    """Load the means of an earlier snapshot and then today's, without a reset in between.
+    """Load the means as of ``snapshot`` and then today's, to show what skipping a reset costs.
+
+    The second load only adds movies that had no mean. A stored mean is ``stale`` if today's votes
+    give another.
 
-    A stored mean is ``stale`` if today's votes give another, which shows what skipping the reset
-    costs.
+    Writes ``staging/mean_ratings``.
+    Returns (movie_id, rating, load_no, stale).
     """
-    output_dir = output_dir or new_folder(spark, "staging")
-    staging = FolderTable(spark, f"{output_dir}/loaded_means", f"{STAGED_MEANS}, load_no INT")
     ratings = read_ratings(spark, data_dir)
+    earlier = staged_means(ratings.where(received_before(snapshot)))
     offered = checkpointed(staged_means(ratings))
-    apply_loads(staging, staged_means(received_before(ratings)), offered)
-    compared = staging.read().join(offered.withColumnRenamed("rating", "offered"), "movie_id")
+    staged = apply_loads(Warehouse(spark, output_dir).means, earlier, offered)
+    compared = staged.join(offered.withColumnRenamed("rating", "offered"), "movie_id", "left")
     return compared.withColumn("stale", F.col("rating") != F.col("offered")).drop("offered")

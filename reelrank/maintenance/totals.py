@@ -1,15 +1,14 @@
 """Per-movie vote totals that grow delivery by delivery, so old votes are never read again."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.dates import utc_year
+from reelrank.functions.dates import instant_of, utc_year
 from reelrank.functions.ratings import stored_rating
 from reelrank.plans.votes import is_vote, mean_of_totals, read_ratings
-from reelrank.sources.tables import FolderTable
-from reelrank.workspace import new_folder
+from reelrank.sources.warehouse import Warehouse
 
 _TOTALS = (
     "movie_id BIGINT, n_votes BIGINT, rating_sum DOUBLE, rating FLOAT, last_received_at TIMESTAMP"
@@ -22,8 +21,8 @@ class RatingTotals:
     A delivery touches a large part of all movies, so it is merged by writing the table anew.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = FolderTable(spark, path, _TOTALS)
+    def __init__(self, warehouse: Warehouse):
+        self._table = warehouse.table("staging/rating_totals", _TOTALS)
 
     def apply(self, delivery: str, ratings: DataFrame) -> None:
         """Add the votes among ``ratings``, unless a delivery of this name was applied before."""
@@ -60,8 +59,7 @@ def yearly_deliveries(ratings: DataFrame) -> list[tuple[str, DataFrame]]:
     years = ratings.agg(F.collect_set(utc_year("received_at"))).first()[0]
     deliveries = []
     for year in sorted(years):
-        bounds = datetime.min.replace(year, tzinfo=UTC), datetime.max.replace(year, tzinfo=UTC)
-        first, last = (F.lit(bound.isoformat()).cast("timestamp") for bound in bounds)
+        first, last = instant_of(datetime.min.replace(year)), instant_of(datetime.max.replace(year))
         deliveries.append((str(year), ratings.where(F.col("received_at").between(first, last))))
     return deliveries
 
@@ -69,9 +67,16 @@ def yearly_deliveries(ratings: DataFrame) -> list[tuple[str, DataFrame]]:
 def refresh_rating_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the ratings year by year. The last year is offered twice, as after a retry."""
-    output_dir = output_dir or new_folder(spark, "totals")
-    totals = RatingTotals(spark, f"{output_dir}/rating_totals")
+    """Keep each movie's mean current delivery by delivery, without reading earlier votes again.
+
+    Each UTC year of arrival is one delivery, which is closed once it has been applied. The last is
+    offered a second time, as a sender does who missed the receipt, and is skipped. The means equal
+    those of a full rebuild.
+
+    Writes ``staging/rating_totals``.
+    Returns (movie_id, n_votes, rating_sum, rating, last_received_at).
+    """
+    totals = RatingTotals(Warehouse(spark, output_dir))
     deliveries = yearly_deliveries(read_ratings(spark, data_dir))
     for name, ratings in deliveries + deliveries[-1:]:
         totals.apply(name, ratings)

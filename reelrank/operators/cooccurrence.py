@@ -24,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.skew import lookup_join
@@ -79,6 +79,11 @@ def audience_overlaps(votes: DataFrame, items: DataFrame, best: int | None = Non
     )
 
 
+def as_entries(votes: DataFrame, item: str, weight: Column | float = 1.0) -> DataFrame:
+    """Rows with a ``user_id`` as the (user_id, item, weight) that this module works on."""
+    return votes.select("user_id", F.col(item).alias("item"), F.lit(weight).alias("weight"))
+
+
 def item_sizes(votes: DataFrame) -> DataFrame:
     """The (item, audience, norm) of (user_id, item, weight) rows."""
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
@@ -106,21 +111,27 @@ def _block_count(votes: DataFrame, n_votes: int) -> int:
 
 
 def _tiled(votes: DataFrame, items: DataFrame) -> DataFrame:
-    """Each vote once per tile that needs it, marked as lying on the row side, the column or both."""
+    """Each vote once per tile that needs it, marked as on the row side, the column side or both.
+
+    A block's ``load`` is how many ordinary blocks' worth of votes it holds. It is above 1 only for
+    a hot item, whose id is then the block's.
+    """
     n_votes = items.agg(F.sum("audience")).first()[0] or 0
     n_blocks, capacity = _block_count(votes, n_votes), rows_per_task(votes.sparkSession)
     block_votes = max(n_votes // n_blocks, capacity)
 
     load = F.ceil(F.col("audience") / block_votes)
-    block_id = F.when(load > 1, F.col("item")).otherwise(F.pmod(F.xxhash64("item"), F.lit(n_blocks)))
+    hashed = F.pmod(F.xxhash64("item"), F.lit(n_blocks))
+    block_id = F.when(load > 1, F.col("item")).otherwise(hashed)
     blocked = items.withColumn("block", F.struct(load.alias("load"), block_id.alias("id")))
     placed = lookup_join(votes, blocked, ["item"])
+    partners = F.collect_list(F.struct("block", "count")).alias("partners")
     reach = (
         placed.groupBy("user_id", "block")
         .count()
         .groupBy("user_id")
-        .agg(F.collect_list(F.struct("block", "count")).alias("partners"), F.sum("count").alias("n"))
-        .where(F.col("n") > 1)
+        .agg(partners, F.sum("count").alias("n_votes"))
+        .where(F.col("n_votes") > 1)
     )
 
     own, other = F.col("block"), F.col("partner.block")
@@ -147,6 +158,8 @@ def _tiled(votes: DataFrame, items: DataFrame) -> DataFrame:
 
 
 class _Pairs(NamedTuple):
+    """Entries of a tile's product, as parallel arrays."""
+
     row: np.ndarray
     column: np.ndarray
     n_common: np.ndarray
@@ -154,7 +167,13 @@ class _Pairs(NamedTuple):
 
 
 class _Tile:
-    """The votes of one tile, with its users and items renumbered from zero."""
+    """The votes of one tile, with its users and its ``width`` items renumbered from zero.
+
+    A vote on the column side is a *cell*, numbered ``user * width + item``. In the sorted ``cells``
+    each user's votes thus form one run. A vote on the row side knows the ``start`` and ``length``
+    of the run that it meets. Row votes are sorted by item and then by that length, which puts an
+    item's busiest users last.
+    """
 
     def __init__(self, table: pa.Table):
         def values(name: str, rows: np.ndarray) -> np.ndarray:
@@ -168,7 +187,8 @@ class _Tile:
         sample = np.empty(self.width, int)
         sample[item] = np.arange(len(item))
         self.ids, self.audience = values("item", sample), values("audience", sample)
-        self.norm, self.min_common = values("norm", sample), values("min_common", sample).astype(int)
+        self.norm = values("norm", sample)
+        self.min_common = values("min_common", sample).astype(int)
         # A shard sees only some of a pair's users, so it cannot tell that there are too few.
         is_whole = table["n_shards"][0].as_py() == 1
         self.need = self.min_common if is_whole else np.ones_like(self.min_common)
@@ -227,6 +247,7 @@ class _Tile:
             yield self._multiply(votes[~looked_up[votes]], votes[looked_up[votes]])
 
     def _multiply(self, expanded: np.ndarray, looked_up: np.ndarray) -> _Pairs:
+        """Find pairs through the ``expanded`` row votes, then add the ``looked_up`` ones."""
         vote, cell = _runs(expanded, self.start[expanded], self.length[expanded])
         meetings = self.item[vote] * self.width + self.cell_item[cell]
         pair, slot, n_common = np.unique(meetings, return_inverse=True, return_counts=True)
@@ -256,7 +277,7 @@ def _runs(owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[
 
 def _merged(parts: list[_Pairs], best: int | None) -> _Pairs:
     """All pairs of the parts, or those among the ``best`` of their row or of their column."""
-    pairs = _Pairs(*(np.concatenate(values) for values in zip(*parts)))
+    pairs = _Pairs(*(np.concatenate(values) for values in zip(*parts, strict=True)))
     if not best:
         return pairs
     keep = np.zeros(len(pairs.row), bool)

@@ -1,0 +1,42 @@
+"""The first places of ranked lists that are still free, such as the best movies not yet seen."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.operators.ordered import top_n
+from reelrank.operators.skew import lookup_join
+
+_PAGE = 1024
+
+
+def first_free_places(lists: DataFrame, taken: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """For each list, the first ``n`` places from 1 that are not taken.
+
+    Those lie within a list's first ``n_taken + n`` places, so the work follows the places taken
+    near the top and not the list's length. Lists are searched in pages of a fixed size, which
+    shares a list that is nearly all taken among many tasks.
+
+    Args:
+        lists: One row per list: its ``keys`` and ``n_taken``, which may be an overestimate.
+        taken: The ``keys`` and ``place`` of each taken place, once.
+
+    Returns:
+        The ``keys``, the free ``place`` and its number ``pick`` from 1. The lists' lengths are not
+        known here, so a place may lie beyond the end of a short one.
+    """
+    place, reach = F.col("place"), F.col("n_taken") + n
+    near_top = lookup_join(taken, lists, keys).where(place < reach)
+    page_of_place = F.floor((place - 1) / _PAGE).alias("page")
+    every_page = F.explode(F.sequence(F.lit(0), F.floor((reach - 1) / _PAGE))).alias("page")
+    pages = (
+        near_top.select(*keys, page_of_place, place)
+        .unionByName(lists.select(*keys, every_page), allowMissingColumns=True)
+        .groupBy(*keys, "page")
+        .agg(F.collect_list(place).alias("taken"))
+    )
+    before = F.col("page") * _PAGE
+    head = F.sequence(before + 1, before + F.least(F.size("taken") + n, F.lit(_PAGE)))
+    free = F.explode(F.slice(F.array_except(head, "taken"), 1, n)).alias("place")
+    return top_n(pages.select(*keys, free), keys, [place], n, "pick")

@@ -1,4 +1,4 @@
-"""One row per key. These are aggregates, so every map task thins out a hot key before the shuffle."""
+"""One row per key. These are aggregates, so each task thins out a hot key before the shuffle."""
 
 from collections.abc import Callable, Sequence
 

@@ -12,17 +12,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelrank.operators.skew import broadcast_if_small
 from reelrank.workspace import checkpointed
 
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
 _POSITION = "_position"
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function, stated in the three parts that let it run slice by slice."""
+    """A window function, stated in the three parts that let it run slice by slice.
+
+    Attributes:
+        summary: An aggregate of a group's rows in one slice.
+        across_slices: Given the summary and a window over the group's slices, what a slice must
+            know of the others: its *carry*.
+        within_slice: Given the carry, which is null for a group in a single slice, and a window
+            over the group's rows in the slice, the result.
+    """
 
     summary: Column
     across_slices: Callable[[Column, WindowSpec], Column]
@@ -31,22 +41,19 @@ class Scan:
 
 def running_sum(value: Column) -> Scan:
     """The sum of a non-null ``value`` from the group's first row to this one."""
-    start = Window.unboundedPreceding
     return Scan(
         F.sum(value),
-        lambda total, slices: F.sum(total).over(slices.rowsBetween(start, -1)),
-        lambda carry, rows: F.coalesce(carry, F.lit(0))
-        + F.sum(value).over(rows.rowsBetween(start, 0)),
+        lambda total, slices: F.sum(total).over(slices.rowsBetween(_START, -1)),
+        lambda carry, rows: F.zeroifnull(carry) + F.sum(value).over(rows.rowsBetween(_START, 0)),
     )
 
 
 def group_sum(value: Column) -> Scan:
     """The sum of ``value`` over the whole group."""
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Scan(
         F.sum(value),
-        lambda total, slices: F.sum(total).over(slices.rowsBetween(*whole)),
-        lambda carry, rows: F.coalesce(carry, F.sum(value).over(rows.rowsBetween(*whole))),
+        lambda total, slices: F.sum(total).over(slices.rowsBetween(_START, _END)),
+        lambda carry, rows: F.coalesce(carry, F.sum(value).over(rows.rowsBetween(_START, _END))),
     )
 
 
@@ -95,6 +102,18 @@ def numbered(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     return sliced.select(number.alias(name), *rows.columns)
 
 
+def numbered_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of each group of non-null ``keys`` from 1, at the cost of a single sort."""
+    sliced = _in_slices(rows, [*keys, *order])
+    runs = sliced.groupBy(_SLICE, *keys).agg(
+        F.max(_POSITION).alias("_last"), F.count("*").alias("_size")
+    )
+    last_number = F.sum("_size").over(Window.partitionBy(*keys).orderBy(_SLICE))
+    shifts = runs.select(_SLICE, *keys, (last_number - F.col("_last")).alias("_shift"))
+    shifted = sliced.join(broadcast_if_small(checkpointed(shifts)), [_SLICE, *keys])
+    return shifted.select(*rows.columns, (F.col(_POSITION) + F.col("_shift")).alias(name))
+
+
 def top_n(
     rows: DataFrame, keys: Sequence[str], order: Order, n: int | None, name: str = "place"
 ) -> DataFrame:
@@ -106,9 +125,10 @@ def top_n(
     """
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if n is not None and n <= threshold:
-        placed = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        group = Window.partitionBy(*keys).orderBy(*order)
+        placed = rows.withColumn(name, F.row_number().over(group))
     else:
-        placed = scan_groups(rows, keys, order, **{name: running_sum(F.lit(1))})
+        placed = numbered_within(rows, keys, order, name)
     return placed if n is None else placed.where(F.col(name) <= n)
 
 

@@ -9,42 +9,56 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from reelrank.session import broadcast_bytes, rows_per_task
 from reelrank.workspace import checkpointed
 
-# Bounds the broadcast list of salted keys. A key left off it holds under 1/100,000 of the rows.
+# Bounds the broadcast list of salted keys. A key left off it is joined unsalted, and holds under
+# 1/100,000 of the rows.
 MAX_SALTED_KEYS = 100_000
 
+# Hot keys are found in a sample that has about this many of the rows that fill one task.
+_SAMPLED_PER_TASK = 200
 _SALT = "_salt"
 _SPLITS = "_splits"
 _WORD_BYTES = 8
 
 
+class Lookup:
+    """A table with few rows per key, computed and measured once, to which skewed facts are joined.
+
+    If it is small it is broadcast and the facts do not move. Otherwise the join is a shuffle with
+    the hot keys salted; finding those reads the facts' keys once more, so facts that are costly to
+    compute should be stored first. Either way the result is that of a plain join.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = checkpointed(rows)
+        self._is_small = fits_broadcast(self._rows)
+
+    def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, with the facts left."""
+        if self._is_small:
+            return facts.join(F.broadcast(self._rows), list(keys), how)
+        salting = Salting(_estimated_sizes(facts, keys), keys)
+        return salting.join(salting.split(facts), self._rows, how)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join skewed ``facts`` to a ``lookup`` that has few rows per key.
-
-    The lookup is computed and measured. If it is small it is broadcast and the facts do not move;
-    otherwise the join is a shuffle with the hot keys salted. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
-    """
-    lookup = checkpointed(lookup)
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    salting = Salting(facts.groupBy(*keys).count(), keys)
-    return salting.join(salting.split(facts), lookup, how)
+    """Join skewed ``facts`` to a ``Lookup`` that is used only once."""
+    return Lookup(lookup).join(facts, keys, how)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and measure ``rows``, and mark them for broadcast if they are within the limit.
+    """Measure computed ``rows``, and mark them for broadcast if they are within the limit.
 
-    Spark's own choice of a broadcast comes only after it has begun to shuffle the other side.
+    This is for joins without hot keys. Spark's own choice of a broadcast would come only after it
+    had begun to shuffle the other side.
     """
-    rows = checkpointed(rows)
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured, uncompressed size of ``rows`` is within the broadcast limit."""
-    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).collect()[0][0]
+    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0]
     return (size or 0) <= broadcast_bytes(rows.sparkSession)
 
 
@@ -66,12 +80,17 @@ class Salting:
         self.join_keys = self._keys if self._hot is None else [*keys, _SALT]
 
     def split(self, facts: DataFrame) -> DataFrame:
-        """Give every row one of its key's sub-keys, the same one again if a task is retried."""
+        """Give every row one of its key's sub-keys, the same one again if a task is retried.
+
+        A row with a null key has no partner to meet, so it may go anywhere.
+        """
         if self._hot is None:
             return facts
         hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
         scatter = F.xxhash64(F.spark_partition_id(), *hashable)
-        return self._with_splits(facts).withColumn(_SALT, F.pmod(scatter, _SPLITS)).drop(_SPLITS)
+        lacks_key = F.array_max(F.array(*map(F.isnull, self._keys)))
+        salt = F.when(lacks_key, scatter).otherwise(F.pmod(scatter, _SPLITS))
+        return self._with_splits(facts).withColumn(_SALT, salt).drop(_SPLITS)
 
     def join(
         self, split_facts: DataFrame, lookup: DataFrame, how: str = "inner", hint: str = "merge"
@@ -86,6 +105,13 @@ class Salting:
         return rows.join(self._hot, self._keys, "left").fillna(1, [_SPLITS])
 
 
+def _estimated_sizes(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """About how many rows the common keys have. Exact counts would shuffle every key."""
+    fraction = min(_SAMPLED_PER_TASK / rows_per_task(facts.sparkSession), 1.0)
+    sampled = facts.select(*keys).sample(fraction, seed=1)
+    return sampled.groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """The approximate size of a value in Spark's row format."""
     word = F.lit(_WORD_BYTES).cast("long")

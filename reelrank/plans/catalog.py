@@ -1,6 +1,12 @@
-"""The catalog, or serving table: one row per rated movie and entry of its genre list."""
+"""The catalog, or serving table: one row per rated movie and entry of its genre list.
 
-from typing import Literal
+A staged movie is in the catalog if it has a mean rating, its title ends in a year and its genre
+list is not the placeholder for none. Each entry of the list that is not blank gives a row, repeats
+included, unless the title or the genre is too wide for the table.
+
+Searches read those *catalog rows*. Jobs that count a movie once per genre read the same catalog as
+*catalog movies*: one row per movie, with its distinct ``genre_keys`` in an array.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +20,11 @@ from reelrank.functions.text import (
     without_year,
 )
 from reelrank.operators.ordered import numbered
-from reelrank.plans.staging import read_staged_movies, refuse_any, set_aside, staged_means
-from reelrank.plans.votes import read_ratings
+from reelrank.operators.skew import lookup_join
+from reelrank.plans.staging import read_staged_means, read_staged_movies
 from reelrank.sources.schemas import SERVING, SERVING_GENRE_WIDTH, SERVING_TITLE_WIDTH
-from reelrank.sources.tables import FolderTable, publish
-from reelrank.workspace import new_folder
+from reelrank.sources.tables import FolderTable
+from reelrank.sources.warehouse import Warehouse
 
 
 def rank_order(score: str = "rating") -> list[Column]:
@@ -26,6 +32,16 @@ def rank_order(score: str = "rating") -> list[Column]:
     return [F.desc(score), F.desc("year"), fold("title"), F.col("movie_id")]
 
 
+def rank_key(score: str = "rating") -> Column:
+    """``rank_order`` as one value that can be compared and aggregated. The least is the best."""
+    return F.struct(
+        (-F.col(score)).alias("by_score"),
+        (-F.col("year")).alias("by_year"),
+        fold("title").alias("by_title"),
+        F.col("movie_id").alias("by_id"),
+    )
+
+
 def row_order() -> list[Column]:
     """``rank_order`` for catalog rows, of which a movie may have several in one genre."""
     return [*rank_order(), F.col("genre")]
@@ -52,12 +68,6 @@ def listed_genres() -> Column:
     return F.filter(genre_tokens("genres"), lambda token: ~is_blank(token))
 
 
-def expand_genres(movies: DataFrame) -> DataFrame:
-    """One row per entry of the genre list that is not blank, with its ``genre_key``."""
-    rows = movies.withColumn("genre", F.explode(genre_tokens("genres"))).where(~is_blank("genre"))
-    return rows.withColumn("genre_key", fold("genre")).drop("genres")
-
-
 def fits_serving(title: Column | str = "title", genre: Column | str = "genre") -> Column:
     """Whether the serving table's columns are wide enough for this title and genre."""
     return (F.length(title) <= SERVING_TITLE_WIDTH) & (F.length(genre) <= SERVING_GENRE_WIDTH)
@@ -65,14 +75,16 @@ def fits_serving(title: Column | str = "title", genre: Column | str = "genre") -
 
 def genre_rows(movies: DataFrame) -> DataFrame:
     """The rows that staged movies give, before their width is checked. Other columns are kept."""
-    return expand_genres(split_year(movies).where(lists_genres()))
+    usable = split_year(movies).where(lists_genres())
+    rows = usable.withColumn("genre", F.explode(genre_tokens("genres"))).where(~is_blank("genre"))
+    return rows.withColumn("genre_key", fold("genre")).drop("genres")
 
 
 def catalog_rows(movies: DataFrame, scores: DataFrame) -> DataFrame:
     """The catalog of the staged ``movies`` that have a row in ``scores``.
 
     ``scores`` is usually the staged means, but all its columns are carried along, so a catalog can
-    be built around any measure of a movie.
+    be built around any measure of a movie. Genres are expanded last, after the join.
     """
     rows = genre_rows(movies.join(scores, "movie_id")).where(fits_serving())
     measures = scores.drop("movie_id").columns
@@ -85,56 +97,69 @@ def too_wide_rows(movies: DataFrame, means: DataFrame) -> DataFrame:
     return genre_rows(long_texts.join(means, "movie_id")).where(~fits_serving())
 
 
+def clustered(catalog: DataFrame) -> DataFrame:
+    """Lay rows out by genre and year, so that Parquet statistics skip most data in a search.
+
+    Genres are free text and very uneven, so ranges serve better than one folder per genre.
+    """
+    return catalog.orderBy("genre_key", "year", "movie_id")
+
+
 def listable_movies(movies: DataFrame) -> DataFrame:
-    """The staged movies that are in the catalog once they have a vote, one row each.
+    """The staged movies that are in the catalog once they have a vote.
 
-    ``genre_keys`` holds the sorted, distinct keys of the movie's catalog rows. Jobs that count a
-    movie once per genre start here, which spares them a shuffle to undo repeated rows.
+    Returns (movie_id, title, year, genre_keys). Joined to their means these are the catalog
+    movies, got without expanding the genres and gathering them again.
     """
 
     def is_accepted(genre: Column) -> Column:
-        return ~is_blank(genre) & (F.length(genre) <= SERVING_GENRE_WIDTH)
+        return ~is_blank(genre) & fits_serving(genre=genre)
 
     tokens = genre_tokens("genres")
     keys = F.transform(F.filter(tokens, is_accepted), fold)
-    usable = lists_genres() & (F.length("title") <= SERVING_TITLE_WIDTH) & F.exists(tokens, is_accepted)
-    listable = split_year(movies).where(usable)
+    listable = split_year(movies).where(lists_genres() & F.exists(tokens, is_accepted))
     return listable.withColumn("genre_keys", F.sort_array(F.array_distinct(keys))).drop("genres")
 
 
+def catalog_movies(catalog: DataFrame) -> DataFrame:
+    """Catalog rows, such as a stored serving table, gathered into one row per movie."""
+    genre_keys = F.sort_array(F.collect_set("genre_key")).alias("genre_keys")
+    return catalog.groupBy("movie_id", "title", "year", "rating").agg(genre_keys)
+
+
 def per_genre(movies: DataFrame) -> DataFrame:
     """Turn ``genre_keys`` into one row per ``genre_key``."""
     return movies.withColumn("genre_key", F.explode("genre_keys")).drop("genre_keys")
 
 
-def clustered(catalog: DataFrame) -> DataFrame:
-    """Lay rows out by genre and year, so that Parquet statistics skip most data in a search.
+def with_genres(votes: DataFrame, movies: DataFrame) -> DataFrame:
+    """The votes for listable ``movies``, each with its movie's ``genre_keys``."""
+    return lookup_join(votes, movies.select("movie_id", "genre_keys"), ["movie_id"])
 
-    Genres are free text and very uneven, so ranges serve better than one folder per genre.
-    """
-    return catalog.orderBy("genre_key", "year", "movie_id")
 
+def write_serving(warehouse: Warehouse, append: bool = False, strict: bool = False) -> None:
+    """Build the warehouse's serving table from its two staging tables.
 
-def write_serving(
-    movies: DataFrame,
-    means: DataFrame,
-    serving: FolderTable,
-    quarantine: FolderTable,
-    mode: Literal["replace", "append"] = "replace",
-    strict: bool = False,
-) -> None:
-    """Build the catalog from staging and write it.
-
-    Rows that are too wide go to ``quarantine``; if ``strict``, one of them fails the job before
-    anything is written. ``append`` does not look at what is there, so a second run doubles the rows.
+    Rows that are too wide are quarantined; if ``strict``, one of them fails the job before anything
+    is written. ``append`` does not look at what is there, so a second run doubles the rows.
     """
-    if mode not in ("replace", "append"):
-        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-    set_aside(too_wide_rows(movies, means), quarantine, strict)
-    write = serving.replace if mode == "replace" else serving.append
+    if not (warehouse.movies.versions() and warehouse.means.versions()):
+        raise FileNotFoundError(f"movies and ratings must first be staged in {warehouse.folder}")
+    movies, means = warehouse.movies.read(), warehouse.means.read()
+    warehouse.set_aside("too_wide", too_wide_rows(movies, means), strict)
+    write = warehouse.catalog.append if append else warehouse.catalog.replace
     write(clustered(catalog_rows(movies, means)))
 
 
+def fill_warehouse(
+    warehouse: Warehouse, movies: DataFrame, means: DataFrame, append: bool = False
+) -> None:
+    """Replace both staging tables with these rows, and build the serving table from them."""
+    warehouse.movies.replace(movies)
+    warehouse.means.replace(means)
+    write_serving(warehouse, append)
+
+
 def with_ids(catalog: DataFrame, after: int = 0) -> DataFrame:
     """Give the rows gapless ids that rise in catalog order, starting after ``after``."""
     return numbered(catalog, catalog_order(), "id").withColumn("id", F.col("id") + after)
@@ -147,19 +172,18 @@ def append_with_ids(catalog: DataFrame, serving: FolderTable) -> None:
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog of a data folder as one lazy plan, without writing anything."""
-    means = staged_means(read_ratings(spark, data_dir))
-    return catalog_rows(read_staged_movies(spark, data_dir), means)
+    """The catalog rows of a data folder as one lazy plan, without writing anything."""
+    return catalog_rows(read_staged_movies(spark, data_dir), read_staged_means(spark, data_dir))
 
 
 def read_listable_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``listable_movies`` of a data folder. Joined to votes, these are the catalog's movies."""
+    """The ``listable_movies`` of a data folder."""
     return listable_movies(read_staged_movies(spark, data_dir))
 
 
 def read_catalog_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with one row per movie: movie_id, title, year, genre_keys and rating."""
-    means = staged_means(read_ratings(spark, data_dir))
+    """The catalog movies of a data folder: (movie_id, title, year, genre_keys, rating)."""
+    means = read_staged_means(spark, data_dir)
     return read_listable_movies(spark, data_dir).join(means, "movie_id")
 
 
@@ -167,26 +191,38 @@ def build_catalog(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    mode: Literal["replace", "append"] = "replace",
+    append: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Fill both staging tables, turn them into the serving table and return that."""
-    output_dir = output_dir or new_folder(spark, "catalog")
-    movies, means = read_staged_movies(spark, data_dir), staged_means(read_ratings(spark, data_dir))
+    """Stage the movies and ratings and build the serving table that searches read.
+
+    Movies are joined to their mean rating, the year is split from the title, and each listed genre
+    gives a row. Movies without a vote, a year or a genre are left out. With ``append`` the rows are
+    added to those already there. If ``strict``, a row that is too wide for the table fails the job
+    before anything is written.
+
+    Writes both staging tables, ``serving/catalog`` and ``quarantine/too_wide``.
+    Returns (movie_id, title, year, genre, genre_key, rating).
+    """
+    warehouse = Warehouse(spark, output_dir)
+    movies, means = read_staged_movies(spark, data_dir), read_staged_means(spark, data_dir)
     if strict:
-        refuse_any(too_wide_rows(movies, means))
-    movies = publish(movies, f"{output_dir}/staged_movies")
-    means = publish(means, f"{output_dir}/staged_means")
-    serving = FolderTable(spark, f"{output_dir}/catalog", SERVING)
-    write_serving(movies, means, serving, FolderTable(spark, f"{output_dir}/too_wide"), mode, strict)
-    return serving.read()
+        warehouse.set_aside("too_wide", too_wide_rows(movies, means), strict)
+    fill_warehouse(warehouse, movies, means, append)
+    return warehouse.catalog.read()
 
 
 def catalog_surrogate_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the catalog to a serving table in which ordering by ``id`` gives the full ranking."""
-    output_dir = output_dir or new_folder(spark, "catalog")
-    serving = FolderTable(spark, f"{output_dir}/numbered_catalog", f"id BIGINT, {SERVING}")
+    """Store the catalog with gapless ids, so that ordering by ``id`` alone gives the full ranking.
+
+    A second run appends, with ids that go on after the highest one stored.
+
+    Writes ``serving/numbered_catalog``.
+    Returns (id, movie_id, title, year, genre, rating).
+    """
+    warehouse = Warehouse(spark, output_dir)
+    serving = warehouse.table("serving/numbered_catalog", f"id BIGINT, {SERVING}")
     append_with_ids(read_catalog(spark, data_dir), serving)
     return serving.read().drop("genre_key")

@@ -114,12 +114,13 @@ WITH_FILES = f"""WITH
     staged AS {first_movies("accepted_movies", "file_name, line_no")},
     means AS {means_of("accepted_votes")}"""
 
-_RESULT = f"row_no, genre, title, year, {SHOWN} AS rating"
-_FILMS = f"row_no, movie_id, title, genre, year, {SHOWN} AS rating"
-_WAR = "contains(title, 'war')"
+RESULT_COLUMNS = f"row_no, genre, title, year, {SHOWN} AS rating"
+FILM_COLUMNS = f"row_no, movie_id, title, genre, year, {SHOWN} AS rating"
+HAS_WAR = "contains(title, 'war')"
+_EARLY_NINETIES_WAR = f"{HAS_WAR} AND year BETWEEN 1990 AND 1995"
 
 
-def _search(columns: str, n: int | None = None, where: str = "true", genres: str = "") -> str:
+def searched(columns: str, n: int | None = None, where: str = "true", genres: str = "") -> str:
     names = f"string_split('{genres}', '|')" if genres else "list(DISTINCT genre_key)"
     return f"""{WITH_CATALOG},
         names AS (SELECT list_sort({names}) AS names {"" if genres else "FROM catalog"}),
@@ -134,7 +135,7 @@ def _search(columns: str, n: int | None = None, where: str = "true", genres: str
             FROM hits WHERE place <= {n or "place"})"""
 
 
-def _in_order(columns: str, where: str = "true", keep: str = "true") -> str:
+def in_order(columns: str, where: str = "true", keep: str = "true") -> str:
     return f"""{WITH_CATALOG}
         SELECT {columns} FROM (
             SELECT *, row_number() OVER (ORDER BY genre_key, {RANK}, genre) AS row_no
@@ -148,95 +149,39 @@ BAD_CSV_LINES = f"""{WITH_FILES}
     UNION ALL
     SELECT 'ratings', file_name, line_no, line_text, reason
     FROM rating_checks WHERE reason IS NOT NULL"""
-MOVIE_FILE_RECORDS = f"{WITH_FILES} SELECT * FROM movie_records"
-RATING_FILE_RECORDS = f"{WITH_FILES} SELECT * FROM rating_records"
 MOVIES_FROM_FILES = f"{WITH_FILES} SELECT * FROM staged"
 MEANS_FROM_FILES = f"{WITH_FILES} SELECT movie_id, rating FROM means"
 CATALOG_FROM_FILES = f"{WITH_FILES} SELECT {SERVING_COLUMNS} FROM {catalog_of('staged', 'means')}"
 
-CONFORMED_RECORDS = f"SELECT line_no, movie_id, {CUT_TEXTS} FROM movies"
-FIRST_RECORDS = """
-    SELECT * FROM movies WHERE movie_id IS NOT NULL
-    QUALIFY line_no = min(line_no) OVER (PARTITION BY movie_id)"""
 STAGED_MOVIES = f"{WITH_CATALOG} SELECT * FROM staged"
 STAGED_MEANS = f"{WITH_CATALOG} SELECT movie_id, rating FROM means"
 BOTH_STAGING_TABLES = f"""{WITH_CATALOG}
     SELECT movie_id, title, genres, rating FROM staged FULL JOIN means USING (movie_id)"""
-MOVIES_LOADED_AFTER_EDITS = f"""{WITH_CATALOG},
-    edits AS (SELECT * FROM movie_changes WHERE change_type <> 'delete'),
-    edited AS {first_movies("edits", "changed_at, change_id")}
-    SELECT * FROM edited UNION ALL SELECT * FROM staged ANTI JOIN edited USING (movie_id)"""
-TABLE_SIZES = f"""{WITH_CATALOG}
-    SELECT 'movies' AS table_name, count(*) AS n_rows FROM staged
-    UNION ALL SELECT 'mean_ratings', count(*) FROM means
-    UNION ALL SELECT 'catalog', count(*) FROM catalog"""
-UNROUNDED_MEANS = f"""{WITH_CATALOG}
-    SELECT movie_id, count(*) AS n_votes, avg(rating) AS mean_rating FROM votes GROUP BY movie_id"""
-MEANS_AS_STORED = f"SELECT *, {stored('mean_rating')} AS rating FROM ({UNROUNDED_MEANS})"
-MEANS_AS_SHOWN = f"{WITH_CATALOG} SELECT movie_id, rating, {SHOWN} AS shown_rating FROM means"
-
-RATED_MOVIES = f"{WITH_CATALOG} SELECT * FROM rated"
-BARE_TITLES = f"""{WITH_CATALOG}
-    SELECT movie_id, regexp_replace(title, {SUFFIX}, '') AS title FROM staged"""
-TITLE_YEARS = f"""{WITH_CATALOG}
-    SELECT movie_id, title, TRY_CAST(regexp_extract(title, {SUFFIX}, 1) AS SMALLINT) AS year
-    FROM staged"""
-DATED_MOVIES = f"{WITH_CATALOG} SELECT * FROM {dated('rated')}"
-MOVIES_WITH_GENRES = f"{DATED_MOVIES} WHERE {fold('genres')} <> '(NO GENRES LISTED)'"
-GENRE_LIST_ENTRIES = f"""{WITH_CATALOG}
-    SELECT movie_id, generate_subscripts(tokens, 1)::INT - 1 AS position, unnest(tokens) AS genre
-    FROM (SELECT movie_id, string_split(genres, '|') AS tokens FROM staged)"""
-ALL_GENRE_ROWS = f"{WITH_CATALOG} SELECT * FROM {tokens_of(dated('rated'))}"
-NAMED_GENRE_ROWS = f"""
-    SELECT *, {fold("genre")} AS genre_key FROM ({ALL_GENRE_ROWS}) WHERE rtrim(genre, ' ') <> ''"""
 
 CATALOG = f"{WITH_CATALOG} SELECT * FROM catalog"
-SORTED_CATALOG = _in_order(f"row_no, {SERVING_COLUMNS}")
-CATALOG_WITH_IDS = _in_order("row_no AS id, movie_id, title, year, genre, rating")
-CATALOG_IDS = _in_order("row_no AS id, movie_id, genre")
+CATALOG_WITH_IDS = in_order("row_no AS id, movie_id, title, year, genre, rating")
 CATALOG_GENRES = f"{WITH_CATALOG} SELECT genre_key, min(genre) AS genre FROM catalog GROUP BY 1"
 GENRE_LIST = f"SELECT row_number() OVER (ORDER BY genre_key) AS row_no, * FROM ({CATALOG_GENRES})"
-ORDERED_GENRES = f"SELECT row_no, genre FROM ({GENRE_LIST})"
-
-RELEASED_SINCE_1990 = f"{CATALOG} WHERE year >= 1990"
-RELEASED_UNTIL_1995 = f"{CATALOG} WHERE year <= 1995"
-WAR_TITLES = f"{CATALOG} WHERE {_WAR}"
-DRAMA_ROWS = f"{CATALOG} WHERE genre_key = 'DRAMA'"
-FILTERED_ROWS = f"{WAR_TITLES} AND year BETWEEN 1990 AND 2015 AND genre_key IN ('DRAMA', 'COMEDY')"
-PLACES_IN_GENRE = f"""{WITH_CATALOG}
-    SELECT *, row_number() OVER (PARTITION BY genre_key ORDER BY {RANK}, genre) AS place
-    FROM catalog"""
-GENRE_LEADERS = f"SELECT * REPLACE (place::INT AS place) FROM ({PLACES_IN_GENRE}) WHERE place <= 3"
-PARSED_GENRE_LISTS = f"""
-    SELECT *, {fold("requested")} AS genre_key FROM (
-        SELECT request_id, generate_subscripts(names, 1)::INT AS block_no, unnest(names) AS requested
-        FROM (SELECT DISTINCT request_id, list_sort(string_split(genres, '|')) AS names
-              FROM search_log WHERE genres <> ''))"""
-ROWS_PER_BLOCK = f"""{CATALOG}
-    JOIN (VALUES (1, 'War', 'WAR'), (2, 'War', 'WAR'), (3, 'drama', 'DRAMA'))
-        AS blocks (block_no, requested, genre_key) USING (genre_key)"""
-
-FULL_RANKING = _search(_RESULT)
-TOP_THREE_PER_GENRE = _search(_RESULT, 3)
-FILTERED_SEARCH = _search(_RESULT, 10, f"{_WAR} AND year BETWEEN 1990 AND 2015", "Drama|Comedy")
-WAR_TITLES_IN_TWO_GENRES = _search(_RESULT, 10, f"{_WAR} AND year >= 1990", "Drama|Children")
-WAR_TITLES_OF_EARLY_NINETIES = _search(_RESULT, 10, f"{_WAR} AND year BETWEEN 1990 AND 1995")
-HAND_TYPED_GENRE_SEARCH = _search(
-    f"block_no, requested, {_RESULT}", 2, genres="drama|War|Drama|War| Comedy|Melodrame|Cooking|"
-)
-ORDERED_BLOCKS = _search("row_no, block_no, requested, movie_id", 3, genres="drama|War|Action")
-REPEATED_BLOCKS = _search("row_no, block_no, requested, movie_id", 3, genres="Drama|Comedy|Drama")
 
-FIRST_HUNDRED_ROWS = _in_order(_FILMS, keep="row_no <= 100")
-WAR_DRAMAS_SINCE_1990 = _in_order(
-    _FILMS, f"{_WAR} AND genre_key = 'DRAMA' AND year >= 1990", "row_no <= 10"
+FULL_RANKING = searched(RESULT_COLUMNS)
+TOP_THREE_PER_GENRE = searched(RESULT_COLUMNS, 3)
+WAR_TITLES_IN_TWO_GENRES = searched(
+    RESULT_COLUMNS, 10, f"{HAS_WAR} AND year >= 1990", "Drama|Children"
+)
+WAR_TITLES_OF_EARLY_NINETIES = searched(RESULT_COLUMNS, 10, _EARLY_NINETIES_WAR)
+HAND_TYPED_GENRE_SEARCH = searched(
+    f"block_no, requested, {RESULT_COLUMNS}",
+    2,
+    genres="drama|War|Drama|War| Comedy|Melodrame|Cooking|",
 )
-WAR_DRAMAS_OF_EARLY_NINETIES = _in_order(
-    _FILMS, f"{_WAR} AND genre_key = 'DRAMA' AND year BETWEEN 1990 AND 1995", "row_no <= 10"
+
+FIRST_HUNDRED_ROWS = in_order(FILM_COLUMNS, keep="row_no <= 100")
+WAR_DRAMAS_OF_EARLY_NINETIES = in_order(
+    FILM_COLUMNS, f"{_EARLY_NINETIES_WAR} AND genre_key = 'DRAMA'", "row_no <= 10"
 )
 
 
-def _as_csv(result: str) -> str:
+def as_csv(result: str) -> str:
     return f"""
         SELECT 1::BIGINT AS row_no, 'genre,title,year,rating' AS line
         UNION ALL
@@ -244,5 +189,4 @@ def _as_csv(result: str) -> str:
         FROM ({result})"""
 
 
-FULL_RANKING_AS_CSV = _as_csv(FULL_RANKING)
-TOP_THREE_AS_CSV = _as_csv(TOP_THREE_PER_GENRE)
+FULL_RANKING_AS_CSV = as_csv(FULL_RANKING)

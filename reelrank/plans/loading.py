@@ -5,79 +5,88 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.keyed import first_per_key
 from reelrank.operators.skew import lookup_join
-from reelrank.plans.staging import set_aside, staged_means, staged_movies
+from reelrank.plans.staging import staged_means, staged_movies
 from reelrank.sources.csv_files import (
     MOVIE_FILES,
     RATING_FILES,
     Layout,
-    parse_records,
-    read_records,
-    write_delivered_files,
+    file_writer,
+    locate_records,
+    scan_lines,
 )
 from reelrank.sources.inputs import read_input
-from reelrank.sources.schemas import STAGED_MEANS, STAGED_MOVIES
-from reelrank.sources.tables import FolderTable, insert_missing, publish
+from reelrank.sources.warehouse import Warehouse
 from reelrank.workspace import checkpointed, new_folder
 
 FILE_ORDER = ("file_name", "line_no")
 
 
 def accepted_records(
-    spark: SparkSession, path: str, layout: Layout, rejects: FolderTable, strict: bool = False
+    warehouse: Warehouse, path: str, layout: Layout, strict: bool = False
 ) -> DataFrame:
     """The records of those files under ``path`` that have no bad line.
 
-    Every other file is reported to ``rejects`` with its first bad line. If ``strict``, such a file
-    fails the load instead.
+    Every other file is reported with its first bad line, in ``quarantine/movies_files`` or
+    ``quarantine/ratings_files``. If ``strict``, such a file fails the load instead.
     """
-    records = read_records(spark, path, layout)
+    records = locate_records(scan_lines(warehouse.spark.read, path), layout)
     bad = records.where(F.col("reason").isNotNull()).select(*FILE_ORDER, "line_text", "reason")
-    rejected = checkpointed(first_per_key(bad, ["file_name"], ["line_no"]))
-    set_aside(rejected, rejects, strict)
+    first_bad = first_per_key(bad, ["file_name"], ["line_no"])
+    rejected = warehouse.set_aside(f"{layout.source}_files", first_bad, strict)
     accepted = lookup_join(records, rejected.select("file_name"), ["file_name"], "left_anti")
     return accepted.select(*FILE_ORDER, *layout.loaded)
 
 
-def load_movies(
-    spark: SparkSession, path: str, staging: FolderTable, rejects: FolderTable, strict: bool = False
-) -> None:
-    """Add the movies of the CSV files under ``path`` to ``staging``, skipping known ids."""
-    records = accepted_records(spark, path, MOVIE_FILES, rejects, strict)
-    insert_missing(staging, staged_movies(records, FILE_ORDER))
+def movies_from_files(warehouse: Warehouse, path: str, strict: bool = False) -> DataFrame:
+    """The staged movies of the accepted files: each id's first record by file name and line."""
+    return staged_movies(accepted_records(warehouse, path, MOVIE_FILES, strict), FILE_ORDER)
 
 
-def load_ratings(
-    spark: SparkSession, path: str, staging: FolderTable, rejects: FolderTable, strict: bool = False
-) -> None:
-    """Add the mean ratings of the CSV files under ``path`` to ``staging``, skipping known ids."""
-    records = accepted_records(spark, path, RATING_FILES, rejects, strict)
-    insert_missing(staging, staged_means(records))
+def means_from_files(warehouse: Warehouse, path: str, strict: bool = False) -> DataFrame:
+    """The staged means of the votes in all accepted files together."""
+    return staged_means(accepted_records(warehouse, path, RATING_FILES, strict))
+
+
+def load_movies(warehouse: Warehouse, path: str, strict: bool = False) -> None:
+    """Add the movies of the CSV files under ``path`` to staging, skipping ids already there."""
+    warehouse.movies.insert_missing(movies_from_files(warehouse, path, strict), "movie_id")
+
+
+def load_ratings(warehouse: Warehouse, path: str, strict: bool = False) -> None:
+    """Add the means of the CSV files under ``path`` to staging, skipping ids already there."""
+    warehouse.means.insert_missing(means_from_files(warehouse, path, strict), "movie_id")
 
 
 def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every bad line with its ``reason``, and one more row per file that holds its ``n_good``."""
-    is_record = F.col("line_no") != 1
-    is_bad = is_record & F.col("reason").isNotNull()
-    details = [F.when(is_bad, F.col(name)).alias(name) for name in ("line_no", "line_text", "reason")]
-    return (
-        parse_records(lines, layout)
-        .groupBy(F.lit(layout.source).alias("source"), "file_name", *details)
-        .agg(F.count_if(is_record & ~is_bad).alias("n_good"))
-    )
+    is_record, is_bad = F.col("line_no") != 1, F.col("reason").isNotNull()
+    checked = lines.withColumn("reason", F.when(is_record, layout.fault(F.col("line_text"))))
+    details = [
+        F.when(is_bad, F.col(name)).alias(name) for name in ("line_no", "line_text", "reason")
+    ]
+    findings = checked.groupBy(F.lit(layout.source).alias("source"), "file_name", *details)
+    return findings.agg(F.count_if(is_record & ~is_bad).alias("n_good"))
 
 
 def land_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Restore the files that a lines table holds into a new landing folder, and return its path."""
     folder = new_folder(spark, table)
-    write_delivered_files(read_input(spark, data_dir, table), folder)
+    file_writer(read_input(spark, data_dir, table)).save(folder)
     return folder
 
 
 def validate_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine every line that would make a load reject its file, and write a verdict per file."""
-    output_dir = output_dir or new_folder(spark, "validation")
+    """List every line that would make a load reject its file, so that all can be fixed at once.
+
+    A line's ``reason`` is the first that applies of ``quote`` (unclosed, or text after the closing
+    one), ``field_count``, ``movie_id`` and ``rating`` (not a number).
+
+    Writes ``quarantine/bad_lines``, and ``reports/file_verdicts`` with each file's counts.
+    Returns (source, file_name, line_no, line_text, reason).
+    """
+    warehouse = Warehouse(spark, output_dir)
     movies = check_lines(read_input(spark, data_dir, "movie_lines"), MOVIE_FILES)
     ratings = check_lines(read_input(spark, data_dir, "rating_lines"), RATING_FILES)
     findings = checkpointed(movies.unionByName(ratings))
@@ -86,26 +95,37 @@ def validate_csv_files(
         F.count("reason").alias("n_bad"),
         (F.count("reason") == 0).alias("accepted"),
     )
-    publish(verdicts, f"{output_dir}/file_verdicts")
-    bad_lines = findings.where(F.col("reason").isNotNull()).drop("n_good")
-    return publish(bad_lines, f"{output_dir}/bad_lines")
+    warehouse.publish("reports/file_verdicts", verdicts)
+    return warehouse.set_aside("bad_lines", findings.dropna(subset="reason").drop("n_good"))
 
 
-def load_movies_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the delivered movie files and return the staging table."""
-    output_dir = output_dir or new_folder(spark, "staging")
-    staging = FolderTable(spark, f"{output_dir}/staged_movies", STAGED_MOVIES)
-    rejects = FolderTable(spark, f"{output_dir}/rejected_movie_files")
-    load_movies(spark, land_files(spark, data_dir, "movie_lines"), staging, rejects)
-    return staging.read()
+def load_movies_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the delivered movie files into staging, keeping the first record of each id.
+
+    One bad line rejects its whole file or, if ``strict``, fails the job. Ids that are already
+    staged are skipped, so loading the same files again changes nothing.
+
+    Writes ``staging/movies`` and ``quarantine/movies_files``.
+    Returns (movie_id, title, genres).
+    """
+    warehouse = Warehouse(spark, output_dir)
+    load_movies(warehouse, land_files(spark, data_dir, "movie_lines"), strict)
+    return warehouse.movies.read()
 
 
 def load_ratings_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load the delivered rating files and return the staged means."""
-    output_dir = output_dir or new_folder(spark, "staging")
-    staging = FolderTable(spark, f"{output_dir}/staged_means", STAGED_MEANS)
-    rejects = FolderTable(spark, f"{output_dir}/rejected_rating_files")
-    load_ratings(spark, land_files(spark, data_dir, "rating_lines"), staging, rejects)
-    return staging.read()
+    """Average the votes of the delivered rating files per movie, and load the means into staging.
+
+    One bad line rejects its whole file or, if ``strict``, fails the job. Ids that are already
+    staged are skipped, so loading the same files again changes nothing.
+
+    Writes ``staging/mean_ratings`` and ``quarantine/ratings_files``.
+    Returns (movie_id, rating).
+    """
+    warehouse = Warehouse(spark, output_dir)
+    load_ratings(warehouse, land_files(spark, data_dir, "rating_lines"), strict)
+    return warehouse.means.read()

@@ -1,74 +1,69 @@
-"""Full rebuilds of the serving table, from zip archives or from CSV files."""
-
-import hashlib
+"""Full rebuilds of a warehouse, from zip archives or from CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.keyed import first_per_key
 from reelrank.operators.skew import lookup_join
-from reelrank.plans.catalog import catalog_rows, clustered, too_wide_rows, write_serving
-from reelrank.plans.loading import FILE_ORDER, accepted_records, land_files
+from reelrank.plans.catalog import catalog_rows, clustered, fill_warehouse, too_wide_rows
+from reelrank.plans.loading import land_files, means_from_files, movies_from_files
 from reelrank.plans.search import Search, check_pattern, search
 from reelrank.plans.staging import staged_means, staged_movies
-from reelrank.sources.archives import (
-    MEMBER_FOLDER,
-    MOVIES_MEMBER,
-    RATINGS_MEMBER,
-    extract_members,
-    member_records,
-)
-from reelrank.sources.csv_files import MOVIE_FILES, RATING_FILES, Layout, parse_records
+from reelrank.sources.archives import MEMBER_FOLDER, MOVIES_MEMBER, extract_members, member_records
+from reelrank.sources.csv_files import MOVIE_FILES, RATING_FILES
 from reelrank.sources.export import CsvExport
 from reelrank.sources.inputs import read_input
-from reelrank.sources.schemas import SERVING, STAGED_MEANS, STAGED_MOVIES
-from reelrank.sources.tables import FolderTable, publish
 from reelrank.sources.warehouse import Warehouse
-from reelrank.workspace import new_folder, stored
+from reelrank.workspace import stored
 
 ARCHIVE_ORDER = ("archive_id", "record_no")
 
 
-def archive_contents(
-    archives: DataFrame, skipped: FolderTable, member_folder: str = MEMBER_FOLDER
-) -> tuple[DataFrame, DataFrame]:
-    """The movie records and the votes of all sound archives.
+def archive_records(archives: DataFrame, member_folder: str = MEMBER_FOLDER) -> DataFrame:
+    """Unpack and parse both members of every archive in one pass.
 
-    An archive that is damaged, lacks a member or holds a bad record is left out whole, and is
-    reported to ``skipped`` with the first thing found wrong.
+    Returns:
+        (archive_id, record_no, member, reason, movie, vote). ``movie`` holds the typed fields of a
+        movies record and ``vote`` those of a ratings record. ``reason`` says what is wrong with the
+        record or with the whole member, if anything is.
     """
-    records = stored(member_records(archives, member_folder))
-    movies = parse_records(records.where(F.col("member") == MOVIES_MEMBER), MOVIE_FILES)
-    ratings = parse_records(records.where(F.col("member") == RATINGS_MEMBER), RATING_FILES)
-    parsed = movies.unionByName(ratings, allowMissingColumns=True)
-
-    reason = F.coalesce("problem", "reason").alias("reason")
-    faults = parsed.select("archive_id", "member", "record_no", reason).dropna(subset="reason")
-    skipped.replace(first_per_key(faults, ["archive_id"], ["member", "record_no"]))
-
-    sound = lookup_join(parsed, skipped.read().select("archive_id"), ["archive_id"], "left_anti")
-    is_movie = F.col("member") == MOVIES_MEMBER
-    return (
-        sound.where(is_movie).select(*ARCHIVE_ORDER, *MOVIE_FILES.loaded),
-        sound.where(~is_movie).select(*ARCHIVE_ORDER, *RATING_FILES.loaded),
+    text, is_movie = F.col("line_text"), F.col("member") == MOVIES_MEMBER
+    fault = F.when(is_movie, MOVIE_FILES.fault(text)).otherwise(RATING_FILES.fault(text))
+    is_good = F.col("reason").isNull()
+    records = (
+        member_records(archives, member_folder)
+        .withColumn("reason", F.coalesce("problem", fault))
+        .withColumn("movie", F.when(is_good & is_movie, MOVIE_FILES.split(text)))
+        .withColumn("vote", F.when(is_good & ~is_movie, RATING_FILES.split(text)))
+    )
+    return records.select(
+        *ARCHIVE_ORDER,
+        "member",
+        "reason",
+        F.struct(*MOVIE_FILES.values(F.col("movie"))).alias("movie"),
+        F.struct(*RATING_FILES.values(F.col("vote"))).alias("vote"),
     )
-
-
-def fill_warehouse(warehouse: Warehouse, movies: DataFrame, means: DataFrame) -> None:
-    """Recreate both staging tables with these rows, and the serving table from them."""
-    warehouse.movies.replace(movies)
-    warehouse.means.replace(means)
-    too_wide = warehouse.quarantine("too_wide")
-    write_serving(warehouse.movies.read(), warehouse.means.read(), warehouse.catalog, too_wide)
 
 
 def rebuild_warehouse(
     warehouse: Warehouse, archives: DataFrame, member_folder: str = MEMBER_FOLDER
 ) -> None:
-    """Fill the warehouse anew from (archive_id, zip_bytes) rows."""
-    skipped = warehouse.quarantine("skipped_archives")
-    records, votes = archive_contents(archives, skipped, member_folder)
-    fill_warehouse(warehouse, staged_movies(records, ARCHIVE_ORDER), staged_means(votes))
+    """Recreate the staging and serving tables from (archive_id, zip_bytes) rows.
+
+    An archive that is damaged, lacks a member or holds a bad record is left out whole, and is
+    reported in ``quarantine/skipped_archives`` with the first thing found wrong.
+    """
+    records = stored(archive_records(archives, member_folder))
+    faults = records.where(F.col("reason").isNotNull()).drop("movie", "vote")
+    first_faults = first_per_key(faults, ["archive_id"], ["member", "record_no"])
+    skipped = warehouse.set_aside("skipped_archives", first_faults)
+
+    sound = lookup_join(records, skipped.select("archive_id"), ["archive_id"], "left_anti")
+    is_movie = F.col("member") == MOVIES_MEMBER
+    movies = staged_movies(sound.where(is_movie).select(*ARCHIVE_ORDER, "movie.*"), ARCHIVE_ORDER)
+    means = staged_means(sound.where(~is_movie).select("vote.*"))
+    fill_warehouse(warehouse, movies, means)
+    warehouse.register()
 
 
 def search_warehouse(
@@ -81,9 +76,7 @@ def search_warehouse(
     check_pattern(warehouse.spark, query.pattern)
     if rebuild_from is not None:
         rebuild_warehouse(warehouse, rebuild_from, member_folder)
-    if not warehouse.catalog.versions():
-        raise FileNotFoundError(f"no catalog has been built in {warehouse.folder}")
-    return search(warehouse.catalog.read(), query)
+    return search(warehouse.built_catalog(), query)
 
 
 class ResumableRebuild:
@@ -114,35 +107,26 @@ class ResumableRebuild:
         if stop_after not in (None, *self._targets):
             raise ValueError(f"no such stage: {stop_after!r}")
         contents = {
-            "movies": lambda: staged_movies(self._read(movies_path, MOVIE_FILES), FILE_ORDER),
-            "means": lambda: staged_means(self._read(ratings_path, RATING_FILES)),
+            "movies": lambda: movies_from_files(self.warehouse, movies_path),
+            "means": lambda: means_from_files(self.warehouse, ratings_path),
             "catalog": self._catalog,
         }
+        finished = self.finished_stages()
         for stage, table in self._targets.items():
-            if table.has(self.run_id):
-                table.register()
-            else:
+            if stage not in finished:
                 table.replace(contents[stage](), self.run_id)
             if stage == stop_after:
-                break
-
-    def _read(self, path: str, layout: Layout) -> DataFrame:
-        rejects = self.warehouse.quarantine(f"rejected_files/{layout.source}")
-        return accepted_records(self.warehouse.spark, path, layout, rejects)
+                return
+        self.warehouse.register()
 
     def _catalog(self) -> DataFrame:
         """Built from what this run staged, even if another run has written staging since."""
         movies = self.warehouse.movies.written_as(self.run_id)
         means = self.warehouse.means.written_as(self.run_id)
-        self.warehouse.quarantine("too_wide").replace(too_wide_rows(movies, means))
+        self.warehouse.set_aside("too_wide", too_wide_rows(movies, means))
         return clustered(catalog_rows(movies, means))
 
 
-def warehouse_in(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse of a folder, named after it so that several can share one Spark catalog."""
-    return Warehouse(spark, folder, f"reelrank_{hashlib.sha256(folder.encode()).hexdigest()[:10]}")
-
-
 def rebuild_and_search(
     spark: SparkSession,
     data_dir: str,
@@ -150,28 +134,54 @@ def rebuild_and_search(
     query: Search = Search(n=3),
     rebuild: bool = True,
 ) -> DataFrame:
-    """Rebuild everything from the downloaded archives if asked, search, and export the result."""
-    output_dir = output_dir or new_folder(spark, "warehouse")
+    """Rebuild everything from the downloaded archives, then list the best movies of each genre.
+
+    All sound archives form one data set, in which the first record of a movie id wins; a faulty
+    archive is skipped whole. Without ``rebuild``, the catalog in ``output_dir`` is searched.
+
+    Writes both staging tables, ``serving/catalog``, ``quarantine/skipped_archives`` and the result
+    as CSV in ``exports/search_result``. The three tables are also registered in Spark's catalog.
+    Returns (row_no, genre, title, year, rating).
+    """
+    warehouse = Warehouse(spark, output_dir)
     archives = read_input(spark, data_dir, "dataset_archives") if rebuild else None
-    result = search_warehouse(warehouse_in(spark, output_dir), query, archives)
-    CsvExport(spark, f"{output_dir}/search_result").write(result)
+    result = search_warehouse(warehouse, query, archives)
+    CsvExport(spark, warehouse.path("exports/search_result")).write(result)
     return result
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract each archive's movies and ratings files, and list their status, size and hash."""
-    output_dir = output_dir or new_folder(spark, "unpacked")
+    """Extract each archive's movies and ratings files, for loaders that read plain CSV.
+
+    A member's ``status`` is ``ok``, ``missing`` or ``unreadable``; a broken archive does not stop
+    the others. The content is not checked. A rerun overwrites the files.
+
+    Writes ``landing/<archive_id>/<member>`` and ``reports/archive_manifest``.
+    Returns (archive_id, member, status, n_bytes, sha256).
+    """
+    warehouse = Warehouse(spark, output_dir)
     archives = read_input(spark, data_dir, "dataset_archives")
-    return publish(extract_members(archives, f"{output_dir}/landing"), f"{output_dir}/manifest")
+    manifest = extract_members(archives, warehouse.path("landing"))
+    return warehouse.publish("reports/archive_manifest", manifest)
 
 
 def resume_stopped_rebuild(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "first"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str = "first",
+    pause_after: str = "movies",
 ) -> DataFrame:
-    """Rebuild from the delivered files in two sittings, stopping once the movies are staged."""
-    output_dir = output_dir or new_folder(spark, "rebuild")
+    """Rebuild from the delivered CSV files in two sittings, as a drill of recovery after a stop.
+
+    The first sitting ends after the stage ``pause_after``. The second knows only what the tables
+    say about ``run_id``, skips the finished stages and publishes the serving table whole.
+
+    Writes both staging tables, ``serving/catalog`` and the reports of rejected files.
+    Returns (movie_id, title, year, genre, genre_key, rating), as a run without a stop would.
+    """
+    warehouse = Warehouse(spark, output_dir)
     paths = [land_files(spark, data_dir, table) for table in ("movie_lines", "rating_lines")]
-    warehouse = warehouse_in(spark, output_dir)
-    ResumableRebuild(warehouse, run_id).run(*paths, stop_after="movies")
+    ResumableRebuild(warehouse, run_id).run(*paths, stop_after=pause_after)
     ResumableRebuild(warehouse, run_id).run(*paths)
     return warehouse.catalog.read()

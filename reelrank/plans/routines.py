@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.text import ACCENTED_LETTERS, BASE_LETTERS
 from reelrank.plans.catalog import read_catalog
-from reelrank.workspace import stored
+from reelrank.plans.search import LARGEST_HEAP
 
 
 def _fold(text: str) -> str:
     return f"translate(upper(rtrim({text})), '{ACCENTED_LETTERS}', '{BASE_LETTERS}')"
 
 
-# Matches are cut into narrow bands of rating, and each band is numbered by itself after the bands
-# ahead of it, so no task sorts a whole genre. Round ratings such as 4.0 tie in great numbers; they
-# lie on the upper edge of their band and are cut further by year.
+_RANK = f"rating DESC, year DESC, {_fold('title')}, movie_id, genre"
+
+# Spark puts the arguments into the body as constants, so filters reach the scan, and only one of
+# the two ways of numbering is left in the plan:
+#
+# * A small n is taken from each task's own best rows.
+# * Otherwise the matches are cut into narrow bands of rating, and each band is numbered by itself
+#   after the bands ahead of it, so no task sorts a whole genre. Ratings such as 4.0 tie in great
+#   numbers; they lie on the upper edge of their band and are cut further by year.
 RATED_FILMS = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION rated_films(
     n INT DEFAULT NULL,
@@ -26,24 +32,35 @@ RETURNS TABLE (
 COMMENT 'The first n matches in catalog order. A null argument does not filter.'
 RETURN
 WITH matches AS (
-    SELECT movie_id, title, genre, genre_key, year, rating,
-           ceil(rating * 1e3) AS band,
-           if(rating * 1e3 = ceil(rating * 1e3), year, -1) AS band_year
+    SELECT movie_id, title, genre, genre_key, year, rating
     FROM reelrank_catalog
     WHERE (genre_name IS NULL OR genre_key = {_fold("genre_name")})
       AND (year_from IS NULL OR year >= year_from)
       AND (year_to IS NULL OR year <= year_to)
       AND (pattern IS NULL OR title RLIKE pattern)),
+leaders AS (
+    SELECT * FROM matches
+    WHERE n <= {LARGEST_HEAP}
+    ORDER BY genre_key, {_RANK}
+    LIMIT {LARGEST_HEAP}),
+banded AS (
+    SELECT *, ceil(rating * 1e3) AS band,
+           if(rating * 1e3 = ceil(rating * 1e3), year, -1) AS band_year
+    FROM matches
+    WHERE n IS NULL OR n > {LARGEST_HEAP}),
 bands AS (
     SELECT genre_key, band, band_year,
            sum(count(*)) OVER (ORDER BY genre_key, band DESC, band_year DESC) - count(*) AS ahead
-    FROM matches
+    FROM banded
     GROUP BY genre_key, band, band_year),
 placed AS (
-    SELECT *, ahead + row_number() OVER (
-               PARTITION BY genre_key, band, band_year
-               ORDER BY rating DESC, year DESC, {_fold("title")}, movie_id, genre) AS row_no
-    FROM matches JOIN bands USING (genre_key, band, band_year)
+    SELECT movie_id, title, genre, year, rating,
+           row_number() OVER (ORDER BY genre_key, {_RANK}) AS row_no
+    FROM leaders
+    UNION ALL
+    SELECT movie_id, title, genre, year, rating,
+           ahead + row_number() OVER (PARTITION BY genre_key, band, band_year ORDER BY {_RANK})
+    FROM banded JOIN bands USING (genre_key, band, band_year)
     WHERE n IS NULL OR ahead < n)
 SELECT row_no, movie_id, title, genre, year, rint(CAST(rating AS DOUBLE) * 10) / 10
 FROM placed
@@ -77,8 +94,13 @@ def rated_films_of_genre(
     year_to: int | None = 1995,
     genre: str | None = "Drama",
 ) -> DataFrame:
-    """Search one genre the way a SQL user does, by calling ``rated_films``."""
-    register_routines(stored(read_catalog(spark, data_dir)))
+    """Search one genre the way a SQL user does, by calling the table function ``rated_films``.
+
+    An argument that is null does not filter. An inverted range or an unknown genre gives no rows.
+
+    Returns (row_no, movie_id, title, genre, year, rating), best first.
+    """
+    register_routines(read_catalog(spark, data_dir))
     return spark.sql(
         "SELECT * FROM rated_films(:n, :pattern, :first, :last, :genre) ORDER BY row_no",
         args={"n": n, "pattern": pattern, "first": year_from, "last": year_to, "genre": genre},
@@ -86,6 +108,12 @@ def rated_films_of_genre(
 
 
 def list_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genres that can be searched, as ``all_genres`` lists them."""
+    """List the genres that can be searched, by calling the table function ``all_genres``.
+
+    Spellings that differ only in case, accents or trailing spaces are one genre, which is shown in
+    the first of them. Genres that only dropped movies have are absent.
+
+    Returns (row_no, genre_key, genre), in the order of a search without a genre list.
+    """
     register_routines(read_catalog(spark, data_dir))
     return spark.sql("SELECT * FROM all_genres() ORDER BY row_no")

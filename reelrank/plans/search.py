@@ -11,14 +11,13 @@ from reelrank.functions.text import fold, genre_tokens, is_valid_pattern
 from reelrank.operators.ordered import numbered, top_n
 from reelrank.plans.catalog import catalog_order, clustered, rank_order, read_catalog, row_order
 from reelrank.sources.export import CsvExport
-from reelrank.sources.tables import publish
-from reelrank.workspace import new_folder
+from reelrank.sources.warehouse import Warehouse
 
 RESULT_COLUMNS = ("row_no", "genre", "title", "year", "rating")
 FILM_COLUMNS = ("row_no", "movie_id", "title", "genre", "year", "rating")
 
 # Spark answers a sorted limit from per-task heaps that meet in one task, which suits small limits.
-_LARGEST_HEAP = 1_000
+LARGEST_HEAP = 1_000
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,9 @@ class Search:
 
 def check_pattern(spark: SparkSession, pattern: str | None) -> None:
     """Raise ``InvalidPatternError`` now, rather than when the first title is tested."""
-    if pattern is not None and not spark.range(1).select(is_valid_pattern(F.lit(pattern))).first()[0]:
+    if pattern is None:
+        return
+    if not spark.range(1, numPartitions=1).select(is_valid_pattern(F.lit(pattern))).first()[0]:
         raise InvalidPatternError(f"not a valid title pattern: {pattern!r}")
 
 
@@ -73,9 +74,10 @@ def listed_blocks(requests: DataFrame) -> DataFrame:
     )
 
 
-def requested_blocks(spark: SparkSession, genres: str) -> DataFrame:
-    """The blocks of results that one genre list asks for."""
-    return listed_blocks(spark.range(1, numPartitions=1).select(F.lit(genres).alias("genres")))
+def with_blocks(rows: DataFrame, genres: str) -> DataFrame:
+    """Pair catalog rows with each entry of one genre list that names their genre."""
+    request = rows.sparkSession.range(1, numPartitions=1).select(F.lit(genres).alias("genres"))
+    return rows.join(F.broadcast(listed_blocks(request)), "genre_key")
 
 
 def search_hits(catalog: DataFrame, query: Search = Search()) -> DataFrame:
@@ -86,8 +88,7 @@ def search_hits(catalog: DataFrame, query: Search = Search()) -> DataFrame:
     order = catalog_order()
     if query.genres:
         # Blocks are joined after the cut, so a genre that is listed twice gets its N rows twice.
-        blocks = requested_blocks(catalog.sparkSession, query.genres)
-        hits = hits.join(F.broadcast(blocks), "genre_key")
+        hits = with_blocks(hits, query.genres)
         order = ["block_no", *row_order()]
     return _shown(numbered(hits, order))
 
@@ -103,7 +104,7 @@ def search(catalog: DataFrame, query: Search = Search()) -> DataFrame:
 def leading_rows(catalog: DataFrame, query: Search = Search()) -> DataFrame:
     """The first N matches in catalog order, with N counted over all genres together."""
     hits = matching_rows(catalog, query)
-    if query.n is not None and query.n <= _LARGEST_HEAP:
+    if query.n is not None and query.n <= LARGEST_HEAP:
         hits = hits.orderBy(*catalog_order()).limit(max(query.n, 0))
     hits = numbered(hits, catalog_order())
     if query.n is not None:
@@ -123,7 +124,13 @@ def _shown(hits: DataFrame) -> DataFrame:
 def search_top_n_per_genre(
     spark: SparkSession, data_dir: str, query: Search = Search(n=3)
 ) -> DataFrame:
-    """Search straight from the raw tables; by default, for the three best of each genre."""
+    """List the best-rated movies of each genre, straight from the raw tables.
+
+    Movies are ranked by their stored mean, then the newer first, then by title. A movie is listed
+    under each of its genres. The query may also filter by title pattern, years and genres.
+
+    Returns (row_no, genre, title, year, rating), with the rating shown at one decimal.
+    """
     return search(read_catalog(spark, data_dir), query)
 
 
@@ -133,33 +140,61 @@ def search_with_filters(
     output_dir: str | None = None,
     query: Search = Search(n=10, pattern="war", year_from=1990, genres="Drama|Children"),
 ) -> DataFrame:
-    """Store the serving table and search it, so that the filters prune what is read."""
-    output_dir = output_dir or new_folder(spark, "catalog")
-    serving = publish(clustered(read_catalog(spark, data_dir)), f"{output_dir}/catalog")
-    return search(serving, query)
+    """Search the stored serving table, where genres and years prune what has to be read.
+
+    Filters apply before the limit. An invalid pattern fails the job before anything is done.
+
+    Writes ``serving/catalog`` if ``output_dir`` does not have one yet.
+    Returns (row_no, genre, title, year, rating).
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if not warehouse.catalog.versions():
+        check_pattern(spark, query.pattern)
+        warehouse.catalog.replace(clustered(read_catalog(spark, data_dir)))
+    return search(warehouse.catalog.read(), query)
 
 
 def search_repeated_genres(
     spark: SparkSession,
     data_dir: str,
-    query: Search = Search(n=2, genres="drama|War|Drama|War| Comedy|Melodrame|Cooking|"),
+    n: int = 2,
+    genres: str = "drama|War|Drama|War| Comedy|Melodrame|Cooking|",
 ) -> DataFrame:
-    """Search with a hand-typed genre list, showing which entry of the list each hit answers."""
-    hits = search_hits(read_catalog(spark, data_dir), query)
+    """Search with a hand-typed genre list, showing which entry of the list each hit answers.
+
+    The entries are sorted by code point and each gives a block of hits. An entry that is repeated
+    gives its block again; one that matches nothing gives no rows but keeps its number.
+
+    Returns (row_no, block_no, requested, genre, title, year, rating).
+    """
+    if not genres:
+        raise ValueError("a genre list is needed")
+    hits = search_hits(read_catalog(spark, data_dir), Search(n=n, genres=genres))
     return hits.select("row_no", "block_no", "requested", "genre", "title", "year", "rating")
 
 
 def first_n_overall(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """The top of the ordered catalog: the leaders of its first genres, not the best overall."""
+    """Show the first ``n`` rows of the ordered catalog, as a preview of the full ranking.
+
+    These are the leaders of the first genres, not the best movies overall.
+
+    Returns (row_no, movie_id, title, genre, year, rating).
+    """
     return leading_rows(read_catalog(spark, data_dir), Search(n=n))
 
 
 def export_ranking_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the complete ranking as CSV and return the records that the files hold."""
-    output_dir = output_dir or new_folder(spark, "export")
+    """Export the complete ranking as CSV, for readers outside Spark.
+
+    Read in name order, the files give one header and then ``genre,"title",year,rating`` for every
+    catalog row, genre by genre and best first. A new export replaces the earlier one.
+
+    Writes ``exports/ranking``.
+    Returns (row_no, line), as read back from the files.
+    """
     catalog = read_catalog(spark, data_dir).withColumn("stored", F.col("rating"))
-    export = CsvExport(spark, f"{output_dir}/ranking")
+    export = CsvExport(spark, Warehouse(spark, output_dir).path("exports/ranking"))
     export.write(_shown(catalog), ["genre_key", *rank_order("stored"), "genre"])
     return export.read()

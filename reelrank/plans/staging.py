@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.errors import RejectedRowsError
 from reelrank.functions.text import cut_text
 from reelrank.operators.keyed import first_per_key
 from reelrank.plans.votes import is_vote, movie_scores, read_ratings, vote_totals
 from reelrank.sources.inputs import read_input
 from reelrank.sources.schemas import STAGED_TEXT_WIDTH
-from reelrank.sources.tables import FolderTable, publish
-from reelrank.workspace import new_folder
+from reelrank.sources.warehouse import Warehouse
 
 
 def conform_texts(records: DataFrame) -> DataFrame:
@@ -23,29 +21,18 @@ def conform_texts(records: DataFrame) -> DataFrame:
 
 
 def staged_movies(records: DataFrame, order: Sequence[str] = ("line_no",)) -> DataFrame:
-    """The first record of each movie id by ``order``, even if a later one is more complete."""
+    """The first record of each movie id by ``order``, as (movie_id, title, genres)."""
     identified = records.where(F.col("movie_id").isNotNull())
     conformed = conform_texts(identified.select("movie_id", "title", "genres", *order))
     return first_per_key(conformed, ["movie_id"], order).drop(*order)
 
 
 def staged_means(ratings: DataFrame) -> DataFrame:
-    """The stored mean of each movie's votes. All votes count alike, repeated ones too."""
-    return movie_scores(vote_totals(ratings, "movie_id")).drop("n_votes")
-
-
-def refuse_any(rejected: DataFrame) -> None:
-    """Raise ``RejectedRowsError`` if there is a rejected row."""
-    if example := rejected.take(1):
-        raise RejectedRowsError(f"strict load stopped at {example[0].asDict()}")
+    """The stored mean of each movie's votes, as (movie_id, rating).
 
-
-def set_aside(rejected: DataFrame, quarantine: FolderTable, strict: bool = False) -> None:
-    """Write rejected rows to a quarantine table or, if ``strict``, fail on the first of them."""
-    if strict:
-        refuse_any(rejected)
-    else:
-        quarantine.replace(rejected)
+    Every task sums its own votes first, so the most voted movie costs the shuffle one row per task.
+    """
+    return movie_scores(vote_totals(ratings, "movie_id")).drop("n_votes")
 
 
 def read_staged_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,24 +40,40 @@ def read_staged_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_movies(read_input(spark, data_dir, "movies"))
 
 
+def read_staged_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean ratings of a data folder as staging would hold them, without writing anything."""
+    return staged_means(read_ratings(spark, data_dir))
+
+
 def stage_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the movies staging table, and quarantine the records that have no id."""
-    output_dir = output_dir or new_folder(spark, "staging")
+    """Write one record per movie to staging, so that later steps can rely on unique ids.
+
+    The first record of an id in the movies file wins, even if a later one is more complete. Texts
+    are cut to 200 characters and a null becomes empty; nothing is trimmed or recased.
+
+    Writes ``staging/movies`` and ``quarantine/movies_without_id``.
+    Returns (movie_id, title, genres).
+    """
+    warehouse = Warehouse(spark, output_dir)
     records = read_input(spark, data_dir, "movies")
-    quarantine = FolderTable(spark, f"{output_dir}/movies_without_id")
-    set_aside(records.where(F.col("movie_id").isNull()), quarantine)
-    return publish(staged_movies(records), f"{output_dir}/staged_movies")
+    warehouse.set_aside("movies_without_id", records.where(F.col("movie_id").isNull()))
+    warehouse.movies.replace(staged_movies(records))
+    return warehouse.movies.read()
 
 
 def stage_rating_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Write each movie's mean rating to staging.
+    """Write each movie's mean rating to staging, so that no search has to read the votes.
+
+    All votes count alike, repeated and off-scale ones too. A row without a movie id or a finite
+    rating is not a vote; if ``strict``, one such row fails the job before anything is written.
 
-    Rows that are not votes are quarantined. If ``strict``, one such row fails the job before
-    anything is written.
+    Writes ``staging/mean_ratings`` and ``quarantine/not_votes``.
+    Returns (movie_id, rating), with the mean at five decimals.
     """
-    output_dir = output_dir or new_folder(spark, "staging")
+    warehouse = Warehouse(spark, output_dir)
     ratings = read_ratings(spark, data_dir)
-    set_aside(ratings.where(~is_vote()), FolderTable(spark, f"{output_dir}/not_votes"), strict)
-    return publish(staged_means(ratings), f"{output_dir}/staged_means")
+    warehouse.set_aside("not_votes", ratings.where(~is_vote()), strict)
+    warehouse.means.replace(staged_means(ratings))
+    return warehouse.means.read()

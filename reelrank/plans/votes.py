@@ -1,16 +1,20 @@
-"""What counts as a vote. Every job that reads ratings takes its definition from here."""
+"""What counts as a vote. Every job that reads ratings takes its definition from here.
+
+Most jobs count every *vote*, re-sent and revised ones too, as the catalog's means do. Jobs that
+are about users count *current votes*: one per user and movie.
+"""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.dates import WEEK_MICROS, micros_between
+from reelrank.functions.dates import WEEK_MICROS, instant_of, micros_between
 from reelrank.functions.ratings import LIKED_FROM, is_finite, stored_rating
 from reelrank.operators.keyed import last_per_key
 from reelrank.sources.inputs import read_input
 
-# Jobs that compare an earlier state with today's take the earlier one as of this instant.
+# Jobs that compare an earlier state with today's take the earlier one, by default, at this instant.
 EARLIER_SNAPSHOT = datetime(2024, 1, 1, tzinfo=UTC)
 
 
@@ -19,9 +23,14 @@ def is_vote() -> Column:
     return F.col("movie_id").isNotNull() & is_finite("rating")
 
 
+def is_signed_vote() -> Column:
+    """A vote that says who cast it."""
+    return is_vote() & F.col("user_id").isNotNull()
+
+
 def is_complete_vote() -> Column:
-    """A vote that also says who cast it and when."""
-    return is_vote() & F.col("user_id").isNotNull() & F.col("rated_at").isNotNull()
+    """A vote that says who cast it and when."""
+    return is_signed_vote() & F.col("rated_at").isNotNull()
 
 
 def is_late() -> Column:
@@ -29,13 +38,13 @@ def is_late() -> Column:
     return micros_between("rated_at", "received_at") > WEEK_MICROS
 
 
-def received_before(ratings: DataFrame, instant: datetime = EARLIER_SNAPSHOT) -> DataFrame:
-    """The ratings table as it was at ``instant``."""
-    return ratings.where(F.col("received_at") < F.lit(instant.isoformat()).cast("timestamp"))
+def received_before(moment: datetime) -> Column:
+    """Whether a row had arrived by that moment."""
+    return F.col("received_at") < instant_of(moment)
 
 
 def current_votes(ratings: DataFrame) -> DataFrame:
-    """Each user's latest complete vote on each movie. Of two at the same time, the higher counts."""
+    """Each user's latest complete vote on each movie. Of two at one time, the higher counts."""
     complete = ratings.where(is_complete_vote()).select("user_id", "movie_id", "rated_at", "rating")
     return last_per_key(complete, ["user_id", "movie_id"], ["rated_at", "rating"])
 
@@ -45,6 +54,11 @@ def current_likes(ratings: DataFrame) -> DataFrame:
     return current_votes(ratings).where(F.col("rating") >= LIKED_FROM).select("user_id", "movie_id")
 
 
+def rated_pairs(ratings: DataFrame) -> DataFrame:
+    """Who has rated what, at any time and with any rating, as distinct (user_id, movie_id)."""
+    return ratings.where(is_signed_vote()).select("user_id", "movie_id").distinct()
+
+
 def vote_totals(ratings: DataFrame, *keys: Column | str) -> DataFrame:
     """``n_votes`` and ``rating_sum`` per key. Unlike means, totals can be added up later."""
     return (

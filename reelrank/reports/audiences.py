@@ -1,69 +1,44 @@
-"""Users and genres: what each user rates, and what they have yet to see."""
+"""Users: what each one rates, what they have yet to see, and how long they stay."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.ordered import top_n
-from reelrank.operators.skew import lookup_join
-from reelrank.plans.catalog import per_genre, rank_order, read_catalog_movies, read_listable_movies
-from reelrank.plans.votes import current_votes, is_vote, read_ratings
+from reelrank.functions.dates import month_no, utc_month
+from reelrank.operators.gaps import first_free_places
+from reelrank.operators.ordered import numbered_within, top_n
+from reelrank.operators.skew import Lookup
+from reelrank.plans.catalog import (
+    per_genre,
+    rank_order,
+    read_catalog_movies,
+    read_listable_movies,
+    with_genres,
+)
+from reelrank.plans.votes import current_votes, is_complete_vote, rated_pairs, read_ratings
 from reelrank.workspace import checkpointed, stored
 
-_PAGE = 1024
 
+def best_unseen(movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` best catalog ``movies`` of their favourite genre that are not in ``rated``.
 
-def with_genres(votes: DataFrame, movies: DataFrame) -> DataFrame:
-    """The votes for listable ``movies``, each with its movie's ``genre_keys``."""
-    return lookup_join(votes, movies.select("movie_id", "genre_keys"), ["movie_id"])
-
-
-def first_unseen_places(lists: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-    """For each user and ranked list, the first ``n`` places that the user has not seen.
-
-    ``lists`` holds (user_id, genre_key, n_seen) and ``seen`` holds (user_id, genre_key, place).
-    The wanted places lie within a list's first ``n_seen + n``, so the work follows the user's votes
-    near the top and not the list's length. Lists are searched page by page, which shares a user who
-    has seen nearly everything among many tasks. Places may lie beyond the end of a short list.
+    Each genre is ranked once. A user is then matched only with the places of their own movies in
+    that ranking, and never with the genre as a whole.
     """
-    keys = ["user_id", "genre_key"]
-    reach = F.col("n_seen") + n
-    near_top = lookup_join(seen, lists, keys).where(F.col("place") < reach)
-    page_of_place = F.floor((F.col("place") - 1) / _PAGE).alias("page")
-    every_page = F.explode(F.sequence(F.lit(0), F.floor((reach - 1) / _PAGE))).alias("page")
-    pages = (
-        near_top.select(*keys, page_of_place, "place")
-        .unionByName(lists.select(*keys, every_page), allowMissingColumns=True)
-        .groupBy(*keys, "page")
-        .agg(F.collect_list("place").alias("seen"))
-    )
-    before = F.col("page") * _PAGE
-    head = F.sequence(before + 1, before + F.least(F.size("seen") + n, F.lit(_PAGE)))
-    unseen = F.explode(F.slice(F.array_except(head, "seen"), 1, n)).alias("place")
-    return top_n(pages.select(*keys, unseen), keys, ["place"], n, "pick")
+    ranked = numbered_within(per_genre(movies), ["genre_key"], rank_order(), "place")
+    ranking = Lookup(ranked.select("genre_key", "place", "movie_id", "rating"))
+    seen = ranking.join(stored(rated), ["movie_id"]).select("user_id", "genre_key", "place")
+    counts = seen.groupBy("user_id", "genre_key").agg(F.count("*").alias("n_taken"))
+    favourites = top_n(counts, ["user_id"], [F.desc("n_taken"), "genre_key"], 1).drop("place")
 
-
-def unseen_top_for_users(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """For every user, the ``n`` best movies they have not rated in the genre they rate most."""
-    entries = per_genre(read_catalog_movies(spark, data_dir))
-    ranked = top_n(entries, ["genre_key"], rank_order(), None)
-    ranked = checkpointed(ranked.select("genre_key", "place", "movie_id", "rating"))
-
-    votes = read_ratings(spark, data_dir).where(is_vote() & F.col("user_id").isNotNull())
-    rated = stored(votes.select("user_id", "movie_id").distinct())
-    seen = lookup_join(rated, ranked.drop("rating"), ["movie_id"]).drop("movie_id")
-    counts = seen.groupBy("user_id", "genre_key").agg(F.count("*").alias("n_seen"))
-    favourites = top_n(counts, ["user_id"], [F.desc("n_seen"), "genre_key"], 1).drop("place")
-
-    picks = first_unseen_places(checkpointed(favourites), seen, n)
-    return lookup_join(picks, ranked, ["genre_key", "place"]).select(
+    picks = first_free_places(checkpointed(favourites), seen, ["user_id", "genre_key"], n)
+    return ranking.join(picks, ["genre_key", "place"]).select(
         "user_id", F.col("pick").alias("place"), "genre_key", "movie_id", "rating"
     )
 
 
-def user_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much and how kindly each user rates each genre, by their current votes."""
-    votes = current_votes(read_ratings(spark, data_dir))
-    entries = with_genres(votes, read_listable_movies(spark, data_dir)).select(
+def genre_profiles(votes: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each user's ``votes`` for listable ``movies``, summed up by genre and overall."""
+    entries = with_genres(stored(votes.select("user_id", "movie_id", "rating")), movies).select(
         "user_id", "rating", F.posexplode("genre_keys").alias("position", "genre_key")
     )
     # For the user's totals, a vote is counted under its movie's first genre only.
@@ -84,3 +59,49 @@ def user_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_movies") / user_votes).alias("share"),
         (F.sum("sum_once").over(user) / user_votes).alias("user_mean"),
     )
+
+
+def cohort_activity(ratings: DataFrame) -> DataFrame:
+    """The users who voted in each month, counted by the month of their first vote."""
+    votes = ratings.where(is_complete_vote())
+    active = votes.select("user_id", utc_month("rated_at").alias("month")).distinct()
+    placed = active.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    months_later = (month_no("month") - month_no("cohort")).alias("months_later")
+    counts = placed.groupBy("cohort", months_later).agg(F.count("*").alias("n_users"))
+    cohort_size = F.max("n_users").over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("n_users") / cohort_size)
+
+
+def unseen_top_for_users(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Give every user the best movies that they have not rated in the genre they rate most.
+
+    That genre is the one in which they rated the most distinct movies; of equals, the first by key.
+
+    Returns (user_id, place, genre_key, movie_id, rating).
+    """
+    rated = rated_pairs(read_ratings(spark, data_dir))
+    return best_unseen(read_catalog_movies(spark, data_dir), rated, n)
+
+
+def user_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise how much and how kindly each user rates each genre, as a basis for personal lists.
+
+    Only current votes for catalog movies count. ``share`` is the part of the user's movies that
+    have the genre, so a user's shares can add up to more than 1. ``user_mean`` is their overall
+    mean, to compare ``mean_rating`` with.
+
+    Returns (user_id, genre_key, n_movies, mean_rating, share, user_mean).
+    """
+    votes = current_votes(read_ratings(spark, data_dir))
+    return genre_profiles(votes, read_listable_movies(spark, data_dir))
+
+
+def voter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each month's new voters vote again later, since rankings need fresh votes.
+
+    A user's ``cohort`` is the UTC month in which they cast their first vote. ``share`` is the part
+    of the cohort that voted ``months_later``; months in which none did are left out.
+
+    Returns (cohort, months_later, n_users, share).
+    """
+    return cohort_activity(read_ratings(spark, data_dir))

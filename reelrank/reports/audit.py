@@ -3,19 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.dates import utc_month
-from reelrank.functions.ratings import is_finite, is_on_scale
 from reelrank.functions.text import release_year, without_year
 from reelrank.maintenance.changes import is_delete
 from reelrank.operators.skew import lookup_join
 from reelrank.plans.catalog import fits_serving, listed_genres, lists_genres
 from reelrank.plans.staging import conform_texts
-from reelrank.plans.votes import is_late, is_vote, mean_of_totals, read_ratings
+from reelrank.plans.votes import is_vote, read_ratings
 from reelrank.sources.inputs import read_input
 
 
 def movie_fates(records: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each movie id in either input, null included, with how it fares at every step of a rebuild."""
+    """Each movie id in either input, null included, with how it fares at each step of a rebuild."""
     kept = records.groupBy("movie_id").agg(
         F.count("*").alias("n_records"),
         F.min_by(F.struct("title", "genres"), "line_no").alias("record"),
@@ -40,16 +38,8 @@ def movie_fates(records: DataFrame, ratings: DataFrame) -> DataFrame:
     return movies.join(votes, "movie_id", "full").fillna(0, ["n_records", "n_ratings", "n_votes"])
 
 
-def _read_fates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movie_fates(read_input(spark, data_dir, "movies"), read_ratings(spark, data_dir))
-
-
-def _is_staged() -> Column:
-    return F.col("movie_id").isNotNull() & (F.col("n_records") > 0)
-
-
-def catalog_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged movie that no search can find, with the first step that dropped it."""
+def drop_reasons(fates: DataFrame) -> DataFrame:
+    """The staged movies among ``movie_fates`` that give no catalog row, with the ``reason``."""
     reason = (
         F.when(F.col("n_votes") == 0, "unrated")
         .when(~F.col("has_year"), F.when(F.col("had_year"), "year_cut_off").otherwise("no_year"))
@@ -57,13 +47,13 @@ def catalog_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("n_genres") == 0, "empty_genres")
         .when(F.col("n_accepted") == 0, "too_wide")
     )
-    staged = _read_fates(spark, data_dir).where(_is_staged())
+    staged = fates.where(_is_staged())
     explained = staged.select("movie_id", "title", "genres", reason.alias("reason"))
     return explained.where(F.col("reason").isNotNull())
 
 
-def rebuild_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and movies at each of a rebuild's ten stages, from one pass over each input."""
+def stage_counts(fates: DataFrame) -> DataFrame:
+    """The rows and movies of every stage, all from one aggregate over ``movie_fates``."""
     voted = F.col("n_votes") > 0
     matched = _is_staged() & voted
     with_year = matched & F.col("has_year")
@@ -80,14 +70,14 @@ def rebuild_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "genre_rows": F.when(with_genres, F.col("n_genres")),
         "catalog": F.when(with_genres, F.col("n_accepted")),
     }
-    per_movie = _read_fates(spark, data_dir).select(
+    per_movie = fates.select(
         "movie_id", *[rows.cast("long").alias(stage) for stage, rows in rows_of_movie.items()]
     )
     stages = [
         F.struct(
             F.lit(stage_no).alias("stage_no"),
             F.lit(stage).alias("stage"),
-            F.coalesce(F.sum(stage), F.lit(0)).alias("n_rows"),
+            F.zeroifnull(F.sum(stage)).alias("n_rows"),
             F.count(F.when(F.col(stage) > 0, F.col("movie_id"))).alias("n_movies"),
         )
         for stage_no, stage in enumerate(rows_of_movie, start=1)
@@ -95,40 +85,36 @@ def rebuild_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_movie.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
-def orphan_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Votes that are lost because the movies file lacks their id, and whether an edit brings it."""
-    votes = read_ratings(spark, data_dir).where(is_vote())
-    known = read_input(spark, data_dir, "movies").select("movie_id").distinct()
-    edits = read_input(spark, data_dir, "movie_changes").where(~is_delete())
-    announced = edits.select("movie_id").distinct().withColumn("in_changes", F.lit(True))
+def orphan_totals(ratings: DataFrame, records: DataFrame, changes: DataFrame) -> DataFrame:
+    """The votes for each movie id that no movie record has.
+
+    The ids are found first, so that users are told apart only among those few votes.
+    """
+    votes = ratings.where(is_vote())
+    announced = changes.where(~is_delete()).select("movie_id", F.lit(True).alias("in_changes"))
     orphans = (
         votes.select("movie_id")
         .distinct()
-        .join(known, "movie_id", "left_anti")
-        .join(announced, "movie_id", "left")
+        .join(records.select("movie_id").distinct(), "movie_id", "left_anti")
+        .join(announced.distinct(), "movie_id", "left")
         .fillna(False, ["in_changes"])
     )
-    totals = (
+    return (
         lookup_join(votes, orphans, ["movie_id"])
-        .groupBy("movie_id", "in_changes")
+        .groupBy("movie_id")
         .agg(
             F.count("*").alias("n_votes"),
             F.count_distinct("user_id").alias("n_users"),
-            F.sum("rating").alias("rating_sum"),
+            F.avg("rating").alias("mean_rating"),
             F.min("received_at").alias("first_received_at"),
+            F.bool_or("in_changes").alias("in_changes"),
         )
     )
-    mean = mean_of_totals().alias("mean_rating")
-    return totals.select("movie_id", "n_votes", "n_users", mean, "first_received_at", "in_changes")
 
 
-def conflicting_movie_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that lose to an earlier one with their id, and whether they say anything else."""
-    records = (
-        read_input(spark, data_dir, "movies")
-        .where(F.col("movie_id").isNotNull())
-        .fillna("", ["title", "genres"])
-    )
+def ignored_records(records: DataFrame) -> DataFrame:
+    """The movie records that lose to an earlier one with their id, compared with that one."""
+    records = records.where(F.col("movie_id").isNotNull()).fillna("", ["title", "genres"])
     repeated = (
         records.groupBy("movie_id")
         .agg(F.min(F.struct("line_no", "title", "genres")).alias("kept"), F.count("*").alias("n"))
@@ -144,22 +130,52 @@ def conflicting_movie_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profile_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month of arrival, how many ratings rows were incomplete, off scale, late or re-sent."""
-    ratings = read_ratings(spark, data_dir)
-    month = utc_month("received_at").alias("month")
-    faults = ratings.groupBy(month).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("user_id").isNull()).alias("n_no_user"),
-        F.count_if(F.col("movie_id").isNull()).alias("n_no_movie"),
-        F.count_if(F.col("rated_at").isNull()).alias("n_no_time"),
-        F.count_if(~is_finite("rating")).alias("n_no_rating"),
-        F.count_if(is_finite("rating") & ~is_on_scale(F.col("rating"))).alias("n_off_scale"),
-        F.count_if(is_late()).alias("n_late"),
-    )
-    # Whatever is not the first arrival of its content was re-sent.
-    firsts = ratings.groupBy("user_id", "movie_id", "rating", "rated_at").agg(
-        F.min("received_at").alias("received_at")
-    )
-    report = faults.join(firsts.groupBy(month).count(), "month", "left").fillna(0, ["count"])
-    return report.withColumn("n_resent", F.col("n_rows") - F.col("count")).drop("count")
+def _is_staged() -> Column:
+    return F.col("movie_id").isNotNull() & (F.col("n_records") > 0)
+
+
+def _read_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movie_fates(read_input(spark, data_dir, "movies"), read_ratings(spark, data_dir))
+
+
+def catalog_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, for each staged movie that no search can find, why the rebuild dropped it.
+
+    ``reason`` is the first that applies of ``unrated``, ``year_cut_off`` (staging cut the year off
+    a long title), ``no_year``, ``no_genres_listed``, ``empty_genres`` and ``too_wide``.
+
+    Returns (movie_id, title, genres, reason).
+    """
+    return drop_reasons(_read_fates(spark, data_dir))
+
+
+def rebuild_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile a rebuild by counting rows and distinct movies at each of its ten stages.
+
+    The stages run from the raw ``movie_records`` and ``rating_rows`` to the ``catalog``, so a drop
+    between two of them shows where data was lost.
+
+    Returns (stage_no, stage, n_rows, n_movies).
+    """
+    return stage_counts(_read_fates(spark, data_dir))
+
+
+def orphan_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the votes that a rebuild loses because the movies file lacks their movie.
+
+    ``in_changes`` says whether the change feed has a record for it, which a merge would bring in.
+
+    Returns (movie_id, n_votes, n_users, mean_rating, first_received_at, in_changes).
+    """
+    records, changes = (read_input(spark, data_dir, name) for name in ("movies", "movie_changes"))
+    return orphan_totals(read_ratings(spark, data_dir), records, changes)
+
+
+def conflicting_movie_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the movie records that a load ignores as repeated ids, and whether they disagree.
+
+    Texts are compared in full and exactly with the record that is kept; null counts as empty.
+
+    Returns (line_no, movie_id, kept_line_no, title_differs, genres_differ).
+    """
+    return ignored_records(read_input(spark, data_dir, "movies"))

@@ -115,7 +115,8 @@ GENRE_STANDING = f"""{WITH_CATALOG}
 
 _PULLED = "(sum(rating) + 10 * (SELECT avg(rating) FROM votes)) / (count(*) + 10)"
 WEIGHTED_TOP_TEN = f"""{WITH_CATALOG},
-    scores AS (SELECT movie_id, count(*) AS n_votes, {stored(_PULLED)} AS score FROM votes GROUP BY 1),
+    scores AS (
+        SELECT movie_id, count(*) AS n_votes, {stored(_PULLED)} AS score FROM votes GROUP BY 1),
     scored AS (SELECT * FROM entries JOIN scores USING (movie_id))
     {best("movie_id, title, year, n_votes, score", "scored", 10, f"score DESC, {TIE_BREAK}")}"""
 
@@ -147,7 +148,8 @@ TRENDING_TOP_TEN = f"""{WITH_CATALOG},
     ages AS (
         SELECT movie_id, (max(epoch_us(received_at)) OVER () - epoch_us(received_at)) / 864e8 AS age
         FROM votes),
-    heats AS (SELECT movie_id, count(*) AS n_votes, sum(pow(0.5, age / 30)) AS heat FROM ages GROUP BY 1),
+    heats AS (
+        SELECT movie_id, count(*) AS n_votes, sum(pow(0.5, age / 30)) AS heat FROM ages GROUP BY 1),
     scored AS (SELECT * FROM entries JOIN heats USING (movie_id))
     {best("movie_id, n_votes, heat", "scored", 10, "round(heat, 6) DESC, movie_id")}"""
 
@@ -167,7 +169,8 @@ GENRE_MONTHLY_TREND = f"""{WITH_CATALOG},
                sum(votes.rating) AS total
         FROM votes JOIN entries USING (movie_id) WHERE rated_at IS NOT NULL GROUP BY 1, 2)
     SELECT m.genre_key, m.month, m.n AS n_votes, m.total / m.n AS mean_rating,
-           coalesce(max(e.n) FILTER (date_diff('month', e.month, m.month) = 1), 0) AS previous_votes,
+           coalesce(max(e.n) FILTER (date_diff('month', e.month, m.month) = 1), 0)
+               AS previous_votes,
            sum(e.total) / sum(e.n) AS mean_12_months
     FROM monthly m JOIN monthly e
       ON e.genre_key = m.genre_key AND date_diff('month', e.month, m.month) BETWEEN 0 AND 11
@@ -190,7 +193,8 @@ VOTE_DISTRIBUTION = f"""{WITH_CATALOG}
     GROUP BY movie_id"""
 
 VOTE_BURSTS = f"""{WITH_CATALOG},
-    cast_on AS (SELECT movie_id, rated_at::DATE AS day, rating FROM votes WHERE rated_at IS NOT NULL),
+    cast_on AS (
+        SELECT movie_id, rated_at::DATE AS day, rating FROM votes WHERE rated_at IS NOT NULL),
     busy AS (
         SELECT movie_id, day, count(*) AS n_votes, avg(rating) AS mean_rating
         FROM cast_on GROUP BY 1, 2 HAVING n_votes >= 10)
@@ -207,7 +211,8 @@ UNSEEN_TOP_THREE = f"""{WITH_CATALOG},
         GROUP BY 1, 2
         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n_seen DESC, genre_key) = 1),
     unseen AS (
-        SELECT * FROM favourites JOIN (SELECT *, {_PLACE} AS standing FROM entries) USING (genre_key)
+        SELECT * FROM favourites
+        JOIN (SELECT *, {_PLACE} AS standing FROM entries) USING (genre_key)
         ANTI JOIN seen USING (user_id, movie_id) WHERE standing <= n_seen + 3)
     {best("genre_key, movie_id, rating", "unseen", 3, "standing", "user_id")}"""
 
@@ -239,3 +244,25 @@ EXACT_AUDIENCE_OVERLAP = f"""{WITH_CATALOG},
     SELECT a.genre_key AS genre_a, b.genre_key AS genre_b,
            len(list_intersect(a.users, b.users)) / len(list_distinct(a.users || b.users)) AS overlap
     FROM fans a JOIN fans b ON a.genre_key < b.genre_key"""
+
+VOTER_RETENTION = f"""{WITH_CATALOG},
+    cohorts AS (
+        SELECT user_id, date_trunc('month', min(rated_at))::DATE AS cohort,
+               count(*) OVER (PARTITION BY cohort) AS size
+        FROM complete_votes GROUP BY 1)
+    SELECT cohort, date_diff('month', cohort, rated_at::DATE)::INT AS months_later,
+           count(DISTINCT user_id) AS n_users, n_users / max(size) AS share
+    FROM complete_votes JOIN cohorts USING (user_id) GROUP BY 1, 2"""
+
+VOTE_ARRIVAL_DELAYS = f"""{WITH_CATALOG},
+    waits AS (SELECT unnest([1, 6, 24, 72, 168, 720, 2160]) AS wait_hours),
+    missed AS (
+        SELECT wait_hours, count(rated_at) AS n_missed
+        FROM waits LEFT JOIN votes ON received_at > rated_at + to_hours(wait_hours) GROUP BY 1)
+    SELECT *, n_missed / (SELECT nullif(count(rated_at), 0) FROM votes) AS share_missed
+    FROM missed"""
+
+REPEATED_DOWNLOADS = """
+    SELECT archive_id, fetched_at, min(archive_id) OVER (PARTITION BY zip_bytes) AS same_as,
+           sha256(zip_bytes) AS sha256
+    FROM dataset_archives WHERE zip_bytes IS NOT NULL QUALIFY archive_id <> same_as"""

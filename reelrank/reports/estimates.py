@@ -1,16 +1,22 @@
 """Estimates from fixed-size summaries, which tasks build alone and merge after a tiny shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import utc_year
 from reelrank.functions.ratings import LIKED_FROM
 from reelrank.operators.ordered import numbered
-from reelrank.plans.catalog import per_genre, read_catalog_movies, read_listable_movies
-from reelrank.plans.votes import is_vote, read_ratings
-from reelrank.reports.audiences import with_genres
-from reelrank.sources.tables import publish
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.plans.catalog import (
+    per_genre,
+    read_catalog_movies,
+    read_listable_movies,
+    with_genres,
+)
+from reelrank.plans.votes import is_signed_vote, is_vote, read_ratings
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import checkpointed
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
 
@@ -20,15 +26,10 @@ _SKETCH_LOG_SIZE = 14
 _QUANTILE_ACCURACY = 10_000
 
 
-def genre_votes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The votes of known users for listable ``movies``, once per genre of the movie."""
-    return per_genre(with_genres(ratings.where(is_vote() & F.col("user_id").isNotNull()), movies))
-
-
 def yearly_audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """A HyperLogLog sketch of the users who voted, per genre and UTC year of arrival."""
+    """A HyperLogLog sketch of the users who voted for listable ``movies``, per genre and year."""
     return (
-        genre_votes(ratings, movies)
+        per_genre(with_genres(ratings.where(is_signed_vote()), movies))
         .groupBy("genre_key", utc_year("received_at").alias("year"))
         .agg(F.hll_sketch_agg("user_id", _SKETCH_LOG_SIZE).alias("sketch"))
     )
@@ -40,46 +41,29 @@ def audience_sizes(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("genre_key").agg(merged.alias("n_users"))
 
 
-def approx_raters_per_genre(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store the yearly sketches and estimate each genre's audience per year and overall."""
-    output_dir = output_dir or new_folder(spark, "sketches")
-    ratings, movies = read_ratings(spark, data_dir), read_listable_movies(spark, data_dir)
-    sketches = publish(yearly_audience_sketches(ratings, movies), f"{output_dir}/audience_sketches")
-    yearly = sketches.select(
-        "genre_key",
-        F.col("year").cast("string").alias("period"),
-        F.hll_sketch_estimate("sketch").alias("n_users"),
-    )
-    return yearly.unionByName(audience_sizes(sketches).withColumn("period", F.lit("all")))
-
-
-def approx_genre_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rating that a movie needs to reach each of ``PERCENTS`` within its genre."""
-    fractions = [percent / 100 for percent in PERCENTS]
+def rating_quantiles(movies: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """These percentiles of the ratings of each genre's catalog ``movies``."""
+    fractions = [percent / 100 for percent in percents]
     genres = (
-        per_genre(read_catalog_movies(spark, data_dir))
+        per_genre(movies)
         .groupBy("genre_key")
         .agg(
             F.count("*").alias("n_movies"),
             F.percentile_approx("rating", fractions, _QUANTILE_ACCURACY).alias("ratings"),
         )
     )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "ratings"))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "ratings"))
     quantiles = genres.select("*", by_percent.alias("percent", "rating"))
     return quantiles.select("genre_key", "percent", "n_movies", "rating")
 
 
-def approx_most_voted_movies(
-    spark: SparkSession, data_dir: str, one_vote_in: int = 500
-) -> DataFrame:
+def heavily_voted(ratings: DataFrame, one_vote_in: int) -> DataFrame:
     """The movies that draw at least one vote in ``one_vote_in``.
 
     A frequent-items summary names at most twice that many candidates, among them every such movie.
     A second pass counts only these, so nothing is shuffled per movie and the counts are exact.
     """
-    votes = read_ratings(spark, data_dir).where(is_vote()).select("movie_id")
+    votes = ratings.where(is_vote()).select("movie_id")
     summary = votes.freqItems(["movie_id"], 1 / (2 * one_vote_in))
     candidates = summary.select(F.explode("movie_id_freqItems").alias("candidate"))
     marked = votes.join(F.broadcast(candidates), F.col("movie_id") == F.col("candidate"), "left")
@@ -89,15 +73,15 @@ def approx_most_voted_movies(
     return counts.where(F.col("movie_id").isNotNull() & is_heavy)
 
 
-def approx_genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every two genres, the share of their fans that they have in common.
+def fan_overlaps(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """For every two genres of the listable ``movies``, the share of fans that they have in common.
 
     Each genre's fans are reduced to one theta sketch. Only the sketches are paired, so a user who
     likes many genres costs one update per genre and not one per pair.
     """
-    likes = read_ratings(spark, data_dir).where(F.col("rating") >= LIKED_FROM)
+    likes = ratings.where(is_signed_vote() & (F.col("rating") >= LIKED_FROM))
     sketches = (
-        genre_votes(likes, read_listable_movies(spark, data_dir))
+        per_genre(with_genres(likes, movies))
         .groupBy("genre_key")
         .agg(F.theta_sketch_agg("user_id", _SKETCH_LOG_SIZE).alias("fans"))
     )
@@ -112,3 +96,54 @@ def approx_genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFra
     both = F.theta_sketch_estimate(F.theta_intersection("fans_a", "fans_b"))
     either = F.theta_sketch_estimate(F.theta_union("fans_a", "fans_b", _SKETCH_LOG_SIZE + 1))
     return pairs.select("genre_a", "genre_b", F.least(both / either, F.lit(1.0)).alias("overlap"))
+
+
+def approx_raters_per_genre(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate how many users rate each genre, per UTC year of arrival and overall.
+
+    The yearly sketches are stored, so ``audience_sizes`` can later answer for any range of years
+    without reading the votes again.
+
+    Writes ``reports/audience_sketches``.
+    Returns (genre_key, period, n_users), where the period is a year or ``all``.
+    """
+    ratings, movies = read_ratings(spark, data_dir), read_listable_movies(spark, data_dir)
+    sketches = yearly_audience_sketches(ratings, movies)
+    sketches = Warehouse(spark, output_dir).publish("reports/audience_sketches", sketches)
+    yearly = sketches.select(
+        "genre_key",
+        F.col("year").cast("string").alias("period"),
+        F.hll_sketch_estimate("sketch").alias("n_users"),
+    )
+    return yearly.unionByName(audience_sizes(sketches).withColumn("period", F.lit("all")))
+
+
+def approx_genre_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the mean rating that a movie needs to reach each percentile of its genre.
+
+    Returns (genre_key, percent, n_movies, rating) for the percents 10, 25, 50, 75, 90 and 99.
+    """
+    return rating_quantiles(read_catalog_movies(spark, data_dir))
+
+
+def approx_most_voted_movies(
+    spark: SparkSession, data_dir: str, one_vote_in: int = 500
+) -> DataFrame:
+    """Find the few movies that draw a large share of all votes, without counting every movie.
+
+    Returns (movie_id, n_votes, total_votes) for those with at least one vote in ``one_vote_in``.
+    """
+    return heavily_voted(read_ratings(spark, data_dir), one_vote_in)
+
+
+def approx_genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how much the fans of every two genres overlap, to know which to offer together.
+
+    A genre's fans have given one of its movies at least 4. ``overlap`` is the number of fans of
+    both genres divided by the number of fans of either.
+
+    Returns (genre_a, genre_b, overlap).
+    """
+    return fan_overlaps(read_ratings(spark, data_dir), read_listable_movies(spark, data_dir))

@@ -10,20 +10,19 @@ from reelrank.plans.votes import add_totals, mean_of_totals, read_ratings, vote_
 from reelrank.workspace import checkpointed
 
 
-def search_facet_counts(spark: SparkSession, data_dir: str, pattern: str = "war") -> DataFrame:
-    """Count a title search's movies by genre and decade, with subtotals, to help narrow it.
+def facets(movies: DataFrame) -> DataFrame:
+    """Count catalog ``movies`` by genre and decade, with subtotals and a grand total.
 
     A movie has one decade but several genres. It therefore enters once per genre and once under a
     null genre, and only the decade is rolled up; a plain cube would count it again for each genre.
     """
-    movies = matching_rows(read_catalog_movies(spark, data_dir), Search(pattern=pattern))
     entries = movies.select(
         F.explode(F.array_append("genre_keys", F.lit(None).cast("string"))).alias("genre_key"),
         decade_of(F.col("year")).alias("decade"),
         "rating",
     )
-    facets = entries.groupingSets([["genre_key", "decade"], ["genre_key"]], "genre_key", "decade")
-    counts = facets.agg(F.count("*").alias("n_movies"), F.avg("rating").alias("mean_rating"))
+    groups = entries.groupingSets([["genre_key", "decade"], ["genre_key"]], "genre_key", "decade")
+    counts = groups.agg(F.count("*").alias("n_movies"), F.avg("rating").alias("mean_rating"))
     by_genre, by_decade = F.col("genre_key").isNotNull(), F.col("decade").isNotNull()
     level = (
         F.when(by_genre & by_decade, "genre_decade")
@@ -34,12 +33,12 @@ def search_facet_counts(spark: SparkSession, data_dir: str, pattern: str = "war"
     return counts.select(level.alias("level"), "*")
 
 
-def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's votes per month of casting, beside the month before and a 12-month mean."""
-    dated = read_ratings(spark, data_dir).where(F.col("rated_at").isNotNull())
+def monthly_votes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The votes for listable ``movies`` per genre and month, beside those of the months before."""
+    dated = ratings.where(F.col("rated_at").isNotNull())
     # Votes are summed before the join, which leaves even the hottest movie one row per month.
     by_movie = vote_totals(dated, "movie_id", utc_month("rated_at").alias("month"))
-    entries = per_genre(by_movie.join(read_listable_movies(spark, data_dir), "movie_id"))
+    entries = per_genre(by_movie.join(movies, "movie_id"))
 
     calendar = Window.partitionBy("genre_key").orderBy(month_no("month"))
     month_before, last_year = calendar.rangeBetween(-1, -1), calendar.rangeBetween(-11, 0)
@@ -49,21 +48,21 @@ def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "month",
         "n_votes",
         mean_of_totals().alias("mean_rating"),
-        F.coalesce(F.sum("n_votes").over(month_before), F.lit(0)).alias("previous_votes"),
+        F.zeroifnull(F.sum("n_votes").over(month_before)).alias("previous_votes"),
         yearly_mean.alias("mean_12_months"),
     )
 
 
-def genre_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more often than by chance two genres share a movie, and how such movies are rated.
+def genre_pairs(movies: DataFrame) -> DataFrame:
+    """Every two genres that share one of the catalog ``movies``.
 
     Pairs are formed once per distinct combination of genres, not once per movie, and the width of
     a genre list bounds their number.
     """
     combinations = checkpointed(
-        read_catalog_movies(spark, data_dir)
-        .groupBy("genre_keys")
-        .agg(F.count("*").alias("n_movies"), F.sum("rating").alias("rating_sum"))
+        movies.groupBy("genre_keys").agg(
+            F.count("*").alias("n_movies"), F.sum("rating").alias("rating_sum")
+        )
     )
     sizes = per_genre(combinations).groupBy("genre_key").sum("n_movies")
     later_genres = F.filter("genre_keys", lambda genre: genre > F.col("genre_a"))
@@ -80,3 +79,35 @@ def genre_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     lift = shared * catalog_size / (F.col("size_a").cast("double") * F.col("size_b"))
     mean = F.col("rating_sum") / shared
     return pairs.select("genre_a", "genre_b", shared, lift.alias("lift"), mean.alias("mean_rating"))
+
+
+def search_facet_counts(spark: SparkSession, data_dir: str, pattern: str = "war") -> DataFrame:
+    """Count a title search's movies by genre and decade, so that a user can narrow it.
+
+    ``level`` is ``genre_decade``, the subtotal ``genre`` or ``decade``, or ``all``. A movie counts
+    once in each group that it belongs to.
+
+    Returns (level, genre_key, decade, n_movies, mean_rating).
+    """
+    return facets(matching_rows(read_catalog_movies(spark, data_dir), Search(pattern=pattern)))
+
+
+def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the number and level of each genre's votes by the UTC month in which they were cast.
+
+    ``previous_votes`` is the count of the calendar month before, and ``mean_12_months`` covers
+    this month and the eleven before it.
+
+    Returns (genre_key, month, n_votes, mean_rating, previous_votes, mean_12_months).
+    """
+    return monthly_votes(read_ratings(spark, data_dir), read_listable_movies(spark, data_dir))
+
+
+def genre_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which genres go together, and how well the movies that have both are rated.
+
+    ``lift`` is how many times more movies have both genres than chance would give.
+
+    Returns (genre_a, genre_b, n_movies, lift, mean_rating).
+    """
+    return genre_pairs(read_catalog_movies(spark, data_dir))

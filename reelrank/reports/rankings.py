@@ -1,61 +1,44 @@
-"""Rankings other than the plain search: other groups, other scores and other points in time."""
+"""Rankings other than the plain search: of other groups, and by other scores."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.dates import DAY_MICROS, decade_of, utc_month
+from reelrank.functions.dates import DAY_MICROS, decade_of
 from reelrank.functions.ratings import stored_rating
 from reelrank.functions.text import fold
 from reelrank.operators.ordered import group_sum, numbered, running_sum, scan_groups, top_n
 from reelrank.operators.skew import lookup_join
 from reelrank.plans.catalog import (
-    catalog_rows,
     per_genre,
     rank_order,
     read_catalog,
     read_catalog_movies,
     read_listable_movies,
 )
-from reelrank.plans.staging import read_staged_movies, staged_means
-from reelrank.plans.votes import (
-    current_votes,
-    is_vote,
-    movie_scores,
-    read_ratings,
-    received_before,
-    vote_totals,
-)
-from reelrank.workspace import checkpointed, new_folder
-
-CHART_COLUMNS = ("genre_key", "place", "movie_id", "title", "year", "n_votes")
+from reelrank.plans.votes import current_votes, is_vote, movie_scores, read_ratings, vote_totals
+from reelrank.workspace import checkpointed
 
 
 def genre_charts(movies: DataFrame, scores: DataFrame, score: str, n: int) -> DataFrame:
-    """Each genre's ``n`` best distinct movies, ranked by the column ``score`` of ``scores``."""
+    """Each genre's ``n`` best listable ``movies``, ranked by the column ``score`` of ``scores``."""
     entries = per_genre(movies.join(scores, "movie_id"))
-    return top_n(entries, ["genre_key"], rank_order(score), n).select(*CHART_COLUMNS, score)
+    best = top_n(entries, ["genre_key"], rank_order(score), n)
+    return best.select("genre_key", "place", "movie_id", "title", "year", "n_votes", score)
 
 
-def search_all_listed_genres(
-    spark: SparkSession, data_dir: str, wanted: str = "Drama|Comedy", unwanted: str = "Romance"
-) -> DataFrame:
-    """Rank the movies that have every ``wanted`` genre and none of the ``unwanted`` ones."""
-    movies = read_catalog_movies(spark, data_dir)
+def having_genres(movies: DataFrame, wanted: str, unwanted: str = "") -> DataFrame:
+    """The catalog ``movies`` with all genres of one ``|``-joined list and none of the other."""
     for names, required in ((wanted, True), (unwanted, False)):
         for name in filter(None, names.split("|")):
             movies = movies.where(F.array_contains("genre_keys", fold(F.lit(name))) == required)
-    return numbered(movies.select("movie_id", "title", "year", "rating"), rank_order())
+    return movies
 
 
-def best_movies_overall(
-    spark: SparkSession, data_dir: str, n: int = 100, min_votes: int = 10
-) -> DataFrame:
-    """The ``n`` best movies of any genre, each once, among those with enough votes."""
-    scores = movie_scores(vote_totals(read_ratings(spark, data_dir), "movie_id"))
-    eligible = read_listable_movies(spark, data_dir).join(
-        scores.where(F.col("n_votes") >= min_votes), "movie_id"
-    )
-    return numbered(eligible.orderBy(*rank_order()).limit(n), rank_order(), "place").select(
+def best_movies(movies: DataFrame, ratings: DataFrame, n: int, min_votes: int) -> DataFrame:
+    """The ``n`` best listable ``movies`` among those with enough votes, with their ``place``."""
+    scores = movie_scores(vote_totals(ratings, "movie_id")).where(F.col("n_votes") >= min_votes)
+    best = movies.join(scores, "movie_id").orderBy(*rank_order()).limit(n)
+    return numbered(best, rank_order(), "place").select(
         F.col("place").cast("int"),
         "movie_id",
         "title",
@@ -66,20 +49,20 @@ def best_movies_overall(
     )
 
 
-def top_per_genre_decade(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """What a search of each genre and each decade would return, all at once."""
-    catalog = read_catalog(spark, data_dir).withColumn("decade", decade_of(F.col("year")))
-    best = top_n(catalog, ["genre_key", "decade"], rank_order(), n)
+def decade_leaders(catalog: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` catalog rows of each genre and decade."""
+    rows = catalog.withColumn("decade", decade_of(F.col("year")))
+    best = top_n(rows, ["genre_key", "decade"], rank_order(), n)
     return best.select("genre_key", "decade", "place", "movie_id", "title", "year", "rating")
 
 
-def genre_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie's place within each of its genres; equal ratings share a place.
+def standings(movies: DataFrame) -> DataFrame:
+    """Where each of the catalog ``movies`` stands in each of its genres.
 
-    Places are worked out on each genre's histogram of ratings and then handed back to the movies.
+    Places are worked out on each genre's histogram of ratings and then handed back to the movies,
+    so no genre is ever sorted.
     """
-    entries = per_genre(read_catalog_movies(spark, data_dir))
-    entries = checkpointed(entries.select("genre_key", "movie_id", "rating"))
+    entries = checkpointed(per_genre(movies).select("genre_key", "movie_id", "rating"))
     tied = F.col("n_tied")
     histogram = scan_groups(
         entries.groupBy("genre_key", "rating").agg(F.count("*").alias("n_tied")),
@@ -89,7 +72,7 @@ def genre_standing(spark: SparkSession, data_dir: str) -> DataFrame:
         n_movies=group_sum(tied),
         rating_sum=group_sum(F.col("rating").cast("double") * tied),
     )
-    standings = histogram.select(
+    by_rating = histogram.select(
         "genre_key",
         "rating",
         (F.col("n_movies") - F.col("at_or_below") + 1).alias("place"),
@@ -97,35 +80,21 @@ def genre_standing(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("at_or_below") / F.col("n_movies")).alias("share_at_or_below"),
         (F.col("rating_sum") / F.col("n_movies")).alias("genre_mean"),
     )
-    placed = lookup_join(entries, standings, ["genre_key", "rating"])
+    placed = lookup_join(entries, by_rating, ["genre_key", "rating"])
     return placed.select(*entries.columns, "place", tied, "share_at_or_below", "genre_mean")
 
 
-def weighted_top_n_per_genre(
-    spark: SparkSession, data_dir: str, n: int = 10, prior_votes: int = 10
-) -> DataFrame:
-    """Rank as if every movie had ``prior_votes`` more votes at the mean of all votes.
-
-    A movie then needs many good votes, not one perfect one, to top a list.
-    """
-    totals = checkpointed(vote_totals(read_ratings(spark, data_dir), "movie_id"))
+def damped_scores(ratings: DataFrame, prior_votes: int) -> DataFrame:
+    """Each movie's ``score``: its mean with ``prior_votes`` more votes at the mean of all votes."""
+    totals = checkpointed(vote_totals(ratings, "movie_id"))
     overall_mean = totals.select(F.sum("rating_sum") / F.sum("n_votes")).scalar()
     pulled = (F.col("rating_sum") + prior_votes * overall_mean) / (F.col("n_votes") + prior_votes)
-    scores = totals.select("movie_id", "n_votes", stored_rating(pulled).alias("score"))
-    return genre_charts(read_listable_movies(spark, data_dir), scores, "score", n)
+    return totals.select("movie_id", "n_votes", stored_rating(pulled).alias("score"))
 
 
-def current_vote_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Rank with one vote per user and movie, so re-sent and revised votes do not count twice."""
-    scores = movie_scores(vote_totals(current_votes(read_ratings(spark, data_dir)), "movie_id"))
-    return genre_charts(read_listable_movies(spark, data_dir), scores, "rating", n)
-
-
-def trending_per_genre(
-    spark: SparkSession, data_dir: str, n: int = 10, half_life_days: float = 30.0
-) -> DataFrame:
-    """Each genre's hottest movies, where a vote's weight halves every ``half_life_days``."""
-    votes = read_ratings(spark, data_dir).where(is_vote())
+def hottest(movies: DataFrame, ratings: DataFrame, n: int, half_life_days: float) -> DataFrame:
+    """Each genre's ``n`` listable ``movies`` with the most ``heat``: votes that fade with age."""
+    votes = ratings.where(is_vote())
     newest = votes.select(F.unix_micros(F.max("received_at"))).scalar()
     age_days = (newest - F.unix_micros("received_at")) / DAY_MICROS
     heat = (
@@ -133,68 +102,88 @@ def trending_per_genre(
         .groupBy("movie_id")
         .agg(F.count("*").alias("n_votes"), F.sum("weight").alias("heat"))
     )
-    entries = per_genre(read_listable_movies(spark, data_dir).join(heat, "movie_id"))
+    entries = per_genre(movies.join(heat, "movie_id"))
     # Rounding keeps the order of a floating-point sum from deciding between equals.
-    hottest = top_n(entries, ["genre_key"], [F.round("heat", 6).desc(), "movie_id"], n)
-    return hottest.select("genre_key", "place", "movie_id", "n_votes", "heat")
-
-
-def ranking_movers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Which movies entered, left or stayed in each genre's top ``n`` since the earlier snapshot."""
-    ratings = read_ratings(spark, data_dir)
-    old = staged_means(received_before(ratings)).withColumn("is_new", F.lit(False))
-    new = staged_means(ratings).withColumn("is_new", F.lit(True))
-    entries = per_genre(read_listable_movies(spark, data_dir).join(old.union(new), "movie_id"))
-    placed = top_n(entries, ["is_new", "genre_key"], rank_order(), None)
-    places = placed.groupBy("genre_key", "movie_id").agg(
-        F.max(F.when(~F.col("is_new"), F.col("place"))).alias("old_place"),
-        F.max(F.when(F.col("is_new"), F.col("place"))).alias("new_place"),
-    )
-    was_in, is_in = F.col("old_place") <= n, F.col("new_place") <= n
-    status = F.when(was_in & is_in, "stayed").when(was_in, "left").otherwise("entered")
-    return places.where(was_in | is_in).withColumn("status", status)
+    best = top_n(entries, ["genre_key"], [F.round("heat", 6).desc(), "movie_id"], n)
+    return best.select("genre_key", "place", "movie_id", "n_votes", "heat")
 
 
-def leaderboards_by_month(movies: DataFrame, ratings: DataFrame, n: int = 3) -> DataFrame:
-    """Each genre's top ``n`` as a rebuild at the end of each month with votes would give it.
+def search_all_listed_genres(
+    spark: SparkSession, data_dir: str, wanted: str = "Drama|Comedy", unwanted: str = "Romance"
+) -> DataFrame:
+    """Rank the movies that have every ``wanted`` genre and none of the ``unwanted`` ones.
 
-    A movie's mean holds from one month in which it gets votes until the next. Rows that hold for
-    the same span compete in the same months, so only the best ``n`` of each span and genre are
-    copied out to months.
+    The plain search lists each genre by itself; this one finds movies that combine several.
+
+    Returns (row_no, movie_id, title, year, rating).
     """
-    month = utc_month("received_at").alias("month")
-    monthly = checkpointed(vote_totals(ratings, "movie_id", month))
-    timeline = Window.partitionBy("movie_id").orderBy("month")
-    votes_so_far = F.sum("n_votes").over(timeline)
-    spans = monthly.select(
-        "movie_id",
-        F.col("month").alias("since"),
-        F.lead("month").over(timeline).alias("until"),
-        stored_rating(F.sum("rating_sum").over(timeline) / votes_so_far).alias("rating"),
-        votes_so_far.alias("n_votes"),
-    )
-    contenders = top_n(catalog_rows(movies, spans), ["since", "until", "genre_key"], rank_order(), n)
+    movies = having_genres(read_catalog_movies(spark, data_dir), wanted, unwanted)
+    return numbered(movies.select("movie_id", "title", "year", "rating"), rank_order())
 
-    calendar = monthly.select(F.collect_set("month")).scalar()
-    since, until = F.col("since"), F.col("until")
-    covered = F.filter("calendar", lambda day: (day >= since) & (until.isNull() | (day < until)))
-    entries = contenders.withColumn("calendar", calendar).withColumn("month", F.explode(covered))
-    leaders = top_n(entries.drop("calendar", "place"), ["month", "genre_key"], rank_order(), n)
-    return leaders.select("month", "genre_key", "place", "movie_id", "rating", "n_votes")
+
+def best_movies_overall(
+    spark: SparkSession, data_dir: str, n: int = 100, min_votes: int = 10
+) -> DataFrame:
+    """List the ``n`` best movies of any genre, each once, among those with enough votes.
+
+    Returns (place, movie_id, title, year, rating, n_votes, genre_keys).
+    """
+    movies = read_listable_movies(spark, data_dir)
+    return best_movies(movies, read_ratings(spark, data_dir), n, min_votes)
+
+
+def top_per_genre_decade(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """List the best movies of each genre in every decade: all ten-year searches at once.
+
+    Returns (genre_key, decade, place, movie_id, title, year, rating).
+    """
+    return decade_leaders(read_catalog(spark, data_dir), n)
 
 
-def write_leaderboards(leaderboards: DataFrame, path: str) -> None:
-    """Write to a table partitioned by month, replacing only the months that are given."""
-    writer = leaderboards.repartition("month").write.partitionBy("month")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+def genre_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where every movie stands within each of its genres, for the movie's own page.
+
+    Only the rating decides, so ``n_tied`` movies may share a ``place``. ``share_at_or_below`` is
+    the share of the genre's movies that are rated no higher.
 
+    Returns (genre_key, movie_id, rating, place, n_tied, share_at_or_below, genre_mean).
+    """
+    return standings(read_catalog_movies(spark, data_dir))
 
-def monthly_leaderboards(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+
+def weighted_top_n_per_genre(
+    spark: SparkSession, data_dir: str, n: int = 10, prior_votes: int = 10
 ) -> DataFrame:
-    """Backfill the table of month-end leaderboards and return it."""
-    path = f"{output_dir or new_folder(spark, 'rankings')}/monthly_leaderboards"
-    movies = read_staged_movies(spark, data_dir)
-    leaderboards = leaderboards_by_month(movies, read_ratings(spark, data_dir))
-    write_leaderboards(leaderboards, path)
-    return spark.read.schema(leaderboards.schema).parquet(path).select(*leaderboards.columns)
+    """Rank each genre so that a movie needs many good votes, not one perfect one, to lead.
+
+    Every movie is scored as if it had ``prior_votes`` more votes at the mean of all votes.
+
+    Returns (genre_key, place, movie_id, title, year, n_votes, score).
+    """
+    scores = damped_scores(read_ratings(spark, data_dir), prior_votes)
+    return genre_charts(read_listable_movies(spark, data_dir), scores, "score", n)
+
+
+def current_vote_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Rank each genre with one vote per user and movie, so that no vote counts twice.
+
+    Only a user's latest vote on a movie counts, and votes without a user or a time do not.
+
+    Returns (genre_key, place, movie_id, title, year, n_votes, rating).
+    """
+    scores = movie_scores(vote_totals(current_votes(read_ratings(spark, data_dir)), "movie_id"))
+    return genre_charts(read_listable_movies(spark, data_dir), scores, "rating", n)
+
+
+def trending_per_genre(
+    spark: SparkSession, data_dir: str, n: int = 10, half_life_days: float = 30.0
+) -> DataFrame:
+    """List each genre's movies with the most recent attention, however they are rated.
+
+    The newest vote of all weighs 1, and a vote's weight halves with every ``half_life_days`` that
+    it arrived before that. A movie's ``heat`` is the sum of its votes' weights.
+
+    Returns (genre_key, place, movie_id, n_votes, heat).
+    """
+    movies = read_listable_movies(spark, data_dir)
+    return hottest(movies, read_ratings(spark, data_dir), n, half_life_days)

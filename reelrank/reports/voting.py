@@ -9,14 +9,14 @@ from reelrank.operators.ordered import group_sum, running_sum, scan_groups
 from reelrank.plans.votes import is_vote, mean_of_totals, read_ratings, vote_totals
 
 
-def movie_vote_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread, exact median and commonest vote per movie, to tell agreed movies from divisive ones.
+def vote_statistics(ratings: DataFrame) -> DataFrame:
+    """The mean, spread, exact median and commonest value of each movie's votes.
 
     Everything is derived from each movie's histogram, so its votes are never gathered in one place.
     """
     rating, count = F.col("rating"), F.col("count")
     histogram = scan_groups(
-        read_ratings(spark, data_dir).where(is_vote()).groupBy("movie_id", "rating").count(),
+        ratings.where(is_vote()).groupBy("movie_id", "rating").count(),
         ["movie_id"],
         ["rating"],
         at_or_below=running_sum(count),
@@ -37,11 +37,12 @@ def movie_vote_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vote_bursts(
-    spark: SparkSession, data_dir: str, min_votes: int = 10, factor: int = 5, prior_days: int = 30
-) -> DataFrame:
-    """Days on which a movie got ``factor`` times its recent daily votes, a sign of manipulation."""
-    dated = read_ratings(spark, data_dir).where(F.col("rated_at").isNotNull())
+def burst_days(ratings: DataFrame, min_votes: int, factor: int, prior_days: int) -> DataFrame:
+    """The days on which a movie got ``factor`` times its daily votes of the days before.
+
+    Votes are summed per day first, so the window holds one row per day even for the hottest movie.
+    """
+    dated = ratings.where(F.col("rated_at").isNotNull())
     daily = vote_totals(dated, "movie_id", utc_day("rated_at").alias("day"))
     prior = Window.partitionBy("movie_id").orderBy(F.unix_date("day")).rangeBetween(-prior_days, -1)
     prior_votes = F.sum("n_votes").over(prior)
@@ -49,9 +50,33 @@ def vote_bursts(
         "movie_id",
         "day",
         "n_votes",
-        F.coalesce(prior_votes, F.lit(0)).alias("prior_votes"),
+        F.zeroifnull(prior_votes).alias("prior_votes"),
         mean_of_totals().alias("mean_rating"),
         (F.sum("rating_sum").over(prior) / prior_votes).alias("prior_mean"),
     )
-    n_votes = F.col("n_votes")
-    return days.where((n_votes >= min_votes) & (n_votes * prior_days >= F.col("prior_votes") * factor))
+    is_sudden = F.col("n_votes") * prior_days >= F.col("prior_votes") * factor
+    return days.where((F.col("n_votes") >= min_votes) & is_sudden)
+
+
+def movie_vote_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the votes behind each mean, to tell agreed movies from divisive ones.
+
+    ``n_low`` counts votes of at most 2 and ``n_high`` those of at least 4. Of two equally frequent
+    ratings, the higher is the ``commonest``.
+
+    Returns (movie_id, n_votes, mean_rating, stddev, median, commonest, n_low, n_high).
+    """
+    return vote_statistics(read_ratings(spark, data_dir))
+
+
+def vote_bursts(
+    spark: SparkSession, data_dir: str, min_votes: int = 10, factor: int = 5, prior_days: int = 30
+) -> DataFrame:
+    """Flag days on which a movie got far more votes than usual, a sign of rank manipulation.
+
+    Such a UTC day has at least ``min_votes``, and at least ``factor`` times the movie's daily
+    average over the ``prior_days`` before it.
+
+    Returns (movie_id, day, n_votes, prior_votes, mean_rating, prior_mean).
+    """
+    return burst_days(read_ratings(spark, data_dir), min_votes, factor, prior_days)

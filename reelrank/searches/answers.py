@@ -1,35 +1,36 @@
-"""Complete answers, and single best hits, for a table of searches."""
+"""Complete answers for a table of searches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import shown_rating
-from reelrank.operators.ordered import top_n
+from reelrank.operators.ordered import numbered_within
 from reelrank.operators.skew import lookup_join
 from reelrank.plans.catalog import read_catalog
 from reelrank.searches.matching import (
-    ARGUMENTS,
     BLOCK_FILTER,
     SHELF,
+    SHELF_YEAR,
+    SearchableCatalog,
     is_invalid,
     leading_matches,
     match_order,
     normalized,
-    pattern_matches,
-    search_blocks,
-    searchable,
     with_match_counts,
-    with_years,
 )
 from reelrank.sources.inputs import read_input
-from reelrank.sources.tables import publish
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import checkpointed
 
 
-def answers(searches: DataFrame, movies: DataFrame) -> DataFrame:
-    """The rows that each normalized search would return by itself, numbered per ``search_id``."""
-    matches = checkpointed(pattern_matches(movies, searches))
-    blocks = search_blocks(searches.where(F.col("top_n") > 0), movies)
+def answers(searches: DataFrame, catalog: SearchableCatalog) -> DataFrame:
+    """The rows that each normalized search would return by itself, numbered per ``search_id``.
+
+    A block that shows all its matches is a plain join by year. Only blocks that their ``top_n``
+    cuts short need ranking before the answer is put in order.
+    """
+    matches = checkpointed(catalog.matches(searches))
+    blocks = catalog.blocks(searches.where(F.col("top_n") > 0))
     blocks = checkpointed(with_match_counts(blocks, matches))
     is_cut = F.col("top_n") < F.col("n_matches")
     position = ["search_id", "block_no"]
@@ -38,42 +39,28 @@ def answers(searches: DataFrame, movies: DataFrame) -> DataFrame:
     leaders = leading_matches(cut_blocks, matches)
     cut = lookup_join(leaders, cut_blocks.select(*position, *BLOCK_FILTER, "top_n"), BLOCK_FILTER)
     whole_years = blocks.where(~is_cut).select(*position, *SHELF, F.explode("years").alias("year"))
-    whole = lookup_join(matches, whole_years, [*SHELF, "year"])
+    whole = lookup_join(matches, whole_years, SHELF_YEAR)
 
     hits = whole.union(cut.where(F.col("place") <= F.col("top_n")).select(*whole.columns))
-    rows = top_n(hits.drop(*SHELF), ["search_id"], ["block_no", *match_order()], None, "row_no")
+    rows = numbered_within(hits.drop(*SHELF), ["search_id"], ["block_no", *match_order()], "row_no")
     rating = shown_rating(F.col("rating")).alias("rating")
     return rows.select("search_id", "row_no", "movie_id", "genre", "title", "year", rating)
 
 
-def best_hits(requests: DataFrame, movies: DataFrame) -> DataFrame:
-    """For each normalized request, its status and the best movie over all its blocks."""
-    rank_key = F.struct(
-        (-F.col("rating")).alias("by_rating"),
-        (-F.col("year")).alias("by_year"),
-        "title_key",
-        "movie_id",
-        "title",
-        "year",
-        "rating",
-    )
-    searches = requests.where(F.col("top_n") > 0).select(*ARGUMENTS).distinct()
-    matches = pattern_matches(movies, requests)
-    blocks = with_years(search_blocks(searches, movies), matches, F.min(rank_key))
-    best = blocks.groupBy(*ARGUMENTS).agg(F.min(F.array_min("years.value")).alias("best"))
-    status = F.when(is_invalid(), "invalid").when(F.col("best").isNull(), "empty").otherwise("ok")
-    return lookup_join(requests, best, ARGUMENTS, "left").select(
-        "request_id", status.alias("status"), "best.movie_id", "best.title", "best.year", "best.rating"
-    )
-
-
 def answer_saved_searches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer all standing searches into a results table. Invalid ones are logged and skipped."""
-    output_dir = output_dir or new_folder(spark, "searches")
+    """Answer all standing searches in one job, instead of reading the catalog once for each.
+
+    Every search gets the rows that it would get alone. One with an invalid pattern gets none and
+    is reported, without stopping the others.
+
+    Writes ``reports/search_answers`` and ``quarantine/invalid_searches``.
+    Returns (search_id, row_no, movie_id, genre, title, year, rating).
+    """
+    warehouse = Warehouse(spark, output_dir)
     searches = checkpointed(normalized(read_input(spark, data_dir, "saved_searches")))
     invalid = searches.where(is_invalid()).select("search_id", "title_regex")
-    publish(invalid, f"{output_dir}/invalid_searches")
-    movies = checkpointed(searchable(read_catalog(spark, data_dir)))
-    return publish(answers(searches, movies), f"{output_dir}/search_answers")
+    warehouse.set_aside("invalid_searches", invalid)
+    catalog = SearchableCatalog(read_catalog(spark, data_dir))
+    return warehouse.publish("reports/search_answers", answers(searches, catalog))

@@ -23,7 +23,8 @@ def with_answers(table: str, key: str) -> str:
                                    string_split(genres, '|'))) AS names
             FROM searches),
         blocks AS (
-            SELECT * EXCLUDE (names), unnest(names) AS name, generate_subscripts(names, 1) AS block_no
+            SELECT * EXCLUDE (names), unnest(names) AS name,
+                   generate_subscripts(names, 1) AS block_no
             FROM lists),
         matches AS (
             SELECT *, row_number() OVER (

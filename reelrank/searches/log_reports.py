@@ -9,23 +9,26 @@ from reelrank.plans.catalog import per_genre, read_catalog, read_catalog_movies
 from reelrank.searches.matching import (
     ARGUMENTS,
     BLOCK_FILTER,
-    SHELF,
+    SHELF_YEAR,
+    SearchableCatalog,
     is_invalid,
     leading_matches,
     normalized,
-    pattern_matches,
-    search_blocks,
-    searchable,
     with_match_counts,
 )
 from reelrank.sources.inputs import read_input
 from reelrank.workspace import checkpointed
 
 
-def hit_counts(requests: DataFrame, movies: DataFrame) -> DataFrame:
+def distinct_requests(log: DataFrame) -> DataFrame:
+    """Each logged request once, normalized."""
+    return checkpointed(normalized(log.drop("requested_at").distinct()))
+
+
+def hit_counts(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
     """The size of each normalized request's answer, from counts alone; no answer is produced."""
     searches = requests.select(*ARGUMENTS).distinct()
-    blocks = with_match_counts(search_blocks(searches, movies), pattern_matches(movies, requests))
+    blocks = with_match_counts(catalog.blocks(searches), catalog.matches(requests))
     sizes = blocks.groupBy(*ARGUMENTS).agg(
         F.sum("n_matches").alias("n_matches"), F.sum(F.least("n_matches", "top_n")).alias("n_rows")
     )
@@ -34,73 +37,92 @@ def hit_counts(requests: DataFrame, movies: DataFrame) -> DataFrame:
     return sized.select("request_id", status.alias("status"), "n_matches", "n_rows")
 
 
-def movie_exposure(requests: DataFrame, movies: DataFrame) -> DataFrame:
+def movie_exposure(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
     """How often each movie is in the answers to normalized requests, and how often it is first.
 
-    Blocks that show all their matches are the large ones, and they are never written out: they add
-    their number of requests to each of their years, and every match takes its year's sum.
+    Equal blocks are answered once and weighted by the number of times that they were asked for.
     """
-    matches = checkpointed(pattern_matches(movies, requests))
+    matches = checkpointed(catalog.matches(requests))
     searches = requests.where(F.col("top_n") > 0).groupBy(*ARGUMENTS).count()
-    times_asked = F.sum("count").alias("count")
-    blocks = search_blocks(searches, movies).groupBy(*BLOCK_FILTER, "top_n").agg(times_asked)
-    blocks = checkpointed(with_match_counts(blocks, matches))
-    count, is_cut = F.col("count"), F.col("top_n") < F.col("n_matches")
-
-    whole_years = blocks.where(~is_cut).withColumn("year", F.explode("years"))
-    year_counts = whole_years.groupBy(*SHELF, "year").agg(times_asked)
-    in_whole_blocks = lookup_join(matches, year_counts, [*SHELF, "year"]).select(
-        "movie_id", count.alias("n_shown"), F.lit(0).alias("n_first")
-    )
-
-    # Of a whole block, only the first row is still of interest.
-    heads = blocks.withColumns({"is_cut": is_cut, "top_n": F.when(is_cut, F.col("top_n")).otherwise(1)})
-    demand = heads.select(*BLOCK_FILTER, "top_n", "is_cut", "count")
-    in_heads = (
-        lookup_join(leading_matches(heads, matches), demand, BLOCK_FILTER)
-        .where(F.col("place") <= F.col("top_n"))
-        .select(
-            "movie_id",
-            F.when(F.col("is_cut"), count).otherwise(0).alias("n_shown"),
-            F.when(F.col("place") == 1, count).otherwise(0).alias("n_first"),
-        )
-    )
+    blocks = catalog.blocks(searches).groupBy(*BLOCK_FILTER, "top_n")
+    blocks = with_match_counts(blocks.agg(F.sum("count").alias("n_asked")), matches)
+    blocks = checkpointed(blocks.withColumn("is_cut", F.col("top_n") < F.col("n_matches")))
     return (
-        in_whole_blocks.unionByName(in_heads)
+        _exposure_in_whole_blocks(blocks, matches)
+        .unionByName(_exposure_by_place(blocks, matches))
         .groupBy("movie_id")
         .agg(F.sum("n_shown").alias("n_shown"), F.sum("n_first").alias("n_first"))
     )
 
 
-def _requests_and_movies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    requests = read_input(spark, data_dir, "search_log").drop("requested_at").distinct()
-    movies = searchable(read_catalog(spark, data_dir))
-    return checkpointed(normalized(requests)), checkpointed(movies)
-
-
-def search_log_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log to see how large each answer is, and which requests fail or find nothing."""
-    return hit_counts(*_requests_and_movies(spark, data_dir))
-
+def _exposure_in_whole_blocks(blocks: DataFrame, matches: DataFrame) -> DataFrame:
+    """Blocks that show all their matches are the large ones, and they are never written out.
 
-def search_log_movie_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log to see how often each movie is shown."""
-    return movie_exposure(*_requests_and_movies(spark, data_dir))
+    They add their weight to each of their years, and every match takes its year's sum.
+    """
+    years = blocks.where(~F.col("is_cut")).withColumn("year", F.explode("years"))
+    weights = years.groupBy(*SHELF_YEAR).agg(F.sum("n_asked").alias("n_shown"))
+    shown = lookup_join(matches, weights, SHELF_YEAR)
+    return shown.select("movie_id", "n_shown", F.lit(0).alias("n_first"))
+
+
+def _exposure_by_place(blocks: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows of blocks that are cut short, and the first row of the others."""
+    is_cut, n_asked, place = F.col("is_cut"), F.col("n_asked"), F.col("place")
+    heads = blocks.withColumn("top_n", F.when(is_cut, F.col("top_n")).otherwise(1))
+    demand = heads.select(*BLOCK_FILTER, "top_n", is_cut, n_asked)
+    shown = lookup_join(leading_matches(heads, matches), demand, BLOCK_FILTER)
+    return shown.where(place <= F.col("top_n")).select(
+        "movie_id",
+        F.when(is_cut, n_asked).otherwise(0).alias("n_shown"),
+        F.when(place == 1, n_asked).otherwise(0).alias("n_first"),
+    )
 
 
-def genre_demand_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests and movies per genre, including genres that nobody has and that nobody wants."""
-    requests = read_input(spark, data_dir, "search_log").select("request_id", "requested_at", "genres")
-    keys = F.array_distinct(F.transform(genre_tokens("genres"), lambda name: fold(name)))
+def demand_and_supply(log: DataFrame, movies: DataFrame) -> DataFrame:
+    """The logged requests and the catalog ``movies`` of each genre that has either."""
+    requests = log.select("request_id", "requested_at", "genres").distinct()
+    keys = F.array_distinct(F.transform(genre_tokens("genres"), fold))
     demand = (
-        per_genre(requests.distinct().withColumn("genre_keys", F.array_remove(keys, "")))
+        per_genre(requests.withColumn("genre_keys", F.array_remove(keys, "")))
         .groupBy("genre_key")
         .agg(F.count("*").alias("n_requests"), F.max("requested_at").alias("last_requested_at"))
     )
-    supply = (
-        per_genre(read_catalog_movies(spark, data_dir))
-        .groupBy("genre_key")
-        .agg(F.count("*").alias("n_movies"))
-    )
+    supply = per_genre(movies).groupBy("genre_key").agg(F.count("*").alias("n_movies"))
     both = demand.join(supply, "genre_key", "full").fillna(0, ["n_requests", "n_movies"])
     return both.select("genre_key", "n_requests", "n_movies", "last_requested_at")
+
+
+def search_log_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the search log to see how large each answer is, and which fail or find nothing.
+
+    ``n_rows`` is the size of the answer, and ``n_matches`` the size it would have without a limit.
+    ``status`` is ``invalid`` for a pattern that does not compile, or else ``empty`` or ``ok``.
+
+    Returns (request_id, status, n_matches, n_rows).
+    """
+    requests = distinct_requests(read_input(spark, data_dir, "search_log"))
+    return hit_counts(requests, SearchableCatalog(read_catalog(spark, data_dir)))
+
+
+def search_log_movie_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the search log to see which movies the searches actually put in front of users.
+
+    ``n_shown`` counts a movie's rows in all answers, and ``n_first`` the genre blocks that it
+    leads. A request that was logged twice counts once.
+
+    Returns (movie_id, n_shown, n_first) for the movies that are shown at all.
+    """
+    requests = distinct_requests(read_input(spark, data_dir, "search_log"))
+    return movie_exposure(requests, SearchableCatalog(read_catalog(spark, data_dir)))
+
+
+def genre_demand_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the genres that users ask for with those that the catalog holds.
+
+    A genre that no movie has, or that no request names, is listed with a count of 0.
+
+    Returns (genre_key, n_requests, n_movies, last_requested_at).
+    """
+    log = read_input(spark, data_dir, "search_log")
+    return demand_and_supply(log, read_catalog_movies(spark, data_dir))

@@ -4,7 +4,8 @@ The work is shared at three levels. Titles are tested once per distinct pattern.
 summarised per pattern, genre and year, which is all that a year range needs to know. Searches that
 ask the same of a genre are then answered once.
 
-A *block* is one genre's part of one search's answer.
+A *shelf* is the matches of one pattern in one genre. A *block* is one genre's part of one search's
+answer: the best rows of a shelf within a range of years.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +17,14 @@ from reelrank.operators.skew import lookup_join
 from reelrank.workspace import checkpointed
 
 SHELF = ["pattern", "genre_key"]
+SHELF_YEAR = [*SHELF, "year"]
 BLOCK_FILTER = [*SHELF, "year_from", "year_to"]
 ARGUMENTS = ["pattern", "year_from", "year_to", "genres", "top_n"]
 
-UNLIMITED = 2**63 - 1
-
 # Up to this many patterns are written into the plan, where each is compiled once per task.
 MAX_INLINE_PATTERNS = 256
 
+_UNLIMITED = 2**63 - 1
 _FIRST_YEAR, _LAST_YEAR = 0, 9999
 
 
@@ -39,7 +40,7 @@ def normalized(searches: DataFrame) -> DataFrame:
             "year_from": F.greatest("year_from", F.lit(_FIRST_YEAR)),
             "year_to": F.least("year_to", F.lit(_LAST_YEAR)),
             "genres": F.coalesce("genres", F.lit("")),
-            "top_n": F.greatest(F.coalesce("top_n", F.lit(UNLIMITED)), F.lit(0)),
+            "top_n": F.greatest(F.coalesce("top_n", F.lit(_UNLIMITED)), F.lit(0)),
         }
     )
 
@@ -49,60 +50,65 @@ def is_invalid() -> Column:
     return F.col("pattern").isNull()
 
 
-def searchable(catalog: DataFrame) -> DataFrame:
-    """The catalog with each movie's rows gathered, so that a pattern meets each title once."""
-    return (
-        catalog.groupBy("movie_id", "title", "year", "rating")
-        .agg(F.collect_list(F.struct("genre", "genre_key")).alias("entries"))
-        .withColumn("title_key", fold("title"))
-    )
+class SearchableCatalog:
+    """Catalog rows, gathered by movie so that a pattern meets each title once."""
+
+    def __init__(self, catalog: DataFrame, max_inline: int = MAX_INLINE_PATTERNS):
+        self._max_inline = max_inline
+        self._movies = checkpointed(
+            catalog.groupBy("movie_id", "title", "year", "rating")
+            .agg(F.collect_list(F.struct("genre", "genre_key")).alias("entries"))
+            .withColumn("title_key", fold("title"))
+        )
+        keys = self._movies.select(F.explode("entries.genre_key").alias("key"))
+        self._genre_keys = checkpointed(keys.select(F.collect_set("key")))
+
+    def blocks(self, searches: DataFrame) -> DataFrame:
+        """One row per normalized search and block, with its ``genre_key`` and ``block_no``."""
+        wants_all = F.col("genres") == ""
+        names = F.when(wants_all, self._genre_keys.scalar()).otherwise(genre_tokens("genres"))
+        blocks = searches.withColumn("names", F.sort_array(names)).select(
+            *searches.columns, F.posexplode("names").alias("block_no", "name")
+        )
+        key = F.when(wants_all, F.col("name")).otherwise(fold("name"))
+        return blocks.withColumn("genre_key", key).drop("name")
+
+    def matches(self, searches: DataFrame) -> DataFrame:
+        """The catalog rows, once for each ``pattern`` of the normalized searches that they match.
+
+        Patterns recur, so there are usually few and one scan tests them all. If there are many,
+        each is instead joined to the genres that its searches ask for.
+        """
+        valid = searches.where(~is_invalid())
+        distinct = valid.select("pattern").distinct()
+        patterns = sorted(row.pattern for row in distinct.take(self._max_inline + 1))
+        if len(patterns) <= self._max_inline:
+            tests = [F.when(F.col("title").rlike(pattern), pattern) for pattern in patterns]
+            outcomes = self._movies.withColumn("outcomes", F.array(*tests).cast("array<string>"))
+            matched = outcomes.withColumn("pattern", F.explode(F.array_compact("outcomes")))
+            return matched.select("*", F.inline("entries")).drop("outcomes", "entries")
+        rows = self._movies.select("*", F.inline("entries")).drop("entries")
+        shelves = self.blocks(valid).select(*SHELF).distinct()
+        return lookup_join(rows, shelves, ["genre_key"]).where(F.rlike("title", "pattern"))
 
 
 def match_order() -> list[Column | str]:
-    """Rank order for the rows of ``pattern_matches``."""
+    """Rank order for the rows of ``SearchableCatalog.matches``."""
     return [F.desc("rating"), F.desc("year"), "title_key", "movie_id", "genre"]
 
 
-def pattern_matches(
-    movies: DataFrame, searches: DataFrame, max_inline: int = MAX_INLINE_PATTERNS
-) -> DataFrame:
-    """The catalog rows of ``searchable`` movies, once for each search ``pattern`` that they match.
-
-    Patterns recur, so there are usually few and one scan tests them all. If there are many, each is
-    instead joined to the genres that its searches ask for.
-    """
-    valid = searches.where(~is_invalid())
-    patterns = [row.pattern for row in valid.select("pattern").distinct().take(max_inline + 1)]
-    if len(patterns) <= max_inline:
-        tests = [F.when(F.col("title").rlike(pattern), pattern) for pattern in sorted(patterns)]
-        outcomes = movies.withColumn("outcomes", F.array(*tests).cast("array<string>"))
-        matched = outcomes.withColumn("pattern", F.explode(F.array_compact("outcomes")))
-        return matched.select("*", F.inline("entries")).drop("outcomes", "entries")
-    rows = movies.select("*", F.inline("entries")).drop("entries")
-    shelves = search_blocks(valid, movies).select(*SHELF).distinct()
-    return lookup_join(rows, shelves, ["genre_key"]).where(F.rlike("title", "pattern"))
-
-
-def search_blocks(searches: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row per search and block, with the block's ``genre_key`` and position ``block_no``."""
-    catalog_keys = movies.select(F.explode("entries.genre_key").alias("key"))
-    every_genre = catalog_keys.select(F.collect_set("key")).scalar()
-    names = F.when(F.col("genres") == "", every_genre).otherwise(genre_tokens("genres"))
-    blocks = searches.withColumn("names", F.sort_array(names)).select(
-        *searches.columns, F.posexplode("names").alias("block_no", "name")
-    )
-    key = F.when(F.col("genres") == "", F.col("name")).otherwise(fold("name"))
-    return blocks.withColumn("genre_key", key).drop("name")
+def year_summaries(matches: DataFrame, summary: Column) -> DataFrame:
+    """The aggregate ``summary`` of each shelf's matches of each year, as ``value``."""
+    return matches.groupBy(*SHELF_YEAR).agg(summary.alias("value"))
 
 
-def with_years(blocks: DataFrame, matches: DataFrame, summary: Column) -> DataFrame:
-    """Give each block ``years``: a (year, value) for each year in its range that has matches.
+def with_years(blocks: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Give each block ``years``: the (year, value) of the ``year_summaries`` within its range.
 
-    ``value`` is the aggregate ``summary`` of that year's matches. Years have four digits, which
-    bounds the list. Blocks without a match are dropped.
+    Years have four digits, which bounds the list. Blocks without a match are dropped.
     """
-    per_year = matches.groupBy(*SHELF, "year").agg(summary.alias("value"))
-    shelves = per_year.groupBy(*SHELF).agg(F.collect_list(F.struct("year", "value")).alias("years"))
+    years = F.collect_list(F.struct("year", "value")).alias("years")
+    shelves = summaries.groupBy(*SHELF).agg(years)
     bounds = F.col("year_from"), F.col("year_to")
     in_range = F.filter("years", lambda entry: entry["year"].between(*bounds))
     found = lookup_join(blocks, shelves, SHELF).withColumn("years", in_range)
@@ -112,7 +118,7 @@ def with_years(blocks: DataFrame, matches: DataFrame, summary: Column) -> DataFr
 def with_match_counts(blocks: DataFrame, matches: DataFrame) -> DataFrame:
     """Give each block with a match its ``n_matches`` and the ``years`` that these are from."""
     total = F.aggregate("years.value", F.lit(0).cast("long"), lambda so_far, n: so_far + n)
-    counted = with_years(blocks, matches, F.count("*"))
+    counted = with_years(blocks, year_summaries(matches, F.count("*")))
     return counted.withColumns({"n_matches": total, "years": F.col("years.year")})
 
 
@@ -128,9 +134,8 @@ def leading_matches(blocks: DataFrame, matches: DataFrame) -> DataFrame:
         )
     )
     deepest = filters.agg(F.max("depth")).first()[0] or 0
-    shelf_year = [*SHELF, "year"]
-    year_leaders = top_n(matches, shelf_year, match_order(), deepest)
+    year_leaders = top_n(matches, SHELF_YEAR, match_order(), deepest)
     wanted = filters.withColumn("year", F.explode("years")).drop("years")
     within_depth = F.col("place") <= F.col("depth")
-    candidates = lookup_join(year_leaders, wanted, shelf_year).where(within_depth).drop("place")
+    candidates = lookup_join(year_leaders, wanted, SHELF_YEAR).where(within_depth).drop("place")
     return top_n(candidates, BLOCK_FILTER, match_order(), deepest).where(within_depth).drop("depth")

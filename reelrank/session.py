@@ -7,19 +7,22 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.reelrank.broadcastBytes"
 ROWS_PER_TASK = "spark.reelrank.rowsPerTask"
+BACKLOG_BATCHES = "spark.reelrank.backlogBatches"
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Sizes and the checkpoint folder are left to the cluster."""
-    builder = SparkSession.builder.appName("reelrank").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("reelrank")
+    builder = builder.config(map=_SESSION_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -39,6 +42,11 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is broadcast instead of shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
@@ -49,6 +57,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def backlog_batches(spark: SparkSession) -> int:
+    """Into how many batches a stream cuts a whole table, so that a failure repeats only one."""
+    return int(spark.conf.get(BACKLOG_BATCHES, "3"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width if it sets one, else one partition per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

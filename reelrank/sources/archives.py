@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.ordered import numbered
-from reelrank.operators.skew import lookup_join
+from reelrank.operators.skew import broadcast_if_small
 from reelrank.session import shuffle_partitions
 from reelrank.sources.csv_files import QUOTED_TEXT
-from reelrank.workspace import qualified
+from reelrank.sources.paths import qualified
 
 MOVIES_MEMBER = "movies.csv"
 RATINGS_MEMBER = "ratings.csv"
@@ -62,7 +62,8 @@ def read_zip_files(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.format("binaryFile")
     files = reader.options(pathGlobFilter="*.zip", recursiveFileLookup=True).load(path)
     ids = numbered(files.select("path"), ["path"], "archive_id")
-    return lookup_join(files.select("path", F.col("content").alias("zip_bytes")), ids, ["path"])
+    contents = files.select("path", F.col("content").alias("zip_bytes"))
+    return contents.join(broadcast_if_small(ids), "path")
 
 
 def member_records(archives: DataFrame, member_folder: str = MEMBER_FOLDER) -> DataFrame:

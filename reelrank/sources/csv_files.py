@@ -1,20 +1,25 @@
 """Movie and rating CSV files.
 
+A file's first line is a header, whatever it says. Every other line is one record, whose fields are
+bound by position. A field that starts with a double quote runs to its closing quote, with inner
+quotes doubled; other quotes and all backslashes are plain text.
+
 Spark's CSV reader skips empty lines, forgives broken quotes and does not say where a record stood.
 A load that must name its first bad line, and keep the first record of an id, needs all three. So
 files are scanned as splittable text, and each line is checked and then bound to its schema with
 ``from_csv``.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reelrank.operators.skew import lookup_join
+from reelrank.operators.skew import broadcast_if_small
 from reelrank.session import rows_per_task
-from reelrank.workspace import stored
+from reelrank.workspace import checkpointed, stored
 
 # A field is quoted, with inner quotes doubled, or it starts with another character, or is empty.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -22,10 +27,8 @@ _FIELD = rf'(?:"{QUOTED_TEXT}"|[^",][^,]*+|)'
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # The fields that must be numbers: what they may look like, and their type.
-_NUMBERS = {
-    "movie_id": (r"\A *[0-9]{1,18} *\z", "bigint"),
-    "rating": (r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z", "double"),
-}
+_NUMBER_SHAPES = {"movie_id": " *[0-9]{1,18} *", "rating": r" *[+-]?[0-9]+(?:\.[0-9]+)? *"}
+_NUMBER_TYPES = {"movie_id": "bigint", "rating": "double"}
 
 _PIECE_PATH = r"/file=([^/]*)/from_line=(-?[0-9]+)/[^/]+\z"
 
@@ -38,44 +41,51 @@ class Layout:
     fields: tuple[str, ...]
     loaded: tuple[str, ...]
 
+    def fault(self, text: Column) -> Column:
+        """Null for a good record, which takes one pattern to recognise.
+
+        Otherwise ``quote``, ``field_count`` or the name of the first field that should be a number
+        and is not.
+        """
+        numbers = [name for name in self.fields if name in _NUMBER_SHAPES]
+        fault = F.when(~text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "quote")
+        fault = fault.when(~text.rlike(self._pattern([])), "field_count")
+        for name in numbers:
+            fault = fault.when(~text.rlike(self._pattern([name])), name)
+        return F.when(~text.rlike(self._pattern(numbers)), fault)
+
+    def split(self, text: Column) -> Column:
+        """A good record as a struct of its unquoted fields."""
+        return F.from_csv(text, ", ".join(f"`{name}` STRING" for name in self.fields), _DIALECT)
+
+    def values(self, fields: Column) -> list[Column]:
+        """The loaded fields of a ``split`` record, typed. An empty text is ``''``, not null."""
+        texts = {name: F.coalesce(fields[name], F.lit("")) for name in self.loaded}
+        return [
+            text.try_cast(_NUMBER_TYPES.get(name, "string")).alias(name)
+            for name, text in texts.items()
+        ]
+
+    def _pattern(self, numbers: Collection[str]) -> str:
+        """The pattern of a record with all its fields, of which ``numbers`` are numbers."""
+        shapes = [_NUMBER_SHAPES[name] if name in numbers else None for name in self.fields]
+        fields = [f'(?:{shape}|"{shape}")' if shape else _FIELD for shape in shapes]
+        return r"\A" + ",".join(fields) + r"\z"
+
 
 MOVIE_FILES = Layout("movies", ("movie_id", "title", "genres"), ("movie_id", "title", "genres"))
 RATING_FILES = Layout("ratings", ("user", "movie_id", "rating", "time"), ("movie_id", "rating"))
 
 
 def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add the layout's typed columns and ``reason`` to rows that hold a ``line_text``.
+    """Add the layout's typed columns to rows that hold a ``line_text``.
 
-    ``reason`` is null for a good record. Otherwise it is ``quote``, ``field_count`` or the name of
-    the first field that should be a number and is not.
+    ``reason`` is added too: null for a good record, and otherwise what is wrong with it.
     """
     text = F.col("line_text")
-    well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    complete = text.rlike(r"\A" + ",".join([_FIELD] * len(layout.fields)) + r"\z")
-    schema = ", ".join(f"`{name}` STRING" for name in layout.fields)
-    bound = lines.withColumn("_fields", F.when(complete, F.from_csv(text, schema, _DIALECT)))
-
-    fields = F.col("_fields")
-    reason = F.when(fields.isNull(), F.when(well_formed, "field_count").otherwise("quote"))
-    columns = {}
-    for name in layout.loaded:
-        value = F.coalesce(fields[name], F.lit(""))
-        if name in _NUMBERS:
-            shape, kind = _NUMBERS[name]
-            reason = reason.when(~value.rlike(shape), name)
-            value = value.try_cast(kind)
-        columns[name] = value
-    return bound.withColumns({**columns, "reason": reason}).drop("_fields")
-
-
-def without_headers(lines: DataFrame) -> DataFrame:
-    """Drop each file's first line, whatever it says."""
-    return lines.where(F.col("line_no") != 1)
-
-
-def read_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Every record of the CSV files under ``path``, as ``locate_records`` returns them."""
-    return locate_records(scan_lines(spark.read, path), layout)
+    checked = lines.withColumn("reason", layout.fault(text))
+    split = checked.withColumn("_fields", F.when(F.col("reason").isNull(), layout.split(text)))
+    return split.select(*checked.columns, *layout.values(F.col("_fields")))
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -98,8 +108,12 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 def locate_records(lines: DataFrame, layout: Layout) -> DataFrame:
     """Parse the result of ``scan_lines`` and give each record its file name and line number.
 
-    The text is parsed once, and only bad records keep their ``line_text``. Line numbers come from
-    the sizes of a file's earlier splits, so a large file is never gathered in one task.
+    The text is read and parsed once, into a narrow table in which only bad records keep their
+    ``line_text``. Line numbers come from the sizes of a file's earlier splits, so a large file is
+    never gathered in one task.
+
+    Returns:
+        (file_name, line_no, the layout's loaded columns, reason, line_text), without headers.
     """
     parsed = parse_records(lines.withColumn("position", F.monotonically_increasing_id()), layout)
     bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
@@ -108,23 +122,24 @@ def locate_records(lines: DataFrame, layout: Layout) -> DataFrame:
     lines_so_far = F.sum("size").over(Window.partitionBy("path").orderBy("split"))
     first_line = F.coalesce(F.regexp_extract("path", _PIECE_PATH, 2).try_cast("bigint"), F.lit(1))
     shift = first_line + lines_so_far - F.col("size") - F.col("start")
-    splits = (
+    splits = checkpointed(
         records.groupBy("path", "split")
         .agg(F.min("position").alias("start"), F.count("*").alias("size"))
         .select("path", "split", _file_name(F.col("path")).alias("file_name"), shift.alias("shift"))
     )
-    line_no = (F.col("position") + F.col("shift")).alias("line_no")
-    located = lookup_join(records, splits, ["path", "split"])
-    return without_headers(
-        located.select("file_name", line_no, *layout.loaded, "reason", "line_text")
+    line_no = F.col("position") + F.col("shift")
+    return (
+        records.join(broadcast_if_small(splits), ["path", "split"])
+        .where(line_no != 1)
+        .select("file_name", line_no.alias("line_no"), *layout.loaded, "reason", "line_text")
     )
 
 
-def write_delivered_files(lines: DataFrame, folder: str) -> None:
-    """Add the files held in a table of (file_name, line_no, line_text) to a landing folder.
+def file_writer(lines: DataFrame) -> DataFrameWriter:
+    """A writer that turns a table of (file_name, line_no, line_text) back into files.
 
     A file is written in pieces, ``file=<name>/from_line=<n>/``, so that many tasks can share a
-    large one. The readers of this module treat the pieces as the one file they came from.
+    large one. ``locate_records`` treats the pieces as the one file they came from.
     """
     piece = F.floor((F.col("line_no") - 1) / rows_per_task(lines.sparkSession))
     pieces = lines.select(
@@ -134,8 +149,8 @@ def write_delivered_files(lines: DataFrame, folder: str) -> None:
         "line_text",
     )
     ordered = pieces.sortWithinPartitions("file", "from_line", "line_no").drop("line_no")
-    writer = ordered.write.mode("append").partitionBy("file", "from_line")
-    writer.option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
+    writer = ordered.write.format("text").partitionBy("file", "from_line")
+    return writer.options(lineSep="\r\n", maxRecordsPerFile=0)
 
 
 def _file_name(path: Column) -> Column:

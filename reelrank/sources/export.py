@@ -1,6 +1,6 @@
 """Search results as CSV text, in order, in as many files as their size calls for."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.ordered import Order, numbered
@@ -9,6 +9,7 @@ from reelrank.sources.tables import FolderTable
 
 HEADER = "genre,title,year,rating"
 
+# Keeps every file small enough to be read back in one piece.
 _RECORDS_PER_FILE = 100_000
 # A title may hold a line break, so a record is recognised by its fields and not by its line end.
 _RECORD = rf'(?s)\G({HEADER}|.*?,"{QUOTED_TEXT}",[0-9]+,[^,\n]+)\n'
@@ -20,11 +21,6 @@ def csv_line() -> Column:
     return F.format_string('%s,"%s",%d,%.1f', "genre", title, "year", "rating")
 
 
-class _TextFiles(FolderTable):
-    def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
-        return rows.write.format("text").option("maxRecordsPerFile", _RECORDS_PER_FILE)
-
-
 class CsvExport:
     """UTF-8 files that, read in name order, give one header and then the records in order.
 
@@ -33,7 +29,7 @@ class CsvExport:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._files = _TextFiles(spark, path)
+        self._files = FolderTable(spark, path)
 
     @property
     def folder(self) -> str:
@@ -45,7 +41,9 @@ class CsvExport:
         header = self.spark.range(1, numPartitions=1).select(F.lit(HEADER).alias("line"))
         records = results.withColumns({"line": csv_line(), "is_record": F.lit(True)})
         lines = header.unionByName(records, allowMissingColumns=True)
-        self._files.replace(lines.orderBy(F.asc_nulls_first("is_record"), *order).select("line"))
+        lines = lines.orderBy(F.asc_nulls_first("is_record"), *order).select("line")
+        writer = lines.write.format("text").option("maxRecordsPerFile", _RECORDS_PER_FILE)
+        self._files.replace_files(writer)
 
     def read(self) -> DataFrame:
         """The header and the records of the current export as (row_no, line)."""

@@ -1,4 +1,7 @@
-"""The raw input tables. A data folder holds each as ``<name>.parquet``."""
+"""The raw input tables. A data folder holds each as ``<name>.parquet``, a file or a folder.
+
+Nothing is assumed of their values, except what the comments below say.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,22 +9,34 @@ _LINES = "file_name STRING, line_no BIGINT, line_text STRING"
 _SEARCH = "top_n INT, title_regex STRING, year_from INT, year_to INT, genres STRING"
 
 SCHEMAS = {
+    # The uncleaned records of a movies file. line_no, their position in it, is unique.
     "movies": "line_no BIGINT, movie_id BIGINT, title STRING, genres STRING",
+    # Every vote received, re-sent and revised ones included. received_at is never null.
     "ratings": (
         "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, received_at TIMESTAMP"
     ),
+    # Later inserts, updates and deletes of movie records. Rows with one change_id are copies.
     "movie_changes": (
         "change_id BIGINT, movie_id BIGINT, change_type STRING, title STRING, genres STRING, "
         "changed_at TIMESTAMP, received_at TIMESTAMP"
     ),
+    # Delivered CSV files, one row per line. Line 1 is the header.
     "movie_lines": _LINES,
     "rating_lines": _LINES,
+    # Downloaded zip files that together hold one data set. archive_id is unique.
     "dataset_archives": "archive_id BIGINT, fetched_at TIMESTAMP, zip_bytes BINARY",
+    # The searches that users asked for. Rows with one request_id are copies.
     "search_log": f"request_id BIGINT, requested_at TIMESTAMP, {_SEARCH}",
+    # Standing searches. search_id is unique.
     "saved_searches": f"search_id BIGINT, {_SEARCH}",
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where a data folder holds an input table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))

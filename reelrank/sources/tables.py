@@ -8,6 +8,8 @@ so it is recorded in the same step as the data, and a write whose label is alrea
 Nothing is ever deleted here, and a table has one writer at a time.
 """
 
+import functools
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -15,14 +17,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from reelrank.operators.keyed import last_per_key
 from reelrank.operators.skew import broadcast_if_small
+from reelrank.sources.paths import matching_paths
 
+log = logging.getLogger(__name__)
+
+# What a write does to those before it: it replaces them, adds to them, or overrides some keys.
 _FULL = "full"
 _ADDED = "added"
-_VERSION = "_version"
+_CHANGED = "changed"
+
+_REMOVED = "_removed"
 
 
 class Version(NamedTuple):
@@ -44,19 +51,35 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        return self._scan(self.live_versions(), self._schema)
+        versions = self.live_versions()
+        if any(version.kind == _CHANGED for version in versions):
+            raise ValueError(f"{self.path} has upserts and must be read as a KeyedTable")
+        return self._scan(versions, self._schema)
 
     def written_as(self, label: str) -> DataFrame:
-        """What the write with this label wrote."""
+        """What the write with this label wrote, even if it has been replaced since."""
         return self._scan([each for each in self.versions() if each.label == label], self._schema)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
-        self._write(rows, _ADDED, label)
+        self._commit(self._conformed(rows).write.format("parquet"), _ADDED, label)
+
+    def insert_missing(self, rows: DataFrame, key: str) -> None:
+        """Append those of ``rows``, one per key, whose key is not there. Nothing is updated."""
+        self.append(rows.join(self.read().select(key), key, "left_anti"))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content. They may be computed from this same table."""
-        self._write(rows, _FULL, label)
+        self.replace_files(self._conformed(rows).write.format("parquet"), label)
+
+    def replace_files(self, writer: DataFrameWriter, label: str = "") -> str:
+        """Make what ``writer`` writes, in any format, the whole content, and return its folder."""
+        return self._commit(writer, _FULL, label)
+
+    def compact(self) -> None:
+        """Rewrite the content as one version, which any Parquet reader can then read as it is."""
+        if [version.kind for version in self.live_versions()] != [_FULL]:
+            self.replace(self.read())
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -64,11 +87,9 @@ class FolderTable:
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/[0-9]*-*-*-*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
         versions = []
-        for marker in file_system.globStatus(markers) or []:
-            name = marker.getPath().getParent().getName()
+        for marker in matching_paths(self.spark, f"{self.path}/[0-9]*-*-*-*/_SUCCESS"):
+            name = marker.split("/")[-2]
             number, kind, _attempt, label = name.split("-", 3)
             versions.append(Version(int(number), kind, label, f"{self.path}/{name}"))
         return sorted(versions)
@@ -79,20 +100,23 @@ class FolderTable:
         start = max((at for at, version in enumerate(versions) if version.kind == _FULL), default=0)
         return versions[start:]
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        self._schema = self._schema or rows.schema
+        return rows.select(*self._schema.names)
+
+    def _commit(self, writer: DataFrameWriter, kind: str, label: str) -> str:
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
         versions = self.versions()
-        if label and any(version.label == label for version in versions):
-            return
+        for version in versions:
+            if label and version.label == label:
+                log.info("skipping a write that has finished before: %s", version.path)
+                return version.path
         number = versions[-1].number + 1 if versions else 1
-        self._schema = self._schema or rows.schema
-        writer = self._writer(rows.select(*self._schema.names), number)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}")
-
-    def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+        log.info("wrote %s", folder)
+        return folder
 
     def _scan(self, versions: Sequence[Version], schema: StructType | None) -> DataFrame:
         if versions:
@@ -100,59 +124,69 @@ class FolderTable:
             return reader.parquet(*[version.path for version in versions])
         if schema is None:
             raise FileNotFoundError(f"no finished write in {self.path}")
+        # The optimizer knows this to be empty, and drops joins and unions with it.
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
 
 class KeyedTable(FolderTable):
-    """A table with one row per key, in which an upsert writes only the rows that change.
+    """A table in which the rows of some keys can be replaced without rewriting the others.
 
-    Reading takes each key's newest row. To keep that cheap, every ``merge_every``-th upsert
-    writes the merged table in full.
+    Reading leaves out the rows whose key a later upsert names. Those keys are usually few, and the
+    bulk of the table is then not shuffled. To keep it so, the table is compacted whenever it has
+    more than ``max_versions`` live writes. Keys must not be null.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        max_versions: int = 16,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self.merge_every = merge_every
+        self.max_versions = max_versions
 
-    def read(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``only``.
 
-        ``only`` holds wanted values of some key columns, and ``where`` is a condition on key
-        columns. Both apply before the versions of a row are compared.
+        ``only`` holds some or all of the key columns. It is read repeatedly, so it should be
+        checkpointed.
         """
+        return self.read_by_write(only).drop("write_no")
+
+    def read_by_write(self, only: DataFrame | None = None) -> DataFrame:
+        """``read``, with ``write_no``: which of the live writes, from 1, brought each row."""
         versions = self.live_versions()
-        rows = self._scan(versions, StructType([*self._schema, StructField(_VERSION, LongType())]))
-        if where is not None:
-            rows = rows.where(where)
+        rows = self._scan_by_write(versions)
         if only is not None and versions:
             rows = rows.join(broadcast_if_small(only), only.columns, "left_semi")
-        if len(versions) > 1:
-            rows = last_per_key(rows, self.key, [_VERSION])
-        return rows.select(*self._schema.names)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert or replace rows, at most one for each key."""
-        if len(self.live_versions()) < self.merge_every:
-            self.append(rows, label)
-        else:
-            untouched = self.read().join(rows, self.key, "left_anti")
-            self.replace(untouched.unionByName(rows.select(*untouched.columns)), label)
-
-    def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
-        return super()._writer(rows.withColumn(_VERSION, F.lit(number).cast("long")), number)
 
-
-def insert_missing(table: FolderTable, rows: DataFrame, key: str = "movie_id") -> None:
-    """Append those of ``rows``, one per key, whose key is not in the table. Nothing is updated."""
-    table.append(rows.join(table.read().select(key), key, "left_anti"))
-
-
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the table at ``path`` and return them as stored."""
-    table = FolderTable(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()
+        write_no = F.col("write_no")
+        upserts = [no for no, each in enumerate(versions, start=1) if each.kind == _CHANGED]
+        if overriding := [no for no in upserts if no > 1]:
+            named = rows.where(write_no.isin(overriding))
+            newest = named.groupBy(*self.key).agg(F.max(write_no).alias("_newest"))
+            rows = rows.join(newest, self.key, "left")
+            rows = rows.where(write_no >= F.coalesce("_newest", F.lit(0)))
+        if upserts:
+            rows = rows.where(~F.col(_REMOVED).eqNullSafe(True))
+        return rows.select(*self._schema.names, write_no)
+
+    def upsert(self, rows: DataFrame, label: str = "", removed: Column | bool = False) -> None:
+        """Give every key in ``rows`` those rows in place of the ones it had.
+
+        A row for which ``removed`` holds only names its key, so a key with no other row leaves.
+        """
+        marked = rows.select(*self._schema.names, F.lit(removed).alias(_REMOVED))
+        self._commit(marked.write.format("parquet"), _CHANGED, label)
+        if len(self.live_versions()) > self.max_versions:
+            self.compact()
+
+    def _scan_by_write(self, versions: Sequence[Version]) -> DataFrame:
+        schema = StructType([*self._schema, StructField(_REMOVED, BooleanType())])
+        scans = [self._scan([version], schema) for version in versions] or [self._scan([], schema)]
+        marked = [rows.withColumn("write_no", F.lit(no)) for no, rows in enumerate(scans, start=1)]
+        return functools.reduce(DataFrame.union, marked)

@@ -1,61 +1,106 @@
-"""The staging and serving tables of one catalog, which SQL users can also find by name."""
+"""The folder in which the jobs keep their tables, so that each can build on what others wrote.
+
+::
+
+    staging/movies          one record per movie
+    staging/mean_ratings    one stored mean per movie
+    serving/catalog         one row per rated movie and genre; this is what a search reads
+    quarantine/<name>       input that a job had to leave out
+    reports/<name>, models/<name>, streams/<name>, exports/<name>
+"""
+
+import hashlib
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.errors import RejectedRowsError
+from reelrank.sources.paths import qualified
 from reelrank.sources.schemas import SERVING, STAGED_MEANS, STAGED_MOVIES
-from reelrank.sources.tables import FolderTable
-from reelrank.workspace import qualified
+from reelrank.sources.tables import FolderTable, KeyedTable
+from reelrank.workspace import new_folder
 
+log = logging.getLogger(__name__)
 
-class NamedTable(FolderTable):
-    """A folder table whose current version is also an external table in Spark's catalog.
 
-    The folder is the truth, so the table can be read in a later session even without a metastore.
+class Warehouse:
+    """The tables under ``folder``, or under a new folder in the application's shared one.
+
+    ``name`` begins the names of the databases that ``register`` creates. By default it is derived
+    from the folder, so that several warehouses can share one Spark catalog.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str, table: str, schema: str):
-        super().__init__(spark, f"{folder}/{table}", schema)
-        self.name = f"{database}.{table}"
-        self._database, self._database_folder, self._columns = database, folder, schema
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Write the new content, and only then recreate the named table over it."""
-        super().replace(rows, label)
-        self.register()
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """A named table has one location, so adding rows writes it anew."""
-        self.replace(self.read().unionByName(rows), label)
-
-    def register(self) -> None:
-        """Create the database if it is absent, and drop and create the table in it."""
-        for statement in (
-            f"CREATE DATABASE IF NOT EXISTS {self._database} "
-            f"LOCATION {_literal(self._database_folder)}",
-            f"DROP TABLE IF EXISTS {self.name}",
-            f"CREATE TABLE {self.name} ({self._columns}) USING parquet "
-            f"LOCATION {_literal(self.versions()[-1].path)}",
-        ):
-            self.spark.sql(statement)
+    def __init__(self, spark: SparkSession, folder: str | None = None, name: str | None = None):
+        self.spark = spark
+        self.folder = qualified(spark, folder or new_folder(spark, "warehouse"))
+        self.name = name or f"reelrank_{hashlib.sha256(self.folder.encode()).hexdigest()[:10]}"
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"not a plain database name: {name!r}")
+        self.movies = self.keyed_table("staging/movies", STAGED_MOVIES, ["movie_id"])
+        self.means = self.keyed_table("staging/mean_ratings", STAGED_MEANS, ["movie_id"])
+        self.catalog = self.keyed_table("serving/catalog", SERVING, ["movie_id"])
 
+    def path(self, name: str) -> str:
+        """The location of a table or folder of this warehouse."""
+        return f"{self.folder}/{name}"
 
-class Warehouse:
-    """The databases ``<name>_staging`` and ``<name>_serving``, with their files in ``folder``."""
+    def table(self, name: str, schema: str | None = None) -> FolderTable:
+        """A table that is replaced or appended to."""
+        return FolderTable(self.spark, self.path(name), schema)
 
-    def __init__(self, spark: SparkSession, folder: str, name: str = "reelrank"):
-        if not (name.isascii() and name.isidentifier()):
-            raise ValueError(f"not a plain database name: {name!r}")
-        self.spark = spark
-        self.folder = qualified(spark, folder)
-        staging = (spark, f"{self.folder}/staging", f"{name}_staging")
-        serving = (spark, f"{self.folder}/serving", f"{name}_serving")
-        self.movies = NamedTable(*staging, "movies", STAGED_MOVIES)
-        self.means = NamedTable(*staging, "mean_ratings", STAGED_MEANS)
-        self.catalog = NamedTable(*serving, "catalog", SERVING)
-
-    def quarantine(self, name: str) -> FolderTable:
-        """A table for input that a rebuild had to leave out."""
-        return FolderTable(self.spark, f"{self.folder}/{name}")
+    def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        """A table that also takes upserts."""
+        return KeyedTable(self.spark, self.path(name), schema, key)
+
+    def built_catalog(self) -> DataFrame:
+        """The serving table. If there is none, which a mistyped folder can cause, this fails."""
+        if not self.catalog.versions():
+            raise FileNotFoundError(f"no catalog has been built in {self.folder}")
+        return self.catalog.read()
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of a table and return them as stored."""
+        table = self.table(name)
+        table.replace(rows)
+        return table.read()
+
+    def set_aside(self, name: str, rejected: DataFrame, strict: bool = False) -> DataFrame:
+        """Write rejected rows to ``quarantine/<name>`` and return them as stored.
+
+        If ``strict``, nothing is written, and a rejected row raises ``RejectedRowsError``.
+        """
+        if strict:
+            if example := rejected.take(1):
+                raise RejectedRowsError(f"strict load stopped at {name}: {example[0].asDict()}")
+            return rejected.limit(0)
+        rejected = self.publish(f"quarantine/{name}", rejected)
+        if not rejected.isEmpty():
+            log.warning("some input was left out; see %s", self.path(f"quarantine/{name}"))
+        return rejected
+
+    def register(self) -> dict[str, str]:
+        """Let SQL users find the staging and serving tables, as they are now, in Spark's catalog.
+
+        The databases ``<name>_staging`` and ``<name>_serving`` are created if they are absent, and
+        their three external tables are recreated. The folders stay the truth, so a warehouse also
+        works without a metastore. Returns each table's full name under its short one.
+        """
+        names = {}
+        for table, columns in (
+            (self.movies, STAGED_MOVIES),
+            (self.means, STAGED_MEANS),
+            (self.catalog, SERVING),
+        ):
+            table.compact()
+            layer, short_name = table.path.split("/")[-2:]
+            database = f"{self.name}_{layer}"
+            name = names[short_name] = f"{database}.{short_name}"
+            folder, files = _literal(self.path(layer)), _literal(table.versions()[-1].path)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {folder}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {files}")
+        return names
 
 
 def _literal(text: str) -> str:

@@ -1 +1,6 @@
-"""Structured Streaming jobs. Each can be stopped and restarted without losing or doubling input."""
+"""Structured Streaming jobs. Each can be stopped and restarted without losing or doubling input.
+
+A job function processes the input files that its last run in the same ``output_dir`` has not seen,
+and returns the result so far. Given ``every``, it keeps watching for files instead. For another
+source, such as a message queue, pass a streaming DataFrame to ``start`` of the job's class.
+"""

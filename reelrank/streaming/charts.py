@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.dates import utc_day
+from reelrank.functions.dates import utc_day, utc_week
 from reelrank.operators.ordered import top_n
-from reelrank.operators.skew import lookup_join
-from reelrank.plans.catalog import (
-    fits_serving,
-    genre_rows,
-    listable_movies,
-    per_genre,
-    rank_order,
-)
+from reelrank.operators.skew import Lookup
+from reelrank.plans.catalog import fits_serving, genre_rows, listable_movies, per_genre, rank_order
 from reelrank.plans.staging import read_staged_movies
 from reelrank.plans.votes import (
     add_totals,
@@ -20,29 +14,37 @@ from reelrank.plans.votes import (
     is_vote,
     mean_of_totals,
     movie_scores,
-    read_ratings,
     vote_totals,
 )
-from reelrank.reports.rankings import CHART_COLUMNS
 from reelrank.sources.inputs import SCHEMAS
-from reelrank.streaming.runner import Feed, StatefulJob, StreamJob, replay
+from reelrank.sources.warehouse import Warehouse
+from reelrank.streaming.runner import StreamJob
 from reelrank.workspace import checkpointed, stored
 
 _TOTALS = "n_votes BIGINT, rating_sum DOUBLE"
+_LEADERBOARD = (
+    "genre_key STRING, place INT, movie_id BIGINT, title STRING, year SMALLINT, n_votes BIGINT, "
+    "rating FLOAT"
+)
+_CHARTS = "window_start DATE, place INT, movie_id BIGINT, n_votes BIGINT, mean_rating DOUBLE"
+_DAYS = f"genre_key STRING, day DATE, {_TOTALS}, n_late BIGINT"
 
 
-class GenreLeaderboard(StatefulJob):
-    """Each genre's top ``n`` by the votes so far, published whole after every batch.
+class GenreLeaderboard(StreamJob):
+    """Each genre's top ``n`` of the staged ``movies`` by the votes so far.
 
     Spark keeps a count and a sum per movie as state. A mean can fall as well as rise, so any movie
     may come back, and the ranking is taken from all totals; old votes are never read again.
     """
 
-    def __init__(self, movies: DataFrame, folder: str | None = None, n: int = 10):
-        super().__init__(movies.sparkSession, folder)
+    name = "genre_leaderboard"
+    keeps_state = True
+
+    def __init__(self, warehouse: Warehouse, movies: DataFrame, n: int = 10):
+        super().__init__(warehouse)
         self.n = n
         self.totals = self.keyed_table("totals", f"movie_id BIGINT, {_TOTALS}", ["movie_id"])
-        self.leaderboard = self.table("leaderboard")
+        self.leaderboard = self.table("leaderboard", _LEADERBOARD)
         self._rows = stored(genre_rows(movies).where(fits_serving()))
 
     def transform(self, ratings: DataFrame) -> DataFrame:
@@ -51,96 +53,84 @@ class GenreLeaderboard(StatefulJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.totals.upsert(batch, label)
         catalog = self._rows.join(movie_scores(self.totals.read()), "movie_id")
-        leaders = top_n(catalog, ["genre_key"], rank_order(), self.n)
-        self.leaderboard.replace(leaders.select(*CHART_COLUMNS, "rating"), label)
+        self.leaderboard.replace(top_n(catalog, ["genre_key"], rank_order(), self.n), label)
 
     def read(self) -> DataFrame:
         return self.leaderboard.read()
 
 
-class MostVotedCharts(StatefulJob):
+class MostVotedCharts(StreamJob):
     """The ``n`` most voted movies of every window of ``weeks`` weeks that starts on a Monday.
 
-    State is kept per calendar week, not per window, so a vote updates one total and not four. A
-    week's state is released once arrival times have moved ``allowed_delay`` beyond its end.
+    Totals are kept per calendar week, not per window, so a vote adds to one total and not four. A
+    batch redraws only the charts that hold one of its weeks, and reads only the weeks of those.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        n: int = 10,
-        weeks: int = 4,
-        allowed_delay: str = "28 days",
-    ):
-        super().__init__(spark, folder)
-        self.n, self.weeks, self.allowed_delay = n, weeks, allowed_delay
-        self.weekly = self.keyed_table(
-            "weekly_totals", f"week DATE, movie_id BIGINT, {_TOTALS}", ["week", "movie_id"]
-        )
-        self.charts = self.keyed_table(
-            "charts",
-            "window_start DATE, "
-            "chart ARRAY<STRUCT<place INT, movie_id BIGINT, n_votes BIGINT, mean_rating DOUBLE>>",
-            ["window_start"],
-        )
+    name = "most_voted"
 
-    def transform(self, ratings: DataFrame) -> DataFrame:
-        # Time is counted from a Thursday, four days before the first Monday.
-        week = F.window("received_at", "7 days", startTime="4 days")
-        totals = vote_totals(ratings.withWatermark("received_at", self.allowed_delay), week, "movie_id")
-        return totals.withColumn("week", utc_day("window.start")).drop("window")
+    def __init__(self, warehouse: Warehouse, n: int = 10, weeks: int = 4):
+        super().__init__(warehouse)
+        self.n = n
+        self.weekly = self.table("weekly_totals", f"monday_no INT, movie_id BIGINT, {_TOTALS}")
+        self.charts = self.keyed_table("charts", _CHARTS, ["window_start"])
+        self._day_offsets = range(0, 7 * weeks, 7)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        first, last = batch.agg(F.min("week"), F.max("week")).first()
-        if first is None:
-            return
-        self.weekly.upsert(batch, label)
-        reach = 7 * (self.weeks - 1)
-        earliest = F.date_sub(F.lit(first), reach)
-        weekly = self.weekly.read(where=F.col("week").between(earliest, F.date_add(F.lit(last), reach)))
-        starts = F.array(*[F.date_sub("week", 7 * back) for back in range(self.weeks)])
-        windows = weekly.withColumn("window_start", F.explode(starts))
-        touched = windows.where(F.col("window_start").between(earliest, F.lit(last)))
-        totals = add_totals(touched, "window_start", "movie_id")
-        leaders = top_n(totals, ["window_start"], [F.desc("n_votes"), "movie_id"], self.n)
-        entry = F.struct("place", "movie_id", "n_votes", mean_of_totals().alias("mean_rating"))
-        self.charts.upsert(leaders.groupBy("window_start").agg(F.collect_list(entry).alias("chart")), label)
+        monday_no = F.unix_date(utc_week("received_at")).alias("monday_no")
+        totals = vote_totals(batch, monday_no, "movie_id")
+        self.weekly.append(totals.sortWithinPartitions("monday_no"), label)
+        mondays = self.weekly.written_as(label).agg(F.collect_set("monday_no")).first()[0]
+        starts = {monday - offset for monday in mondays for offset in self._day_offsets}
+        self.charts.upsert(self._charts(starts), label)
 
     def read(self) -> DataFrame:
-        return self.charts.read().select("window_start", F.inline("chart"))
+        return self.charts.read()
+
+    def _charts(self, starts: set[int]) -> DataFrame:
+        """The charts of the windows that start on these days, counted from 1970."""
+        monday_no, start_no = F.col("monday_no"), F.col("start_no")
+        mondays = {start + offset for start in starts for offset in self._day_offsets}
+        weeks = self.weekly.read().where(monday_no.isin(mondays))
+        each_start = F.explode(F.array(*[monday_no - offset for offset in self._day_offsets]))
+        windows = weeks.withColumn("start_no", each_start).where(start_no.isin(starts))
+        totals = add_totals(windows, start_no, "movie_id")
+        leaders = top_n(totals, ["start_no"], [F.desc("n_votes"), "movie_id"], self.n)
+        return leaders.withColumns(
+            {"window_start": F.date_from_unix_date(start_no), "mean_rating": mean_of_totals()}
+        )
 
 
 class DailyGenreVotes(StreamJob):
-    """Each genre's votes per day of casting. Votes over a week late are counted and kept apart.
+    """The votes per day of casting for each genre of the staged ``movies``.
 
     Lateness is read off each row, not off a watermark, so it does not depend on how batches fall.
-    A batch is summed per movie and day before it meets the genres, which flattens hot movies.
     """
 
-    def __init__(self, movies: DataFrame, folder: str | None = None):
-        super().__init__(movies.sparkSession, folder)
-        self.days = self.keyed_table(
-            "daily_votes", f"genre_key STRING, day DATE, {_TOTALS}, n_late BIGINT", ["genre_key", "day"]
-        )
+    name = "daily_genre_votes"
+
+    def __init__(self, warehouse: Warehouse, movies: DataFrame):
+        super().__init__(warehouse)
+        self.days = self.keyed_table("days", _DAYS, ["genre_key", "day"])
         self.late_votes = self.table("late_votes", SCHEMAS["ratings"])
-        self._genres = stored(listable_movies(movies).select("movie_id", "genre_keys"))
+        self._genres = Lookup(listable_movies(movies).select("movie_id", "genre_keys"))
 
     def transform(self, ratings: DataFrame) -> DataFrame:
         return ratings.where(is_vote() & F.col("rated_at").isNotNull())
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        late = lookup_join(batch.where(is_late()), self._genres.select("movie_id"), ["movie_id"])
-        self.late_votes.append(late, label)
-        by_movie = batch.groupBy("movie_id", utc_day("rated_at").alias("day")).agg(
-            F.count_if(~is_late()).alias("n_votes"),
-            F.sum(F.when(is_late(), 0.0).otherwise(F.col("rating"))).alias("rating_sum"),
-            F.count_if(is_late()).alias("n_late"),
+        votes = self._genres.join(batch, ["movie_id"])
+        self.late_votes.append(votes.where(is_late()), label)
+        entries = per_genre(votes.withColumns({"day": utc_day("rated_at"), "late": is_late()}))
+        key, late = self.days.key, F.col("late")
+        changes = checkpointed(
+            entries.groupBy(*key).agg(
+                F.count_if(~late).alias("n_votes"),
+                F.sum(F.when(late, 0.0).otherwise(F.col("rating"))).alias("rating_sum"),
+                F.count_if(late).alias("n_late"),
+            )
         )
-        key = self.days.key
-        sums = [F.sum(name).alias(name) for name in ("n_votes", "rating_sum", "n_late")]
-        changes = checkpointed(per_genre(by_movie.join(self._genres, "movie_id")).groupBy(*key).agg(*sums))
         held = self.days.read(only=changes.select(*key))
+        sums = [F.sum(name).alias(name) for name in ("n_votes", "rating_sum", "n_late")]
         self.days.upsert(changes.unionByName(held).groupBy(*key).agg(*sums), label)
 
     def read(self) -> DataFrame:
@@ -149,24 +139,48 @@ class DailyGenreVotes(StreamJob):
 
 
 def stream_top_n_per_genre(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    n: int = 10,
 ) -> DataFrame:
-    """Replay the ratings into a live leaderboard of each genre, and return its last state."""
-    job = GenreLeaderboard(read_staged_movies(spark, data_dir), output_dir)
-    return replay(job, Feed(read_ratings(spark, data_dir), "received_at"))
+    """Keep a live leaderboard of each genre, so that new votes count without a rebuild.
+
+    After every batch the leaderboard is published whole, and equals a search of the catalog that
+    the votes so far would give.
+
+    Writes ``leaderboard`` and ``totals`` in ``streams/genre_leaderboard``.
+    Returns (genre_key, place, movie_id, title, year, n_votes, rating).
+    """
+    job = GenreLeaderboard(Warehouse(spark, output_dir), read_staged_movies(spark, data_dir), n)
+    return job.run(data_dir, every)
 
 
 def stream_most_voted_four_weeks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Replay the ratings into weekly charts of the movies most voted on over four weeks."""
-    job = MostVotedCharts(spark, output_dir)
-    return replay(job, Feed(read_ratings(spark, data_dir), "received_at"))
+    """Keep a weekly chart of the ten movies most voted on over a sliding four weeks.
+
+    Windows start every Monday in UTC, and a vote falls in the four that hold its time of arrival.
+    Windows that have not ended yet are listed too.
+
+    Writes ``charts`` and ``weekly_totals`` in ``streams/most_voted``.
+    Returns (window_start, place, movie_id, n_votes, mean_rating).
+    """
+    return MostVotedCharts(Warehouse(spark, output_dir)).run(data_dir, every)
 
 
 def stream_daily_genre_votes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Replay the ratings into daily counts and means per genre."""
-    job = DailyGenreVotes(read_staged_movies(spark, data_dir), output_dir)
-    return replay(job, Feed(read_ratings(spark, data_dir), "received_at"))
+    """Count and average each genre's votes per UTC day of casting, as they arrive.
+
+    A vote that arrives over a week late is counted only in ``n_late`` and kept in a side table, so
+    a day's count and mean stop moving after a week.
+
+    Writes ``days`` and ``late_votes`` in ``streams/daily_genre_votes``.
+    Returns (genre_key, day, n_votes, mean_rating, n_late).
+    """
+    job = DailyGenreVotes(Warehouse(spark, output_dir), read_staged_movies(spark, data_dir))
+    return job.run(data_dir, every)

@@ -26,7 +26,8 @@ GENRE_LEADERBOARD = WITH_CATALOG + best(
 )
 
 DISTINCT_VOTES = f"""{WITH_CATALOG}
-    SELECT DISTINCT user_id, movie_id, rated_at, rating, date_trunc('month', rated_at)::DATE AS month
+    SELECT DISTINCT user_id, movie_id, rated_at, rating,
+           date_trunc('month', rated_at)::DATE AS month
     FROM complete_votes"""
 
 DAILY_GENRE_VOTES = f"""{WITH_CATALOG},
@@ -38,12 +39,14 @@ DAILY_GENRE_VOTES = f"""{WITH_CATALOG},
            avg(vote) FILTER (NOT late) AS mean_rating, count(*) FILTER (late) AS n_late
     FROM timed JOIN entries USING (movie_id) GROUP BY 1, 2"""
 
-FOUR_WEEK_CHARTS = f"""{WITH_CATALOG},
+_WITH_WINDOWS = f"""{WITH_CATALOG},
     windows AS (
         SELECT date_trunc('week', received_at)::DATE - days_back AS window_start, movie_id,
                count(*) AS n_votes, avg(rating) AS mean_rating
-        FROM (SELECT *, unnest([0, 7, 14, 21]) AS days_back FROM votes) GROUP BY 1, 2)
-    """ + best("movie_id, n_votes, mean_rating", "windows", 10, "n_votes DESC, movie_id", "window_start")
+        FROM (SELECT *, unnest([0, 7, 14, 21]) AS days_back FROM votes) GROUP BY 1, 2)"""
+FOUR_WEEK_CHARTS = _WITH_WINDOWS + best(
+    "movie_id, n_votes, mean_rating", "windows", 10, "n_votes DESC, movie_id", "window_start"
+)
 
 RATING_SESSIONS = f"""{WITH_CATALOG},
     gaps AS (

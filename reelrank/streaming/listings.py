@@ -2,47 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.functions.dates import WEEK_MICROS, period_no
-from reelrank.maintenance.catalog_delta import EditableCatalog
 from reelrank.maintenance.changes import change_events, last_events, surviving
 from reelrank.operators.ordered import running_sum, scan_groups
 from reelrank.operators.skew import lookup_join
-from reelrank.plans.catalog import catalog_rows
-from reelrank.plans.staging import read_staged_movies, staged_means
-from reelrank.plans.votes import add_totals, is_vote, mean_of_totals, read_ratings, vote_totals
-from reelrank.sources.inputs import SCHEMAS, read_input
-from reelrank.streaming.runner import Feed, StatefulJob, StreamJob, each_batch, replay
-from reelrank.workspace import checkpointed, stored
+from reelrank.plans.catalog import catalog_rows, clustered
+from reelrank.plans.staging import read_staged_means, read_staged_movies
+from reelrank.plans.votes import add_totals, is_vote, mean_of_totals, vote_totals
+from reelrank.sources.inputs import SCHEMAS
+from reelrank.sources.warehouse import Warehouse
+from reelrank.streaming.runner import StreamJob
+from reelrank.workspace import checkpointed
 
 _LISTING = ["change_id", "movie_id", "changed_at"]
+_FIGURES = (
+    "change_id BIGINT, movie_id BIGINT, changed_at TIMESTAMP, n_votes BIGINT, rating_sum DOUBLE"
+)
 
 
-class LiveCatalog(StatefulJob):
-    """A serving table that starts from staged ``movies`` and ``means`` and follows their edits.
+class LiveCatalog(StreamJob):
+    """The warehouse's serving table, following the edits of its movies.
 
+    On the job's first run the table starts as the catalog of the staged ``movies`` and ``means``.
     Spark's state holds each edited movie's newest change, deletes included, so an older change that
-    arrives late has no effect.
+    arrives late has no effect. A batch writes only the rows of the movies that it names.
     """
 
-    def __init__(self, movies: DataFrame, means: DataFrame, folder: str | None = None):
-        super().__init__(movies.sparkSession, folder)
-        self.catalog = EditableCatalog(self.spark, f"{self.folder}/catalog")
+    name = "live_catalog"
+    inputs = ("movie_changes",)
+    keeps_state = True
+
+    def __init__(self, warehouse: Warehouse, movies: DataFrame, means: DataFrame):
+        super().__init__(warehouse)
+        self.means, self.catalog = warehouse.means, warehouse.catalog
         self.without_id = self.table("changes_without_id", SCHEMAS["movie_changes"])
-        self._means = stored(means)
-        self.catalog.replace(catalog_rows(movies, self._means), "initial")
+        self.means.replace(means, self.name)
+        self.catalog.replace(clustered(catalog_rows(movies, self.means.read())), self.name)
 
     def transform(self, changes: DataFrame) -> DataFrame:
-        return last_events(change_events(changes))
-
-    def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        quarantine = each_batch(changes.where(F.col("movie_id").isNull()), self.without_id.append)
-        return {**super().writers(changes), "quarantine": quarantine}
+        has_id = F.col("movie_id").isNotNull()
+        return last_events(changes.where(has_id)).unionByName(changes.where(~has_id))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        rows = catalog_rows(surviving(batch), self._means)
-        self.catalog.replace_movies(batch.select("movie_id"), rows, label)
+        self.without_id.append(batch.where(F.col("movie_id").isNull()), label)
+        events = change_events(batch)
+        named = events.select("movie_id")
+        means = self.means.read(only=named)
+        rows = named.join(catalog_rows(surviving(events), means), "movie_id", "left")
+        self.catalog.upsert(rows, label, removed=F.col("genre").isNull())
 
     def read(self) -> DataFrame:
         return self.catalog.read()
@@ -87,14 +95,12 @@ class FirstWeekVotes(StreamJob):
     Votes go to a table instead, which is read only as far back as a batch's new listings reach.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        self.figures = self.keyed_table(
-            "first_weeks",
-            "change_id BIGINT, movie_id BIGINT, changed_at TIMESTAMP, n_votes BIGINT, "
-            "rating_sum DOUBLE",
-            ["change_id"],
-        )
+    name = "first_week_votes"
+    inputs = ("movie_changes", "ratings")
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.figures = self.keyed_table("first_weeks", _FIGURES, ["change_id"])
         self.votes = self.table("votes", "movie_id BIGINT, rated_at TIMESTAMP, rating DOUBLE")
 
     def transform(self, changes: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -122,10 +128,10 @@ class FirstWeekVotes(StreamJob):
             ["movie_id", "is_new"],
         )
         held = known.select("change_id", F.struct("n_votes", "rating_sum").alias("held"))
-        changed = gains.join(held, "change_id", "left").where("held IS NULL OR n_votes > 0")
+        compared = gains.join(held, "change_id", "left")
+        changed = compared.where(F.col("held").isNull() | (F.col("n_votes") > 0))
         totals = {
-            name: F.col(name) + F.coalesce(f"held.{name}", F.lit(0))
-            for name in ("n_votes", "rating_sum")
+            name: F.col(name) + F.zeroifnull(f"held.{name}") for name in ("n_votes", "rating_sum")
         }
         self.figures.upsert(changed.withColumns(totals), label)
 
@@ -135,22 +141,35 @@ class FirstWeekVotes(StreamJob):
 
 
 def _new_and_known(new: DataFrame, known: DataFrame) -> DataFrame:
-    return new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    marked = new.withColumn("is_new", F.lit(True))
+    return marked.unionByName(known.withColumn("is_new", F.lit(False)))
 
 
 def stream_movie_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Replay the movie edits into the serving table, and return it."""
-    means = staged_means(read_ratings(spark, data_dir))
-    job = LiveCatalog(read_staged_movies(spark, data_dir), means, output_dir)
-    return replay(job, Feed(read_input(spark, data_dir, "movie_changes"), "received_at"))
+    """Apply movie edits to the serving table as they arrive, so that searches see them at once.
+
+    A movie's last edit by ``changed_at`` decides, whatever the order of arrival. An edit can bring
+    a movie into the catalog, change its genre rows, or take it out.
+
+    Writes ``serving/catalog``, ``staging/mean_ratings``, and ``changes_without_id`` in
+    ``streams/live_catalog``.
+    Returns (movie_id, title, year, genre, genre_key, rating).
+    """
+    movies, means = read_staged_movies(spark, data_dir), read_staged_means(spark, data_dir)
+    return LiveCatalog(Warehouse(spark, output_dir), movies, means).run(data_dir, every)
 
 
 def stream_first_week_votes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Replay edits and ratings side by side into a report of each listing's first week."""
-    changes = Feed(read_input(spark, data_dir, "movie_changes"), "received_at")
-    ratings = Feed(read_ratings(spark, data_dir), "received_at")
-    return replay(FirstWeekVotes(spark, output_dir), changes, ratings)
+    """Match new listings with incoming votes, to show how each was received in its first week.
+
+    A listing is an ``insert`` in the change feed. Its votes are those cast in the 168 hours from
+    then on, whichever of the two arrives first and however late.
+
+    Writes ``first_weeks`` and ``votes`` in ``streams/first_week_votes``.
+    Returns (change_id, movie_id, n_votes, mean_rating).
+    """
+    return FirstWeekVotes(Warehouse(spark, output_dir)).run(data_dir, every)

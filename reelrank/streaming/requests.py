@@ -3,39 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.plans.catalog import read_catalog
-from reelrank.searches.answers import best_hits
-from reelrank.searches.matching import is_invalid, normalized, searchable
-from reelrank.sources.inputs import read_input
-from reelrank.streaming.runner import Feed, StreamJob, replay
-from reelrank.workspace import checkpointed
+from reelrank.searches.best_hits import BestHitFinder
+from reelrank.searches.matching import is_invalid, normalized
+from reelrank.sources.warehouse import Warehouse
+from reelrank.streaming.runner import StreamJob
+
+_ANSWERS = (
+    "request_id BIGINT, status STRING, movie_id BIGINT, title STRING, year SMALLINT, rating FLOAT"
+)
 
 
 class BestHitAnswers(StreamJob):
-    """One answer per request id: the best movie of a static ``catalog`` that the request finds."""
-
-    def __init__(self, catalog: DataFrame, folder: str | None = None):
-        super().__init__(catalog.sparkSession, folder)
-        self.answers = self.table(
-            "answers",
-            "request_id BIGINT, status STRING, movie_id BIGINT, title STRING, year SMALLINT, "
-            "rating FLOAT",
-        )
+    """One answer per request id: the best movie of a static ``catalog`` that the request finds.
+
+    Spark's state holds the ids that have been answered, and nothing else.
+    """
+
+    name = "best_hits"
+    inputs = ("search_log",)
+    keeps_state = True
+
+    def __init__(self, warehouse: Warehouse, catalog: DataFrame):
+        super().__init__(warehouse)
+        self.answers = self.table("answers", _ANSWERS)
         self.invalid = self.table("invalid_requests", "request_id BIGINT, title_regex STRING")
-        self._movies = checkpointed(searchable(catalog))
+        self._finder = BestHitFinder(catalog)
+
+    def transform(self, requests: DataFrame) -> DataFrame:
+        return normalized(requests.dropDuplicates(["request_id"]))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        answered = self.answers.read().select("request_id")
-        new = checkpointed(normalized(batch.distinct().join(answered, "request_id", "left_anti")))
-        self.invalid.append(new.where(is_invalid()), label)
-        self.answers.append(best_hits(new, self._movies), label)
+        self.invalid.append(batch.where(is_invalid()), label)
+        self.answers.append(self._finder.answer(batch), label)
 
     def read(self) -> DataFrame:
         return self.answers.read()
 
 
 def stream_search_best_hit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Replay the search log, answering each request with its single best movie."""
-    job = BestHitAnswers(read_catalog(spark, data_dir), output_dir)
-    return replay(job, Feed(read_input(spark, data_dir, "search_log"), "requested_at"))
+    """Answer each incoming search request, once, with the single best movie that it finds.
+
+    ``status`` is ``invalid`` for a pattern that does not compile, which does not stop the stream,
+    and otherwise ``empty`` or ``ok``.
+
+    Writes ``answers`` and ``invalid_requests`` in ``streams/best_hits``.
+    Returns (request_id, status, movie_id, title, year, rating).
+    """
+    job = BestHitAnswers(Warehouse(spark, output_dir), read_catalog(spark, data_dir))
+    return job.run(data_dir, every)

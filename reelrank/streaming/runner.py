@@ -1,138 +1,113 @@
-"""What all streaming jobs share: how they start, and how stored history is replayed through them."""
+"""What all streaming jobs share: where they keep things, how they start, and how they resume."""
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.session import session_settings, shuffle_partitions
+from reelrank.session import backlog_batches, session_settings, shuffle_partitions
+from reelrank.sources.streams import stream_table
 from reelrank.sources.tables import FolderTable, KeyedTable
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import checkpointed
 
-DELIVERIES = 3
+# State grows with the movies or requests, so it is kept on disk unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-class StreamJob:
-    """A streaming query whose tables and checkpoint lie in one ``folder``.
+class StreamJob(ABC):
+    """A streaming query whose checkpoint and tables lie in a warehouse's ``streams/<name>``.
 
     Spark repeats a batch that was under way when the job stopped. Every table write therefore
     carries the batch's label, and a table skips a label that it already has. Where one table is
     computed from another's state before the batch, it is written first.
+
+    No row is ever too late for these jobs, so none has a watermark. What a job must remember is
+    either small per key and held as Spark's state, or is in its tables anyway and read from there.
+
+    Attributes:
+        name: The job's folder under ``streams``.
+        inputs: The input tables that ``transform`` takes, as streams.
+        keeps_state: Whether ``transform`` has Spark keep state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = folder or new_folder(spark, "stream")
+    name: ClassVar[str]
+    inputs: ClassVar[tuple[str, ...]] = ("ratings",)
+    keeps_state: ClassVar[bool] = False
+
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self.folder = warehouse.path(f"streams/{self.name}")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the plan, with any state that Spark keeps for it."""
+        """The streaming part of the plan."""
         (stream,) = streams
         return stream
 
+    @abstractmethod
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Apply one batch of ``transform``'s new and updated rows to the tables."""
-        raise NotImplementedError
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as stored so far."""
-        raise NotImplementedError
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Run a batch ``every`` so often, such as ``"1 minute"``, or else catch up and stop."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = {
-            # A query keeps its first number of state partitions for good, so it is not left at 200.
-            "spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark)),
-            # No result waits for a watermark, so old state can be released with the next data.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        with session_settings(self.spark, settings):
-            return [
-                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-                .trigger(**trigger)
-                .start()
-                for name, writer in self.writers(*streams).items()
-            ]
+    def run(self, data_dir: str, every: str | None = None) -> DataFrame:
+        """Process whatever is new in the data folder since the last run, and return the result.
+
+        Given ``every``, such as ``"1 minute"``, the job keeps watching until it is stopped.
+        """
+        batches = 1 if every else backlog_batches(self.spark)
+        streams = [self.open_stream(data_dir, table, batches) for table in self.inputs]
+        self.process(*streams, every=every)
+        return self.read()
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process whatever has arrived since the last run, and stop."""
-        queries = self.start(*streams)
+    def open_stream(self, data_dir: str, table: str, batches: int) -> DataFrame:
+        """One of the job's inputs."""
+        return stream_table(self.spark, data_dir, table, f"{self.folder}/landing/{table}", batches)
+
+    def process(self, *streams: DataFrame, every: str | None = None) -> None:
+        """``start`` and wait for the end."""
+        query = self.start(*streams, every=every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
-    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name."""
-        return {"main": each_batch(self.transform(*streams), self.write_batch)}
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on streams from any source: a batch ``every`` so often, or until caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        # A query keeps its first number of state partitions for good, so it is not left at 200.
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions(self.spark))
+        with session_settings(self.spark, settings):
+            return (
+                self.transform(*streams)
+                .writeStream.outputMode("update")
+                .foreachBatch(self._write_labelled)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .trigger(**trigger)
+                .start()
+            )
 
-    def table(self, name: str, schema: str | None = None) -> FolderTable:
+    def table(self, name: str, schema: str) -> FolderTable:
         """A table of this job."""
         return FolderTable(self.spark, f"{self.folder}/{name}", schema)
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        """A table of this job that takes upserts."""
+        """A table of this job that is read or changed by key."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
-
-class StatefulJob(StreamJob):
-    """A job whose ``transform`` keeps state in Spark.
-
-    State advances only when a batch is computed, and it must do so even if the tables skip a
-    repeated batch. So each batch is first computed, once and in full, into a checkpoint.
-    """
-
-    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        def write(batch: DataFrame, label: str) -> None:
-            self.write_batch(checkpointed(batch), label)
-
-        return {"main": each_batch(self.transform(*streams), write)}
-
-
-def each_batch(stream: DataFrame, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Hand each batch's new and updated rows to ``write``, with a label that a repeat keeps."""
-
-    def write_labelled(batch: DataFrame, batch_id: int) -> None:
+    def _write_labelled(self, batch: DataFrame, batch_id: int) -> None:
         # The stream's own session has adaptive execution off; the batch work here gains from it.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            write(batch, f"batch{batch_id}")
-
-    return stream.writeStream.outputMode("update").foreachBatch(write_labelled)
-
-
-class Feed:
-    """A stored table that arrives in a landing folder as several deliveries, in order of arrival."""
-
-    def __init__(self, rows: DataFrame, arrival: str, deliveries: int = DELIVERIES):
-        self.deliveries = deliveries
-        self._rows = rows
-        self._landing = new_folder(rows.sparkSession, "landing")
-        self._periods = _equal_periods(rows, arrival, deliveries)
-
-    def deliver(self, number: int) -> None:
-        """Write one delivery's files."""
-        self._rows.where(self._periods[number]).write.parquet(self._landing, mode="append")
-
-    def stream(self) -> DataFrame:
-        """The landing folder as a stream."""
-        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._landing)
-
-
-def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
-    """Backfill a job from stored history, restarting it from its checkpoint for each delivery."""
-    for number in range(feeds[0].deliveries):
-        for feed in feeds:
-            feed.deliver(number)
-        job.catch_up(*[feed.stream() for feed in feeds])
-    return job.read()
-
-
-def _equal_periods(rows: DataFrame, instant: str, count: int) -> list[Column]:
-    """Conditions that cut the range of a non-null timestamp column into ``count`` periods."""
-    first, last = rows.agg(F.unix_micros(F.min(instant)), F.unix_micros(F.max(instant))).first()
-    first, span = first or 0, (last or 0) - (first or 0) + 1
-    cuts = [F.timestamp_micros(F.lit(first + span * at // count)) for at in range(count + 1)]
-    return [(F.col(instant) >= cuts[at]) & (F.col(instant) < cuts[at + 1]) for at in range(count)]
+            # State advances only when a batch is computed. That must happen once and in full, even
+            # if the tables then skip a repeated batch.
+            self.write_batch(checkpointed(batch) if self.keeps_state else batch, f"batch{batch_id}")

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import MINUTE_MICROS, micros_between, period_no
-from reelrank.plans.votes import is_complete_vote, mean_of_totals, read_ratings
-from reelrank.streaming.runner import Feed, StreamJob, replay
+from reelrank.plans.votes import is_complete_vote, mean_of_totals
+from reelrank.sources.warehouse import Warehouse
+from reelrank.streaming.runner import StreamJob
+from reelrank.workspace import checkpointed
 
 _SESSIONS = (
     "user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, n_votes BIGINT, rating_sum DOUBLE"
@@ -16,15 +18,17 @@ class RatingSessions(StreamJob):
     """Runs of a user's votes with at most ``gap_minutes`` between them.
 
     Spark's session windows either drop late rows or rewrite all sessions in every batch. Here a
-    batch is merged into the stored sessions of its users, and only sessions that change are
-    written. A session that becomes part of an earlier one is overwritten with zero votes.
+    batch is merged with the stored sessions that it can reach, and only sessions that change are
+    written. A session that becomes part of an earlier one is removed.
 
     Votes are first summed per stretch of ``gap_minutes``, since a stretch cannot hold a gap. The
     rows of even the busiest user are then limited by the calendar, not by their number of votes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, gap_minutes: int = 30):
-        super().__init__(spark, folder)
+    name = "rating_sessions"
+
+    def __init__(self, warehouse: Warehouse, gap_minutes: int = 30):
+        super().__init__(warehouse)
         self.sessions = self.keyed_table("sessions", _SESSIONS, ["user_id", "started_at"])
         self._gap = gap_minutes * MINUTE_MICROS
 
@@ -38,43 +42,55 @@ class RatingSessions(StreamJob):
             F.count("*").alias("n_votes"),
             F.sum("rating").alias("rating_sum"),
         )
-        held = self.sessions.read(only=batch.select("user_id").distinct()).where(F.col("n_votes") > 0)
-        pieces = (
-            stretches.drop("stretch")
-            .withColumn("is_new", F.lit(True))
-            .unionByName(held.withColumn("is_new", F.lit(False)))
-        )
-        self.sessions.upsert(self._changed_sessions(pieces), label)
+        new = stretches.drop("stretch").withColumn("is_new", F.lit(True))
+        held = self._within_reach(batch).withColumn("is_new", F.lit(False))
+        changes = self._merged(new.unionByName(held))
+        self.sessions.upsert(changes, label, removed=~F.col("opens"))
 
     def read(self) -> DataFrame:
-        sessions = self.sessions.read().where(F.col("n_votes") > 0)
-        return sessions.withColumn("mean_rating", mean_of_totals()).drop("rating_sum")
+        return self.sessions.read().withColumn("mean_rating", mean_of_totals()).drop("rating_sum")
+
+    def _within_reach(self, batch: DataFrame) -> DataFrame:
+        """The stored sessions of the batch's users, except those that ended well before it."""
+        users = checkpointed(batch.groupBy("user_id").agg(F.min("rated_at").alias("first")))
+        reach = users.agg(F.unix_micros(F.min("first")) - self._gap).first()[0]
+        sessions = self.sessions.read(only=users.select("user_id"))
+        return sessions.where(F.col("ended_at") >= F.timestamp_micros(F.lit(reach)))
 
-    def _changed_sessions(self, pieces: DataFrame) -> DataFrame:
-        """Join pieces that are close enough, and return the rows to write for what that changes."""
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        """Join pieces that are close enough, and return the rows of the sessions that change.
+
+        The piece that ``opens`` a session carries its totals. The other rows returned are stored
+        sessions that have become part of it.
+        """
         timeline = Window.partitionBy("user_id").orderBy("started_at", "is_new")
-        start = Window.unboundedPreceding
+        start, opens = Window.unboundedPreceding, F.col("opens")
         reached = F.max("ended_at").over(timeline.rowsBetween(start, -1))
-        opens = F.coalesce(micros_between(reached, "started_at") > self._gap, F.lit(True))
-        opening = F.when(F.col("opens"), F.col("started_at"))
-        assigned = pieces.withColumn("opens", opens).withColumn(
-            "session", F.max(opening).over(timeline.rowsBetween(start, 0))
-        )
-        session = Window.partitionBy("user_id", "session")
+        after_gap = F.coalesce(micros_between(reached, "started_at") > self._gap, F.lit(True))
+        opened_at = F.max(F.when(opens, F.col("started_at"))).over(timeline.rowsBetween(start, 0))
+        assigned = pieces.withColumn("opens", after_gap).withColumn("opened_at", opened_at)
+
+        session = Window.partitionBy("user_id", "opened_at")
         merged = assigned.withColumns(
             {
                 "changed": F.bool_or("is_new").over(session),
                 "ended_at": F.max("ended_at").over(session),
-                "n_votes": F.when(F.col("opens"), F.sum("n_votes").over(session)).otherwise(0),
+                "n_votes": F.sum("n_votes").over(session),
                 "rating_sum": F.sum("rating_sum").over(session),
             }
         )
-        return merged.where(F.col("changed") & (F.col("opens") | ~F.col("is_new")))
+        return merged.where(F.col("changed") & (opens | ~F.col("is_new")))
 
 
 def stream_rating_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Replay the ratings into a table of sittings, in which bulk rating stands out."""
-    feed = Feed(read_ratings(spark, data_dir), "received_at")
-    return replay(RatingSessions(spark, output_dir), feed)
+    """Group each user's incoming votes into sittings, in which bulk rating stands out.
+
+    A gap of more than 30 minutes starts a new session. A late vote may extend a session or join
+    two, and sessions that may still go on are listed too.
+
+    Writes ``sessions`` in ``streams/rating_sessions``.
+    Returns (user_id, started_at, ended_at, n_votes, mean_rating).
+    """
+    return RatingSessions(Warehouse(spark, output_dir)).run(data_dir, every)

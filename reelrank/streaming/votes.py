@@ -10,34 +10,37 @@ from reelrank.plans.votes import (
     current_votes,
     is_complete_vote,
     mean_of_totals,
-    read_ratings,
     vote_totals,
 )
-from reelrank.sources.csv_files import RATING_FILES, locate_records, scan_lines, write_delivered_files
+from reelrank.sources.csv_files import RATING_FILES, file_writer, locate_records
 from reelrank.sources.inputs import SCHEMAS, read_input
-from reelrank.sources.tables import KeyedTable
-from reelrank.streaming.runner import DELIVERIES, Feed, StreamJob, replay
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.sources.streams import stream_lines
+from reelrank.sources.tables import FolderTable, KeyedTable
+from reelrank.sources.warehouse import Warehouse
+from reelrank.streaming.runner import StreamJob
+from reelrank.workspace import checkpointed
 
 _MEANS = "movie_id BIGINT, n_votes BIGINT, rating_sum DOUBLE, rating FLOAT"
 _VOTES = "user_id BIGINT, movie_id BIGINT, rated_at TIMESTAMP, rating DOUBLE"
 
 
-def _add_to_means(means: KeyedTable, changes: DataFrame, label: str) -> None:
-    """Add per-movie changes of ``n_votes`` and ``rating_sum``; only those movies are written."""
-    held = means.read(only=changes.select("movie_id")).drop("rating")
-    totals = add_totals(changes.unionByName(held), "movie_id")
-    means.upsert(totals.withColumn("rating", stored_rating(mean_of_totals())), label)
-
-
 class RatingFileMeans(StreamJob):
-    """Means from rating CSV files, given as a ``scan_lines`` stream. Only bad lines are set aside."""
+    """Means from rating CSV files, given as a ``stream_lines`` stream."""
+
+    name = "rating_files"
+    inputs = ("rating_lines",)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
         self.means = self.keyed_table("means", _MEANS, ["movie_id"])
         self.bad_lines = self.table("bad_lines", f"{SCHEMAS['rating_lines']}, reason STRING")
 
+    def open_stream(self, data_dir: str, table: str, batches: int) -> DataFrame:
+        """Restore the table's files into the job's landing folder, once, and watch that."""
+        landing = FolderTable(self.spark, f"{self.folder}/landing/{table}")
+        folder = landing.replace_files(file_writer(read_input(self.spark, data_dir, table)), "once")
+        return stream_lines(self.spark, folder, batches)
+
     def write_batch(self, batch: DataFrame, label: str) -> None:
         records = locate_records(batch, RATING_FILES)
         is_bad = F.col("reason").isNotNull()
@@ -52,44 +55,57 @@ class CleanVotes(StreamJob):
     """A table that holds each complete vote once, however much later it is sent again.
 
     The table itself is the memory of what has been seen; streaming state would be a second copy of
-    all votes. A batch is compared only with the months in which its votes were cast.
+    all votes. A batch is compared only with the months in which its votes were cast, and a small
+    batch is sent to those rather than having them shuffled.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        self.votes = self.table("votes", f"{_VOTES}, month DATE")
+    name = "clean_votes"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        key = ["user_id", "movie_id", "rated_at", "rating"]
+        self.votes = self.keyed_table("votes", f"{_VOTES}, month DATE", key)
         self.incomplete = self.table("incomplete_rows", SCHEMAS["ratings"])
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.incomplete.append(batch.where(~is_complete_vote()), label)
-        complete = batch.where(is_complete_vote()).drop("received_at")
-        new = complete.distinct().withColumn("month", utc_month("rated_at"))
+        key, month = self.votes.key, utc_month("rated_at")
+        new = batch.where(is_complete_vote()).select(*key).distinct()
         if self.votes.versions():
-            months = complete.agg(F.collect_set(utc_month("rated_at"))).first()[0]
-            held = self.votes.read().where(F.col("month").isin(months)).drop("month")
-            new = new.join(held, held.columns, "left_anti")
-        self.votes.append(new.sortWithinPartitions("month"), label)
+            offered = checkpointed(new)
+            months = offered.agg(F.collect_set(F.unix_date(month))).first()[0]
+            in_months = F.col("month").isin([F.date_from_unix_date(F.lit(day)) for day in months])
+            held = self.votes.read(only=offered).where(in_months)
+            new = offered.join(held, key, "left_anti")
+        self.votes.append(new.withColumn("month", month).sortWithinPartitions("month"), label)
 
     def read(self) -> DataFrame:
         return self.votes.read()
 
 
 class CurrentVoteMeans(StreamJob):
-    """Means in which a user's newer vote on a movie takes back their older one."""
+    """Means in which a user's newer vote on a movie takes back their older one.
+
+    A batch looks up the votes that it may replace, and only its net effect on each movie is added
+    to the means, so no movie's votes are ever averaged again.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    name = "current_vote_means"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
         self.means = self.keyed_table("means", _MEANS, ["movie_id"])
         self.votes = self.keyed_table("current_votes", _VOTES, ["user_id", "movie_id"])
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         key, vote, held = self.votes.key, F.struct("rated_at", "rating"), F.col("held")
-        offered = current_votes(batch)
+        offered = checkpointed(current_votes(batch))
         earlier = self.votes.read(only=offered.select(*key)).select(*key, vote.alias("held"))
-        newer = checkpointed(offered.join(earlier, key, "left").where(held.isNull() | (vote > held)))
+        compared = offered.join(earlier, key, "left")
+        newer = checkpointed(compared.where(held.isNull() | (vote > held)))
         changes = newer.groupBy("movie_id").agg(
             F.count_if(held.isNull()).alias("n_votes"),
-            F.sum(F.col("rating") - F.coalesce(held["rating"], F.lit(0.0))).alias("rating_sum"),
+            F.sum(F.col("rating") - F.zeroifnull(held["rating"])).alias("rating_sum"),
         )
         _add_to_means(self.means, changes, label)
         self.votes.upsert(newer, label)
@@ -98,29 +114,50 @@ class CurrentVoteMeans(StreamJob):
         return self.means.read().drop("rating_sum")
 
 
+def _add_to_means(means: KeyedTable, changes: DataFrame, label: str) -> None:
+    """Add per-movie changes of ``n_votes`` and ``rating_sum``; only those movies are written."""
+    changes = checkpointed(changes)
+    held = means.read(only=changes.select("movie_id")).drop("rating")
+    totals = add_totals(changes.unionByName(held), "movie_id")
+    means.upsert(totals.withColumn("rating", stored_rating(mean_of_totals())), label)
+
+
 def stream_rating_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Let the delivered rating files arrive in a landing folder, and keep the means current."""
-    job = RatingFileMeans(spark, output_dir)
-    lines, landing = read_input(spark, data_dir, "rating_lines"), new_folder(spark, "landing")
-    delivery = F.pmod(F.xxhash64("file_name"), F.lit(DELIVERIES))
-    for number in range(DELIVERIES):
-        write_delivered_files(lines.where(delivery == number), landing)
-        job.catch_up(scan_lines(spark.readStream, landing))
-    return job.read()
+    """Keep each movie's mean current as rating CSV files arrive in a landing folder.
+
+    Unlike a batch load, this sets aside only the bad lines and not their files. Here the files are
+    the delivered ones of the data folder; the ``watch`` command does the same for any folder.
+
+    Writes ``means`` and ``bad_lines`` in ``streams/rating_files``.
+    Returns (movie_id, n_votes, rating).
+    """
+    return RatingFileMeans(Warehouse(spark, output_dir)).run(data_dir)
 
 
 def stream_dedup_votes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Replay the ratings into a clean vote table, quarantining incomplete rows."""
-    return replay(CleanVotes(spark, output_dir), Feed(read_ratings(spark, data_dir), "received_at"))
+    """Land incoming ratings in a clean table that holds each re-sent vote once.
+
+    Rows that agree in user, movie, time and rating are one vote. A row that lacks any of these is
+    quarantined.
+
+    Writes ``votes`` and ``incomplete_rows`` in ``streams/clean_votes``.
+    Returns (user_id, movie_id, rated_at, rating, month).
+    """
+    return CleanVotes(Warehouse(spark, output_dir)).run(data_dir, every)
 
 
 def stream_current_vote_means(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Replay the ratings into live means that count one vote per user and movie."""
-    feed = Feed(read_ratings(spark, data_dir), "received_at")
-    return replay(CurrentVoteMeans(spark, output_dir), feed)
+    """Keep live means that count one vote per user and movie, so that users can change their mind.
+
+    The vote that was cast last counts. An older vote that arrives late changes nothing.
+
+    Writes ``means`` and ``current_votes`` in ``streams/current_vote_means``.
+    Returns (movie_id, n_votes, rating).
+    """
+    return CurrentVoteMeans(Warehouse(spark, output_dir)).run(data_dir, every)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import is_local
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -15,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.split("[")[0] != "local":
+        if not folder and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reelrank-"))
     return context.getCheckpointDir()
@@ -26,12 +28,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def qualified(spark: SparkSession, folder: str) -> str:
-    """The folder as an absolute location on the file system where Spark would look for it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. Partitions and their order are kept."""
     shared_folder(rows.sparkSession)

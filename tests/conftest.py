@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, session_settings
+from reelrank.sources.warehouse import Warehouse
 from tests.samples import awkward_tables, write_tables
 
 
@@ -15,6 +16,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -54,7 +57,18 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A folder for a job's tables."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def warehouse(spark, out) -> Warehouse:
+    """The tables in ``out``."""
+    return Warehouse(spark, out)

@@ -38,6 +38,7 @@ _GENRES = ["Drama", "Comedy", "Children", "War"] * 5 + [
 _RATINGS = [step / 2 for step in range(1, 11)] * 4 + [4.0, 5.0] * 15 + [
     None, math.nan, math.inf, -math.inf, -1.0, 0.0, 7.0, 3.25,
 ]
+_DAYS = ["1969-12-31", "2022-11-06", "2023-03-31", "2023-12-25", "2023-12-31", "2024-01-01"]
 _PATTERNS = [None] * 6 + ["war", "(?i)war", "^S", ", The$", "", "é", '"', "NULL", "(war", "*war"]
 _GENRE_LISTS = [None, None, "", "Drama", "drama|War|Drama", " Comedy|Melodrame|", "Cooking", "|"]
 
@@ -55,7 +56,9 @@ _GOOD_RATING_LINES = [
     "1,7,4.0,1", ",007, 3 ,", '"guest, 1","8","-1.50","noon"', "1,10,+5,1", "1,7,4.0,1", "#,11,0,x",
     "2,14,2.5,1", "2,999999999999999999,1,1",
 ]
-_BAD_RATING_LINES = ["1,7,good,1", "1,7,NaN,1", "1,7,,1", "1,7,4.,1", "1,7,.5,1", "1,7,1e1,1", "1,x,y,1"]
+_BAD_RATING_LINES = [
+    "1,7,good,1", "1,7,NaN,1", "1,7,,1", "1,7,4.,1", "1,7,.5,1", "1,7,1e1,1", "1,x,y,1",
+]
 
 
 def at(day: str, **offset: float) -> datetime:
@@ -74,6 +77,14 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, **files: str) -> str:
+    """Add a CSV file for each name and text to a folder."""
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / f"{name}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
 def zipped(members: dict[str, str | bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A zip file with these members."""
     content = io.BytesIO()
@@ -83,7 +94,7 @@ def zipped(members: dict[str, str | bytes], method: int = zipfile.ZIP_DEFLATED)
     return content.getvalue()
 
 
-def dataset_zip(movies: str | bytes, ratings: str | bytes, method: int = zipfile.ZIP_DEFLATED) -> bytes:
+def dataset_zip(movies: str | bytes, ratings: str, method: int = zipfile.ZIP_DEFLATED) -> bytes:
     """An archive with the two members that a rebuild reads."""
     return zipped({"dataset/movies.csv": movies, "dataset/ratings.csv": ratings}, method)
 
@@ -94,7 +105,7 @@ def file_lines(files: dict[str, list[str]]) -> list[tuple]:
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """All input tables, dense with ties, nulls and odd text, and with a hot movie and a hot user."""
+    """All input tables, dense with ties, nulls and odd text, with a hot movie and a hot user."""
     rng = random.Random(seed)
     pick = rng.choice
     movie_ids = [*range(-2, 110), 2**62]
@@ -110,8 +121,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return or_null(pick(_NAMES) + pick(_SUFFIXES)), or_null(genres)
 
     def instant() -> datetime:
-        day = pick(["1969-12-31", "2022-11-06", "2023-03-31", "2023-12-25", "2023-12-31", "2024-01-01"])
-        return at(day, minutes=30 * rng.randrange(50), microseconds=pick([0, 0, 0, 1]))
+        return at(pick(_DAYS), minutes=30 * rng.randrange(50), microseconds=pick([0, 0, 0, 1]))
 
     def delayed(moment: datetime) -> datetime:
         return moment + timedelta(hours=pick([0, 0, 0, -1, 168, 169, 2000]))
@@ -144,6 +154,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "movie_changes": with_copies([change(no) for no in rng.sample(range(999), 200)]),
         "search_log": with_copies([(no, instant(), *arguments()) for no in range(150)]),
         "saved_searches": [(no, *arguments()) for no in range(60)],
+        "dataset_archives": [
+            (no, instant(), pick([None, b"", b"first", b"second"])) for no in range(-3, 12)
+        ],
         "movie_lines": file_lines(
             {
                 "b +%é.csv": ['﻿"open header', *_GOOD_MOVIE_LINES * 9],

@@ -10,11 +10,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from reelrank.inspection.storing import archive_member_records
 from reelrank.plans.duckdb_sql import TOP_THREE_PER_GENRE
 from reelrank.plans.rebuild import rebuild_and_search, unpack_archives
 from reelrank.plans.search import Search
-from reelrank.plans.steps import archive_member_records
-from reelrank.sources.tables import FolderTable
 from tests.comparing import assert_matches_sql, rows_of
 from tests.samples import at, dataset_zip, write_tables, zipped
 
@@ -68,7 +67,7 @@ def test_manifest_and_landing_folder(spark, tmp_path, out):
         next(iter(files)).write_text("stale")
 
 
-def test_rebuild_skips_faulty_archives_whole(spark, tmp_path, out):
+def test_rebuild_skips_faulty_archives_whole(spark, tmp_path, out, warehouse):
     data_dir = with_archives(
         tmp_path,
         [
@@ -88,7 +87,7 @@ def test_rebuild_skips_faulty_archives_whole(spark, tmp_path, out):
             (2, "War", '5" Tall', 2001, 2.0),
             (3, "War", "Elsewhere", 1999, 1.0),
         ]
-    skipped = FolderTable(spark, f"{out}/skipped_archives").read()
+    skipped = warehouse.table("quarantine/skipped_archives").read()
     assert rows_of(skipped, "archive_id", "reason") == [
         (0, "field_count"),
         (4, "undecodable"),
@@ -96,6 +95,7 @@ def test_rebuild_skips_faulty_archives_whole(spark, tmp_path, out):
         (6, "missing"),
         (7, "unreadable"),
     ]
+    assert spark.table(f"{warehouse.name}_serving.catalog").count() == 3
     again = rebuild_and_search(spark, "not read", out, Search(pattern="Tall"), rebuild=False)
     assert rows_of(again, "year") == [(2001,)]
 
@@ -124,8 +124,10 @@ def read_plainly(content: bytes | None) -> tuple[list, list]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         movies = [(int(number(key, whole)), a, b) for key, a, b in records(archive, "movies")]
-        votes = records(archive, "ratings")
-        return movies, [(int(number(key, whole)), float(number(r, decimal))) for _, key, r, _ in votes]
+        return movies, [
+            (int(number(key, whole)), float(number(rating, decimal)))
+            for _, key, rating, _ in records(archive, "ratings")
+        ]
     except (zipfile.BadZipFile, csv.Error, KeyError, TypeError, ValueError):
         return [], []
 

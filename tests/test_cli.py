@@ -1,10 +1,15 @@
+"""The command line, from files to printed results."""
+
 from pathlib import Path
 
 import pytest
 
 from reelrank.cli import main
-from reelrank.sources.tables import FolderTable
-from tests.samples import zipped
+from reelrank.plans.relational import read_published_catalog, read_staging
+from reelrank.sources.database import embedded_database
+from reelrank.streaming.votes import RatingFileMeans
+from tests.comparing import rows_of
+from tests.samples import write_files, zipped
 
 MOVIES = 'id,title,genres\n1,"Steward, The (1992)",Drama|War\n2,Warden (1993),Drama\n'
 RATINGS = "user,id,rating,time\n1,1,4.0,1\n2,1,4.5,1\n1,2,5.0,1\n"
@@ -19,10 +24,17 @@ def command(spark, capsys):
     return run
 
 
+@pytest.fixture
+def files(tmp_path):
+    folder = write_files(tmp_path / "files", movies=MOVIES, ratings=RATINGS)
+    return "--movies", f"{folder}/movies.csv", "--ratings", f"{folder}/ratings.csv"
+
+
 def test_search_rebuilds_only_when_asked(command, tmp_path, out):
     archive = tmp_path / "download.zip"
     archive.write_bytes(zipped({"films/movies.csv": MOVIES, "films/ratings.csv": RATINGS}))
-    _, printed, _ = command("search", out, "-n", 1, "--rebuild-from", archive, "--member-folder", "films")
+    rebuild = "--rebuild-from", archive, "--member-folder", "films"
+    _, printed, _ = command("search", out, "-n", 1, *rebuild)
     assert printed.splitlines() == [
         "genre,title,year,rating",
         'Drama,"Warden",1993,5.0',
@@ -32,23 +44,53 @@ def test_search_rebuilds_only_when_asked(command, tmp_path, out):
     assert printed.splitlines()[1:] == ['Drama,"Steward, The",1992,4.2']
 
 
-def test_load_then_export(command, tmp_path, out):
-    (tmp_path / "movies.csv").write_text(MOVIES)
-    (tmp_path / "ratings.csv").write_text(RATINGS)
-    command("load", out, "--movies", tmp_path / "movies.csv", "--ratings", tmp_path / "ratings.csv")
+def test_rebuild_then_export(command, files, tmp_path, out):
+    command("rebuild", out, *files)
     _, folder, _ = command("search", out, "--year-from", 1993, "--output", tmp_path / "export")
     text = "".join(part.read_text() for part in sorted(Path(folder.strip()).glob("part-*")))
     assert text == 'genre,title,year,rating\nDrama,"Warden",1993,5.0\n'
 
 
+def test_load_then_build_then_publish(spark, command, files, out):
+    command("load", out, *files)
+    command("build", out, "--name", "films")
+    assert spark.table("films_serving.catalog").count() == 3
+    with embedded_database(spark) as database:
+        assert command("publish", out, "--url", database.url, "--staging")[0] == 0
+        assert read_published_catalog(database).count() == 3
+        assert rows_of(read_staging(database), "movie_id", "rating") == [(1, 4.25), (2, 5.0)]
+
+
+def test_watch_takes_only_the_files_that_are_new(command, tmp_path, out, warehouse):
+    for name in ("first", "second"):
+        command("watch", out, "--ratings", write_files(tmp_path / "landing", **{name: RATINGS}))
+    assert rows_of(RatingFileMeans(warehouse).read()) == [(1, 4, 4.25), (2, 2, 5.0)]
+
+
 @pytest.mark.parametrize(("pattern", "complaint"), [("(war", "pattern"), ("war", "no catalog")])
 def test_errors_give_a_message_and_no_partial_result(command, out, pattern, complaint):
     status, printed, errors = command("search", out, "--pattern", pattern)
     assert (status, printed) == (1, "") and complaint in errors
 
 
-def test_jobs_are_listed_and_run_by_name(spark, command, small_dir, out):
+def test_jobs_are_listed_and_describe_themselves(command, capsys):
     assert "genre_standing" in command("jobs")[1]
-    assert command("run", "stage_movies", small_dir, "--output", out)[0] == 0
-    sizes = {FolderTable(spark, f"{out}/{name}").read().count() for name in ("result", "staged_movies")}
-    assert len(sizes) == 1 and 0 not in sizes
+    with pytest.raises(SystemExit):
+        command("run", "vote_bursts", "--help")
+    described = capsys.readouterr().out
+    assert "rank manipulation" in described and "--prior-days" in described
+
+
+def test_jobs_run_by_name_and_build_on_each_other(command, small_dir, out, warehouse):
+    assert command("run", "build_catalog", small_dir, "--output-dir", out)[0] == 0
+    arguments = "-n", 2, "--pattern", "", "--genres", "Drama", "--output-dir", out
+    assert command("run", "search_with_filters", "not read", *arguments)[0] == 0
+    assert warehouse.table("results/search_with_filters").read().count() == 2
+
+
+def test_a_job_takes_its_parameters_as_options(command, small_dir, out, warehouse):
+    arguments = "-n", 1, "--since", "2000-01-01", "--output-dir", out
+    command("run", "ranking_movers", small_dir, *arguments)
+    movers = warehouse.table("results/ranking_movers").read()
+    assert set(rows_of(movers, "old_place", "new_place", "status")) == {(None, 1, "entered")}
+    assert command("run", "stage_rating_means", small_dir, "--strict")[0] == 1

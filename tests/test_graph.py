@@ -10,7 +10,6 @@ from reelrank.graph.duplicates import duplicate_listing_groups, duplicate_listin
 from reelrank.graph.rings import detect_vote_rings
 from reelrank.graph.scores import debiased_movie_scores, genre_audience_walk
 from reelrank.plans.duckdb_sql import WITH_CATALOG
-from reelrank.sources.tables import FolderTable
 from tests.comparing import rows_of, run_sql
 from tests.samples import at, write_tables
 
@@ -62,14 +61,15 @@ def test_planted_communities_are_found(spark, tmp_path):
     assert rows_of(found, "movie_id", "community_id") == [(movie, movie % 3) for movie in range(90)]
 
 
-def test_planted_rings_are_found_and_honest_crowds_are_not(spark, tmp_path, out):
+def test_planted_rings_are_found_and_honest_crowds_are_not(spark, tmp_path, out, warehouse):
     rng = random.Random(4)
     everyday = [
         vote(user, movie, rng.choice([0.5, 2.0, 3.0, 3.0, 4.0, 5.0]), rng.randrange(300))
         for user in range(100)
         for movie in rng.sample(range(40), 12)
     ]
-    beloved = [vote(user, movie, 5.0, user % 300) for user in range(3000, 5000) for movie in (50, 51)]
+    fans = range(3000, 5000)
+    beloved = [vote(user, movie, 5.0, user % 300) for user in fans for movie in (50, 51)]
     in_the_news = [vote(user, 52, 5.0, 77) for user in range(40)]
     first_ring, second_ring = range(1000, 1020), range(2000, 2010)
     pushes = [vote(user, movie, 5.0, 10 * movie) for user in first_ring for movie in (1, 2, 3)]
@@ -82,8 +82,9 @@ def test_planted_rings_are_found_and_honest_crowds_are_not(spark, tmp_path, out)
     )
 
     ranking = detect_vote_rings(spark, data_dir, out)
-    members = rows_of(FolderTable(spark, f"{out}/ring_members").read(), "user_id", "ring_id")
+    members = rows_of(warehouse.table("reports/ring_members").read(), "user_id", "ring_id")
     assert [user for user, _ in members] == [*first_ring, *second_ring]
-    assert len({(user // 1000, ring) for user, ring in members}) == len({r for _, r in members}) == 2
+    assert len({ring for _, ring in members}) == 2
+    assert len({(user // 1000, ring) for user, ring in members}) == 2
     moved = ranking.where("n_ring_votes > 0").selectExpr("movie_id", "rating < rating_with_rings")
     assert rows_of(moved) == [(1, True), (2, True), (3, True), (4, False), (5, False)]

@@ -13,7 +13,7 @@ from reelrank.learning.segments import assign_segments, cluster_user_tastes
 from reelrank.learning.unrated import predict_unrated_movies
 from reelrank.learning.user_ratings import predict_held_out_ratings
 from reelrank.plans.duckdb_sql import WITH_CATALOG
-from reelrank.sources.tables import FolderTable
+from reelrank.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 from tests.samples import at, write_tables
 
@@ -25,8 +25,8 @@ WITH_SPLIT = f"""{WITH_CATALOG},
     training AS (SELECT * FROM current_votes ANTI JOIN held_out USING (user_id, movie_id))"""
 
 
-def metrics(spark, folder):
-    return FolderTable(spark, f"{folder}/metrics").read().first()
+def metrics(spark, out, model):
+    return Warehouse(spark, out).table(f"models/{model}/metrics").read().first()
 
 
 def frame(data_dir, select):
@@ -39,9 +39,10 @@ def test_predicted_ratings_beat_the_movie_mean(spark, medium_dir, out):
         SELECT user_id, movie_id, rating AS actual,
                coalesce(mean, (SELECT avg(rating) FROM training)) AS baseline
         FROM held_out
-        LEFT JOIN (SELECT movie_id, avg(rating) AS mean FROM training GROUP BY 1) USING (movie_id)"""
+        LEFT JOIN (SELECT movie_id, avg(rating) AS mean FROM training GROUP BY 1)
+            USING (movie_id)"""
     assert_matches_sql(scored.drop("predicted"), medium_dir, baselines)
-    rows, reported = scored.toPandas(), metrics(spark, f"{out}/user_ratings")
+    rows, reported = scored.toPandas(), metrics(spark, out, "user_ratings")
     assert rows.predicted.between(0.5, 5).all()
     assert reported.model_rmse == pytest.approx(((rows.predicted - rows.actual) ** 2).mean() ** 0.5)
     assert reported.model_rmse < 0.97 * reported.baseline_rmse
@@ -52,7 +53,8 @@ def test_recommendations_are_unseen_and_keep_up_with_popularity(spark, request,
     if large:
         request.getfixturevalue("as_if_large")
     data_dir = request.getfixturevalue(data)
-    lists = recommend_movies(spark, data_dir, out).toPandas().sort_values("place").groupby("user_id")
+    lists = recommend_movies(spark, data_dir, out).toPandas()
+    lists = lists.sort_values("place").groupby("user_id")
     training = frame(data_dir, "SELECT * FROM training SEMI JOIN catalog USING (movie_id)")
     seen = training.groupby("user_id").movie_id.agg(set)
     popular = training.groupby("movie_id").size().sort_values(ascending=False, kind="stable").index
@@ -68,7 +70,7 @@ def test_recommendations_are_unseen_and_keep_up_with_popularity(spark, request,
         assert own.score.is_monotonic_decreasing
         hits += next_movie in set(own.movie_id)
         baseline_hits += next_movie in eligible[:10]
-    assert tuple(metrics(spark, f"{out}/recommendations")) == (len(held_out), hits, baseline_hits)
+    assert tuple(metrics(spark, out, "recommendations")) == (len(held_out), hits, baseline_hits)
     assert hits >= 0.8 * baseline_hits
 
 
@@ -101,7 +103,8 @@ def films(folder, mislabel_tests=False):
         year = 1990 + movie % 20
         word = kinds[movie % 3][0]
         _, genre, rating = kinds[0 if mislabel_tests and year % 5 == 0 else movie % 3]
-        movies.append((movie, movie, f"The {word} ({year})", "(no genres listed)" if movie < 3 else genre))
+        genres = "(no genres listed)" if movie < 3 else genre
+        movies.append((movie, movie, f"The {word} ({year})", genres))
         if movie >= 6:
             ratings.append((1, movie, rating, None, at("2024-01-01")))
     return write_tables(folder, movies=movies, ratings=ratings)
@@ -111,9 +114,9 @@ def test_ratings_are_estimated_from_descriptions(spark, tmp_path, out):
     scored = predict_unrated_movies(spark, films(tmp_path), out)
     unrated = dict(rows_of(scored.where("role = 'unrated'"), "movie_id", "predicted"))
     assert list(unrated) == list(range(6)) and unrated[3] < unrated[4] < unrated[5]
-    reported = metrics(spark, f"{out}/unrated_movies")
+    reported = metrics(spark, out, "unrated_movies")
     assert reported.n_test == 118 and reported.model_rmse < reported.baseline_rmse / 2
-    (saved,) = (tmp_path / "out/unrated_movies/model").iterdir()
+    (saved,) = (tmp_path / "out/models/unrated_movies/pipeline").iterdir()
     assert "genre:HORROR" in PipelineModel.load(str(saved)).stages[0].vocabulary
 
 
@@ -129,13 +132,14 @@ def test_genres_are_suggested_from_training_titles_alone(spark, tmp_path):
 def test_content_models_beat_their_baselines_on_the_sample(spark, medium_dir, out):
     predict_unrated_movies(spark, medium_dir, out)
     suggest_missing_genres(spark, medium_dir, out)
-    ratings, genres = metrics(spark, f"{out}/unrated_movies"), metrics(spark, f"{out}/missing_genres")
+    ratings, genres = metrics(spark, out, "unrated_movies"), metrics(spark, out, "missing_genres")
     assert ratings.model_rmse < ratings.baseline_rmse
     assert genres.model_accuracy > genres.baseline_accuracy
 
 
-def test_users_are_nearest_to_the_mean_of_their_own_segment(spark, medium_dir, out):
-    members = cluster_user_tastes(spark, medium_dir, out).toPandas().set_index("user_id").sort_index()
+def test_users_are_nearest_to_the_mean_of_their_own_segment(spark, medium_dir, out, warehouse):
+    members = cluster_user_tastes(spark, medium_dir, out).toPandas()
+    members = members.set_index("user_id").sort_index()
     rated = frame(
         medium_dir,
         "SELECT DISTINCT user_id, movie_id, genre_key FROM votes JOIN entries USING (movie_id)",
@@ -150,7 +154,7 @@ def test_users_are_nearest_to_the_mean_of_their_own_segment(spark, medium_dir, o
     distances = np.linalg.norm(profiles[:, None] - centers, axis=2)
     np.testing.assert_allclose(members.distance, distances[np.arange(len(segment)), segment])
     assert (distances.argmin(axis=1) == segment).mean() > 0.99
-    sizes = rows_of(FolderTable(spark, f"{out}/taste_segments").read(), "segment", "n_users")
+    sizes = rows_of(warehouse.table("models/taste_segments").read(), "segment", "n_users")
     assert sizes == list(enumerate(np.bincount(segment)))
 
 

@@ -1,29 +1,23 @@
 """Loads and rebuilds from tables and CSV files. The broken lines here are made up for the tests."""
 
+import csv
+import io
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelrank.errors import RejectedRowsError
-from reelrank.plans.catalog import build_catalog, catalog_surrogate_ids
+from reelrank.plans.catalog import build_catalog, catalog_surrogate_ids, write_serving
 from reelrank.plans.loading import load_movies, load_movies_csv, load_ratings, validate_csv_files
 from reelrank.plans.rebuild import ResumableRebuild
 from reelrank.plans.staging import stage_movies, stage_rating_means
 from reelrank.session import session_settings
-from reelrank.sources.csv_files import MOVIE_FILES, parse_records, read_records
-from reelrank.sources.schemas import STAGED_MEANS, STAGED_MOVIES
-from reelrank.sources.tables import FolderTable
-from reelrank.sources.warehouse import Warehouse
+from reelrank.sources.csv_files import MOVIE_FILES, locate_records, parse_records, scan_lines
 from tests.comparing import rows_of
-from tests.samples import at, write_tables
-
-
-def write_files(folder: Path, **files: str) -> str:
-    folder.mkdir(exist_ok=True)
-    for name, text in files.items():
-        (folder / f"{name}.csv").write_bytes(text.encode())
-    return str(folder)
+from tests.samples import at, write_files, write_tables
 
 
 @pytest.fixture
@@ -36,6 +30,11 @@ def data_dir(tmp_path):
     )
 
 
+def parsed_movies(spark, lines):
+    rows = spark.createDataFrame([(line,) for line in lines], "line_text STRING")
+    return rows_of(parse_records(rows, MOVIE_FILES), *MOVIE_FILES.loaded, "reason")
+
+
 @pytest.mark.parametrize(
     ("line", "record"),
     [
@@ -45,39 +44,52 @@ def data_dir(tmp_path):
     ],
 )
 def test_fields_are_unquoted_and_otherwise_unchanged(spark, line, record):
-    parsed = parse_records(spark.createDataFrame([(line,)], "line_text STRING"), MOVIE_FILES)
-    assert rows_of(parsed, *MOVIE_FILES.loaded, "reason") == [(*record, None)]
+    assert parsed_movies(spark, [line]) == [(*record, None)]
+
+
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.text('",\\ \t#é\r\n', max_size=6)] * 2), min_size=50, max_size=80))
+def test_whatever_a_csv_writer_wrote_is_read_back(spark, texts):
+    def written(record):
+        line = io.StringIO()
+        csv.writer(line).writerow(record)
+        return line.getvalue().removesuffix("\r\n")
+
+    records = [(number, *pair) for number, pair in enumerate(texts)]
+    assert parsed_movies(spark, map(written, records)) == [(*record, None) for record in records]
 
 
 def test_line_numbers_run_through_a_file_that_is_read_in_many_splits(spark, tmp_path):
-    text = "0,Header,Like a record\r\n" + "\r\n".join(f"{n},Title,War" for n in range(2, 300))
+    numbers = range(2, 300)
+    text = "0,Header,Like a record\r\n" + "\r\n".join(f"{n},Title,War" for n in numbers)
+    lines = scan_lines(spark.read, write_files(tmp_path, big=text))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        records = read_records(spark, write_files(tmp_path, big=text), MOVIE_FILES)
-    assert rows_of(records, "line_no", "movie_id", "genres") == [(n, n, "War") for n in range(2, 300)]
+        records = locate_records(lines, MOVIE_FILES)
+    assert rows_of(records, "line_no", "movie_id", "genres") == [(n, n, "War") for n in numbers]
 
 
-def test_a_file_loads_whole_or_not_at_all_and_a_reload_changes_nothing(spark, tmp_path, out):
-    path = write_files(
-        tmp_path / "files", a="h\n1,First,X\n1,Second,X\n", b="h\n2,Lost,X\n\nbad\n", c="h\n01,Third,X"
-    )
-    staging, rejects = FolderTable(spark, f"{out}/s", STAGED_MOVIES), FolderTable(spark, f"{out}/r")
+def test_a_file_loads_whole_or_not_at_all_and_a_reload_changes_nothing(tmp_path, warehouse):
+    files = {"a": "h\n1,First,X\n1,Second,X\n", "b": "h\n2,Lost,X\n\nbad\n", "c": "h\n01,Third,X"}
+    path = write_files(tmp_path / "files", **files)
     for _ in range(2):
-        load_movies(spark, path, staging, rejects)
-        assert rows_of(staging.read()) == [(1, "First", "X")]
-    assert rows_of(rejects.read()) == [(f"file:{path}/b.csv", 3, "", "field_count")]
+        load_movies(warehouse, path)
+        assert rows_of(warehouse.movies.read()) == [(1, "First", "X")]
+    rejects = warehouse.table("quarantine/movies_files").read()
+    assert rows_of(rejects) == [(f"file:{path}/b.csv", 3, "", "field_count")]
 
 
-def test_a_strict_load_fails_on_a_bad_file(spark, tmp_path, out):
+def test_a_strict_load_fails_on_a_bad_file(tmp_path, out, warehouse):
     path = write_files(tmp_path / "files", a="h\n1,1,4,1\n", b="h\n1,1,good,1\n")
-    staging = FolderTable(spark, f"{out}/s", STAGED_MEANS)
     with pytest.raises(RejectedRowsError, match="good"):
-        load_ratings(spark, path, staging, FolderTable(spark, f"{out}/r"), strict=True)
+        load_ratings(warehouse, path, strict=True)
     assert not Path(out).exists()
+    load_ratings(warehouse, f"{path}/a.csv", strict=True)
+    assert rows_of(warehouse.means.read()) == [(1, 4.0)]
 
 
-def test_reports_name_the_delivered_files(spark, awkward_dir, out):
+def test_reports_name_the_delivered_files(spark, awkward_dir, out, warehouse):
     validate_csv_files(spark, awkward_dir, out)
-    verdicts = FolderTable(spark, f"{out}/file_verdicts").read().where(F.col("source") == "movies")
+    verdicts = warehouse.table("reports/file_verdicts").read().where(F.col("source") == "movies")
     assert rows_of(verdicts.drop("source")) == [
         ("B.csv", 1, 0, True),
         ("_empty.csv", 0, 0, True),
@@ -85,17 +97,21 @@ def test_reports_name_the_delivered_files(spark, awkward_dir, out):
         ("b +%é.csv", 90, 0, True),
     ]
     load_movies_csv(spark, awkward_dir, out)
-    rejects = FolderTable(spark, f"{out}/rejected_movie_files").read()
+    rejects = warehouse.table("quarantine/movies_files").read()
     assert rows_of(rejects, "file_name", "line_no") == [("a/bad.csv", 3)]
 
 
 @pytest.mark.parametrize(
     ("job", "quarantine", "n_rows"),
-    [(stage_movies, "movies_without_id", 1), (stage_rating_means, "not_votes", 2), (build_catalog, "too_wide", 1)],
+    [
+        (stage_movies, "movies_without_id", 1),
+        (stage_rating_means, "not_votes", 2),
+        (build_catalog, "too_wide", 1),
+    ],
 )
-def test_unusable_rows_are_quarantined(spark, data_dir, out, job, quarantine, n_rows):
+def test_unusable_rows_are_quarantined(spark, data_dir, out, warehouse, job, quarantine, n_rows):
     job(spark, data_dir, out)
-    assert FolderTable(spark, f"{out}/{quarantine}").read().count() == n_rows
+    assert warehouse.table(f"quarantine/{quarantine}").read().count() == n_rows
 
 
 @pytest.mark.parametrize("job", [stage_rating_means, build_catalog])
@@ -105,8 +121,17 @@ def test_strict_jobs_fail_and_write_nothing(spark, data_dir, out, job):
     assert not Path(out).exists()
 
 
+def test_the_catalog_is_built_only_once_both_tables_are_staged(spark, data_dir, out, warehouse):
+    stage_movies(spark, data_dir, out)
+    with pytest.raises(FileNotFoundError):
+        write_serving(warehouse)
+    stage_rating_means(spark, data_dir, out)
+    write_serving(warehouse)
+    assert rows_of(warehouse.catalog.read(), "genre") == [("Drama",), ("War",)]
+
+
 def test_append_doubles_the_catalog_and_replace_does_not(spark, data_dir, out):
-    sizes = [build_catalog(spark, data_dir, out, mode).count() for mode in ("append", "append", "replace")]
+    sizes = [build_catalog(spark, data_dir, out, append).count() for append in (True, True, False)]
     assert sizes == [2, 4, 2]
 
 
@@ -117,16 +142,20 @@ def test_appended_ids_go_on_after_the_highest(spark, data_dir, out):
 
 
 @pytest.mark.parametrize("stop_after", ["movies", "means"])
-def test_a_stopped_rebuild_keeps_the_old_catalog_and_resumes(spark, tmp_path, out, stop_after):
+def test_a_stopped_rebuild_keeps_the_old_catalog(spark, tmp_path, warehouse, stop_after):
+    def published():
+        by_name = spark.table(f"{warehouse.name}_serving.catalog")
+        assert rows_of(by_name) == rows_of(warehouse.catalog.read())
+        return rows_of(by_name, "title", "rating")
+
     ratings = write_files(tmp_path / "ratings", a="h\n1,1,4,1\n1,1,5,1\n")
     old = write_files(tmp_path / "old", a="h\n1,Old (2000),War\n")
     new = write_files(tmp_path / "new", a="h\n1,New (2000),War\n")
-    warehouse = Warehouse(spark, out)
     ResumableRebuild(warehouse, "monday").run(old, ratings)
     ResumableRebuild(warehouse, "tuesday").run(new, ratings, stop_after)
 
     restarted = ResumableRebuild(warehouse, "tuesday")
     assert restarted.finished_stages()[-1] == stop_after
-    assert rows_of(warehouse.catalog.read(), "title") == [("Old",)]
+    assert published() == [("Old", 4.5)]
     restarted.run(str(tmp_path / "not read again"), ratings)
-    assert rows_of(warehouse.catalog.read(), "title", "rating") == [("New", 4.5)]
+    assert published() == [("New", 4.5)]

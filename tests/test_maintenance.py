@@ -1,53 +1,72 @@
+"""Tables that are kept current must end up as a full rebuild would leave them."""
+
 from datetime import date
 
 from pyspark.sql import functions as F
 
-from reelrank.maintenance.catalog_delta import EditableCatalog, refresh_catalog_delta
-from reelrank.maintenance.changes import MergedMovies, merge_movie_changes
-from reelrank.maintenance.duckdb_sql import MERGED_MOVIES, RATING_TOTALS
+from reelrank.maintenance.catalog_delta import refresh_catalog_delta
+from reelrank.maintenance.changes import merge_changes, merge_movie_changes
+from reelrank.maintenance.duckdb_sql import (
+    MEANS_AFTER_RELOAD,
+    MERGED_MOVIES,
+    MOVIES_AFTER_RELOAD,
+    RATING_TOTALS,
+)
+from reelrank.maintenance.reloads import reload_movies_keep_existing, reload_ratings_keep_existing
 from reelrank.maintenance.totals import RatingTotals, yearly_deliveries
-from reelrank.plans.staging import read_staged_movies
+from reelrank.plans.staging import stage_movies
 from reelrank.plans.votes import read_ratings
-from reelrank.reports.rankings import monthly_leaderboards, write_leaderboards
+from reelrank.reports.history import leaderboard_table, monthly_leaderboards
 from reelrank.sources.inputs import read_input
-from reelrank.sources.tables import FolderTable
 from reelrank.streaming.duckdb_sql import EDITED_CATALOG
 from tests.comparing import assert_matches_sql, rows_of
 
 
-def test_changes_may_be_merged_in_any_order_and_more_than_once(spark, awkward_dir, out):
+def test_changes_may_be_merged_in_any_order_and_more_than_once(spark, awkward_dir, out, warehouse):
+    stage_movies(spark, awkward_dir, out)
     changes = read_input(spark, awkward_dir, "movie_changes")
     for part in (2, 0, 1, 0):
-        movies = MergedMovies(spark, out)
-        movies.start_from(read_staged_movies(spark, awkward_dir))
-        movies.merge(changes.where(F.col("change_id") % 3 == part))
-    assert_matches_sql(movies.read(), awkward_dir, MERGED_MOVIES)
+        merge_changes(warehouse, changes.where(F.col("change_id") % 3 == part))
+    merged = f"SELECT movie_id, title, genres FROM ({MERGED_MOVIES})"
+    assert_matches_sql(warehouse.movies.read(), awkward_dir, merged)
+    assert_matches_sql(merge_movie_changes(spark, awkward_dir, out), awkward_dir, MERGED_MOVIES)
 
 
-def test_changes_without_an_id_are_quarantined(spark, awkward_dir, out):
+def test_changes_without_an_id_are_quarantined(spark, awkward_dir, out, warehouse):
     merge_movie_changes(spark, awkward_dir, out)
     nameless = read_input(spark, awkward_dir, "movie_changes").where("movie_id IS NULL")
-    assert rows_of(FolderTable(spark, f"{out}/changes_without_id").read()) == rows_of(nameless) != []
+    quarantined = warehouse.table("quarantine/changes_without_id").read()
+    assert rows_of(quarantined) == rows_of(nameless) != []
+
+
+def test_repeated_reloads_change_nothing(spark, awkward_dir, out):
+    for job, sql in [
+        (reload_movies_keep_existing, MOVIES_AFTER_RELOAD),
+        (reload_ratings_keep_existing, MEANS_AFTER_RELOAD),
+    ]:
+        job(spark, awkward_dir, out)
+        assert_matches_sql(job(spark, awkward_dir, out), awkward_dir, sql)
 
 
-def test_deliveries_count_once_in_any_order(spark, awkward_dir, out):
+def test_deliveries_count_once_in_any_order(spark, awkward_dir, warehouse):
     deliveries = yearly_deliveries(read_ratings(spark, awkward_dir))[::-1]
     for name, ratings in deliveries * 2:
-        RatingTotals(spark, out).apply(name, ratings)
-    totals = RatingTotals(spark, out)
+        RatingTotals(warehouse).apply(name, ratings)
+    totals = RatingTotals(warehouse)
     assert totals.applied_deliveries() == [name for name, _ in deliveries]
     assert_matches_sql(totals.read(), awkward_dir, RATING_TOTALS)
 
 
-def test_a_refreshed_serving_table_equals_the_new_catalog(spark, awkward_dir, out):
-    refresh_catalog_delta(spark, awkward_dir, out)
-    serving = EditableCatalog(spark, f"{out}/editable_catalog")
-    assert_matches_sql(serving.read(), awkward_dir, EDITED_CATALOG)
+def test_a_refreshed_serving_table_equals_the_new_catalog(spark, awkward_dir, out, warehouse):
+    assert not refresh_catalog_delta(spark, awkward_dir, out).isEmpty()
+    assert_matches_sql(warehouse.catalog.read(), awkward_dir, EDITED_CATALOG)
+    assert refresh_catalog_delta(spark, awkward_dir, out).isEmpty()
+    assert spark.read.parquet(warehouse.catalog.versions()[-1].path).isEmpty()
 
 
-def test_one_month_of_leaderboards_can_be_replaced_alone(spark, awkward_dir, out):
-    boards = monthly_leaderboards(spark, awkward_dir, out).checkpoint()
-    december = F.col("month") == date(2023, 12, 1)
-    write_leaderboards(boards.where(december & (F.col("place") == 1)), f"{out}/monthly_leaderboards")
-    now = spark.read.parquet(f"{out}/monthly_leaderboards")
-    assert rows_of(now, *boards.columns) == rows_of(boards.where(~december | (F.col("place") == 1)))
+def test_one_month_of_leaderboards_can_be_replaced_alone(spark, awkward_dir, out, warehouse):
+    boards = monthly_leaderboards(spark, awkward_dir, out)
+    december, is_first = F.col("month") == date(2023, 12, 1), F.col("place") == 1
+    table = leaderboard_table(warehouse)
+    table.upsert(boards.where(december & is_first))
+    assert rows_of(table.read()) == rows_of(boards.where(~december | is_first))

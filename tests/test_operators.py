@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.components import connected_components
 from reelrank.operators.cooccurrence import audience_overlaps, item_sizes
+from reelrank.operators.gaps import first_free_places
 from reelrank.operators.ordered import (
     following,
     group_sum,
     numbered,
+    numbered_within,
     previous,
     running_sum,
     scan_groups,
@@ -65,7 +67,24 @@ def test_scans_equal_plain_windows(spark, keys):
 def test_numbered_rows_come_in_order_from_many_partitions(skewed):
     result = numbered(skewed, [F.desc("id")])
     assert result.rdd.getNumPartitions() > 1
-    assert [(row.row_no, row.id) for row in result.collect()] == [(n, 1000 - n) for n in range(1, 1001)]
+    numbers = [(row.row_no, row.id) for row in result.collect()]
+    assert numbers == [(n, 1000 - n) for n in range(1, 1001)]
+
+
+def test_numbers_within_a_hot_group_equal_a_plain_window(skewed):
+    plain = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id")))
+    result = numbered_within(skewed, ["key"], [F.desc("id")], "place")
+    assert rows_of(result) == rows_of(skewed.withColumn("place", plain))
+
+
+def test_free_places_are_found_across_pages(spark):
+    free = {1: [1, 2, 3], 2: [2, 4, 5], 3: [1024, 1025, 3001]}
+    taken = [(2, 1), (2, 3), (2, 900), *[(3, n) for n in range(1, 3001) if n not in free[3]]]
+    lists = spark.createDataFrame([(1, 0), (2, 3), (3, 2998)], "key INT, n_taken BIGINT")
+    taken = spark.createDataFrame(taken, "key INT, place BIGINT")
+    assert rows_of(first_free_places(lists, taken, ["key"], 3)) == [
+        (key, place, pick) for key, places in free.items() for pick, place in enumerate(places, 1)
+    ]
 
 
 @pytest.mark.parametrize("n", [-1, 0, 3, 1000, 1001, None])
@@ -78,11 +97,15 @@ def test_top_n_on_both_sides_of_the_map_side_limit(spark, n):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     facts = skewed.union(spark.range(100).select(F.lit(None), "id"))
-    lookup = spark.createDataFrame([(5, "a"), (5, "b"), (6, "c"), (None, "d")], "key BIGINT, v STRING")
-    assert rows_of(lookup_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
+    values = [(5, "a"), (5, "b"), (6, "c"), (None, "d")]
+    lookup = spark.createDataFrame(values, "key BIGINT, value STRING")
+    salted = lookup_join(facts, lookup, ["key"], how)
+    assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
 
 
-def test_salting_leaves_no_large_key(skewed):
+@pytest.mark.parametrize("hot_key", [5, None])
+def test_salting_leaves_no_large_key(skewed, hot_key):
+    skewed = skewed.replace({5: hot_key}, subset="key")
     salting = Salting(skewed.groupBy("key").count(), ["key"])
     sizes = salting.split(skewed).groupBy(*salting.join_keys).count()
     assert sizes.agg(F.max("count")).first()[0] < 80
@@ -100,7 +123,8 @@ def test_broadcast_follows_measured_size(spark, skewed):
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(1).sample(range(60), 60)
     star = [(150, leaf) for leaf in range(100, 150)]
-    links = [*itertools.pairwise(chain), *star, (200, 201), (201, 202), (202, 200), (201, 200), (9, 9)]
+    cycle = [(200, 201), (201, 202), (202, 200), (201, 200)]
+    links = [*itertools.pairwise(chain), *star, *cycle, (9, 9)]
     found = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT"))
     nodes = [*range(60), *range(100, 151), 200, 201, 202]
     assert rows_of(found) == [(node, node // 100 * 100) for node in nodes]
@@ -113,7 +137,7 @@ def test_overlaps_equal_brute_force_with_hot_items_and_users_who_vote_on_everyth
         if user < 2 or rng.random() < (0.8 if item < 3 else 0.05):
             weights[item][user] = rng.choice([-1.0, 0.5, 3.0, 5.0])
     votes = spark.createDataFrame(
-        [(user, item, weight) for item, users in weights.items() for user, weight in users.items()],
+        [(user, item, weights[item][user]) for item in weights for user in weights[item]],
         "user_id BIGINT, item BIGINT, weight DOUBLE",
     )
     items = item_sizes(votes).withColumn("min_common", 3 + F.col("item") % 2)
@@ -125,4 +149,5 @@ def test_overlaps_equal_brute_force_with_hot_items_and_users_who_vote_on_everyth
             dot = sum(weights[a][user] * weights[b][user] for user in common)
             lengths = math.hypot(*weights[a].values()) * math.hypot(*weights[b].values())
             wanted.append((a, b, len(common), pytest.approx(dot / lengths)))
-    assert rows_of(audience_overlaps(votes, items), "item_a", "item_b", "n_common", "cosine") == wanted
+    found = audience_overlaps(votes, items)
+    assert rows_of(found, "item_a", "item_b", "n_common", "cosine") == wanted

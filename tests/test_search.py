@@ -1,14 +1,19 @@
+from dataclasses import astuple, replace
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reelrank.errors import InvalidPatternError
-from reelrank.plans.catalog import clustered, read_catalog
+from reelrank.inspection.searching import genre_leaders
+from reelrank.plans.catalog import build_catalog, catalog_movies, read_catalog, read_catalog_movies
 from reelrank.plans.routines import register_routines
 from reelrank.plans.search import Search, leading_rows, matching_rows, search, search_hits
-from reelrank.plans.steps import genre_leaders
+from reelrank.searches.answers import answers
+from reelrank.searches.matching import MAX_INLINE_PATTERNS, SearchableCatalog, normalized
 from reelrank.sources.export import CsvExport
-from reelrank.sources.tables import publish
+from reelrank.sources.inputs import SCHEMAS
 from tests.comparing import plan_of, rows_of
 from tests.samples import at, write_tables
 
@@ -50,49 +55,79 @@ War,"Trailing",1999,2.0
 War,"Remake (1984)",2001,1.0
 """
 
+SEARCHES = [
+    (Search(n=1), [1, 3, 7, 12, 11]),
+    (Search(n=1, genres=""), [1, 3, 7, 12, 11]),
+    (Search(n=0), []),
+    (Search(n=-1), []),
+    (Search(n=1, year_from=2000, genres="Drama"), [2]),
+    (Search(year_from=1999, year_to=2001, genres="War"), [9, 10]),
+    (Search(year_from=2005, year_to=1999), []),
+    (Search(year_to=100_000, genres="War"), [11, 9, 10]),
+    (Search(pattern="^Z"), [6]),
+    (Search(pattern="zebra"), []),
+    (Search(pattern="2001"), []),
+    (Search(pattern="' OR ''='"), []),
+    (Search(n=1, genres="War|Drama"), [1, 11]),
+    (Search(n=1, genres="drama|War"), [11, 1]),
+    (Search(n=2, genres="Drama|Drama"), [1, 2, 1, 2]),
+    (Search(n=5000, genres="Tie"), [7, 8, 6]),
+    (Search(genres="Western"), []),
+]
+
 
 @pytest.fixture(scope="module")
 def catalog(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("search")
+    folder, day = tmp_path_factory.mktemp("search"), at("2024-01-01")
     data_dir = write_tables(
         folder,
         movies=[(line_no, *movie[:3]) for line_no, movie in enumerate(MOVIES)],
-        ratings=[(None, movie[0], vote, None, at("2024-01-01")) for movie in MOVIES for vote in movie[3]],
+        ratings=[(None, key, vote, None, day) for key, _, _, votes in MOVIES for vote in votes],
     )
-    return publish(clustered(read_catalog(spark, data_dir)), str(folder / "catalog"))
+    return build_catalog(spark, data_dir)
 
 
 def exported_text(export):
     return "".join(part.read_text("utf-8") for part in sorted(Path(export.folder).glob("part-*")))
 
 
-@pytest.mark.parametrize(
-    ("query", "movie_ids"),
-    [
-        (Search(n=1), [1, 3, 7, 12, 11]),
-        (Search(n=1, genres=""), [1, 3, 7, 12, 11]),
-        (Search(n=0), []),
-        (Search(n=-1), []),
-        (Search(n=1, year_from=2000, genres="Drama"), [2]),
-        (Search(year_from=1999, year_to=2001, genres="War"), [9, 10]),
-        (Search(year_from=2005, year_to=1999), []),
-        (Search(year_to=100_000, genres="War"), [11, 9, 10]),
-        (Search(pattern="^Z"), [6]),
-        (Search(pattern="zebra"), []),
-        (Search(pattern="2001"), []),
-        (Search(pattern="' OR ''='"), []),
-        (Search(n=1, genres="War|Drama"), [1, 11]),
-        (Search(n=1, genres="drama|War"), [11, 1]),
-        (Search(n=2, genres="Drama|Drama"), [1, 2, 1, 2]),
-        (Search(n=5000, genres="Tie"), [7, 8, 6]),
-        (Search(genres="Western"), []),
-    ],
-    ids=str,
-)
+@pytest.mark.parametrize(("query", "movie_ids"), SEARCHES, ids=str)
 def test_hits_and_their_order(catalog, query, movie_ids):
     assert [hit.movie_id for hit in search_hits(catalog, query).collect()] == movie_ids
 
 
+@pytest.mark.parametrize("max_inline", [MAX_INLINE_PATTERNS, 1])
+def test_a_table_of_searches_gets_the_hits_of_each_search_alone(spark, catalog, max_inline):
+    rows = [(number, *astuple(query)) for number, (query, _) in enumerate(SEARCHES)]
+    searches = normalized(spark.createDataFrame(rows, SCHEMAS["saved_searches"]))
+    answered = answers(searches, SearchableCatalog(catalog, max_inline))
+    assert rows_of(answered, "search_id", "row_no", "movie_id") == [
+        (number, row_no, movie_id)
+        for number, (_, movie_ids) in enumerate(SEARCHES)
+        for row_no, movie_id in enumerate(movie_ids, start=1)
+    ]
+
+
+@settings(max_examples=5, deadline=None, database=None)
+@given(
+    st.lists(st.sampled_from(["Drama", "drama", "War", "Twin", "Cooking"]), min_size=1, max_size=3),
+    st.builds(Search, st.integers(1, 3), year_from=st.none() | st.integers(1989, 2011)),
+)
+def test_a_search_is_the_heads_of_its_genres_full_rankings(catalog, genres, query):
+    def movie_ids(single):
+        return [hit.movie_id for hit in search_hits(catalog, single).collect()]
+
+    rankings = [movie_ids(replace(query, n=None, genres=genre)) for genre in sorted(genres)]
+    heads = [movie_id for ranking in rankings for movie_id in ranking[: query.n]]
+    assert movie_ids(replace(query, genres="|".join(genres))) == heads
+
+
+def test_both_forms_of_the_catalog_agree(spark, awkward_dir):
+    direct = read_catalog_movies(spark, awkward_dir)
+    gathered = catalog_movies(read_catalog(spark, awkward_dir))
+    assert rows_of(gathered, *direct.columns) == rows_of(direct)
+
+
 def test_an_invalid_pattern_fails_even_without_a_title_to_test(catalog):
     with pytest.raises(InvalidPatternError):
         search(catalog.limit(0), Search(pattern="(war"))
@@ -114,6 +149,7 @@ def test_export_files_in_name_order_are_the_ranking(spark, catalog, out):
         ("", Search()),
         ("4", Search(n=4)),
         ("0", Search(n=0)),
+        ("5000, genre_name => 'war'", Search(n=5000, genres="War")),
         ("NULL, 'e', 2000, 2005, NULL", Search(None, "e", 2000, 2005)),
         ("2, NULL, NULL, NULL, 'tié  '", Search(n=2, genres="Tie")),
         ("NULL, NULL, 2005, 1999, 'War'", Search(n=0)),
@@ -126,6 +162,13 @@ def test_sql_routine_equals_the_dataframe_search(spark, catalog, arguments, quer
     assert rows_of(called) == rows_of(leading_rows(catalog, query))
 
 
+def test_sql_routine_with_a_small_n_is_one_pruned_scan(spark, catalog):
+    register_routines(catalog)
+    plan = plan_of(spark.sql("SELECT * FROM rated_films(10, genre_name => 'drama')"))
+    assert plan.count("PushedFilters") == 1 and "EqualTo(genre_key,DRAMA)" in plan
+    assert "TakeOrderedAndProject" in plan
+
+
 def test_filters_reach_the_stored_table(catalog):
     plan = plan_of(matching_rows(catalog, Search(year_from=1990, genres="drama|War")))
     pushed = next(line for line in plan.splitlines() if line.startswith("PushedFilters"))

@@ -1,137 +1,161 @@
 """Streams that are stopped in the middle of a batch, and streams whose rows come in any order."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.plans.catalog import read_catalog
-from reelrank.plans.staging import read_staged_movies, staged_means
+from reelrank.plans.staging import read_staged_means, read_staged_movies
 from reelrank.plans.votes import is_complete_vote, is_late, is_vote, read_ratings
-from reelrank.sources.csv_files import scan_lines, write_delivered_files
-from reelrank.sources.inputs import read_input
+from reelrank.session import BACKLOG_BATCHES, session_settings
+from reelrank.sources.inputs import input_path, read_input
 from reelrank.streaming import duckdb_sql as sql
 from reelrank.streaming.charts import DailyGenreVotes, GenreLeaderboard, MostVotedCharts
 from reelrank.streaming.listings import FirstWeekVotes, LiveCatalog
 from reelrank.streaming.requests import BestHitAnswers
-from reelrank.streaming.runner import Feed, replay
 from reelrank.streaming.sessions import RatingSessions, stream_rating_sessions
 from reelrank.streaming.votes import CleanVotes, CurrentVoteMeans, RatingFileMeans
 from tests.comparing import assert_matches_sql, rows_of
 from tests.samples import at, write_tables
 
 
-def plain(job):
-    return lambda spark, data_dir, folder: job(spark, folder)
+@pytest.fixture
+def one_batch_per_run(spark):
+    with session_settings(spark, {BACKLOG_BATCHES: "1"}):
+        yield
 
 
-def with_movies(job):
-    return lambda spark, data_dir, folder: job(read_staged_movies(spark, data_dir), folder)
+def new_job(kind, warehouse, data_dir):
+    """A job with the static tables that its kind needs."""
+    static = {
+        GenreLeaderboard: [read_staged_movies],
+        DailyGenreVotes: [read_staged_movies],
+        LiveCatalog: [read_staged_movies, read_staged_means],
+        BestHitAnswers: [read_catalog],
+    }
+    return kind(warehouse, *[read(warehouse.spark, data_dir) for read in static.get(kind, [])])
 
 
-def live_catalog(spark, data_dir, folder):
-    means = staged_means(read_ratings(spark, data_dir))
-    return LiveCatalog(read_staged_movies(spark, data_dir), means, folder)
+def deliver_a_third(spark, data_dir, table, landing_dir, number):
+    """Add every third row of a table, in no order of time, to a data folder that is watched."""
+    rows = read_input(spark, data_dir, table).withColumn("no", F.monotonically_increasing_id())
+    part = rows.where(F.col("no") % 3 == number).drop("no")
+    part.write.parquet(input_path(landing_dir, table), "append")
 
 
-def best_hits(spark, data_dir, folder):
-    return BestHitAnswers(read_catalog(spark, data_dir), folder)
-
-
-def patient_charts(spark, data_dir, folder):
-    return MostVotedCharts(spark, folder, allowed_delay="30000 days")
-
-
-def forget_the_end_of_a_batch(folder: str, batch_id: int, last_write_too: bool) -> None:
-    """Leave a job's folder as if the job had died before it could finish that batch."""
-    for commit in Path(folder).glob("checkpoints/*/commits/*"):
+def forget_the_end_of_a_batch(warehouse, batch_id, last_write_too):
+    """Leave a warehouse as if its job had died before it could finish that batch."""
+    folder = Path(warehouse.folder.removeprefix("file:"))
+    for commit in folder.glob("streams/*/checkpoint/commits/*"):
         if commit.name in (str(batch_id), f".{batch_id}.crc"):
             commit.unlink()
     if last_write_too:
-        markers = Path(folder).glob(f"*/*-batch{batch_id}/_SUCCESS")
+        markers = folder.rglob(f"*-batch{batch_id}/_SUCCESS")
         max(markers, key=lambda marker: marker.stat().st_mtime_ns).unlink()
 
 
-@pytest.mark.parametrize(
-    ("make_job", "tables", "expected"),
-    [
-        pytest.param(plain(CleanVotes), ["ratings"], sql.DISTINCT_VOTES, id="clean"),
-        pytest.param(plain(CurrentVoteMeans), ["ratings"], sql.CURRENT_VOTE_MEANS, id="means"),
-        pytest.param(plain(RatingSessions), ["ratings"], sql.RATING_SESSIONS, id="sessions"),
-        pytest.param(with_movies(GenreLeaderboard), ["ratings"], sql.GENRE_LEADERBOARD, id="top"),
-        pytest.param(with_movies(DailyGenreVotes), ["ratings"], sql.DAILY_GENRE_VOTES, id="daily"),
-        pytest.param(patient_charts, ["ratings"], sql.FOUR_WEEK_CHARTS, id="charts"),
-        pytest.param(live_catalog, ["movie_changes"], sql.EDITED_CATALOG, id="edits"),
-        pytest.param(best_hits, ["search_log"], sql.BEST_HITS, id="requests"),
-        pytest.param(
-            plain(FirstWeekVotes), ["movie_changes", "ratings"], sql.FIRST_WEEK_VOTES, id="weeks"
-        ),
-    ],
-)
-def test_shuffled_input_and_interrupted_batches(spark, awkward_dir, tmp_path, make_job, tables, expected):
-    folder = str(tmp_path / "job")
+FINAL_RESULTS = {
+    CleanVotes: sql.DISTINCT_VOTES,
+    CurrentVoteMeans: sql.CURRENT_VOTE_MEANS,
+    RatingSessions: sql.RATING_SESSIONS,
+    GenreLeaderboard: sql.GENRE_LEADERBOARD,
+    DailyGenreVotes: sql.DAILY_GENRE_VOTES,
+    MostVotedCharts: sql.FOUR_WEEK_CHARTS,
+    LiveCatalog: sql.EDITED_CATALOG,
+    BestHitAnswers: sql.BEST_HITS,
+    FirstWeekVotes: sql.FIRST_WEEK_VOTES,
+}
+
+
+@pytest.mark.parametrize("kind", FINAL_RESULTS)
+@pytest.mark.usefixtures("one_batch_per_run")
+def test_shuffled_input_and_interrupted_batches(spark, awkward_dir, tmp_path, warehouse, kind):
+    landing_dir = str(tmp_path / "landing")
     for batch_id in range(3):
-        streams = []
-        for name in tables:
-            rows, landing = read_input(spark, awkward_dir, name), str(tmp_path / name)
-            shuffled = rows.withColumn("batch", F.monotonically_increasing_id() % 3)
-            shuffled.where(F.col("batch") == batch_id).drop("batch").write.parquet(landing, "append")
-            streams.append(spark.readStream.schema(rows.schema).parquet(landing))
-        make_job(spark, awkward_dir, folder).catch_up(*streams)
+        for table in kind.inputs:
+            deliver_a_third(spark, awkward_dir, table, landing_dir, batch_id)
+        result = new_job(kind, warehouse, awkward_dir).run(landing_dir)
         if batch_id:
-            forget_the_end_of_a_batch(folder, batch_id, last_write_too=batch_id == 2)
-            job = make_job(spark, awkward_dir, folder)
-            job.catch_up(*streams)
-    assert_matches_sql(job.read(), awkward_dir, expected)
-
-
-def test_a_repeated_batch_of_files_doubles_neither_votes_nor_bad_lines(spark, awkward_dir, tmp_path, out):
-    landing = str(tmp_path / "landing")
-    write_delivered_files(read_input(spark, awkward_dir, "rating_lines"), landing)
-    job = RatingFileMeans(spark, out)
-    job.catch_up(scan_lines(spark.readStream, landing))
-    forget_the_end_of_a_batch(out, 0, last_write_too=True)
-    job.catch_up(scan_lines(spark.readStream, landing))
-    assert_matches_sql(job.read(), awkward_dir, sql.MEANS_OF_GOOD_LINES)
+            forget_the_end_of_a_batch(warehouse, batch_id, last_write_too=batch_id == 2)
+            result = new_job(kind, warehouse, awkward_dir).run(landing_dir)
+    assert_matches_sql(result, awkward_dir, FINAL_RESULTS[kind])
+
+
+def test_a_backlog_takes_several_batches_and_a_second_run_adds_nothing(small_dir, warehouse):
+    for _ in range(2):
+        job = MostVotedCharts(warehouse)
+        assert_matches_sql(job.run(small_dir), small_dir, sql.FOUR_WEEK_CHARTS)
+        assert len(job.weekly.versions()) == 3
+
+
+@pytest.mark.usefixtures("one_batch_per_run")
+def test_a_file_with_an_old_time_is_not_skipped(spark, small_dir, tmp_path, warehouse):
+    landing_dir, job = tmp_path / "landing", CleanVotes(warehouse)
+    for number in range(3):
+        known = set(landing_dir.rglob("part-*"))
+        deliver_a_third(spark, small_dir, "ratings", str(landing_dir), number)
+        if number == 2:
+            for path in set(landing_dir.rglob("part-*")) - known:
+                os.utime(path, (1e9, 1e9))
+        job.run(str(landing_dir))
+    assert_matches_sql(job.read(), small_dir, sql.DISTINCT_VOTES)
+
+
+@pytest.mark.usefixtures("one_batch_per_run")
+def test_a_repeated_batch_of_files_doubles_neither_votes_nor_bad_lines(awkward_dir, warehouse):
+    job = RatingFileMeans(warehouse)
+    job.run(awkward_dir)
+    forget_the_end_of_a_batch(warehouse, 0, last_write_too=True)
+    assert_matches_sql(job.run(awkward_dir), awkward_dir, sql.MEANS_OF_GOOD_LINES)
     reasons = [*["rating"] * 6, "movie_id", "field_count"]
     assert rows_of(job.bad_lines.read(), "file_name", "line_no", "reason") == [
         ("01", line_no, reason) for line_no, reason in enumerate(reasons, start=3)
     ]
 
 
-def test_side_tables_hold_what_was_set_apart(spark, awkward_dir, out):
+@pytest.mark.usefixtures("one_batch_per_run")
+def test_side_tables_hold_what_was_set_apart(spark, awkward_dir, warehouse):
+    kinds = CleanVotes, DailyGenreVotes, BestHitAnswers, LiveCatalog
+    clean, daily, answers, edits = jobs = [new_job(kind, warehouse, awkward_dir) for kind in kinds]
+    for job in jobs:
+        job.run(awkward_dir)
+
     ratings, catalog = read_ratings(spark, awkward_dir), read_catalog(spark, awkward_dir)
-    clean = CleanVotes(spark)
-    replay(clean, Feed(ratings, "received_at", deliveries=1))
     assert clean.incomplete.read().count() == ratings.where(~is_complete_vote()).count() > 0
-
-    daily = DailyGenreVotes(read_staged_movies(spark, awkward_dir))
-    replay(daily, Feed(ratings, "received_at", deliveries=1))
     late = ratings.where(is_vote() & is_late()).join(catalog, "movie_id", "left_semi")
     assert daily.late_votes.read().count() == late.count() > 0
-
-    log, answers = read_input(spark, awkward_dir, "search_log"), BestHitAnswers(catalog)
-    replay(answers, Feed(log, "requested_at", deliveries=1))
+    log = read_input(spark, awkward_dir, "search_log")
     invalid = log.where(F.col("title_regex").isin("(war", "*war")).distinct()
     assert rows_of(answers.invalid.read()) == rows_of(invalid, "request_id", "title_regex")
+    nameless = read_input(spark, awkward_dir, "movie_changes").where("movie_id IS NULL")
+    assert rows_of(edits.without_id.read()) == rows_of(nameless) != []
 
 
 def test_a_late_vote_joins_two_sessions(spark, tmp_path):
     def vote(minute, arrival_day):
         return 1, 1, 3.0, at("2024-01-01", minutes=minute), at("2024-01-02", days=arrival_day)
 
-    data_dir = write_tables(tmp_path, ratings=[vote(0, 0), vote(60, 0), vote(91, 5), vote(30, 9)])
-    assert rows_of(stream_rating_sessions(spark, data_dir), "n_votes") == [(1,), (3,)]
+    landing_dir, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    deliveries = [[vote(0, 0), vote(60, 0), vote(91, 5)], [vote(30, 9)]]
+    for number, (votes, sizes) in enumerate(zip(deliveries, [[1, 1, 1], [1, 3]], strict=True)):
+        ratings = read_ratings(spark, write_tables(tmp_path / str(number), ratings=votes))
+        ratings.write.parquet(input_path(landing_dir, "ratings"), "append")
+        sessions = stream_rating_sessions(spark, landing_dir, out)
+        assert rows_of(sessions, "n_votes") == [(size,) for size in sizes]
 
 
-def test_a_job_can_keep_running(spark, small_dir):
-    feed = Feed(read_ratings(spark, small_dir), "received_at", deliveries=2)
-    job = GenreLeaderboard(read_staged_movies(spark, small_dir))
-    feed.deliver(0)
-    (query,) = job.start(feed.stream(), every="100 milliseconds")
+def test_a_job_can_keep_running(spark, small_dir, tmp_path, warehouse):
+    landing_dir, job = str(tmp_path / "landing"), new_job(GenreLeaderboard, warehouse, small_dir)
+    deliver_a_third(spark, small_dir, "ratings", landing_dir, 0)
+    query = job.start(job.open_stream(landing_dir, "ratings", batches=1), every="100 milliseconds")
     try:
+        for number in (1, 2):
+            query.processAllAvailable()
+            deliver_a_third(spark, small_dir, "ratings", landing_dir, number)
+        # The first wait may be ended by a look at the folder that began before the last delivery.
         query.processAllAvailable()
-        feed.deliver(1)
         query.processAllAvailable()
     finally:
         query.stop()

@@ -1,12 +1,14 @@
+"""Stored tables: what readers see after finished, repeated and unfinished writes."""
+
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelrank.sources.tables import FolderTable, KeyedTable, insert_missing
+from reelrank.sources.tables import FolderTable, KeyedTable
 from reelrank.sources.warehouse import Warehouse
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 SCHEMA = "movie_id BIGINT, rating FLOAT"
 
@@ -52,22 +54,37 @@ def test_failed_and_unfinished_writes_are_not_seen(spark, out, rows):
     assert rows_of(table.read()) == [(4, 4.0)]
 
 
-def test_upserts_keep_the_newest_row_across_merges(spark, out, rows):
-    table = KeyedTable(spark, out, SCHEMA, ["movie_id"], merge_every=2)
-    for step in range(1, 6):
-        table.upsert(rows((0, float(step)), (step, 0.0)))
+def test_upserts_keep_the_newest_row_across_compactions(spark, out, rows):
+    table = KeyedTable(spark, out, SCHEMA, ["movie_id"], max_versions=2)
+    for step in (1, 2, 3, 4, 5, 3):
+        table.upsert(rows((0, float(step)), (step, 0.0)), f"step{step}")
         assert len(table.live_versions()) <= 2
     assert rows_of(table.read()) == [(0, 5.0), *[(step, 0.0) for step in range(1, 6)]]
     assert rows_of(table.read(only=rows((0, 0.0)).select("movie_id"))) == [(0, 5.0)]
 
 
+def test_an_upsert_replaces_or_removes_all_rows_of_its_keys(spark, out, rows):
+    table = KeyedTable(spark, out, SCHEMA, ["movie_id"])
+    table.replace(rows((1, 1.0), (1, 2.0), (2, 1.0), (2, 2.0), (3, 1.0)))
+    table.upsert(rows((1, 3.0), (1, 3.0), (2, None)), removed=F.col("rating").isNull())
+    assert rows_of(table.read()) == [(1, 3.0), (1, 3.0), (3, 1.0)]
+    assert rows_of(table.read().where("rating < 3")) == [(3, 1.0)]
+    assert "SortMergeJoin" not in plan_of(table.read())
+    table.append(rows((1, 4.0), (2, 4.0)))
+    assert rows_of(table.read()) == [(1, 3.0), (1, 3.0), (1, 4.0), (2, 4.0), (3, 1.0)]
+    with pytest.raises(ValueError, match="upserts"):
+        FolderTable(spark, out).read()
+
+
 def test_warehouse_tables_are_found_by_name_and_by_folder(spark, tmp_path, rows):
     folder, name = str(tmp_path / "it's here"), "table_test_staging.mean_ratings"
     warehouse = Warehouse(spark, folder, "table_test")
-    insert_missing(warehouse.means, rows((1, 1.0)))
-    insert_missing(warehouse.means, rows((1, 5.0), (2, 2.0)))
+    warehouse.means.insert_missing(rows((1, 1.0)), "movie_id")
+    warehouse.means.insert_missing(rows((1, 5.0), (2, 2.0)), "movie_id")
+    assert warehouse.register()["mean_ratings"] == name
     assert rows_of(spark.table(name)) == [(1, 1.0), (2, 2.0)]
     warehouse.means.replace(rows((3, 3.0)))
+    warehouse.register()
     assert rows_of(spark.table(name)) == [(3, 3.0)]
     spark.sql(f"DROP TABLE {name}")
-    assert rows_of(Warehouse(spark, folder, "table_test").means.read()) == [(3, 3.0)]
+    assert rows_of(Warehouse(spark, folder).means.read()) == [(3, 3.0)]
