@@ -37,3 +37,8 @@ def stored_rating(mean: Column) -> Column:
 def shown_rating(rating: Column) -> Column:
     """A stored rating as search results show it, at one decimal."""
     return F.rint(rating.cast("double") * 10.0) / 10.0
+
+
+def in_millionths(score: str) -> Column:
+    """A sum at six decimals, to rank by, so that its order of addition cannot part equal scores."""
+    return F.floor(F.col(score) * 1e6 + 0.5)

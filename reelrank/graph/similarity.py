@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.ratings import in_millionths
 from reelrank.operators.cooccurrence import as_entries, audience_overlaps, item_sizes
+from reelrank.operators.minhash import likely_overlaps
 from reelrank.operators.ordered import top_n
 from reelrank.plans.votes import current_votes, rated_pairs, read_ratings
 from reelrank.workspace import stored
@@ -20,20 +22,24 @@ def similar_movies(votes: DataFrame, n: int, min_common: int) -> DataFrame:
         "n_common",
         F.col("cosine").alias("similarity"),
     )
-    # Rounding keeps floating-point noise from deciding between equally similar movies.
-    order = [F.round("similarity", 6).desc(), "other_movie_id"]
+    order = [in_millionths("similarity").desc(), "other_movie_id"]
     nearest = top_n(neighbours, ["movie_id"], order, n)
     return nearest.select("movie_id", "place", "other_movie_id", "n_common", "similarity")
 
 
-def similar_audiences(rated: DataFrame, min_overlap: float, min_voters: int) -> DataFrame:
-    """All pairs of movies in distinct (user_id, movie_id) rows whose voters overlap enough."""
+def similar_audiences(
+    rated: DataFrame, min_overlap: float, min_voters: int, exact: bool = False
+) -> DataFrame:
+    """The pairs of movies in distinct (user_id, movie_id) rows whose voters overlap enough."""
     entries = as_entries(stored(rated), "movie_id")
-    # Such a pair shares that part of either audience at least, which rules out most pairs early.
-    min_common = F.greatest(F.floor(F.col("audience") * min_overlap), F.lit(1))
-    movies = item_sizes(entries).where(F.col("audience") >= min_voters)
+    if exact:
+        # Such a pair shares that part of either audience at least, which rules out most pairs.
+        min_common = F.greatest(F.floor(F.col("audience") * min_overlap), F.lit(1))
+        movies = item_sizes(entries).where(F.col("audience") >= min_voters)
+        pairs = audience_overlaps(entries, movies.withColumn("min_common", min_common))
+    else:
+        pairs = likely_overlaps(entries, min_overlap, min_voters)
     overlap = F.col("n_common") / (F.col("audience_a") + F.col("audience_b") - F.col("n_common"))
-    pairs = audience_overlaps(entries, movies.withColumn("min_common", min_common))
     return pairs.where(overlap >= min_overlap).select(
         F.col("item_a").alias("movie_id_a"),
         F.col("item_b").alias("movie_id_b"),
@@ -61,8 +67,22 @@ def approx_similar_audiences(
     """Find pairs of movies rated by largely the same accounts, such as one voting ring's targets.
 
     ``overlap`` is the number of voters of both divided by that of either, among movies with at
-    least ``min_voters``. An estimate would serve this purpose, but no pair is in fact missed.
+    least ``min_voters``. The figures are exact, but pairs are found by MinHash, which misses about
+    one in a hundred of those that only just reach ``min_overlap``.
 
     Returns (movie_id_a, movie_id_b, n_common, overlap).
     """
     return similar_audiences(rated_pairs(read_ratings(spark, data_dir)), min_overlap, min_voters)
+
+
+def all_similar_audiences(
+    spark: SparkSession, data_dir: str, min_overlap: float = 0.3, min_voters: int = 10
+) -> DataFrame:
+    """Find every pair of movies rated by largely the same accounts, when none may be missed.
+
+    This is the exact form of ``approx_similar_audiences``, and costs much more on large data.
+
+    Returns (movie_id_a, movie_id_b, n_common, overlap).
+    """
+    rated = rated_pairs(read_ratings(spark, data_dir))
+    return similar_audiences(rated, min_overlap, min_voters, exact=True)

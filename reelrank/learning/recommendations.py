@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.learning.evaluation import hold_out_last_votes, report
-from reelrank.operators.gaps import first_free_places
-from reelrank.operators.ordered import numbered_within, top_n
-from reelrank.operators.skew import Lookup, broadcast_if_small, lookup_join
+from reelrank.operators.ordered import top_n
+from reelrank.operators.skew import lookup_join
+from reelrank.operators.unseen import first_unseen
 from reelrank.plans.catalog import per_genre, read_listable_movies, with_genres
 from reelrank.plans.votes import current_votes, read_ratings
 from reelrank.sources.warehouse import Warehouse
@@ -74,27 +74,22 @@ class TasteModel:
         """For each user and list, the ``n`` most popular unseen movies, numbered by ``pick``."""
         lists = F.explode(F.array_append(F.map_keys("genre_shares"), _ALL_MOVIES))
         entries = self.movies.select("movie_id", "share", lists.alias("genre_key"))
-        ranked = numbered_within(entries, ["genre_key"], [F.desc("share"), "movie_id"], "place")
-        ranking = Lookup(ranked.drop("share"))
-
-        wanted = users.join(self.users, "user_id", "left").select(
-            "user_id",
-            F.explode(F.array_append(_favourite_genres(), _ALL_MOVIES)).alias("genre_key"),
-            F.zeroifnull(F.ceil("n_votes")).alias("n_taken"),
-        )
-        taken = ranking.join(seen.select("user_id", "movie_id"), ["movie_id"])
-        picks = first_free_places(checkpointed(wanted), taken, ["user_id", "genre_key"], n)
-        return ranking.join(picks, ["genre_key", "place"]).drop("place")
+        own_lists = F.explode(F.array_append(_favourite_genres(), _ALL_MOVIES)).alias("genre_key")
+        wanted = users.join(self.users, "user_id", "left").select("user_id", own_lists)
+        order = [F.desc("share"), "movie_id"]
+        return first_unseen(entries, order, seen.select("user_id", "movie_id"), wanted, n)
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Add to a few (user_id, movie_id) rows per user the chance that the movie comes next."""
+        """Each distinct one of a few (user_id, movie_id) per user, with the movie's chance."""
 
         def add_genre(total: Column, genre: Column) -> Column:
             own_votes = F.zeroifnull(F.try_element_at("genre_votes", genre["key"]))
             return total + own_votes / genre["value"]
 
-        known = pairs.join(broadcast_if_small(self.users), "user_id", "left")
-        known = lookup_join(known, self.movies, ["movie_id"])
+        # Users are offered much the same movies, so those few are usually broadcast.
+        offered = self.movies.join(pairs.select("movie_id").distinct(), "movie_id", "left_semi")
+        by_user = pairs.repartition("user_id").distinct().join(self.users, "user_id", "left")
+        known = lookup_join(by_user, offered, ["movie_id"])
         habit = F.aggregate(F.map_entries("genre_shares"), F.lit(0.0), add_genre)
         own_and_prior = habit / F.size("genre_shares") + _PRIOR_VOTES
         lift = own_and_prior / (F.zeroifnull("n_votes") + _PRIOR_VOTES)
@@ -134,7 +129,7 @@ def recommend_movies(
     shortlist = checkpointed(model.shortlist(held_out.select("user_id"), training, n))
 
     pair = ["user_id", "movie_id"]
-    scored = model.score(shortlist.select(*pair).distinct())
+    scored = model.score(shortlist.select(*pair))
     best = top_n(scored, ["user_id"], [F.desc("score"), "movie_id"], n)
     best = best.select("user_id", "place", "movie_id", "score")
     lists = warehouse.publish(f"{_MODEL}/lists", best)

@@ -81,7 +81,7 @@ def refresh_catalog_delta(
     """
     warehouse = Warehouse(spark, output_dir)
     movies, ratings = read_staged_movies(spark, data_dir), read_ratings(spark, data_dir)
-    if not warehouse.catalog.versions():
+    if not warehouse.catalog.exists():
         earlier_means = staged_means(ratings.where(received_before(snapshot)))
         warehouse.catalog.replace(clustered(catalog_rows(movies, earlier_means)))
     edited = edited_movies(movies, read_input(spark, data_dir, "movie_changes"))

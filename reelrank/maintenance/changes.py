@@ -110,7 +110,7 @@ def merge_movie_changes(
     Returns (movie_id, title, genres, last_change_id), where the last is null if never edited.
     """
     warehouse = Warehouse(spark, output_dir)
-    if not warehouse.movies.versions():
+    if not warehouse.movies.exists():
         warehouse.movies.replace(read_staged_movies(spark, data_dir))
     merge_changes(warehouse, read_input(spark, data_dir, "movie_changes"))
     change_id = F.col("change_id").alias("last_change_id")

@@ -9,9 +9,9 @@ Both kinds of skew are handled without losing a pair:
 
 * An item with more votes than a block should have is a block of its own. Its tiles are sharded by
   user where they would be too large, and Spark adds up the shards.
-* A user with a vast number of votes is not multiplied out. A pair needs ``min_common`` users, so
-  it is still found when an item's ``min_common - 1`` busiest users are left out; these are then
-  looked up only for the pairs that were found.
+* A *dense* user, who has voted on a vast number of items, is not multiplied out. Their votes travel
+  as a column of the items instead, and are added to the pairs that other users bring up. There are
+  fewer such columns than a pair needs users, so no pair rests on them alone.
 """
 
 import bisect
@@ -31,14 +31,16 @@ from reelrank.operators.skew import lookup_join
 from reelrank.session import rows_per_task, session_settings, shuffle_partitions
 from reelrank.workspace import checkpointed
 
+MAX_DENSE_USERS = 8
+
 _TILE = ["row_block", "column_block", "shard", "n_shards", "n_hot"]
-_PAIRS = (
-    "item_a BIGINT, item_b BIGINT, audience_a BIGINT, audience_b BIGINT, "
-    "min_common BIGINT, n_common BIGINT, cosine DOUBLE"
+_PAIR = ["item_a", "item_b", "audience_a", "audience_b"]
+_PARTS = (
+    "item_a BIGINT, item_b BIGINT, audience_a BIGINT, audience_b BIGINT, min_common BIGINT, "
+    "n_sparse BIGINT, sparse_cosine DOUBLE, n_dense BIGINT, dense_cosine DOUBLE"
 )
+_DENSE = "dense_weight_"
 _PRODUCTS_PER_BATCH = 1 << 16
-# Looking a user up beats multiplying them out once they outweigh an item's other users this much.
-_LOOKUP_ADVANTAGE = 4
 # Pairs this close to the last of the best are kept too, so that callers may round before ranking.
 _TIE_MARGIN = 2e-6
 # At this value Spark stops re-measuring an Arrow batch after every row, which would take longer
@@ -63,17 +65,24 @@ def audience_overlaps(votes: DataFrame, items: DataFrame, best: int | None = Non
     """
     spark = votes.sparkSession
     items = checkpointed(items.where(F.col("audience") >= F.col("min_common")))
+    n_votes, fewest_common = items.agg(F.sum("audience"), F.min("min_common")).first()
+    dense = dense_users(votes, min((fewest_common or 0) - 1, MAX_DENSE_USERS))
+    sparse_votes = votes.where(~F.col("user_id").isin(dense))
+    tiled = _tiled(sparse_votes, _with_dense_weights(items, votes, dense), n_votes or 0)
 
     def multiply(table: pa.Table) -> pa.Table:
         return _Tile(table).wanted_pairs(best)
 
     # The work in a tile far exceeds its size, so its partitions must not be coalesced by size.
-    tiled = _tiled(votes, items).repartition(4 * shuffle_partitions(spark), *_TILE)
+    tiles = tiled.repartition(4 * shuffle_partitions(spark), *_TILE).groupBy(*_TILE)
     with session_settings(spark, _UNMEASURED_BATCHES):
-        parts = checkpointed(tiled.groupBy(*_TILE).applyInArrow(multiply, _PAIRS))
+        parts = checkpointed(tiles.applyInArrow(multiply, _PARTS))
+    # Each shard of a tile has its own sparse users, but all report the same dense ones.
+    n_common = F.sum("n_sparse") + F.max("n_dense")
+    cosine = F.sum("sparse_cosine") + F.max("dense_cosine")
     return (
-        parts.groupBy("item_a", "item_b", "audience_a", "audience_b", "min_common")
-        .agg(F.sum("n_common").alias("n_common"), F.sum("cosine").alias("cosine"))
+        parts.groupBy(*_PAIR, "min_common")
+        .agg(n_common.alias("n_common"), cosine.alias("cosine"))
         .where(F.col("n_common") >= F.col("min_common"))
         .drop("min_common")
     )
@@ -90,6 +99,27 @@ def item_sizes(votes: DataFrame) -> DataFrame:
     return votes.groupBy("item").agg(F.count("*").alias("audience"), norm.alias("norm"))
 
 
+def dense_users(votes: DataFrame, at_most: int) -> list[int]:
+    """The busiest of the users whose votes alone make more pairs than a task should hold."""
+    if at_most < 1:
+        return []
+    degrees = votes.groupBy("user_id").count()
+    busy = degrees.where(F.col("count") > math.isqrt(2 * rows_per_task(votes.sparkSession)))
+    return [row.user_id for row in busy.orderBy(F.desc("count"), "user_id").take(at_most)]
+
+
+def _with_dense_weights(items: DataFrame, votes: DataFrame, users: list[int]) -> DataFrame:
+    """Give the items one column for each of these users: that user's weight, or null."""
+    if not users:
+        return items
+    weights = [
+        F.max(F.when(F.col("user_id") == user, F.col("weight"))).alias(f"{_DENSE}{number}")
+        for number, user in enumerate(users)
+    ]
+    by_item = votes.where(F.col("user_id").isin(users)).groupBy("item").agg(*weights)
+    return items.join(by_item, "item", "left")
+
+
 def _block_count(votes: DataFrame, n_votes: int) -> int:
     """The fewest blocks that busy all cores and give each side of a tile a task's worth of rows.
 
@@ -110,13 +140,12 @@ def _block_count(votes: DataFrame, n_votes: int) -> int:
     return bisect.bisect_left(range(math.ceil(n_votes / capacity)), True, fewest, key=fits)
 
 
-def _tiled(votes: DataFrame, items: DataFrame) -> DataFrame:
+def _tiled(votes: DataFrame, items: DataFrame, n_votes: int) -> DataFrame:
     """Each vote once per tile that needs it, marked as on the row side, the column side or both.
 
     A block's ``load`` is how many ordinary blocks' worth of votes it holds. It is above 1 only for
     a hot item, whose id is then the block's.
     """
-    n_votes = items.agg(F.sum("audience")).first()[0] or 0
     n_blocks, capacity = _block_count(votes, n_votes), rows_per_task(votes.sparkSession)
     block_votes = max(n_votes // n_blocks, capacity)
 
@@ -162,17 +191,17 @@ class _Pairs(NamedTuple):
 
     row: np.ndarray
     column: np.ndarray
-    n_common: np.ndarray
-    cosine: np.ndarray
+    n_sparse: np.ndarray
+    sparse_cosine: np.ndarray
+    n_dense: np.ndarray
+    dense_cosine: np.ndarray
 
 
 class _Tile:
     """The votes of one tile, with its users and its ``width`` items renumbered from zero.
 
-    A vote on the column side is a *cell*, numbered ``user * width + item``. In the sorted ``cells``
-    each user's votes thus form one run. A vote on the row side knows the ``start`` and ``length``
-    of the run that it meets. Row votes are sorted by item and then by that length, which puts an
-    item's busiest users last.
+    Votes on the column side are sorted by user and item, so each user's form one run. Votes on the
+    row side are sorted by item, and each knows the ``start`` and ``length`` of the run it meets.
     """
 
     def __init__(self, table: pa.Table):
@@ -184,89 +213,80 @@ class _Tile:
 
         item = codes("item")
         self.width = item.max() + 1
-        sample = np.empty(self.width, int)
-        sample[item] = np.arange(len(item))
-        self.ids, self.audience = values("item", sample), values("audience", sample)
-        self.norm = values("norm", sample)
-        self.min_common = values("min_common", sample).astype(int)
-        # A shard sees only some of a pair's users, so it cannot tell that there are too few.
-        is_whole = table["n_shards"][0].as_py() == 1
-        self.need = self.min_common if is_whole else np.ones_like(self.min_common)
+        self.is_whole = table["n_shards"][0].as_py() == 1
+        one_vote = np.empty(self.width, int)
+        one_vote[item] = np.arange(len(item))
+        self.ids, self.audience = values("item", one_vote), values("audience", one_vote)
+        self.norm, self.min_common = values("norm", one_vote), values("min_common", one_vote)
+        self.dense = [values(name, one_vote) for name in table.column_names if _DENSE in name]
 
         cell = codes("user_id") * self.width + item
         by_cell = np.argsort(cell)
         rows, columns = by_cell[values("is_row", by_cell)], by_cell[values("is_column", by_cell)]
-        self.cells, self.cell_item = cell[columns], item[columns]
-        self.cell_weight = values("weight", columns)
+        self.column_item, self.column_weight = item[columns], values("weight", columns)
 
-        # A vote on the row side meets its user's run of cells; within one block, the later ones.
+        # Within one block a vote is on both sides, and meets only its user's later items.
         user_start = cell[rows] - item[rows]
         first_cell = np.where(values("is_column", rows), cell[rows] + 1, user_start)
-        start = np.searchsorted(self.cells, first_cell)
-        length = np.searchsorted(self.cells, user_start + self.width) - start
-        order = np.argsort(item[rows] * (self.width + 1) + length)
-        order = order[length[order] > 0]
-        self.start, self.length, self.user_start = start[order], length[order], user_start[order]
-        self.item, self.weight = item[rows[order]], values("weight", rows[order])
+        start = np.searchsorted(cell[columns], first_cell)
+        length = np.searchsorted(cell[columns], user_start + self.width) - start
+        by_item = np.argsort(item[rows])
+        self.start, self.length = start[by_item], length[by_item]
+        self.row_item, self.row_weight = item[rows[by_item]], values("weight", rows[by_item])
 
     def wanted_pairs(self, best: int | None) -> pa.Table:
-        """The tile's pairs with enough common users, thinned to each item's ``best`` if given."""
+        """The tile's pairs with enough common users, thinned to each item's ``best`` if given.
+
+        A shard sees only some of a pair's users, so it can judge neither and returns all its pairs.
+        """
+        best = best if self.is_whole else None
         found, unthinned = [], 0
-        for pairs in self._products():
-            found.append(pairs)
-            unthinned += len(pairs.row)
+        for votes in self._batches():
+            found.append(self._multiply(votes))
+            unthinned += len(found[-1].row)
             if best and unthinned > 2 * best * self.width:
                 found, unthinned = [_merged(found, best)], 0
-        pairs = _merged(found, best)
-        in_order = self.ids[pairs.row] < self.ids[pairs.column]
-        a, b = np.where(in_order, (pairs.row, pairs.column), (pairs.column, pairs.row))
+        parts = _merged(found, best)._asdict()
+        row, column = parts.pop("row"), parts.pop("column")
+        a, b = np.where(self.ids[row] < self.ids[column], (row, column), (column, row))
         return pa.table(
             {
                 "item_a": self.ids[a],
                 "item_b": self.ids[b],
                 "audience_a": self.audience[a],
                 "audience_b": self.audience[b],
-                "min_common": np.maximum(self.min_common[a], self.min_common[b]),
-                "n_common": pairs.n_common,
-                "cosine": pairs.cosine,
+                "min_common": np.maximum(self.min_common[a], self.min_common[b]).astype(int),
+                **parts,
             }
         )
 
-    def _products(self) -> Iterator[_Pairs]:
-        """Multiply whole rows, as many at a time as make a batch."""
-        row_end = np.searchsorted(self.item, np.arange(self.width), "right")
-        is_busiest = row_end[self.item] - np.arange(len(self.item)) < self.need[self.item]
-        rest = np.bincount(self.item, self.length * ~is_busiest, self.width)
-        looked_up = is_busiest & (self.length > _LOOKUP_ADVANTAGE * rest[self.item])
-
-        row_work = np.bincount(self.item, self.length * ~looked_up, self.width)
-        batch_of_row = np.cumsum(row_work) // _PRODUCTS_PER_BATCH
-        cuts = [0, *row_end[np.flatnonzero(np.diff(batch_of_row))], len(self.item)]
-        for first, last in itertools.pairwise(cuts):
-            votes = np.arange(first, last)
-            yield self._multiply(votes[~looked_up[votes]], votes[looked_up[votes]])
-
-    def _multiply(self, expanded: np.ndarray, looked_up: np.ndarray) -> _Pairs:
-        """Find pairs through the ``expanded`` row votes, then add the ``looked_up`` ones."""
-        vote, cell = _runs(expanded, self.start[expanded], self.length[expanded])
-        meetings = self.item[vote] * self.width + self.cell_item[cell]
-        pair, slot, n_common = np.unique(meetings, return_inverse=True, return_counts=True)
-        dot = np.bincount(slot, self.weight[vote] * self.cell_weight[cell], len(pair))
+    def _batches(self) -> Iterator[np.ndarray]:
+        """The row votes of as many whole items at a time as make a batch of products."""
+        item_end = np.searchsorted(self.row_item, np.arange(self.width), "right")
+        products = np.bincount(self.row_item, self.length, self.width)
+        batch_of_item = np.cumsum(products) // _PRODUCTS_PER_BATCH
+        cuts = [0, *item_end[np.flatnonzero(np.diff(batch_of_item))], len(self.row_item)]
+        return itertools.starmap(np.arange, itertools.pairwise(cuts))
+
+    def _multiply(self, votes: np.ndarray) -> _Pairs:
+        vote, other = _runs(votes, self.start[votes], self.length[votes])
+        meetings = self.row_item[vote] * self.width + self.column_item[other]
+        pair, slot, n_sparse = np.unique(meetings, return_inverse=True, return_counts=True)
+        dot = np.bincount(slot, self.row_weight[vote] * self.column_weight[other], len(pair))
         row, column = np.divmod(pair, self.width)
 
-        first, last = (np.searchsorted(row, self.item[looked_up], end) for end in ("left", "right"))
-        vote, slot = _runs(looked_up, first, last - first)
-        sought = self.user_start[vote] + column[slot]
-        cell = np.searchsorted(self.cells, sought).clip(max=len(self.cells) - 1)
-        hit = self.cells[cell] == sought
-        products = self.weight[vote[hit]] * self.cell_weight[cell[hit]]
-        n_common = n_common + np.bincount(slot[hit], minlength=len(pair))
-        dot = dot + np.bincount(slot[hit], products, len(pair))
+        n_dense, dense_dot = np.zeros(len(pair), int), np.zeros(len(pair))
+        for weight in self.dense:
+            product = weight[row] * weight[column]
+            n_dense += ~np.isnan(product)
+            dense_dot += np.nan_to_num(product)
 
-        enough = n_common >= np.maximum(self.need[row], self.need[column])
-        row, column = row[enough], column[enough]
-        cosine = dot[enough] / (self.norm[row] * self.norm[column])
-        return _Pairs(row, column, n_common[enough], cosine)
+        needed = np.maximum(self.min_common[row], self.min_common[column]) if self.is_whole else 1
+        kept = np.flatnonzero(n_sparse + n_dense >= needed)
+        row, column = row[kept], column[kept]
+        norms = self.norm[row] * self.norm[column]
+        sparse_part = n_sparse[kept], dot[kept] / norms
+        return _Pairs(row, column, *sparse_part, n_dense[kept], dense_dot[kept] / norms)
 
 
 def _runs(owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -280,10 +300,11 @@ def _merged(parts: list[_Pairs], best: int | None) -> _Pairs:
     pairs = _Pairs(*(np.concatenate(values) for values in zip(*parts, strict=True)))
     if not best:
         return pairs
-    keep = np.zeros(len(pairs.row), bool)
+    cosine = pairs.sparse_cosine + pairs.dense_cosine
+    keep = np.zeros(len(cosine), bool)
     for item in (pairs.row, pairs.column):
-        order = np.lexsort((-pairs.cosine, item))
+        order = np.lexsort((-cosine, item))
         sizes = np.bincount(item)
         last_of_best = np.cumsum(sizes) - sizes + np.minimum(sizes, best) - 1
-        keep |= pairs.cosine >= pairs.cosine[order[last_of_best[item]]] - _TIE_MARGIN
+        keep |= cosine >= cosine[order[last_of_best[item]]] - _TIE_MARGIN
     return _Pairs(*(values[keep] for values in pairs))

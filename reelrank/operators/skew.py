@@ -1,4 +1,4 @@
-"""Joins in which a few keys may hold a large share of one side."""
+"""Joins and shuffles in which a few keys may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from reelrank.session import broadcast_bytes, rows_per_task
+from reelrank.session import broadcast_bytes, rows_per_task, shuffle_partitions
 from reelrank.workspace import checkpointed
 
 # Bounds the broadcast list of salted keys. A key left off it is joined unsalted, and holds under
@@ -18,6 +18,8 @@ _SAMPLED_PER_TASK = 200
 _SALT = "_salt"
 _SPLITS = "_splits"
 _WORD_BYTES = 8
+# What a row takes in a hash table beyond its values: a copy of its key, lengths and pointers.
+_HASH_ENTRY_BYTES = 40
 
 
 class Lookup:
@@ -47,6 +49,13 @@ def lookup_join(
     return Lookup(lookup).join(facts, keys, how)
 
 
+def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle the rows of each key into one partition, and those of a hot key into several."""
+    salting = Salting(_estimated_sizes(rows, keys), keys)
+    partitions = shuffle_partitions(rows.sparkSession)
+    return salting.split(rows).repartition(partitions, *salting.join_keys).drop(_SALT)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure computed ``rows``, and mark them for broadcast if they are within the limit.
 
@@ -57,8 +66,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the measured, uncompressed size of ``rows`` is within the broadcast limit."""
-    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0]
+    """Whether ``rows``, measured as a hash table would hold them, are within the limit."""
+    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema) + _HASH_ENTRY_BYTES)).first()[0]
     return (size or 0) <= broadcast_bytes(rows.sparkSession)
 
 

@@ -143,7 +143,7 @@ def write_serving(warehouse: Warehouse, append: bool = False, strict: bool = Fal
     Rows that are too wide are quarantined; if ``strict``, one of them fails the job before anything
     is written. ``append`` does not look at what is there, so a second run doubles the rows.
     """
-    if not (warehouse.movies.versions() and warehouse.means.versions()):
+    if not (warehouse.movies.exists() and warehouse.means.exists()):
         raise FileNotFoundError(f"movies and ratings must first be staged in {warehouse.folder}")
     movies, means = warehouse.movies.read(), warehouse.means.read()
     warehouse.set_aside("too_wide", too_wide_rows(movies, means), strict)

@@ -100,7 +100,7 @@ class ResumableRebuild:
 
     def finished_stages(self) -> list[str]:
         """Those of ``movies``, ``means`` and ``catalog`` that this run has completed."""
-        return [stage for stage, table in self._targets.items() if table.has(self.run_id)]
+        return [stage for stage, table in self._targets.items() if table.versions(self.run_id)]
 
     def run(self, movies_path: str, ratings_path: str, stop_after: str | None = None) -> None:
         """Do the stages that are left, or those up to and including ``stop_after``."""

@@ -148,7 +148,7 @@ def search_with_filters(
     Returns (row_no, genre, title, year, rating).
     """
     warehouse = Warehouse(spark, output_dir)
-    if not warehouse.catalog.versions():
+    if not warehouse.catalog.exists():
         check_pattern(spark, query.pattern)
         warehouse.catalog.replace(clustered(read_catalog(spark, data_dir)))
     return search(warehouse.catalog.read(), query)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import month_no, utc_month
-from reelrank.operators.gaps import first_free_places
-from reelrank.operators.ordered import numbered_within, top_n
-from reelrank.operators.skew import Lookup
+from reelrank.operators.ordered import top_n
+from reelrank.operators.unseen import first_unseen
 from reelrank.plans.catalog import (
     per_genre,
     rank_order,
@@ -19,21 +18,13 @@ from reelrank.workspace import checkpointed, stored
 
 
 def best_unseen(movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
-    """Each user's ``n`` best catalog ``movies`` of their favourite genre that are not in ``rated``.
-
-    Each genre is ranked once. A user is then matched only with the places of their own movies in
-    that ranking, and never with the genre as a whole.
-    """
-    ranked = numbered_within(per_genre(movies), ["genre_key"], rank_order(), "place")
-    ranking = Lookup(ranked.select("genre_key", "place", "movie_id", "rating"))
-    seen = ranking.join(stored(rated), ["movie_id"]).select("user_id", "genre_key", "place")
-    counts = seen.groupBy("user_id", "genre_key").agg(F.count("*").alias("n_taken"))
-    favourites = top_n(counts, ["user_id"], [F.desc("n_taken"), "genre_key"], 1).drop("place")
-
-    picks = first_free_places(checkpointed(favourites), seen, ["user_id", "genre_key"], n)
-    return ranking.join(picks, ["genre_key", "place"]).select(
-        "user_id", F.col("pick").alias("place"), "genre_key", "movie_id", "rating"
-    )
+    """Each user's ``n`` best catalog ``movies`` of their favourite genre that are not ``rated``."""
+    movies, rated = checkpointed(movies), stored(rated)
+    counts = per_genre(with_genres(rated, movies)).groupBy("user_id", "genre_key").count()
+    favourites = top_n(counts, ["user_id"], [F.desc("count"), "genre_key"], 1)
+    wanted = favourites.select("user_id", "genre_key")
+    picks = first_unseen(per_genre(movies), rank_order(), rated, wanted, n)
+    return picks.select("user_id", F.col("pick").alias("place"), "genre_key", "movie_id", "rating")
 
 
 def genre_profiles(votes: DataFrame, movies: DataFrame) -> DataFrame:

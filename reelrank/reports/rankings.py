@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import DAY_MICROS, decade_of
-from reelrank.functions.ratings import stored_rating
+from reelrank.functions.ratings import in_millionths, stored_rating
 from reelrank.functions.text import fold
 from reelrank.operators.ordered import group_sum, numbered, running_sum, scan_groups, top_n
 from reelrank.operators.skew import lookup_join
@@ -103,8 +103,7 @@ def hottest(movies: DataFrame, ratings: DataFrame, n: int, half_life_days: float
         .agg(F.count("*").alias("n_votes"), F.sum("weight").alias("heat"))
     )
     entries = per_genre(movies.join(heat, "movie_id"))
-    # Rounding keeps the order of a floating-point sum from deciding between equals.
-    best = top_n(entries, ["genre_key"], [F.round("heat", 6).desc(), "movie_id"], n)
+    best = top_n(entries, ["genre_key"], [in_millionths("heat").desc(), "movie_id"], n)
     return best.select("genre_key", "place", "movie_id", "n_votes", "heat")
 
 

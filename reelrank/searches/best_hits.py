@@ -43,7 +43,7 @@ class BestHitFinder:
     def _learn_patterns(self, requests: DataFrame) -> None:
         asked = requests.where(~is_invalid()).select("pattern").distinct()
         new = asked.join(self._patterns.read(), "pattern", "left_anti")
-        if self._leaders.versions() and new.isEmpty():
+        if self._leaders.exists() and new.isEmpty():
             return
         in_every_genre = self._catalog.matches(new.withColumn("genres", F.lit("")))
         best = F.min(F.struct(rank_key().alias("rank"), "movie_id", "title", "year", "rating"))

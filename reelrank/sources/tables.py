@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from reelrank.operators.skew import broadcast_if_small
-from reelrank.sources.paths import matching_paths
+from reelrank.sources.paths import child_names, is_file
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +29,13 @@ _FULL = "full"
 _ADDED = "added"
 _CHANGED = "changed"
 
+_LABEL = "[A-Za-z0-9_.-]*"
+_FOLDER_NAME = re.compile(f"(?P<number>[0-9]+)-(?P<kind>[a-z]+)-[0-9a-f]+-(?P<label>{_LABEL})")
 _REMOVED = "_removed"
 
 
 class Version(NamedTuple):
-    """One finished write."""
+    """One write."""
 
     number: int
     kind: str
@@ -52,13 +54,13 @@ class FolderTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         versions = self.live_versions()
-        if any(version.kind == _CHANGED for version in versions):
+        if _have_upserts(versions):
             raise ValueError(f"{self.path} has upserts and must be read as a KeyedTable")
         return self._scan(versions, self._schema)
 
     def written_as(self, label: str) -> DataFrame:
         """What the write with this label wrote, even if it has been replaced since."""
-        return self._scan([each for each in self.versions() if each.label == label], self._schema)
+        return self._scan(self.versions(label), self._schema)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
@@ -76,43 +78,52 @@ class FolderTable:
         """Make what ``writer`` writes, in any format, the whole content, and return its folder."""
         return self._commit(writer, _FULL, label)
 
-    def compact(self) -> None:
-        """Rewrite the content as one version, which any Parquet reader can then read as it is."""
+    def compact(self) -> str:
+        """Make the content one folder, which any Parquet reader can read, and return that."""
         if [version.kind for version in self.live_versions()] != [_FULL]:
             self.replace(self.read())
+        return self.live_versions()[0].path
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(version.label == label for version in self.versions())
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return any(map(self._is_finished, reversed(self._attempts())))
 
-    def versions(self) -> list[Version]:
-        """All finished writes, oldest first."""
-        versions = []
-        for marker in matching_paths(self.spark, f"{self.path}/[0-9]*-*-*-*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            number, kind, _attempt, label = name.split("-", 3)
-            versions.append(Version(int(number), kind, label, f"{self.path}/{name}"))
-        return sorted(versions)
+    def versions(self, label: str | None = None) -> list[Version]:
+        """The finished writes, oldest first: all of them, or those with a label."""
+        attempts = [each for each in self._attempts() if label in (None, each.label)]
+        return list(filter(self._is_finished, attempts))
 
     def live_versions(self) -> list[Version]:
         """The last full write and those after it. Data files of the others may be expired."""
-        versions = self.versions()
-        start = max((at for at, version in enumerate(versions) if version.kind == _FULL), default=0)
-        return versions[start:]
+        live = []
+        for version in filter(self._is_finished, reversed(self._attempts())):
+            live.append(version)
+            if version.kind == _FULL:
+                break
+        return live[::-1]
+
+    def _attempts(self) -> list[Version]:
+        names = map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
+        return sorted(
+            Version(int(name["number"]), name["kind"], name["label"], f"{self.path}/{name[0]}")
+            for name in names
+            if name
+        )
+
+    def _is_finished(self, version: Version) -> bool:
+        return is_file(self.spark, f"{version.path}/_SUCCESS")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         self._schema = self._schema or rows.schema
         return rows.select(*self._schema.names)
 
     def _commit(self, writer: DataFrameWriter, kind: str, label: str) -> str:
-        if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
+        if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
-        versions = self.versions()
-        for version in versions:
-            if label and version.label == label:
-                log.info("skipping a write that has finished before: %s", version.path)
-                return version.path
-        number = versions[-1].number + 1 if versions else 1
+        if label and (earlier := self.versions(label)):
+            log.info("skipping a write that has finished before: %s", earlier[0].path)
+            return earlier[0].path
+        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
         folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
         log.info("wrote %s", folder)
@@ -133,8 +144,8 @@ class KeyedTable(FolderTable):
     """A table in which the rows of some keys can be replaced without rewriting the others.
 
     Reading leaves out the rows whose key a later upsert names. Those keys are usually few, and the
-    bulk of the table is then not shuffled. To keep it so, the table is compacted whenever it has
-    more than ``max_versions`` live writes. Keys must not be null.
+    bulk of the table is then not shuffled. To keep it so, an upsert compacts the table whenever it
+    has more than ``max_versions`` live writes. Keys must not be null.
     """
 
     def __init__(
@@ -155,25 +166,20 @@ class KeyedTable(FolderTable):
         ``only`` holds some or all of the key columns. It is read repeatedly, so it should be
         checkpointed.
         """
-        return self.read_by_write(only).drop("write_no")
-
-    def read_by_write(self, only: DataFrame | None = None) -> DataFrame:
-        """``read``, with ``write_no``: which of the live writes, from 1, brought each row."""
         versions = self.live_versions()
-        rows = self._scan_by_write(versions)
+        merging = _have_upserts(versions)
+        rows = self._scan_by_write(versions) if merging else self._scan(versions, self._schema)
         if only is not None and versions:
             rows = rows.join(broadcast_if_small(only), only.columns, "left_semi")
+        if merging:
+            rows = self._current(rows, versions)
+        return rows.select(*self._schema.names)
 
-        write_no = F.col("write_no")
-        upserts = [no for no, each in enumerate(versions, start=1) if each.kind == _CHANGED]
-        if overriding := [no for no in upserts if no > 1]:
-            named = rows.where(write_no.isin(overriding))
-            newest = named.groupBy(*self.key).agg(F.max(write_no).alias("_newest"))
-            rows = rows.join(newest, self.key, "left")
-            rows = rows.where(write_no >= F.coalesce("_newest", F.lit(0)))
-        if upserts:
-            rows = rows.where(~F.col(_REMOVED).eqNullSafe(True))
-        return rows.select(*self._schema.names, write_no)
+    def read_by_write(self) -> DataFrame:
+        """The current rows with ``write_no``: which of the live writes, from 1, brought each."""
+        versions = self.live_versions()
+        rows = self._current(self._scan_by_write(versions), versions)
+        return rows.select(*self._schema.names, "write_no")
 
     def upsert(self, rows: DataFrame, label: str = "", removed: Column | bool = False) -> None:
         """Give every key in ``rows`` those rows in place of the ones it had.
@@ -190,3 +196,17 @@ class KeyedTable(FolderTable):
         scans = [self._scan([version], schema) for version in versions] or [self._scan([], schema)]
         marked = [rows.withColumn("write_no", F.lit(no)) for no, rows in enumerate(scans, start=1)]
         return functools.reduce(DataFrame.union, marked)
+
+    def _current(self, rows: DataFrame, versions: Sequence[Version]) -> DataFrame:
+        """Drop the rows that a later upsert overrides, and those that only name a key."""
+        write_no = F.col("write_no")
+        upserts = [no for no, each in enumerate(versions[1:], start=2) if each.kind == _CHANGED]
+        if upserts:
+            named = rows.where(write_no.isin(upserts))
+            newest = named.groupBy(*self.key).agg(F.max(write_no).alias("_newest"))
+            rows = rows.join(newest, self.key, "left").where(write_no >= F.zeroifnull("_newest"))
+        return rows.where(~F.col(_REMOVED).eqNullSafe(True))
+
+
+def _have_upserts(versions: Sequence[Version]) -> bool:
+    return any(version.kind == _CHANGED for version in versions)

@@ -55,7 +55,7 @@ class Warehouse:
 
     def built_catalog(self) -> DataFrame:
         """The serving table. If there is none, which a mistyped folder can cause, this fails."""
-        if not self.catalog.versions():
+        if not self.catalog.exists():
             raise FileNotFoundError(f"no catalog has been built in {self.folder}")
         return self.catalog.read()
 
@@ -86,21 +86,21 @@ class Warehouse:
         their three external tables are recreated. The folders stay the truth, so a warehouse also
         works without a metastore. Returns each table's full name under its short one.
         """
-        names = {}
-        for table, columns in (
-            (self.movies, STAGED_MOVIES),
-            (self.means, STAGED_MEANS),
-            (self.catalog, SERVING),
-        ):
-            table.compact()
-            layer, short_name = table.path.split("/")[-2:]
-            database = f"{self.name}_{layer}"
-            name = names[short_name] = f"{database}.{short_name}"
-            folder, files = _literal(self.path(layer)), _literal(table.versions()[-1].path)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {folder}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {files}")
-        return names
+        names = [self._register(table) for table in (self.movies, self.means, self.catalog)]
+        return {name.partition(".")[2]: name for name in names}
+
+    def _register(self, table: FolderTable) -> str:
+        layer, short_name = table.path.split("/")[-2:]
+        database, catalog = f"{self.name}_{layer}", self.spark.catalog
+        name = f"{database}.{short_name}"
+        location = _literal(self.path(layer))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; dropping it would delete its data")
+        columns, files = table.read().schema.toDDL(), _literal(table.compact())
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {files}")
+        return name
 
 
 def _literal(text: str) -> str:

@@ -71,7 +71,7 @@ class CleanVotes(StreamJob):
         self.incomplete.append(batch.where(~is_complete_vote()), label)
         key, month = self.votes.key, utc_month("rated_at")
         new = batch.where(is_complete_vote()).select(*key).distinct()
-        if self.votes.versions():
+        if self.votes.exists():
             offered = checkpointed(new)
             months = offered.agg(F.collect_set(F.unix_date(month))).first()[0]
             in_months = F.col("month").isin([F.date_from_unix_date(F.lit(day)) for day in months])

@@ -4,6 +4,8 @@ import bisect
 
 import pytest
 
+from reelrank.graph.duckdb_sql import SIMILAR_AUDIENCES
+from reelrank.graph.similarity import approx_similar_audiences, similar_audiences
 from reelrank.reports import duckdb_sql as sql
 from reelrank.reports import estimates
 from tests.comparing import rows_of, run_sql
@@ -32,6 +34,30 @@ def test_audience_overlap(spark, data_dir):
     ]
 
 
+@pytest.mark.parametrize(("data", "large"), [("medium_dir", False), ("awkward_dir", True)])
+def test_similar_audiences_are_all_right_and_nearly_complete(spark, request, data, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    data_dir = request.getfixturevalue(data)
+    found = rows_of(approx_similar_audiences(spark, data_dir))
+    wanted = exact(data_dir, SIMILAR_AUDIENCES)
+    assert found == [pair for pair in wanted if pair in found]
+    assert len(found) >= 0.95 * len(wanted) > 0
+
+
+def test_few_pairs_at_the_very_threshold_are_missed_despite_a_user_in_every_audience(spark):
+    # Movies 2p and 2p + 1 have 13 voters each, of whom they share user 0 and five others.
+    votes = [
+        (user, movie)
+        for movie in range(2000)
+        for user in [0, *[100 * (movie // 2) + 7 * (movie % 2) + n for n in range(1, 13)]]
+    ]
+    rated = spark.createDataFrame(votes, "user_id BIGINT, movie_id BIGINT")
+    found = rows_of(similar_audiences(rated, min_overlap=0.3, min_voters=10))
+    assert set(found) <= {(movie, movie + 1, 6, 0.3) for movie in range(0, 2000, 2)}
+    assert len(set(found)) == len(found) >= 950
+
+
 def test_rating_quantiles(spark, data_dir):
     ratings = dict(exact(data_dir, sql.SORTED_RATINGS_PER_GENRE))
     quantiles = rows_of(estimates.approx_genre_rating_quantiles(spark, data_dir))

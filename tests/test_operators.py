@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.components import connected_components
 from reelrank.operators.cooccurrence import audience_overlaps, item_sizes
-from reelrank.operators.gaps import first_free_places
 from reelrank.operators.ordered import (
     following,
     group_sum,
@@ -23,6 +22,7 @@ from reelrank.operators.ordered import (
     top_n,
 )
 from reelrank.operators.skew import Salting, fits_broadcast, lookup_join
+from reelrank.operators.unseen import first_unseen
 from reelrank.session import BROADCAST_BYTES, session_settings
 from tests.comparing import plan_of, rows_of
 
@@ -77,13 +77,20 @@ def test_numbers_within_a_hot_group_equal_a_plain_window(skewed):
     assert rows_of(result) == rows_of(skewed.withColumn("place", plain))
 
 
-def test_free_places_are_found_across_pages(spark):
-    free = {1: [1, 2, 3], 2: [2, 4, 5], 3: [1024, 1025, 3001]}
-    taken = [(2, 1), (2, 3), (2, 900), *[(3, n) for n in range(1, 3001) if n not in free[3]]]
-    lists = spark.createDataFrame([(1, 0), (2, 3), (3, 2998)], "key INT, n_taken BIGINT")
-    taken = spark.createDataFrame(taken, "key INT, place BIGINT")
-    assert rows_of(first_free_places(lists, taken, ["key"], 3)) == [
-        (key, place, pick) for key, places in free.items() for pick, place in enumerate(places, 1)
+@pytest.mark.parametrize("n", [3, 70])
+def test_unseen_movies_are_found_on_any_page(spark, n):
+    everything = range(300)
+    unseen = [everything, range(1, 300, 2), [61, 62, 63], [63, 64, 65], [0, 128, 299], [299], []]
+    seen = [(user, m) for user, left in enumerate(unseen) for m in everything if m not in left]
+    picks = first_unseen(
+        spark.range(300).selectExpr("'A' AS genre_key", "id AS movie_id"),
+        ["movie_id"],
+        spark.createDataFrame(seen, "user_id BIGINT, movie_id BIGINT"),
+        spark.range(len(unseen)).selectExpr("id AS user_id", "'A' AS genre_key"),
+        n,
+    )
+    assert rows_of(picks, "user_id", "pick", "movie_id") == [
+        (user, *pick) for user, left in enumerate(unseen) for pick in enumerate(left[:n], start=1)
     ]
 
 

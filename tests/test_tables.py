@@ -76,6 +76,14 @@ def test_an_upsert_replaces_or_removes_all_rows_of_its_keys(spark, out, rows):
         FolderTable(spark, out).read()
 
 
+def test_registering_never_drops_a_table_that_owns_its_data(spark, out, rows):
+    spark.sql("CREATE DATABASE taken_staging")
+    rows((1, 1.0)).write.saveAsTable("taken_staging.movies")
+    with pytest.raises(ValueError, match="external"):
+        Warehouse(spark, out, "taken").register()
+    assert rows_of(spark.table("taken_staging.movies")) == [(1, 1.0)]
+
+
 def test_warehouse_tables_are_found_by_name_and_by_folder(spark, tmp_path, rows):
     folder, name = str(tmp_path / "it's here"), "table_test_staging.mean_ratings"
     warehouse = Warehouse(spark, folder, "table_test")
