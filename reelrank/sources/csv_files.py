@@ -30,8 +30,6 @@ _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _NUMBER_SHAPES = {"movie_id": " *[0-9]{1,18} *", "rating": r" *[+-]?[0-9]+(?:\.[0-9]+)? *"}
 _NUMBER_TYPES = {"movie_id": "bigint", "rating": "double"}
 
-_PIECE_PATH = r"/file=([^/]*)/from_line=(-?[0-9]+)/[^/]+\z"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -118,44 +116,56 @@ def locate_records(lines: DataFrame, layout: Layout) -> DataFrame:
     parsed = parse_records(lines.withColumn("position", F.monotonically_increasing_id()), layout)
     bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
     records = stored(parsed.withColumn("line_text", bad_text))
-
-    lines_so_far = F.sum("size").over(Window.partitionBy("path").orderBy("split"))
-    first_line = F.coalesce(F.regexp_extract("path", _PIECE_PATH, 2).try_cast("bigint"), F.lit(1))
-    shift = first_line + lines_so_far - F.col("size") - F.col("start")
-    splits = checkpointed(
-        records.groupBy("path", "split")
-        .agg(F.min("position").alias("start"), F.count("*").alias("size"))
-        .select("path", "split", _file_name(F.col("path")).alias("file_name"), shift.alias("shift"))
-    )
-    line_no = F.col("position") + F.col("shift")
+    splits = broadcast_if_small(checkpointed(_split_origins(records)))
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
     return (
-        records.join(broadcast_if_small(splits), ["path", "split"])
-        .where(line_no != 1)
-        .select("file_name", line_no.alias("line_no"), *layout.loaded, "reason", "line_text")
+        records.join(splits, ["path", "split"])
+        .where(F.col("position") != F.col("header_position"))
+        .select("file_name", line_no, *layout.loaded, "reason", "line_text")
     )
 
 
 def file_writer(lines: DataFrame) -> DataFrameWriter:
-    """A writer that turns a table of (file_name, line_no, line_text) back into files.
+    """A writer that turns a table of (file_name, line_no, line_text) back into CSV files.
 
-    A file is written in pieces, ``file=<name>/from_line=<n>/``, so that many tasks can share a
-    large one. ``locate_records`` treats the pieces as the one file they came from.
+    A file is written in pieces, so that many tasks can share a large one. Each piece is a CSV file
+    whose header says where it belongs, and ``locate_records`` treats it as part of that file. The
+    lines of a piece are taken to be numbered without gaps.
     """
-    piece = F.floor((F.col("line_no") - 1) / rows_per_task(lines.sparkSession))
-    pieces = lines.select(
-        F.url_encode("file_name").alias("file"),
-        F.min("line_no").over(Window.partitionBy("file_name", piece)).alias("from_line"),
-        "line_no",
-        "line_text",
+    records = lines.where(F.col("line_no") != 1).withColumns(
+        {
+            "file": F.md5("file_name"),
+            "piece": F.floor(F.col("line_no") / rows_per_task(lines.sparkSession)),
+        }
     )
-    ordered = pieces.sortWithinPartitions("file", "from_line", "line_no").drop("line_no")
-    writer = ordered.write.format("text").partitionBy("file", "from_line")
+    origin = F.struct(F.col("file_name").alias("piece_of"), F.col("line_no").alias("from_line"))
+    is_first = F.row_number().over(Window.partitionBy("file", "piece").orderBy("line_no")) == 1
+    text = F.concat_ws("\r\n", F.when(is_first, F.to_json(origin)), "line_text").alias("text")
+    ordered = records.select("file", "piece", "line_no", text)
+    ordered = ordered.sortWithinPartitions("file", "piece", "line_no").drop("line_no")
+    writer = ordered.write.format("text").partitionBy("file", "piece")
     return writer.options(lineSep="\r\n", maxRecordsPerFile=0)
 
 
-def _file_name(path: Column) -> Column:
-    """The delivered name for a piece of a file, and the whole path for an ordinary file."""
-    # A piece's name was escaped three times: by us, as a partition value and as part of a URI.
-    name = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, _PIECE_PATH, 1))))
-    plain_path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.when(path.rlike(_PIECE_PATH), name).otherwise(plain_path)
+def _split_origins(records: DataFrame) -> DataFrame:
+    """Each split's file name and header, and the ``shift`` from its positions to line numbers."""
+    in_file = Window.partitionBy("path").orderBy("split")
+    splits = (
+        records.groupBy("path", "split")
+        .agg(F.min("position").alias("start"), F.count("*").alias("size"))
+        .withColumn("header_position", F.first("start").over(in_file))
+        .withColumn("lines_before", F.sum("size").over(in_file) - F.col("size"))
+    )
+    piece_headers = records.where(F.col("line_text").startswith('{"piece_of":')).select(
+        F.col("position").alias("header_position"),
+        F.from_json("line_text", "piece_of STRING, from_line BIGINT").alias("origin"),
+    )
+    whole_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    header_no = F.coalesce(F.col("origin.from_line") - 1, F.lit(1))
+    return splits.join(piece_headers, "header_position", "left").select(
+        "path",
+        "split",
+        "header_position",
+        F.coalesce("origin.piece_of", whole_path).alias("file_name"),
+        (header_no + F.col("lines_before") - F.col("start")).alias("shift"),
+    )

@@ -170,6 +170,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
                 "1": ["1,7,0.5,1", *_GOOD_RATING_LINES * 12],
                 "01": ["header", "1,8,5,1", *_BAD_RATING_LINES, ""],
                 "c.csv": ["", "3,8,4.5,1"],
+                "": ["header", "4,10,1,1"],
+                'long, "odd" [name]\n' * 20: ["header", "4,14,1,1"],
             }
         ),
     }
