@@ -63,11 +63,10 @@ def _signatures(votes: DataFrame, ignored_users: list[int], length: int) -> Data
 
 def _band_matches(signatures: DataFrame, n_bands: int, min_overlap: float) -> DataFrame:
     """The distinct pairs that agree in a band and whose audiences are near enough in size."""
-    keys = ", ".join(
-        f"xxhash64({band}, signature[{2 * band}], signature[{2 * band + 1}])"
-        for band in range(n_bands)
-    )
-    buckets = signatures.select(F.explode(F.expr(f"array({keys})")), "item", "audience")
+    band = F.col("band")
+    bucket = F.xxhash64(band, F.get("signature", 2 * band), F.get("signature", 2 * band + 1))
+    banded = signatures.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
+    buckets = banded.select(bucket, "item", "audience")
     sizes = "audience_a", "audience_b"
     return (
         buckets.toDF("bucket", "item_a", "audience_a")

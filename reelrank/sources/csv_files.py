@@ -58,11 +58,12 @@ class Layout:
 
     def values(self, fields: Column) -> list[Column]:
         """The loaded fields of a ``split`` record, typed. An empty text is ``''``, not null."""
-        texts = {name: F.coalesce(fields[name], F.lit("")) for name in self.loaded}
-        return [
-            text.try_cast(_NUMBER_TYPES.get(name, "string")).alias(name)
-            for name, text in texts.items()
-        ]
+
+        def typed(name: str) -> Column:
+            kind = _NUMBER_TYPES.get(name)
+            return fields[name].cast(kind) if kind else F.coalesce(fields[name], F.lit(""))
+
+        return [typed(name).alias(name) for name in self.loaded]
 
     def _pattern(self, numbers: Collection[str]) -> str:
         """The pattern of a record with all its fields, of which ``numbers`` are numbers."""
