@@ -64,7 +64,7 @@ class FolderTable:
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
-        self._commit(self._conformed(rows).write.format("parquet"), _ADDED, label)
+        self._commit(self._writer(rows), _ADDED, label)
 
     def insert_missing(self, rows: DataFrame, key: str) -> None:
         """Append those of ``rows``, one per key, whose key is not there. Nothing is updated."""
@@ -72,7 +72,7 @@ class FolderTable:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content. They may be computed from this same table."""
-        self.replace_files(self._conformed(rows).write.format("parquet"), label)
+        self._commit(self._writer(rows), _FULL, label)
 
     def replace_files(self, writer: DataFrameWriter, label: str = "") -> str:
         """Make what ``writer`` writes, in any format, the whole content, and return its folder."""
@@ -113,9 +113,11 @@ class FolderTable:
     def _is_finished(self, version: Version) -> bool:
         return is_file(self.spark, f"{version.path}/_SUCCESS")
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def _writer(self, rows: DataFrame, *extra: Column) -> DataFrameWriter:
+        """Write the table's columns, in its types, and ignore any others that ``rows`` have."""
         self._schema = self._schema or rows.schema
-        return rows.select(*self._schema.names)
+        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        return rows.select(*columns, *extra).write.format("parquet")
 
     def _commit(self, writer: DataFrameWriter, kind: str, label: str) -> str:
         if not re.fullmatch(_LABEL, label):
@@ -186,8 +188,7 @@ class KeyedTable(FolderTable):
 
         A row for which ``removed`` holds only names its key, so a key with no other row leaves.
         """
-        marked = rows.select(*self._schema.names, F.lit(removed).alias(_REMOVED))
-        self._commit(marked.write.format("parquet"), _CHANGED, label)
+        self._commit(self._writer(rows, F.lit(removed).alias(_REMOVED)), _CHANGED, label)
         if len(self.live_versions()) > self.max_versions:
             self.compact()
 
