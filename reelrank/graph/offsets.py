@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.graph.vote_graph import VoteGraph
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, measured
 
 _MAX_ITERATIONS = 500
 
@@ -62,18 +62,15 @@ def _conjugate_gradients(
         answer = (F.sum(direction) / (F.count("*") + penalty)).alias("answer")
         users = graph.per_user(answer, movies=state.select("movie_id", "direction"))
         echoes = graph.per_movie(F.sum("answer").alias("echo"), users=users)
-        state = checkpointed(
-            _side_by_side(state, echoes)
-            .withColumn("product", (F.col("n_votes") + penalty) * direction - F.col("echo"))
-            .drop("echo")
+        applied = (F.col("n_votes") + penalty) * direction - F.col("echo")
+        state, sums = measured(
+            _side_by_side(state, echoes).withColumn("product", applied).drop("echo"),
+            error=F.sum(residual * residual / diagonal),
+            curvature=F.sum(direction * product),
+            mixed=F.sum(residual * product / diagonal),
+            square=F.sum(product * product / diagonal),
+            largest_move=F.max(F.abs(residual / diagonal)),
         )
-        sums = state.agg(
-            F.sum(residual * residual / diagonal).alias("error"),
-            F.sum(direction * product).alias("curvature"),
-            F.sum(residual * product / diagonal).alias("mixed"),
-            F.sum(product * product / diagonal).alias("square"),
-            F.max(F.abs(residual / diagonal)).alias("largest_move"),
-        ).first()
         if sums.curvature:
             step = sums.error / sums.curvature
             kept = max(1 - (2 * step * sums.mixed - step**2 * sums.square) / sums.error, 0.0)

@@ -8,7 +8,7 @@ from reelrank.graph.offsets import fit_offsets
 from reelrank.graph.vote_graph import VoteGraph
 from reelrank.plans.catalog import read_listable_movies
 from reelrank.plans.votes import current_likes, current_votes, read_ratings
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, measured
 
 
 def reputation_scores(votes: DataFrame, passes: int = 5, floor: float = 0.25) -> DataFrame:
@@ -37,8 +37,8 @@ def audience_walk(
     with VoteGraph(likes) as graph:
         marked = seeds.select("movie_id", F.lit(True).alias("is_seed"))
         fans = graph.per_movie(F.count("*").alias("n_fans"))
-        movies = checkpointed(fans.join(marked, "movie_id", "left").fillna(False, ["is_seed"]))
-        n_seeds = movies.where("is_seed").count()
+        movies = fans.join(marked, "movie_id", "left").fillna(False, ["is_seed"])
+        movies, (n_seeds,) = measured(movies, n_seeds=F.count_if("is_seed"))
         start = F.col("is_seed").cast("double") / max(n_seeds, 1)
         scores = movies.withColumn("score", start)
         if not n_seeds:

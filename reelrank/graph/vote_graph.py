@@ -1,17 +1,14 @@
 """Votes as a graph of users and movies, for jobs that pass values back and forth many times."""
 
-import math
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.skew import Salting
-from reelrank.session import broadcast_bytes, rows_per_task
+from reelrank.operators.skew import Salting, numbers_fit_broadcast
 from reelrank.workspace import stored
 
 _OTHER_END = {"user_id": "movie_id", "movie_id": "user_id"}
-_FEWEST_VOTES_PER_TASK = 50_000
 
 
 class VoteGraph:
@@ -24,10 +21,11 @@ class VoteGraph:
 
     def __init__(self, votes: DataFrame):
         self.votes = stored(votes)
-        self._spark = votes.sparkSession
-        self._n_nodes, self._salting, self._laid_out = {}, {}, {}
-        for end in _OTHER_END:
-            self._lay_out(end)
+        self._salting = {end: Salting(self.votes.groupBy(end).count(), [end]) for end in _OTHER_END}
+        self._laid_out = {
+            end: salting.spread(self.votes, salting.n_tasks).persist()
+            for end, salting in self._salting.items()
+        }
 
     def __enter__(self) -> Self:
         return self
@@ -44,28 +42,13 @@ class VoteGraph:
         """Aggregate each movie's votes, which also see their user's numbers in ``users``."""
         return self._aggregate("movie_id", aggregates, users)
 
-    def _lay_out(self, end: str) -> None:
-        degrees = self.votes.groupBy(end).count()
-        sizes = degrees.agg(F.count("*"), F.sum("count"), F.max("count"))
-        n_nodes, n_votes, largest = sizes.first()
-        n_votes, cores = n_votes or 1, self._spark.sparkContext.defaultParallelism
-        partitions = max(
-            math.ceil(n_votes / rows_per_task(self._spark)),
-            min(math.ceil(n_votes / _FEWEST_VOTES_PER_TASK), cores),
-        )
-        salting = Salting(degrees, [end], largest or 0)
-        self._n_nodes[end], self._salting[end] = n_nodes, salting
-        self._laid_out[end] = (
-            salting.split(self.votes).repartition(partitions, *salting.join_keys).persist()
-        )
-
     def _aggregate(
         self, end: str, aggregates: tuple[Column, ...], values: DataFrame | None
     ) -> DataFrame:
         source = _OTHER_END[end]
         if values is None:
             votes = self._laid_out[end]
-        elif 8 * (len(values.columns) + 1) * self._n_nodes[source] <= broadcast_bytes(self._spark):
+        elif numbers_fit_broadcast(values, self._salting[source].n_keys):
             votes = self._laid_out[end].join(F.broadcast(values), source)
         else:
             votes = self._salting[source].join(self._laid_out[source], values, hint="shuffle_hash")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.skew import lookup_join
 from reelrank.session import rows_per_task, session_settings, shuffle_partitions
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, measured
 
 MAX_DENSE_USERS = 8
 
@@ -64,8 +64,11 @@ def audience_overlaps(votes: DataFrame, items: DataFrame, best: int | None = Non
         (item_a, item_b, audience_a, audience_b, n_common, cosine).
     """
     spark = votes.sparkSession
-    items = checkpointed(items.where(F.col("audience") >= F.col("min_common")))
-    n_votes, fewest_common = items.agg(F.sum("audience"), F.min("min_common")).first()
+    items, (n_votes, fewest_common) = measured(
+        items.where(F.col("audience") >= F.col("min_common")),
+        n_votes=F.sum("audience"),
+        fewest_common=F.min("min_common"),
+    )
     dense = dense_users(votes, min((fewest_common or 0) - 1, MAX_DENSE_USERS))
     sparse_votes = votes.where(~F.col("user_id").isin(dense))
     tiled = _tiled(sparse_votes, _with_dense_weights(items, votes, dense), n_votes or 0)

@@ -1,4 +1,4 @@
-"""Numbering, top-N and running values over groups of any size.
+"""Numbering, top-N, running values and as-of joins over groups of any size.
 
 A plain window sends a whole group to one task. Here rows are range-partitioned into *slices*, so a
 large group spans many tasks. Each slice is processed alone and then corrected by what the group's
@@ -75,6 +75,15 @@ def following(value: Column) -> Scan:
     )
 
 
+def latest(value: Column) -> Scan:
+    """The last ``value`` that is not null, from the group's first row to this one."""
+    return Scan(
+        F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION))),
+        lambda last, slices: F.last(last, True).over(slices.rowsBetween(_START, -1)),
+        lambda carry, rows: F.nvl(F.last(value, True).over(rows.rowsBetween(_START, 0)), carry),
+    )
+
+
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, **scans: Scan) -> DataFrame:
     """Add one column per scan, computed in ``order`` within each group of non-null ``keys``."""
     sliced = _in_slices(rows, [*keys, *order])
@@ -88,6 +97,26 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, **scans: Sca
     return sliced.select(*rows.columns, *added)
 
 
+def as_of_join(
+    facts: DataFrame, states: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """Give each fact the ``value`` that held for its key at its time, or null if none did yet.
+
+    Both sides are sorted into one timeline, so facts are never paired with a key's other states.
+
+    Args:
+        facts: Rows with the non-null ``keys`` and a time.
+        states: Rows with the ``keys``, the ``order`` columns and a non-null ``value``.
+        order: The time column, then what decides among states of one time. A state holds from its
+            time on, that instant included, and one without a time holds from the beginning.
+    """
+    time, *ties = order
+    is_fact = F.col(value).isNull()
+    timeline = facts.unionByName(states.select(*keys, *order, value), allowMissingColumns=True)
+    scanned = scan_groups(timeline, keys, [time, is_fact, *ties], _state=latest(F.col(value)))
+    return scanned.where(is_fact).select(*facts.columns, F.col("_state").alias(value))
+
+
 def numbered(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """Sort all rows and number them from 1 without gaps. The result is in that order."""
     sliced = _in_slices(rows, order)
@@ -110,7 +139,7 @@ def numbered_within(rows: DataFrame, keys: Sequence[str], order: Order, name: st
     )
     last_number = F.sum("_size").over(Window.partitionBy(*keys).orderBy(_SLICE))
     shifts = runs.select(_SLICE, *keys, (last_number - F.col("_last")).alias("_shift"))
-    shifted = sliced.join(broadcast_if_small(checkpointed(shifts)), [_SLICE, *keys])
+    shifted = sliced.join(broadcast_if_small(shifts), [_SLICE, *keys])
     return shifted.select(*rows.columns, (F.col(_POSITION) + F.col("_shift")).alias(name))
 
 

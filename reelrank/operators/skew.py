@@ -1,13 +1,14 @@
 """Joins and shuffles in which a few keys may hold a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from reelrank.session import broadcast_bytes, rows_per_task, shuffle_partitions
-from reelrank.workspace import checkpointed
+from reelrank.session import broadcast_bytes, rows_per_task, shuffle_partitions, task_share
+from reelrank.workspace import checkpointed, measured
 
 # Bounds the broadcast list of salted keys. A key left off it is joined unsalted, and holds under
 # 1/100,000 of the rows.
@@ -15,6 +16,8 @@ MAX_SALTED_KEYS = 100_000
 
 # Hot keys are found in a sample that has about this many of the rows that fill one task.
 _SAMPLED_PER_TASK = 200
+# Sub-keys land in partitions by chance, so they are made this many times smaller than a task.
+_SPLITS_PER_TASK = 4
 _SALT = "_salt"
 _SPLITS = "_splits"
 _WORD_BYTES = 8
@@ -31,8 +34,7 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame):
-        self._rows = checkpointed(rows)
-        self._is_small = fits_broadcast(self._rows)
+        self._rows, self._is_small = _sized(rows)
 
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, with the facts left."""
@@ -52,41 +54,65 @@ def lookup_join(
 def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle the rows of each key into one partition, and those of a hot key into several."""
     salting = Salting(_estimated_sizes(rows, keys), keys)
-    partitions = shuffle_partitions(rows.sparkSession)
-    return salting.split(rows).repartition(partitions, *salting.join_keys).drop(_SALT)
+    return salting.spread(rows, shuffle_partitions(rows.sparkSession)).drop(_SALT)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure computed ``rows``, and mark them for broadcast if they are within the limit.
+    """Compute ``rows`` now, and mark them for broadcast if they turn out to be within the limit.
 
     This is for joins without hot keys. Spark's own choice of a broadcast would come only after it
     had begun to shuffle the other side.
     """
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    rows, is_small = _sized(rows)
+    return F.broadcast(rows) if is_small else rows
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the ``rows`` that agree with a row of ``keys``, which should be cheap to read.
+
+    If the keys are few, all other rows are dropped where they lie and spared the next shuffle. If
+    not, dropping them would take a shuffle itself, so they stay.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, measured as a hash table would hold them, are within the limit."""
-    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema) + _HASH_ENTRY_BYTES)).first()[0]
-    return (size or 0) <= broadcast_bytes(rows.sparkSession)
+    return rows.agg(_hash_table_bytes(rows)).first()[0] <= broadcast_bytes(rows.sparkSession)
+
+
+def numbers_fit_broadcast(rows: DataFrame, n_rows: int) -> bool:
+    """``fits_broadcast``, without reading them, for at most ``n_rows`` rows of plain numbers."""
+    row_bytes = _WORD_BYTES * (1 + len(rows.columns)) + _HASH_ENTRY_BYTES
+    return n_rows * row_bytes <= broadcast_bytes(rows.sparkSession)
 
 
 class Salting:
-    """Splits each hot key into as many sub-keys as it has tasks' worth of rows.
+    """Splits every key that has more than one task's share of the rows into sub-keys.
+
+    ``sizes`` holds the keys and their number of rows as ``count``. Without a hot key, nothing is
+    added to the plan.
 
-    ``sizes`` holds the keys and their number of rows as ``count``; a caller who already knows the
-    ``largest`` of these saves a pass. Without a hot key, nothing is added to the plan.
+    Attributes:
+        join_keys: What to partition or join on, after ``split``.
+        n_keys: The number of keys in ``sizes``.
+        n_tasks: Among how many tasks the rows are best shared.
     """
 
-    def __init__(self, sizes: DataFrame, keys: Sequence[str], largest: int | None = None):
-        capacity = rows_per_task(sizes.sparkSession)
-        self._keys, self._hot = list(keys), None
-        if largest is None or largest > capacity:
-            splits = F.ceil(F.col("count") / capacity).alias(_SPLITS)
-            hot = sizes.select(*keys, splits).where(F.col(_SPLITS) > 1)
-            hot = checkpointed(hot.orderBy(F.desc(_SPLITS)).limit(MAX_SALTED_KEYS))
-            self._hot = None if hot.isEmpty() else F.broadcast(hot)
-        self.join_keys = self._keys if self._hot is None else [*keys, _SALT]
+    def __init__(self, sizes: DataFrame, keys: Sequence[str]):
+        count = F.col("count")
+        sizes, totals = measured(
+            sizes, n_keys=F.count("*"), n_rows=F.sum(count), largest=F.max(count)
+        )
+        n_rows = totals.n_rows or 1
+        capacity = task_share(sizes.sparkSession, n_rows)
+        self.n_keys, self.n_tasks = totals.n_keys, math.ceil(n_rows / capacity)
+        self._keys, self._hot, self.join_keys = list(keys), None, list(keys)
+        if (totals.largest or 0) > capacity:
+            splits = F.ceil(count * _SPLITS_PER_TASK / capacity).alias(_SPLITS)
+            hot = sizes.where(count > capacity).orderBy(count.desc()).limit(MAX_SALTED_KEYS)
+            self._hot = F.broadcast(checkpointed(hot.select(*keys, splits)))
+            self.join_keys.append(_SALT)
 
     def split(self, facts: DataFrame) -> DataFrame:
         """Give every row one of its key's sub-keys, the same one again if a task is retried.
@@ -101,6 +127,10 @@ class Salting:
         salt = F.when(lacks_key, scatter).otherwise(F.pmod(scatter, _SPLITS))
         return self._with_splits(facts).withColumn(_SALT, salt).drop(_SPLITS)
 
+    def spread(self, facts: DataFrame, partitions: int) -> DataFrame:
+        """``split`` the facts and shuffle them by sub-key."""
+        return self.split(facts).repartition(partitions, *self.join_keys)
+
     def join(
         self, split_facts: DataFrame, lookup: DataFrame, how: str = "inner", hint: str = "merge"
     ) -> DataFrame:
@@ -121,6 +151,17 @@ def _estimated_sizes(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sampled.groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
 
 
+def _sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows as a checkpoint, and whether they fit a broadcast."""
+    rows, size = measured(rows, n_bytes=_hash_table_bytes(rows))
+    return rows, size.n_bytes <= broadcast_bytes(rows.sparkSession)
+
+
+def _hash_table_bytes(rows: DataFrame) -> Column:
+    values = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.coalesce(F.sum(values + _WORD_BYTES + _HASH_ENTRY_BYTES), F.lit(0))
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """The approximate size of a value in Spark's row format."""
     word = F.lit(_WORD_BYTES).cast("long")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.ordered import Order, numbered_within, top_n
 from reelrank.operators.skew import Lookup, lookup_join
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, measured
 
 _PAGE = 64
 _WANTED = ["user_id", "genre_key"]
@@ -34,14 +34,15 @@ def first_unseen(
     """
     heads = Lookup(top_n(entries, ["genre_key"], order, _PAGE))
     first_pages = wanted.withColumn("page", F.lit(0))
-    pages = checkpointed(_with_marks(first_pages, heads.join(seen, ["movie_id"])))
     is_crowded = F.bit_count("marks") > _PAGE - n
+    pages = _with_marks(first_pages, heads.join(seen, ["movie_id"]))
+    pages, (n_crowded,) = measured(pages, n_crowded=F.count_if(is_crowded))
 
     columns = ["user_id", "pick", *entries.columns]
     picks = heads.join(_open_places(pages.where(~is_crowded), n), ["genre_key", "place"])
-    crowded = pages.where(is_crowded).select(*_WANTED)
-    if crowded.isEmpty():
+    if not n_crowded:
         return picks.select(*columns)
+    crowded = pages.where(is_crowded).select(*_WANTED)
     deep_picks = _from_whole_lists(entries, order, seen, crowded, n)
     return picks.select(*columns).union(deep_picks.select(*columns))
 

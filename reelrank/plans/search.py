@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.errors import InvalidPatternError
@@ -43,7 +43,7 @@ def check_pattern(spark: SparkSession, pattern: str | None) -> None:
     """Raise ``InvalidPatternError`` now, rather than when the first title is tested."""
     if pattern is None:
         return
-    if not spark.range(1, numPartitions=1).select(is_valid_pattern(F.lit(pattern))).first()[0]:
+    if not _one_row(spark, is_valid_pattern(F.lit(pattern))).first()[0]:
         raise InvalidPatternError(f"not a valid title pattern: {pattern!r}")
 
 
@@ -76,7 +76,7 @@ def listed_blocks(requests: DataFrame) -> DataFrame:
 
 def with_blocks(rows: DataFrame, genres: str) -> DataFrame:
     """Pair catalog rows with each entry of one genre list that names their genre."""
-    request = rows.sparkSession.range(1, numPartitions=1).select(F.lit(genres).alias("genres"))
+    request = _one_row(rows.sparkSession, F.lit(genres).alias("genres"))
     return rows.join(F.broadcast(listed_blocks(request)), "genre_key")
 
 
@@ -117,6 +117,11 @@ def distinct_genres(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("genre_key").agg(F.min("genre").alias("genre"))
 
 
+def _one_row(spark: SparkSession, value: Column) -> DataFrame:
+    """A constant as a table, which Spark works out while planning and so without a job."""
+    return spark.sql("VALUES (0)").select(value)
+
+
 def _shown(hits: DataFrame) -> DataFrame:
     return hits.withColumn("rating", shown_rating(F.col("rating")))
 

@@ -11,38 +11,39 @@ from reelrank.searches.matching import (
     BLOCK_FILTER,
     SHELF,
     SHELF_YEAR,
-    SearchableCatalog,
+    counted_blocks,
+    is_cut,
     is_invalid,
     leading_matches,
     match_order,
     normalized,
-    with_match_counts,
+    pattern_matches,
+    searchable_movies,
 )
 from reelrank.sources.inputs import read_input
 from reelrank.sources.warehouse import Warehouse
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, stored
 
 
-def answers(searches: DataFrame, catalog: SearchableCatalog) -> DataFrame:
+def answers(searches: DataFrame, matches: DataFrame) -> DataFrame:
     """The rows that each normalized search would return by itself, numbered per ``search_id``.
 
-    A block that shows all its matches is a plain join by year. Only blocks that their ``top_n``
-    cuts short need ranking before the answer is put in order.
+    ``matches`` are the searches' ``pattern_matches``. A block that shows all of its own is a plain
+    join by year. Only blocks that ``top_n`` cuts short need ranking before the answer is ordered.
     """
-    matches = checkpointed(catalog.matches(searches))
-    blocks = catalog.blocks(searches.where(F.col("top_n") > 0))
-    blocks = checkpointed(with_match_counts(blocks, matches))
-    is_cut = F.col("top_n") < F.col("n_matches")
+    matches = stored(matches)
+    blocks = checkpointed(counted_blocks(searches.where(F.col("top_n") > 0), matches))
     position = ["search_id", "block_no"]
 
-    cut_blocks = blocks.where(is_cut)
+    cut_blocks, whole_blocks = blocks.where(is_cut()), blocks.where(~is_cut())
     leaders = leading_matches(cut_blocks, matches)
     cut = lookup_join(leaders, cut_blocks.select(*position, *BLOCK_FILTER, "top_n"), BLOCK_FILTER)
-    whole_years = blocks.where(~is_cut).select(*position, *SHELF, F.explode("years").alias("year"))
+    whole_years = whole_blocks.select(*position, *SHELF, F.explode("years").alias("year"))
     whole = lookup_join(matches, whole_years, SHELF_YEAR)
 
     hits = whole.union(cut.where(F.col("place") <= F.col("top_n")).select(*whole.columns))
-    rows = numbered_within(hits.drop(*SHELF), ["search_id"], ["block_no", *match_order()], "row_no")
+    order = ["block_no", "genre_key", *match_order()]
+    rows = numbered_within(hits.drop("pattern"), ["search_id"], order, "row_no")
     rating = shown_rating(F.col("rating")).alias("rating")
     return rows.select("search_id", "row_no", "movie_id", "genre", "title", "year", rating)
 
@@ -62,5 +63,5 @@ def answer_saved_searches(
     searches = checkpointed(normalized(read_input(spark, data_dir, "saved_searches")))
     invalid = searches.where(is_invalid()).select("search_id", "title_regex")
     warehouse.set_aside("invalid_searches", invalid)
-    catalog = SearchableCatalog(read_catalog(spark, data_dir))
-    return warehouse.publish("reports/search_answers", answers(searches, catalog))
+    matches = pattern_matches(searchable_movies(read_catalog(spark, data_dir)), searches)
+    return warehouse.publish("reports/search_answers", answers(searches, matches))

@@ -7,13 +7,14 @@ from reelrank.operators.skew import lookup_join
 from reelrank.plans.catalog import rank_key
 from reelrank.searches.matching import (
     ARGUMENTS,
-    SearchableCatalog,
+    blocks_with_years,
     is_invalid,
-    with_years,
+    pattern_matches,
+    searchable_movies,
     year_summaries,
 )
 from reelrank.sources.tables import FolderTable
-from reelrank.workspace import new_folder
+from reelrank.workspace import checkpointed, new_folder
 
 
 class BestHitFinder:
@@ -25,7 +26,7 @@ class BestHitFinder:
 
     def __init__(self, catalog: DataFrame):
         spark = catalog.sparkSession
-        self._catalog = SearchableCatalog(catalog)
+        self._movies = checkpointed(searchable_movies(catalog))
         self._patterns = FolderTable(spark, new_folder(spark, "patterns"), "pattern STRING")
         self._leaders = FolderTable(spark, new_folder(spark, "leaders"))
 
@@ -33,8 +34,8 @@ class BestHitFinder:
         """Normalized requests as (request_id, status, movie_id, title, year, rating)."""
         self._learn_patterns(requests)
         searches = requests.where(F.col("top_n") > 0).select(*ARGUMENTS).distinct()
-        blocks = with_years(self._catalog.blocks(searches), self._leaders.read())
-        hits = blocks.groupBy(*ARGUMENTS).agg(F.min(F.array_min("years.value")).alias("best"))
+        blocks = blocks_with_years(searches, self._leaders.read())
+        hits = blocks.groupBy(*ARGUMENTS).agg(F.min(F.get("years.value", 0)).alias("best"))
         found_none = F.col("best").isNull()
         status = F.when(is_invalid(), "invalid").when(found_none, "empty").otherwise("ok")
         answered = lookup_join(requests, hits, ARGUMENTS, "left")
@@ -45,7 +46,7 @@ class BestHitFinder:
         new = asked.join(self._patterns.read(), "pattern", "left_anti")
         if self._leaders.exists() and new.isEmpty():
             return
-        in_every_genre = self._catalog.matches(new.withColumn("genres", F.lit("")))
+        in_every_genre = pattern_matches(self._movies, new.withColumn("genres", F.lit("")))
         best = F.min(F.struct(rank_key().alias("rank"), "movie_id", "title", "year", "rating"))
         self._leaders.append(year_summaries(in_every_genre, best))
         self._patterns.append(new)

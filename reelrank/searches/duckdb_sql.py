@@ -54,6 +54,19 @@ MOVIE_EXPOSURE = f"""{WITH_LOG_ANSWERS}
     SELECT movie_id, count(*) AS n_shown, count(*) FILTER (place = 1) AS n_first
     FROM hits GROUP BY movie_id"""
 
+EMPTY_SEARCH_CAUSES = f"""{WITH_LOG_ANSWERS},
+    with_genre AS (SELECT request_id FROM blocks SEMI JOIN catalog ON genre_key = {fold("name")}),
+    with_title AS (
+        SELECT request_id FROM blocks SEMI JOIN matching
+          ON pattern = coalesce(title_regex, '') AND genre_key = {fold("name")})
+    SELECT request_id,
+           CASE WHEN invalid THEN 'invalid_pattern'
+                WHEN top_n < 1 THEN 'no_hits_wanted'
+                WHEN request_id NOT IN (FROM with_genre) THEN 'unknown_genres'
+                WHEN request_id NOT IN (FROM with_title) THEN 'no_such_title'
+                ELSE 'not_in_years' END AS cause
+    FROM searches ANTI JOIN hits USING (request_id)"""
+
 GENRE_DEMAND_AND_SUPPLY = f"""{WITH_CATALOG},
     demand AS (
         SELECT {fold("name")} AS genre_key, count(DISTINCT request_id) AS asked,

@@ -10,14 +10,16 @@ from reelrank.searches.matching import (
     ARGUMENTS,
     BLOCK_FILTER,
     SHELF_YEAR,
-    SearchableCatalog,
+    counted_blocks,
+    is_cut,
     is_invalid,
     leading_matches,
     normalized,
-    with_match_counts,
+    pattern_matches,
+    searchable_movies,
 )
 from reelrank.sources.inputs import read_input
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, stored
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -25,10 +27,9 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     return checkpointed(normalized(log.drop("requested_at").distinct()))
 
 
-def hit_counts(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
-    """The size of each normalized request's answer, from counts alone; no answer is produced."""
-    searches = requests.select(*ARGUMENTS).distinct()
-    blocks = with_match_counts(catalog.blocks(searches), catalog.matches(requests))
+def hit_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:
+    """The size of each normalized request's answer, from counts of its ``matches`` alone."""
+    blocks = counted_blocks(requests.select(*ARGUMENTS).distinct(), matches)
     sizes = blocks.groupBy(*ARGUMENTS).agg(
         F.sum("n_matches").alias("n_matches"), F.sum(F.least("n_matches", "top_n")).alias("n_rows")
     )
@@ -37,16 +38,14 @@ def hit_counts(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
     return sized.select("request_id", status.alias("status"), "n_matches", "n_rows")
 
 
-def movie_exposure(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
+def movie_exposure(requests: DataFrame, matches: DataFrame) -> DataFrame:
     """How often each movie is in the answers to normalized requests, and how often it is first.
 
     Equal blocks are answered once and weighted by the number of times that they were asked for.
     """
-    matches = checkpointed(catalog.matches(requests))
+    matches = stored(matches)
     searches = requests.where(F.col("top_n") > 0).groupBy(*ARGUMENTS).count()
-    blocks = catalog.blocks(searches).groupBy(*BLOCK_FILTER, "top_n")
-    blocks = with_match_counts(blocks.agg(F.sum("count").alias("n_asked")), matches)
-    blocks = checkpointed(blocks.withColumn("is_cut", F.col("top_n") < F.col("n_matches")))
+    blocks = checkpointed(counted_blocks(searches, matches).drop("genres", "block_no"))
     return (
         _exposure_in_whole_blocks(blocks, matches)
         .unionByName(_exposure_by_place(blocks, matches))
@@ -60,23 +59,56 @@ def _exposure_in_whole_blocks(blocks: DataFrame, matches: DataFrame) -> DataFram
 
     They add their weight to each of their years, and every match takes its year's sum.
     """
-    years = blocks.where(~F.col("is_cut")).withColumn("year", F.explode("years"))
-    weights = years.groupBy(*SHELF_YEAR).agg(F.sum("n_asked").alias("n_shown"))
+    years = blocks.where(~is_cut()).withColumn("year", F.explode("years"))
+    weights = years.groupBy(*SHELF_YEAR).agg(F.sum("count").alias("n_shown"))
     shown = lookup_join(matches, weights, SHELF_YEAR)
     return shown.select("movie_id", "n_shown", F.lit(0).alias("n_first"))
 
 
 def _exposure_by_place(blocks: DataFrame, matches: DataFrame) -> DataFrame:
     """The rows of blocks that are cut short, and the first row of the others."""
-    is_cut, n_asked, place = F.col("is_cut"), F.col("n_asked"), F.col("place")
-    heads = blocks.withColumn("top_n", F.when(is_cut, F.col("top_n")).otherwise(1))
-    demand = heads.select(*BLOCK_FILTER, "top_n", is_cut, n_asked)
+    place, n_asked = F.col("place"), F.col("count")
+    heads = blocks.withColumns(
+        {
+            "top_n": F.when(is_cut(), F.col("top_n")).otherwise(1),
+            "n_shown": F.when(is_cut(), n_asked).otherwise(0),
+        }
+    )
+    demand = heads.groupBy(*BLOCK_FILTER, "top_n").agg(
+        F.sum("n_shown").alias("n_shown"), F.sum(n_asked).alias("count")
+    )
     shown = lookup_join(leading_matches(heads, matches), demand, BLOCK_FILTER)
-    return shown.where(place <= F.col("top_n")).select(
-        "movie_id",
-        F.when(is_cut, n_asked).otherwise(0).alias("n_shown"),
-        F.when(place == 1, n_asked).otherwise(0).alias("n_first"),
+    n_first = F.when(place == 1, n_asked).otherwise(0).alias("n_first")
+    return shown.where(place <= F.col("top_n")).select("movie_id", "n_shown", n_first)
+
+
+def empty_causes(requests: DataFrame, movies: DataFrame) -> DataFrame:
+    """The normalized requests that find none of the searchable ``movies``, with the ``cause``.
+
+    Each distinct search is tried with its genres alone, then with its pattern, then with its years
+    too. The first of these steps to find nothing is to blame.
+    """
+    step, passed = F.col("step"), F.col("passed")
+    searches = requests.where(~is_invalid()).select(*ARGUMENTS).distinct()
+    searches = searches.withColumn("asked", F.struct(*ARGUMENTS))
+    steps = searches.withColumn("step", F.explode(F.lit([1, 2, 3])))
+    relaxed = {
+        "title_regex": F.when(step >= 2, F.col("pattern")),
+        "year_from": F.when(step == 3, F.col("year_from")),
+        "year_to": F.when(step == 3, F.col("year_to")),
+    }
+    trials = checkpointed(normalized(steps.withColumns(relaxed)))
+    blocks = counted_blocks(trials, pattern_matches(movies, trials))
+    progress = blocks.groupBy("asked").agg(F.max(step).alias("passed")).select("asked.*", passed)
+    cause = (
+        F.when(is_invalid(), "invalid_pattern")
+        .when(F.col("top_n") == 0, "no_hits_wanted")
+        .when(passed.isNull(), "unknown_genres")
+        .when(passed == 1, "no_such_title")
+        .when(passed == 2, "not_in_years")
     )
+    explained = lookup_join(requests, progress, ARGUMENTS, "left")
+    return explained.select("request_id", cause.alias("cause")).dropna(subset="cause")
 
 
 def demand_and_supply(log: DataFrame, movies: DataFrame) -> DataFrame:
@@ -93,6 +125,11 @@ def demand_and_supply(log: DataFrame, movies: DataFrame) -> DataFrame:
     return both.select("genre_key", "n_requests", "n_movies", "last_requested_at")
 
 
+def _read_requests_and_matches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    requests = distinct_requests(read_input(spark, data_dir, "search_log"))
+    return requests, pattern_matches(searchable_movies(read_catalog(spark, data_dir)), requests)
+
+
 def search_log_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the search log to see how large each answer is, and which fail or find nothing.
 
@@ -101,8 +138,7 @@ def search_log_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns (request_id, status, n_matches, n_rows).
     """
-    requests = distinct_requests(read_input(spark, data_dir, "search_log"))
-    return hit_counts(requests, SearchableCatalog(read_catalog(spark, data_dir)))
+    return hit_counts(*_read_requests_and_matches(spark, data_dir))
 
 
 def search_log_movie_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +149,19 @@ def search_log_movie_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns (movie_id, n_shown, n_first) for the movies that are shown at all.
     """
+    return movie_exposure(*_read_requests_and_matches(spark, data_dir))
+
+
+def explain_empty_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say why each logged search without a result has none, so that users can be told what to try.
+
+    ``cause`` is the first that applies of ``invalid_pattern``, ``no_hits_wanted`` (N is below 1),
+    ``unknown_genres``, ``no_such_title`` (in those genres) and ``not_in_years``.
+
+    Returns (request_id, cause).
+    """
     requests = distinct_requests(read_input(spark, data_dir, "search_log"))
-    return movie_exposure(requests, SearchableCatalog(read_catalog(spark, data_dir)))
+    return empty_causes(requests, searchable_movies(read_catalog(spark, data_dir)))
 
 
 def genre_demand_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import fold, genre_tokens, is_valid_pattern
 from reelrank.operators.ordered import top_n
 from reelrank.operators.skew import lookup_join
-from reelrank.workspace import checkpointed
+from reelrank.session import shuffle_partitions
+from reelrank.workspace import checkpointed, measured, stored
 
 SHELF = ["pattern", "genre_key"]
 SHELF_YEAR = [*SHELF, "year"]
@@ -24,6 +25,9 @@ ARGUMENTS = ["pattern", "year_from", "year_to", "genres", "top_n"]
 # Up to this many patterns are written into the plan, where each is compiled once per task.
 MAX_INLINE_PATTERNS = 256
 
+_REQUEST = ["pattern", "asked_for"]
+# What a search without a genre list asks for. As the separator of lists, it is no genre's key.
+_EVERY_GENRE = "|"
 _UNLIMITED = 2**63 - 1
 _FIRST_YEAR, _LAST_YEAR = 0, 9999
 
@@ -50,92 +54,114 @@ def is_invalid() -> Column:
     return F.col("pattern").isNull()
 
 
-class SearchableCatalog:
+def searchable_movies(catalog: DataFrame) -> DataFrame:
     """Catalog rows, gathered by movie so that a pattern meets each title once."""
+    return (
+        catalog.groupBy("movie_id", "title", "year", "rating")
+        .agg(F.collect_list(F.struct("genre", "genre_key")).alias("entries"))
+        .withColumn("title_key", fold("title"))
+    )
+
 
-    def __init__(self, catalog: DataFrame, max_inline: int = MAX_INLINE_PATTERNS):
-        self._max_inline = max_inline
-        self._movies = checkpointed(
-            catalog.groupBy("movie_id", "title", "year", "rating")
-            .agg(F.collect_list(F.struct("genre", "genre_key")).alias("entries"))
-            .withColumn("title_key", fold("title"))
-        )
-        keys = self._movies.select(F.explode("entries.genre_key").alias("key"))
-        self._genre_keys = checkpointed(keys.select(F.collect_set("key")))
-
-    def blocks(self, searches: DataFrame) -> DataFrame:
-        """One row per normalized search and block, with its ``genre_key`` and ``block_no``."""
-        wants_all = F.col("genres") == ""
-        names = F.when(wants_all, self._genre_keys.scalar()).otherwise(genre_tokens("genres"))
-        blocks = searches.withColumn("names", F.sort_array(names)).select(
-            *searches.columns, F.posexplode("names").alias("block_no", "name")
-        )
-        key = F.when(wants_all, F.col("name")).otherwise(fold("name"))
-        return blocks.withColumn("genre_key", key).drop("name")
-
-    def matches(self, searches: DataFrame) -> DataFrame:
-        """The catalog rows, once for each ``pattern`` of the normalized searches that they match.
-
-        Patterns recur, so there are usually few and one scan tests them all. If there are many,
-        each is instead joined to the genres that its searches ask for.
-        """
-        valid = searches.where(~is_invalid())
-        distinct = valid.select("pattern").distinct()
-        patterns = sorted(row.pattern for row in distinct.take(self._max_inline + 1))
-        if len(patterns) <= self._max_inline:
-            tests = [F.when(F.col("title").rlike(pattern), pattern) for pattern in patterns]
-            outcomes = self._movies.withColumn("outcomes", F.array(*tests).cast("array<string>"))
-            matched = outcomes.withColumn("pattern", F.explode(F.array_compact("outcomes")))
-            return matched.select("*", F.inline("entries")).drop("outcomes", "entries")
-        rows = self._movies.select("*", F.inline("entries")).drop("entries")
-        shelves = self.blocks(valid).select(*SHELF).distinct()
-        return lookup_join(rows, shelves, ["genre_key"]).where(F.rlike("title", "pattern"))
+def pattern_matches(
+    movies: DataFrame, searches: DataFrame, max_inline: int = MAX_INLINE_PATTERNS
+) -> DataFrame:
+    """The rows of searchable ``movies``, once for each ``pattern`` of the searches they match.
+
+    Patterns recur, so there are usually few and one scan tests them all. If there are many, each is
+    instead joined to the genres that its searches ask for.
+    """
+    valid = searches.where(~is_invalid())
+    distinct = valid.select("pattern").distinct()
+    patterns = sorted(row.pattern for row in distinct.take(max_inline + 1))
+    if len(patterns) <= max_inline:
+        tests = [F.when(F.col("title").rlike(pattern), pattern) for pattern in patterns]
+        outcomes = movies.withColumn("outcomes", F.array(*tests).cast("array<string>"))
+        matched = outcomes.withColumn("pattern", F.explode(F.array_compact("outcomes")))
+        return matched.select("*", F.inline("entries")).drop("outcomes", "entries")
+
+    asked = checkpointed(_list_entries(valid).select(*_REQUEST).distinct())
+    everywhere = asked.where(F.col("asked_for") == _EVERY_GENRE)
+    needed = everywhere.union(asked.join(everywhere, "pattern", "left_anti"))
+    rows = _as_asked_for(stored(movies).select("*", F.inline("entries")).drop("entries"))
+    tested = lookup_join(rows, needed, ["asked_for"]).drop("asked_for")
+    return tested.where(F.rlike("title", "pattern"))
 
 
 def match_order() -> list[Column | str]:
-    """Rank order for the rows of ``SearchableCatalog.matches``."""
+    """Rank order for the rows of ``pattern_matches``."""
     return [F.desc("rating"), F.desc("year"), "title_key", "movie_id", "genre"]
 
 
 def year_summaries(matches: DataFrame, summary: Column) -> DataFrame:
-    """The aggregate ``summary`` of each shelf's matches of each year, as ``value``."""
-    return matches.groupBy(*SHELF_YEAR).agg(summary.alias("value"))
+    """Each shelf's years, with their ``best`` rating and the aggregate ``summary`` as ``value``."""
+    return matches.groupBy(*SHELF_YEAR).agg(F.max("rating").alias("best"), summary.alias("value"))
 
 
-def with_years(blocks: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Give each block ``years``: the (year, value) of the ``year_summaries`` within its range.
+def blocks_with_years(searches: DataFrame, summaries: DataFrame) -> DataFrame:
+    """One row per normalized search and block that has a match.
 
-    Years have four digits, which bounds the list. Blocks without a match are dropped.
+    Blocks are answered in the order of ``block_no``, then ``genre_key``. Each gets ``years``: the
+    ``year_summaries`` within its range, in the rank order of their best matches. Years have four
+    digits, which bounds that list.
     """
-    years = F.collect_list(F.struct("year", "value")).alias("years")
-    shelves = summaries.groupBy(*SHELF).agg(years)
-    bounds = F.col("year_from"), F.col("year_to")
-    in_range = F.filter("years", lambda entry: entry["year"].between(*bounds))
-    found = lookup_join(blocks, shelves, SHELF).withColumn("years", in_range)
-    return found.where(F.size("years") > 0)
+    years = F.sort_array(F.collect_list(F.struct("best", "year", "value")), asc=False)
+    shelves = _as_asked_for(summaries.groupBy(*SHELF).agg(years.alias("years")))
+    # A search takes a few bytes but much work, so its partitions must not be coalesced by size.
+    spread = searches.repartition(shuffle_partitions(searches.sparkSession), *searches.columns)
+    blocks = lookup_join(_list_entries(spread), shelves, _REQUEST).drop("asked_for")
 
+    def in_range(summary: Column) -> Column:
+        return summary["year"].between(F.col("year_from"), F.col("year_to"))
 
-def with_match_counts(blocks: DataFrame, matches: DataFrame) -> DataFrame:
-    """Give each block with a match its ``n_matches`` and the ``years`` that these are from."""
+    matched = blocks.where(F.exists("years", in_range))
+    return matched.withColumn("years", F.filter("years", in_range))
+
+
+def counted_blocks(searches: DataFrame, matches: DataFrame) -> DataFrame:
+    """``blocks_with_years`` with each block's ``n_matches``, and ``years`` as plain numbers."""
     total = F.aggregate("years.value", F.lit(0).cast("long"), lambda so_far, n: so_far + n)
-    counted = with_years(blocks, year_summaries(matches, F.count("*")))
-    return counted.withColumns({"n_matches": total, "years": F.col("years.year")})
+    blocks = blocks_with_years(searches, year_summaries(matches, F.count("*")))
+    return blocks.withColumns({"n_matches": total, "years": _leading_years(F.col("years.year"))})
+
+
+def is_cut() -> Column:
+    """Whether a counted block shows fewer than all its matches."""
+    return F.col("top_n") < F.col("n_matches")
 
 
 def leading_matches(blocks: DataFrame, matches: DataFrame) -> DataFrame:
     """The best matches of each distinct filter among counted blocks, with their ``place``.
 
-    A filter gets as many as the largest ``top_n`` that it is used with. The first N of a year range
-    are among the first N of its years, so only those are ever compared.
+    A filter gets as many as the largest ``top_n`` that it is used with. A match is behind the
+    better ones of its own year and the best of every year ahead of that. Where those already fill
+    the block it is left out, so a block of N compares at most N(N+1)/2 matches, whatever its range.
     """
-    filters = checkpointed(
-        blocks.groupBy(*BLOCK_FILTER).agg(
-            F.max("top_n").alias("depth"), F.first("years").alias("years")
-        )
-    )
-    deepest = filters.agg(F.max("depth")).first()[0] or 0
-    year_leaders = top_n(matches, SHELF_YEAR, match_order(), deepest)
-    wanted = filters.withColumn("year", F.explode("years")).drop("years")
-    within_depth = F.col("place") <= F.col("depth")
-    candidates = lookup_join(year_leaders, wanted, SHELF_YEAR).where(within_depth).drop("place")
-    return top_n(candidates, BLOCK_FILTER, match_order(), deepest).where(within_depth).drop("depth")
+    deepest_use = F.max_by(_leading_years(F.col("years")), "top_n").alias("years")
+    filters = blocks.groupBy(*BLOCK_FILTER).agg(F.max("top_n").alias("depth"), deepest_use)
+    filters, (deepest,) = measured(filters, deepest=F.max("depth"))
+    place, depth = F.col("place"), F.col("depth")
+
+    year_leaders = top_n(matches, SHELF_YEAR, match_order(), deepest or 0)
+    wanted = filters.select(*BLOCK_FILTER, depth, F.posexplode("years").alias("n_ahead", "year"))
+    offered = lookup_join(year_leaders, wanted, SHELF_YEAR)
+    candidates = offered.where(place + F.col("n_ahead") <= depth).drop("place", "n_ahead")
+    placed = top_n(candidates, BLOCK_FILTER, match_order(), deepest or 0)
+    return placed.where(place <= depth).drop("depth")
+
+
+def _leading_years(years: Column) -> Column:
+    """The first ``top_n`` of a block's years, since no later one can have a hit."""
+    return F.slice(years, 1, F.least("top_n", F.lit(_LAST_YEAR + 1)).cast("int"))
+
+
+def _list_entries(searches: DataFrame) -> DataFrame:
+    """One row per entry of a search's genre list, or one for every genre if it has no list."""
+    names = F.posexplode(F.sort_array(genre_tokens("genres"))).alias("block_no", "name")
+    asked_for = F.when(F.col("genres") == "", _EVERY_GENRE).otherwise(fold("name"))
+    return searches.select("*", names).withColumn("asked_for", asked_for).drop("name")
+
+
+def _as_asked_for(rows: DataFrame) -> DataFrame:
+    """Each row twice: for lists that name its ``genre_key``, and for searches without a list."""
+    return rows.withColumn("asked_for", F.explode(F.array("genre_key", F.lit(_EVERY_GENRE))))

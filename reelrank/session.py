@@ -1,6 +1,7 @@
 """A Spark session for the command line, and the settings that the library reads from a session."""
 
 import contextlib
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,14 @@ _SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterations and stream batches repeat their plans. These let them reuse the generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the origin of every expression would double the calls that build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Below this, starting a task costs more than its rows do.
+_FEWEST_ROWS_PER_TASK = 50_000
 
 
 def build_session(
@@ -53,10 +61,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows with one key above which that key is spread over several tasks."""
+    """The most rows with one key that a task is ever given."""
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def task_share(spark: SparkSession, n_rows: float) -> int:
+    """How many of ``n_rows`` a task can take without leaving other cores waiting for it."""
+    per_core = math.ceil(n_rows / spark.sparkContext.defaultParallelism)
+    return min(rows_per_task(spark), max(per_core, _FEWEST_ROWS_PER_TASK))
+
+
 def backlog_batches(spark: SparkSession) -> int:
     """Into how many batches a stream cuts a whole table, so that a failure repeats only one."""
     return int(spark.conf.get(BACKLOG_BATCHES, "3"))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reelrank.operators.skew import broadcast_if_small
-from reelrank.session import rows_per_task
-from reelrank.workspace import checkpointed, stored
+from reelrank.session import task_share
+from reelrank.workspace import stored
 
 # A field is quoted, with inner quotes doubled, or it starts with another character, or is empty.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -117,7 +117,7 @@ def locate_records(lines: DataFrame, layout: Layout) -> DataFrame:
     parsed = parse_records(lines.withColumn("position", F.monotonically_increasing_id()), layout)
     bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
     records = stored(parsed.withColumn("line_text", bad_text))
-    splits = broadcast_if_small(checkpointed(_split_origins(records)))
+    splits = broadcast_if_small(_split_origins(records))
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
     return (
         records.join(splits, ["path", "split"])
@@ -133,18 +133,14 @@ def file_writer(lines: DataFrame) -> DataFrameWriter:
     whose header says where it belongs, and ``locate_records`` treats it as part of that file. The
     lines of a piece are taken to be numbered without gaps.
     """
-    records = lines.where(F.col("line_no") != 1).withColumns(
-        {
-            "file": F.md5("file_name"),
-            "piece": F.floor(F.col("line_no") / rows_per_task(lines.sparkSession)),
-        }
-    )
+    piece_no = F.floor(F.col("line_no") / task_share(lines.sparkSession, lines.count()))
+    piece = F.concat_ws("-", F.md5("file_name"), piece_no)
+    records = lines.where(F.col("line_no") != 1).withColumn("piece", piece)
     origin = F.struct(F.col("file_name").alias("piece_of"), F.col("line_no").alias("from_line"))
-    is_first = F.row_number().over(Window.partitionBy("file", "piece").orderBy("line_no")) == 1
+    is_first = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
     text = F.concat_ws("\r\n", F.when(is_first, F.to_json(origin)), "line_text").alias("text")
-    ordered = records.select("file", "piece", "line_no", text)
-    ordered = ordered.sortWithinPartitions("file", "piece", "line_no").drop("line_no")
-    writer = ordered.write.format("text").partitionBy("file", "piece")
+    ordered = records.select("piece", "line_no", text).sortWithinPartitions("piece", "line_no")
+    writer = ordered.drop("line_no").write.format("text").partitionBy("piece")
     return writer.options(lineSep="\r\n", maxRecordsPerFile=0)
 
 

@@ -165,8 +165,7 @@ class KeyedTable(FolderTable):
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``only``.
 
-        ``only`` holds some or all of the key columns. It is read repeatedly, so it should be
-        checkpointed.
+        ``only`` holds some or all of the key columns.
         """
         versions = self.live_versions()
         merging = _have_upserts(versions)

@@ -12,14 +12,16 @@
 import hashlib
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.errors import RejectedRowsError
 from reelrank.sources.paths import qualified
 from reelrank.sources.schemas import SERVING, STAGED_MEANS, STAGED_MOVIES
 from reelrank.sources.tables import FolderTable, KeyedTable
-from reelrank.workspace import new_folder
+from reelrank.workspace import measured, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -74,9 +76,10 @@ class Warehouse:
             if example := rejected.take(1):
                 raise RejectedRowsError(f"strict load stopped at {name}: {example[0].asDict()}")
             return rejected.limit(0)
-        rejected = self.publish(f"quarantine/{name}", rejected)
-        if not rejected.isEmpty():
-            log.warning("some input was left out; see %s", self.path(f"quarantine/{name}"))
+        table = f"quarantine/{name}"
+        rejected, size = measured(rejected, partial(self.publish, table), n_rows=F.count("*"))
+        if size.n_rows:
+            log.warning("set aside in %s: %d", self.path(table), size.n_rows)
         return rejected
 
     def register(self) -> dict[str, str]:

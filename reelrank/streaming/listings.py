@@ -13,7 +13,7 @@ from reelrank.plans.votes import add_totals, is_vote, mean_of_totals, vote_total
 from reelrank.sources.inputs import SCHEMAS
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming.runner import StreamJob
-from reelrank.workspace import checkpointed
+from reelrank.workspace import measured
 
 _LISTING = ["change_id", "movie_id", "changed_at"]
 _FIGURES = (
@@ -117,8 +117,8 @@ class FirstWeekVotes(StreamJob):
 
         known = self.figures.read()
         offered = batch.where(is_listing).select(*_LISTING).distinct()
-        new = checkpointed(offered.join(known.select("change_id"), "change_id", "left_anti"))
-        earliest = new.agg(F.unix_micros(F.min("changed_at"))).first()[0]
+        new = offered.join(known.select("change_id"), "change_id", "left_anti")
+        new, (earliest,) = measured(new, earliest=F.unix_micros(F.min("changed_at")))
         history = self.votes.read().where(F.col("rated_at") >= F.timestamp_micros(F.lit(earliest)))
 
         # A new listing meets all votes so far, and a known one only those of this batch.

@@ -7,7 +7,7 @@ from reelrank.functions.dates import MINUTE_MICROS, micros_between, period_no
 from reelrank.plans.votes import is_complete_vote, mean_of_totals
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming.runner import StreamJob
-from reelrank.workspace import checkpointed
+from reelrank.workspace import measured
 
 _SESSIONS = (
     "user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, n_votes BIGINT, rating_sum DOUBLE"
@@ -52,8 +52,10 @@ class RatingSessions(StreamJob):
 
     def _within_reach(self, batch: DataFrame) -> DataFrame:
         """The stored sessions of the batch's users, except those that ended well before it."""
-        users = checkpointed(batch.groupBy("user_id").agg(F.min("rated_at").alias("first")))
-        reach = users.agg(F.unix_micros(F.min("first")) - self._gap).first()[0]
+        if not self.sessions.exists():
+            return self.sessions.read()
+        users = batch.groupBy("user_id").agg(F.min("rated_at").alias("first"))
+        users, (reach,) = measured(users, reach=F.unix_micros(F.min("first")) - self._gap)
         sessions = self.sessions.read(only=users.select("user_id"))
         return sessions.where(F.col("ended_at") >= F.timestamp_micros(F.lit(reach)))
 

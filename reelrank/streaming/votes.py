@@ -5,22 +5,18 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.dates import utc_month
 from reelrank.functions.ratings import stored_rating
-from reelrank.plans.votes import (
-    add_totals,
-    current_votes,
-    is_complete_vote,
-    mean_of_totals,
-    vote_totals,
-)
+from reelrank.operators.skew import narrowed
+from reelrank.plans.votes import add_totals, is_complete_vote, mean_of_totals, vote_totals
 from reelrank.sources.csv_files import RATING_FILES, file_writer, locate_records
 from reelrank.sources.inputs import SCHEMAS, read_input
 from reelrank.sources.streams import stream_lines
 from reelrank.sources.tables import FolderTable, KeyedTable
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming.runner import StreamJob
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, stored
 
 _MEANS = "movie_id BIGINT, n_votes BIGINT, rating_sum DOUBLE, rating FLOAT"
+_VOTE = ["user_id", "movie_id", "rated_at", "rating"]
 _VOTES = "user_id BIGINT, movie_id BIGINT, rated_at TIMESTAMP, rating DOUBLE"
 
 
@@ -63,20 +59,20 @@ class CleanVotes(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        key = ["user_id", "movie_id", "rated_at", "rating"]
-        self.votes = self.keyed_table("votes", f"{_VOTES}, month DATE", key)
+        self.votes = self.table("votes", f"{_VOTES}, month DATE")
         self.incomplete = self.table("incomplete_rows", SCHEMAS["ratings"])
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.incomplete.append(batch.where(~is_complete_vote()), label)
-        key, month = self.votes.key, utc_month("rated_at")
-        new = batch.where(is_complete_vote()).select(*key).distinct()
+        month = utc_month("rated_at")
+        offered = batch.where(is_complete_vote()).select(*_VOTE)
+        votes = offered.withColumn("is_new", F.lit(True))
         if self.votes.exists():
-            offered = checkpointed(new)
-            months = offered.agg(F.collect_set(F.unix_date(month))).first()[0]
-            in_months = F.col("month").isin([F.date_from_unix_date(F.lit(day)) for day in months])
-            held = self.votes.read(only=offered).where(in_months)
-            new = offered.join(held, key, "left_anti")
+            months = offered.select(F.unix_date(month)).distinct().collect()
+            in_months = F.col("month").isin([F.date_from_unix_date(F.lit(no)) for (no,) in months])
+            held = narrowed(self.votes.read().where(in_months).select(*_VOTE), offered)
+            votes = votes.unionByName(held.withColumn("is_new", F.lit(False)))
+        new = votes.groupBy(*_VOTE).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
         self.votes.append(new.withColumn("month", month).sortWithinPartitions("month"), label)
 
     def read(self) -> DataFrame:
@@ -87,7 +83,8 @@ class CurrentVoteMeans(StreamJob):
     """Means in which a user's newer vote on a movie takes back their older one.
 
     A batch looks up the votes that it may replace, and only its net effect on each movie is added
-    to the means, so no movie's votes are ever averaged again.
+    to the means, so no movie's votes are ever averaged again. Counted votes are only ever appended,
+    so that largest of the tables is never rewritten; the newest per user and movie is the current.
     """
 
     name = "current_vote_means"
@@ -95,20 +92,32 @@ class CurrentVoteMeans(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.means = self.keyed_table("means", _MEANS, ["movie_id"])
-        self.votes = self.keyed_table("current_votes", _VOTES, ["user_id", "movie_id"])
+        self.votes = self.table("counted_votes", _VOTES)
+
+    def transform(self, ratings: DataFrame) -> DataFrame:
+        return ratings.where(is_complete_vote())
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        key, vote, held = self.votes.key, F.struct("rated_at", "rating"), F.col("held")
-        offered = checkpointed(current_votes(batch))
-        earlier = self.votes.read(only=offered.select(*key)).select(*key, vote.alias("held"))
-        compared = offered.join(earlier, key, "left")
-        newer = checkpointed(compared.where(held.isNull() | (vote > held)))
+        newer = stored(self._newer_votes(batch))
         changes = newer.groupBy("movie_id").agg(
-            F.count_if(held.isNull()).alias("n_votes"),
-            F.sum(F.col("rating") - F.zeroifnull(held["rating"])).alias("rating_sum"),
+            F.count_if(F.col("replaced").isNull()).alias("n_votes"),
+            F.sum(F.col("rating") - F.zeroifnull("replaced")).alias("rating_sum"),
         )
         _add_to_means(self.means, changes, label)
-        self.votes.upsert(newer, label)
+        self.votes.append(newer, label)
+
+    def _newer_votes(self, batch: DataFrame) -> DataFrame:
+        """The batch's votes that become current, each with the rating that it has ``replaced``."""
+        key, vote, is_new = ["user_id", "movie_id"], F.struct("rated_at", "rating"), F.col("is_new")
+        votes = batch.select(*_VOTE, F.lit(True).alias("is_new"))
+        if self.votes.exists():
+            counted = narrowed(self.votes.read(), batch.select(*key))
+            votes = votes.unionByName(counted.withColumn("is_new", F.lit(False)))
+        compared = votes.groupBy(*key).agg(
+            F.max(vote).alias("newest"), F.max(F.when(~is_new, vote)).alias("held")
+        )
+        newer = compared.where(~F.col("newest").eqNullSafe(F.col("held")))
+        return newer.select(*key, "newest.*", F.col("held.rating").alias("replaced"))
 
     def read(self) -> DataFrame:
         return self.means.read().drop("rating_sum")
@@ -116,9 +125,11 @@ class CurrentVoteMeans(StreamJob):
 
 def _add_to_means(means: KeyedTable, changes: DataFrame, label: str) -> None:
     """Add per-movie changes of ``n_votes`` and ``rating_sum``; only those movies are written."""
-    changes = checkpointed(changes)
-    held = means.read(only=changes.select("movie_id")).drop("rating")
-    totals = add_totals(changes.unionByName(held), "movie_id")
+    totals = changes
+    if means.exists():
+        changes = checkpointed(changes)
+        held = means.read(only=changes.select("movie_id")).drop("rating")
+        totals = add_totals(changes.unionByName(held), "movie_id")
     means.upsert(totals.withColumn("rating", stored_rating(mean_of_totals())), label)
 
 
@@ -157,7 +168,7 @@ def stream_current_vote_means(
 
     The vote that was cast last counts. An older vote that arrives late changes nothing.
 
-    Writes ``means`` and ``current_votes`` in ``streams/current_vote_means``.
+    Writes ``means`` and ``counted_votes`` in ``streams/current_vote_means``.
     Returns (movie_id, n_votes, rating).
     """
     return CurrentVoteMeans(Warehouse(spark, output_dir)).run(data_dir, every)

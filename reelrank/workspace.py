@@ -1,12 +1,17 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import queue
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from reelrank.session import is_local
 
+_OBSERVATION_WAIT_SECONDS = 30
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -44,3 +49,21 @@ def stored(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed, **aggregates: Column
+) -> tuple[DataFrame, Row]:
+    """``keep`` the rows, and take the named aggregates of them in the same pass.
+
+    Spark reports observed values through its event queue, which drops events when it is flooded.
+    If they do not arrive, the kept rows are read once more instead.
+    """
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    observation, reported = Observation(), queue.SimpleQueue()
+    kept = keep(rows.observe(observation, *named))
+    threading.Thread(target=lambda: reported.put(observation.get), daemon=True).start()
+    try:
+        return kept, Row(**reported.get(timeout=_OBSERVATION_WAIT_SECONDS))
+    except queue.Empty:
+        return kept, kept.agg(*named).first()

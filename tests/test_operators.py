@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from reelrank.operators.components import connected_components
 from reelrank.operators.cooccurrence import audience_overlaps, item_sizes
 from reelrank.operators.ordered import (
+    as_of_join,
     following,
     group_sum,
+    latest,
     numbered,
     numbered_within,
     previous,
@@ -21,9 +23,9 @@ from reelrank.operators.ordered import (
     scan_groups,
     top_n,
 )
-from reelrank.operators.skew import Salting, fits_broadcast, lookup_join
+from reelrank.operators.skew import Salting, fits_broadcast, lookup_join, narrowed
 from reelrank.operators.unseen import first_unseen
-from reelrank.session import BROADCAST_BYTES, session_settings
+from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
 from tests.comparing import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -44,7 +46,7 @@ def skewed(spark):
 def test_scans_equal_plain_windows(spark, keys):
     rows = spark.createDataFrame(list(enumerate(keys)), "id BIGINT, key BIGINT")
     value, group = F.col("id"), Window.partitionBy("key")
-    ordered = group.orderBy(value.desc())
+    ordered, seventh = group.orderBy(value.desc()), F.when(value % 7 == 0, value)
     scanned = scan_groups(
         rows,
         ["key"],
@@ -53,6 +55,7 @@ def test_scans_equal_plain_windows(spark, keys):
         total=group_sum(value),
         before=previous(value),
         after=following(value),
+        last_seventh=latest(seventh),
     )
     plain = rows.select(
         "*",
@@ -60,10 +63,24 @@ def test_scans_equal_plain_windows(spark, keys):
         F.sum(value).over(group),
         F.lag(value).over(ordered),
         F.lead(value).over(ordered),
+        F.last(seventh, ignorenulls=True).over(ordered),
     )
     assert rows_of(scanned) == rows_of(plain)
 
 
+def test_a_fact_gets_the_last_state_at_or_before_its_time(spark):
+    states = [(1, None, 9, "first"), (1, 22, 2, "winner"), (1, 22, 1, "loser"), (2, 30, 1, "late")]
+    states = spark.createDataFrame(states, "key BIGINT, time BIGINT, tie BIGINT, name STRING")
+    facts = spark.range(150).select((F.col("id") % 3).alias("key"), F.col("id").alias("time"))
+
+    def expected(time):
+        names = [None, "first" if time < 22 else "winner", None if time < 30 else "late"]
+        return time % 3, time, names[time % 3]
+
+    joined = as_of_join(facts, states, ["key"], ["time", "tie"], "name")
+    assert rows_of(joined) == sorted(map(expected, range(150)))
+
+
 def test_numbered_rows_come_in_order_from_many_partitions(skewed):
     result = numbered(skewed, [F.desc("id")])
     assert result.rdd.getNumPartitions() > 1
@@ -118,6 +135,23 @@ def test_salting_leaves_no_large_key(skewed, hot_key):
     assert sizes.agg(F.max("count")).first()[0] < 80
 
 
+def test_a_key_is_split_if_other_cores_would_wait_for_it(spark):
+    if spark.sparkContext.defaultParallelism < 2:
+        pytest.skip("needs two cores")
+    even = spark.range(1000).select(F.col("id").alias("key"), F.lit(100).alias("count"))
+    uneven = even.union(spark.createDataFrame([(-1, 900_000)]))
+    with session_settings(spark, {ROWS_PER_TASK: "1000000"}):
+        assert Salting(even, ["key"]).join_keys == ["key"]
+        assert Salting(uneven, ["key"]).join_keys != ["key"]
+
+
+def test_rows_are_narrowed_only_by_keys_that_fit_a_broadcast(spark, skewed):
+    keys = spark.range(3)
+    assert narrowed(skewed, keys).count() == 1000
+    with session_settings(spark, {BROADCAST_BYTES: "5000"}):
+        assert rows_of(narrowed(skewed, keys), "id") == [(0,), (1,), (2,)]
+
+
 def test_broadcast_follows_measured_size(spark, skewed):
     narrow = spark.range(10).toDF("key")
     wide = narrow.withColumn("texts", F.array(F.repeat(F.lit("x"), 1000)))

@@ -11,7 +11,12 @@ from reelrank.plans.catalog import build_catalog, catalog_movies, read_catalog,
 from reelrank.plans.routines import register_routines
 from reelrank.plans.search import Search, leading_rows, matching_rows, search, search_hits
 from reelrank.searches.answers import answers
-from reelrank.searches.matching import MAX_INLINE_PATTERNS, SearchableCatalog, normalized
+from reelrank.searches.matching import (
+    MAX_INLINE_PATTERNS,
+    normalized,
+    pattern_matches,
+    searchable_movies,
+)
 from reelrank.sources.export import CsvExport
 from reelrank.sources.inputs import SCHEMAS
 from tests.comparing import plan_of, rows_of
@@ -100,7 +105,7 @@ def test_hits_and_their_order(catalog, query, movie_ids):
 def test_a_table_of_searches_gets_the_hits_of_each_search_alone(spark, catalog, max_inline):
     rows = [(number, *astuple(query)) for number, (query, _) in enumerate(SEARCHES)]
     searches = normalized(spark.createDataFrame(rows, SCHEMAS["saved_searches"]))
-    answered = answers(searches, SearchableCatalog(catalog, max_inline))
+    answered = answers(searches, pattern_matches(searchable_movies(catalog), searches, max_inline))
     assert rows_of(answered, "search_id", "row_no", "movie_id") == [
         (number, row_no, movie_id)
         for number, (_, movie_ids) in enumerate(SEARCHES)
