@@ -1,9 +1,10 @@
 """The command line: keep and search a warehouse, or run any job over a data folder."""
 
 import argparse
+import contextlib
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -13,6 +14,10 @@ from reelrank.cli.commands import add_warehouse_commands
 from reelrank.cli.jobs import add_run_command, job_list
 from reelrank.session import build_session
 
+log = logging.getLogger("reelrank")
+
+_LOG_FORMAT = "%(asctime)s %(levelname)s %(message)s"
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
@@ -20,10 +25,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if options.command is None:
         print(job_list())
         return 0
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("reelrank").setLevel(logging.INFO if options.verbose else logging.WARNING)
+    logging.basicConfig(format=_LOG_FORMAT)
+    log.setLevel(logging.INFO if options.verbose else logging.WARNING)
     try:
-        options.command(spark or build_session(), options)
+        with _logging_to(options.log_file) if options.log_file else contextlib.nullcontext():
+            options.command(spark or build_session(), options)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         if options.verbose:
             raise
@@ -32,9 +38,27 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+@contextlib.contextmanager
+def _logging_to(path: str) -> Iterator[None]:
+    """Append the block's log to a file, and the traceback if the block fails."""
+    with contextlib.closing(logging.FileHandler(path, encoding="utf-8")) as handler:
+        handler.setFormatter(logging.Formatter(_LOG_FORMAT))
+        file_only = logging.Logger(log.name)
+        file_only.addHandler(handler)
+        log.addHandler(handler)
+        try:
+            yield
+        except Exception:
+            file_only.exception("the command failed")
+            raise
+        finally:
+            log.removeHandler(handler)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelrank", description=reelrank.__doc__)
     parser.add_argument("-v", "--verbose", action="store_true", help="log writes and tracebacks")
+    parser.add_argument("--log-file", metavar="FILE", help="also append warnings and errors to it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     add_warehouse_commands(commands.add_parser)
     add_run_command(commands.add_parser)

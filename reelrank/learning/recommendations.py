@@ -1,115 +1,96 @@
 """Personal lists of the movies that a user is likely to rate next.
 
-The model is a mixture: a user picks a genre by their own habits, then a movie of that genre by its
-popularity. A movie's score is the chance of being picked that way. A vote is shared equally among
-its movie's genres.
+A movie's score is its share of all votes, raised by the user's *lift* for whichever of its genres
+they favour most: how many times more of their votes go to that genre than of everybody's. A vote is
+shared equally among its movie's genres.
 
-Users are never compared with the whole catalog. Retrieval is part of the model: it offers a user
-the most popular movies that they have not seen, overall and in their favourite genres, and the
-score then orders these.
+A lift raises all movies of a genre alike. So a user's best N of the whole catalog are always among
+the N most popular that they have not seen, overall or in a genre they favour, and the lists are
+exact although users are never compared with the catalog.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.learning.evaluation import hold_out_last_votes, report
-from reelrank.operators.ordered import top_n
+from reelrank.operators.ordered import Order, top_n
 from reelrank.operators.skew import lookup_join
 from reelrank.operators.unseen import first_unseen
 from reelrank.plans.catalog import per_genre, read_listable_movies, with_genres
 from reelrank.plans.votes import current_votes, read_ratings
 from reelrank.sources.warehouse import Warehouse
-from reelrank.workspace import checkpointed
+from reelrank.workspace import measured, stored
 
 _MODEL = "models/recommendations"
-# The list of all movies is kept like that of a genre, under a key that no genre can have.
-_ALL_MOVIES = ""
-_FAVOURITE_GENRES = 2
+_PAIR = ["user_id", "movie_id"]
 # A user's habits start as those of everybody, with the weight of this many votes.
 _PRIOR_VOTES = 10.0
 
 
 @dataclass(frozen=True)
 class TasteModel:
-    """What users rate, and what each of them rates.
+    """What users rate, and what each of them rates more than the others do.
 
     Attributes:
-        movies: (movie_id, share, genre_shares): the movie's share of all votes, and its genres'.
-        users: (user_id, n_votes, genre_votes): the user's votes in all, and by genre.
+        movies: (movie_id, genre_keys, share), with the movie's share of all votes.
+        tastes: (user_id, genre_key, lift), for the lifts above 1.
     """
 
     movies: DataFrame
-    users: DataFrame
+    tastes: DataFrame
 
     @classmethod
     def fit(cls, votes: DataFrame, listable: DataFrame) -> Self:
         """Learn from the (user_id, movie_id) votes for ``listable`` movies."""
-        movies = checkpointed(votes.groupBy("movie_id").count().join(listable, "movie_id"))
-        share = F.col("count") / movies.select(F.sum("count")).scalar()
-        entries = _shared_among_genres(movies.withColumn("share", share))
-        genre_share = F.sum(F.col("share") * F.col("weight")).alias("genre_share")
-        described = (
-            lookup_join(entries, entries.groupBy("genre_key").agg(genre_share), ["genre_key"])
-            .groupBy("movie_id", "share")
-            .agg(_by_genre("genre_share").alias("genre_shares"))
-        )
-        users = (
-            _shared_among_genres(with_genres(votes, movies))
-            .groupBy("user_id", "genre_key")
-            .agg(F.sum("weight").alias("weight"))
-            .groupBy("user_id")
-            .agg(F.sum("weight").alias("n_votes"), _by_genre("weight").alias("genre_votes"))
-        )
-        return cls(described, users)
+        counts = votes.groupBy("movie_id").count()
+        movies = counts.join(listable.select("movie_id", "genre_keys"), "movie_id")
+        movies, (n_votes,) = measured(movies, n_votes=F.sum("count"))
+        movies = movies.withColumn("share", F.col("count") / (n_votes or 1)).drop("count")
+
+        part = F.col("part")
+        usual = _shared_among_genres(movies).groupBy("genre_key")
+        usual = usual.agg(F.sum(part * F.col("share")).alias("usual_share"))
+        own = _shared_among_genres(with_genres(votes, movies)).groupBy("user_id", "genre_key")
+        habits = lookup_join(own.agg(F.sum(part).alias("n_votes")), usual, ["genre_key"])
+        all_own = F.sum("n_votes").over(Window.partitionBy("user_id"))
+        lift = (F.col("n_votes") / F.col("usual_share") + _PRIOR_VOTES) / (all_own + _PRIOR_VOTES)
+        tastes = habits.select("user_id", "genre_key", lift.alias("lift"))
+        return cls(movies, tastes.where(F.col("lift") > 1))
 
     def saved(self, warehouse: Warehouse) -> Self:
         """Write the model's two tables and return the stored copy."""
         movies = warehouse.publish(f"{_MODEL}/movies", self.movies)
-        return type(self)(movies, warehouse.publish(f"{_MODEL}/users", self.users))
-
-    def shortlist(self, users: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-        """For each user and list, the ``n`` most popular unseen movies, numbered by ``pick``."""
-        lists = F.explode(F.array_append(F.map_keys("genre_shares"), _ALL_MOVIES))
-        entries = self.movies.select("movie_id", "share", lists.alias("genre_key"))
-        own_lists = F.explode(F.array_append(_favourite_genres(), _ALL_MOVIES)).alias("genre_key")
-        wanted = users.join(self.users, "user_id", "left").select("user_id", own_lists)
-        order = [F.desc("share"), "movie_id"]
-        return first_unseen(entries, order, seen.select("user_id", "movie_id"), wanted, n)
-
-    def score(self, pairs: DataFrame) -> DataFrame:
-        """Each distinct one of a few (user_id, movie_id) per user, with the movie's chance."""
-
-        def add_genre(total: Column, genre: Column) -> Column:
-            own_votes = F.zeroifnull(F.try_element_at("genre_votes", genre["key"]))
-            return total + own_votes / genre["value"]
-
-        # Users are offered much the same movies, so those few are usually broadcast.
-        offered = self.movies.join(pairs.select("movie_id").distinct(), "movie_id", "left_semi")
-        by_user = pairs.repartition("user_id").distinct().join(self.users, "user_id", "left")
-        known = lookup_join(by_user, offered, ["movie_id"])
-        habit = F.aggregate(F.map_entries("genre_shares"), F.lit(0.0), add_genre)
-        own_and_prior = habit / F.size("genre_shares") + _PRIOR_VOTES
-        lift = own_and_prior / (F.zeroifnull("n_votes") + _PRIOR_VOTES)
-        return known.select(*pairs.columns, (F.col("share") * lift).alias("score"))
+        return type(self)(movies, warehouse.publish(f"{_MODEL}/tastes", self.tastes))
+
+    def popular_lists(self, users: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+        """Each user's ``n`` most popular unseen movies, as (user_id, movie_id, share)."""
+        one_list = {"genre_key": F.lit("")}
+        entries = self.movies.select("movie_id", "share").withColumns(one_list)
+        picks = first_unseen(entries, _by_popularity(), seen, users.withColumns(one_list), n)
+        return picks.select(*_PAIR, "share")
+
+    def personal_lists(self, popular: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+        """Turn stored ``popular_lists`` into the best ``n`` (user_id, place, movie_id, score)."""
+        bars = popular.groupBy("user_id").agg(F.min("share").alias("to_beat"))
+        wanted = self.tastes.join(bars, "user_id")
+        picks = first_unseen(per_genre(self.movies), _by_popularity(), seen, wanted, n)
+        score = F.col("share") * F.col("lift")
+        lifted = picks.where(score >= F.col("to_beat")).select(*_PAIR, score.alias("score"))
+        offers = lifted.union(popular).repartition("user_id")
+        scored = offers.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+        best = top_n(scored, ["user_id"], [F.desc("score"), "movie_id"], n)
+        return best.select("user_id", "place", "movie_id", "score")
 
 
 def _shared_among_genres(rows: DataFrame) -> DataFrame:
-    return per_genre(rows.withColumn("weight", 1 / F.size("genre_keys")))
+    return per_genre(rows.withColumn("part", 1 / F.size("genre_keys")))
 
 
-def _by_genre(value: str) -> Column:
-    return F.map_from_entries(F.sort_array(F.collect_list(F.struct("genre_key", value))))
-
-
-def _favourite_genres() -> Column:
-    def most_first(genre: Column) -> Column:
-        return F.struct((-F.round(genre["value"], 6)).alias("order"), genre["key"].alias("key"))
-
-    ordered = F.sort_array(F.transform(F.map_entries("genre_votes"), most_first))
-    return F.coalesce(F.slice(ordered, 1, _FAVOURITE_GENRES)["key"], F.array())
+def _by_popularity() -> Order:
+    return [F.desc("share"), "movie_id"]
 
 
 def recommend_movies(
@@ -120,26 +101,21 @@ def recommend_movies(
     Each such user's last vote is held out. A *hit* is a list that has that movie, and hits are
     compared with those of giving every user the most voted movies that they have not seen.
 
-    Writes ``lists``, ``metrics``, ``movies`` and ``users`` in ``models/recommendations``.
+    Writes ``lists``, ``metrics``, ``movies`` and ``tastes`` in ``models/recommendations``.
     Returns (user_id, place, movie_id, score).
     """
     warehouse = Warehouse(spark, output_dir)
     training, held_out = hold_out_last_votes(current_votes(read_ratings(spark, data_dir)))
-    model = TasteModel.fit(training, read_listable_movies(spark, data_dir)).saved(warehouse)
-    shortlist = checkpointed(model.shortlist(held_out.select("user_id"), training, n))
-
-    pair = ["user_id", "movie_id"]
-    scored = model.score(shortlist.select(*pair))
-    best = top_n(scored, ["user_id"], [F.desc("score"), "movie_id"], n)
-    best = best.select("user_id", "place", "movie_id", "score")
-    lists = warehouse.publish(f"{_MODEL}/lists", best)
+    seen = training.select(*_PAIR)
+    model = TasteModel.fit(seen, read_listable_movies(spark, data_dir)).saved(warehouse)
+    popular = stored(model.popular_lists(held_out.select("user_id"), seen, n))
+    lists = warehouse.publish(f"{_MODEL}/lists", model.personal_lists(popular, seen, n))
 
-    baseline = shortlist.where(F.col("genre_key") == _ALL_MOVIES)
-    outcomes = held_out.join(lists, pair, "left").join(baseline, pair, "left")
+    outcomes = held_out.join(lists, _PAIR, "left").join(popular, _PAIR, "left")
     metrics = outcomes.agg(
         F.count("*").alias("n_users"),
-        F.count("place").alias("model_hits"),
-        F.count("pick").alias("baseline_hits"),
+        F.count("score").alias("model_hits"),
+        F.count("share").alias("baseline_hits"),
     )
     report(warehouse, _MODEL, metrics)
     return lists

@@ -30,6 +30,11 @@ def change_events(changes: DataFrame) -> DataFrame:
     return named.select("movie_id", *CHANGE_ORDER, is_delete().alias("deleted"), "title", "genres")
 
 
+def all_events(movies: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the staged rows as events without a time, which sort before every change."""
+    return events.unionByName(movies.withColumn("deleted", F.lit(False)), allowMissingColumns=True)
+
+
 def last_events(events: DataFrame) -> DataFrame:
     """The event that decides each movie's state."""
     return last_per_key(events, ["movie_id"], CHANGE_ORDER)
@@ -42,7 +47,7 @@ def surviving(events: DataFrame) -> DataFrame:
 
 def edited_movies(movies: DataFrame, changes: DataFrame) -> DataFrame:
     """Staged movies as they are after all the changes, without writing anything."""
-    return surviving(last_events(_all_events(movies, change_events(changes))))
+    return surviving(last_events(all_events(movies, change_events(changes))))
 
 
 def last_changes(warehouse: Warehouse) -> KeyedTable:
@@ -72,7 +77,7 @@ def version_history(movies: DataFrame, changes: DataFrame) -> DataFrame:
     A movie's events are compared and numbered in slices, so one with very many edits is shared
     among tasks.
     """
-    events = _all_events(movies, change_events(changes).distinct())
+    events = all_events(movies, change_events(changes).distinct())
     absent = F.array().cast("array<string>")
     state = F.when(F.col("deleted"), absent).otherwise(F.array("title", "genres"))
     compared = scan_groups(events, ["movie_id"], CHANGE_ORDER, before=previous(state))
@@ -93,11 +98,6 @@ def version_history(movies: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _all_events(movies: DataFrame, events: DataFrame) -> DataFrame:
-    """Add the staged rows as events without a time, which sort before every change."""
-    return events.unionByName(movies.withColumn("deleted", F.lit(False)), allowMissingColumns=True)
-
-
 def merge_movie_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

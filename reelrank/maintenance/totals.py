@@ -56,9 +56,9 @@ class RatingTotals:
 
 def yearly_deliveries(ratings: DataFrame) -> list[tuple[str, DataFrame]]:
     """Cut ratings into one named delivery per UTC year of arrival, by ranges a scan can prune."""
-    years = ratings.agg(F.collect_set(utc_year("received_at"))).first()[0]
+    years = ratings.select(utc_year("received_at")).dropna().distinct().collect()
     deliveries = []
-    for year in sorted(years):
+    for (year,) in sorted(years):
         first, last = instant_of(datetime.min.replace(year)), instant_of(datetime.max.replace(year))
         deliveries.append((str(year), ratings.where(F.col("received_at").between(first, last))))
     return deliveries

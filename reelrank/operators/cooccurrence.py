@@ -33,7 +33,7 @@ from reelrank.workspace import checkpointed, measured
 
 MAX_DENSE_USERS = 8
 
-_TILE = ["row_block", "column_block", "shard", "n_shards", "n_hot"]
+_TILE = ["turn", "row_block", "column_block", "shard", "n_shards", "n_hot"]
 _PAIR = ["item_a", "item_b", "audience_a", "audience_b"]
 _PARTS = (
     "item_a BIGINT, item_b BIGINT, audience_a BIGINT, audience_b BIGINT, min_common BIGINT, "
@@ -77,7 +77,7 @@ def audience_overlaps(votes: DataFrame, items: DataFrame, best: int | None = Non
         return _Tile(table).wanted_pairs(best)
 
     # The work in a tile far exceeds its size, so its partitions must not be coalesced by size.
-    tiles = tiled.repartition(4 * shuffle_partitions(spark), *_TILE).groupBy(*_TILE)
+    tiles = tiled.repartitionById(4 * shuffle_partitions(spark), F.col("turn")).groupBy(*_TILE)
     with session_settings(spark, _UNMEASURED_BATCHES):
         parts = checkpointed(tiles.applyInArrow(multiply, _PARTS))
     # Each shard of a tile has its own sparse users, but all report the same dense ones.
@@ -147,7 +147,8 @@ def _tiled(votes: DataFrame, items: DataFrame, n_votes: int) -> DataFrame:
     """Each vote once per tile that needs it, marked as on the row side, the column side or both.
 
     A block's ``load`` is how many ordinary blocks' worth of votes it holds. It is above 1 only for
-    a hot item, whose id is then the block's.
+    a hot item, whose id is then the block's. Ordinary tiles, and the shards of any one tile, have
+    consecutive numbers as their ``turn``, so that they can be dealt out evenly to partitions.
     """
     n_blocks, capacity = _block_count(votes, n_votes), rows_per_task(votes.sparkSession)
     block_votes = max(n_votes // n_blocks, capacity)
@@ -170,16 +171,21 @@ def _tiled(votes: DataFrame, items: DataFrame, n_votes: int) -> DataFrame:
     low, high = F.least(own, other), F.greatest(own, other)
     # A tile grows with both of its blocks, but has no more users than the smaller of them.
     n_shards = F.least(low["load"] * high["load"], F.ceil(low["load"] * (block_votes / capacity)))
+    shard = F.pmod(F.xxhash64("user_id"), n_shards)
+    n_hot = (low["load"] > 1).cast("byte") + (high["load"] > 1).cast("byte")
+    tile_no = F.when(n_hot == 0, high["id"] * (high["id"] + 1) / 2 + low["id"])
+    turn = F.pmod(tile_no.otherwise(F.hash(low, high)) + shard, F.lit(2**31))
     return (
         lookup_join(placed, reach, ["user_id"])
         .withColumn("partner", F.explode("partners"))
         .where((own != other) | (F.col("partner.count") > 1))
         .select(
+            turn.cast("int").alias("turn"),
             low["id"].alias("row_block"),
             high["id"].alias("column_block"),
-            F.pmod(F.xxhash64("user_id"), n_shards).cast("int").alias("shard"),
+            shard.cast("int").alias("shard"),
             n_shards.cast("int").alias("n_shards"),
-            ((low["load"] > 1).cast("byte") + (high["load"] > 1).cast("byte")).alias("n_hot"),
+            n_hot.alias("n_hot"),
             (own == low).alias("is_row"),
             (own == high).alias("is_column"),
             "user_id",

@@ -88,10 +88,13 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, **scans: Sca
     """Add one column per scan, computed in ``order`` within each group of non-null ``keys``."""
     sliced = _in_slices(rows, [*keys, *order])
     within = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION)
-    if _slice_count(sliced) <= 1:
+    n_slices = _slice_count(sliced)
+    if n_slices <= 1:
         carries = dict.fromkeys(scans, F.lit(None))
     else:
         sliced = sliced.join(F.broadcast(_carries(sliced, keys, scans)), [_SLICE, *keys], "left")
+        # Left to hash them, Spark would put several slices of a large group in one partition.
+        sliced = sliced.repartitionById(n_slices, F.col(_SLICE))
         carries = {name: F.col("_carry")[name] for name in scans}
     added = [scan.within_slice(carries[name], within).alias(name) for name, scan in scans.items()]
     return sliced.select(*rows.columns, *added)
@@ -106,13 +109,13 @@ def as_of_join(
 
     Args:
         facts: Rows with the non-null ``keys`` and a time.
-        states: Rows with the ``keys``, the ``order`` columns and a non-null ``value``.
+        states: Rows of the ``keys``, the ``order`` columns and a non-null ``value``.
         order: The time column, then what decides among states of one time. A state holds from its
             time on, that instant included, and one without a time holds from the beginning.
     """
     time, *ties = order
     is_fact = F.col(value).isNull()
-    timeline = facts.unionByName(states.select(*keys, *order, value), allowMissingColumns=True)
+    timeline = facts.unionByName(states, allowMissingColumns=True)
     scanned = scan_groups(timeline, keys, [time, is_fact, *ties], _state=latest(F.col(value)))
     return scanned.where(is_fact).select(*facts.columns, F.col("_state").alias(value))
 

@@ -27,10 +27,10 @@ def first_unseen(
         entries: The lists, as (genre_key, movie_id) and whatever ``order`` needs.
         order: How to rank a list, without ties.
         seen: Distinct (user_id, movie_id) rows. They are read repeatedly.
-        wanted: Distinct (user_id, genre_key) rows.
+        wanted: Distinct (user_id, genre_key) rows, with any other columns.
 
     Returns:
-        ``user_id``, the number ``pick`` from 1, and the columns of ``entries``.
+        The columns of ``wanted`` and of ``entries``, and the number ``pick`` from 1.
     """
     heads = Lookup(top_n(entries, ["genre_key"], order, _PAGE))
     first_pages = wanted.withColumn("page", F.lit(0))
@@ -38,11 +38,11 @@ def first_unseen(
     pages = _with_marks(first_pages, heads.join(seen, ["movie_id"]))
     pages, (n_crowded,) = measured(pages, n_crowded=F.count_if(is_crowded))
 
-    columns = ["user_id", "pick", *entries.columns]
+    columns = [*wanted.columns, "pick", *entries.drop("genre_key").columns]
     picks = heads.join(_open_places(pages.where(~is_crowded), n), ["genre_key", "place"])
     if not n_crowded:
         return picks.select(*columns)
-    crowded = pages.where(is_crowded).select(*_WANTED)
+    crowded = pages.where(is_crowded).select(*wanted.columns)
     deep_picks = _from_whole_lists(entries, order, seen, crowded, n)
     return picks.select(*columns).union(deep_picks.select(*columns))
 
@@ -55,11 +55,11 @@ def _from_whole_lists(
     Those pages are searched independently, so even one user's are shared among many tasks.
     """
     ranking = Lookup(numbered_within(entries, ["genre_key"], order, "place"))
-    theirs = lookup_join(seen, wanted, ["user_id"])
+    theirs = lookup_join(seen, wanted.select(*_WANTED), ["user_id"])
     taken = checkpointed(ranking.join(theirs, ["genre_key", "movie_id"]).select(*_WANTED, "place"))
     last_page = F.floor((F.zeroifnull("count") + n - 1) / _PAGE)
     counted = wanted.join(taken.groupBy(*_WANTED).count(), _WANTED, "left")
-    pages = counted.select(*_WANTED, F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
+    pages = counted.withColumn("page", F.explode(F.sequence(F.lit(0), last_page))).drop("count")
     places = _open_places(_with_marks(pages, taken), n).drop("pick")
     return ranking.join(top_n(places, _WANTED, ["place"], n, "pick"), ["genre_key", "place"])
 
@@ -75,8 +75,12 @@ def _with_marks(pages: DataFrame, taken: DataFrame) -> DataFrame:
 
 def _open_places(pages: DataFrame, n: int) -> DataFrame:
     """The first ``n`` unmarked places of each page, with their number ``pick`` on that page."""
-    enough_bits = F.sequence(F.lit(0), F.least(F.bit_count("marks") + n, F.lit(_PAGE - 1)))
-    clear = F.filter(enough_bits, lambda bit: F.bit_get("marks", bit) == 0)
-    found = pages.select("*", F.posexplode(F.slice(clear, 1, n)).alias("pick", "bit"))
-    place = F.col("page") * _PAGE + F.col("bit") + 1
-    return found.select(*_WANTED, place.alias("place"), (F.col("pick") + 1).alias("pick"))
+    bit, marks = F.col("bit"), F.col("marks")
+    last_bit = F.least(F.bit_count(marks) + max(n - 1, 0), F.lit(_PAGE - 1))
+    marks_so_far = F.bit_count(F.call_function("shiftleft", marks, _PAGE - 1 - bit))
+    return (
+        pages.withColumn("bit", F.explode(F.sequence(F.lit(0), last_bit)))
+        .withColumns({"place": F.col("page") * _PAGE + bit + 1, "pick": bit + 1 - marks_so_far})
+        .where((F.bit_get(marks, bit) == 0) & (F.col("pick") <= n))
+        .drop("page", "marks", "bit")
+    )

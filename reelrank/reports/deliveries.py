@@ -1,16 +1,17 @@
-"""The quality of what suppliers deliver: incomplete, late and repeated data."""
+"""The quality of what suppliers deliver: incomplete, late, repeated and rejected data."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import HOUR_MICROS, micros_between, utc_month
-from reelrank.functions.ratings import is_finite, is_on_scale
+from reelrank.functions.ratings import is_finite, is_on_scale, stored_rating
 from reelrank.operators.skew import lookup_join
 from reelrank.plans.votes import is_late, is_vote, read_ratings
+from reelrank.sources.csv_files import RATING_FILES, parse_records
 from reelrank.sources.inputs import read_input
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, stored
 
 WAIT_HOURS = (1, 6, 24, 72, 168, 720, 2160)
 
@@ -62,6 +63,37 @@ def archive_copies(archives: DataFrame) -> DataFrame:
     return copies.select("archive_id", "fetched_at", "same_as", "sha256")
 
 
+def withheld_by_movie(lines: DataFrame) -> DataFrame:
+    """The movies with good lines in rejected rating files, and their mean without and with those.
+
+    Lines are parsed once and summed per file and movie. Bad lines have no movie, so a file with a
+    sum for no movie is a rejected one.
+    """
+    records = parse_records(lines.where(F.col("line_no") != 1), RATING_FILES)
+    by_file = stored(
+        records.groupBy("file_name", "movie_id").agg(
+            F.count("*").alias("n_votes"), F.sum("rating").alias("rating_sum")
+        )
+    )
+    is_bad = F.col("movie_id").isNull()
+    rejected = by_file.where(is_bad).select("file_name", F.lit(True).alias("rejected"))
+
+    def loaded(total: str) -> Column:
+        return F.sum(F.when(F.col("rejected"), 0).otherwise(F.col(total)))
+
+    return (
+        lookup_join(by_file.where(~is_bad), rejected, ["file_name"], "left")
+        .groupBy("movie_id")
+        .agg(
+            loaded("n_votes").alias("n_loaded"),
+            (F.sum("n_votes") - loaded("n_votes")).alias("n_withheld"),
+            stored_rating(F.try_divide(loaded("rating_sum"), loaded("n_votes"))).alias("rating"),
+            stored_rating(F.sum("rating_sum") / F.sum("n_votes")).alias("rating_if_loaded"),
+        )
+        .where(F.col("n_withheld") > 0)
+    )
+
+
 def profile_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report month by month on the quality of incoming ratings, to notice a supplier going wrong.
 
@@ -91,3 +123,15 @@ def repeated_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     bytes.
     """
     return archive_copies(read_input(spark, data_dir, "dataset_archives"))
+
+
+def withheld_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how rejected rating files distort each movie's mean, to judge whether to publish yet.
+
+    One bad line makes a load leave out all the good lines of its file too. ``rating`` is the mean
+    that the load stores, or null if it has no vote for the movie. ``rating_if_loaded`` is the mean
+    once the bad lines have been removed.
+
+    Returns (movie_id, n_loaded, n_withheld, rating, rating_if_loaded) for the movies affected.
+    """
+    return withheld_by_movie(read_input(spark, data_dir, "rating_lines"))

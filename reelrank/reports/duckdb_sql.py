@@ -6,9 +6,11 @@ The statements expect the connection's time zone to be UTC.
 from reelrank.maintenance.duckdb_sql import WITH_CHANGES
 from reelrank.plans.duckdb_sql import (
     RANK,
+    RESULT_COLUMNS,
     SUFFIX,
     TIE_BREAK,
     WITH_CATALOG,
+    WITH_FILES,
     catalog_of,
     dated,
     fold,
@@ -266,3 +268,33 @@ REPEATED_DOWNLOADS = """
     SELECT archive_id, fetched_at, min(archive_id) OVER (PARTITION BY zip_bytes) AS same_as,
            sha256(zip_bytes) AS sha256
     FROM dataset_archives WHERE zip_bytes IS NOT NULL QUALIFY archive_id <> same_as"""
+
+WITHHELD_VOTES = f"""{WITH_FILES}
+    SELECT movie_id, coalesce(means.n_votes, 0) AS n_loaded, whole.n_votes - n_loaded AS n_withheld,
+           means.rating, whole.rating AS rating_if_loaded
+    FROM {means_of("rating_records")} AS whole LEFT JOIN means USING (movie_id)
+    WHERE n_withheld > 0"""
+
+TOP_THREE_IN_MID_2024 = f"""
+    WITH ratings AS (FROM main.ratings WHERE received_at < '2024-07-01 00:00:00+00'),
+         movie_changes AS (FROM main.movie_changes WHERE received_at < '2024-07-01 00:00:00+00')
+    SELECT {RESULT_COLUMNS} FROM (
+        SELECT *, row_number() OVER (ORDER BY genre_key, {RANK}, genre) AS row_no
+        FROM ({WITH_CHANGES}
+              SELECT * FROM {catalog_of("merged", "means")}
+              QUALIFY row_number() OVER (PARTITION BY genre_key ORDER BY {RANK}, genre) <= 3))"""
+
+GENRE_VOTES_AS_LISTED = f"""{WITH_CHANGES},
+    periods AS (
+        SELECT *, lead(changed_at) OVER (
+            PARTITION BY movie_id ORDER BY changed_at NULLS FIRST, change_id) AS ended_at
+        FROM (SELECT * FROM changes UNION ALL BY NAME SELECT *, false AS deleted FROM staged)
+        QUALIFY NOT deleted),
+    listed AS (
+        SELECT DISTINCT movie_id, changed_at, ended_at, genre_key
+        FROM {catalog_of("periods", "means")})
+    SELECT genre_key, date_trunc('month', rated_at)::DATE AS month, count(*) AS n_votes,
+           avg(rating) AS mean_rating
+    FROM votes JOIN listed USING (movie_id)
+    WHERE rated_at >= coalesce(changed_at, rated_at) AND (ended_at IS NULL OR rated_at < ended_at)
+    GROUP BY ALL"""

@@ -1,32 +1,39 @@
-"""The rankings as they stood at earlier times, worked out from when each vote arrived."""
+"""The catalog as it stood at earlier times, worked out from the times of votes and edits."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import utc_month
 from reelrank.functions.ratings import stored_rating
-from reelrank.operators.ordered import numbered_within, top_n
-from reelrank.operators.skew import broadcast_if_small
+from reelrank.maintenance.changes import CHANGE_ORDER, all_events, change_events, edited_movies
+from reelrank.operators.ordered import as_of_join, numbered_within, top_n
+from reelrank.operators.skew import broadcast_if_small, lookup_join
 from reelrank.plans.catalog import (
+    catalog_rows,
     fits_serving,
     genre_rows,
+    listable_movies,
     per_genre,
     rank_order,
     read_listable_movies,
 )
-from reelrank.plans.staging import read_staged_movies
+from reelrank.plans.search import Search, search
+from reelrank.plans.staging import read_staged_movies, staged_means
 from reelrank.plans.votes import (
     EARLIER_SNAPSHOT,
+    add_totals,
     is_vote,
+    mean_of_totals,
     read_ratings,
     received_before,
     vote_totals,
 )
+from reelrank.sources.inputs import read_input
 from reelrank.sources.tables import KeyedTable
 from reelrank.sources.warehouse import Warehouse
-from reelrank.workspace import checkpointed
+from reelrank.workspace import measured, stored
 
 _LEADERBOARDS = (
     "month DATE, genre_key STRING, place INT, movie_id BIGINT, rating FLOAT, n_votes BIGINT"
@@ -40,8 +47,9 @@ def leaderboards_by_month(movies: DataFrame, ratings: DataFrame, n: int = 3) ->
     the same span compete in the same months, so only the best ``n`` of each span and genre are
     copied out to months.
     """
-    month = utc_month("received_at").alias("month")
-    monthly = checkpointed(vote_totals(ratings, "movie_id", month))
+    month = F.unix_date(utc_month("received_at")).alias("month")
+    monthly = vote_totals(ratings, "movie_id", month)
+    monthly, (months,) = measured(monthly, stored, months=F.collect_set("month"))
     timeline = Window.partitionBy("movie_id").orderBy("month")
     votes_so_far = F.sum("n_votes").over(timeline)
     spans = monthly.select(
@@ -54,12 +62,13 @@ def leaderboards_by_month(movies: DataFrame, ratings: DataFrame, n: int = 3) ->
     rows = genre_rows(movies).where(fits_serving()).join(spans, "movie_id")
     contenders = top_n(rows, ["since", "until", "genre_key"], rank_order(), n)
 
-    calendar = monthly.select(F.collect_set("month")).scalar()
+    calendar = F.lit(months).cast("array<int>")
     since, until = F.col("since"), F.col("until")
-    covered = F.filter("calendar", lambda day: (day >= since) & (until.isNull() | (day < until)))
-    entries = contenders.withColumn("calendar", calendar).withColumn("month", F.explode(covered))
-    leaders = top_n(entries.drop("calendar", "place"), ["month", "genre_key"], rank_order(), n)
-    return leaders.select("month", "genre_key", "place", "movie_id", "rating", "n_votes")
+    covered = F.filter(calendar, lambda day: (day >= since) & (until.isNull() | (day < until)))
+    entries = contenders.drop("place").withColumn("month", F.explode(covered))
+    leaders = top_n(entries, ["month", "genre_key"], rank_order(), n)
+    first_day = F.date_from_unix_date("month").alias("month")
+    return leaders.select(first_day, "genre_key", "place", "movie_id", "rating", "n_votes")
 
 
 def leaderboard_table(warehouse: Warehouse) -> KeyedTable:
@@ -85,7 +94,7 @@ def movers(movies: DataFrame, ratings: DataFrame, n: int, since: datetime) -> Da
     placed = numbered_within(entries, ["is_new", "genre_key"], rank_order(), "place")
 
     key, place, is_new = ["genre_key", "movie_id"], F.col("place"), F.col("is_new")
-    leaders = broadcast_if_small(checkpointed(placed.where(place <= n).select(*key)))
+    leaders = broadcast_if_small(placed.where(place <= n).select(*key))
     places = (
         placed.join(leaders, key, "left_semi")
         .groupBy(*key)
@@ -99,6 +108,55 @@ def movers(movies: DataFrame, ratings: DataFrame, n: int, since: datetime) -> Da
     return places.withColumn("status", status)
 
 
+def catalog_as_of(
+    movies: DataFrame, changes: DataFrame, ratings: DataFrame, moment: datetime
+) -> DataFrame:
+    """The catalog of the staged ``movies`` with the edits and votes received before ``moment``."""
+    known = received_before(moment)
+    edited = edited_movies(movies, changes.where(known))
+    return catalog_rows(edited, staged_means(ratings.where(known)))
+
+
+def genre_timeline(movies: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``genre_keys`` with which each staged row or change leaves its movie.
+
+    Every event first clears the genres. If its record can be listed, a second row sets the new
+    ones, and sorts after the first by its ``genre_keys``.
+    """
+    events = all_events(movies, change_events(changes).distinct())
+    cleared = events.withColumn("genre_keys", F.array().cast("array<string>"))
+    listed = listable_movies(events.where(~F.col("deleted")))
+    columns = "movie_id", *CHANGE_ORDER, "genre_keys"
+    return cleared.select(*columns).union(listed.select(*columns))
+
+
+def votes_as_listed(ratings: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Vote totals per month of casting and genre that the ``genre_timeline`` gave the movie then.
+
+    A vote's own time matters only in a month in which its movie was edited. All other votes are
+    summed per movie and month before they meet the timeline.
+    """
+    timeline = stored(timeline)
+    edits = timeline.select("movie_id", utc_month("changed_at").alias("month")).dropna().distinct()
+    edits = edits.withColumn("edited", F.lit(True))
+    dated = ratings.where(is_vote() & F.col("rated_at").isNotNull())
+    dated = dated.select("movie_id", "rating", "rated_at", utc_month("rated_at").alias("month"))
+    totals = (
+        lookup_join(dated, edits, ["movie_id", "month"], "left")
+        .groupBy("movie_id", "month", F.when(F.col("edited"), F.col("rated_at")).alias("instant"))
+        .agg(
+            F.min("rated_at").alias("time"),
+            F.count("*").alias("n_votes"),
+            F.sum("rating").alias("rating_sum"),
+        )
+        .drop("instant")
+    )
+    states = timeline.withColumnRenamed("changed_at", "time")
+    order = ["time", "change_id", "genre_keys"]
+    listed = as_of_join(totals, states, ["movie_id"], order, "genre_keys")
+    return add_totals(per_genre(listed), "genre_key", "month")
+
+
 def monthly_leaderboards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -127,3 +185,34 @@ def ranking_movers(
     Returns (genre_key, movie_id, old_place, new_place, status).
     """
     return movers(read_listable_movies(spark, data_dir), read_ratings(spark, data_dir), n, since)
+
+
+def search_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    moment: datetime = datetime(2024, 7, 1, tzinfo=UTC),
+    query: Search = Search(n=3),
+) -> DataFrame:
+    """Answer a search as it would have been answered at an earlier time, to check an old result.
+
+    Only the votes and movie edits that had been received before ``moment`` count.
+
+    Returns (row_no, genre, title, year, rating).
+    """
+    movies, ratings = read_staged_movies(spark, data_dir), read_ratings(spark, data_dir)
+    changes = read_input(spark, data_dir, "movie_changes")
+    return search(catalog_as_of(movies, changes, ratings, moment), query)
+
+
+def genre_votes_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each vote under the genres its movie had then, so that edits do not rewrite the past.
+
+    An edit holds from its ``changed_at`` on. A vote does not count if its movie was unknown,
+    deleted or unfit for the catalog when the vote was cast. Months are in UTC.
+
+    Returns (genre_key, month, n_votes, mean_rating).
+    """
+    changes = read_input(spark, data_dir, "movie_changes")
+    timeline = genre_timeline(read_staged_movies(spark, data_dir), changes)
+    totals = votes_as_listed(read_ratings(spark, data_dir), timeline)
+    return totals.withColumn("mean_rating", mean_of_totals()).drop("rating_sum")

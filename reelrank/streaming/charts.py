@@ -79,8 +79,8 @@ class MostVotedCharts(StreamJob):
         monday_no = F.unix_date(utc_week("received_at")).alias("monday_no")
         totals = vote_totals(batch, monday_no, "movie_id")
         self.weekly.append(totals.sortWithinPartitions("monday_no"), label)
-        mondays = self.weekly.written_as(label).agg(F.collect_set("monday_no")).first()[0]
-        starts = {monday - offset for monday in mondays for offset in self._day_offsets}
+        mondays = self.weekly.written_as(label).select("monday_no").distinct().collect()
+        starts = {monday - offset for (monday,) in mondays for offset in self._day_offsets}
         self.charts.upsert(self._charts(starts), label)
 
     def read(self) -> DataFrame:

@@ -104,6 +104,16 @@ def file_lines(files: dict[str, list[str]]) -> list[tuple]:
     return [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]
 
 
+def with_odd_votes(ratings: list[tuple]) -> list[tuple]:
+    """Add copies of some rows, and versions of them that lack a user, a movie or a true rating."""
+    odd = []
+    for user, movie, rating, *times in ratings[::25]:
+        odd += [(user, movie, rating, *times), (None, movie, rating, *times)]
+        odd += [(user, None, rating, *times)]
+        odd += [(user, movie, unusable, *times) for unusable in (None, math.nan, math.inf)]
+    return ratings + odd
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """All input tables, dense with ties, nulls and odd text, with a hot movie and a hot user."""
     rng = random.Random(seed)

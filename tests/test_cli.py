@@ -73,6 +73,15 @@ def test_errors_give_a_message_and_no_partial_result(command, out, pattern, comp
     assert (status, printed) == (1, "") and complaint in errors
 
 
+def test_errors_are_appended_to_the_log_file(command, tmp_path, out):
+    log_file = tmp_path / "errors.log"
+    for pattern in ("(first", "(second"):
+        assert command("--log-file", log_file, "search", out, "--pattern", pattern)[0] == 1
+    logged = log_file.read_text()
+    assert logged.count("ERROR the command failed") == 2
+    assert "'(first'" in logged and "'(second'" in logged
+
+
 def test_jobs_are_listed_and_describe_themselves(command, capsys):
     assert "genre_standing" in command("jobs")[1]
     with pytest.raises(SystemExit):

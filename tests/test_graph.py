@@ -11,7 +11,7 @@ from reelrank.graph.rings import detect_vote_rings
 from reelrank.graph.scores import debiased_movie_scores, genre_audience_walk
 from reelrank.plans.duckdb_sql import WITH_CATALOG
 from tests.comparing import rows_of, run_sql
-from tests.samples import at, write_tables
+from tests.samples import at, with_odd_votes, write_tables
 
 
 def vote(user, movie, rating, day):
@@ -57,7 +57,7 @@ def test_planted_communities_are_found(spark, tmp_path):
         for movie in range(90)
         if rng.random() < (0.5 if user % 3 == movie % 3 else 0.03)
     ]
-    found = taste_communities(spark, write_tables(tmp_path, ratings=ratings))
+    found = taste_communities(spark, write_tables(tmp_path, ratings=with_odd_votes(ratings)))
     assert rows_of(found, "movie_id", "community_id") == [(movie, movie % 3) for movie in range(90)]
 
 
@@ -78,7 +78,7 @@ def test_planted_rings_are_found_and_honest_crowds_are_not(spark, tmp_path, out,
     data_dir = write_tables(
         tmp_path,
         movies=[(movie, movie, f"Film {movie} (2000)", "Drama") for movie in range(60)],
-        ratings=everyday + beloved + in_the_news + pushes + bystander,
+        ratings=with_odd_votes(everyday + beloved + in_the_news + pushes + bystander),
     )
 
     ranking = detect_vote_rings(spark, data_dir, out)

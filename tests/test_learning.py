@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from reelrank.learning.recommendations import recommend_movies
 from reelrank.learning.segments import assign_segments, cluster_user_tastes
 from reelrank.learning.unrated import predict_unrated_movies
 from reelrank.learning.user_ratings import predict_held_out_ratings
-from reelrank.plans.duckdb_sql import WITH_CATALOG
+from reelrank.plans.duckdb_sql import WITH_CATALOG, dated, fold, tokens_of
 from reelrank.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, rows_of, run_sql
-from tests.samples import at, write_tables
+from tests.samples import at, with_odd_votes, write_tables
 
 WITH_SPLIT = f"""{WITH_CATALOG},
     held_out AS (
@@ -33,6 +34,20 @@ def frame(data_dir, select):
     return run_sql(data_dir, f"{WITH_SPLIT} {select}").to_pandas()
 
 
+def plain_scores(training, entries):
+    """A function from the movies that a user has seen to that user's score for every movie."""
+    share = training.movie_id.value_counts(normalize=True)
+    has_genre = pd.crosstab(entries.movie_id, entries.genre_key).loc[share.index].to_numpy()
+    parts = has_genre / has_genre.sum(axis=1, keepdims=True)
+    usual = share.to_numpy() @ parts
+
+    def score(seen):
+        lift = (parts[share.index.isin(seen)].sum(axis=0) / usual + 10) / (len(seen) + 10)
+        return share * (has_genre * lift).max(axis=1).clip(min=1)
+
+    return score
+
+
 def test_predicted_ratings_beat_the_movie_mean(spark, medium_dir, out):
     scored = predict_held_out_ratings(spark, medium_dir, out)
     baselines = f"""{WITH_SPLIT}
@@ -49,7 +64,7 @@ def test_predicted_ratings_beat_the_movie_mean(spark, medium_dir, out):
 
 
 @pytest.mark.parametrize(("data", "large"), [("medium_dir", False), ("awkward_dir", True)])
-def test_recommendations_are_unseen_and_keep_up_with_popularity(spark, request, out, data, large):
+def test_recommendations_are_the_best_unseen_of_all_movies(spark, request, out, data, large):
     if large:
         request.getfixturevalue("as_if_large")
     data_dir = request.getfixturevalue(data)
@@ -61,6 +76,7 @@ def test_recommendations_are_unseen_and_keep_up_with_popularity(spark, request,
     held_out = frame(data_dir, "SELECT user_id, movie_id FROM held_out")
     assert lists.ngroups == len(held_out)
 
+    score = plain_scores(training, frame(data_dir, "SELECT movie_id, genre_key FROM entries"))
     hits = baseline_hits = 0
     for user, next_movie in held_out.itertuples(index=False):
         own, own_seen = lists.get_group(user), seen.get(user, set())
@@ -68,6 +84,9 @@ def test_recommendations_are_unseen_and_keep_up_with_popularity(spark, request,
         assert list(own.place) == list(range(1, min(10, len(eligible)) + 1))
         assert own.movie_id.is_unique and set(own.movie_id) <= set(eligible)
         assert own.score.is_monotonic_decreasing
+        scores = score(own_seen)
+        np.testing.assert_allclose(own.score, scores[own.movie_id])
+        np.testing.assert_allclose(own.score, scores[eligible].nlargest(10))
         hits += next_movie in set(own.movie_id)
         baseline_hits += next_movie in eligible[:10]
     assert tuple(metrics(spark, out, "recommendations")) == (len(held_out), hits, baseline_hits)
@@ -84,7 +103,7 @@ def test_held_out_votes_do_not_reach_the_models(spark, tmp_path):
         ]
         ratings += [(user, last_movie, last_rating, at("2024-02-01"), day) for user in range(20)]
         movies = [(movie, movie, "Film (2000)", "ABC"[movie % 3]) for movie in range(40)]
-        return write_tables(tmp_path / name, movies=movies, ratings=ratings)
+        return write_tables(tmp_path / name, movies=movies, ratings=with_odd_votes(ratings))
 
     first, second = tables("first", 31, 0.5), tables("second", 32, 5.0)
     for job, columns in [
@@ -129,6 +148,24 @@ def test_genres_are_suggested_from_training_titles_alone(spark, tmp_path):
     ]
 
 
+def test_content_models_answer_for_every_movie_of_awkward_tables(spark, awkward_dir):
+    described = f"{WITH_CATALOG}, dated AS {dated('staged')}"
+    scored = predict_unrated_movies(spark, awkward_dir).where("predicted BETWEEN 0.5 AND 5")
+    roles = f"""{described}
+        SELECT movie_id, if(rating IS NULL, 'unrated', 'test') AS role, rating AS actual
+        FROM dated LEFT JOIN means USING (movie_id) WHERE rating IS NULL OR year % 5 = 0"""
+    assert_matches_sql(scored.drop("predicted"), awkward_dir, roles)
+
+    suggested = suggest_missing_genres(spark, awkward_dir).dropna().drop("suggested")
+    roles = f"""{described},
+        labelled AS (
+            SELECT movie_id FROM (SELECT movie_id, {fold("genre")} AS key FROM {tokens_of("dated")})
+            WHERE key NOT IN ('', '(NO GENRES LISTED)') AND length(key) <= 60)
+        SELECT movie_id, if(movie_id IN (FROM labelled), 'test', 'missing') AS role
+        FROM dated WHERE role = 'missing' OR year % 5 = 0"""
+    assert_matches_sql(suggested, awkward_dir, roles)
+
+
 def test_content_models_beat_their_baselines_on_the_sample(spark, medium_dir, out):
     predict_unrated_movies(spark, medium_dir, out)
     suggest_missing_genres(spark, medium_dir, out)
@@ -137,11 +174,13 @@ def test_content_models_beat_their_baselines_on_the_sample(spark, medium_dir, ou
     assert genres.model_accuracy > genres.baseline_accuracy
 
 
-def test_users_are_nearest_to_the_mean_of_their_own_segment(spark, medium_dir, out, warehouse):
-    members = cluster_user_tastes(spark, medium_dir, out).toPandas()
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
+def test_users_are_nearest_to_the_mean_of_their_own_segment(spark, request, out, warehouse, data):
+    data_dir = request.getfixturevalue(data)
+    members = cluster_user_tastes(spark, data_dir, out).toPandas()
     members = members.set_index("user_id").sort_index()
     rated = frame(
-        medium_dir,
+        data_dir,
         "SELECT DISTINCT user_id, movie_id, genre_key FROM votes JOIN entries USING (movie_id)",
     )
     n_movies = rated.groupby("user_id").movie_id.nunique().loc[lambda counts: counts >= 5]
