@@ -48,10 +48,11 @@ def find_rings(ratings: DataFrame, min_accounts: int = 5, min_surprise: float =
     """
     rating = F.col("rating")
     direction = F.when(rating >= HIGHEST_RATING, 1).when(rating <= LOWEST_RATING, -1)
-    votes = current_votes(ratings).select(
+    # An extreme vote weighs on the catalog's mean even if a milder one has followed it.
+    votes = current_votes(ratings.where(direction.isNotNull())).select(
         "user_id", "movie_id", utc_day("rated_at").alias("day"), direction.alias("direction")
     )
-    extreme = stored(votes.where(F.col("direction").isNotNull()))
+    extreme = stored(votes)
     pushes = find_pushes(extreme, min_accounts, min_surprise)
     parts = stored(lookup_join(extreme, pushes, _PUSH).select("user_id", "push_id", "direction"))
 

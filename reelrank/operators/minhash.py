@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.cooccurrence import dense_users
-from reelrank.operators.skew import lookup_join, partitioned_by
+from reelrank.operators.skew import Salting, lookup_join, partitioned_by
+from reelrank.session import shuffle_partitions
 from reelrank.workspace import checkpointed, stored
 
 # The chance of missing a pair whose overlap is only just enough. It falls quickly above that.
@@ -20,6 +21,10 @@ MISS_RATE = 0.012
 
 # A candidate is not counted if its signatures put it this many standard errors below the threshold.
 _STANDARD_ERRORS = 3.5
+# The part of all buckets' members that is counted to tell which buckets need several tasks.
+_SIZING_SAMPLE = 0.02
+# Shuffling and sorting a row costs roughly as much as comparing this many pairs.
+_COMPARISONS_PER_ROW = 10
 
 
 def likely_overlaps(votes: DataFrame, min_overlap: float, min_audience: int) -> DataFrame:
@@ -42,6 +47,8 @@ def likely_overlaps(votes: DataFrame, min_overlap: float, min_audience: int) ->
     signatures = _signatures(votes, dense, 2 * n_bands)
     signatures = checkpointed(signatures.where(F.col("audience") >= min_audience))
     candidates = _band_matches(signatures, n_bands, min_overlap)
+    # A candidate takes a few bytes but much work, so its partitions must not be coalesced by size.
+    candidates = candidates.repartition(shuffle_partitions(votes.sparkSession), "item_a", "item_b")
     return _counted(_plausible(candidates, signatures, 2 * n_bands, min_overlap), votes)
 
 
@@ -62,15 +69,22 @@ def _signatures(votes: DataFrame, ignored_users: list[int], length: int) -> Data
 
 
 def _band_matches(signatures: DataFrame, n_bands: int, min_overlap: float) -> DataFrame:
-    """The distinct pairs that agree in a band and whose audiences are near enough in size."""
+    """The distinct pairs that agree in a band and whose audiences are near enough in size.
+
+    The work in a bucket is the square of its size, and by that a large one is shared among tasks.
+    """
     band = F.col("band")
     bucket = F.xxhash64(band, F.get("signature", 2 * band), F.get("signature", 2 * band + 1))
     banded = signatures.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-    buckets = banded.select(bucket, "item", "audience")
+    buckets = banded.select(bucket.alias("bucket"), "item", "audience")
+    sampled = buckets.sample(_SIZING_SAMPLE, seed=1).groupBy("bucket").count()
+    members, partners = F.col("count") / _SIZING_SAMPLE, (F.col("count") - 1) / _SIZING_SAMPLE
+    work = sampled.withColumn("count", members * (1 + partners / _COMPARISONS_PER_ROW))
+    salting = Salting(work, ["bucket"])
+    firsts = salting.split(buckets.toDF("bucket", "item_a", "audience_a"))
     sizes = "audience_a", "audience_b"
     return (
-        buckets.toDF("bucket", "item_a", "audience_a")
-        .join(buckets.toDF("bucket", "item_b", "audience_b").hint("merge"), "bucket")
+        salting.join(firsts, buckets.toDF("bucket", "item_b", "audience_b"))
         .where(F.col("item_a") < F.col("item_b"))
         .where(F.least(*sizes) / F.greatest(*sizes) >= min_overlap)
         .select("item_a", "item_b")

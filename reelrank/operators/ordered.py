@@ -130,7 +130,8 @@ def numbered(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
         for slice_no, first_position, size in sorted(extents):
             shifts[slice_no] = next_number - first_position
             next_number += size
-    number = F.col(_POSITION) + F.lit(shifts)[F.col(_SLICE)]
+    shift = F.expr(f"array({', '.join(map(str, shifts))})")[F.col(_SLICE)]
+    number = F.col(_POSITION) + shift
     return sliced.select(number.alias(name), *rows.columns)
 
 

@@ -14,7 +14,7 @@ from reelrank.searches.matching import (
     year_summaries,
 )
 from reelrank.sources.tables import FolderTable
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.workspace import checkpointed, measured, new_folder
 
 
 class BestHitFinder:
@@ -44,7 +44,8 @@ class BestHitFinder:
     def _learn_patterns(self, requests: DataFrame) -> None:
         asked = requests.where(~is_invalid()).select("pattern").distinct()
         new = asked.join(self._patterns.read(), "pattern", "left_anti")
-        if self._leaders.exists() and new.isEmpty():
+        new, (n_new,) = measured(new, n_new=F.count("*"))
+        if self._leaders.exists() and not n_new:
             return
         in_every_genre = pattern_matches(self._movies, new.withColumn("genres", F.lit("")))
         best = F.min(F.struct(rank_key().alias("rank"), "movie_id", "title", "year", "rating"))

@@ -28,10 +28,13 @@ _FEWEST_ROWS_PER_TASK = 50_000
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Sizes and the checkpoint folder are left to the cluster."""
+    """Start or join a session. On a cluster, sizes and the checkpoint folder are left to it."""
     builder = SparkSession.builder.appName("reelrank")
     builder = builder.config(map=_SESSION_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
+    return spark
 
 
 @contextlib.contextmanager

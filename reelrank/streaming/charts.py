@@ -75,9 +75,12 @@ class MostVotedCharts(StreamJob):
         self.charts = self.keyed_table("charts", _CHARTS, ["window_start"])
         self._day_offsets = range(0, 7 * weeks, 7)
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
+    def transform(self, ratings: DataFrame) -> DataFrame:
         monday_no = F.unix_date(utc_week("received_at")).alias("monday_no")
-        totals = vote_totals(batch, monday_no, "movie_id")
+        return ratings.select(monday_no, "movie_id", "rating")
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        totals = vote_totals(batch, "monday_no", "movie_id")
         self.weekly.append(totals.sortWithinPartitions("monday_no"), label)
         mondays = self.weekly.written_as(label).select("monday_no").distinct().collect()
         starts = {monday - offset for (monday,) in mondays for offset in self._day_offsets}

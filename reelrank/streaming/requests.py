@@ -1,6 +1,7 @@
 """Answering search requests as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.plans.catalog import read_catalog
 from reelrank.searches.best_hits import BestHitFinder
@@ -16,7 +17,8 @@ _ANSWERS = (
 class BestHitAnswers(StreamJob):
     """One answer per request id: the best movie of a static ``catalog`` that the request finds.
 
-    Spark's state holds the ids that have been answered, and nothing else.
+    Spark's state holds the requests that have been answered. They are told apart by an aggregate
+    and not by ``dropDuplicates``, which would shuffle all copies of a request to one task.
     """
 
     name = "best_hits"
@@ -30,7 +32,11 @@ class BestHitAnswers(StreamJob):
         self._finder = BestHitFinder(catalog)
 
     def transform(self, requests: DataFrame) -> DataFrame:
-        return normalized(requests.dropDuplicates(["request_id"]))
+        requests = requests.drop("requested_at")
+        # In a stream the current time is that of the batch, and stays so if the batch is repeated.
+        copies = requests.withColumn("seen_at", F.current_timestamp()).groupBy(*requests.columns)
+        seen = copies.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        return normalized(seen.where("is_new").drop("is_new"))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.invalid.append(batch.where(is_invalid()), label)

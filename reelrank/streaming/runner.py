@@ -47,7 +47,7 @@ class StreamJob(ABC):
         self.folder = warehouse.path(f"streams/{self.name}")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the plan."""
+        """The streaming part of the plan. Filters and projections reach the scan only from here."""
         (stream,) = streams
         return stream
 

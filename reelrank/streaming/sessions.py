@@ -33,7 +33,7 @@ class RatingSessions(StreamJob):
         self._gap = gap_minutes * MINUTE_MICROS
 
     def transform(self, ratings: DataFrame) -> DataFrame:
-        return ratings.where(is_complete_vote())
+        return ratings.where(is_complete_vote()).select("user_id", "rated_at", "rating")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         stretches = batch.groupBy("user_id", period_no("rated_at", self._gap).alias("stretch")).agg(

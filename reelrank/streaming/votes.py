@@ -13,7 +13,7 @@ from reelrank.sources.streams import stream_lines
 from reelrank.sources.tables import FolderTable, KeyedTable
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming.runner import StreamJob
-from reelrank.workspace import checkpointed, stored
+from reelrank.workspace import checkpointed
 
 _MEANS = "movie_id BIGINT, n_votes BIGINT, rating_sum DOUBLE, rating FLOAT"
 _VOTE = ["user_id", "movie_id", "rated_at", "rating"]
@@ -92,26 +92,26 @@ class CurrentVoteMeans(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.means = self.keyed_table("means", _MEANS, ["movie_id"])
-        self.votes = self.table("counted_votes", _VOTES)
+        self.votes = self.table("counted_votes", f"{_VOTES}, replaced DOUBLE")
 
     def transform(self, ratings: DataFrame) -> DataFrame:
-        return ratings.where(is_complete_vote())
+        return ratings.where(is_complete_vote()).select(*_VOTE)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        newer = stored(self._newer_votes(batch))
+        self.votes.append(self._newer_votes(batch), label)
+        newer = self.votes.written_as(label)
         changes = newer.groupBy("movie_id").agg(
             F.count_if(F.col("replaced").isNull()).alias("n_votes"),
             F.sum(F.col("rating") - F.zeroifnull("replaced")).alias("rating_sum"),
         )
         _add_to_means(self.means, changes, label)
-        self.votes.append(newer, label)
 
     def _newer_votes(self, batch: DataFrame) -> DataFrame:
         """The batch's votes that become current, each with the rating that it has ``replaced``."""
         key, vote, is_new = ["user_id", "movie_id"], F.struct("rated_at", "rating"), F.col("is_new")
-        votes = batch.select(*_VOTE, F.lit(True).alias("is_new"))
+        votes = batch.withColumn("is_new", F.lit(True))
         if self.votes.exists():
-            counted = narrowed(self.votes.read(), batch.select(*key))
+            counted = narrowed(self.votes.read().select(*_VOTE), batch.select(*key))
             votes = votes.unionByName(counted.withColumn("is_new", F.lit(False)))
         compared = votes.groupBy(*key).agg(
             F.max(vote).alias("newest"), F.max(F.when(~is_new, vote)).alias("held")

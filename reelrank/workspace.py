@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from reelrank.session import is_local
 
-_OBSERVATION_WAIT_SECONDS = 30
+_OBSERVATION_WAIT_SECONDS = 3
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,8 +56,8 @@ def measured(
 ) -> tuple[DataFrame, Row]:
     """``keep`` the rows, and take the named aggregates of them in the same pass.
 
-    Spark reports observed values through its event queue, which drops events when it is flooded.
-    If they do not arrive, the kept rows are read once more instead.
+    Spark reports observed values through its event queue, which lags or drops events when it is
+    flooded. If they do not arrive promptly, the kept rows are read once more instead.
     """
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     observation, reported = Observation(), queue.SimpleQueue()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.components import connected_components
 from reelrank.operators.cooccurrence import audience_overlaps, item_sizes
+from reelrank.operators.minhash import likely_overlaps
 from reelrank.operators.ordered import (
     as_of_join,
     following,
@@ -192,3 +193,10 @@ def test_overlaps_equal_brute_force_with_hot_items_and_users_who_vote_on_everyth
             wanted.append((a, b, len(common), pytest.approx(dot / lengths)))
     found = audience_overlaps(votes, items)
     assert rows_of(found, "item_a", "item_b", "n_common", "cosine") == wanted
+
+
+def test_items_with_one_audience_are_all_paired_though_their_buckets_are_split(spark):
+    votes = spark.range(300).selectExpr("id % 12 AS user_id", "id DIV 12 AS item")
+    found = likely_overlaps(votes, min_overlap=0.6, min_audience=3)
+    pairs = itertools.combinations(range(25), 2)
+    assert rows_of(found, "item_a", "item_b", "n_common") == [(a, b, 12) for a, b in pairs]
