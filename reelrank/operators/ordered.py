@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelrank.operators.skew import broadcast_if_small
-from reelrank.workspace import checkpointed
+from reelrank.workspace import measured
 
 Order = Sequence[Column | str]
 
@@ -86,9 +86,8 @@ def latest(value: Column) -> Scan:
 
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, **scans: Scan) -> DataFrame:
     """Add one column per scan, computed in ``order`` within each group of non-null ``keys``."""
-    sliced = _in_slices(rows, [*keys, *order])
+    sliced, n_slices = _in_slices(rows, [*keys, *order])
     within = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION)
-    n_slices = _slice_count(sliced)
     if n_slices <= 1:
         carries = dict.fromkeys(scans, F.lit(None))
     else:
@@ -122,9 +121,9 @@ def as_of_join(
 
 def numbered(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """Sort all rows and number them from 1 without gaps. The result is in that order."""
-    sliced = _in_slices(rows, order)
-    shifts = [1] * max(_slice_count(sliced), 1)
-    if len(shifts) > 1:
+    sliced, n_slices = _in_slices(rows, order)
+    shifts = [1] * n_slices
+    if n_slices > 1:
         extents = sliced.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*")).collect()
         next_number = 1
         for slice_no, first_position, size in sorted(extents):
@@ -137,7 +136,7 @@ def numbered(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
 
 def numbered_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group of non-null ``keys`` from 1, at the cost of a single sort."""
-    sliced = _in_slices(rows, [*keys, *order])
+    sliced, _ = _in_slices(rows, [*keys, *order])
     runs = sliced.groupBy(_SLICE, *keys).agg(
         F.max(_POSITION).alias("_last"), F.count("*").alias("_size")
     )
@@ -165,14 +164,11 @@ def top_n(
     return placed if n is None else placed.where(F.col(name) <= n)
 
 
-def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort into slices. Range bounds are sampled, so the outcome is fixed by a checkpoint."""
+def _in_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """Sort into slices, and count them. Range bounds are sampled, so a checkpoint fixes them."""
     marks = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return checkpointed(rows.orderBy(*order).withColumns(marks))
-
-
-def _slice_count(sliced: DataFrame) -> int:
-    return sliced.rdd.getNumPartitions()
+    sliced, slices = measured(rows.orderBy(*order).withColumns(marks), last=F.max(_SLICE))
+    return sliced, (slices.last or 0) + 1
 
 
 def _carries(sliced: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
