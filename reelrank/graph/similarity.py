@@ -33,8 +33,10 @@ def similar_audiences(
     """The pairs of movies in distinct (user_id, movie_id) rows whose voters overlap enough."""
     entries = as_entries(stored(rated), "movie_id")
     if exact:
-        # Such a pair shares that part of either audience at least, which rules out most pairs.
-        min_common = F.greatest(F.floor(F.col("audience") * min_overlap), F.lit(1))
+        # What a movie must share with even its smallest possible partner rules out most pairs.
+        size = F.col("audience")
+        both = size + F.greatest(size * min_overlap, F.lit(min_voters))
+        min_common = F.greatest(F.ceil(both * min_overlap / (1 + min_overlap) - 1e-6), F.lit(1))
         movies = item_sizes(entries).where(F.col("audience") >= min_voters)
         pairs = audience_overlaps(entries, movies.withColumn("min_common", min_common))
     else:

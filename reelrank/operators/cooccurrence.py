@@ -10,8 +10,9 @@ Both kinds of skew are handled without losing a pair:
 * An item with more votes than a block should have is a block of its own. Its tiles are sharded by
   user where they would be too large, and Spark adds up the shards.
 * A *dense* user, who has voted on a vast number of items, is not multiplied out. Their votes travel
-  as a column of the items instead, and are added to the pairs that other users bring up. There are
-  fewer such columns than a pair needs users, so no pair rests on them alone.
+  as a column of the items instead, and are added to the pairs that other users bring up. A pair
+  that needs n common users shares one that is not among either item's n - 1 busiest. So only where
+  an item has more dense users than that do the least busy of them bring up pairs too.
 """
 
 import bisect
@@ -24,14 +25,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.skew import lookup_join
 from reelrank.session import rows_per_task, session_settings, shuffle_partitions
 from reelrank.workspace import checkpointed, measured
 
-MAX_DENSE_USERS = 8
+MAX_DENSE_USERS = 64
 
 _TILE = ["turn", "row_block", "column_block", "shard", "n_shards", "n_hot"]
 _PAIR = ["item_a", "item_b", "audience_a", "audience_b"]
@@ -64,17 +65,17 @@ def audience_overlaps(votes: DataFrame, items: DataFrame, best: int | None = Non
         (item_a, item_b, audience_a, audience_b, n_common, cosine).
     """
     spark = votes.sparkSession
-    items, (n_votes, fewest_common) = measured(
+    items, (n_votes,) = measured(
         items.where(F.col("audience") >= F.col("min_common")),
-        n_votes=F.sum("audience"),
-        fewest_common=F.min("min_common"),
+        n_votes=F.zeroifnull(F.sum("audience")),
     )
-    dense = dense_users(votes, min((fewest_common or 0) - 1, MAX_DENSE_USERS))
-    sparse_votes = votes.where(~F.col("user_id").isin(dense))
-    tiled = _tiled(sparse_votes, _with_dense_weights(items, votes, dense), n_votes or 0)
+    # A column widens every vote, so it must spare more pairs than there are votes.
+    dense = dense_users(votes, MAX_DENSE_USERS, min_pairs=n_votes)
+    placed = _with_dense_weights(items, votes, dense)
+    tiled = _tiled(_pairing_votes(votes, items, dense), placed, n_votes)
 
     def multiply(table: pa.Table) -> pa.Table:
-        return _Tile(table).wanted_pairs(best)
+        return _Tile(table, dense).wanted_pairs(best)
 
     # The work in a tile far exceeds its size, so its partitions must not be coalesced by size.
     tiles = tiled.repartitionById(4 * shuffle_partitions(spark), F.col("turn")).groupBy(*_TILE)
@@ -102,15 +103,27 @@ def item_sizes(votes: DataFrame) -> DataFrame:
     return votes.groupBy("item").agg(F.count("*").alias("audience"), norm.alias("norm"))
 
 
-def dense_users(votes: DataFrame, at_most: int) -> list[int]:
-    """The busiest of the users whose votes alone make more pairs than a task should hold."""
+def dense_users(votes: DataFrame, at_most: int, min_pairs: int = 0) -> list[int]:
+    """The users, busiest first, whose votes make over ``min_pairs`` and too many for a task."""
     if at_most < 1:
         return []
     degrees = votes.groupBy("user_id").count()
-    busy = degrees.where(F.col("count") > math.isqrt(2 * rows_per_task(votes.sparkSession)))
+    n_pairs = max(min_pairs, rows_per_task(votes.sparkSession))
+    busy = degrees.where(F.col("count") > math.isqrt(2 * n_pairs))
     return [row.user_id for row in busy.orderBy(F.desc("count"), "user_id").take(at_most)]
 
 
+def _pairing_votes(votes: DataFrame, items: DataFrame, dense: list[int]) -> DataFrame:
+    """All votes but, for each item, those of its ``min_common - 1`` busiest dense users."""
+    if not dense:
+        return votes
+    is_dense = F.col("user_id").isin(dense)
+    busiest_first = F.array_position(F.lit(dense), F.col("user_id"))
+    place = F.row_number().over(Window.partitionBy("item").orderBy(busiest_first))
+    ranked = votes.where(is_dense).withColumn("place", place).join(items, "item")
+    return votes.where(~is_dense).union(ranked.where("place >= min_common").select(votes.columns))
+
+
 def _with_dense_weights(items: DataFrame, votes: DataFrame, users: list[int]) -> DataFrame:
     """Give the items one column for each of these users: that user's weight, or null."""
     if not users:
@@ -213,7 +226,7 @@ class _Tile:
     row side are sorted by item, and each knows the ``start`` and ``length`` of the run it meets.
     """
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, dense_users: list[int]):
         def values(name: str, rows: np.ndarray) -> np.ndarray:
             return table[name].to_numpy()[rows]
 
@@ -242,6 +255,7 @@ class _Tile:
         by_item = np.argsort(item[rows])
         self.start, self.length = start[by_item], length[by_item]
         self.row_item, self.row_weight = item[rows[by_item]], values("weight", rows[by_item])
+        self.is_sparse = ~np.isin(values("user_id", rows[by_item]), dense_users)
 
     def wanted_pairs(self, best: int | None) -> pa.Table:
         """The tile's pairs with enough common users, thinned to each item's ``best`` if given.
@@ -279,9 +293,15 @@ class _Tile:
 
     def _multiply(self, votes: np.ndarray) -> _Pairs:
         vote, other = _runs(votes, self.start[votes], self.length[votes])
-        meetings = self.row_item[vote] * self.width + self.column_item[other]
-        pair, slot, n_sparse = np.unique(meetings, return_inverse=True, return_counts=True)
-        dot = np.bincount(slot, self.row_weight[vote] * self.column_weight[other], len(pair))
+        row, column = self.row_item[vote], self.column_item[other]
+        sizes_allow = self.audience[row] >= self.min_common[column]
+        sizes_allow &= self.audience[column] >= self.min_common[row]
+        vote, other = vote[sizes_allow], other[sizes_allow]
+        pair, slot = np.unique((row * self.width + column)[sizes_allow], return_inverse=True)
+        is_sparse = self.is_sparse[vote]
+        n_sparse = np.bincount(slot[is_sparse], minlength=len(pair))
+        products = is_sparse * self.row_weight[vote] * self.column_weight[other]
+        dot = np.bincount(slot, products, len(pair))
         row, column = np.divmod(pair, self.width)
 
         n_dense, dense_dot = np.zeros(len(pair), int), np.zeros(len(pair))

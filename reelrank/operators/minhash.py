@@ -40,16 +40,26 @@ def likely_overlaps(votes: DataFrame, min_overlap: float, min_audience: int) ->
     """
     if not 0 < min_overlap < 1:
         raise ValueError(f"min_overlap must lie between 0 and 1: {min_overlap}")
-    n_bands = math.ceil(math.log(MISS_RATE) / math.log(1 - min_overlap**2))
     # A user who is in most audiences would make most items candidates. Such users take no part in
     # finding pairs, which have others in common too, but they are counted like everyone else.
     dense = dense_users(votes, math.floor(min_overlap * min_audience) - 1)
+    sparse_overlap = _overlap_without(len(dense), min_overlap, min_audience)
+    n_bands = math.ceil(math.log(MISS_RATE) / math.log(1 - sparse_overlap**2))
     signatures = _signatures(votes, dense, 2 * n_bands)
     signatures = checkpointed(signatures.where(F.col("audience") >= min_audience))
     candidates = _band_matches(signatures, n_bands, min_overlap)
     # A candidate takes a few bytes but much work, so its partitions must not be coalesced by size.
     candidates = candidates.repartition(shuffle_partitions(votes.sparkSession), "item_a", "item_b")
-    return _counted(_plausible(candidates, signatures, 2 * n_bands, min_overlap), votes)
+    return _counted(_plausible(candidates, signatures, 2 * n_bands, sparse_overlap), votes)
+
+
+def _overlap_without(n_users: int, min_overlap: float, min_audience: int) -> float:
+    """The least overlap that a qualifying pair has left if so many of its users are ignored.
+
+    The smallest pair at the threshold loses most. Bands and pruning are sized for that.
+    """
+    n_either = 2 * min_audience / (1 + min_overlap)
+    return (min_overlap * n_either - n_users) / (n_either - n_users) if n_users else min_overlap
 
 
 def _signatures(votes: DataFrame, ignored_users: list[int], length: int) -> DataFrame:

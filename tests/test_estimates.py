@@ -1,6 +1,8 @@
 """Estimates against the exact values."""
 
 import bisect
+import itertools
+import random
 
 import pytest
 
@@ -8,6 +10,7 @@ from reelrank.graph.duckdb_sql import SIMILAR_AUDIENCES
 from reelrank.graph.similarity import approx_similar_audiences, similar_audiences
 from reelrank.reports import duckdb_sql as sql
 from reelrank.reports import estimates
+from reelrank.session import ROWS_PER_TASK, session_settings
 from tests.comparing import rows_of, run_sql
 
 
@@ -58,6 +61,37 @@ def test_few_pairs_at_the_very_threshold_are_missed_despite_a_user_in_every_audi
     assert len(set(found)) == len(found) >= 950
 
 
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 100_000_000])
+def test_small_pairs_are_found_although_two_of_their_users_are_everywhere(spark, rows_per_task):
+    # Movies 2p and 2p + 1 have 10 and 11 voters, of whom they share users -1, -2 and three others.
+    votes = [
+        (user, movie)
+        for movie in range(8000)
+        for user in [-1, -2, *[100 * (movie // 2) + n for n in (range(8), range(5, 14))[movie % 2]]]
+    ]
+    rated = spark.createDataFrame(votes, "user_id BIGINT, movie_id BIGINT")
+    with session_settings(spark, {ROWS_PER_TASK: str(rows_per_task)}):
+        assert similar_audiences(rated, min_overlap=0.3, min_voters=10).count() >= 0.98 * 4000
+
+
+def test_exact_pairs_equal_brute_force_with_five_heavy_users(spark):
+    draws = random.Random(5)
+    voters = [
+        {user for user in range(5) if draws.random() < 0.9}
+        | set(draws.sample(range(5, 200), draws.randint(4, 16)))
+        for _ in range(400)
+    ]
+    votes = [(user, movie) for movie, users in enumerate(voters) for user in users]
+    rated = spark.createDataFrame(votes, "user_id BIGINT, movie_id BIGINT")
+    with session_settings(spark, {ROWS_PER_TASK: "2000"}):
+        found = similar_audiences(rated, min_overlap=0.3, min_voters=10, exact=True)
+    assert rows_of(found.drop("overlap")) == [
+        (a, b, len(ours & theirs))
+        for (a, ours), (b, theirs) in itertools.combinations(enumerate(voters), 2)
+        if min(len(ours), len(theirs)) >= 10 and 10 * len(ours & theirs) >= 3 * len(ours | theirs)
+    ]
+
+
 def test_rating_quantiles(spark, data_dir):
     ratings = dict(exact(data_dir, sql.SORTED_RATINGS_PER_GENRE))
     quantiles = rows_of(estimates.approx_genre_rating_quantiles(spark, data_dir))
