@@ -1,14 +1,14 @@
 """Rings of accounts that vote together to push movies up or down.
 
-A *push* is a day on which a movie gets more votes at one end of the scale than its own history can
-explain. One push proves nothing, as news can cause it too. A ring is a group of accounts that keeps
-meeting in pushes on different movies.
+A *push* is any 24 hours in which a movie gets more votes at one end of the scale than its own
+history can explain. One push proves nothing, as news can cause it too. A ring is a group of
+accounts that keeps meeting in pushes on different movies.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.dates import utc_day
+from reelrank.functions.dates import HOUR_MICROS, period_no
 from reelrank.functions.ratings import HIGHEST_RATING, LOWEST_RATING, stored_rating
 from reelrank.operators.components import connected_components
 from reelrank.operators.cooccurrence import as_entries, audience_overlaps, item_sizes
@@ -17,27 +17,37 @@ from reelrank.operators.skew import lookup_join
 from reelrank.plans.catalog import per_genre, rank_order, read_listable_movies
 from reelrank.plans.votes import current_votes, is_vote, read_ratings
 from reelrank.sources.warehouse import Warehouse
-from reelrank.workspace import stored
+from reelrank.workspace import checkpointed, stored
 
-_PUSH = ["movie_id", "day", "direction"]
+_SIDE = ["movie_id", "direction"]
+_PUSH_HOURS = 24
 
 
 def find_pushes(votes: DataFrame, min_accounts: int, min_surprise: float) -> DataFrame:
-    """The numbered (movie_id, day, direction) pushes among extreme votes.
+    """The (movie_id, direction, hour) of extreme votes that lie in a push, with its ``push_id``.
 
-    The movie's other days give a rate of such votes. A day's surprise is the exponent of the
-    Chernoff bound on a Poisson count of that rate being as high as the day's.
+    A window of 24 hours starts at every hour with such a vote, and the movie's votes outside it
+    give a daily rate. Its surprise is the exponent of the Chernoff bound on a Poisson count of that
+    rate being as high as its own. Surprising windows that overlap are one push.
     """
-    days = votes.groupBy(*_PUSH).count()
-    count = F.col("count")
-    n_days = votes.select(F.count_distinct("day")).scalar()
-    elsewhere = F.sum(count).over(Window.partitionBy("movie_id", "direction")) - count
-    rate = F.col("rate")
+    side, hour, count = Window.partitionBy(*_SIDE), F.col("hour"), F.col("in_window")
+    timeline, rate = side.orderBy(hour), F.col("rate")
+    n_days = votes.select(F.count_distinct(F.floor(hour / _PUSH_HOURS))).scalar()
     surprise = count * F.log(count / rate) - (count - rate)
-    pushes = days.withColumn("rate", (elsewhere + 1) / n_days).where(
-        (count >= min_accounts) & (count > rate) & (surprise >= min_surprise)
+    opens = F.when((count >= min_accounts) & (count > rate) & (surprise >= min_surprise), hour)
+    is_covered = F.max(opens).over(timeline.rangeBetween(1 - _PUSH_HOURS, -1)).isNotNull()
+    push_start = F.max(F.when(~F.col("is_covered"), hour)).over(timeline)
+    hours = checkpointed(
+        votes.groupBy(*_SIDE, hour)
+        .count()
+        .withColumn("in_window", F.sum("count").over(timeline.rangeBetween(0, _PUSH_HOURS - 1)))
+        .withColumn("rate", (F.sum("count").over(side) - count + 1) / n_days)
+        .withColumn("is_covered", is_covered)
+        .where(F.col("is_covered") | opens.isNotNull())
+        .select(*_SIDE, hour, push_start.alias("start"))
     )
-    return numbered(pushes.select(*_PUSH), _PUSH, "push_id")
+    push = [*_SIDE, "start"]
+    return hours.join(numbered(hours.select(*push).distinct(), push, "push_id"), push).drop("start")
 
 
 def find_rings(ratings: DataFrame, min_accounts: int = 5, min_surprise: float = 12.0) -> DataFrame:
@@ -50,11 +60,15 @@ def find_rings(ratings: DataFrame, min_accounts: int = 5, min_surprise: float =
     direction = F.when(rating >= HIGHEST_RATING, 1).when(rating <= LOWEST_RATING, -1)
     # An extreme vote weighs on the catalog's mean even if a milder one has followed it.
     votes = current_votes(ratings.where(direction.isNotNull())).select(
-        "user_id", "movie_id", utc_day("rated_at").alias("day"), direction.alias("direction")
+        "user_id",
+        "movie_id",
+        period_no("rated_at", HOUR_MICROS).alias("hour"),
+        direction.alias("direction"),
     )
     extreme = stored(votes)
     pushes = find_pushes(extreme, min_accounts, min_surprise)
-    parts = stored(lookup_join(extreme, pushes, _PUSH).select("user_id", "push_id", "direction"))
+    parts = lookup_join(extreme, pushes, [*_SIDE, "hour"])
+    parts = stored(parts.select("user_id", "push_id", "direction"))
 
     entries = as_entries(parts, "push_id")
     min_common = F.greatest(F.ceil(F.col("audience") / 3), F.lit(min_accounts))
@@ -106,8 +120,8 @@ def detect_vote_rings(
     """Find accounts that vote together to push movies up or down, and rank without their votes.
 
     A ring has at least ``min_accounts`` accounts, which gave several movies the highest or lowest
-    rating on the same days. Each genre's full ranking is given without any vote of theirs, beside
-    the mean that counts them. A movie that only rings voted for drops out.
+    rating within a day of each other. Each genre's full ranking is given without any vote of
+    theirs, beside the mean that counts them. A movie that only rings voted for drops out.
 
     Writes ``reports/ring_members``.
     Returns (genre_key, place, movie_id, title, year, n_votes, rating, n_ring_votes,

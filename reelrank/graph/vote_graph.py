@@ -36,20 +36,17 @@ class VoteGraph:
 
     def per_user(self, *aggregates: Column, movies: DataFrame | None = None) -> DataFrame:
         """Aggregate each user's votes, which also see their movie's numbers in ``movies``."""
-        return self._aggregate("user_id", aggregates, movies)
+        return self.towards("user_id", movies).groupBy("user_id").agg(*aggregates)
 
     def per_movie(self, *aggregates: Column, users: DataFrame | None = None) -> DataFrame:
         """Aggregate each movie's votes, which also see their user's numbers in ``users``."""
-        return self._aggregate("movie_id", aggregates, users)
+        return self.towards("movie_id", users).groupBy("movie_id").agg(*aggregates)
 
-    def _aggregate(
-        self, end: str, aggregates: tuple[Column, ...], values: DataFrame | None
-    ) -> DataFrame:
+    def towards(self, end: str, values: DataFrame | None) -> DataFrame:
+        """The votes, ready to be grouped by one ``end``, with the numbers of their other end."""
         source = _OTHER_END[end]
         if values is None:
-            votes = self._laid_out[end]
-        elif numbers_fit_broadcast(values, self._salting[source].n_keys):
-            votes = self._laid_out[end].join(F.broadcast(values), source)
-        else:
-            votes = self._salting[source].join(self._laid_out[source], values, hint="shuffle_hash")
-        return votes.groupBy(end).agg(*aggregates)
+            return self._laid_out[end]
+        if numbers_fit_broadcast(values, self._salting[source].n_keys):
+            return self._laid_out[end].join(F.broadcast(values), source)
+        return self._salting[source].join(self._laid_out[source], values, hint="shuffle_hash")

@@ -7,7 +7,7 @@ import pytest
 
 from reelrank.graph.communities import taste_communities
 from reelrank.graph.duplicates import duplicate_listing_groups, duplicate_listings
-from reelrank.graph.rings import detect_vote_rings
+from reelrank.graph.rings import detect_vote_rings, vote_ring_members
 from reelrank.graph.scores import debiased_movie_scores, genre_audience_walk
 from reelrank.plans.duckdb_sql import WITH_CATALOG
 from tests.comparing import rows_of, run_sql
@@ -88,3 +88,22 @@ def test_planted_rings_are_found_and_honest_crowds_are_not(spark, tmp_path, out,
     assert len({(user // 1000, ring) for user, ring in members}) == 2
     moved = ranking.where("n_ring_votes > 0").selectExpr("movie_id", "rating < rating_with_rings")
     assert rows_of(moved) == [(1, True), (2, True), (3, True), (4, False), (5, False)]
+
+
+def test_unconnected_audiences_are_never_one_community(spark, tmp_path):
+    ratings = [vote(user, user // 10 * 5 + n, 3.0, 0) for user in range(400) for n in range(5)]
+    found = taste_communities(spark, write_tables(tmp_path, ratings=ratings))
+    assert rows_of(found, "movie_id", "community_id") == [(n, n // 5 * 5) for n in range(200)]
+
+
+def test_a_ring_is_found_at_any_hour(spark, tmp_path):
+    everyday = [vote(-day, 1000 + day, 5.0, day) for day in range(1, 100)]
+    pushes = [
+        vote(10 * hour + n, 10 * hour + movie, 5.0, 9 * movie + (60 * hour + 5 * n - 18) / 1440)
+        for hour in range(24)
+        for movie in (1, 2, 3)
+        for n in range(8)
+    ]
+    members = vote_ring_members(spark, write_tables(tmp_path, ratings=everyday + pushes))
+    assert rows_of(members, "user_id", "n_pushed_up") == sorted({(row[0], 3) for row in pushes})
+    assert members.select("ring_id").distinct().count() == 24
