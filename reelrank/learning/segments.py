@@ -58,7 +58,8 @@ def _k_means(users: DataFrame, k: int, seed: int) -> DataFrame:
     points = checkpointed(users.withColumn("features", array_to_vector(F.col("profile"))))
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+    # Every step lowers the cost, so the search always comes to rest and needs no limit.
+    k_means = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-3, predictionCol="segment")
     return k_means.fit(points).transform(points)
 
 

@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from reelrank.sources.warehouse import Warehouse
 from reelrank.workspace import checkpointed
 
 _MODEL = "models/unrated_movies"
-# Few enough terms for the regression to be solved exactly, in one pass over the movies.
-_VOCABULARY = 512
+# Terms are hashed to weights. With several slots for each, few have to share one.
+_SLOTS_PER_TERM, _MAX_SLOTS = 8, 1 << 22
 # Each term's effect is damped as if this many more movies had the term and an average rating.
 _PRIOR_MOVIES = 30.0
 
@@ -31,13 +31,17 @@ def with_terms(movies: DataFrame) -> DataFrame:
     return movies.withColumn("terms", F.concat(decade, genres, title_words("title")))
 
 
-def fit_rating_model(training: DataFrame, n_movies: int) -> PipelineModel:
-    """Ridge regression of ``rating`` on the commonest terms of ``n_movies`` training movies."""
-    terms = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY, binary=True
-    )
+def fit_rating_model(training: DataFrame, n_movies: int, spread: float) -> PipelineModel:
+    """Ridge regression of ``rating`` on all terms of ``n_movies`` training movies.
+
+    ``spread`` is the standard deviation of their ratings, by which Spark divides the penalty.
+    """
+    (n_terms,) = training.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()
+    n_slots = min(1 << (_SLOTS_PER_TERM * n_terms).bit_length(), _MAX_SLOTS)
+    terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_slots, binary=True)
+    penalty = spread * _PRIOR_MOVIES / n_movies
     ridge = LinearRegression(
-        labelCol="rating", regParam=_PRIOR_MOVIES / n_movies, standardization=False, solver="normal"
+        labelCol="rating", regParam=penalty, standardization=False, solver="l-bfgs"
     )
     return Pipeline(stages=[terms, ridge]).fit(training)
 
@@ -62,9 +66,10 @@ def predict_unrated_movies(
     is_training = actual.isNotNull() & ~is_test_year()
     training, others = movies.where(is_training), movies.where(~is_training)
 
-    n_training, mean = training.agg(F.count("*"), F.avg(actual)).first()
+    summary = training.agg(F.count("*"), F.avg(actual), F.stddev_pop(actual))
+    n_training, mean, spread = summary.first()
     if n_training:
-        model = fit_rating_model(training, n_training)
+        model = fit_rating_model(training, n_training, spread)
         model.save(warehouse.path(f"{_MODEL}/pipeline/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
         others = model.transform(others)
     else:

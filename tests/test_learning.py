@@ -136,7 +136,27 @@ def test_ratings_are_estimated_from_descriptions(spark, tmp_path, out):
     reported = metrics(spark, out, "unrated_movies")
     assert reported.n_test == 118 and reported.model_rmse < reported.baseline_rmse / 2
     (saved,) = (tmp_path / "out/models/unrated_movies/pipeline").iterdir()
-    assert "genre:HORROR" in PipelineModel.load(str(saved)).stages[0].vocabulary
+    described = spark.createDataFrame([(["genre:HORROR"],), (["genre:DRAMA"],)], ["terms"])
+    horror, drama = PipelineModel.load(str(saved)).transform(described).collect()
+    assert horror.prediction < drama.prediction
+
+
+def test_a_rare_word_moves_a_prediction_and_test_labels_do_not(spark, tmp_path):
+    def predictions(test_rating):
+        titles = [f"Word{n // 3} (2001)" for n in range(3000)] + ["Rare (2001)"] * 2
+        titles += ["Rare (2000)", "Unseen (2000)"]
+        ratings = [3.0] * 3000 + [5.0] * 2 + [test_rating] * 2
+        data_dir = write_tables(
+            tmp_path / str(test_rating),
+            movies=[(n, n, title, "War") for n, title in enumerate(titles)],
+            ratings=[(1, n, rating, None, at("2024-01-01")) for n, rating in enumerate(ratings)],
+        )
+        scored = predict_unrated_movies(spark, data_dir)
+        return [predicted for _, predicted in rows_of(scored, "movie_id", "predicted")]
+
+    rare, unseen = predictions(0.5)
+    assert rare > unseen + 0.05
+    assert predictions(5.0) == pytest.approx([rare, unseen], abs=1e-6)
 
 
 def test_genres_are_suggested_from_training_titles_alone(spark, tmp_path):
