@@ -9,16 +9,15 @@ from reelrank.maintenance.changes import CHANGE_ORDER, is_delete
 from reelrank.plans.staging import read_staged_movies, staged_means, staged_movies
 from reelrank.plans.votes import EARLIER_SNAPSHOT, read_ratings, received_before
 from reelrank.sources.inputs import read_input
-from reelrank.sources.tables import KeyedTable
-from reelrank.sources.warehouse import Warehouse
+from reelrank.sources.warehouse import StagingTable, Warehouse
 from reelrank.workspace import checkpointed
 
 
-def apply_loads(staging: KeyedTable, *loads: DataFrame) -> DataFrame:
+def apply_loads(staging: StagingTable, *loads: DataFrame) -> DataFrame:
     """Offer the loads in turn, and return the table with the ``load_no`` that brought each row."""
-    for rows in loads:
-        staging.insert_missing(rows, "movie_id")
-    return staging.read_by_write().withColumnRenamed("write_no", "load_no")
+    for load_no, rows in enumerate(loads, start=1):
+        staging.insert_missing(rows.withColumn("load_no", F.lit(load_no)), "movie_id")
+    return staging.read_with_loads()
 
 
 def delivered_movies(changes: DataFrame) -> DataFrame:

@@ -190,3 +190,7 @@ def as_csv(result: str) -> str:
 
 
 FULL_RANKING_AS_CSV = as_csv(FULL_RANKING)
+
+WAR_TITLES_OF_EACH_GENRE = searched(
+    f"genre_key, place, movie_id, title, genre, year, {SHOWN} AS rating", 3, HAS_WAR
+)

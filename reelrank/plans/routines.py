@@ -2,87 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.functions.text import ACCENTED_LETTERS, BASE_LETTERS
-from reelrank.plans.catalog import read_catalog
-from reelrank.plans.search import LARGEST_HEAP
-
-
-def _fold(text: str) -> str:
-    return f"translate(upper(rtrim({text})), '{ACCENTED_LETTERS}', '{BASE_LETTERS}')"
-
-
-_RANK = f"rating DESC, year DESC, {_fold('title')}, movie_id, genre"
-
-# Spark puts the arguments into the body as constants, so filters reach the scan, and only one of
-# the two ways of numbering is left in the plan:
-#
-# * A small n is taken from each task's own best rows.
-# * Otherwise the matches are cut into narrow bands of rating, and each band is numbered by itself
-#   after the bands ahead of it, so no task sorts a whole genre. Ratings such as 4.0 tie in great
-#   numbers; they lie on the upper edge of their band and are cut further by year.
-RATED_FILMS = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION rated_films(
-    n INT DEFAULT NULL,
-    pattern STRING DEFAULT NULL,
-    year_from INT DEFAULT NULL,
-    year_to INT DEFAULT NULL,
-    genre_name STRING DEFAULT NULL)
-RETURNS TABLE (
-    row_no BIGINT, movie_id BIGINT, title STRING, genre STRING, year SMALLINT, rating DOUBLE)
-COMMENT 'The first n matches in catalog order. A null argument does not filter.'
-RETURN
-WITH matches AS (
-    SELECT movie_id, title, genre, genre_key, year, rating
-    FROM reelrank_catalog
-    WHERE (genre_name IS NULL OR genre_key = {_fold("genre_name")})
-      AND (year_from IS NULL OR year >= year_from)
-      AND (year_to IS NULL OR year <= year_to)
-      AND (pattern IS NULL OR title RLIKE pattern)),
-leaders AS (
-    SELECT * FROM matches
-    WHERE n <= {LARGEST_HEAP}
-    ORDER BY genre_key, {_RANK}
-    LIMIT {LARGEST_HEAP}),
-banded AS (
-    SELECT *, ceil(rating * 1e3) AS band,
-           if(rating * 1e3 = ceil(rating * 1e3), year, -1) AS band_year
-    FROM matches
-    WHERE n IS NULL OR n > {LARGEST_HEAP}),
-bands AS (
-    SELECT genre_key, band, band_year,
-           sum(count(*)) OVER (ORDER BY genre_key, band DESC, band_year DESC) - count(*) AS ahead
-    FROM banded
-    GROUP BY genre_key, band, band_year),
-placed AS (
-    SELECT movie_id, title, genre, year, rating,
-           row_number() OVER (ORDER BY genre_key, {_RANK}) AS row_no
-    FROM leaders
-    UNION ALL
-    SELECT movie_id, title, genre, year, rating,
-           ahead + row_number() OVER (PARTITION BY genre_key, band, band_year ORDER BY {_RANK})
-    FROM banded JOIN bands USING (genre_key, band, band_year)
-    WHERE n IS NULL OR ahead < n)
-SELECT row_no, movie_id, title, genre, year, rint(CAST(rating AS DOUBLE) * 10) / 10
-FROM placed
-WHERE n IS NULL OR row_no <= n
-"""
-
-ALL_GENRES = """
-CREATE OR REPLACE TEMPORARY FUNCTION all_genres()
-RETURNS TABLE (row_no BIGINT, genre_key STRING, genre STRING)
-COMMENT 'The genres that can be searched, in the order of a search without a genre list.'
-RETURN
-SELECT row_number() OVER (ORDER BY genre_key), genre_key, min(genre)
-FROM reelrank_catalog
-GROUP BY genre_key
-"""
+from reelrank.plans.catalog import fill_warehouse, read_catalog
+from reelrank.plans.staging import read_staged_means, read_staged_movies
+from reelrank.sources.routines import define_routines
+from reelrank.sources.tables import FolderTable
+from reelrank.sources.warehouse import Warehouse
+from reelrank.workspace import in_groups, new_folder
+
+_HITS = (
+    "genre_key STRING, place BIGINT, movie_id BIGINT, title STRING, genre STRING, year SMALLINT, "
+    "rating DOUBLE"
+)
+_CALLS_PER_STATEMENT = 64
 
 
 def register_routines(catalog: DataFrame) -> None:
-    """Define ``rated_films`` and ``all_genres`` over ``catalog``, in place of earlier ones."""
+    """Define ``rated_films`` and ``all_genres`` for this session, over any catalog rows.
+
+    A warehouse has its own lasting pair, which ``Warehouse.register`` stores.
+    """
     catalog.createOrReplaceTempView("reelrank_catalog")
-    for definition in (RATED_FILMS, ALL_GENRES):
-        catalog.sparkSession.sql(definition)
+    define_routines(catalog.sparkSession, "reelrank_catalog")
 
 
 def rated_films_of_genre(
@@ -117,3 +57,37 @@ def list_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     register_routines(read_catalog(spark, data_dir))
     return spark.sql("SELECT * FROM all_genres() ORDER BY row_no")
+
+
+def sql_search_after_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n: int | None = 3,
+    pattern: str | None = "war",
+) -> DataFrame:
+    """Rebuild a warehouse, then search each genre as a SQL user would who has just logged in.
+
+    The rebuild stores ``all_genres`` and ``rated_films`` in the serving database. A new session,
+    which only selects that database, calls the first and then the second once for each genre.
+
+    Writes both staging tables, ``serving/catalog`` and ``quarantine/too_wide``.
+    Returns (genre_key, place, movie_id, title, genre, year, rating).
+    """
+    warehouse = Warehouse(spark, output_dir)
+    movies, means = read_staged_movies(spark, data_dir), read_staged_means(spark, data_dir)
+    fill_warehouse(warehouse, movies, means)
+    warehouse.register()
+
+    client = spark.newSession()
+    client.sql(f"USE {warehouse.name}_serving")
+    call = """SELECT :key{0} AS genre_key, row_no AS place, *
+              FROM rated_films(:n, :pattern, NULL, NULL, :name{0})"""
+    hits = FolderTable(spark, new_folder(spark, "hits"), _HITS)
+    for genres in in_groups(client.sql("SELECT * FROM all_genres()"), _CALLS_PER_STATEMENT):
+        values = {"n": n, "pattern": pattern}
+        for number, key, name in genres:
+            values |= {f"key{number}": key, f"name{number}": name}
+        calls = " UNION ALL ".join(call.format(genre.row_no) for genre in genres)
+        hits.append(client.sql(calls, values))
+    return hits.read()

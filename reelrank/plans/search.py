@@ -11,14 +11,12 @@ from reelrank.functions.text import fold, genre_tokens, is_valid_pattern
 from reelrank.operators.ordered import numbered, top_n
 from reelrank.plans.catalog import catalog_order, clustered, rank_order, read_catalog, row_order
 from reelrank.sources.export import CsvExport
+from reelrank.sources.routines import LARGEST_HEAP
 from reelrank.sources.warehouse import Warehouse
 
 RESULT_COLUMNS = ("row_no", "genre", "title", "year", "rating")
 FILM_COLUMNS = ("row_no", "movie_id", "title", "genre", "year", "rating")
 
-# Spark answers a sorted limit from per-task heaps that meet in one task, which suits small limits.
-LARGEST_HEAP = 1_000
-
 
 @dataclass(frozen=True)
 class Search:
@@ -194,7 +192,8 @@ def export_ranking_csv(
     """Export the complete ranking as CSV, for readers outside Spark.
 
     Read in name order, the files give one header and then ``genre,"title",year,rating`` for every
-    catalog row, genre by genre and best first. A new export replaces the earlier one.
+    catalog row, genre by genre and best first. A new export takes the earlier one's place, and
+    that is kept in ``exports/ranking.earlier``.
 
     Writes ``exports/ranking``.
     Returns (row_no, line), as read back from the files.

@@ -1,14 +1,18 @@
 """Search results as CSV text, in order, in as many files as their size calls for."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.ordered import Order, numbered
 from reelrank.sources.csv_files import QUOTED_TEXT
-from reelrank.sources.tables import FolderTable
+from reelrank.sources.paths import child_names, mark, rename
 
 HEADER = "genre,title,year,rating"
 
+_MARKER = "_CSV_EXPORT"
 # Keeps every file small enough to be read back in one piece.
 _RECORDS_PER_FILE = 100_000
 # A title may hold a line break, so a record is recognised by its fields and not by its line end.
@@ -24,26 +28,32 @@ def csv_line() -> Column:
 class CsvExport:
     """UTF-8 files that, read in name order, give one header and then the records in order.
 
-    A new export takes the place of the earlier one only when it is complete.
+    The current export is always in ``folder``. A new one is written beside it and takes its place
+    when complete. The earlier ones are kept in ``<folder>.earlier``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._files = FolderTable(spark, path)
-
-    @property
-    def folder(self) -> str:
-        """Where the files of the current export are."""
-        return self._files.live_versions()[-1].path
+        self.folder = folder.rstrip("/")
 
     def write(self, results: DataFrame, order: Order = ("row_no",)) -> None:
-        """Export rows of genre, title, year and shown rating. No rows still give a header."""
+        """Export rows of genre, title, year and shown rating. No rows still give a header.
+
+        Raises:
+            FileExistsError: If the folder holds something other than an export.
+        """
+        if (names := child_names(self.spark, self.folder)) and _MARKER not in names:
+            raise FileExistsError(f"{self.folder} is neither empty nor an earlier export")
         header = self.spark.range(1, numPartitions=1).select(F.lit(HEADER).alias("line"))
         records = results.withColumns({"line": csv_line(), "is_record": F.lit(True)})
         lines = header.unionByName(records, allowMissingColumns=True)
         lines = lines.orderBy(F.asc_nulls_first("is_record"), *order).select("line")
-        writer = lines.write.format("text").option("maxRecordsPerFile", _RECORDS_PER_FILE)
-        self._files.replace_files(writer)
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = f"{self.folder}.draft-{version}"
+        lines.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(draft)
+        mark(self.spark, f"{draft}/{_MARKER}")
+        rename(self.spark, self.folder, f"{self.folder}.earlier/until-{version}")
+        rename(self.spark, draft, self.folder)
 
     def read(self) -> DataFrame:
         """The header and the records of the current export as (row_no, line)."""

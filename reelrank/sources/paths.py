@@ -1,4 +1,4 @@
-"""Looking at paths on whichever file system Spark would use for them: local, HDFS or a bucket."""
+"""Paths on whichever file system Spark would use for them: local, HDFS or a bucket."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -24,6 +24,29 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under the paths that match."""
+    file_system, location = _locate(spark, path)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(each.getPath()).getLength() for each in matches)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless the path is taken."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder, if it exists, a path that nothing else has."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if file_system.exists(location):
+        file_system.mkdirs(target.getParent())
+        if file_system.exists(target) or not file_system.rename(location, target):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -12,7 +12,7 @@ import functools
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -27,11 +27,12 @@ log = logging.getLogger(__name__)
 # What a write does to those before it: it replaces them, adds to them, or overrides some keys.
 _FULL = "full"
 _ADDED = "added"
-_CHANGED = "changed"
+CHANGED = "changed"
 
 _LABEL = "[A-Za-z0-9_.-]*"
 _FOLDER_NAME = re.compile(f"(?P<number>[0-9]+)-(?P<kind>[a-z]+)-[0-9a-f]+-(?P<label>{_LABEL})")
-_REMOVED = "_removed"
+REMOVED = "_removed"
+_SORTED_PAGE_ROWS = 500
 
 
 class Version(NamedTuple):
@@ -44,12 +45,20 @@ class Version(NamedTuple):
 
 
 class FolderTable:
-    """A table in a folder. Given a ``schema``, it reads as empty until it is first written."""
+    """A table in a folder. Given a ``schema``, it reads as empty until it is first written.
+
+    Attributes:
+        sorted_by: A column that orders each file, so that filters on it skip most of the file.
+        after_write: Called whenever a write has finished.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema) if schema else None
+        self._known_finished: set[Version] = set()
+        self.sorted_by: str | None = None
+        self.after_write: Callable[[], None] = lambda: None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
@@ -100,6 +109,7 @@ class FolderTable:
             live.append(version)
             if version.kind == _FULL:
                 break
+        self._known_finished = set(live[1:])
         return live[::-1]
 
     def _attempts(self) -> list[Version]:
@@ -111,24 +121,30 @@ class FolderTable:
         )
 
     def _is_finished(self, version: Version) -> bool:
-        return is_file(self.spark, f"{version.path}/_SUCCESS")
+        return version in self._known_finished or is_file(self.spark, f"{version.path}/_SUCCESS")
 
     def _writer(self, rows: DataFrame, *extra: Column) -> DataFrameWriter:
         """Write the table's columns, in its types, and ignore any others that ``rows`` have."""
         self._schema = self._schema or rows.schema
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        return rows.select(*columns, *extra).write.format("parquet")
+        rows = rows.select(*columns, *extra)
+        if not self.sorted_by:
+            return rows.write.format("parquet")
+        writer = rows.sortWithinPartitions(self.sorted_by).write.format("parquet")
+        return writer.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
 
     def _commit(self, writer: DataFrameWriter, kind: str, label: str) -> str:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
         if label and (earlier := self.versions(label)):
             log.info("skipping a write that has finished before: %s", earlier[0].path)
+            self.after_write()
             return earlier[0].path
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
         folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
         log.info("wrote %s", folder)
+        self.after_write()
         return folder
 
     def _scan(self, versions: Sequence[Version], schema: StructType | None) -> DataFrame:
@@ -162,37 +178,34 @@ class KeyedTable(FolderTable):
         self.key = list(key)
         self.max_versions = max_versions
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
+    def read(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``only``.
 
-        ``only`` holds some or all of the key columns.
+        ``only`` holds some or all of the key columns. ``where`` reaches the files of every write,
+        so once it holds for a row it must hold for those that replace or remove that row.
         """
         versions = self.live_versions()
         merging = _have_upserts(versions)
         rows = self._scan_by_write(versions) if merging else self._scan(versions, self._schema)
+        if where is not None:
+            rows = rows.where(where)
         if only is not None and versions:
             rows = rows.join(broadcast_if_small(only), only.columns, "left_semi")
         if merging:
             rows = self._current(rows, versions)
         return rows.select(*self._schema.names)
 
-    def read_by_write(self) -> DataFrame:
-        """The current rows with ``write_no``: which of the live writes, from 1, brought each."""
-        versions = self.live_versions()
-        rows = self._current(self._scan_by_write(versions), versions)
-        return rows.select(*self._schema.names, "write_no")
-
     def upsert(self, rows: DataFrame, label: str = "", removed: Column | bool = False) -> None:
         """Give every key in ``rows`` those rows in place of the ones it had.
 
         A row for which ``removed`` holds only names its key, so a key with no other row leaves.
         """
-        self._commit(self._writer(rows, F.lit(removed).alias(_REMOVED)), _CHANGED, label)
+        self._commit(self._writer(rows, F.lit(removed).alias(REMOVED)), CHANGED, label)
         if len(self.live_versions()) > self.max_versions:
             self.compact()
 
     def _scan_by_write(self, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType([*self._schema, StructField(_REMOVED, BooleanType())])
+        schema = StructType([*self._schema, StructField(REMOVED, BooleanType())])
         scans = [self._scan([version], schema) for version in versions] or [self._scan([], schema)]
         marked = [rows.withColumn("write_no", F.lit(no)) for no, rows in enumerate(scans, start=1)]
         return functools.reduce(DataFrame.union, marked)
@@ -200,13 +213,13 @@ class KeyedTable(FolderTable):
     def _current(self, rows: DataFrame, versions: Sequence[Version]) -> DataFrame:
         """Drop the rows that a later upsert overrides, and those that only name a key."""
         write_no = F.col("write_no")
-        upserts = [no for no, each in enumerate(versions[1:], start=2) if each.kind == _CHANGED]
+        upserts = [no for no, each in enumerate(versions[1:], start=2) if each.kind == CHANGED]
         if upserts:
             named = rows.where(write_no.isin(upserts))
             newest = named.groupBy(*self.key).agg(F.max(write_no).alias("_newest"))
             rows = rows.join(newest, self.key, "left").where(write_no >= F.zeroifnull("_newest"))
-        return rows.where(~F.col(_REMOVED).eqNullSafe(True))
+        return rows.where(~F.col(REMOVED).eqNullSafe(True))
 
 
 def _have_upserts(versions: Sequence[Version]) -> bool:
-    return any(version.kind == _CHANGED for version in versions)
+    return any(version.kind == CHANGED for version in versions)

@@ -14,18 +14,44 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.errors import RejectedRowsError
-from reelrank.sources.paths import qualified
+from reelrank.sources.paths import child_names, mark, qualified
+from reelrank.sources.routines import define_routines
 from reelrank.sources.schemas import SERVING, STAGED_MEANS, STAGED_MOVIES
+from reelrank.sources.sql_names import create_database, give_name
 from reelrank.sources.tables import FolderTable, KeyedTable
 from reelrank.workspace import measured, new_folder
 
 log = logging.getLogger(__name__)
 
 
+class StagingTable(KeyedTable):
+    """One row per movie, stored with the ``load_no`` that brought it: 1, unless it has another."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"{schema}, load_no INT", ["movie_id"])
+
+    def read(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        return super().read(only, where).drop("load_no")
+
+    def read_with_loads(self) -> DataFrame:
+        """The current rows with their ``load_no``."""
+        return super().read().fillna(1, ["load_no"])
+
+    def written_as(self, label: str) -> DataFrame:
+        return super().written_as(label).drop("load_no")
+
+    def compact(self) -> str:
+        return self.replace_files(self._writer(self.read_with_loads()))
+
+    def _writer(self, rows: DataFrame, *extra: Column) -> DataFrameWriter:
+        numbered = rows if "load_no" in rows.columns else rows.withColumn("load_no", F.lit(1))
+        return super()._writer(numbered, *extra)
+
+
 class Warehouse:
     """The tables under ``folder``, or under a new folder in the application's shared one.
 
@@ -39,9 +65,11 @@ class Warehouse:
         self.name = name or f"reelrank_{hashlib.sha256(self.folder.encode()).hexdigest()[:10]}"
         if not (self.name.isascii() and self.name.isidentifier()):
             raise ValueError(f"not a plain database name: {name!r}")
-        self.movies = self.keyed_table("staging/movies", STAGED_MOVIES, ["movie_id"])
-        self.means = self.keyed_table("staging/mean_ratings", STAGED_MEANS, ["movie_id"])
+        self.movies = StagingTable(spark, self.path("staging/movies"), STAGED_MOVIES)
+        self.means = StagingTable(spark, self.path("staging/mean_ratings"), STAGED_MEANS)
         self.catalog = self.keyed_table("serving/catalog", SERVING, ["movie_id"])
+        for table in (self.movies, self.means, self.catalog):
+            table.after_write = partial(self._refresh_names, table)
 
     def path(self, name: str) -> str:
         """The location of a table or folder of this warehouse."""
@@ -83,28 +111,31 @@ class Warehouse:
         return rejected
 
     def register(self) -> dict[str, str]:
-        """Let SQL users find the staging and serving tables, as they are now, in Spark's catalog.
+        """Let SQL users find the staging and serving tables, and search, in Spark's catalog.
 
-        The databases ``<name>_staging`` and ``<name>_serving`` are created if they are absent, and
-        their three external tables are recreated. The folders stay the truth, so a warehouse also
-        works without a metastore. Returns each table's full name under its short one.
+        The databases ``<name>_staging`` and ``<name>_serving`` are created if they are absent. They
+        get the three tables, which follow all later writes, and the second gets the routines
+        ``rated_films`` and ``all_genres``. The folders stay the truth, so a warehouse also works
+        without a metastore. Returns each table's full name under its short one.
         """
-        names = [self._register(table) for table in (self.movies, self.means, self.catalog)]
-        return {name.partition(".")[2]: name for name in names}
-
-    def _register(self, table: FolderTable) -> str:
-        layer, short_name = table.path.split("/")[-2:]
-        database, catalog = f"{self.name}_{layer}", self.spark.catalog
-        name = f"{database}.{short_name}"
-        location = _literal(self.path(layer))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; dropping it would delete its data")
-        columns, files = table.read().schema.toDDL(), _literal(table.compact())
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {files}")
-        return name
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        mark(self.spark, self.path(f"sql_names/{self.name}"))
+        for layer in ("staging", "serving"):
+            create_database(self.spark, f"{self.name}_{layer}", self.path(layer))
+        names = {}
+        for table in (self.movies, self.means, self.catalog):
+            name = _sql_name(self.name, table)
+            give_name(table, name)
+            names[name.partition(".")[2]] = name
+        define_routines(self.spark, names["catalog"], f"{self.name}_serving")
+        return names
+
+    def _refresh_names(self, table: KeyedTable) -> None:
+        """Bring up to date every name that this folder has been registered under."""
+        for prefix in child_names(self.spark, self.path("sql_names")):
+            if prefix.isidentifier() and self.spark.catalog.tableExists(_sql_name(prefix, table)):
+                give_name(table, _sql_name(prefix, table))
+
+
+def _sql_name(prefix: str, table: FolderTable) -> str:
+    layer, short_name = table.path.split("/")[-2:]
+    return f"{prefix}_{layer}.{short_name}"

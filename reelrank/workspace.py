@@ -4,7 +4,8 @@ import queue
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
@@ -67,3 +68,10 @@ def measured(
         return kept, Row(**reported.get(timeout=_OBSERVATION_WAIT_SECONDS))
     except queue.Empty:
         return kept, kept.agg(*named).first()
+
+
+def in_groups(rows: DataFrame, size: int) -> Iterator[list[Row]]:
+    """Rows that are to become constants of plans, at most ``size`` for one plan."""
+    fetched = rows.toLocalIterator()
+    while group := list(islice(fetched, size)):
+        yield group

@@ -3,11 +3,14 @@
 import contextlib
 import io
 import math
+from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.sources.inputs import SCHEMAS
 
@@ -52,6 +55,24 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the rows that Spark's tasks have ``read`` from storage and ``written`` in a block."""
+    context, counts = spark.sparkContext._jsc.sc(), Counter()
+    first = _stage_count(spark)
+    yield counts
+    last = _stage_count(spark)
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first + 1, last):
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        counts.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
+def _stage_count(spark: SparkSession) -> int:
+    """Stages are numbered as they come, so a job of one stage tells how many there have been."""
+    return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).split("[")[0] for field in table.schema}
 

@@ -70,3 +70,11 @@ def test_one_month_of_leaderboards_can_be_replaced_alone(spark, awkward_dir, out
     table = leaderboard_table(warehouse)
     table.upsert(boards.where(december & is_first))
     assert rows_of(table.read()) == rows_of(boards.where(~december | is_first))
+
+
+def test_load_numbers_survive_earlier_staging_and_compaction(spark, awkward_dir, out, warehouse):
+    stage_movies(spark, awkward_dir, out)
+    reload_movies_keep_existing(spark, awkward_dir, out)
+    warehouse.movies.compact()
+    reloaded = reload_movies_keep_existing(spark, awkward_dir, out)
+    assert_matches_sql(reloaded, awkward_dir, MOVIES_AFTER_RELOAD)

@@ -91,8 +91,10 @@ def test_warehouse_tables_are_found_by_name_and_by_folder(spark, tmp_path, rows)
     warehouse.means.insert_missing(rows((1, 5.0), (2, 2.0)), "movie_id")
     assert warehouse.register()["mean_ratings"] == name
     assert rows_of(spark.table(name)) == [(1, 1.0), (2, 2.0)]
-    warehouse.means.replace(rows((3, 3.0)))
-    warehouse.register()
+    elsewhere = Warehouse(spark, folder)
+    elsewhere.means.upsert(rows((1, None), (2, 4.0)), removed=F.col("rating").isNull())
+    assert rows_of(spark.table(name)) == [(2, 4.0)]
+    elsewhere.means.replace(rows((3, 3.0)))
     assert rows_of(spark.table(name)) == [(3, 3.0)]
     spark.sql(f"DROP TABLE {name}")
     assert rows_of(Warehouse(spark, folder).means.read()) == [(3, 3.0)]
