@@ -152,8 +152,8 @@ def top_n(
     """The first ``n`` rows of each group, or all if ``n`` is None, with their place from 1.
 
     For a small ``n`` Spark cuts every group to ``n`` rows in each map task, so the window sees few
-    rows and the place is an int. Beyond Spark's threshold for that cut, groups are numbered in
-    slices and the place is a bigint.
+    rows. Beyond Spark's threshold for that cut, groups are numbered in slices. The place is an int
+    if ``n`` fits one, and otherwise a bigint.
     """
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if n is not None and n <= threshold:
@@ -161,7 +161,10 @@ def top_n(
         placed = rows.withColumn(name, F.row_number().over(group))
     else:
         placed = numbered_within(rows, keys, order, name)
-    return placed if n is None else placed.where(F.col(name) <= n)
+    if n is None:
+        return placed
+    place = F.col(name)
+    return placed.where(place <= n).withColumn(name, place.cast("int" if n < 2**31 else "long"))
 
 
 def _in_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:

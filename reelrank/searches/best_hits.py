@@ -11,6 +11,7 @@ from reelrank.searches.matching import (
     is_invalid,
     pattern_matches,
     searchable_movies,
+    unfiltered,
     year_summaries,
 )
 from reelrank.sources.tables import FolderTable
@@ -47,7 +48,7 @@ class BestHitFinder:
         new, (n_new,) = measured(new, n_new=F.count("*"))
         if self._leaders.exists() and not n_new:
             return
-        in_every_genre = pattern_matches(self._movies, new.withColumn("genres", F.lit("")))
+        everywhere = pattern_matches(self._movies, unfiltered(new))
         best = F.min(F.struct(rank_key().alias("rank"), "movie_id", "title", "year", "rating"))
-        self._leaders.append(year_summaries(in_every_genre, best))
+        self._leaders.append(year_summaries(everywhere, best))
         self._patterns.append(new)

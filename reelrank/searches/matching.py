@@ -8,22 +8,22 @@ A *shelf* is the matches of one pattern in one genre. A *block* is one genre's p
 answer: the best rows of a shelf within a range of years.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import fold, genre_tokens, is_valid_pattern
 from reelrank.operators.ordered import top_n
 from reelrank.operators.skew import lookup_join
 from reelrank.session import shuffle_partitions
-from reelrank.workspace import checkpointed, measured, stored
+from reelrank.sources.tables import FolderTable
+from reelrank.workspace import in_groups, measured, new_folder, stored
 
 SHELF = ["pattern", "genre_key"]
 SHELF_YEAR = [*SHELF, "year"]
 BLOCK_FILTER = [*SHELF, "year_from", "year_to"]
 ARGUMENTS = ["pattern", "year_from", "year_to", "genres", "top_n"]
 
-# Up to this many patterns are written into the plan, where each is compiled once per task.
-MAX_INLINE_PATTERNS = 256
+PATTERNS_PER_SCAN = 256
 
 _REQUEST = ["pattern", "asked_for"]
 # What a search without a genre list asks for. As the separator of lists, it is no genre's key.
@@ -49,6 +49,12 @@ def normalized(searches: DataFrame) -> DataFrame:
     )
 
 
+def unfiltered(patterns: DataFrame) -> DataFrame:
+    """Searches that ask for each ``pattern`` in all years and genres."""
+    everything = {"year_from": _FIRST_YEAR, "year_to": _LAST_YEAR, "genres": ""}
+    return patterns.withColumns({name: F.lit(value) for name, value in everything.items()})
+
+
 def is_invalid() -> Column:
     """Whether a normalized search has a pattern that does not compile."""
     return F.col("pattern").isNull()
@@ -64,28 +70,48 @@ def searchable_movies(catalog: DataFrame) -> DataFrame:
 
 
 def pattern_matches(
-    movies: DataFrame, searches: DataFrame, max_inline: int = MAX_INLINE_PATTERNS
+    movies: DataFrame, searches: DataFrame, per_scan: int = PATTERNS_PER_SCAN
 ) -> DataFrame:
     """The rows of searchable ``movies``, once for each ``pattern`` of the searches they match.
 
-    Patterns recur, so there are usually few and one scan tests them all. If there are many, each is
-    instead joined to the genres that its searches ask for.
+    Patterns are constants of the plan, ``per_scan`` to each scan of the movies, so a task compiles
+    each once. A title is tested once per pattern, and only if its year and genres are among those
+    that the pattern's searches ask for. Rows that none of them asks for may be left out.
     """
-    valid = searches.where(~is_invalid())
-    distinct = valid.select("pattern").distinct()
-    patterns = sorted(row.pattern for row in distinct.take(max_inline + 1))
-    if len(patterns) <= max_inline:
-        tests = [F.when(F.col("title").rlike(pattern), pattern) for pattern in patterns]
-        outcomes = movies.withColumn("outcomes", F.array(*tests).cast("array<string>"))
-        matched = outcomes.withColumn("pattern", F.explode(F.array_compact("outcomes")))
-        return matched.select("*", F.inline("entries")).drop("outcomes", "entries")
-
-    asked = checkpointed(_list_entries(valid).select(*_REQUEST).distinct())
-    everywhere = asked.where(F.col("asked_for") == _EVERY_GENRE)
-    needed = everywhere.union(asked.join(everywhere, "pattern", "left_anti"))
-    rows = _as_asked_for(stored(movies).select("*", F.inline("entries")).drop("entries"))
-    tested = lookup_join(rows, needed, ["asked_for"]).drop("asked_for")
-    return tested.where(F.rlike("title", "pattern"))
+    asked = _list_entries(searches.where(~is_invalid()))
+    wanted = F.when(F.col("asked_for") == _EVERY_GENRE, -1).otherwise(_bit(F.col("asked_for")))
+    scopes = asked.groupBy("pattern").agg(F.min("year_from"), F.max("year_to"), F.bit_or(wanted))
+    groups = in_groups(scopes, per_scan)
+    first, earlier = next(groups, []), None
+    for group in groups:
+        # Writing each further scan's matches keeps the plan small, however many patterns there are.
+        if earlier is None:
+            spark = movies.sparkSession
+            movies, earlier = stored(movies), FolderTable(spark, new_folder(spark, "matches"))
+        earlier.append(_matches(movies, group))
+    return _matches(movies, first).union(earlier.read()) if earlier else _matches(movies, first)
+
+
+def _matches(movies: DataFrame, scopes: list[Row]) -> DataFrame:
+    test = """if(year BETWEEN {1} AND {2} AND genre_bits & {3}L <> 0 AND title RLIKE {0},
+                 named_struct('pattern', {0}, 'wanted', {3}L), NULL)"""
+    tests = [
+        F.expr(test.format(f"string(X'{pattern.encode().hex()}')", *scope))
+        for pattern, *scope in scopes
+    ]
+    keys = F.col("entries.genre_key")
+    bits = F.aggregate(keys, F.expr("0L"), lambda so_far, key: so_far.bitwiseOR(_bit(key)))
+    outcomes = F.array(*tests).cast("array<struct<pattern: string, wanted: long>>")
+    tested = movies.withColumn("genre_bits", bits).withColumn("outcomes", outcomes)
+    matched = tested.select(*movies.columns, F.inline(F.array_compact("outcomes")))
+    rows = matched.select("*", F.inline("entries"))
+    is_wanted = _bit(F.col("genre_key")).bitwiseAND(F.col("wanted")) != 0
+    return rows.where(is_wanted).drop("entries", "wanted")
+
+
+def _bit(genre_key: Column) -> Column:
+    """One of 64 bits, so that a set of genres of any size can be told in a fixed one."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(genre_key).bitwiseAND(63))
 
 
 def match_order() -> list[Column | str]:

@@ -8,17 +8,18 @@ from hypothesis import strategies as st
 from reelrank.errors import InvalidPatternError
 from reelrank.inspection.searching import genre_leaders
 from reelrank.plans.catalog import build_catalog, catalog_movies, read_catalog, read_catalog_movies
-from reelrank.plans.routines import register_routines
+from reelrank.plans.routines import register_routines, sql_search_after_rebuild
 from reelrank.plans.search import Search, leading_rows, matching_rows, search, search_hits
 from reelrank.searches.answers import answers
 from reelrank.searches.matching import (
-    MAX_INLINE_PATTERNS,
+    PATTERNS_PER_SCAN,
     normalized,
     pattern_matches,
     searchable_movies,
 )
 from reelrank.sources.export import CsvExport
 from reelrank.sources.inputs import SCHEMAS
+from reelrank.sources.warehouse import Warehouse
 from tests.comparing import plan_of, rows_of
 from tests.samples import at, write_tables
 
@@ -101,11 +102,11 @@ def test_hits_and_their_order(catalog, query, movie_ids):
     assert [hit.movie_id for hit in search_hits(catalog, query).collect()] == movie_ids
 
 
-@pytest.mark.parametrize("max_inline", [MAX_INLINE_PATTERNS, 1])
-def test_a_table_of_searches_gets_the_hits_of_each_search_alone(spark, catalog, max_inline):
+@pytest.mark.parametrize("per_scan", [PATTERNS_PER_SCAN, 1])
+def test_a_table_of_searches_gets_the_hits_of_each_search_alone(spark, catalog, per_scan):
     rows = [(number, *astuple(query)) for number, (query, _) in enumerate(SEARCHES)]
     searches = normalized(spark.createDataFrame(rows, SCHEMAS["saved_searches"]))
-    answered = answers(searches, pattern_matches(searchable_movies(catalog), searches, max_inline))
+    answered = answers(searches, pattern_matches(searchable_movies(catalog), searches, per_scan))
     assert rows_of(answered, "search_id", "row_no", "movie_id") == [
         (number, row_no, movie_id)
         for number, (_, movie_ids) in enumerate(SEARCHES)
@@ -146,6 +147,14 @@ def test_export_files_in_name_order_are_the_ranking(spark, catalog, out):
     assert exported_text(export) == FULL_RANKING
     export.write(search(catalog, Search(n=0)))
     assert exported_text(export) == "genre,title,year,rating\n"
+    assert export.folder == out and len(list(Path(out).rglob("part-*"))) == 1
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, catalog, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        CsvExport(spark, str(tmp_path)).write(search(catalog))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 @pytest.mark.parametrize(
@@ -185,3 +194,33 @@ def test_top_n_is_cut_before_the_shuffle_and_reads_two_columns_of_the_votes(spar
     assert "row_number(), 3, Partial" in plan
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
     assert "Python" not in plan and "SinglePartition" not in plan
+
+
+def test_a_thousand_patterns_are_tested_without_a_join(spark):
+    catalog = spark.range(1200).selectExpr(
+        "id AS movie_id",
+        "concat('{It\\'s} ', id) AS title",
+        "smallint(1990 + id % 2) AS year",
+        "float(3) AS rating",
+        "inline(array(('War' AS genre, 'WAR' AS genre_key), ('Art' AS genre, 'ART' AS genre_key)))",
+    )
+    rows = [(n, None, rf"\{{It's}} {n}$", 1991, None, "war") for n in range(1000)]
+    searches = normalized(spark.createDataFrame(rows, SCHEMAS["saved_searches"]))
+    matches = pattern_matches(searchable_movies(catalog), searches)
+    expected = [(n, rows[n][2], "WAR") for n in range(1, 1000, 2)]
+    assert rows_of(matches, "movie_id", "pattern", "genre_key") == expected
+    assert "Join" not in plan_of(matches)
+
+
+def test_stored_routines_answer_from_their_own_warehouse_as_it_is_now(spark, small_dir, warehouse):
+    def genres():
+        client = spark.newSession()
+        client.sql(f"USE {warehouse.name}_serving")
+        return {row.genre_key for row in client.sql("SELECT * FROM all_genres()").collect()}
+
+    sql_search_after_rebuild(spark, small_dir, warehouse.folder)
+    before = genres()
+    Warehouse(spark).register()
+    added = [(-1, "A", 2000, "New", "NEW", 5.0)]
+    warehouse.catalog.upsert(spark.createDataFrame(added, warehouse.catalog.read().schema))
+    assert "DRAMA" in before and genres() == before | {"NEW"}
