@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Iterator, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
@@ -30,10 +31,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with _logging_to(options.log_file) if options.log_file else contextlib.nullcontext():
             options.command(spark or build_session(), options)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, OSError, Py4JJavaError, ValueError) as error:
         if options.verbose:
             raise
-        print(f"reelrank: {error}", file=sys.stderr)
+        reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+        print(f"reelrank: {reason}", file=sys.stderr)
         return 1
     return 0
 

@@ -4,7 +4,7 @@ import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.cli.options import (
     NewParser,
@@ -16,7 +16,7 @@ from reelrank.cli.options import (
 from reelrank.plans.catalog import write_serving
 from reelrank.plans.loading import load_movies, load_ratings
 from reelrank.plans.rebuild import ResumableRebuild, search_warehouse
-from reelrank.plans.relational import load_staging, publish_catalog
+from reelrank.plans.relational import load_staging, publish_catalog, search_database
 from reelrank.sources.archives import MEMBER_FOLDER, read_zip_files
 from reelrank.sources.export import HEADER, CsvExport, csv_line
 from reelrank.sources.streams import stream_lines
@@ -29,21 +29,20 @@ def search(spark: SparkSession, options: Namespace) -> None:
     archives = read_zip_files(spark, options.rebuild_from) if options.rebuild_from else None
     warehouse = _warehouse(spark, options)
     result = search_warehouse(warehouse, search_from(options), archives, options.member_folder)
-    if options.output:
-        export = CsvExport(spark, options.output)
-        export.write(result)
-        print(export.folder)
-        return
-    print(HEADER)
-    for (line,) in result.select(csv_line()).toLocalIterator():
-        print(line)
+    _put_out(result, options.output)
+
+
+def ask(spark: SparkSession, options: Namespace) -> None:
+    """Like search, but in a database that the catalog was published to. It is only read."""
+    _put_out(search_database(database_from(spark, options), search_from(options)), options.output)
 
 
 def rebuild(spark: SparkSession, options: Namespace) -> None:
     """Replace the staging and serving tables with what CSV files hold."""
     run_id = options.run_id or uuid.uuid4().hex[:8]
     print(f"run id: {run_id}", flush=True)
-    ResumableRebuild(_warehouse(spark, options), run_id).run(options.movies, options.ratings)
+    job = ResumableRebuild(_warehouse(spark, options), run_id, options.multi_line)
+    job.run(options.movies, options.ratings)
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
@@ -52,9 +51,9 @@ def load(spark: SparkSession, options: Namespace) -> None:
         raise ValueError("give --movies, --ratings or both")
     warehouse = _warehouse(spark, options)
     if options.movies:
-        load_movies(warehouse, options.movies, options.strict)
+        load_movies(warehouse, options.movies, options.strict, options.multi_line)
     if options.ratings:
-        load_ratings(warehouse, options.ratings, options.strict)
+        load_ratings(warehouse, options.ratings, options.strict, options.multi_line)
 
 
 def build(spark: SparkSession, options: Namespace) -> None:
@@ -111,6 +110,12 @@ def add_warehouse_commands(new_parser: NewParser) -> None:
     add_database_options(parser, required=True)
     parser.add_argument("--staging", action="store_true", help="also load the staging tables")
 
+    parser = new_parser(ask.__name__, help=ask.__doc__, description=ask.__doc__)
+    parser.set_defaults(command=ask)
+    add_database_options(parser, required=True)
+    add_search_options(parser)
+    parser.add_argument("--output", metavar="FOLDER", help="write CSV files instead of printing")
+
     parser = add(watch)
     parser.add_argument("--ratings", required=True, metavar="FOLDER", help="where files arrive")
     parser.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
@@ -119,6 +124,17 @@ def add_warehouse_commands(new_parser: NewParser) -> None:
 def _add_file_options(parser: ArgumentParser, required: bool) -> None:
     parser.add_argument("--movies", required=required, metavar="PATH", help="CSV file or folder")
     parser.add_argument("--ratings", required=required, metavar="PATH", help="CSV file or folder")
+    parser.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
+
+
+def _put_out(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        CsvExport(result.sparkSession, folder).write(result)
+        print(folder)
+        return
+    print(HEADER)
+    for (line,) in result.select(csv_line()).toLocalIterator():
+        print(line)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:

@@ -13,7 +13,7 @@ from reelrank.workspace import checkpointed
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
-_EVENTS = (
+EVENTS = (
     "movie_id BIGINT, changed_at TIMESTAMP, change_id BIGINT, deleted BOOLEAN, "
     "title STRING, genres STRING"
 )
@@ -52,7 +52,7 @@ def edited_movies(movies: DataFrame, changes: DataFrame) -> DataFrame:
 
 def last_changes(warehouse: Warehouse) -> KeyedTable:
     """The event that decided each edited movie of a warehouse, deletes included."""
-    return warehouse.keyed_table("staging/last_changes", _EVENTS, ["movie_id"])
+    return warehouse.keyed_table("staging/last_changes", EVENTS, ["movie_id"])
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:

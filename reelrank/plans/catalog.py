@@ -8,6 +8,8 @@ Searches read those *catalog rows*. Jobs that count a movie once per genre read
 *catalog movies*: one row per movie, with its distinct ``genre_keys`` in an array.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,15 +82,16 @@ def genre_rows(movies: DataFrame) -> DataFrame:
     return rows.withColumn("genre_key", fold("genre")).drop("genres")
 
 
-def catalog_rows(movies: DataFrame, scores: DataFrame) -> DataFrame:
+def catalog_rows(movies: DataFrame, scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The catalog of the staged ``movies`` that have a row in ``scores``.
 
     ``scores`` is usually the staged means, but all its columns are carried along, so a catalog can
-    be built around any measure of a movie. Genres are expanded last, after the join.
+    be built around any measure of a movie. So are the columns of the movies that are named in
+    ``keep``. Genres are expanded last, after the join.
     """
     rows = genre_rows(movies.join(scores, "movie_id")).where(fits_serving())
     measures = scores.drop("movie_id").columns
-    return rows.select("movie_id", "title", "year", "genre", "genre_key", *measures)
+    return rows.select("movie_id", "title", "year", "genre", "genre_key", *measures, *keep)
 
 
 def too_wide_rows(movies: DataFrame, means: DataFrame) -> DataFrame:

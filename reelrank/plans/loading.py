@@ -5,56 +5,80 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.keyed import first_per_key
 from reelrank.operators.skew import lookup_join
-from reelrank.plans.staging import staged_means, staged_movies
+from reelrank.plans.staging import staged_movies
+from reelrank.plans.votes import add_totals, movie_scores
 from reelrank.sources.csv_files import (
     MOVIE_FILES,
     RATING_FILES,
     Layout,
-    file_writer,
-    locate_records,
+    movie_records,
+    rating_totals,
     scan_lines,
 )
 from reelrank.sources.inputs import read_input
+from reelrank.sources.records import listed_files, multi_line_records
 from reelrank.sources.warehouse import Warehouse
-from reelrank.workspace import checkpointed, new_folder
+from reelrank.workspace import checkpointed
 
-FILE_ORDER = ("file_name", "line_no")
+# CSV files: the path of a file or folder, a table of their lines (see ``csv_files``), or a table
+# of their paths as ``file_name``, with a ``file_no`` that orders them.
+Files = str | DataFrame
 
 
-def accepted_records(
-    warehouse: Warehouse, path: str, layout: Layout, strict: bool = False
+def movies_from_files(
+    warehouse: Warehouse, files: Files, strict: bool = False, multi_line: bool = False
 ) -> DataFrame:
-    """The records of those files under ``path`` that have no bad line.
+    """The staged movies of the accepted files: each id's first record by file and line."""
+    records = movie_records(_lines(warehouse.spark, files, multi_line))
+    order = ["file_no" if "file_no" in records.columns else "file_name", "line_no"]
+    return staged_movies(_accepted(warehouse, records, MOVIE_FILES, strict), order)
 
-    Every other file is reported with its first bad line, in ``quarantine/movies_files`` or
-    ``quarantine/ratings_files``. If ``strict``, such a file fails the load instead.
-    """
-    records = locate_records(scan_lines(warehouse.spark.read, path), layout)
-    bad = records.where(F.col("reason").isNotNull()).select(*FILE_ORDER, "line_text", "reason")
-    first_bad = first_per_key(bad, ["file_name"], ["line_no"])
-    rejected = warehouse.set_aside(f"{layout.source}_files", first_bad, strict)
-    accepted = lookup_join(records, rejected.select("file_name"), ["file_name"], "left_anti")
-    return accepted.select(*FILE_ORDER, *layout.loaded)
 
+def totals_from_files(
+    warehouse: Warehouse, files: Files, strict: bool = False, multi_line: bool = False
+) -> DataFrame:
+    """The (movie_id, n_votes, rating_sum) of the votes in all accepted files together."""
+    totals = rating_totals(_lines(warehouse.spark, files, multi_line))
+    return add_totals(_accepted(warehouse, totals, RATING_FILES, strict), "movie_id")
 
-def movies_from_files(warehouse: Warehouse, path: str, strict: bool = False) -> DataFrame:
-    """The staged movies of the accepted files: each id's first record by file name and line."""
-    return staged_movies(accepted_records(warehouse, path, MOVIE_FILES, strict), FILE_ORDER)
 
+def load_movies(
+    warehouse: Warehouse, files: Files, strict: bool = False, multi_line: bool = False
+) -> None:
+    """Add the movies of CSV files to staging, skipping ids already there.
 
-def means_from_files(warehouse: Warehouse, path: str, strict: bool = False) -> DataFrame:
-    """The staged means of the votes in all accepted files together."""
-    return staged_means(accepted_records(warehouse, path, RATING_FILES, strict))
+    A file with a bad line is left out and reported in ``quarantine/movies_files`` or, if
+    ``strict``, fails the load. With ``multi_line`` a quoted field may hold line breaks; each file
+    is then read by one task.
+    """
+    movies = movies_from_files(warehouse, files, strict, multi_line)
+    warehouse.movies.insert_missing(movies, "movie_id")
 
 
-def load_movies(warehouse: Warehouse, path: str, strict: bool = False) -> None:
-    """Add the movies of the CSV files under ``path`` to staging, skipping ids already there."""
-    warehouse.movies.insert_missing(movies_from_files(warehouse, path, strict), "movie_id")
+def load_ratings(
+    warehouse: Warehouse, files: Files, strict: bool = False, multi_line: bool = False
+) -> None:
+    """Add the means of CSV files to staging, as ``load_movies`` does. The files are read once."""
+    totals = totals_from_files(warehouse, files, strict, multi_line)
+    warehouse.means.insert_missing(movie_scores(totals), "movie_id")
 
 
-def load_ratings(warehouse: Warehouse, path: str, strict: bool = False) -> None:
-    """Add the means of the CSV files under ``path`` to staging, skipping ids already there."""
-    warehouse.means.insert_missing(means_from_files(warehouse, path, strict), "movie_id")
+def _lines(spark: SparkSession, files: Files, multi_line: bool) -> DataFrame:
+    if isinstance(files, str):
+        files = listed_files(spark, files) if multi_line else scan_lines(spark.read, files)
+    if "line_text" in files.columns:
+        return files
+    records = multi_line_records(files)
+    broken_off = F.when(F.col("line_text").contains("\n") & F.lit(not multi_line), "quote")
+    return records.withColumn("problem", F.coalesce("problem", broken_off))
+
+
+def _accepted(warehouse: Warehouse, rows: DataFrame, layout: Layout, strict: bool) -> DataFrame:
+    """The rows of the files without a bad line. The others are reported with their first."""
+    bad = rows.dropna(subset="reason").select("file_name", "line_no", "line_text", "reason")
+    first_bad = first_per_key(bad, ["file_name"], ["line_no"])
+    rejected = warehouse.set_aside(f"{layout.source}_files", first_bad, strict)
+    return lookup_join(rows, rejected.select("file_name"), ["file_name"], "left_anti")
 
 
 def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -68,13 +92,6 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return findings.agg(F.count_if(is_record & ~is_bad).alias("n_good"))
 
 
-def land_files(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Restore the files that a lines table holds into a new landing folder, and return its path."""
-    folder = new_folder(spark, table)
-    file_writer(read_input(spark, data_dir, table)).save(folder)
-    return folder
-
-
 def validate_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -111,7 +128,7 @@ def load_movies_csv(
     Returns (movie_id, title, genres).
     """
     warehouse = Warehouse(spark, output_dir)
-    load_movies(warehouse, land_files(spark, data_dir, "movie_lines"), strict)
+    load_movies(warehouse, read_input(spark, data_dir, "movie_lines"), strict)
     return warehouse.movies.read()
 
 
@@ -127,5 +144,5 @@ def load_ratings_csv(
     Returns (movie_id, rating).
     """
     warehouse = Warehouse(spark, output_dir)
-    load_ratings(warehouse, land_files(spark, data_dir, "rating_lines"), strict)
+    load_ratings(warehouse, read_input(spark, data_dir, "rating_lines"), strict)
     return warehouse.means.read()

@@ -3,13 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.ratings import is_finite
 from reelrank.operators.keyed import first_per_key
 from reelrank.operators.skew import lookup_join
 from reelrank.plans.catalog import catalog_rows, clustered, fill_warehouse, too_wide_rows
-from reelrank.plans.loading import land_files, means_from_files, movies_from_files
+from reelrank.plans.loading import (
+    Files,
+    load_movies,
+    load_ratings,
+    movies_from_files,
+    totals_from_files,
+)
 from reelrank.plans.search import Search, check_pattern, search
-from reelrank.plans.staging import staged_means, staged_movies
-from reelrank.sources.archives import MEMBER_FOLDER, MOVIES_MEMBER, extract_members, member_records
+from reelrank.plans.staging import staged_movies
+from reelrank.plans.votes import add_totals, movie_scores
+from reelrank.sources.archives import (
+    MEMBER_FOLDER,
+    MOVIES_MEMBER,
+    RATINGS_MEMBER,
+    extract_members,
+    member_records,
+)
 from reelrank.sources.csv_files import MOVIE_FILES, RATING_FILES
 from reelrank.sources.export import CsvExport
 from reelrank.sources.inputs import read_input
@@ -45,24 +59,38 @@ def archive_records(archives: DataFrame, member_folder: str = MEMBER_FOLDER) ->
     )
 
 
-def rebuild_warehouse(
+def archive_contents(
     warehouse: Warehouse, archives: DataFrame, member_folder: str = MEMBER_FOLDER
-) -> None:
-    """Recreate the staging and serving tables from (archive_id, zip_bytes) rows.
+) -> tuple[DataFrame, DataFrame]:
+    """The staged movies of (archive_id, zip_bytes) rows, and the totals of their votes per movie.
 
     An archive that is damaged, lacks a member or holds a bad record is left out whole, and is
-    reported in ``quarantine/skipped_archives`` with the first thing found wrong.
+    reported in ``quarantine/skipped_archives`` with the first thing found wrong. Archives are
+    unpacked once, and their votes are summed before anything is stored.
     """
-    records = stored(archive_records(archives, member_folder))
-    faults = records.where(F.col("reason").isNotNull()).drop("movie", "vote")
+    is_movie, is_bad = F.col("member") == MOVIES_MEMBER, F.col("reason").isNotNull()
+    record_no = F.when(is_movie | is_bad, F.col("record_no")).alias("record_no")
+    rating = F.when(is_finite("vote.rating"), F.col("vote.rating"))
+    summed = stored(
+        archive_records(archives, member_folder)
+        .groupBy("archive_id", record_no, "member", "reason", "movie", "vote.movie_id")
+        .agg(F.count(rating).alias("n_votes"), F.sum(rating).alias("rating_sum"))
+    )
+    faults = summed.where(is_bad).select(*ARCHIVE_ORDER, "member", "reason")
     first_faults = first_per_key(faults, ["archive_id"], ["member", "record_no"])
     skipped = warehouse.set_aside("skipped_archives", first_faults)
 
-    sound = lookup_join(records, skipped.select("archive_id"), ["archive_id"], "left_anti")
-    is_movie = F.col("member") == MOVIES_MEMBER
+    sound = lookup_join(summed, skipped.select("archive_id"), ["archive_id"], "left_anti")
     movies = staged_movies(sound.where(is_movie).select(*ARCHIVE_ORDER, "movie.*"), ARCHIVE_ORDER)
-    means = staged_means(sound.where(~is_movie).select("vote.*"))
-    fill_warehouse(warehouse, movies, means)
+    return movies, add_totals(sound.where(F.col("n_votes") > 0), "movie_id")
+
+
+def rebuild_warehouse(
+    warehouse: Warehouse, archives: DataFrame, member_folder: str = MEMBER_FOLDER
+) -> None:
+    """Recreate the staging and serving tables from ``archive_contents``, and register them."""
+    movies, totals = archive_contents(warehouse, archives, member_folder)
+    fill_warehouse(warehouse, movies, movie_scores(totals))
     warehouse.register()
 
 
@@ -87,11 +115,12 @@ class ResumableRebuild:
     Readers see the earlier catalog until the last stage is done.
     """
 
-    def __init__(self, warehouse: Warehouse, run_id: str):
+    def __init__(self, warehouse: Warehouse, run_id: str, multi_line: bool = False):
         if not run_id:
             raise ValueError("a run needs an id")
         self.warehouse = warehouse
         self.run_id = run_id
+        self.multi_line = multi_line
         self._targets = {
             "movies": warehouse.movies,
             "means": warehouse.means,
@@ -102,13 +131,14 @@ class ResumableRebuild:
         """Those of ``movies``, ``means`` and ``catalog`` that this run has completed."""
         return [stage for stage, table in self._targets.items() if table.versions(self.run_id)]
 
-    def run(self, movies_path: str, ratings_path: str, stop_after: str | None = None) -> None:
+    def run(self, movies: Files, ratings: Files, stop_after: str | None = None) -> None:
         """Do the stages that are left, or those up to and including ``stop_after``."""
         if stop_after not in (None, *self._targets):
             raise ValueError(f"no such stage: {stop_after!r}")
+        dialect = {"multi_line": self.multi_line}
         contents = {
-            "movies": lambda: movies_from_files(self.warehouse, movies_path),
-            "means": lambda: means_from_files(self.warehouse, ratings_path),
+            "movies": lambda: movies_from_files(self.warehouse, movies, **dialect),
+            "means": lambda: movie_scores(totals_from_files(self.warehouse, ratings, **dialect)),
             "catalog": self._catalog,
         }
         finished = self.finished_stages()
@@ -140,7 +170,7 @@ def rebuild_and_search(
     archive is skipped whole. Without ``rebuild``, the catalog in ``output_dir`` is searched.
 
     Writes both staging tables, ``serving/catalog``, ``quarantine/skipped_archives`` and the result
-    as CSV in ``exports/search_result``. The three tables are also registered in Spark's catalog.
+    as CSV in ``exports/search_result``. Spark's catalog gets the tables and the routines.
     Returns (row_no, genre, title, year, rating).
     """
     warehouse = Warehouse(spark, output_dir)
@@ -165,6 +195,27 @@ def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warehouse.publish("reports/archive_manifest", manifest)
 
 
+def load_unpacked_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Unpack the archives and load the plain files, in which a quoted title may span lines.
+
+    Each file loads whole or not at all, whatever becomes of its archive's other file. The first
+    record of an id, by archive id and then position, wins. Ids that are already staged are
+    skipped, so loading again changes nothing.
+
+    Writes what ``unpack_archives`` does, both staging tables and the reports of rejected files.
+    Returns (movie_id, title, genres, rating) for every id in either table.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    landed = unpack_archives(spark, data_dir, warehouse.folder).where(F.col("status") == "ok")
+    path = F.concat_ws("/", F.lit(warehouse.path("landing")), "archive_id", "member")
+    for member, load in ((MOVIES_MEMBER, load_movies), (RATINGS_MEMBER, load_ratings)):
+        files = landed.where(F.col("member") == member).select("archive_id", path)
+        load(warehouse, files.toDF("file_no", "file_name"), multi_line=multi_line)
+    return warehouse.movies.read().join(warehouse.means.read(), "movie_id", "full")
+
+
 def resume_stopped_rebuild(
     spark: SparkSession,
     data_dir: str,
@@ -181,7 +232,7 @@ def resume_stopped_rebuild(
     Returns (movie_id, title, year, genre, genre_key, rating), as a run without a stop would.
     """
     warehouse = Warehouse(spark, output_dir)
-    paths = [land_files(spark, data_dir, table) for table in ("movie_lines", "rating_lines")]
-    ResumableRebuild(warehouse, run_id).run(*paths, stop_after=pause_after)
-    ResumableRebuild(warehouse, run_id).run(*paths)
+    files = [read_input(spark, data_dir, table) for table in ("movie_lines", "rating_lines")]
+    ResumableRebuild(warehouse, run_id).run(*files, stop_after=pause_after)
+    ResumableRebuild(warehouse, run_id).run(*files)
     return warehouse.catalog.read()

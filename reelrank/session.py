@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.reelrank.broadcastBytes"
 ROWS_PER_TASK = "spark.reelrank.rowsPerTask"
 BACKLOG_BATCHES = "spark.reelrank.backlogBatches"
+BATCH_BYTES = "spark.reelrank.batchBytes"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -75,10 +76,15 @@ def task_share(spark: SparkSession, n_rows: float) -> int:
 
 
 def backlog_batches(spark: SparkSession) -> int:
-    """Into how many batches a stream cuts a whole table, so that a failure repeats only one."""
+    """The fewest batches that a stream cuts a whole table into, so a failure repeats only one."""
     return int(spark.conf.get(BACKLOG_BATCHES, "3"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that a stream takes into one batch: by default, one file split per core."""
+    return int(spark.conf.get(BATCH_BYTES, str(spark.sparkContext.defaultParallelism << 27)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width if it sets one, else one partition per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -7,7 +7,6 @@ are inflated as streams, so a task holds one batch of archives but never a whole
 import contextlib
 import hashlib
 import io
-import itertools
 import lzma
 import posixpath
 import re
@@ -19,16 +18,25 @@ from collections.abc import Iterable, Iterator
 from typing import IO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.operators.ordered import numbered
 from reelrank.operators.skew import broadcast_if_small
-from reelrank.session import shuffle_partitions
-from reelrank.sources.csv_files import QUOTED_TEXT
+from reelrank.session import is_local, shuffle_partitions
 from reelrank.sources.paths import qualified
+from reelrank.sources.records import (
+    CHUNK_BYTES,
+    UnusableFileError,
+    file_system,
+    in_large_batches,
+    numbered_records,
+    split_records,
+)
+from reelrank.workspace import shared_folder
 
 MOVIES_MEMBER = "movies.csv"
 RATINGS_MEMBER = "ratings.csv"
@@ -45,18 +53,23 @@ _ZIP_ERRORS = (
     RuntimeError,
     ValueError,
 )
-_ENDS_IN_OPEN_QUOTE = re.compile(rf'(?:(?:"{QUOTED_TEXT}"|[^",][^,]*+|),)*+"{QUOTED_TEXT}')
-_CHUNK_BYTES = 1 << 20
-_BATCH_ROWS = 20_000
+# An entry's header in the central directory, around the byte that says that its name is UTF-8.
+_DIRECTORY_ENTRY = rb"(?s)(?<=PK\x01\x02.{5}).(?=.{36}%b)"
+_NAME_IS_UTF8 = 0x08
+_MANIFEST = pa.schema(
+    {
+        "archive_id": pa.int64(),
+        "member": pa.string(),
+        "status": pa.string(),
+        "n_bytes": pa.int64(),
+        "sha256": pa.string(),
+    }
+)
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class _MemberError(Exception):
-    """A member cannot be had. The message is ``missing``, ``unreadable`` or ``undecodable``."""
-
-
 def read_zip_files(spark: SparkSession, path: str) -> DataFrame:
     """The zip files under ``path`` as (path, zip_bytes, archive_id), numbered in path order."""
     reader = spark.read.format("binaryFile")
@@ -72,18 +85,17 @@ def member_records(archives: DataFrame, member_folder: str = MEMBER_FOLDER) -> D
     A member that cannot be read to its end adds a row that names the ``problem``.
     """
     schema = "archive_id BIGINT, member STRING, record_no BIGINT, line_text STRING, problem STRING"
-    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string()]
 
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def chunks(content: bytes, member: str) -> Iterator[pa.Array]:
+        with _open_member(content, posixpath.join(member_folder, member)) as stream:
+            yield from split_records(stream)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive_id, member, content in _wanted_members(batches):
-            try:
-                with _open_member(content, posixpath.join(member_folder, member)) as stream:
-                    for record_no, record in enumerate(_records(stream), start=1):
-                        yield archive_id, member, record_no, record, None
-            except _MemberError as problem:
-                yield archive_id, member, 0, None, str(problem)
+            origin = {"archive_id": archive_id, "member": member}
+            yield from numbered_records(chunks(content, member), origin, first_no=1)
 
-    return _spread(archives).mapInArrow(lambda batches: _batched(rows(batches), types), schema)
+    return _spread(archives).mapInArrow(lambda batches: in_large_batches(read(batches)), schema)
 
 
 def extract_members(
@@ -93,26 +105,35 @@ def extract_members(
 
     A member is checked before anything is written, and takes its final name only when complete.
     A retried task or a second run therefore replaces a file with an equally whole one.
-    """
-    schema = "archive_id BIGINT, member STRING, status STRING, n_bytes BIGINT, sha256 STRING"
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
-    location = qualified(archives.sparkSession, landing)
-
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        file_system, root = _file_system(location)
-        for archive_id, member, content in _wanted_members(batches):
-            entry = posixpath.join(member_folder, member)
-            try:
-                with _open_member(content, entry) as stream:
-                    digest = hashlib.file_digest(stream, "sha256").hexdigest()
-                    size = stream.tell()
-            except _MemberError as problem:
-                yield archive_id, member, str(problem), None, None
-                continue
-            _copy_out(content, entry, file_system, f"{root}/{archive_id}", member)
-            yield archive_id, member, "ok", size, digest
 
-    return _spread(archives).mapInArrow(lambda batches: _batched(rows(batches), types), schema)
+    Raises:
+        ValueError: If ``landing`` is a local folder on a cluster that shares no such folders.
+    """
+    spark = archives.sparkSession
+    location = qualified(spark, landing)
+    if location.startswith("file:") and not is_local(spark):
+        if not shared_folder(spark).startswith("file:"):
+            raise ValueError(f"each executor would write {landing} to a disk of its own")
+
+    def extract(archive_id: int, member: str, content: bytes) -> dict:
+        entry = posixpath.join(member_folder, member)
+        row = {"archive_id": archive_id, "member": member}
+        try:
+            with _open_member(content, entry) as stream:
+                digest = hashlib.file_digest(stream, "sha256").hexdigest()
+                size = stream.tell()
+        except UnusableFileError as problem:
+            return row | {"status": str(problem)}
+        system, root = file_system(location)
+        _copy_out(content, entry, system, f"{root}/{archive_id}", member)
+        return row | {"status": "ok", "n_bytes": size, "sha256": digest}
+
+    def extract_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [extract(*wanted) for wanted in _wanted_members([batch])]
+            yield pa.RecordBatch.from_pylist(rows, _MANIFEST)
+
+    return _spread(archives).mapInArrow(extract_all, from_arrow_schema(_MANIFEST))
 
 
 def _spread(archives: DataFrame) -> DataFrame:
@@ -132,28 +153,32 @@ def _wanted_members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, st
             yield archive_id, RATINGS_MEMBER, content
 
 
-def _batched(rows: Iterator[tuple], types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
-    names = [str(position) for position in range(len(types))]
-    while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), types)]
-        yield pa.record_batch(columns, names)
-
-
 @contextlib.contextmanager
 def _open_member(content: bytes, entry: str) -> Iterator[IO[bytes]]:
-    """Open the last entry of that name. Damage met while reading it becomes a ``_MemberError``."""
+    """Open the last entry of that name. Damage met while reading it is an ``UnusableFileError``."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with _open_archive(content) as archive:
             if _is_cut_short(content, archive):
-                raise _MemberError("unreadable")
+                raise UnusableFileError("unreadable")
             if entry not in archive.namelist():
-                raise _MemberError("missing")
+                raise UnusableFileError("missing")
             with archive.open(entry) as stream:
                 yield stream
-    except UnicodeDecodeError as error:
-        raise _MemberError("undecodable") from error
     except _ZIP_ERRORS as error:
-        raise _MemberError("unreadable") from error
+        raise UnusableFileError("unreadable") from error
+
+
+def _open_archive(content: bytes) -> zipfile.ZipFile:
+    """``zipfile`` gives up at a name that wrongly claims to be UTF-8, so that claim is dropped."""
+    while True:
+        try:
+            return zipfile.ZipFile(io.BytesIO(content))
+        except UnicodeDecodeError as error:
+            entry = _DIRECTORY_ENTRY % re.escape(error.object)
+            mended = re.sub(entry, lambda flags: bytes([flags[0][0] & ~_NAME_IS_UTF8]), content)
+            if mended == content:
+                raise
+            content = mended
 
 
 def _is_cut_short(content: bytes, archive: zipfile.ZipFile) -> bool:
@@ -165,36 +190,14 @@ def _is_cut_short(content: bytes, archive: zipfile.ZipFile) -> bool:
     return len(archive.comment) < comment_length or opened_nested_zip
 
 
-def _records(stream: IO[bytes]) -> Iterator[str]:
-    """The lines after the header, joined where a quoted field runs over a line end."""
-    lines = io.TextIOWrapper(stream, encoding="utf-8", newline="\n")
-    next(lines, None)
-    pending = []
-    for line in lines:
-        from_field_start = '"' + line if pending else line
-        pending.append(line)
-        if '"' not in from_field_start or not _ENDS_IN_OPEN_QUOTE.fullmatch(from_field_start):
-            record = "".join(pending)
-            pending.clear()
-            yield record[:-2] if record.endswith("\r\n") else record.removesuffix("\n")
-    if pending:
-        yield "".join(pending)
-
-
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    if location.startswith("file:"):
-        return LocalFileSystem(), location.removeprefix("file:")
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
-
-
-def _copy_out(content: bytes, entry: str, file_system: FileSystem, folder: str, name: str) -> None:
+def _copy_out(content: bytes, entry: str, system: FileSystem, folder: str, name: str) -> None:
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
+    system.create_dir(folder)
     with (
-        zipfile.ZipFile(io.BytesIO(content)) as archive,
+        _open_archive(content) as archive,
         archive.open(entry) as source,
-        file_system.open_output_stream(unfinished, compression=None) as target,
+        system.open_output_stream(unfinished, compression=None) as target,
     ):
-        while chunk := source.read(_CHUNK_BYTES):
+        while chunk := source.read(CHUNK_BYTES):
             target.write(chunk)
-    file_system.move(unfinished, f"{folder}/{name}")
+    system.move(unfinished, f"{folder}/{name}")

@@ -8,17 +8,20 @@ Spark's CSV reader skips empty lines, forgives broken quotes and does not say wh
 A load that must name its first bad line, and keep the first record of an id, needs all three. So
 files are scanned as splittable text, and each line is checked and then bound to its schema with
 ``from_csv``.
+
+Lines come either from ``scan_lines`` or as a table of (file_name, line_no, line_text). Whatever a
+line says, it never changes which file or line number it has.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from reelrank.functions.ratings import is_finite
 from reelrank.operators.skew import broadcast_if_small
-from reelrank.session import task_share
 from reelrank.workspace import stored
 
 # A field is quoted, with inner quotes doubled, or it starts with another character, or is empty.
@@ -79,10 +82,11 @@ RATING_FILES = Layout("ratings", ("user", "movie_id", "rating", "time"), ("movie
 def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's typed columns to rows that hold a ``line_text``.
 
-    ``reason`` is added too: null for a good record, and otherwise what is wrong with it.
+    ``reason`` is added too: null for a good record, and otherwise what is wrong with it. It takes
+    the place of a column ``problem``, in which a reader may already have named a fault.
     """
-    text = F.col("line_text")
-    checked = lines.withColumn("reason", layout.fault(text))
+    text, known = F.col("line_text"), {"problem"} & set(lines.columns)
+    checked = lines.withColumn("reason", F.coalesce(*known, layout.fault(text))).drop("problem")
     split = checked.withColumn("_fields", F.when(F.col("reason").isNull(), layout.split(text)))
     return split.select(*checked.columns, *layout.values(F.col("_fields")))
 
@@ -98,71 +102,79 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     value = F.col("value")
     text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return lines.select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         text.alias("line_text"),
     )
 
 
-def locate_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Parse the result of ``scan_lines`` and give each record its file name and line number.
+def file_location(uri: Column | str = "_metadata.file_path") -> Column:
+    """A file's location as Spark reports it, without the escapes of a URI."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
 
-    The text is read and parsed once, into a narrow table in which only bad records keep their
-    ``line_text``. Line numbers come from the sizes of a file's earlier splits, so a large file is
-    never gathered in one task.
+def movie_records(lines: DataFrame) -> DataFrame:
+    """Parse the lines of movie files in one pass, into a table that is cheap to read again.
 
     Returns:
-        (file_name, line_no, the layout's loaded columns, reason, line_text), without headers.
+        (file_name, line_no, movie_id, title, genres, reason, line_text) and any other columns of
+        the lines, without the headers. Only bad records keep their ``line_text``.
     """
-    parsed = parse_records(lines.withColumn("position", F.monotonically_increasing_id()), layout)
-    bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    records = stored(parsed.withColumn("line_text", bad_text))
-    splits = broadcast_if_small(_split_origins(records))
-    line_no = (F.col("position") + F.col("shift")).alias("line_no")
-    return (
-        records.join(splits, ["path", "split"])
-        .where(F.col("position") != F.col("header_position"))
-        .select("file_name", line_no, *layout.loaded, "reason", "line_text")
-    )
+    records = _parsed(lines, MOVIE_FILES).withColumn("n_lines", F.lit(1))
+    return _located(stored(records)).where(F.col("line_no") != 1)
 
 
-def file_writer(lines: DataFrame) -> DataFrameWriter:
-    """A writer that turns a table of (file_name, line_no, line_text) back into CSV files.
+def rating_totals(lines: DataFrame) -> DataFrame:
+    """Parse the lines of rating files and sum their votes in the same pass. No vote is stored.
 
-    A file is written in pieces, so that many tasks can share a large one. Each piece is a CSV file
-    whose header says where it belongs, and ``locate_records`` treats it as part of that file. The
-    lines of a piece are taken to be numbered without gaps.
+    Returns:
+        (file_name, line_no, movie_id, n_votes, rating_sum, reason, line_text). A row is either a
+        bad line, or the totals of some of a file's votes for one movie.
     """
-    piece_no = F.floor(F.col("line_no") / task_share(lines.sparkSession, lines.count()))
-    piece = F.concat_ws("-", F.md5("file_name"), piece_no)
-    records = lines.where(F.col("line_no") != 1).withColumn("piece", piece)
-    origin = F.struct(F.col("file_name").alias("piece_of"), F.col("line_no").alias("from_line"))
-    is_first = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
-    text = F.concat_ws("\r\n", F.when(is_first, F.to_json(origin)), "line_text").alias("text")
-    ordered = records.select("piece", "line_no", text).sortWithinPartitions("piece", "line_no")
-    writer = ordered.drop("line_no").write.format("text").partitionBy("piece")
-    return writer.options(lineSep="\r\n", maxRecordsPerFile=0)
-
-
-def _split_origins(records: DataFrame) -> DataFrame:
-    """Each split's file name and header, and the ``shift`` from its positions to line numbers."""
-    in_file = Window.partitionBy("path").orderBy("split")
-    splits = (
-        records.groupBy("path", "split")
-        .agg(F.min("position").alias("start"), F.count("*").alias("size"))
-        .withColumn("header_position", F.first("start").over(in_file))
-        .withColumn("lines_before", F.sum("size").over(in_file) - F.col("size"))
-    )
-    piece_headers = records.where(F.col("line_text").startswith('{"piece_of":')).select(
-        F.col("position").alias("header_position"),
-        F.from_json("line_text", "piece_of STRING, from_line BIGINT").alias("origin"),
+    rating = F.when(is_finite("rating"), F.col("rating"))
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("line_no")).alias("bad_line")
+    records = _parsed(lines, RATING_FILES)
+    totals = records.groupBy(*records.drop("line_no", "rating").columns, bad_line).agg(
+        F.min("line_no").alias("line_no"),
+        F.count("*").alias("n_lines"),
+        F.count(rating).alias("n_votes"),
+        F.sum(rating).alias("rating_sum"),
+        F.min_by(rating, "line_no").alias("first_rating"),
     )
-    whole_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    header_no = F.coalesce(F.col("origin.from_line") - 1, F.lit(1))
-    return splits.join(piece_headers, "header_position", "left").select(
-        "path",
-        "split",
-        "header_position",
-        F.coalesce("origin.piece_of", whole_path).alias("file_name"),
-        (header_no + F.col("lines_before") - F.col("start")).alias("shift"),
+    # A scan cannot tell the header from a record, so one that looks like a vote is taken out now.
+    is_header = F.col("line_no") == 1
+    header_vote = F.when(is_header, F.col("first_rating"))
+    corrected = {
+        "n_votes": F.col("n_votes") - header_vote.isNotNull().cast("long"),
+        "rating_sum": F.col("rating_sum") - F.zeroifnull(header_vote),
+    }
+    totals = _located(stored(totals.drop("bad_line"))).withColumns(corrected).drop("first_rating")
+    return totals.where((F.col("n_votes") > 0) | (F.col("reason").isNotNull() & ~is_header))
+
+
+def _parsed(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Scanned lines get provisional numbers, which are consecutive within each split."""
+    if "split" in lines.columns:
+        lines = lines.withColumn("line_no", F.monotonically_increasing_id())
+    else:
+        lines = lines.where(F.col("line_no") != 1)
+    bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    return parse_records(lines, layout).withColumn("line_text", bad_text)
+
+
+def _located(rows: DataFrame) -> DataFrame:
+    """Turn provisional line numbers into true ones, given how many lines each row stands for.
+
+    They follow from the sizes of a file's earlier splits, so no file is gathered in one task.
+    """
+    if "split" not in rows.columns:
+        return rows.drop("n_lines")
+    split, size = ["file_name", "split"], F.col("size")
+    splits = rows.groupBy(*split).agg(
+        F.min("line_no").alias("start"), F.sum("n_lines").alias("size")
     )
+    lines_before = F.sum(size).over(Window.partitionBy("file_name").orderBy("split")) - size
+    shifts = splits.select(*split, (lines_before + 1 - F.col("start")).alias("shift"))
+    true = {"line_no": F.col("line_no") + F.col("shift"), "file_name": file_location("file_name")}
+    located = rows.join(broadcast_if_small(shifts), split).withColumns(true)
+    return located.drop("split", "shift", "n_lines")

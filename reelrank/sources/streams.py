@@ -5,16 +5,19 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from reelrank.session import batch_bytes
 from reelrank.sources.csv_files import scan_lines
 from reelrank.sources.inputs import SCHEMAS, input_path, read_input
-from reelrank.sources.paths import is_file
+from reelrank.sources.paths import is_file, total_bytes
 from reelrank.sources.tables import FolderTable
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, landing: str, batches: int
 ) -> DataFrame:
-    """An input table as a stream, in which the table's present files make about ``batches``.
+    """An input table as a stream, whose present files make about ``batches``, or more.
+
+    However large the backlog, no batch exceeds ``batch_bytes`` unless a single file does.
 
     A table that is a folder is streamed where it lies, and files added later are picked up. A
     table that is a single file can be neither watched nor paced, so it is cut into several files
@@ -28,18 +31,19 @@ def stream_table(
         writer = rows.write.format("parquet").option("maxRecordsPerFile", per_file)
         path = FolderTable(spark, landing).replace_files(writer, "once")
     present = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _paced_reader(present, batches).schema(SCHEMAS[name]).parquet(path)
+    return _paced_reader(present, path, batches).schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_lines(spark: SparkSession, path: str, batches: int) -> DataFrame:
     """The text files under ``path`` as a stream of ``scan_lines`` rows."""
-    return scan_lines(_paced_reader(scan_lines(spark.read, path), batches), path)
+    return scan_lines(_paced_reader(scan_lines(spark.read, path), path, batches), path)
 
 
-def _paced_reader(present: DataFrame, batches: int) -> DataStreamReader:
+def _paced_reader(present: DataFrame, path: str, batches: int) -> DataStreamReader:
+    spark = present.sparkSession
     # By default Spark skips a file whose time is over a week older than the newest it has seen.
-    reader = present.sparkSession.readStream.option("maxFileAge", "36500d")
-    if batches > 1:
-        per_batch = math.ceil(len(present.inputFiles()) / batches)
-        reader = reader.option("maxFilesPerTrigger", max(per_batch, 1))
-    return reader
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if batches == 1 or total_bytes(spark, path) > batch_bytes(spark):
+        return reader.option("maxBytesPerTrigger", batch_bytes(spark))
+    per_batch = math.ceil(len(present.inputFiles()) / batches)
+    return reader.option("maxFilesPerTrigger", max(per_batch, 1))

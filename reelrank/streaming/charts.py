@@ -1,11 +1,11 @@
 """Live rankings and counts, kept from a stream of ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import utc_day, utc_week
 from reelrank.operators.ordered import top_n
-from reelrank.operators.skew import Lookup
+from reelrank.operators.skew import Lookup, broadcast_if_small
 from reelrank.plans.catalog import fits_serving, genre_rows, listable_movies, per_genre, rank_order
 from reelrank.plans.staging import read_staged_movies
 from reelrank.plans.votes import (
@@ -19,13 +19,15 @@ from reelrank.plans.votes import (
 from reelrank.sources.inputs import SCHEMAS
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming.runner import StreamJob
-from reelrank.workspace import checkpointed, stored
+from reelrank.workspace import checkpointed, measured, stored
 
 _TOTALS = "n_votes BIGINT, rating_sum DOUBLE"
 _LEADERBOARD = (
     "genre_key STRING, place INT, movie_id BIGINT, title STRING, year SMALLINT, n_votes BIGINT, "
     "rating FLOAT"
 )
+# How many movies per place of the leaderboard are kept at hand, in case those ahead of them fall.
+_CONTENDERS_PER_PLACE = 20
 _CHARTS = "window_start DATE, place INT, movie_id BIGINT, n_votes BIGINT, mean_rating DOUBLE"
 _DAYS = f"genre_key STRING, day DATE, {_TOTALS}, n_late BIGINT"
 
@@ -33,8 +35,10 @@ _DAYS = f"genre_key STRING, day DATE, {_TOTALS}, n_late BIGINT"
 class GenreLeaderboard(StreamJob):
     """Each genre's top ``n`` of the staged ``movies`` by the votes so far.
 
-    Spark keeps a count and a sum per movie as state. A mean can fall as well as rise, so any movie
-    may come back, and the ranking is taken from all totals; old votes are never read again.
+    Spark keeps a count and a sum per movie as state. A batch ranks the movies that it changes
+    against each genre's stored *contenders*. These end in a *bar*: a rank that no other movie of
+    the genre beats. Only when so many have fallen below it that fewer than ``n`` are left is the
+    genre ranked anew from all its movies' totals. Old votes are never read again.
     """
 
     name = "genre_leaderboard"
@@ -44,20 +48,44 @@ class GenreLeaderboard(StreamJob):
         super().__init__(warehouse)
         self.n = n
         self.totals = self.keyed_table("totals", f"movie_id BIGINT, {_TOTALS}", ["movie_id"])
+        self.contenders = self.table("contenders", f"{_LEADERBOARD}, is_bar BOOLEAN")
         self.leaderboard = self.table("leaderboard", _LEADERBOARD)
-        self._rows = stored(genre_rows(movies).where(fits_serving()))
+        self._rows = stored(genre_rows(movies).where(fits_serving()).drop("genre"))
 
     def transform(self, ratings: DataFrame) -> DataFrame:
         return vote_totals(ratings, "movie_id")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.totals.upsert(batch, label)
-        catalog = self._rows.join(movie_scores(self.totals.read()), "movie_id")
-        self.leaderboard.replace(top_n(catalog, ["genre_key"], rank_order(), self.n), label)
+        held, changed = self.contenders.read().drop("place"), broadcast_if_small(batch)
+        is_outdated = (held["movie_id"] == changed["movie_id"]) & ~held["is_bar"]
+        entries = held.join(changed, is_outdated, "left_anti")
+        entries = entries.unionByName(_entries(self._rows, changed))
+        runs_short = F.col("is_bar") & (F.col("place") <= self.n)
+        ranked, found = measured(self._ranked(entries), short=F.some(runs_short))
+        if found.short:
+            genres = broadcast_if_small(ranked.where(runs_short).select("genre_key"))
+            anew = _entries(self._rows.join(genres, "genre_key"), self.totals.read())
+            ranked = ranked.join(genres, "genre_key", "left_anti").unionByName(self._ranked(anew))
+        self.leaderboard.replace(ranked.where(F.col("place") <= self.n), label)
+        self.contenders.replace(ranked, label)
 
     def read(self) -> DataFrame:
         return self.leaderboard.read()
 
+    def _ranked(self, entries: DataFrame) -> DataFrame:
+        """Each genre's entries down to its bar, which moves up if they have become too many."""
+        depth, place = _CONTENDERS_PER_PLACE * self.n, F.col("place")
+        placed = top_n(entries, ["genre_key"], [*rank_order(), F.desc("is_bar")], depth + 1)
+        bar_place = F.min(F.when(F.col("is_bar"), place)).over(Window.partitionBy("genre_key"))
+        placed = placed.withColumn("bar_place", F.coalesce(bar_place, F.lit(depth + 1)))
+        marked = placed.withColumn("is_bar", place == F.col("bar_place"))
+        return marked.where(place <= F.col("bar_place")).drop("bar_place")
+
+
+def _entries(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    return rows.join(movie_scores(totals), "movie_id").withColumn("is_bar", F.lit(False))
+
 
 class MostVotedCharts(StreamJob):
     """The ``n`` most voted movies of every window of ``weeks`` weeks that starts on a Monday.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import WEEK_MICROS, period_no
-from reelrank.maintenance.changes import change_events, last_events, surviving
+from reelrank.maintenance.changes import EVENTS, change_events, last_events, surviving
 from reelrank.operators.ordered import running_sum, scan_groups
 from reelrank.operators.skew import lookup_join
 from reelrank.plans.catalog import catalog_rows, clustered
@@ -12,8 +12,9 @@ from reelrank.plans.staging import read_staged_means, read_staged_movies
 from reelrank.plans.votes import add_totals, is_vote, mean_of_totals, vote_totals
 from reelrank.sources.inputs import SCHEMAS
 from reelrank.sources.warehouse import Warehouse
+from reelrank.streaming.periods import Periods
 from reelrank.streaming.runner import StreamJob
-from reelrank.workspace import measured
+from reelrank.workspace import checkpointed
 
 _LISTING = ["change_id", "movie_id", "changed_at"]
 _FIGURES = (
@@ -27,6 +28,9 @@ class LiveCatalog(StreamJob):
     On the job's first run the table starts as the catalog of the staged ``movies`` and ``means``.
     Spark's state holds each edited movie's newest change, deletes included, so an older change that
     arrives late has no effect. A batch writes only the rows of the movies that it names.
+
+    Those deciding changes are stored as well. If another job has rebuilt the serving table in the
+    meantime, they are all applied to it again, at the next start or batch.
     """
 
     name = "live_catalog"
@@ -37,8 +41,10 @@ class LiveCatalog(StreamJob):
         super().__init__(warehouse)
         self.means, self.catalog = warehouse.means, warehouse.catalog
         self.without_id = self.table("changes_without_id", SCHEMAS["movie_changes"])
+        self.decided = self.keyed_table("deciding_changes", EVENTS, ["movie_id"])
         self.means.replace(means, self.name)
         self.catalog.replace(clustered(catalog_rows(movies, self.means.read())), self.name)
+        self._restore_edits()
 
     def transform(self, changes: DataFrame) -> DataFrame:
         has_id = F.col("movie_id").isNotNull()
@@ -46,15 +52,26 @@ class LiveCatalog(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.without_id.append(batch.where(F.col("movie_id").isNull()), label)
-        events = change_events(batch)
+        self._restore_edits()
+        self.decided.upsert(change_events(batch), label)
+        self._apply(change_events(batch), label)
+
+    def read(self) -> DataFrame:
+        return self.catalog.read()
+
+    def _restore_edits(self) -> None:
+        """Apply all deciding changes once to each full version of the table after the first."""
+        base = self.catalog.live_versions()[0]
+        label = f"{self.name}-over-{base.number}"
+        if base.label != self.name and not self.catalog.versions(label):
+            self._apply(self.decided.read(), label)
+
+    def _apply(self, events: DataFrame, label: str) -> None:
         named = events.select("movie_id")
         means = self.means.read(only=named)
         rows = named.join(catalog_rows(surviving(events), means), "movie_id", "left")
         self.catalog.upsert(rows, label, removed=F.col("genre").isNull())
 
-    def read(self) -> DataFrame:
-        return self.catalog.read()
-
 
 def first_week_totals(listings: DataFrame, votes: DataFrame, on: list[str]) -> DataFrame:
     """Totals of the votes that match a listing ``on`` some columns, in the 168 hours from it on.
@@ -92,7 +109,8 @@ class FirstWeekVotes(StreamJob):
     """The votes of each new listing's first week, from a stream of edits and one of ratings.
 
     Either side may be any amount late, so a stream-stream join would hold every vote in its state.
-    Votes go to a table instead, which is read only as far back as a batch's new listings reach.
+    Votes go to a table instead. It is sorted by time, like that of the listings, so a batch reads
+    only the weeks that it touches, and of those only the listings of its own movies.
     """
 
     name = "first_week_votes"
@@ -100,8 +118,9 @@ class FirstWeekVotes(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.figures = self.keyed_table("first_weeks", _FIGURES, ["change_id"])
+        self.figures = self.keyed_table("first_weeks", _FIGURES, ["movie_id", "change_id"])
         self.votes = self.table("votes", "movie_id BIGINT, rated_at TIMESTAMP, rating DOUBLE")
+        self.figures.sorted_by, self.votes.sorted_by = "changed_at", "rated_at"
 
     def transform(self, changes: DataFrame, ratings: DataFrame) -> DataFrame:
         is_listing = (F.col("change_type") == "insert") & F.col("movie_id").isNotNull()
@@ -115,11 +134,11 @@ class FirstWeekVotes(StreamJob):
         new_votes = batch.where(~is_listing).select("movie_id", "rated_at", "rating")
         self.votes.append(new_votes, label)
 
-        known = self.figures.read()
+        known = self._listings_near(batch)
         offered = batch.where(is_listing).select(*_LISTING).distinct()
-        new = offered.join(known.select("change_id"), "change_id", "left_anti")
-        new, (earliest,) = measured(new, earliest=F.unix_micros(F.min("changed_at")))
-        history = self.votes.read().where(F.col("rated_at") >= F.timestamp_micros(F.lit(earliest)))
+        new = checkpointed(offered.join(known.select("change_id"), "change_id", "left_anti"))
+        in_first_weeks = Periods(new, "changed_at").meet("rated_at", "rated_at", after=WEEK_MICROS)
+        history = self.votes.read().where(in_first_weeks)
 
         # A new listing meets all votes so far, and a known one only those of this batch.
         gains = first_week_totals(
@@ -139,6 +158,14 @@ class FirstWeekVotes(StreamJob):
         mean = mean_of_totals().alias("mean_rating")
         return self.figures.read().select("change_id", "movie_id", "n_votes", mean)
 
+    def _listings_near(self, batch: DataFrame) -> DataFrame:
+        """The stored listings that the batch repeats, or in whose first week it may have a vote."""
+        if not self.figures.exists():
+            return self.figures.read()
+        times = Periods(batch.select(F.coalesce("rated_at", "changed_at").alias("at")), "at")
+        is_near = times.meet("changed_at", "changed_at", before=WEEK_MICROS)
+        return checkpointed(self.figures.read(batch.select("movie_id").distinct(), is_near))
+
 
 def _new_and_known(new: DataFrame, known: DataFrame) -> DataFrame:
     marked = new.withColumn("is_new", F.lit(True))

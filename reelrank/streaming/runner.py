@@ -20,6 +20,12 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_BATCH_SETTINGS = {
+    # The stream's own session has adaptive execution off; the batch work gains from it.
+    "spark.sql.adaptive.enabled": "true",
+    # Filters on time can skip data only in this type, not in Spark's default one.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 class StreamJob(ABC):
@@ -106,8 +112,10 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def _write_labelled(self, batch: DataFrame, batch_id: int) -> None:
-        # The stream's own session has adaptive execution off; the batch work here gains from it.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with (
+            session_settings(self.spark, _BATCH_SETTINGS),
+            session_settings(batch.sparkSession, _BATCH_SETTINGS),
+        ):
             # State advances only when a batch is computed. That must happen once and in full, even
             # if the tables then skip a repeated batch.
             self.write_batch(checkpointed(batch) if self.keeps_state else batch, f"batch{batch_id}")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import MINUTE_MICROS, micros_between, period_no
 from reelrank.plans.votes import is_complete_vote, mean_of_totals
 from reelrank.sources.warehouse import Warehouse
+from reelrank.streaming.periods import Periods
 from reelrank.streaming.runner import StreamJob
-from reelrank.workspace import measured
 
 _SESSIONS = (
     "user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, n_votes BIGINT, rating_sum DOUBLE"
@@ -19,7 +19,8 @@ class RatingSessions(StreamJob):
 
     Spark's session windows either drop late rows or rewrite all sessions in every batch. Here a
     batch is merged with the stored sessions that it can reach, and only sessions that change are
-    written. A session that becomes part of an earlier one is removed.
+    written. A session that becomes part of an earlier one is removed. The table is sorted by time,
+    so a batch reads only the parts of it around the times at which its votes were cast.
 
     Votes are first summed per stretch of ``gap_minutes``, since a stretch cannot hold a gap. The
     rows of even the busiest user are then limited by the calendar, not by their number of votes.
@@ -30,6 +31,7 @@ class RatingSessions(StreamJob):
     def __init__(self, warehouse: Warehouse, gap_minutes: int = 30):
         super().__init__(warehouse)
         self.sessions = self.keyed_table("sessions", _SESSIONS, ["user_id", "started_at"])
+        self.sessions.sorted_by = "started_at"
         self._gap = gap_minutes * MINUTE_MICROS
 
     def transform(self, ratings: DataFrame) -> DataFrame:
@@ -51,13 +53,11 @@ class RatingSessions(StreamJob):
         return self.sessions.read().withColumn("mean_rating", mean_of_totals()).drop("rating_sum")
 
     def _within_reach(self, batch: DataFrame) -> DataFrame:
-        """The stored sessions of the batch's users, except those that ended well before it."""
+        """The stored sessions of the batch's users near its times. Sessions only ever grow."""
         if not self.sessions.exists():
             return self.sessions.read()
-        users = batch.groupBy("user_id").agg(F.min("rated_at").alias("first"))
-        users, (reach,) = measured(users, reach=F.unix_micros(F.min("first")) - self._gap)
-        sessions = self.sessions.read(only=users.select("user_id"))
-        return sessions.where(F.col("ended_at") >= F.timestamp_micros(F.lit(reach)))
+        is_near = Periods(batch, "rated_at").meet("started_at", "ended_at", self._gap, self._gap)
+        return self.sessions.read(only=batch.select("user_id").distinct(), where=is_near)
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Join pieces that are close enough, and return the rows of the sessions that change.

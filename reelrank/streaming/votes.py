@@ -7,21 +7,22 @@ from reelrank.functions.dates import utc_month
 from reelrank.functions.ratings import stored_rating
 from reelrank.operators.skew import narrowed
 from reelrank.plans.votes import add_totals, is_complete_vote, mean_of_totals, vote_totals
-from reelrank.sources.csv_files import RATING_FILES, file_writer, locate_records
-from reelrank.sources.inputs import SCHEMAS, read_input
-from reelrank.sources.streams import stream_lines
-from reelrank.sources.tables import FolderTable, KeyedTable
+from reelrank.sources.csv_files import rating_totals
+from reelrank.sources.inputs import SCHEMAS
+from reelrank.sources.tables import KeyedTable
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming.runner import StreamJob
-from reelrank.workspace import checkpointed
+from reelrank.workspace import measured
 
 _MEANS = "movie_id BIGINT, n_votes BIGINT, rating_sum DOUBLE, rating FLOAT"
+# A list of so few ids reaches the files of the means, which then skip nearly all their rows.
+_MOST_LISTED_MOVIES = 500
 _VOTE = ["user_id", "movie_id", "rated_at", "rating"]
 _VOTES = "user_id BIGINT, movie_id BIGINT, rated_at TIMESTAMP, rating DOUBLE"
 
 
 class RatingFileMeans(StreamJob):
-    """Means from rating CSV files, given as a ``stream_lines`` stream."""
+    """Means from rating CSV files, as ``stream_lines`` or a stream of a table of their lines."""
 
     name = "rating_files"
     inputs = ("rating_lines",)
@@ -31,17 +32,11 @@ class RatingFileMeans(StreamJob):
         self.means = self.keyed_table("means", _MEANS, ["movie_id"])
         self.bad_lines = self.table("bad_lines", f"{SCHEMAS['rating_lines']}, reason STRING")
 
-    def open_stream(self, data_dir: str, table: str, batches: int) -> DataFrame:
-        """Restore the table's files into the job's landing folder, once, and watch that."""
-        landing = FolderTable(self.spark, f"{self.folder}/landing/{table}")
-        folder = landing.replace_files(file_writer(read_input(self.spark, data_dir, table)), "once")
-        return stream_lines(self.spark, folder, batches)
-
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        records = locate_records(batch, RATING_FILES)
+        totals = rating_totals(batch)
         is_bad = F.col("reason").isNotNull()
-        self.bad_lines.append(records.where(is_bad), label)
-        _add_to_means(self.means, vote_totals(records.where(~is_bad), "movie_id"), label)
+        self.bad_lines.append(totals.where(is_bad), label)
+        _add_to_means(self.means, add_totals(totals.where(~is_bad), "movie_id"), label)
 
     def read(self) -> DataFrame:
         return self.means.read().drop("rating_sum")
@@ -82,42 +77,52 @@ class CleanVotes(StreamJob):
 class CurrentVoteMeans(StreamJob):
     """Means in which a user's newer vote on a movie takes back their older one.
 
-    A batch looks up the votes that it may replace, and only its net effect on each movie is added
-    to the means, so no movie's votes are ever averaged again. Counted votes are only ever appended,
-    so that largest of the tables is never rewritten; the newest per user and movie is the current.
+    Only a batch's net effect on each movie is added to the means. Spark's keyed state has a fixed
+    size per user and movie: their newest vote, and the vote that they opened with. So neither a
+    first vote nor its first revision reads any table. A vote that is revised yet again is looked
+    up among the revisions since it was opened, which are a small share of all votes.
     """
 
     name = "current_vote_means"
+    keeps_state = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.means = self.keyed_table("means", _MEANS, ["movie_id"])
-        self.votes = self.table("counted_votes", f"{_VOTES}, replaced DOUBLE")
+        self.revisions = self.table("revisions", f"{_VOTES}, replaced DOUBLE, seen BIGINT")
 
     def transform(self, ratings: DataFrame) -> DataFrame:
-        return ratings.where(is_complete_vote()).select(*_VOTE)
-
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.votes.append(self._newer_votes(batch), label)
-        newer = self.votes.written_as(label)
-        changes = newer.groupBy("movie_id").agg(
-            F.count_if(F.col("replaced").isNull()).alias("n_votes"),
-            F.sum(F.col("rating") - F.zeroifnull("replaced")).alias("rating_sum"),
+        # In a stream the current time is that of the batch, and stays so if the batch is repeated.
+        seen = F.unix_micros(F.current_timestamp())
+        votes = ratings.where(is_complete_vote()).withColumns({"seen": seen, "earliness": -seen})
+        held = votes.groupBy("user_id", "movie_id").agg(
+            F.max(F.struct("rated_at", "rating", "earliness")).alias("newest"),
+            F.max(F.struct("earliness", "rated_at", "rating")).alias("opening"),
+            F.max("seen").alias("seen"),
+            F.count("*").alias("n_rows"),
         )
-        _add_to_means(self.means, changes, label)
+        return held.where(F.col("newest.earliness") == -F.col("seen"))
 
-    def _newer_votes(self, batch: DataFrame) -> DataFrame:
-        """The batch's votes that become current, each with the rating that it has ``replaced``."""
-        key, vote, is_new = ["user_id", "movie_id"], F.struct("rated_at", "rating"), F.col("is_new")
-        votes = batch.withColumn("is_new", F.lit(True))
-        if self.votes.exists():
-            counted = narrowed(self.votes.read().select(*_VOTE), batch.select(*key))
-            votes = votes.unionByName(counted.withColumn("is_new", F.lit(False)))
-        compared = votes.groupBy(*key).agg(
-            F.max(vote).alias("newest"), F.max(F.when(~is_new, vote)).alias("held")
-        )
-        newer = compared.where(~F.col("newest").eqNullSafe(F.col("held")))
-        return newer.select(*key, "newest.*", F.col("held.rating").alias("replaced"))
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        is_first = F.col("opening.earliness") == -F.col("seen")
+        self.revisions.append(self._with_replaced(batch.where(~is_first)), label)
+        added = batch.where(is_first).select("movie_id", F.lit(1), "newest.rating")
+        revised = self.revisions.written_as(label).selectExpr("movie_id", "0", "rating - replaced")
+        changes = added.union(revised).toDF("movie_id", "n_votes", "rating_sum")
+        _add_to_means(self.means, add_totals(changes, "movie_id"), label)
+
+    def _with_replaced(self, revised: DataFrame) -> DataFrame:
+        """Each of a batch's revised votes with the rating that it has ``replaced``."""
+        key, replaced = ["user_id", "movie_id"], F.col("opening.rating")
+        repeaters = revised.where(F.col("n_rows") > 2)
+        since = self.revisions.exists() and repeaters.agg(-F.max("opening.earliness")).first()[0]
+        if since:
+            earlier = self.revisions.read().where(F.col("seen") > since)
+            earlier = narrowed(earlier, repeaters.select(*key))
+            latest = earlier.groupBy(*key).agg(F.max_by("rating", "seen").alias("last"))
+            revised = revised.join(latest, key, "left")
+            replaced = F.coalesce("last", replaced)
+        return revised.select(*key, "newest.*", replaced.alias("replaced"), "seen")
 
     def read(self) -> DataFrame:
         return self.means.read().drop("rating_sum")
@@ -125,11 +130,15 @@ class CurrentVoteMeans(StreamJob):
 
 def _add_to_means(means: KeyedTable, changes: DataFrame, label: str) -> None:
     """Add per-movie changes of ``n_votes`` and ``rating_sum``; only those movies are written."""
-    totals = changes
+    totals, means.sorted_by = changes, "movie_id"
     if means.exists():
-        changes = checkpointed(changes)
-        held = means.read(only=changes.select("movie_id")).drop("rating")
-        totals = add_totals(changes.unionByName(held), "movie_id")
+        changes, (n_movies,) = measured(changes, n_movies=F.count("*"))
+        ids = changes.select("movie_id")
+        if n_movies <= _MOST_LISTED_MOVIES:
+            held = means.read(where=F.col("movie_id").isin([each for (each,) in ids.collect()]))
+        else:
+            held = means.read(only=ids)
+        totals = add_totals(changes.unionByName(held.drop("rating")), "movie_id")
     means.upsert(totals.withColumn("rating", stored_rating(mean_of_totals())), label)
 
 
@@ -168,7 +177,7 @@ def stream_current_vote_means(
 
     The vote that was cast last counts. An older vote that arrives late changes nothing.
 
-    Writes ``means`` and ``counted_votes`` in ``streams/current_vote_means``.
+    Writes ``means`` and ``revisions`` in ``streams/current_vote_means``.
     Returns (movie_id, n_votes, rating).
     """
     return CurrentVoteMeans(Warehouse(spark, output_dir)).run(data_dir, every)

@@ -9,11 +9,15 @@ import zipfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from hypothesis import given
+from hypothesis import strategies as st
 
 from reelrank.inspection.storing import archive_member_records
+from reelrank.plans.consolidation import consolidate_deliveries
 from reelrank.plans.duckdb_sql import TOP_THREE_PER_GENRE
-from reelrank.plans.rebuild import rebuild_and_search, unpack_archives
+from reelrank.plans.rebuild import load_unpacked_csv, rebuild_and_search, unpack_archives
 from reelrank.plans.search import Search
+from reelrank.sources.records import split_records
 from tests.comparing import assert_matches_sql, rows_of
 from tests.samples import at, dataset_zip, write_tables, zipped
 
@@ -44,6 +48,7 @@ def test_manifest_and_landing_folder(spark, tmp_path, out):
         (amended(dataset_zip("superseded", RATINGS), movies=MOVIES), ("ok", "ok")),
         (zipped({"dataset/Movies.csv": MOVIES, "dataset/ratings.csv": RATINGS}), ("missing", "ok")),
         (STORED.replace(b"Tall", b"Fall"), ("unreadable", "ok")),
+        (amended(SOUND, é="a bad name").replace("/é.".encode(), b"/\xff\xff."), ("ok", "ok")),
         (zipped({}), ("missing", "missing")),
         (None, broken),
         (b"<html>Not found</html>", broken),
@@ -142,3 +147,58 @@ def test_rebuild_from_sample_archives(spark, medium_dir, tmp_path):
         ratings=[(None, *vote, None, at("2024-01-01")) for _, votes in contents for vote in votes],
     )
     assert_matches_sql(rebuild_and_search(spark, medium_dir), unpacked, TOP_THREE_PER_GENRE)
+
+
+@given(
+    st.lists(st.lists(st.text('",aé\r\n', max_size=4), min_size=2, max_size=3), max_size=6),
+    st.sampled_from(["\n", "\r\n"]),
+    st.booleans(),
+    st.integers(1, 12),
+)
+def test_records_are_the_same_wherever_a_chunk_ends(rows, line_end, ends_open, chunk_bytes):
+    def written(row):
+        line = io.StringIO()
+        csv.writer(line).writerow(row)
+        return line.getvalue().removesuffix("\r\n")
+
+    records = [*map(written, rows), '5" tall,x']
+    text = line_end.join(['a "header', *records]) + ("" if ends_open else line_end)
+    chunks = split_records(io.BytesIO(text.encode()), chunk_bytes)
+    assert [record for chunk in chunks for record in chunk.to_pylist()] == records
+
+
+def test_unpacked_files_load_one_by_one_in_order_of_archive(spark, tmp_path, out):
+    later = dataset_zip("h\n1,Tenth,War\n4,Good,War\n", "h\n1,1,good,1")
+    data_dir = with_archives(tmp_path, [None, None, SOUND, SOUND, *[None] * 6, later])
+    for _ in range(2):
+        assert rows_of(load_unpacked_csv(spark, data_dir, out)) == [
+            (1, 'Two\n"Lines", The (2000)', "War", 4.0),
+            (2, '5" Tall (2001)', "War", None),
+            (3, None, None, 1.0),
+            (4, "Good", "War", None),
+        ]
+
+
+def test_deliveries_are_pooled_in_order_of_precedence(spark, tmp_path, out, warehouse):
+    day = at("2024-01-01")
+    archive = dataset_zip("h\n2,Zip (2000),War\n3,Zip (2000),War|War", "h\n,1,1,\n,3,2,\n,4,2,")
+    data_dir = write_tables(
+        tmp_path / "in",
+        movies=[(1, 1, "Row (2000)", "War"), (2, 4, "No year", "War")],
+        ratings=[(1, 1, 5.0, day, day)] * 2,
+        movie_lines=[("a", 1 + n, f"{n},File (2000),War") for n in (1, 2, 4)] + [("b", 2, "x")],
+        rating_lines=[("a", 2, ",1,1,"), ("a", 3, ",2,4,")],
+        dataset_archives=[(1, day, archive), (2, day, None)],
+    )
+    for _ in range(2):
+        pooled = consolidate_deliveries(spark, data_dir, out)
+        assert rows_of(pooled, "movie_id", "title", "rating", "n_votes", "source") == [
+            (1, "Row", 3.0, 4, "rows"),
+            (2, "File", 4.0, 1, "files"),
+            *[(3, "Zip", 2.0, 1, "archives")] * 2,
+        ]
+    assert rows_of(warehouse.catalog.read()) == rows_of(pooled.drop("n_votes", "source"))
+    assert rows_of(warehouse.table("reports/rejected_deliveries").read().drop("report")) == [
+        ("archives", "2", "unreadable"),
+        ("files", "b", "field_count"),
+    ]

@@ -61,6 +61,21 @@ def test_load_then_build_then_publish(spark, command, files, out):
         assert rows_of(read_staging(database), "movie_id", "rating") == [(1, 4.25), (2, 5.0)]
 
 
+def test_a_published_catalog_is_searched_with_permission_to_read_only(spark, command, files, out):
+    command("rebuild", out, *files, "--multi-line")
+    with embedded_database(spark) as database:
+        assert command("ask", "--url", database.url)[:2] == (1, "")
+        command("publish", out, "--url", database.url)
+        with database.connect() as connection:
+            connection.createStatement().execute(
+                "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY("
+                "'derby.database.defaultConnectionMode', 'readOnlyAccess')"
+            )
+        assert command("publish", out, "--url", database.url)[0] == 1
+        _, printed, _ = command("ask", "--url", database.url, "--genres", "War|'; DROP TABLE x")
+        assert printed.splitlines()[1:] == ['War,"Steward, The",1992,4.2']
+
+
 def test_watch_takes_only_the_files_that_are_new(command, tmp_path, out, warehouse):
     for name in ("first", "second"):
         command("watch", out, "--ratings", write_files(tmp_path / "landing", **{name: RATINGS}))

@@ -15,8 +15,8 @@ from reelrank.plans.loading import load_movies, load_movies_csv, load_ratings, v
 from reelrank.plans.rebuild import ResumableRebuild
 from reelrank.plans.staging import stage_movies, stage_rating_means
 from reelrank.session import session_settings
-from reelrank.sources.csv_files import MOVIE_FILES, locate_records, parse_records, scan_lines
-from tests.comparing import rows_of
+from reelrank.sources.csv_files import MOVIE_FILES, movie_records, parse_records, scan_lines
+from tests.comparing import rows_moved, rows_of
 from tests.samples import at, write_files, write_tables
 
 
@@ -64,7 +64,7 @@ def test_line_numbers_run_through_a_file_that_is_read_in_many_splits(spark, tmp_
     text = "0,Header,Like a record\r\n" + "\r\n".join(f"{n},Title,War" for n in numbers)
     lines = scan_lines(spark.read, write_files(tmp_path, big=text))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        records = locate_records(lines, MOVIE_FILES)
+        records = movie_records(lines)
     assert rows_of(records, "line_no", "movie_id", "genres") == [(n, n, "War") for n in numbers]
 
 
@@ -159,3 +159,40 @@ def test_a_stopped_rebuild_keeps_the_old_catalog(spark, tmp_path, warehouse, sto
     assert published() == [("Old", 4.5)]
     restarted.run(str(tmp_path / "not read again"), ratings)
     assert published() == [("New", 4.5)]
+
+
+def test_delivered_lines_keep_their_file_and_number_whatever_they_say(spark, tmp_path, warehouse):
+    lines = [
+        ("a", 1, "id"),
+        ("a", 2, '1,"Two\nLines",X'),
+        ("b", 1, '{"piece_of":"0","from_line":2}'),
+        ("b", 9, "1,Later,X"),
+        ("c", 2, "2,Lost,X"),
+        ("c", 7, "bad"),
+    ]
+    data_dir = write_tables(tmp_path / "lines", movie_lines=lines)
+    assert rows_of(load_movies_csv(spark, data_dir, warehouse.folder)) == [(1, "Two\nLines", "X")]
+    rejects = warehouse.table("quarantine/movies_files").read()
+    assert rows_of(rejects) == rows_of(validate_csv_files(spark, data_dir).drop("source"))
+    assert rows_of(rejects, "file_name", "line_no") == [("c", 7)]
+
+
+def test_rating_files_are_read_once_and_no_vote_is_stored(spark, tmp_path, warehouse):
+    votes = "".join(f"{n},{n % 2},{1 + n % 4},1\n" for n in range(20_000))
+    files = {"good": f"9,1,99,9\n{votes}", "only_header": "9,5,5,9", "bad": f"h\n{votes}1,1,x,1"}
+    path = write_files(tmp_path / "files", **files)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "60000"}):
+        with rows_moved(spark) as rows:
+            load_ratings(warehouse, path)
+    assert rows_of(warehouse.means.read()) == [(0, 2.0), (1, 3.0)]
+    assert rows_of(warehouse.table("quarantine/ratings_files").read(), "line_no") == [(20_002,)]
+    assert 40_000 < rows["read"] < 41_000 and rows["written"] < 100
+
+
+def test_an_option_loads_titles_that_span_lines(tmp_path, warehouse):
+    path = write_files(tmp_path / "a b+c", a='h\r\n1,"Two\r\nLines",X\r\n', b="h\n1,Later,X")
+    Path(path, "c.csv").write_bytes(b"h\n2,\xff,X")
+    load_movies(warehouse, path, multi_line=True)
+    assert rows_of(warehouse.movies.read()) == [(1, "Two\nLines", "X")]
+    rejects = warehouse.table("quarantine/movies_files").read()
+    assert rows_of(rejects, "file_name", "reason") == [(f"file:{path}/c.csv", "undecodable")]

@@ -6,18 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.plans.catalog import read_catalog
+from reelrank.plans.catalog import build_catalog, read_catalog
 from reelrank.plans.staging import read_staged_means, read_staged_movies
 from reelrank.plans.votes import is_complete_vote, is_late, is_vote, read_ratings
-from reelrank.session import BACKLOG_BATCHES, session_settings
+from reelrank.session import BACKLOG_BATCHES, BATCH_BYTES, session_settings
 from reelrank.sources.inputs import input_path, read_input
 from reelrank.streaming import duckdb_sql as sql
 from reelrank.streaming.charts import DailyGenreVotes, GenreLeaderboard, MostVotedCharts
-from reelrank.streaming.listings import FirstWeekVotes, LiveCatalog
+from reelrank.streaming.listings import FirstWeekVotes, LiveCatalog, stream_movie_changes
 from reelrank.streaming.requests import BestHitAnswers
 from reelrank.streaming.sessions import RatingSessions, stream_rating_sessions
 from reelrank.streaming.votes import CleanVotes, CurrentVoteMeans, RatingFileMeans
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, rows_moved, rows_of
 from tests.samples import at, write_tables
 
 
@@ -160,3 +160,63 @@ def test_a_job_can_keep_running(spark, small_dir, tmp_path, warehouse):
     finally:
         query.stop()
     assert_matches_sql(job.read(), small_dir, sql.GENRE_LEADERBOARD)
+
+
+@pytest.mark.usefixtures("one_batch_per_run")
+def test_edits_return_after_another_job_has_rebuilt_the_catalog(spark, small_dir, out):
+    stream_movie_changes(spark, small_dir, out)
+    build_catalog(spark, small_dir, out)
+    assert_matches_sql(stream_movie_changes(spark, small_dir, out), small_dir, sql.EDITED_CATALOG)
+
+
+@pytest.mark.usefixtures("one_batch_per_run")
+def test_no_batch_exceeds_the_size_limit(spark, small_dir, tmp_path, warehouse):
+    read_ratings(spark, small_dir).repartition(4).write.parquet(input_path(tmp_path, "ratings"))
+    job = MostVotedCharts(warehouse)
+    with session_settings(spark, {BATCH_BYTES: "1"}):
+        assert_matches_sql(job.run(str(tmp_path)), small_dir, sql.FOUR_WEEK_CHARTS)
+    assert len(job.weekly.versions()) == 4
+
+
+def deliver_votes(spark, landing_dir, first, last, movie="id % 50", rating="3.0"):
+    """One vote an hour, each from a user of its own."""
+    moment = "timestamp_seconds(3600 * id)"
+    columns = ["id", f"bigint({movie})", f"double({rating})", moment, moment]
+    votes = spark.range(first, last, numPartitions=1).selectExpr(*columns)
+    votes = votes.toDF("user_id", "movie_id", "rating", "rated_at", "received_at")
+    votes.write.parquet(input_path(landing_dir, "ratings"), "append")
+
+
+@pytest.mark.parametrize(
+    "kind", [CurrentVoteMeans, RatingSessions, GenreLeaderboard, FirstWeekVotes]
+)
+@pytest.mark.usefixtures("one_batch_per_run")
+def test_a_small_batch_does_not_read_the_history(spark, tmp_path, warehouse, kind):
+    landing_dir, n_votes = str(tmp_path / "landing"), 100_000
+    static_dir = write_tables(tmp_path, movies=[(n, n, "A (2000)", "War") for n in range(50)])
+    listings = spark.range(n_votes // 5, numPartitions=1).selectExpr(
+        "id AS change_id",
+        "id * 5 AS movie_id",
+        "'insert' AS change_type",
+        "timestamp_seconds(18000 * id) AS changed_at",
+    )
+    listings.write.parquet(input_path(landing_dir, "movie_changes"))
+    deliver_votes(spark, landing_dir, 0, n_votes, movie="id")
+    new_job(kind, warehouse, static_dir).run(landing_dir)
+
+    deliver_votes(spark, landing_dir, n_votes, n_votes + 10)
+    deliver_votes(spark, landing_dir, 20, 30, movie="id", rating="5.0")
+    with rows_moved(spark) as rows:
+        new_job(kind, warehouse, static_dir).run(landing_dir)
+    assert 20 <= rows["read"] < n_votes / 10
+
+
+@pytest.mark.usefixtures("one_batch_per_run")
+def test_a_genre_is_ranked_anew_when_all_its_contenders_fall(spark, tmp_path, warehouse):
+    landing_dir = str(tmp_path / "landing")
+    static_dir = write_tables(tmp_path, movies=[(n, n, "A (2000)", "War") for n in range(50)])
+    job = GenreLeaderboard(warehouse, read_staged_movies(spark, static_dir), n=1)
+    deliveries = [(0, 50, 4, 0), (0, 5, 1, 5), (5, 30, 1, 30), (49, 50, 5, 49)]
+    for first, last, rating, leader in deliveries:
+        deliver_votes(spark, landing_dir, first, last, rating=rating)
+        assert rows_of(job.run(landing_dir), "place", "movie_id") == [(1, leader)]
