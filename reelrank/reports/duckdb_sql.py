@@ -5,6 +5,7 @@ The statements expect the connection's time zone to be UTC.
 
 from reelrank.maintenance.duckdb_sql import WITH_CHANGES
 from reelrank.plans.duckdb_sql import (
+    EARLIER,
     RANK,
     RESULT_COLUMNS,
     SUFFIX,
@@ -298,3 +299,22 @@ GENRE_VOTES_AS_LISTED = f"""{WITH_CHANGES},
     FROM votes JOIN listed USING (movie_id)
     WHERE rated_at >= coalesce(changed_at, rated_at) AND (ended_at IS NULL OR rated_at < ended_at)
     GROUP BY ALL"""
+
+_EARLY_PULLED = "(sum(rating) + 10 * (SELECT avg(rating) FROM early)) / (count(*) + 10)"
+RULE_BACKTEST = f"""{WITH_CATALOG},
+    early AS (SELECT * FROM votes WHERE {EARLIER}),
+    early_current AS (
+        SELECT * FROM complete_votes WHERE {EARLIER}
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1),
+    scores AS (
+        SELECT 'plain' AS rule, movie_id, rating AS score FROM {means_of("early")}
+        UNION ALL SELECT 'weighted', movie_id, {stored(_EARLY_PULLED)} FROM early GROUP BY 2
+        UNION ALL SELECT 'current', movie_id, rating FROM {means_of("early_current")}),
+    scored AS (SELECT * FROM entries JOIN scores USING (movie_id)),
+    lists AS (
+        {best("movie_id, score", "scored", 10, f"score DESC, {TIE_BREAK}", "rule, genre_key")}),
+    outcomes AS (SELECT movie_id, avg(rating) AS outcome FROM votes WHERE NOT {EARLIER} GROUP BY 1)
+    SELECT rule, genre_key, count(*)::INT AS n_listed, count(outcome)::INT AS n_judged,
+           avg(outcome) AS later_rating, avg(abs(outcome - score::DOUBLE)) AS mean_error
+    FROM lists LEFT JOIN outcomes USING (movie_id) GROUP BY ALL"""
