@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.batches import text_function
 from reelrank.llm.corpus import whole_text
-from reelrank.operators.ordered import top_n
+from reelrank.llm.sampling import sample_by_label
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
@@ -33,7 +33,7 @@ _IGNORED = (string.punctuation + string.digits).encode()
 def learn_languages(
     labelled: DataFrame, docs_per_language: int = 1000, excerpt_chars: int = 256
 ) -> dict[str, bytes]:
-    """A dictionary for each ``lang`` of the labelled documents, the best attested first.
+    """A dictionary for each ``lang`` of the labelled documents, the commonest first.
 
     Each is fitted on a bounded sample: ``excerpt_chars`` from the middle of each of at most
     ``docs_per_language`` documents, chosen by a hash. Rows without a language or without a letter
@@ -44,17 +44,11 @@ def learn_languages(
     """
     text = whole_text()
     middle = F.greatest(((F.length(text) - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
-    excerpts = labelled.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select(
-        F.col("lang").cast("string"),
-        F.substring(text, middle, excerpt_chars).alias("excerpt"),
-        F.xxhash64("doc_id", text).alias("draw"),
-    )
-    sample = top_n(excerpts, ["lang"], ["draw", "excerpt"], docs_per_language)
-    languages = sample.groupBy("lang").agg(F.sort_array(F.collect_set("excerpt")).alias("texts"))
-    rows = languages.orderBy(F.size("texts").desc(), "lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    return {row.lang: b"".join(_normalised(pa.array(row.texts))) for row in rows}
+    excerpt = F.when(text.rlike(r"\p{L}"), F.substring(text, middle, excerpt_chars))
+    rows = labelled.select("doc_id", "text", F.col("lang").alias("label"))
+    draw = F.xxhash64("doc_id", "text")
+    samples = sample_by_label(rows, excerpt, draw, docs_per_language, MAX_LANGUAGES)
+    return {lang: b"".join(_normalised(pa.array(texts))) for lang, texts in samples.items()}
 
 
 def language_of(

@@ -76,6 +76,7 @@ def test_merging_recovers_a_small_automaton():
 
 def test_unseen_credentials_are_found_without_any_keyword(spark, model):
     secrets = list(itertools.chain(*specimens(20, seed=99).values()))
+    secrets += [secret[:-6] for secret in secrets if secret.startswith(("gh", "AIza"))]
     frames = itertools.cycle(["é {} then", "see ({}).", "at host.example/{}?x", "KEY={}"])
     texts = [frame.format(secret) for frame, secret in zip(frames, secrets)]
     hits = [
