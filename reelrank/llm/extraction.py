@@ -23,7 +23,7 @@ from reelrank.llm.words import plain_words
 
 _WORD_BUCKETS, _ANCESTORS = 64, 4
 _N_DENSE, _N_HIDDEN = 48, 24
-_BATCH_PAGES, _EPOCHS = 24, 5
+_BATCH_PAGES, _EPOCHS = 24, 4
 _MAX_SAMPLE_PAGE_BYTES = 1 << 18
 _CLUTTER = marks_of(
     *"nav aside footer form dialog menu bottom side notice advert signup comment meta".split()
@@ -31,7 +31,7 @@ _CLUTTER = marks_of(
 
 
 def learn_block_labeller(
-    pages: DataFrame, sample_pages: int = 200, made_up_pages: int = 3000, seed: int = 0
+    pages: DataFrame, sample_pages: int = 200, made_up_pages: int = 5000, seed: int = 0
 ) -> Weights:
     """Train the labeller without labels made by hand.
 
@@ -43,7 +43,11 @@ def learn_block_labeller(
     drawn = pages.select(whole_text("html").alias("html"), draw)
     drawn = drawn.where(F.octet_length("html").between(1, _MAX_SAMPLE_PAGE_BYTES))
     sample = sorted({row.html for row in drawn.orderBy("draw").limit(sample_pages).collect()})
+    return trained_labeller(sample, made_up_pages, seed)
 
+
+def trained_labeller(sample: list[str], made_up_pages: int = 5000, seed: int = 0) -> Weights:
+    """``learn_block_labeller`` for sample pages that are at hand."""
     maker = PageMaker(" ".join(outline_of(sample).texts).split(), seed)
     made_up = [maker.page() for _ in range(made_up_pages)]
     marked = [page for page in sample if page.lower().count("<article") == 1]
@@ -75,46 +79,71 @@ def main_text_of(html: Column | str, labeller: Weights) -> Column:
 
 def block_vectors(outline: Outline) -> np.ndarray:
     """One row per block: its tag path, its hashed words, and the shapes of it and its ancestors."""
-    own_box, inline_marks, link_chars = np.array(outline.blocks, np.int64).reshape(-1, 3).T
-    parents, marks, paths, depths, firsts, ends = np.array(outline.boxes, np.int64).T
+    blocks = np.array(outline.blocks, np.int64).reshape(-1, 3).T
+    boxes = np.array(outline.boxes, np.int64).T
+    texts = pa.array(outline.texts, pa.large_string())
+    shapes = np.stack(_shapes(texts, blocks, boxes, np.array(outline.lengths)), axis=1)
+    parts = [_tag_paths(blocks, boxes), _word_bags(texts), np.minimum(shapes, 1.5)]
+    return np.concatenate(parts, axis=1, dtype=np.float32)
+
+
+def _tag_paths(blocks: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+    """As bits, the marks of each block's box, of its parent, of all around it and of all inside."""
+    (own_box, inline_marks, _), (parents, marks, paths, *_) = blocks, boxes
     path = np.stack([marks[own_box], marks[parents[own_box]], paths[own_box], inline_marks], axis=1)
-    path_bits = np.unpackbits(path[..., None].view(np.uint8), 2, len(MARKS), "little")
+    bits = np.unpackbits(path[..., None].view(np.uint8), 2, len(MARKS), "little")
+    return bits.reshape(len(own_box), 4 * len(MARKS))
 
-    texts = pa.array(outline.texts, pa.large_string())
-    words, n_blocks = plain_words(texts), len(texts)
-    cells = np.repeat(np.arange(n_blocks), words.counts) * _WORD_BUCKETS
+
+def _word_bags(texts: pa.Array) -> np.ndarray:
+    words = plain_words(texts)
+    cells = np.repeat(np.arange(len(texts)), words.counts) * _WORD_BUCKETS
     cells += (words.hashes % _WORD_BUCKETS).view(np.int64)
-    bags = np.bincount(cells, minlength=n_blocks * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
+    bags = np.bincount(cells, minlength=len(texts) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
+    return bags / np.maximum(words.counts, 4)[:, None]
+
 
+def _shapes(
+    texts: pa.Array, blocks: np.ndarray, boxes: np.ndarray, lengths: np.ndarray
+) -> list[np.ndarray]:
+    """Measures of each block, and of the boxes around it from the inside out."""
+    (own_box, _, link_chars), (parents, _, paths, depths, firsts, ends) = blocks, boxes
     chars = pc.utf8_length(texts).to_numpy()
-    link_chars = np.minimum(link_chars, chars)
+    plain_chars = chars - np.minimum(link_chars, chars)
     is_headline = paths[own_box] & marks_of("h1") != 0
-    chars_to, links_to, headlines_to = map(offsets, (chars, link_chars, is_headline))
-    page_chars = np.repeat(np.diff(chars_to[offsets(outline.lengths)]), outline.lengths)
-    shape = [
-        np.log(chars) / 4,
-        link_chars / chars,
+    chars_to, plain_to, headlines_to = map(offsets, (chars, plain_chars, is_headline))
+    page, numbers = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(chars))
+    page_plain = np.bincount(page, plain_chars)[page] + 1
+
+    # A box's weight is the plain text of the paragraphs that lie directly in it.
+    holder = np.where(ends[own_box] - firsts[own_box] == 1, parents[own_box], own_box)
+    weights, heaviest = np.bincount(holder, plain_chars, len(parents)), np.ones(len(lengths))
+    np.maximum.at(heaviest, page, weights[holder])
+
+    shapes = [
+        np.log(chars) / 5,
+        plain_chars / chars,
         np.log1p(depths[own_box]) / 2,
-        np.array([text[-1] in ".!?" for text in outline.texts]),
+        np.asarray(pc.is_in(pc.utf8_slice_codeunits(texts, -1), pa.array(list(".!?")))),
+        np.diff(holder, prepend=-1) == 0,
+        np.diff(holder, append=-1) == 0,
+        weights[holder] == heaviest[page],
     ]
-    box, numbers = own_box, np.arange(n_blocks)
+    box = own_box
     for _ in range(_ANCESTORS):
-        first, end, box = firsts[box], ends[box], parents[box]
-        box_chars = chars_to[end] - chars_to[first]
-        shape += [
-            box_chars / page_chars,
-            (links_to[end] - links_to[first]) / box_chars,
-            np.log(np.minimum(end - first, 30)) / 3,
+        first, end = firsts[box], ends[box]
+        plain = plain_to[end] - plain_to[first]
+        shapes += [
+            plain / page_plain,
+            plain / (chars_to[end] - chars_to[first]),
+            weights[box] / heaviest[page],
+            np.log(end - first) / 2,
             headlines_to[end] > headlines_to[first],
             first == numbers,
             end == numbers + 1,
         ]
-    parts = [
-        path_bits.reshape(n_blocks, 4 * len(MARKS)),
-        bags / np.maximum(words.counts, 2)[:, None],
-        np.minimum(np.stack(shape, axis=1), 2),
-    ]
-    return np.concatenate(parts, axis=1, dtype=np.float32)
+        box = parents[box]
+    return shapes
 
 
 def _by_length(pages: Sequence[str]) -> list[list[str]]:

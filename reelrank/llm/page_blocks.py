@@ -1,6 +1,6 @@
 """Cutting HTML into the blocks of text that a browser would show, with their places in the tree.
 
-Any input is accepted, in time proportional to its length.
+A line break ends a block too. Any input is accepted, in time proportional to its length.
 """
 
 import html
@@ -140,7 +140,7 @@ class _Parser:
             while (around := stack[stack[-1].box_at].name) == "p" or around in ended:
                 self._close(stack[-1].box_at)
         elif name == "br":
-            self._pieces.append(" ")
+            self._finish_block()
         else:
             self._inline_marks |= marks
         if name in _VOID or (name in _UNSHOWN and attributes.endswith("/")):
@@ -161,7 +161,7 @@ class _Parser:
                 at -= 1
             self._close(at)
         elif name in ("p", "br"):
-            self._pieces.append(" ")
+            self._finish_block()
 
     def _close(self, at: int) -> None:
         """End the element at this place of the stack, and all inside it."""

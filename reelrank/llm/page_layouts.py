@@ -41,6 +41,9 @@ _PHRASES = {
     "meta": "Share this article|Posted on 12 March 2020|By our staff|Tags:|5 min read|Follow us",
     "bottom": "© 2021 Example Ltd. All rights reserved.|Copyright 2019|Powered by Example",
 }
+# Styles of page: the chances that a part has its semantic tag, and that it has a telling name.
+_MARKINGS = ((1, 0), (1, 1), (0, 1), (0.5, 0.8), (0.7, 0.3), (0, 0), (0, 0), (0, 0))
+_LOOSE_LINKS = ["{} | ", "{} ", "{}<br>", "<p>{}</p>", "<div>{}</div>"]
 
 
 class PageMaker:
@@ -51,62 +54,74 @@ class PageMaker:
         self._words = [html.escape(word.replace(MAIN_MARK, "x")) for word in words] or stock
         self._draws = random.Random(seed)
         self._tagged = self._named = self._stock = 0.0
-        self._paragraph_tag, self._paragraph_words = "p", 0
+        self._paragraph, self._paragraph_words = "", 0
 
     def page(self) -> str:
         """A new page."""
         pick = self._draws.choice
-        self._tagged, self._named = pick([(1, 0), (1, 1), (0, 1), (0.5, 0.8), (0.7, 0.3), (0, 0)])
-        self._stock, self._paragraph_words = pick([0, 0, 0.5, 1]), pick([8, 25, 60, 60, 120])
-        self._paragraph_tag = pick(["p"] * 5 + ["div"])
-        lead = self._some(0.2, self._menu, self._advert, self._notice)
-        after = self._some(0.3, self._meta, self._side, self._advert, self._signup)
-        column = lead + self._article() + after + self._some(0.5, self._comments)
-        if self._chance(0.4):
-            column = f"<main>{column}</main>" if self._chance(self._tagged) else self._frame(column)
-        columns = [self._some(0.2, self._side, self._menu), column, self._some(0.5, self._side)]
-        if self._chance(0.1):
-            middle = f"<table><tr>{''.join(f'<td>{each}</td>' for each in columns)}</tr></table>"
+        self._tagged, self._named = pick(_MARKINGS)
+        self._stock, self._paragraph_words = pick([0, 0, 0.5, 1]), pick([10, 40, 60, 90, 150])
+        self._paragraph = pick(["<p>{}</p>"] * 4 + ["<div>{}</div>", "{}<br><br>"])
+        lead = self._some(0.15, self._menu, self._advert, self._notice)
+        after = self._some(0.2, self._meta, self._side, self._advert, self._signup)
+        after += self._some(0.5, self._comments)
+        if self._chance(0.3):
+            column = lead + self._main_frame(self._article()) + after
         else:
-            middle = self._frame("".join(columns))
-        top = self._some(0.3, self._notice) + self._some(0.6, self._top, self._menu)
-        end = self._some(0.85, self._bottom) + self._some(0.15, self._notice, self._advert)
-        body = self._frame(top + self._some(0.3, self._advert) + middle + end)
+            column = self._main_frame(lead + self._article() + after)
+        left = self._some(0.2, self._side, self._menu)
+        right = self._some(0.5, self._side) + self._some(0.1, self._advert)
+        top = self._some(0.6, self._top, self._menu) + self._some(0.2, self._advert, self._notice)
+        end = self._some(0.85, self._bottom)
+        if self._chance(0.12):
+            cells = [top], [left, pick([column, self._article_content()]), right], [end]
+            rows = ("".join(f"<td>{self._unwrapped(each)}" for each in row) for row in cells)
+            body = f"<table><tr>{'<tr>'.join(rows)}</table>"
+        else:
+            body = self._frame(top + self._frame(left + column + right) + end)
+        body = self._some(0.2, self._notice) + body + self._some(0.1, self._notice, self._advert)
         if self._chance(0.05):
-            body = pick([self._article, self._article_text])()
+            body = pick([self._article, self._article_content])()
         elif self._chance(0.02):
             body = f"<form>{body}</form>"
+        elif self._is_marked() and self._chance(0.06):
+            body = top + pick(["", self._article_content()]) + right + end
         names = pick(["", "", "", "single-post", "has-sidebar", "nav-open"]) if self._named else ""
         return f'<html><body class="{names}">{body}</body></html>' if self._chance(0.95) else body
 
     def _article(self) -> str:
-        tag = self._draws.choice(["h1"] * 7 + ["h2"])
-        title = f"<{tag}>{self._main(1, 12)}</{tag}>" if self._chance(0.85) else ""
-        if self._named or self._tagged:
-            title += self._some(0.2, self._meta)
+        within = self._some(0.12, self._meta, self._side, self._comments, self._signup)
+        return self._part("article", self._article_content() + within * self._is_marked())
+
+    def _article_content(self) -> str:
+        tag = self._draws.choice(["h1"] * 6 + ["h2"])
+        title = f"<{tag}>{self._main(1, 12)}</{tag}>" if self._chance(0.75) else ""
+        title += self._some(0.2 * self._is_marked(), self._meta)
         if title and self._chance(0.2):
             title = self._part("title", title)
         text = self._article_text() if not title or self._chance(0.98) else ""
-        if self._chance(0.35):
-            text = self._part("body", text)
-        within = self._some(0.12, self._meta, self._side, self._comments, self._signup)
-        return self._part("article", title + text + within)
+        return title + (self._part("body", text) if self._chance(0.3) else text)
 
     def _article_text(self) -> str:
-        blocks = []
-        for _ in range(self._draws.choice([1, 1, 2, 3, 4, 5, 6, 8, 12, 20])):
-            tag = self._paragraph_tag
-            blocks.append(f"<{tag}>{self._main(1, self._paragraph_words)}</{tag}>")
-            if self._chance(0.2):
+        """Where nothing marks the parts, only length tells an article, and only links intrude."""
+        blocks, sizes = [], [1, 1, 2, 3, 4, 5, 6, 8, 12, 20]
+        for _ in range(self._draws.choice(sizes if self._is_marked() else sizes[1:] + sizes[4:])):
+            blocks.append(self._paragraph.format(self._main(1, self._paragraph_words)))
+            if self._chance(0.15):
                 blocks.insert(-self._draws.randint(0, 1) or len(blocks), self._insert())
-            if self._named or self._tagged:
+            if self._is_marked():
                 intruders = self._advert, self._side, self._signup, self._notice
-                blocks.append(self._some(0.025, *intruders))
-        if self._chance(0.15):
-            tag, size = self._draws.choice(["section", "div"]), self._draws.randint(1, 8)
-            groups = ("".join(blocks[at : at + size]) for at in range(0, len(blocks), size))
-            blocks = [f"<{tag}>{group}</{tag}>" for group in groups]
-        return "".join(blocks)
+                blocks[-1] += self._some(0.025, *intruders)
+            else:
+                blocks[-1] += self._some(0.03, self._plug)
+        if not self._chance(0.2):
+            return "".join(blocks)
+        tag, size = self._draws.choice(["section", "div"]), self._draws.randint(1, 5)
+        groups = ("".join(blocks[at : at + size]) for at in range(0, len(blocks), size))
+        return self._some(0.5, self._plug).join(f"<{tag}>{group}</{tag}>" for group in groups)
+
+    def _plug(self) -> str:
+        return self._part("advert", self._link(self._saying("advert", 14)))
 
     def _insert(self) -> str:
         """Main text other than a paragraph."""
@@ -190,17 +205,28 @@ class PageMaker:
         parts = [links, self._lines("bottom", 1, 2, 30)]
         return self._part("bottom", "".join(self._draws.sample(parts, 2)))
 
+    def _main_frame(self, content: str) -> str:
+        return f"<main>{content}</main>" if self._chance(self._tagged / 2) else self._frame(content)
+
+    def _unwrapped(self, content: str) -> str:
+        """A table cell needs no box around the one thing that it holds."""
+        is_one_box = content.startswith("<div") and content.count("<div") == 1
+        return content.partition(">")[2] if is_one_box and not self._is_marked() else content
+
+    def _is_marked(self) -> bool:
+        return bool(self._tagged or self._named)
+
     def _frame(self, content: str) -> str:
         for _ in range(self._draws.choice([0, 0, 1, 1, 2])):
             content = self._part("frame", content, may_be_plain=True)
         return content
 
     def _part(self, kind: str, content: str, may_be_plain: bool = False) -> str:
-        """On a page that marks its parts at all, a part that has no tag of its own has a name."""
+        """On a page that marks its parts at all, one without a tag of its own mostly has a name."""
         tags, names = (choices.split() for choices in _PARTS[kind])
         tag = self._draws.choice(tags) if self._chance(self._tagged) else "div"
-        needs_name = tag in ("div", "section", "p") and (self._tagged or self._named)
-        is_named = self._chance(0.97 if needs_name and not may_be_plain else self._named * 0.8)
+        needs_name = tag in ("div", "section", "p") and self._is_marked()
+        is_named = self._chance(0.9 if needs_name and not may_be_plain else self._named * 0.8)
         return f'<{tag} class="{self._draws.choice(names) if is_named else ""}">{content}</{tag}>'
 
     def _heading(self, kind: str) -> str:
@@ -212,7 +238,7 @@ class PageMaker:
         return self._times(fewest, most, lambda: form.format(self._saying(kind, n_words)))
 
     def _links(self, kind: str, n_words: int) -> str:
-        each = self._draws.choice(["<li>{}</li>"] * 3 + ["{} | ", "{} ", "<p>{}</p>"])
+        each = self._draws.choice(["<li>{}</li>"] * 3 + _LOOSE_LINKS)
         links = self._times(2, 6, lambda: each.format(self._link(self._saying(kind, n_words))))
         return f"<ul>{links}</ul>" if each.startswith("<li>") else links
 

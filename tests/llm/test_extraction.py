@@ -48,7 +48,7 @@ def extracted(spark, pages, labeller) -> list[str]:
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ("<p>a<b>b</b>\n c<br>d<p>&lt;e&gt;&nbsp;&#233;&amp;amp;", ["ab c d", "<e> é&amp;"]),
+        ("<p>a<b>b</b>\n c<br>d<p>&lt;e&gt;&nbsp;&#233;&amp;amp;", ["ab c", "d", "<e> é&amp;"]),
         ("<title>t</title><script>a='</p>'</script><STYLE>p{}</style >x<!-- <p>y -->z", ["xz"]),
         ("<a title='1 > 0'>a</a> 1 < 2 <3", ["a 1 < 2 <3"]),
         ("<div>a<div hidden>b<p>c</div>d<i style='display: none'>e</i></div>", ["a", "d"]),
