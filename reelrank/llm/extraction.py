@@ -5,7 +5,8 @@ and its shape, and a bidirectional LSTM labels it in the light of the whole page
 from Leonhardt et al., "Boilerplate Removal using a Neural Sequence Labeling Model" (2020).
 """
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import compress, pairwise
 
 import numpy as np
@@ -31,9 +32,9 @@ _CLUTTER = marks_of(
 
 
 def learn_block_labeller(
-    pages: DataFrame, sample_pages: int = 200, made_up_pages: int = 5000, seed: int = 0
-) -> Weights:
-    """Train the labeller without labels made by hand.
+    pages: DataFrame, sample_pages: int = 200, made_up_pages: int = 4000, n_networks: int = 3
+) -> list[Weights]:
+    """Train the labeller without labels made by hand: several networks, each in a task.
 
     It is fitted on a bounded sample: ``sample_pages`` of up to 256 KiB each, chosen by a hash.
     Their words are laid out anew as ``made_up_pages`` whose main text is known. Those of them that
@@ -43,11 +44,20 @@ def learn_block_labeller(
     drawn = pages.select(whole_text("html").alias("html"), draw)
     drawn = drawn.where(F.octet_length("html").between(1, _MAX_SAMPLE_PAGE_BYTES))
     sample = sorted({row.html for row in drawn.orderBy("draw").limit(sample_pages).collect()})
-    return trained_labeller(sample, made_up_pages, seed)
 
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seed in (seed for batch in batches for seed in batch["id"].to_pylist()):
+            saved = io.BytesIO()
+            np.savez(saved, **trained_network(sample, made_up_pages, seed))
+            yield pa.record_batch({"weights": [saved.getvalue()]})
 
-def trained_labeller(sample: list[str], made_up_pages: int = 5000, seed: int = 0) -> Weights:
-    """``learn_block_labeller`` for sample pages that are at hand."""
+    seeds = pages.sparkSession.range(n_networks, numPartitions=n_networks)
+    networks = seeds.mapInArrow(train, "weights binary").collect()
+    return [dict(np.load(io.BytesIO(network.weights))) for network in networks]
+
+
+def trained_network(sample: list[str], made_up_pages: int, seed: int) -> Weights:
+    """One network of the labeller. The seed decides its first weights and its made-up pages."""
     maker = PageMaker(" ".join(outline_of(sample).texts).split(), seed)
     made_up = [maker.page() for _ in range(made_up_pages)]
     marked = [page for page in sample if page.lower().count("<article") == 1]
@@ -58,7 +68,7 @@ def trained_labeller(sample: list[str], made_up_pages: int = 5000, seed: int = 0
     return trained(weights, batches, _EPOCHS)
 
 
-def main_text_of(html: Column | str, labeller: Weights) -> Column:
+def main_text_of(html: Column | str, labeller: Sequence[Weights]) -> Column:
     """The blocks of a whole page that the labeller takes for its article, joined by spaces.
 
     References are decoded, and white space becomes single spaces. Broken markup is read as far as
@@ -69,14 +79,19 @@ def main_text_of(html: Column | str, labeller: Weights) -> Column:
         outline = outline_of(pages.to_pylist())
         if not outline.texts:
             return [""] * len(pages)
-        lengths = np.array(outline.lengths)
-        is_main = log_odds(labeller, block_vectors(outline), lengths) > 0
-        own_blocks = (slice(*ends) for ends in pairwise(offsets(lengths)))
+        is_main = main_blocks(outline, labeller)
+        own_blocks = (slice(*ends) for ends in pairwise(offsets(outline.lengths)))
         return [" ".join(compress(outline.texts[own], is_main[own])) for own in own_blocks]
 
     return text_function(extract, "string")(html)
 
 
+def main_blocks(outline: Outline, labeller: Sequence[Weights]) -> np.ndarray:
+    """Whether the networks together take each block for main text."""
+    rows, lengths = block_vectors(outline), np.array(outline.lengths)
+    return sum(log_odds(weights, rows, lengths) for weights in labeller) > 0
+
+
 def block_vectors(outline: Outline) -> np.ndarray:
     """One row per block: its tag path, its hashed words, and the shapes of it and its ancestors."""
     blocks = np.array(outline.blocks, np.int64).reshape(-1, 3).T

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reelrank.llm.corpus import read_table
-from reelrank.llm.extraction import block_vectors, learn_block_labeller, main_text_of
+from reelrank.llm.extraction import learn_block_labeller, main_blocks, main_text_of
 from reelrank.llm.lstm import Pass, initial_weights, log_odds
 from reelrank.llm.page_blocks import outline_of
 from reelrank.llm.page_layouts import MAIN_MARK, PageMaker
@@ -104,8 +104,7 @@ def test_held_out_layouts_are_labelled_well(labeller):
     outline = outline_of([maker.page() for _ in range(400)])
     truth = np.array([MAIN_MARK in text for text in outline.texts])
     outline.texts = [text.replace(MAIN_MARK, "") for text in outline.texts]
-    odds = log_odds(labeller, block_vectors(outline), np.array(outline.lengths))
-    assert ((odds > 0) == truth).mean() > 0.985
+    assert (main_blocks(outline, labeller) == truth).mean() > 0.985
 
 
 def test_hand_written_layouts_give_their_articles(spark, labeller):
