@@ -23,6 +23,9 @@ MAX_LANGUAGES = 250
 
 # A long text would soon be its own best dictionary, so it is encoded in independent pieces.
 _PIECE_BYTES = 2048
+# Zstandard stores a piece as it is if compressing gains only a few bytes, and then all languages
+# tie. With this after it, even two words are worth compressing.
+_FILLER = bytes(64)
 # The lowest level that looks at several places in the dictionary for each match.
 _LEVEL = 5
 _WHITE_SPACE = string.whitespace.encode()
@@ -98,7 +101,8 @@ class _Classifier:
         if not self._compressors:
             contents = list(self._dictionaries.values())
             self._compressors = list(map(_compressor, contents + [b""] * (len(contents) == 1)))
-        pieces = [text[at : at + _PIECE_BYTES] for at in range(0, len(text), _PIECE_BYTES)]
+        starts = range(0, len(text), _PIECE_BYTES)
+        pieces = [text[start : start + _PIECE_BYTES] + _FILLER for start in starts]
         return [sum(map(len, map(each.compress, pieces))) for each in self._compressors]
 
 

@@ -48,6 +48,13 @@ def test_the_whole_text_decides_and_a_narrow_margin_is_rejected(spark, dictionar
     assert unknown[0] in SYLLABLES and not unknown[2]
 
 
+def test_two_words_are_mostly_enough(spark, dictionaries):
+    langs = [*SYLLABLES] * 30
+    texts = [prose(2, f"short {n}", lang) for n, lang in enumerate(langs)]
+    predicted = [lang for lang, _, _ in answers(spark, texts, dictionaries)]
+    assert sum(map(str.__eq__, predicted, langs)) > 0.9 * len(langs)
+
+
 def test_texts_without_letters_are_undetermined(spark, dictionaries):
     assert dictionaries.keys() == SYLLABLES.keys()
     assert set(answers(spark, [None, "", " 12 ½ 😀 _"], dictionaries)) == {("und", 0.0, False)}
