@@ -1,21 +1,15 @@
 """The pipeline, and every job and stage on awkward tables."""
 
-import inspect
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reelrank.llm import queries
+from reelrank.llm.__main__ import jobs, main
 from reelrank.workspace import stored
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, edited, prose
 
-JOBS = [
-    job
-    for _, job in inspect.getmembers(queries, inspect.isfunction)
-    if job.__module__ == queries.__name__
-]
 # Names that the operators use for columns of their own.
 CLASHING = "key size unit copies kept component row score spans leaks start payload digest".split()
 ITEM = prose(30, "item")
@@ -45,10 +39,11 @@ def awkward_corpus(spark, tmp_path_factory, request) -> tuple[str, int]:
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), docs, items), len(docs)
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_every_job_answers_every_row(spark, awkward_corpus, job):
+@pytest.mark.parametrize("job", jobs())
+def test_every_job_answers_every_row(spark, awkward_corpus, out, job):
     data_dir, n_rows = awkward_corpus
-    assert len(job(spark, data_dir).collect()) == n_rows
+    main([job, data_dir, out], spark)
+    assert spark.read.parquet(out).count() == n_rows
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
