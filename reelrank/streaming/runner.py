@@ -112,10 +112,7 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def _write_labelled(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            session_settings(self.spark, _BATCH_SETTINGS),
-            session_settings(batch.sparkSession, _BATCH_SETTINGS),
-        ):
+        with session_settings(batch.sparkSession, _BATCH_SETTINGS):
             # State advances only when a batch is computed. That must happen once and in full, even
             # if the tables then skip a repeated batch.
             self.write_batch(checkpointed(batch) if self.keeps_state else batch, f"batch{batch_id}")

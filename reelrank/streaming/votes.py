@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import utc_month
 from reelrank.functions.ratings import stored_rating
 from reelrank.operators.skew import narrowed
-from reelrank.plans.votes import add_totals, is_complete_vote, mean_of_totals, vote_totals
+from reelrank.plans.votes import add_totals, is_complete_vote, mean_of_totals
 from reelrank.sources.csv_files import rating_totals
 from reelrank.sources.inputs import SCHEMAS
 from reelrank.sources.tables import KeyedTable
