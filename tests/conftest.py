@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Iterator
 
 import pytest
@@ -8,6 +9,9 @@ from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, sess
 from reelrank.sources.warehouse import Warehouse
 from tests.samples import awkward_tables, write_tables
 
+# Spark gives up on a stage at its fourth failure in a row.
+LOSSES = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -40,6 +44,23 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def losing_shuffle_output(spark):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose_now_and_then():
+        for _ in range(LOSSES):
+            if not finished.wait(0.6):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_now_and_then)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 def sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

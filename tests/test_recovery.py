@@ -1,7 +1,5 @@
 """Jobs that lose their shuffle output on the way, as they do when an executor is lost."""
 
-import threading
-
 import pytest
 
 from reelrank.graph.duckdb_sql import REPUTATION_SCORES
@@ -12,26 +10,6 @@ from reelrank.plans.catalog import catalog_surrogate_ids
 from reelrank.plans.duckdb_sql import CATALOG_WITH_IDS
 from tests.comparing import assert_matches_sql
 
-# Spark gives up on a stage at its fourth failure in a row.
-LOSSES = 3
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose_now_and_then():
-        for _ in range(LOSSES):
-            if not finished.wait(0.6):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose_now_and_then)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize(
     ("job", "sql"),
