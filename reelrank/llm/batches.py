@@ -79,6 +79,12 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets(sizes).astype(np.int32), values)
 
 
+def binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of consecutive values as Arrow binaries of so many values each."""
+    buffers = [None, pa.py_buffer(offsets(sizes) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
 def offsets(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive stretches starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.llm.batches import lists, offsets, ranks
+from reelrank.llm.batches import binaries, lists, offsets, ranks
 from reelrank.llm.words import Words, scrambled, spaced_words
 
 SUFFIX_SCHEMA = (
@@ -139,9 +139,7 @@ def _grouped(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _packed(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, step: int) -> pa.Array:
-    content = codes[np.repeat(starts, sizes) + step * ranks(sizes)]
-    buffers = [None, pa.py_buffer(offsets(sizes) * _CODE.itemsize), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+    return binaries(codes[np.repeat(starts, sizes) + step * ranks(sizes)], sizes)
 
 
 def _unpacked(packed: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

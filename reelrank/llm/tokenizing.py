@@ -7,10 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reelrank.llm.batches import offsets
+from reelrank.llm.batches import binaries, offsets
 
 # The words met first are mostly the common ones, so a full cache is simply left as it is.
-_MAX_CACHED_WORDS, _MAX_CACHED_CHARS = 1_000_000, 32
+_CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 500
 _PROBE = "It's 42 o'clock, New York!\n\n\tΟΔΟΣ  e\u0301 \u0301a\r\n\x0b\x0c( x ) 's 1 2 … 東 京 "
 
@@ -31,8 +31,9 @@ class Encoder:
         highest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype(np.uint16 if highest_id < 1 << 16 else np.uint32)
         self._end_id = end_id
-        self._known: dict[str, bytes] = {}
-        self._ignores_spacing = b"".join(self._words_ids(_PROBE.split())) == self._text_ids(_PROBE)
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        by_words = b"".join(self._words_ids(_PROBE.split()).to_pylist())
+        self._ignores_spacing = by_words == self._text_ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with ``end_id`` after each, and how many each text has.
@@ -52,25 +53,24 @@ class Encoder:
         ids = np.frombuffer(parts.buffers()[2] or b"", self.dtype, bounds[-1])
         return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
 
-    def _looked_up(self, distinct_words: pa.Array) -> pa.Array:
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            has_room = len(self._known) < _MAX_CACHED_WORDS
-            for at, ids in zip(places, self._words_ids([words[at] for at in places])):
-                found[at] = ids
-                if has_room and len(words[at]) <= _MAX_CACHED_CHARS:
-                    self._known[words[at]] = ids
-        return pa.array(found, pa.large_binary())
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        places = pc.index_in(self._known["word"], words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words, starts = words.take(unknown), range(0, len(unknown), _WORDS_PER_CALL)
+        calls = [self._words_ids(new_words[at : at + _WORDS_PER_CALL].to_pylist()) for at in starts]
+        new_ids = pa.chunked_array(calls, pa.binary()).combine_chunks()
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        if self._known.nbytes < _CACHE_BYTES and len(new_words):
+            learned = pa.table([new_words, new_ids], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, learned])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
 
-    def _words_ids(self, words: list[str]) -> list[bytes]:
+    def _words_ids(self, words: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype).tobytes()
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        bounds = (offsets(counts) * self.dtype.itemsize).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        return binaries(np.array(encoding.ids, self.dtype), counts)
 
     def _text_ids(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
