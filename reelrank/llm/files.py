@@ -1,6 +1,7 @@
 """Files that tasks write and read themselves, on storage that all executors share."""
 
 import contextlib
+import io
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from reelrank.sources.paths import qualified
 
+_BUFFER_BYTES = 1 << 20
+
 
 def file_namer(spark: SparkSession, folder: str, suffix: str) -> Callable[[int], str]:
     """What a task calls its n-th file in ``folder``.
@@ -31,7 +34,7 @@ def new_file(location: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
+    with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
         yield file
     file_system.move(draft, path)
 
@@ -42,6 +45,11 @@ def open_file(location: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def open_stream(location: str) -> io.BufferedReader:
+    """Open a file to be read from start to end, in however small steps."""
+    return io.BufferedReader(open_file(location), _BUFFER_BYTES)
+
+
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith(("file:", "/")):
         return fs.LocalFileSystem(use_mmap=True), "/" + location.removeprefix("file:").lstrip("/")

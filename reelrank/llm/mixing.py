@@ -133,25 +133,21 @@ def _with_weights(sources: DataFrame, weights: Mapping[str, float] | Sequence[fl
     return numbered(sources, ["stratum"]).withColumn("weight", F.lit([*map(float, weights)])[turn])
 
 
-def _rounded_up(fractions: DataFrame, most_rows: int) -> DataFrame:
+def _rounded_up(fractions: DataFrame, most_rows: int, level: int = 1) -> DataFrame:
     """The stratum and unit of the fractions that end as 1.
 
     Each node settles all its fractions but one, which moves up to the node's parent. The largest
     go first, so that what is left is likely to be small. The root's last is rounded to the nearest.
     """
-    rounded_up, level = None, 1
-    while True:
-        members = F.sort_array(F.collect_list(F.struct("size", "unit", "mass")), asc=False)
-        outcome = F.aggregate(members, F.expr(_NOTHING_HELD), lambda a, b: _duel(a, b, level))
-        nodes = fractions.groupBy("stratum", "node").agg(outcome.alias("outcome"))
-        nodes = stored(nodes.select("stratum", "node", "outcome.*"))
-        settled = nodes.select("stratum", F.explode("rounded_up").alias("unit"))
-        rounded_up = rounded_up.union(settled) if rounded_up else settled
-        fractions = nodes.select("stratum", F.expr(f"node div {_FAN_IN} AS node"), "held.*")
-        if _FAN_IN**level >= most_rows:
-            last = fractions.where(2 * F.col("mass") >= F.col("size"))
-            return rounded_up.union(last.select("stratum", "unit"))
-        level += 1
+    members = F.sort_array(F.collect_list(F.struct("size", "unit", "mass")), asc=False)
+    outcome = F.aggregate(members, F.expr(_NOTHING_HELD), lambda a, b: _duel(a, b, level))
+    nodes = fractions.groupBy("stratum", "node").agg(outcome.alias("outcome"))
+    nodes = stored(nodes.select("stratum", "node", "outcome.*"))
+    settled = nodes.select("stratum", F.explode("rounded_up").alias("unit"))
+    left = nodes.select("stratum", F.expr(f"node div {_FAN_IN} AS node"), "held.*")
+    if _FAN_IN**level < most_rows:
+        return settled.union(_rounded_up(left, most_rows, level + 1))
+    return settled.union(left.where(2 * F.col("mass") >= F.col("size")).select("stratum", "unit"))
 
 
 def _duel(state: Column, other: Column, level: int) -> Column:

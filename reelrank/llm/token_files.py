@@ -13,6 +13,7 @@ import itertools
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -110,17 +111,17 @@ class TokenFile:
     def __init__(self, path: str):
         self._file = open_file(path)
         self._reader = pa.ipc.open_file(self._file)
-        self._batch_rows = len(self._reader.get_batch(0))
+        self._batch_rows, last = len(self._reader.get_batch(0)), self._reader.num_record_batches - 1
+        self._n_sequences = last * self._batch_rows + len(self._reader.get_batch(last))
 
-    def __enter__(self) -> "TokenFile":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
         self._file.close()
 
     def __len__(self) -> int:
-        last = self._reader.num_record_batches - 1
-        return last * self._batch_rows + len(self._reader.get_batch(last))
+        return self._n_sequences
 
     def __getitem__(self, index: int) -> tuple[pa.Array, pa.BooleanArray]:
         batch_no, row = divmod(range(len(self))[index], self._batch_rows)

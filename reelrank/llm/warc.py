@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.llm.corpus import id_of, whole_text
-from reelrank.llm.files import file_namer, new_file, open_file
+from reelrank.llm.files import file_namer, new_file, open_stream
 from reelrank.llm.warc_format import Record, WarcError, dictionary_frame, read_records, record_bytes
 from reelrank.operators.skew import broadcast_if_small
 from reelrank.session import shuffle_partitions
@@ -85,7 +85,7 @@ def read_warc(archives: DataFrame, strict: bool = False) -> DataFrame:
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with open_file(path) as archive:
+            with open_stream(path) as archive:
                 for records in _in_batches(read_records(archive)):
                     if strict and (bad := next((each for each in records if each.error), None)):
                         raise WarcError(f"{path} at byte {bad.offset}: {bad.error}")
