@@ -10,10 +10,9 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
-from reelrank.llm.batches import lists, offsets
+from reelrank.llm.batches import lists, offsets, ranks
 from reelrank.llm.words import scrambled, spaced_words
 
 SKETCH_TYPE = "struct<n_shingles: long, fingerprint: binary, buckets: array<long>>"
@@ -95,40 +94,66 @@ class Resemblance:
         return pa.StructArray.from_arrays([sizes, fingerprints, listed], names)
 
 
-class Verifier:
-    """Decides which of some non-empty sets resemble each other.
+class SequentialTest:
+    """Prunes pairs of some non-empty sets by one batch of their signatures after the other.
 
-    Its hashes are not those of the bands, on which candidates agree more often than by chance.
+    Its hashes are not those of the bands, on which candidates agree more often than by chance. Only
+    a byte of each is compared, which can add an agreement but never take one away.
     """
 
-    def __init__(self, sets: list[np.ndarray], percent: int, fewest_agreements: list[int]):
-        self._sets, self._percent, self._fewest_agreements = sets, percent, fewest_agreements
-        self._sizes = np.array([len(each) for each in sets])
-        signatures = _signatures(sets, range(_BATCH_HASHES * _N_BATCHES))
+    def __init__(self, sets: list[np.ndarray], fewest_agreements: list[int]):
+        signatures = (_signatures(sets, range(_BATCH_HASHES * _N_BATCHES)) >> 1).astype(np.uint8)
         self._batches = [batch.copy() for batch in np.split(signatures, _N_BATCHES, axis=1)]
+        self._fewest_agreements = fewest_agreements
 
-    def plausible(self, one: int, others: np.ndarray) -> np.ndarray:
-        """The others whose sizes allow a link to ``one``, and that survive every batch."""
-        size, sizes = self._sizes[one], self._sizes[others]
-        others = others[100 * np.minimum(size, sizes) >= self._percent * np.maximum(size, sizes)]
-        agreements = np.zeros(len(others), np.int64)
+    def survivors(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The others that may still be similar enough to ``one`` after every batch."""
+        agreements = np.zeros(len(others), np.int16)
         for batch, fewest in zip(self._batches, self._fewest_agreements):
-            if not len(others):
-                break
-            agreements += (batch[others] == batch[one]).sum(axis=1)
+            agrees = batch.take(others, axis=0) == batch[one]
+            for eight_hashes in np.bitwise_count(agrees.view(np.uint64)).T:
+                agreements += eight_hashes
             survives = agreements >= fewest
             others, agreements = others[survives], agreements[survives]
+            if not len(others):
+                break
         return others
 
+
+class ExactTest:
+    """Compares full sets, of which many may be much alike.
+
+    A set is held as its *departures*: where it differs from the majority of the sets. Two sets
+    differ in just the departures that they do not share, and those are few to look up.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self._percent, self._sizes = percent, np.array([len(each) for each in sets])
+        hashes = np.concatenate(sets)
+        _, shingles, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        owners, is_usual = np.repeat(np.arange(len(sets)), self._sizes), 2 * counts > len(sets)
+        has_usual = is_usual[shingles]
+        lacks = np.ones((len(sets), is_usual.sum()), bool)
+        lacks[owners[has_usual], np.cumsum(is_usual)[shingles[has_usual]] - 1] = False
+        lackers, lacked = np.nonzero(lacks)
+        owners = np.concatenate([owners[~has_usual], lackers])
+        departures = np.concatenate([shingles[~has_usual], np.flatnonzero(is_usual)[lacked]])
+
+        self._n_departures = np.bincount(owners, minlength=len(sets))
+        self._departures = departures[np.argsort(owners, kind="stable")]
+        self._first_departure = offsets(self._n_departures)
+        self._n_sharers = np.bincount(departures, minlength=1)
+        self._sharers, self._first_sharer = owners[np.argsort(departures)], offsets(self._n_sharers)
+
     def confirmed(self, one: int, others: np.ndarray) -> np.ndarray:
-        """The others whose full sets reach the threshold with that of ``one``."""
-        if not len(others):
-            return others
-        sizes = self._sizes[others]
-        theirs = np.concatenate([self._sets[other] for other in others.tolist()])
-        is_shared = pc.is_in(theirs, pa.array(self._sets[one]))
-        shared = np.add.reduceat(np.asarray(is_shared), offsets(sizes)[:-1], dtype=np.int64)
-        return others[100 * shared >= self._percent * (self._sizes[one] + sizes - shared)]
+        """The others whose Jaccard similarity to ``one`` reaches the threshold."""
+        own = self._departures[self._first_departure[one] : self._first_departure[one + 1]]
+        n_sharers = self._n_sharers[own]
+        sharers = self._sharers[np.repeat(self._first_sharer[own], n_sharers) + ranks(n_sharers)]
+        shared = np.bincount(sharers, minlength=len(self._sizes))[others]
+        differing = len(own) + self._n_departures[others] - 2 * shared
+        both = self._sizes[one] + self._sizes[others]
+        return others[100 * (both - differing) >= self._percent * (both + differing)]
 
 
 def _signatures(sets: list[np.ndarray], functions: range) -> np.ndarray:

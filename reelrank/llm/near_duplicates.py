@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.batches import pieces, runs, text_function, whole_groups
 from reelrank.llm.corpus import id_of, whole_text
-from reelrank.llm.minhash import SKETCH_TYPE, Resemblance, Verifier
+from reelrank.llm.minhash import SKETCH_TYPE, ExactTest, Resemblance, SequentialTest
 from reelrank.operators.components import connected_components
 from reelrank.operators.skew import broadcast_if_small, narrowed
 from reelrank.session import shuffle_partitions
@@ -117,14 +117,23 @@ def _components(
     if not crowded.n_leaders:
         return components
 
-    apart = followers.join(sizes, "leader", "left_semi").join(
-        components.withColumnRenamed("node", "doc_id"), "doc_id", "left"
-    )
+    crowds = _crowds(stored(followers.join(sizes, "leader", "left_semi")))
+    apart = crowds.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     apart = stored(apart.withColumn("component", F.coalesce("component", "doc_id")))
     more_links = _links(_remaining_tiles(apart, block_docs), candidates, rule)
     return stored(connected_components(components.union(more_links)))
 
 
+def _crowds(followers: DataFrame) -> DataFrame:
+    """Hand each leader's followers on to its own leader, as they are mostly the same documents."""
+    leaders = followers.where(F.col("doc_id") == F.col("leader")).select("doc_id")
+    heads = followers.join(leaders, "doc_id").groupBy("doc_id").agg(F.min("leader"))
+    handed_on = followers.join(stored(heads.toDF("leader", "head")), "leader")
+    return handed_on.groupBy(F.col("head").alias("leader"), "doc_id").agg(
+        F.bit_or("bands").alias("bands"), F.max("places").alias("places")
+    )
+
+
 def _block_counts(followers: DataFrame, keys: list[str], block_docs: int) -> DataFrame:
     return followers.groupBy(*keys).agg(F.ceil(F.sum("places") / block_docs).alias("n_blocks"))
 
@@ -163,14 +172,18 @@ def _links(tiles: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
-            words = batch["text"]
-            sets = [each for piece in pieces(words) for each in rule.shingle_sets(words[piece])]
-            verifier = Verifier(sets, rule.percent, fewest_agreements)
+            column = batch["text"]
+            sets = [each for piece in pieces(column) for each in rule.shingle_sets(column[piece])]
+            pruning = SequentialTest(sets, fewest_agreements)
             before = batch["component"].to_numpy()
             bands, blocks = batch["bands"].to_numpy(), batch["block"].to_numpy()
             after = before.copy()
             for tile in runs(batch["tile"].to_numpy()):
-                _connect(after[tile], bands[tile], blocks[tile], verifier, tile.start)
+                labels, exact = after[tile], ExactTest(sets[tile], rule.percent)
+                for row, others in _open_pairs(labels, bands[tile], blocks[tile]):
+                    survivors = pruning.survivors(tile.start + row, tile.start + others)
+                    for label in set(labels[exact.confirmed(row, survivors - tile.start)].tolist()):
+                        labels[labels == label] = labels[row]
             moved = before != after
             yield pa.record_batch({"node": before[moved], "component": after[moved]})
 
@@ -179,16 +192,16 @@ def _links(tiles: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     return rows.sortWithinPartitions("tile").mapInArrow(link, "node long, component long")
 
 
-def _connect(
-    labels: np.ndarray, bands: np.ndarray, blocks: np.ndarray, verifier: Verifier, first: int
-) -> None:
-    """Give linked rows of a tile one label. In a tile of two blocks, only pairs across are due."""
+def _open_pairs(
+    labels: np.ndarray, bands: np.ndarray, blocks: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a tile with the later ones that share a band with it, and by then no label.
+
+    In a tile of two blocks, only the pairs across are due.
+    """
     has_one_block = (blocks == blocks[0]).all()
     for row in range(len(labels) - 1):
-        is_due = (labels != labels[row]) & (bands & bands[row] != 0)
-        is_due &= has_one_block | (blocks != blocks[row])
-        others = first + row + np.flatnonzero(is_due[row:])
-        if len(others):
-            linked = verifier.confirmed(first + row, verifier.plausible(first + row, others))
-            if len(linked):
-                labels[np.isin(labels, labels[linked - first])] = labels[row]
+        is_due = (labels[row:] != labels[row]) & (bands[row:] & bands[row] != 0)
+        is_due &= has_one_block | (blocks[row:] != blocks[row])
+        if len(others := np.flatnonzero(is_due)):
+            yield row, row + others

@@ -4,8 +4,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from reelrank.llm.minhash import Resemblance, Verifier
+from reelrank.llm.minhash import ExactTest, Resemblance, SequentialTest
 from reelrank.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from reelrank.llm.queries import group_near_duplicates
 from tests.comparing import rows_of
@@ -82,8 +84,16 @@ def test_signatures_keep_close_pairs_and_prune_distant_ones():
     rule, base = Resemblance(shingle_words=1), " ".join(f"w{n}" for n in range(90))
     close, distant = ([edited(base, n_edits, n) for n in range(300)] for n_edits in (10, 35))
     texts = pa.array([base, *close, *distant])
-    verifier = Verifier(rule.shingle_sets(texts), rule.percent, rule.fewest_agreements())
-    assert verifier.plausible(0, np.arange(1, 601)).tolist() == list(range(1, 301))
+    pruning = SequentialTest(rule.shingle_sets(texts), rule.fewest_agreements())
+    assert pruning.survivors(0, np.arange(1, 601)).tolist() == list(range(1, 301))
     first, *others = rule.sketches(texts[:301]).field("buckets").to_pylist()
     shared = [len(set(first) & set(buckets)) / rule.n_bands for buckets in others]
     assert min(shared) > 0 and np.mean(shared) == pytest.approx(0.8**5, abs=0.03)
+
+
+@given(st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1, max_size=8), st.integers(1, 99))
+def test_departures_from_the_majority_give_the_exact_similarity(sets, percent):
+    exact = ExactTest([np.array(sorted(each), np.uint64) for each in sets], percent)
+    for one, ours in enumerate(sets):
+        similar = [100 * len(ours & theirs) >= percent * len(ours | theirs) for theirs in sets]
+        assert exact.confirmed(one, np.arange(len(sets))).tolist() == [*np.flatnonzero(similar)]
