@@ -26,10 +26,12 @@ from reelrank.workspace import measured, stored
 
 # A document with more shingles than this counts as several towards the size of a block.
 _SHINGLES_PER_PLACE = 2000
+# Smaller blocks would share out the work more evenly, but meet each other in too many tiles.
+_FEWEST_BLOCK_DOCS = 100
 
 
 def near_duplicate_classes(
-    docs: DataFrame, rule: Resemblance = Resemblance(), block_docs: int = 512
+    docs: DataFrame, rule: Resemblance = Resemblance(), block_docs: int = 1024
 ) -> DataFrame:
     """For every row: doc_id, n_shingles, and the lowest id that a chain of links reaches.
 
@@ -45,7 +47,10 @@ def near_duplicate_classes(
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = stored(_later_copies(linkable))
     distinct = linkable.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
-    components = _components(_followers(distinct), texts, rule, block_docs)
+    followers, load = measured(_followers(distinct), stored, places=F.zeroifnull(F.sum("places")))
+    half_a_task = load.places // (2 * shuffle_partitions(docs.sparkSession))
+    block_docs = min(block_docs, max(half_a_task, _FEWEST_BLOCK_DOCS))
+    components = _components(followers, texts, rule, block_docs)
 
     rows = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
     rows = rows.withColumn("node", F.nvl("original", "doc_id")).join(components, "node", "left")
@@ -94,7 +99,7 @@ def _followers(sketches: DataFrame) -> DataFrame:
     shared = stored(buckets.where(F.col("n_docs") > 1).drop("n_docs"))
     followers = entries.join(shared, "bucket").groupBy("leader", "doc_id")
     bands = F.bit_or(F.expr("shiftleft(1L, band % 64)"))
-    return stored(followers.agg(bands.alias("bands"), F.max("places").alias("places")))
+    return followers.agg(bands.alias("bands"), F.max("places").alias("places"))
 
 
 def _components(
