@@ -20,6 +20,7 @@ from reelrank.llm.corpus import whole_text
 from reelrank.llm.lstm import Batch, Weights, initial_weights, log_odds, trained
 from reelrank.llm.page_blocks import MARKS, Outline, marks_of, outline_of
 from reelrank.llm.page_layouts import MAIN_MARK, PageMaker
+from reelrank.llm.sampling import sample_by_label
 from reelrank.llm.words import plain_words
 
 _WORD_BUCKETS, _ANCESTORS = 64, 4
@@ -40,10 +41,10 @@ def learn_block_labeller(
     Their words are laid out anew as ``made_up_pages`` whose main text is known. Those of them that
     mark one ``<article>`` are examples as they are, too. Without any page, stock phrases serve.
     """
-    draw = F.xxhash64("page_id", "html").alias("draw")
-    drawn = pages.select(whole_text("html").alias("html"), draw)
-    drawn = drawn.where(F.octet_length("html").between(1, _MAX_SAMPLE_PAGE_BYTES))
-    sample = sorted({row.html for row in drawn.orderBy("draw").limit(sample_pages).collect()})
+    html = F.when(F.octet_length("html").between(1, _MAX_SAMPLE_PAGE_BYTES), whole_text("html"))
+    rows = pages.select("page_id", "html", F.lit("page").alias("label"))
+    samples = sample_by_label(rows, html, F.xxhash64("page_id", "html"), sample_pages, max_labels=1)
+    sample = samples.get("page", [])
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seed in (seed for batch in batches for seed in batch["id"].to_pylist()):
