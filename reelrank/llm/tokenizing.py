@@ -1,6 +1,7 @@
 """Encoding texts with a tokenizer of the ``tokenizers`` library, each distinct word only once."""
 
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,13 @@ from reelrank.llm.batches import binaries, offsets
 # The words met first are mostly the common ones, so a full cache is simply left as it is.
 _CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 500
-_PROBE = "It's 42 o'clock, New York!\n\n\tΟΔΟΣ  e\u0301 \u0301a\r\n\x0b\x0c( x ) 's 1 2 … 東 京 "
+# Letters whose lower case no normal form disputes, and marks that cling to the ends of words.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = "!#$%&*,.:;?"
+_PROBE = (
+    f"{_LETTERS}{_MARKS} "
+    "It's 42 o'clock, New York!\n\n\tΟΔΟΣ  e\u0301 \u0301a\r\n\x0b\x0c( x ) 's 1 2 … 東 京 "
+)
 
 
 class Encoder:
@@ -32,19 +39,19 @@ class Encoder:
         self.dtype = np.dtype(np.uint16 if highest_id < 1 << 16 else np.uint32)
         self._end_id = end_id
         self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
-        by_words = b"".join(self._words_ids(_PROBE.split()).to_pylist())
-        self._ignores_spacing = by_words == self._text_ids(_PROBE)
+        by_words = b"".join(self._assembled(pa.array(_PROBE.split())).to_pylist())
+        self._is_word_based = by_words == self._text_ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with ``end_id`` after each, and how many each text has.
 
-        If the tokenizer splits at white space and drops it, the ids are put together from those
-        of the words. Other tokenizers get each text whole.
+        If the tokenizer ignores case and white space and parts punctuation from letters, the ids
+        are put together from those of the words. Other tokenizers get each text whole.
         """
-        if self._ignores_spacing:
+        if self._is_word_based:
             split = pc.ascii_split_whitespace(texts)
             words = split.flatten().dictionary_encode()
-            parts = self._looked_up(words.dictionary).take(words.indices)
+            parts = self._assembled(words.dictionary).take(words.indices)
             first_parts = split.offsets.to_numpy()
         else:
             parts = pa.array(map(self._text_ids, texts.to_pylist()), pa.large_binary())
@@ -53,6 +60,15 @@ class Encoder:
         ids = np.frombuffer(parts.buffers()[2] or b"", self.dtype, bounds[-1])
         return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
 
+    def _assembled(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. Those of ``Word,`` come from ``word`` and ``,``."""
+        stems, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.binary_join_element_wise(stems, marks, ""), words)
+        stems = pc.if_else(is_plain, pc.utf8_lower(stems), words)
+        distinct = pa.concat_arrays([stems, pc.if_else(is_plain, marks, "")]).dictionary_encode()
+        ids = self._looked_up(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
     def _looked_up(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, as bytes."""
         places = pc.index_in(self._known["word"], words)

@@ -30,8 +30,9 @@ def test_the_encoder_agrees_with_the_tokenizer_on_any_text(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     encoder = Encoder(tokenizer.to_str(), 2)
     bits = st.sampled_from([" ", "\n", "'s", "\u0301", "Σ", "\x1c", "\u00a0", "<|endoftext|>"])
+    bits |= st.text("aJsÉßÿ,.!'\u030c", max_size=4)
 
-    @settings(deadline=None)
+    @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(bits | st.text(max_size=5)).map("".join), min_size=1, max_size=4))
     def check(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids + [2] for text in texts]
