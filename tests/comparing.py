@@ -2,14 +2,15 @@
 
 import contextlib
 import io
+import json
 import math
+import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.sources.inputs import SCHEMAS
@@ -57,20 +58,27 @@ def plan_of(result: DataFrame) -> str:
 
 @contextlib.contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Counts the rows that Spark's tasks have ``read`` from storage and ``written`` in a block."""
-    context, counts = spark.sparkContext._jsc.sc(), Counter()
-    first = _stage_count(spark)
-    yield counts
-    last = _stage_count(spark)
-    context.listenerBus().waitUntilEmpty()
-    for stage_id in range(first + 1, last):
-        stage = context.statusStore().lastStageAttempt(stage_id)
-        counts.update(read=stage.inputRecords(), written=stage.outputRecords())
-
-
-def _stage_count(spark: SparkSession) -> int:
-    """Stages are numbered as they come, so a job of one stage tells how many there have been."""
-    return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+    """Counts, from an event log of the block, the rows that tasks have ``read`` and ``written``."""
+    context, jvm, counts = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            yield counts
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if metrics := event.get("Task Metrics"):
+                counts["read"] += metrics["Input Metrics"]["Records Read"]
+                counts["written"] += metrics["Output Metrics"]["Records Written"]
 
 
 def _types(table: pa.Table) -> dict[str, str]:
