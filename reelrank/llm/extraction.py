@@ -95,7 +95,7 @@ def main_blocks(outline: Outline, labeller: Sequence[Weights]) -> np.ndarray:
 
 def block_vectors(outline: Outline) -> np.ndarray:
     """One row per block: its tag path, its hashed words, and the shapes of it and its ancestors."""
-    blocks = np.array(outline.blocks, np.int64).reshape(-1, 3).T
+    blocks = np.array(outline.blocks, np.int64).reshape(-1, 4).T
     boxes = np.array(outline.boxes, np.int64).T
     texts = pa.array(outline.texts, pa.large_string())
     shapes = np.stack(_shapes(texts, blocks, boxes, np.array(outline.lengths)), axis=1)
@@ -105,10 +105,10 @@ def block_vectors(outline: Outline) -> np.ndarray:
 
 def _tag_paths(blocks: np.ndarray, boxes: np.ndarray) -> np.ndarray:
     """As bits, the marks of each block's box, of its parent, of all around it and of all inside."""
-    (own_box, inline_marks, _), (parents, marks, paths, *_) = blocks, boxes
-    path = np.stack([marks[own_box], marks[parents[own_box]], paths[own_box], inline_marks], axis=1)
+    (box, hints, inline_tags, _), (parents, marks, paths, *_) = blocks, boxes
+    path = np.stack([marks[box] | hints, marks[parents[box]], paths[box] | hints, inline_tags], 1)
     bits = np.unpackbits(path[..., None].view(np.uint8), 2, len(MARKS), "little")
-    return bits.reshape(len(own_box), 4 * len(MARKS))
+    return bits.reshape(len(box), 4 * len(MARKS))
 
 
 def _word_bags(texts: pa.Array) -> np.ndarray:
@@ -123,7 +123,7 @@ def _shapes(
     texts: pa.Array, blocks: np.ndarray, boxes: np.ndarray, lengths: np.ndarray
 ) -> list[np.ndarray]:
     """Measures of each block, and of the boxes around it from the inside out."""
-    (own_box, _, link_chars), (parents, _, paths, depths, firsts, ends) = blocks, boxes
+    (own_box, *_, link_chars), (parents, _, paths, depths, firsts, ends) = blocks, boxes
     chars = pc.utf8_length(texts).to_numpy()
     plain_chars = chars - np.minimum(link_chars, chars)
     is_headline = paths[own_box] & marks_of("h1") != 0
@@ -181,5 +181,5 @@ def _marked_batch(pages: list[str]) -> Batch:
     for box, (parent, marks, *_) in enumerate(outline.boxes):
         inherits = parent != box and in_article[parent] and not marks & _CLUTTER
         in_article.append(inherits or bool(marks & marks_of("article")))
-    labels = np.array([in_article[box] for box, _, _ in outline.blocks], np.float32)
-    return block_vectors(outline), np.array(outline.lengths), labels
+    labels = [in_article[box] and not hints & _CLUTTER for box, hints, *_ in outline.blocks]
+    return block_vectors(outline), np.array(outline.lengths), np.array(labels, np.float32)

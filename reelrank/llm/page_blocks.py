@@ -5,7 +5,7 @@ A line break ends a block too. Any input is accepted, in time proportional to it
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -76,7 +76,8 @@ class Outline:
     Attributes:
         lengths: The number of blocks in each page.
         texts: Each block's text, with references decoded and white space as single spaces.
-        blocks: For each: its box, the marks of the inline elements in it, its characters in links.
+        blocks: For each: its box, the hints of the inline elements around all its text, the marks
+            of the inline tags in it, and its characters in links.
         boxes: For each: its parent, its marks, those of its whole path, its depth, its first block
             and the block after its last. A page's root is its own parent.
     """
@@ -96,11 +97,18 @@ def outline_of(pages: list[str]) -> Outline:
 
 
 class _Open(NamedTuple):
-    """An element that has not ended yet. ``box_at`` is where the nearest box is on the stack."""
+    """An element that has not ended yet.
+
+    Attributes:
+        box: The nearest box, which may be the element itself.
+        box_at: Where that is on the stack.
+        hints: Those of the inline elements between that box and here.
+    """
 
     name: str
     box: int
     box_at: int
+    hints: int
     is_hidden: bool
     is_link: bool
 
@@ -110,9 +118,10 @@ class _Parser:
         self._outline, self._known_attributes = outline, known_attributes
         root = len(outline.boxes)
         outline.boxes.append([root, 0, 0, 0, len(outline.texts), 0])
-        self._stack, self._n_open = [_Open("", root, 0, False, False)], Counter()
+        self._stack = [_Open("", root, 0, 0, False, False)]
+        self._places_by_name = defaultdict(list, {"": [0]})
         self._pieces: list[str] = []
-        self._inline_marks = self._link_chars = 0
+        self._inline_tags, self._hints, self._link_chars = 0, -1, 0
 
     def parse(self, page: str) -> None:
         first_block = len(self._outline.texts)
@@ -122,17 +131,18 @@ class _Parser:
                 self._end(name.lower())
             elif name:
                 self._start(name.lower(), attributes)
-            if text and not self._stack[-1].is_hidden:
+            if text and not (element := self._stack[-1]).is_hidden:
                 self._pieces.append(text := html.unescape(text))
-                self._link_chars += len(text.strip()) if self._stack[-1].is_link else 0
+                if not text.isspace():
+                    self._hints &= element.hints
+                    self._link_chars += element.is_link * len(text)
         self._close(0)
         self._outline.lengths.append(len(self._outline.texts) - first_block)
 
     def _start(self, name: str, attributes: str) -> None:
         if attributes not in self._known_attributes:
             self._known_attributes[attributes] = _read_attributes(attributes)
-        marks, is_hidden = self._known_attributes[attributes]
-        marks |= _TAG_MARKS.get(name, 0)
+        hints, is_hidden = self._known_attributes[attributes]
         stack, boxes = self._stack, self._outline.boxes
         if name in _BLOCK:
             self._finish_block()
@@ -142,24 +152,25 @@ class _Parser:
         elif name == "br":
             self._finish_block()
         else:
-            self._inline_marks |= marks
+            self._inline_tags |= _TAG_MARKS.get(name, 0)
         if name in _VOID or (name in _UNSHOWN and attributes.endswith("/")):
             return
-        _, box, box_at, in_hidden, in_link = stack[-1]
+        _, box, box_at, outer_hints, in_hidden, in_link = stack[-1]
+        hints |= outer_hints
         if name in _BLOCK:
-            _, _, path, depth, _, _ = boxes[box]
+            marks, (_, _, path, depth, _, _) = hints | _TAG_MARKS.get(name, 0), boxes[box]
             boxes.append([box, marks, path | marks, depth + 1, len(self._outline.texts), 0])
-            box, box_at = len(boxes) - 1, len(stack)
+            box, box_at, hints = len(boxes) - 1, len(stack), 0
+        self._places_by_name[name].append(len(stack))
         is_hidden = is_hidden or in_hidden or name in _UNSHOWN
-        stack.append(_Open(name, box, box_at, is_hidden, in_link or name == "a"))
-        self._n_open[name] += 1
+        stack.append(_Open(name, box, box_at, hints, is_hidden, in_link or name == "a"))
 
     def _end(self, name: str) -> None:
-        if self._n_open[name]:
-            at = len(self._stack) - 1
-            while self._stack[at].name != name:
-                at -= 1
-            self._close(at)
+        """Mere formatting ends no box that was opened inside it."""
+        if places := self._places_by_name[name]:
+            ends_boxes = name in _BLOCK or name == "a" or self._stack[places[-1]].is_hidden
+            if ends_boxes or places[-1] > self._stack[-1].box_at:
+                self._close(places[-1])
         elif name in ("p", "br"):
             self._finish_block()
 
@@ -169,17 +180,18 @@ class _Parser:
         if stack[-1].box_at >= at:
             self._finish_block()
         while len(stack) > at:
-            name, box, box_at, _, _ = stack.pop()
-            self._n_open[name] -= 1
-            if box_at == len(stack):
-                self._outline.boxes[box][-1] = len(self._outline.texts)
+            element = stack.pop()
+            self._places_by_name[element.name].pop()
+            if element.box_at == len(stack):
+                self._outline.boxes[element.box][-1] = len(self._outline.texts)
 
     def _finish_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self._outline.texts.append(text)
-            self._outline.blocks.append((self._stack[-1].box, self._inline_marks, self._link_chars))
+            box = self._stack[-1].box
+            self._outline.blocks.append((box, self._hints, self._inline_tags, self._link_chars))
         self._pieces.clear()
-        self._inline_marks = self._link_chars = 0
+        self._inline_tags, self._hints, self._link_chars = 0, -1, 0
 
 
 def _read_attributes(attributes: str) -> tuple[int, bool]:

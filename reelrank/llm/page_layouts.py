@@ -171,6 +171,8 @@ class PageMaker:
         return self._part("notice", self._lines("notice", 1, 1, 35) + action)
 
     def _advert(self) -> str:
+        if self._chance(self._named / 8):
+            return f'<p><span class="ad">{self._saying("advert", 20)}</span></p>'
         text = self._lines("advert", 1, 2, 25)
         return self._part("advert", self._link(text) if self._chance(0.4) else text)
 

@@ -31,6 +31,8 @@ LAYOUTS = [
     """<body class="has-sidebar"><nav>{list}</nav><article><header><h1>{title}</h1></header><div
     class="ad-slot">{short}</div>{text}<aside>{other}</aside><form><p>{short}</p><input></form>
     <div class="comments"><p>{other}</p></div></article>""",
+    """<font><div id=story><h1>{title}</h1></font>{text}<span class="sponsored">{short}</span></div>
+    <site-part class="sidebar"><div><p>{other}</p></div></site-part>""",
     "<h1>{title}</h1>{text}",
 ]
 
@@ -52,6 +54,7 @@ def extracted(spark, pages, labeller) -> list[str]:
         ("<title>t</title><script>a='</p>'</script><STYLE>p{}</style >x<!-- <p>y -->z", ["xz"]),
         ("<a title='1 > 0'>a</a> 1 < 2 <3", ["a 1 < 2 <3"]),
         ("<div>a<div hidden>b<p>c</div>d<i style='display: none'>e</i></div>", ["a", "d"]),
+        ("<b><p>a</b>b<a href=x><p>c</a>d", ["ab", "cd"]),
         ("<svg/>a<select><option>b</select><script src=c />d<!-- never closed", ["ad"]),
         ("</div></p>a<![CDATA[b]]><?c?><li>d<li>e<div class='never closed", ["a", "d", "e"]),
     ],
