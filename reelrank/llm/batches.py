@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,16 @@ from reelrank.llm.corpus import whole_text
 
 # Kernels make several arrays per word. At this size they stay in the processor's cache.
 _PIECE_BYTES = 1 << 19
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have it send rows to Python in batches of 4 MiB.
+
+    Each task holds several copies of a batch outside the heap, and texts fill Spark's own limit.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def text_function(kernel: Callable[..., pa.Array | list], returns: str) -> Callable[..., Column]:
@@ -23,6 +33,7 @@ def text_function(kernel: Callable[..., pa.Array | list], returns: str) -> Calla
     The kernel takes Arrow arrays, of which the first holds the texts, without nulls. It returns an
     array or a list with one value of the SQL type ``returns`` per text.
     """
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import lists, small_batches
+from reelrank.llm.batches import limit_batches, lists, small_batches
 from reelrank.llm.corpus import id_of, whole_text
 from reelrank.llm.files import file_namer, new_file, open_file
 from reelrank.llm.tokenizing import Encoder
@@ -30,7 +30,7 @@ from reelrank.workspace import stored
 
 _BATCH_SEQUENCES = 256
 # The more text is encoded at once, the more of its words are repeats.
-_ENCODED_BYTES = 1 << 22
+_ENCODED_BYTES = 5 << 20
 
 
 def write_token_files(
@@ -45,6 +45,7 @@ def write_token_files(
     and those with equal ids in the order of a hash of their text. No rows make no files.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     name_of = file_namer(spark, folder, ".arrow")
     # A worker keeps a broadcast value between tasks, and with it the encoder's known words.
     shared = spark.sparkContext.broadcast({"json": Path(tokenizer_path).read_text("utf-8")})

@@ -48,6 +48,7 @@ class Encoder:
         If the tokenizer ignores case and white space and parts punctuation from letters, the ids
         are put together from those of the words. Other tokenizers get each text whole.
         """
+        pa.default_memory_pool().release_unused()
         if self._is_word_based:
             split = pc.ascii_split_whitespace(texts)
             words = split.flatten().dictionary_encode()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelrank.llm.batches import limit_batches
 from reelrank.llm.corpus import id_of, whole_text
 from reelrank.llm.files import file_namer, new_file, open_stream
 from reelrank.llm.warc_format import Record, WarcError, dictionary_frame, read_records, record_bytes
@@ -53,6 +54,7 @@ def write_warc(pages: DataFrame, folder: str, archive_bytes: int = 1 << 30) -> D
     Null html is an empty payload, and a null url ``about:blank``. Repeated rows are all written,
     alike. A page without an id can revisit another but is never revisited. No rows make no files.
     """
+    limit_batches(pages.sparkSession)
     name_of = file_namer(pages.sparkSession, folder, ".warc.zst")
     run_id, date = uuid.uuid4(), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
