@@ -122,21 +122,27 @@ def _components(
     if not crowded.n_leaders:
         return components
 
-    crowds = _crowds(stored(followers.join(sizes, "leader", "left_semi")))
+    crowds = _crowds(stored(followers.join(sizes, "leader")), block_docs)
     apart = crowds.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     apart = stored(apart.withColumn("component", F.coalesce("component", "doc_id")))
     more_links = _links(_remaining_tiles(apart, block_docs), candidates, rule)
-    return stored(connected_components(components.union(more_links)))
+    return connected_components(components.union(more_links))
 
 
-def _crowds(followers: DataFrame) -> DataFrame:
-    """Hand each leader's followers on to its own leader, as they are mostly the same documents."""
+def _crowds(followers: DataFrame, block_docs: int) -> DataFrame:
+    """Hand each leader's followers on to its own leader, where that leaves fewer pairs.
+
+    It does if they are largely the same documents, which would otherwise meet once under each.
+    """
     leaders = followers.where(F.col("doc_id") == F.col("leader")).select("doc_id")
     heads = followers.join(leaders, "doc_id").groupBy("doc_id").agg(F.min("leader"))
-    handed_on = followers.join(stored(heads.toDF("leader", "head")), "leader")
-    return handed_on.groupBy(F.col("head").alias("leader"), "doc_id").agg(
-        F.bit_or("bands").alias("bands"), F.max("places").alias("places")
-    )
+    offered = followers.join(stored(heads.toDF("leader", "head")), "leader")
+    places = F.max("places").alias("places")
+    united = offered.groupBy("head", "doc_id").agg(places, F.sum("n_blocks").alias("n_blocks"))
+    pays = F.sum("places") ** 2 / block_docs < F.sum(F.col("places") * F.col("n_blocks"))
+    decided = offered.join(stored(united.groupBy("head").agg(pays.alias("pays"))), "head")
+    leader = F.when(F.col("pays"), F.col("head")).otherwise(F.col("leader")).alias("leader")
+    return decided.groupBy(leader, "doc_id").agg(F.bit_or("bands").alias("bands"), places)
 
 
 def _block_counts(followers: DataFrame, keys: list[str], block_docs: int) -> DataFrame:
