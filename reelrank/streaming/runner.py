@@ -20,12 +20,10 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_BATCH_SETTINGS = {
-    # The stream's own session has adaptive execution off; the batch work gains from it.
-    "spark.sql.adaptive.enabled": "true",
-    # Filters on time can skip data only in this type, not in Spark's default one.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+# Filters on time can skip data only in this type, not in Spark's default one.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# The stream's own session has adaptive execution off; the batch work gains from it.
+_BATCH_SETTINGS = _TIMES_WITH_STATISTICS | {"spark.sql.adaptive.enabled": "true"}
 
 
 class StreamJob(ABC):
@@ -112,7 +110,11 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def _write_labelled(self, batch: DataFrame, batch_id: int) -> None:
-        with session_settings(batch.sparkSession, _BATCH_SETTINGS):
+        # A write runs in the session of the rows that its plan starts from, which may be either.
+        with (
+            session_settings(self.spark, _TIMES_WITH_STATISTICS),
+            session_settings(batch.sparkSession, _BATCH_SETTINGS),
+        ):
             # State advances only when a batch is computed. That must happen once and in full, even
             # if the tables then skip a repeated batch.
             self.write_batch(checkpointed(batch) if self.keeps_state else batch, f"batch{batch_id}")
