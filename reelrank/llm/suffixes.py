@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.llm.batches import binaries, lists, offsets, ranks
+from reelrank.llm.batches import binaries, lists, ranks
 from reelrank.llm.words import Words, scrambled, spaced_words
 
 SUFFIX_SCHEMA = (
@@ -54,15 +54,16 @@ class SparseSuffixes:
         """
         words = spaced_words(batch["text"])
         minimisers = self._minimisers(words)
-        shared_seeds, n_parts = batch["shared"].flatten().flatten()
-        listed = pc.index_in(minimisers[1], shared_seeds)
+        shared = batch["shared"].flatten()
+        listed = pc.index_in(minimisers[1], shared.field("seed"))
         is_shared = np.asarray(listed.is_valid())
         places, seeds, n_before, n_after = (each[is_shared] for each in minimisers)
 
-        owners, sizes = words.text_of(places), n_before + n_after
-        steps = ranks(sizes)
-        context = words.hashes[np.repeat(places - n_before, sizes) + steps] + steps.view(np.uint64)
-        order, firsts = _grouped(owners, np.add.reduceat(scrambled(context), offsets(sizes)[:-1]))
+        # A suffix's first and last window overlap, so between them they hold all of its context.
+        owners, windows = words.text_of(places), words.grams(self.min_words)
+        reach = (n_before << 32 | n_after).view(np.uint64)
+        first, last = windows[places - n_before], windows[places + n_after - self.min_words]
+        order, firsts = _grouped(owners, scrambled(first + reach) + last)
         rows, codes = order[firsts], words.hashes.astype(_CODE)
         in_text = (places - words.bounds[owners]).astype(np.int32)
         return pa.record_batch(
@@ -70,7 +71,7 @@ class SparseSuffixes:
                 "doc_id": batch["doc_id"].take(owners[rows]),
                 "text_hash": batch["text_hash"].take(owners[rows]),
                 "seed": seeds[rows],
-                "n_parts": n_parts.take(listed.drop_null().take(rows)),
+                "n_parts": shared.field("n_parts").take(listed.drop_null().take(rows)),
                 "places": lists(in_text[order], np.diff(firsts, append=len(order))),
                 "before": _packed(codes, places[rows] - 1, n_before[rows], -1),
                 "after": _packed(codes, places[rows], n_after[rows], 1),

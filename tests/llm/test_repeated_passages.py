@@ -1,10 +1,13 @@
 import random
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from reelrank.llm.queries import cut_repeated_passages
 from reelrank.llm.repeated_passages import without_repeated_passages
+from reelrank.llm.suffixes import SparseSuffixes
 from tests.llm.samples import (
     ODD_TEXTS,
     ascii_lower,
@@ -62,3 +65,14 @@ def test_a_passage_in_most_documents_is_cut_exactly_without_broadcasts(spark, as
     rows = by_id(without_repeated_passages(documents(spark, texts), part_docs=4))
     assert_equals_brute_force(rows, dict(enumerate(texts)), 50)
     assert passage in rows[0].text and too_short in rows[1].text
+
+
+def test_a_word_repeated_endlessly_is_one_suffix_and_takes_little_memory():
+    suffixes, texts = SparseSuffixes(50, 16), pa.array(["b " * 200_000])
+    shared = [{"seed": seed, "n_parts": 1} for seed in suffixes.seeds(texts)[0].as_py()]
+    batch = pa.record_batch({"doc_id": [1], "text": texts, "text_hash": [1], "shared": [shared]})
+    tracemalloc.start()
+    (places,) = suffixes.retained(batch)["places"]
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(places) == 200_000 - 49 and peak_bytes < 60e6
