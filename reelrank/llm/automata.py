@@ -10,6 +10,8 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 _END = ""
+# How many symbols ahead two states are compared. Without a limit, long examples take cubic time.
+_LOOKAHEAD = 16
 
 
 @dataclass(frozen=True)
@@ -78,15 +80,16 @@ def _prefix_tree(examples: Iterable[str]) -> _State:
 
 def _compatible(settled: _State, subtree: _State, width: float) -> bool:
     """Symbols are also tested by their kind, since in a large alphabet each alone is rare."""
-    pending = [(settled, subtree)]
+    pending = [(settled, subtree, 0)]
     while pending:
-        one, other = pending.pop()
+        one, other, depth = pending.pop()
         tolerance = width * (one.counts.total() ** -0.5 + other.counts.total() ** -0.5)
-        if tolerance < 1:
+        if tolerance < 1 and depth < _LOOKAHEAD:
             ours, theirs = _shares(one.counts), _shares(other.counts)
             if any(abs(ours[key] - theirs[key]) > tolerance for key in ours.keys() | theirs.keys()):
                 return False
-            pending += [(one.next[key], other.next[key]) for key in other.next if key in one.next]
+            onwards = (key for key in other.next if key in one.next)
+            pending += [(one.next[key], other.next[key], depth + 1) for key in onwards]
     return True
 
 

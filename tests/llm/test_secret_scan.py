@@ -74,6 +74,10 @@ def test_merging_recovers_a_small_automaton():
     assert sum(math.exp(automaton.log_likelihood(each)) for each in strings) == pytest.approx(1)
 
 
+def test_a_long_run_of_one_symbol_becomes_a_loop():
+    assert len(learn_automaton(f"{'0' * 400}{n:x}" for n in range(300)).states) < 30
+
+
 def test_unseen_credentials_are_found_without_any_keyword(spark, model):
     secrets = list(itertools.chain(*specimens(20, seed=99).values()))
     secrets += [secret[:-6] for secret in secrets if secret.startswith(("gh", "AIza"))]
