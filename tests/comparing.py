@@ -58,7 +58,10 @@ def plan_of(result: DataFrame) -> str:
 
 @contextlib.contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Counts, from an event log of the block, the rows that tasks have ``read`` and ``written``."""
+    """Counts, from an event log of the block, the rows that tasks have ``read`` and ``written``.
+
+    ``most_shuffled`` is the most rows that any one task was sent by shuffles.
+    """
     context, jvm, counts = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -79,6 +82,8 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
             if metrics := event.get("Task Metrics"):
                 counts["read"] += metrics["Input Metrics"]["Records Read"]
                 counts["written"] += metrics["Output Metrics"]["Records Written"]
+                shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                counts["most_shuffled"] = max(counts["most_shuffled"], shuffled)
 
 
 def _types(table: pa.Table) -> dict[str, str]:
