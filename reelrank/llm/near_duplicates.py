@@ -7,6 +7,9 @@
    connected, and reports only the links that connected something.
 4. A leader with too many followers for one tile has them dealt over several. That usually connects
    nearly all. The pairs that are still apart then meet in further tiles, so no link is lost.
+
+Sets, buckets, leaders and components may each hold a large share of the documents. They are summed
+up in each task first, and joined back as lookups that are broadcast or salted.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,9 +21,10 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.batches import pieces, runs, text_function, whole_groups
 from reelrank.llm.corpus import id_of, whole_text
+from reelrank.llm.id_sets import IdSet
 from reelrank.llm.minhash import SKETCH_TYPE, ExactTest, Resemblance, SequentialTest
 from reelrank.operators.components import connected_components
-from reelrank.operators.skew import broadcast_if_small, narrowed
+from reelrank.operators.skew import Lookup, lookup_join
 from reelrank.session import shuffle_partitions
 from reelrank.workspace import measured, stored
 
@@ -46,14 +50,15 @@ def near_duplicate_classes(
     sketches = stored(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = stored(_later_copies(linkable))
-    distinct = linkable.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
+    distinct = IdSet(copies).drop(linkable)
     followers, load = measured(_followers(distinct), stored, places=F.zeroifnull(F.sum("places")))
     half_a_task = load.places // (2 * shuffle_partitions(docs.sparkSession))
     block_docs = min(block_docs, max(half_a_task, _FEWEST_BLOCK_DOCS))
     components = _components(followers, texts, rule, block_docs)
 
     rows = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
-    rows = rows.withColumn("node", F.nvl("original", "doc_id")).join(components, "node", "left")
+    rows = rows.withColumn("node", F.nvl("original", "doc_id"))
+    rows = lookup_join(rows, components, ["node"], "left")
     component = F.coalesce("component", "node")
     kept = component.eqNullSafe(F.col("doc_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
@@ -69,12 +74,12 @@ def without_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance())
     ids, found = measured(
         ids.where(~F.col("kept") | (F.col("n_rows") > 1)), stored, repeats=F.some("kept")
     )
-    single = docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti")
+    single = IdSet(ids).drop(docs)
     if not found.repeats:
-        return single.select(docs["*"])
-    repeated = docs.join(ids.where("kept").select("doc_id"), "doc_id", "left_semi")
+        return single
+    repeated = IdSet(ids.where("kept")).keep(docs)
     first = repeated.groupBy("doc_id").agg(F.min_by(F.struct(docs["*"]), whole_text()).alias("row"))
-    return single.select(docs["*"]).union(first.select("row.*"))
+    return single.union(first.select("row.*"))
 
 
 def _later_copies(sketches: DataFrame) -> DataFrame:
@@ -82,8 +87,9 @@ def _later_copies(sketches: DataFrame) -> DataFrame:
     sets = sketches.groupBy("fingerprint").agg(
         F.min("doc_id").alias("original"), F.max("doc_id").alias("last")
     )
-    repeated = stored(sets.where(F.col("original") < F.col("last")).drop("last"))
-    later = sketches.join(repeated, "fingerprint").where(F.col("doc_id") > F.col("original"))
+    repeated = sets.where(F.col("original") < F.col("last")).drop("last")
+    members = lookup_join(sketches.select("doc_id", "fingerprint"), repeated, ["fingerprint"])
+    later = members.where(F.col("doc_id") > F.col("original"))
     return later.groupBy("doc_id").agg(F.min("original").alias("original"))
 
 
@@ -96,8 +102,8 @@ def _followers(sketches: DataFrame) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("n_docs")
     )
-    shared = stored(buckets.where(F.col("n_docs") > 1).drop("n_docs"))
-    followers = entries.join(shared, "bucket").groupBy("leader", "doc_id")
+    shared = buckets.where(F.col("n_docs") > 1).drop("n_docs")
+    followers = lookup_join(entries, shared, ["bucket"]).groupBy("leader", "doc_id")
     bands = F.bit_or(F.expr("shiftleft(1L, band % 64)"))
     return followers.agg(bands.alias("bands"), F.max("places").alias("places"))
 
@@ -106,12 +112,12 @@ def _components(
     followers: DataFrame, texts: DataFrame, rule: Resemblance, block_docs: int
 ) -> DataFrame:
     """Each linked ``node`` with its ``component``."""
-    ids = stored(followers.select("doc_id").distinct())
-    candidates = stored(narrowed(texts, ids).join(ids, "doc_id", "left_semi").distinct())
+    candidates = stored(IdSet(followers).keep(texts).distinct())
 
     sizes = _block_counts(followers, ["leader"], block_docs).where(F.col("n_blocks") > 1)
     sizes, crowded = measured(sizes, stored, n_leaders=F.count("*"))
-    dealt = followers.join(sizes, "leader", "left").fillna(1, ["n_blocks"])
+    crowd_sizes = Lookup(sizes)
+    dealt = crowd_sizes.join(followers, ["leader"], "left").fillna(1, ["n_blocks"])
     own_block = F.array(F.pmod(F.xxhash64("leader", "doc_id"), "n_blocks"))
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     blocks = F.when(F.col("doc_id") == F.col("leader"), every_block).otherwise(own_block)
@@ -122,7 +128,7 @@ def _components(
     if not crowded.n_leaders:
         return components
 
-    crowds = _crowds(stored(followers.join(sizes, "leader")), block_docs)
+    crowds = _crowds(stored(crowd_sizes.join(followers, ["leader"])), block_docs)
     apart = crowds.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     apart = stored(apart.withColumn("component", F.coalesce("component", "doc_id")))
     more_links = _links(_remaining_tiles(apart, block_docs), candidates, rule)
@@ -136,11 +142,11 @@ def _crowds(followers: DataFrame, block_docs: int) -> DataFrame:
     """
     leaders = followers.where(F.col("doc_id") == F.col("leader")).select("doc_id")
     heads = followers.join(leaders, "doc_id").groupBy("doc_id").agg(F.min("leader"))
-    offered = followers.join(stored(heads.toDF("leader", "head")), "leader")
+    offered = lookup_join(followers, heads.toDF("leader", "head"), ["leader"])
     places = F.max("places").alias("places")
     united = offered.groupBy("head", "doc_id").agg(places, F.sum("n_blocks").alias("n_blocks"))
     pays = F.sum("places") ** 2 / block_docs < F.sum(F.col("places") * F.col("n_blocks"))
-    decided = offered.join(stored(united.groupBy("head").agg(pays.alias("pays"))), "head")
+    decided = lookup_join(offered, united.groupBy("head").agg(pays.alias("pays")), ["head"])
     leader = F.when(F.col("pays"), F.col("head")).otherwise(F.col("leader")).alias("leader")
     return decided.groupBy(leader, "doc_id").agg(F.bit_or("bands").alias("bands"), places)
 
@@ -156,11 +162,11 @@ def _remaining_tiles(followers: DataFrame, block_docs: int) -> DataFrame:
     other. All smaller components of a leader share a mixed pool.
     """
     keys = ["leader", "component"]
-    large = stored(_block_counts(followers, keys, block_docs).where(F.col("n_blocks") > 1))
+    large = _block_counts(followers, keys, block_docs).where(F.col("n_blocks") > 1)
     is_mixed = F.col("n_blocks").isNull()
     pool = F.xxhash64("leader", is_mixed, F.when(~is_mixed, F.col("component")))
-    pooled = followers.join(large, keys, "left").withColumns({"pool": pool, "is_mixed": is_mixed})
-    pooled = pooled.drop("n_blocks")
+    pooled = lookup_join(followers, large, keys, "left")
+    pooled = pooled.withColumns({"pool": pool, "is_mixed": is_mixed}).drop("n_blocks")
     pools = stored(_block_counts(pooled, ["leader", "pool", "is_mixed"], block_docs))
 
     numbers = F.sequence(F.lit(0), F.col("n_blocks") - 1)
@@ -172,8 +178,9 @@ def _remaining_tiles(followers: DataFrame, block_docs: int) -> DataFrame:
         .select(F.explode("blocks").alias("block"), "partners")
     )
     block = F.xxhash64("pool", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    placed = pooled.join(pools.select("pool", "n_blocks"), "pool").withColumn("block", block)
-    met = placed.join(meetings, "block").withColumn("partner", F.explode("partners"))
+    placed = lookup_join(pooled, pools.select("pool", "n_blocks"), ["pool"])
+    met = placed.withColumn("block", block).join(meetings, "block")
+    met = met.withColumn("partner", F.explode("partners"))
     return met.withColumn("tile", F.xxhash64(F.sort_array(F.array("block", "partner"))))
 
 
