@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.batches import runs, small_batches, text_function, whole_groups
 from reelrank.llm.corpus import id_of, whole_text
+from reelrank.llm.id_sets import IdSet
 from reelrank.llm.suffixes import MATCH_SCHEMA, SUFFIX_SCHEMA, SparseSuffixes
 from reelrank.llm.words import spaced_words
-from reelrank.operators.skew import broadcast_if_small, narrowed
+from reelrank.operators.skew import lookup_join
 from reelrank.session import shuffle_partitions
 from reelrank.workspace import stored
 
@@ -43,7 +44,8 @@ def without_repeated_passages(
     texts = docs.select(id_of(), whole_text().alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     shared = _shared_seeds(texts.dropna(subset="doc_id"), suffixes, part_docs)
-    suspects = stored(narrowed(texts, shared.select("doc_id")).join(shared, "doc_id"))
+    suspected = IdSet(shared)
+    suspects = stored(suspected.keep(texts).join(shared, "doc_id"))
 
     matches = _matches(suspects, suffixes).select(
         "doc_id", "text_hash", "is_later", "left", "right", F.explode("places").alias("place")
@@ -56,7 +58,7 @@ def without_repeated_passages(
     reaches = matches.groupBy("doc_id", "text_hash").agg(F.collect_list(reach).alias("reaches"))
     cut = text_function(_cut, f"struct<text: string, spans: {_SPANS_TYPE}>")("text", "reaches")
     edited = suspects.join(reaches, ["doc_id", "text_hash"], "left").withColumn("cut", cut)
-    clean = texts.join(broadcast_if_small(shared.select("doc_id")), "doc_id", "left_anti")
+    clean = suspected.drop(texts)
     no_spans = F.array().cast(_SPANS_TYPE).alias("spans")
     return edited.select("doc_id", "cut.*").union(clean.select("doc_id", "text", no_spans))
 
@@ -68,9 +70,9 @@ def _shared_seeds(texts: DataFrame, suffixes: SparseSuffixes, part_docs: int) ->
     )
     seeds = listed.select("doc_id", F.explode("seeds").alias("seed"))
     counts = seeds.groupBy("seed").count().where(F.col("count") > 1)
-    common = stored(counts.select("seed", F.ceil(F.col("count") / part_docs).alias("n_parts")))
+    common = counts.select("seed", F.ceil(F.col("count") / part_docs).alias("n_parts"))
     shared = F.collect_set(F.struct("seed", "n_parts")).alias("shared")
-    return stored(seeds.join(common, "seed").groupBy("doc_id").agg(shared))
+    return stored(lookup_join(seeds, common, ["seed"]).groupBy("doc_id").agg(shared))
 
 
 def _matches(suspects: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
@@ -97,7 +99,7 @@ def _matches(suspects: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
     windows = unsettled.groupBy("window").agg(
         F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")
     )
-    across_parts = unsettled.join(stored(windows.where("lowest < highest")), "window")
+    across_parts = lookup_join(unsettled, windows.where("lowest < highest"), ["window"])
     across_parts = across_parts.withColumn("is_later", F.col("doc_id") > F.col("lowest"))
     return found.where(F.isnull("window")).union(across_parts.select(found.columns))
 
