@@ -19,7 +19,7 @@ from reelrank.llm.batches import limit_batches
 from reelrank.llm.corpus import id_of, whole_text
 from reelrank.llm.files import file_namer, new_file, open_stream
 from reelrank.llm.warc_format import Record, WarcError, dictionary_frame, read_records, record_bytes
-from reelrank.operators.skew import broadcast_if_small
+from reelrank.operators.skew import lookup_join
 from reelrank.session import shuffle_partitions
 from reelrank.workspace import stored
 
@@ -48,8 +48,9 @@ def write_warc(pages: DataFrame, folder: str, archive_bytes: int = 1 << 30) -> D
 
     Of pages with one payload of at least ``MIN_REVISIT_BYTES``, that with the lowest id is a
     ``response`` and the others are ``revisit`` records that refer to it. Pages stay in the task
-    that read them unless the repeated payloads are too many to broadcast their digests. A task
-    starts a new archive after ``archive_bytes``, with a dictionary trained on its first megabyte.
+    that read them unless the repeated payloads are too many to broadcast their digests, and then
+    those of a common payload are dealt over several. A task starts a new archive after
+    ``archive_bytes``, with a dictionary trained on its first megabyte.
 
     Null html is an empty payload, and a null url ``about:blank``. Repeated rows are all written,
     alike. A page without an id can revisit another but is never revisited. No rows make no files.
@@ -130,7 +131,7 @@ def _with_originals(pages: DataFrame) -> DataFrame:
         .agg(F.min("page_id").alias("first"), F.count("*").alias("n_pages"))
         .where(F.col("n_pages") > 1)
     )
-    joined = rows.join(broadcast_if_small(repeated.drop("n_pages")), "digest", "left")
+    joined = lookup_join(rows, repeated.drop("n_pages"), ["digest"], "left")
     original = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
     return joined.select("page_id", "url", "payload", original.alias("original"))
 
