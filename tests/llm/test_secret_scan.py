@@ -27,7 +27,7 @@ TRICKY = [
 
 def rule_spans(text: str) -> list[tuple[int, int, str, int]]:
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, flags, group, fewest) in enumerate(
             [
                 ("assign", ASSIGN, re.I | re.A, 2, 6),
@@ -63,6 +63,14 @@ def test_rule_spans_equal_a_plain_search(spark, tmp_path):
         assert [span for span in rows[n].spans.split(",") if span in listed] == listed
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark, model):
+    (spans,) = found_in(spark, [f"é token = '{'ab12' * 6}'"], model)
+    assert [(span.kind, span.start, span.end, span.secret_start) for span in spans] == [
+        ("assign", 2, 35, 11),
+        ("hex", 11, 35, 11),
+    ]
+
+
 def test_merging_recovers_a_small_automaton():
     draws = random.Random(1)
     examples = ["x" + "ab" * int(draws.expovariate(0.5)) + "y" for _ in range(2000)]
