@@ -60,7 +60,8 @@ def plan_of(result: DataFrame) -> str:
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     """Counts, from an event log of the block, the rows that tasks have ``read`` and ``written``.
 
-    ``most_shuffled`` is the most rows that any one task was sent by shuffles.
+    ``most_shuffled`` is the most rows that any one task was sent by shuffles, and ``shuffled`` the
+    sum over all tasks. ``shuffle_bytes`` were written to shuffles, and ``result_bytes`` collected.
     """
     context, jvm, counts = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -84,6 +85,9 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
                 counts["written"] += metrics["Output Metrics"]["Records Written"]
                 shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 counts["most_shuffled"] = max(counts["most_shuffled"], shuffled)
+                counts["shuffled"] += shuffled
+                counts["shuffle_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                counts["result_bytes"] += metrics["Result Size"]
 
 
 def _types(table: pa.Table) -> dict[str, str]:
