@@ -5,9 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from reelrank.graph.similarity import similar_audiences
+from reelrank.graph.similarity import similar_audiences, similar_movies
 from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
-from tests.comparing import rows_moved
+from tests.comparing import rows_moved, rows_of
 
 N_USERS, N_MOVIES, N_VOTES = 1000, 1000, 30_000
 TASK_ROWS = 2000
@@ -41,3 +41,16 @@ def test_exact_audiences_do_not_shuffle_a_vote_for_every_tile(spark, votes):
     with rows_moved(spark) as moved:
         similar_audiences(votes.drop("rating"), 0.3, 10, exact=True).collect()
     assert moved["shuffled"] < 3 * N_VOTES
+
+
+def test_nearest_movies_equal_brute_force_without_a_shuffle_for_every_tile(spark, votes):
+    with rows_moved(spark) as moved:
+        found = rows_of(similar_movies(votes, n=1, min_common=9), "movie_id", "other_movie_id")
+    ratings = np.zeros((N_MOVIES, N_USERS))
+    for user, movie, rating in votes.collect():
+        ratings[movie, user] = rating
+    units = ratings / np.linalg.norm(ratings, axis=1, keepdims=True)
+    is_pair = (np.sign(ratings) @ np.sign(ratings).T >= 9) & ~np.eye(N_MOVIES, dtype=bool)
+    cosines = np.round(units @ units.T, 6) * is_pair
+    assert found == [(movie, row.argmax()) for movie, row in enumerate(cosines) if row.any()]
+    assert moved["shuffled"] < 3 * N_VOTES
