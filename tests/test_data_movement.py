@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from reelrank.graph.communities import audience_communities
 from reelrank.graph.similarity import similar_audiences, similar_movies
 from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
 from tests.comparing import rows_moved, rows_of
@@ -54,3 +55,14 @@ def test_nearest_movies_equal_brute_force_without_a_shuffle_for_every_tile(spark
     cosines = np.round(units @ units.T, 6) * is_pair
     assert found == [(movie, row.argmax()) for movie, row in enumerate(cosines) if row.any()]
     assert moved["shuffled"] < 3 * N_VOTES
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_communities_do_not_shuffle_the_votes_in_every_pass(spark, votes):
+    with rows_moved(spark) as moved:
+        found, modularity = audience_communities(votes.drop("rating"))
+    assert moved["shuffled"] < N_VOTES
+    with session_settings(spark, {ROWS_PER_TASK: str(N_VOTES)}):
+        in_one_block, same_modularity = audience_communities(votes.drop("rating"))
+    assert rows_of(found) == rows_of(in_one_block)
+    assert modularity == pytest.approx(same_modularity)
