@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.cooccurrence import dense_users
-from reelrank.operators.skew import Salting, lookup_join, partitioned_by
-from reelrank.session import shuffle_partitions
+from reelrank.operators.skew import Lookup, Salting, lookup_join, partitioned_by
 from reelrank.workspace import checkpointed, stored
 
 # The chance of missing a pair whose overlap is only just enough. It falls quickly above that.
@@ -25,6 +24,11 @@ _STANDARD_ERRORS = 3.5
 _SIZING_SAMPLE = 0.02
 # Shuffling and sorting a row costs roughly as much as comparing this many pairs.
 _COMPARISONS_PER_ROW = 10
+# The code that Spark generates for many more aggregates than this is too long to be compiled.
+_HASHES_PER_ROW = 24
+# A sketch keeps the low bits of each hash. They are packed into words, with a spare bit above each.
+_SKETCH_BITS = 6
+_SKETCH_SHIFTS = range(0, 63 - _SKETCH_BITS, _SKETCH_BITS + 1)
 
 
 def likely_overlaps(votes: DataFrame, min_overlap: float, min_audience: int) -> DataFrame:
@@ -45,11 +49,10 @@ def likely_overlaps(votes: DataFrame, min_overlap: float, min_audience: int) ->
     dense = dense_users(votes, math.floor(min_overlap * min_audience) - 1)
     sparse_overlap = _overlap_without(len(dense), min_overlap, min_audience)
     n_bands = math.ceil(math.log(MISS_RATE) / math.log(1 - sparse_overlap**2))
-    signatures = _signatures(votes, dense, 2 * n_bands)
-    signatures = checkpointed(signatures.where(F.col("audience") >= min_audience))
+    compared = votes.groupBy("item").count().where(F.col("count") >= min_audience).select("item")
+    their_votes = stored(lookup_join(votes, compared, ["item"], "left_semi"))
+    signatures = stored(_signatures(their_votes, dense, 2 * n_bands))
     candidates = _band_matches(signatures, n_bands, min_overlap)
-    # A candidate takes a few bytes but much work, so its partitions must not be coalesced by size.
-    candidates = candidates.repartition(shuffle_partitions(votes.sparkSession), "item_a", "item_b")
     return _counted(_plausible(candidates, signatures, 2 * n_bands, sparse_overlap), votes)
 
 
@@ -69,12 +72,17 @@ def _signatures(votes: DataFrame, ignored_users: list[int], length: int) -> Data
     """
     user = F.when(~F.col("user_id").isin(ignored_users), F.col("user_id")).alias("user_id")
     hashes = ", ".join(
-        f"min(hash({seed}, user_id)) FILTER (WHERE user_id IS NOT NULL)" for seed in range(length)
+        f"min(hash(seed + {n}, user_id)) FILTER (WHERE user_id IS NOT NULL)"
+        for n in range(_HASHES_PER_ROW)
     )
+    parts = F.sort_array(F.collect_list(F.struct("seed", "part")))["part"]
     return (
         partitioned_by(votes.select("item", user), ["item"])
-        .groupBy("item")
-        .agg(F.count("*").alias("audience"), F.expr(f"array({hashes})").alias("signature"))
+        .withColumn("seed", F.explode(F.lit(list(range(0, length, _HASHES_PER_ROW)))))
+        .groupBy("item", "seed")
+        .agg(F.count("*").alias("audience"), F.expr(f"array({hashes})").alias("part"))
+        .groupBy("item", "audience")
+        .agg(F.slice(F.flatten(parts), 1, length).alias("signature"))
     )
 
 
@@ -105,12 +113,31 @@ def _band_matches(signatures: DataFrame, n_bands: int, min_overlap: float) -> Da
 def _plausible(
     pairs: DataFrame, signatures: DataFrame, length: int, min_overlap: float
 ) -> DataFrame:
-    """The pairs whose whole signatures agree well enough for them to be worth counting."""
-    standard_error = math.sqrt(min_overlap * (1 - min_overlap) / length)
-    agreement = F.size(F.array_intersect("signature_a", "signature_b")) / length
+    """The pairs whose whole signatures agree well enough for them to be worth counting.
+
+    Candidates far outnumber items, so they carry only a few bits of each hash, after Li and König,
+    "b-Bit minwise hashing" (2010). Those agree wherever the hashes do, so no pair is lost by it.
+    """
+    low_bits = (1 << _SKETCH_BITS) - 1
+    fields = sum(low_bits << shift for shift in _SKETCH_SHIFTS)
+    spares = sum((low_bits + 1) << shift for shift in _SKETCH_SHIFTS)
+    words = ", ".join(
+        " | ".join(
+            f"shiftleft(signature[{at}] & {low_bits}L, {shift})"
+            for at, shift in zip(range(first, length), _SKETCH_SHIFTS)
+        )
+        for first in range(0, length, len(_SKETCH_SHIFTS))
+    )
+    sketches = Lookup(signatures.selectExpr("item", "audience", f"array({words}) AS sketch"))
+    pairs = stored(pairs)
     for side in ("a", "b"):
-        described = signatures.toDF(*[f"{name}_{side}" for name in signatures.columns])
-        pairs = lookup_join(checkpointed(pairs), described, [f"item_{side}"])
+        pairs = sketches.join(pairs.withColumnRenamed(f"item_{side}", "item"), ["item"])
+        names = {name: f"{name}_{side}" for name in ("item", "audience", "sketch")}
+        pairs = pairs.withColumnsRenamed(names)
+    # Adding a field of ones carries into the spare bit just where two hashes differ.
+    by_word = f"zip_with(sketch_a, sketch_b, (a, b) -> bit_count(((a ^ b) + {fields}) & {spares}))"
+    agreement = F.expr(f"aggregate({by_word}, {length}, (n, differing) -> n - differing)") / length
+    standard_error = math.sqrt(min_overlap * (1 - min_overlap) / length)
     plausible = pairs.where(agreement >= min_overlap - _STANDARD_ERRORS * standard_error)
     return checkpointed(plausible.select("item_a", "item_b", "audience_a", "audience_b"))
 

@@ -66,3 +66,10 @@ def test_communities_do_not_shuffle_the_votes_in_every_pass(spark, votes):
         in_one_block, same_modularity = audience_communities(votes.drop("rating"))
     assert rows_of(found) == rows_of(in_one_block)
     assert modularity == pytest.approx(same_modularity)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_candidate_audiences_are_shuffled_without_whole_signatures(spark, votes):
+    with rows_moved(spark) as moved:
+        similar_audiences(votes.drop("rating"), 0.3, 10).collect()
+    assert moved["shuffle_bytes"] < 150 * N_VOTES
