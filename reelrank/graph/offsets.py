@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.graph.vote_graph import VoteGraph
-from reelrank.workspace import checkpointed, measured
-
-_MAX_ITERATIONS = 500
+from reelrank.graph.packed_graph import PackedGraph, user_mean
+from reelrank.graph.solver import conjugate_gradients
+from reelrank.operators.arrays import Columns
 
 
 @dataclass(frozen=True)
@@ -25,73 +25,33 @@ def fit_offsets(votes: DataFrame, penalty: float = 10.0, tolerance: float = 1e-8
 
     Given the movies' offsets, each user's is a plain damped mean. That leaves a linear system in
     the movies' offsets alone, which is solved until none would move by more than ``tolerance``.
+    Alternating between the two kinds of offset would cost the same per trip to the users and back,
+    but needs many times more trips when some users and movies have very many votes.
     """
-    with VoteGraph(votes.select("user_id", "movie_id", "rating")) as graph:
-        mean = graph.votes.agg(F.avg("rating")).first()[0] or 0.0
-        centred, damped_count = F.col("rating") - mean, F.count("*") + penalty
-        users = graph.per_user(
-            (F.sum(centred) / damped_count).alias("lean"), (1 / damped_count).alias("share")
-        )
-        system = graph.per_movie(
-            F.count("*").alias("n_votes"),
-            (damped_count - F.sum("share")).alias("diagonal"),
-            F.sum(centred - F.col("lean")).alias("residual"),
-            users=users,
-        )
-        movies = _conjugate_gradients(graph, checkpointed(system), penalty, tolerance)
-    user_offset = F.sum(centred - F.col("movie_offset")) / damped_count
-    users = graph.per_user(user_offset.alias("user_offset"), movies=movies)
-    return Offsets(mean, users, movies)
 
+    def equations(block: Columns) -> Columns:
+        centred = block["rating"] - mean
+        share = 1 / (np.bincount(block["user"]) + penalty)
+        residual = centred - user_mean(block, centred, penalty)
+        return {"shared": share[block["user"]], "residual": residual}
 
-def _conjugate_gradients(
-    graph: VoteGraph, system: DataFrame, penalty: float, tolerance: float
-) -> DataFrame:
-    """Solve with a diagonal preconditioner, at one trip to the users and back per iteration.
+    def with_diagonal(block: Columns) -> Columns:
+        own, shared = block["n_votes"] + penalty, block.pop("shared")
+        return block | {"own": own, "diagonal": own - shared}
 
-    Alternating between the two kinds of offset would cost the same per trip, but needs many times
-    more trips when some users and movies have very many votes.
-
-    The next residual's size is expanded into sums that are known before the step is taken, so one
-    aggregate per iteration gives both the step and the share of the direction that is kept.
-    """
-    residual, diagonal = F.col("residual"), F.col("diagonal")
-    direction, product = F.col("direction"), F.col("product")
-    state = system.withColumns({"movie_offset": F.lit(0.0), "direction": residual / diagonal})
-    for _ in range(_MAX_ITERATIONS):
-        answer = (F.sum(direction) / (F.count("*") + penalty)).alias("answer")
-        users = graph.per_user(answer, movies=state.select("movie_id", "direction"))
-        echoes = graph.per_movie(F.sum("answer").alias("echo"), users=users)
-        applied = (F.col("n_votes") + penalty) * direction - F.col("echo")
-        state, sums = measured(
-            _side_by_side(state, echoes).withColumn("product", applied).drop("echo"),
-            error=F.sum(residual * residual / diagonal),
-            curvature=F.sum(direction * product),
-            mixed=F.sum(residual * product / diagonal),
-            square=F.sum(product * product / diagonal),
-            largest_move=F.max(F.abs(residual / diagonal)),
-        )
-        if sums.curvature:
-            step = sums.error / sums.curvature
-            kept = max(1 - (2 * step * sums.mixed - step**2 * sums.square) / sums.error, 0.0)
-            state = state.withColumns(
-                {
-                    "movie_offset": F.col("movie_offset") + step * direction,
-                    "residual": residual - step * product,
-                    "direction": (residual - step * product) / diagonal + kept * direction,
-                }
-            )
-        if not sums.curvature or sums.largest_move <= tolerance:
-            return state.select("movie_id", "n_votes", "movie_offset")
-    raise ArithmeticError(f"offsets did not settle in {_MAX_ITERATIONS} iterations")
+    def echo(block: Columns) -> np.ndarray:
+        return -user_mean(block, block["direction"], penalty)
 
+    def user_offsets(block: Columns) -> Columns:
+        left = np.bincount(block["user"], block["rating"] - mean - block["solution"])
+        offsets = left / (np.bincount(block["user"]) + penalty)
+        return {"user_id": block["user_id"], "user_offset": offsets}
 
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two tables of numbers with the same movies.
-
-    As a union, the optimizer's size estimate is their sum. As a join it would be their product,
-    which over many iterations grows into a number too long to compute with.
-    """
-    both = left.unionByName(right, allowMissingColumns=True)
-    values = [F.max(name).alias(name) for name in both.columns if name != "movie_id"]
-    return both.groupBy("movie_id").agg(*values)
+    with PackedGraph(votes.select("user_id", "movie_id", "rating")) as graph:
+        mean = graph.votes.agg(F.avg("rating")).first()[0] or 0.0
+        system = graph.with_sums(graph.movies, equations).mapValues(with_diagonal)
+        solved = conjugate_gradients(graph, system, echo, tolerance)
+        users = graph.votes_with(solved, "solution").mapValues(user_offsets)
+        users = graph.rows(users, "user_id BIGINT, user_offset DOUBLE")
+        movies = graph.rows(solved, "movie_id BIGINT, n_votes BIGINT, solution DOUBLE")
+    return Offsets(mean, users, movies.withColumnRenamed("solution", "movie_offset"))

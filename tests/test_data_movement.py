@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from reelrank.graph.communities import audience_communities
+from reelrank.graph.offsets import fit_offsets
 from reelrank.graph.similarity import similar_audiences, similar_movies
 from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
 from tests.comparing import rows_moved, rows_of
@@ -73,3 +74,10 @@ def test_candidate_audiences_are_shuffled_without_whole_signatures(spark, votes)
     with rows_moved(spark) as moved:
         similar_audiences(votes.drop("rating"), 0.3, 10).collect()
     assert moved["shuffle_bytes"] < 150 * N_VOTES
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_offsets_do_not_shuffle_the_votes_in_every_iteration(spark, votes):
+    with rows_moved(spark) as moved:
+        assert fit_offsets(votes).movies.count() == N_MOVIES
+    assert moved["shuffled"] < N_VOTES / 3
