@@ -9,7 +9,7 @@ from reelrank.learning.evaluation import hold_out_last_votes, report, rmse
 from reelrank.operators.skew import lookup_join
 from reelrank.plans.votes import current_votes, read_ratings
 from reelrank.sources.warehouse import Warehouse
-from reelrank.workspace import checkpointed
+from reelrank.workspace import checkpointed, stored
 
 _MODEL = "models/user_ratings"
 # About the variance of a single vote divided by that of the offsets.
@@ -63,6 +63,7 @@ def predict_held_out_ratings(
     """
     warehouse = Warehouse(spark, output_dir)
     training, held_out = hold_out_last_votes(current_votes(read_ratings(spark, data_dir)))
+    training = stored(training)
     save_offsets(warehouse, fit_offsets(training, _PENALTY, _TOLERANCE))
     model = load_offsets(warehouse)
 

@@ -8,8 +8,10 @@ import pytest
 from reelrank.graph.communities import audience_communities
 from reelrank.graph.offsets import fit_offsets
 from reelrank.graph.similarity import similar_audiences, similar_movies
+from reelrank.learning.user_ratings import predict_held_out_ratings
 from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
 from tests.comparing import rows_moved, rows_of
+from tests.samples import at, write_tables
 
 N_USERS, N_MOVIES, N_VOTES = 1000, 1000, 30_000
 TASK_ROWS = 2000
@@ -81,3 +83,12 @@ def test_offsets_do_not_shuffle_the_votes_in_every_iteration(spark, votes):
     with rows_moved(spark) as moved:
         assert fit_offsets(votes).movies.count() == N_MOVIES
     assert moved["shuffled"] < N_VOTES / 3
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_held_out_ratings_shuffle_the_votes_only_a_few_times(spark, votes, tmp_path):
+    moment = at("2023-01-01")
+    data_dir = write_tables(tmp_path, ratings=[(*row, moment, moment) for row in votes.collect()])
+    with rows_moved(spark) as moved:
+        assert predict_held_out_ratings(spark, data_dir).count() == N_USERS
+    assert moved["shuffled"] < 3 * N_VOTES
