@@ -2,16 +2,21 @@
 
 from datetime import UTC, datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import decade_of
 from reelrank.functions.ratings import HIGHEST_RATING, LOWEST_RATING, clip_to_scale
 from reelrank.functions.text import fold, title_words
+from reelrank.graph.packed_graph import PackedGraph
+from reelrank.graph.solver import conjugate_gradients
 from reelrank.learning.evaluation import is_test_year, report, rmse
+from reelrank.operators.arrays import Columns
 from reelrank.plans.catalog import listed_genres, split_year
 from reelrank.plans.staging import read_staged_means, read_staged_movies
 from reelrank.sources.warehouse import Warehouse
@@ -22,6 +27,9 @@ _MODEL = "models/unrated_movies"
 _SLOTS_PER_TERM, _MAX_SLOTS = 8, 1 << 22
 # Each term's effect is damped as if this many more movies had the term and an average rating.
 _PRIOR_MOVIES = 30.0
+# The intercept is the weight of one more slot, which every movie has and which is not damped.
+_INTERCEPT = -1
+_TOLERANCE = 1e-7
 
 
 def with_terms(movies: DataFrame) -> DataFrame:
@@ -31,19 +39,44 @@ def with_terms(movies: DataFrame) -> DataFrame:
     return movies.withColumn("terms", F.concat(decade, genres, title_words("title")))
 
 
-def fit_rating_model(training: DataFrame, n_movies: int, spread: float) -> PipelineModel:
-    """Ridge regression of ``rating`` on all terms of ``n_movies`` training movies.
+def fit_rating_model(training: DataFrame) -> PipelineModel:
+    """Ridge regression of ``rating`` on all terms of the training movies.
 
-    ``spread`` is the standard deviation of their ratings, by which Spark divides the penalty.
+    Spark's own estimator collects a gradient over all slots in every iteration. Here the weights
+    stay with the executors until they are final, and only those in use are fetched, once.
     """
     (n_terms,) = training.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()
     n_slots = min(1 << (_SLOTS_PER_TERM * n_terms).bit_length(), _MAX_SLOTS)
     terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_slots, binary=True)
-    penalty = spread * _PRIOR_MOVIES / n_movies
-    ridge = LinearRegression(
-        labelCol="rating", regParam=penalty, standardization=False, solver="l-bfgs"
-    )
-    return Pipeline(stages=[terms, ridge]).fit(training)
+    slots = terms.transform(training).withColumn("slots", F.unwrap_udt("features")["indices"])
+    fitted = _slot_weights(slots).toArrow()
+    weights = np.zeros(n_slots + 1)
+    weights[fitted["slot"].to_numpy()] = fitted["weight"].to_numpy()
+    return PipelineModel([terms, _linear_model(weights[:n_slots], float(weights[_INTERCEPT]))])
+
+
+def _slot_weights(movies: DataFrame) -> DataFrame:
+    """The (slot, weight) of least damped squares, from a graph in which movies vote for slots."""
+
+    def with_diagonal(block: Columns) -> Columns:
+        damping = np.where(block["movie_id"] == _INTERCEPT, 0.0, _PRIOR_MOVIES)
+        return block | {"own": damping, "diagonal": block["n_votes"] + damping}
+
+    def echo(block: Columns) -> np.ndarray:
+        return np.bincount(block["user"], block["direction"])[block["user"]]
+
+    votes = movies.select("movie_id", F.explode(F.array_append("slots", _INTERCEPT)), "rating")
+    with PackedGraph(votes.toDF("user_id", "movie_id", "rating")) as graph:
+        system = graph.with_sums(graph.movies, lambda block: {"residual": block["rating"]})
+        solved = conjugate_gradients(graph, system.mapValues(with_diagonal), echo, _TOLERANCE)
+        return graph.rows(solved, "movie_id INT, solution DOUBLE").toDF("slot", "weight")
+
+
+def _linear_model(weights: np.ndarray, intercept: float) -> LinearRegressionModel:
+    """Spark's model with these weights. Only its Java side can be given them directly."""
+    kind, uid = "org.apache.spark.ml.regression.LinearRegressionModel", LinearRegression().uid
+    model = LinearRegressionModel._new_java_obj(kind, uid, Vectors.dense(weights), intercept)
+    return LinearRegressionModel(model)
 
 
 def predict_unrated_movies(
@@ -66,10 +99,9 @@ def predict_unrated_movies(
     is_training = actual.isNotNull() & ~is_test_year()
     training, others = movies.where(is_training), movies.where(~is_training)
 
-    summary = training.agg(F.count("*"), F.avg(actual), F.stddev_pop(actual))
-    n_training, mean, spread = summary.first()
+    n_training, mean = training.agg(F.count("*"), F.avg(actual)).first()
     if n_training:
-        model = fit_rating_model(training, n_training, spread)
+        model = fit_rating_model(training)
         model.save(warehouse.path(f"{_MODEL}/pipeline/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
         others = model.transform(others)
     else:

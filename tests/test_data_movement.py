@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from reelrank.graph.communities import audience_communities
 from reelrank.graph.offsets import fit_offsets
 from reelrank.graph.similarity import similar_audiences, similar_movies
+from reelrank.learning.unrated import fit_rating_model
 from reelrank.learning.user_ratings import predict_held_out_ratings
 from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
 from tests.comparing import rows_moved, rows_of
@@ -92,3 +94,24 @@ def test_held_out_ratings_shuffle_the_votes_only_a_few_times(spark, votes, tmp_p
     with rows_moved(spark) as moved:
         assert predict_held_out_ratings(spark, data_dir).count() == N_USERS
     assert moved["shuffled"] < 3 * N_VOTES
+
+
+def test_the_rating_model_is_the_ridge_solution_and_is_collected_once(spark, out):
+    draws = random.Random(2)
+    rows = [
+        (movie, [f"word{draws.randrange(size)}" for size in (5, 50, 10**6, 10**7)], draws.random())
+        for movie in range(N_MOVIES)
+    ]
+    training = spark.createDataFrame(rows, "movie_id BIGINT, terms ARRAY<STRING>, rating DOUBLE")
+    with rows_moved(spark) as moved:
+        model = fit_rating_model(training)
+    assert moved["result_bytes"] < 1_000_000
+
+    model.save(out)
+    scored = PipelineModel.load(out).transform(training).collect()
+    design = np.array([row.features.toArray() for row in scored])
+    design = design[:, design.any(axis=0)]
+    design, rating = design - design.mean(axis=0), np.array([row.rating for row in scored])
+    weights = np.linalg.solve(design.T @ design + 30 * np.eye(design.shape[1]), design.T @ rating)
+    wanted = rating.mean() + design @ weights
+    assert [row.prediction for row in scored] == pytest.approx(wanted, abs=1e-5)
