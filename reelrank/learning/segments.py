@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.learning.evaluation import REGULAR_USER_VOTES
-from reelrank.plans.catalog import read_listable_movies, with_genres
+from reelrank.plans.catalog import read_listable_movies, with_genres_by_user
 from reelrank.plans.votes import rated_pairs, read_ratings
 from reelrank.sources.warehouse import Warehouse
 from reelrank.workspace import checkpointed, stored
@@ -21,7 +21,7 @@ def genre_shares(rated: DataFrame, movies: DataFrame) -> DataFrame:
     counts = F.map_from_entries(F.collect_list(F.struct("genre_key", "count")))
     shares = F.transform_values("counts", lambda _, count: count / F.col("n_movies"))
     return (
-        with_genres(stored(rated), movies)
+        with_genres_by_user(stored(rated), movies)
         .select("user_id", F.posexplode("genre_keys").alias("position", "genre_key"))
         .groupBy("user_id", "genre_key")
         .agg(F.count("*").alias("count"), F.count_if(F.col("position") == 0).alias("n_first"))

@@ -51,10 +51,18 @@ def lookup_join(
     return Lookup(lookup).join(facts, keys, how)
 
 
-def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle the rows of each key into one partition, and those of a hot key into several."""
-    salting = Salting(_estimated_sizes(rows, keys), keys)
-    return salting.spread(rows, shuffle_partitions(rows.sparkSession)).drop(_SALT)
+def partitioned_by(
+    rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle the rows of each key into one partition, and those of a hot key into several.
+
+    Partitions multiply with the rows, so what a task then groups or sorts does not grow with them.
+    Sizes are sampled from ``rows``, or from rows with the same keys that they are ``sized_like``:
+    ones that are cheaper to read, or those that they will be expanded to.
+    """
+    salting = Salting(_estimated_sizes(rows if sized_like is None else sized_like, keys), keys)
+    partitions = max(shuffle_partitions(rows.sparkSession), salting.n_tasks)
+    return salting.spread(rows, partitions).drop(_SALT)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ from reelrank.functions.text import (
     without_year,
 )
 from reelrank.operators.ordered import numbered
-from reelrank.operators.skew import lookup_join
+from reelrank.operators.skew import lookup_join, partitioned_by
 from reelrank.plans.staging import read_staged_means, read_staged_movies
+from reelrank.session import rows_per_task
 from reelrank.sources.schemas import SERVING, SERVING_GENRE_WIDTH, SERVING_TITLE_WIDTH
 from reelrank.sources.tables import FolderTable
 from reelrank.sources.warehouse import Warehouse
@@ -140,6 +141,18 @@ def with_genres(votes: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup_join(votes, movies.select("movie_id", "genre_keys"), ["movie_id"])
 
 
+def with_genres_by_user(votes: DataFrame, movies: DataFrame) -> DataFrame:
+    """``with_genres`` for stored votes, shuffled by user to be summed up per user and genre.
+
+    Those groups are nearly as many as the votes. Summing before the shuffle would save little, and
+    would hold all the groups of a file split in memory. Votes that fit one task stay as they lie.
+    """
+    joined = with_genres(votes, movies)
+    if votes.count() <= rows_per_task(votes.sparkSession):
+        return joined
+    return partitioned_by(joined, ["user_id"], sized_like=votes)
+
+
 def write_serving(warehouse: Warehouse, append: bool = False, strict: bool = False) -> None:
     """Build the warehouse's serving table from its two staging tables.
 

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from reelrank.graph.communities import audience_communities
 from reelrank.graph.offsets import fit_offsets
 from reelrank.graph.similarity import similar_audiences, similar_movies
+from reelrank.learning.segments import genre_shares
 from reelrank.learning.unrated import fit_rating_model
 from reelrank.learning.user_ratings import predict_held_out_ratings
 from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
@@ -115,3 +116,22 @@ def test_the_rating_model_is_the_ridge_solution_and_is_collected_once(spark, out
     weights = np.linalg.solve(design.T @ design + 30 * np.eye(design.shape[1]), design.T @ rating)
     wanted = rating.mean() + design @ weights
     assert [row.prediction for row in scored] == pytest.approx(wanted, abs=1e-5)
+
+
+@pytest.fixture(scope="module")
+def movies(spark):
+    """Each movie has three of 60 genres."""
+    return spark.range(N_MOVIES).selectExpr(
+        "id AS movie_id",
+        "string(id) AS title",
+        "2000S AS year",
+        "float(3) AS rating",
+        "transform(array(0, 20, 40), first -> string(first + id DIV 50)) AS genre_keys",
+    )
+
+
+def test_genre_shares_are_counted_in_tasks_of_bounded_size(spark, votes, movies):
+    with rows_moved(spark) as moved:
+        users = genre_shares(votes.drop("rating"), movies).collect()
+    assert [user.n_movies for user in users] == [N_VOTES // N_USERS] * N_USERS
+    assert moved["most_shuffled"] < 2 * TASK_ROWS
