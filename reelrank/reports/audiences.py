@@ -12,6 +12,7 @@ from reelrank.plans.catalog import (
     read_catalog_movies,
     read_listable_movies,
     with_genres,
+    with_genres_by_user,
 )
 from reelrank.plans.votes import current_votes, is_complete_vote, rated_pairs, read_ratings
 from reelrank.workspace import checkpointed, stored
@@ -29,7 +30,8 @@ def best_unseen(movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
 
 def genre_profiles(votes: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's ``votes`` for listable ``movies``, summed up by genre and overall."""
-    entries = with_genres(stored(votes.select("user_id", "movie_id", "rating")), movies).select(
+    votes = stored(votes.select("user_id", "movie_id", "rating"))
+    entries = with_genres_by_user(votes, movies).select(
         "user_id", "rating", F.posexplode("genre_keys").alias("position", "genre_key")
     )
     # For the user's totals, a vote is counted under its movie's first genre only.

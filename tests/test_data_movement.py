@@ -12,6 +12,7 @@ from reelrank.graph.similarity import similar_audiences, similar_movies
 from reelrank.learning.segments import genre_shares
 from reelrank.learning.unrated import fit_rating_model
 from reelrank.learning.user_ratings import predict_held_out_ratings
+from reelrank.reports.audiences import genre_profiles
 from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
 from tests.comparing import rows_moved, rows_of
 from tests.samples import at, write_tables
@@ -135,3 +136,10 @@ def test_genre_shares_are_counted_in_tasks_of_bounded_size(spark, votes, movies)
         users = genre_shares(votes.drop("rating"), movies).collect()
     assert [user.n_movies for user in users] == [N_VOTES // N_USERS] * N_USERS
     assert moved["most_shuffled"] < 2 * TASK_ROWS
+
+
+def test_genre_profiles_are_summed_in_tasks_of_bounded_size(spark, votes, movies):
+    with rows_moved(spark) as moved:
+        profiles = genre_profiles(votes, movies).collect()
+    assert sum(profile.n_movies for profile in profiles) == 3 * N_VOTES
+    assert moved["most_shuffled"] < 2 * TASK_ROWS
