@@ -11,7 +11,6 @@ from reelrank.plans.catalog import (
     rank_order,
     read_catalog_movies,
     read_listable_movies,
-    with_genres,
     with_genres_by_user,
 )
 from reelrank.plans.votes import current_votes, is_complete_vote, rated_pairs, read_ratings
@@ -21,7 +20,7 @@ from reelrank.workspace import checkpointed, stored
 def best_unseen(movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` best catalog ``movies`` of their favourite genre that are not ``rated``."""
     movies, rated = checkpointed(movies), stored(rated)
-    counts = per_genre(with_genres(rated, movies)).groupBy("user_id", "genre_key").count()
+    counts = per_genre(with_genres_by_user(rated, movies)).groupBy("user_id", "genre_key").count()
     favourites = top_n(counts, ["user_id"], [F.desc("count"), "genre_key"], 1)
     wanted = favourites.select("user_id", "genre_key")
     picks = first_unseen(per_genre(movies), rank_order(), rated, wanted, n)

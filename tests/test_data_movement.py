@@ -12,7 +12,7 @@ from reelrank.graph.similarity import similar_audiences, similar_movies
 from reelrank.learning.segments import genre_shares
 from reelrank.learning.unrated import fit_rating_model
 from reelrank.learning.user_ratings import predict_held_out_ratings
-from reelrank.reports.audiences import genre_profiles
+from reelrank.reports.audiences import best_unseen, genre_profiles
 from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
 from tests.comparing import rows_moved, rows_of
 from tests.samples import at, write_tables
@@ -143,3 +143,11 @@ def test_genre_profiles_are_summed_in_tasks_of_bounded_size(spark, votes, movies
         profiles = genre_profiles(votes, movies).collect()
     assert sum(profile.n_movies for profile in profiles) == 3 * N_VOTES
     assert moved["most_shuffled"] < 2 * TASK_ROWS
+
+
+def test_favourite_genres_are_found_in_tasks_of_bounded_size(spark, votes, movies):
+    better = movies.withColumns({"movie_id": -1 - movies.movie_id, "rating": movies.rating + 1})
+    movies = movies.union(better).union(better.withColumn("movie_id", better.movie_id - N_MOVIES))
+    with rows_moved(spark) as moved:
+        assert len(best_unseen(movies, votes.drop("rating"), 3).collect()) == 3 * N_USERS
+    assert moved["most_shuffled"] < N_VOTES / 2
