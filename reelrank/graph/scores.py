@@ -1,11 +1,14 @@
 """Movie scores that depend on who voted, found by iterating over the graph of votes."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import fold
 from reelrank.graph.offsets import fit_offsets
+from reelrank.graph.packed_graph import PackedGraph, user_mean
 from reelrank.graph.vote_graph import VoteGraph
+from reelrank.operators.arrays import Columns
 from reelrank.plans.catalog import read_listable_movies
 from reelrank.plans.votes import current_likes, current_votes, read_ratings
 from reelrank.workspace import checkpointed, measured
@@ -13,21 +16,28 @@ from reelrank.workspace import checkpointed, measured
 
 def reputation_scores(votes: DataFrame, passes: int = 5, floor: float = 0.25) -> DataFrame:
     """Alternate between weighted movie means and user weights of ``1 / (floor + mean error²)``."""
-    rating, weight = F.col("rating"), F.col("weight")
-    plain = [F.count("*").alias("n_votes"), F.avg(rating).alias("plain_mean")]
-    error = rating - F.col("score")
-    # A single vote is kept as it is, since weighting it could change its last digit.
-    weighted_mean = F.sum(rating * weight) / F.sum(weight)
-    weighted = F.when(F.count("*") == 1, F.avg(rating)).otherwise(weighted_mean)
-    with VoteGraph(votes.select("user_id", "movie_id", "rating")) as graph:
-        scores = checkpointed(graph.per_movie(*plain, F.avg(rating).alias("score")))
+
+    def weighted_votes(block: Columns) -> Columns:
+        weight = 1 / (floor + user_mean(block, (block["rating"] - block["score"]) ** 2))
+        return {"total": block["rating"] * weight, "weight": weight}
+
+    def plain_means(block: Columns) -> Columns:
+        mean = block.pop("total") / block["n_votes"]
+        return block | {"plain_mean": mean, "score": mean}
+
+    def weighted_means(block: Columns) -> Columns:
+        # A single vote is kept as it is, since weighting it could change its last digit.
+        mean = block.pop("total") / block.pop("weight")
+        return block | {"score": np.where(block["n_votes"] == 1, block["plain_mean"], mean)}
+
+    with PackedGraph(votes.select("user_id", "movie_id", "rating")) as graph:
+        totals = graph.with_sums(graph.movies, lambda block: {"total": block["rating"]})
+        scores = totals.mapValues(plain_means)
         for _ in range(passes - 1):
-            users = graph.per_user(
-                (1 / (floor + F.avg(error * error))).alias("weight"),
-                movies=scores.select("movie_id", "score"),
-            )
-            scores = checkpointed(graph.per_movie(*plain, weighted.alias("score"), users=users))
-    return scores
+            graph.end_step(scores)
+            scores = graph.with_sums(scores, weighted_votes, "score").mapValues(weighted_means)
+        schema = "movie_id BIGINT, n_votes BIGINT, plain_mean DOUBLE, score DOUBLE"
+        return graph.rows(scores, schema)
 
 
 def audience_walk(

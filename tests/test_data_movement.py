@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 
 from reelrank.graph.communities import audience_communities
 from reelrank.graph.offsets import fit_offsets
+from reelrank.graph.scores import reputation_scores
 from reelrank.graph.similarity import similar_audiences, similar_movies
 from reelrank.learning.segments import genre_shares
 from reelrank.learning.unrated import fit_rating_model
@@ -151,3 +152,10 @@ def test_favourite_genres_are_found_in_tasks_of_bounded_size(spark, votes, movie
     with rows_moved(spark) as moved:
         assert len(best_unseen(movies, votes.drop("rating"), 3).collect()) == 3 * N_USERS
     assert moved["most_shuffled"] < N_VOTES / 2
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_reputations_do_not_shuffle_the_votes_in_every_pass(spark, votes):
+    with rows_moved(spark) as moved:
+        assert reputation_scores(votes).count() == N_MOVIES
+    assert moved["shuffled"] < N_VOTES / 3
