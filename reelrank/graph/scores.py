@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import fold
 from reelrank.graph.offsets import fit_offsets
 from reelrank.graph.packed_graph import PackedGraph, user_mean
-from reelrank.graph.vote_graph import VoteGraph
 from reelrank.operators.arrays import Columns
+from reelrank.operators.blocks import combined, to_blocks
 from reelrank.plans.catalog import read_listable_movies
 from reelrank.plans.votes import current_likes, current_votes, read_ratings
-from reelrank.workspace import checkpointed, measured
+from reelrank.workspace import checkpointed
 
 
 def reputation_scores(votes: DataFrame, passes: int = 5, floor: float = 0.25) -> DataFrame:
@@ -44,22 +44,33 @@ def audience_walk(
     likes: DataFrame, seeds: DataFrame, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """A random walk from movies to their fans and back, which restarts at the liked ``seeds``."""
-    with VoteGraph(likes) as graph:
-        marked = seeds.select("movie_id", F.lit(True).alias("is_seed"))
-        fans = graph.per_movie(F.count("*").alias("n_fans"))
-        movies = fans.join(marked, "movie_id", "left").fillna(False, ["is_seed"])
-        movies, (n_seeds,) = measured(movies, n_seeds=F.count_if("is_seed"))
-        start = F.col("is_seed").cast("double") / max(n_seeds, 1)
-        scores = movies.withColumn("score", start)
+    schema = "movie_id BIGINT, is_seed BOOLEAN, score DOUBLE"
+
+    def marked(block: Columns, wanted: Columns) -> Columns:
+        return block | {"is_seed": np.isin(block["movie_id"], wanted["movie_id"])}
+
+    def scored(block: Columns, score: np.ndarray) -> Columns:
+        return block | {"score": score, "share": score / block["n_votes"]}
+
+    def passed_on(block: Columns) -> Columns:
+        return {"received": user_mean(block, block["share"])}
+
+    def restarted(block: Columns) -> Columns:
+        start = block["is_seed"] / n_seeds
+        return scored(block, damping * block.pop("received") + (1 - damping) * start)
+
+    seeds, n_seeds = checkpointed(seeds.select("movie_id").dropna()), 0
+    with PackedGraph(likes.select("user_id", "movie_id")) as graph:
+        if graph.n_votes and not seeds.isEmpty():
+            movies = combined(marked, graph.movies, to_blocks(seeds, "movie_id", graph.n_blocks))
+            n_seeds = sum(graph.end_step(movies, lambda block: int(block["is_seed"].sum())))
         if not n_seeds:
-            return scores.drop("n_fans").limit(0)
+            return likes.sparkSession.createDataFrame([], schema)
+        scores = movies.mapValues(lambda block: scored(block, block["is_seed"] / n_seeds))
         for _ in range(steps):
-            shares = scores.select("movie_id", (F.col("score") / F.col("n_fans")).alias("share"))
-            users = graph.per_user(F.avg("share").alias("passed_on"), movies=shares)
-            received = graph.per_movie(F.sum("passed_on").alias("received"), users=users)
-            score = damping * F.col("received") + (1 - damping) * start
-            scores = checkpointed(received.join(movies, "movie_id").withColumn("score", score))
-    return scores.select("movie_id", "is_seed", "score")
+            scores = graph.with_sums(scores, passed_on, "share").mapValues(restarted)
+            graph.end_step(scores)
+        return graph.rows(scores, schema)
 
 
 def debiased_movie_scores(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:

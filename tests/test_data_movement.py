@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 
 from reelrank.graph.communities import audience_communities
 from reelrank.graph.offsets import fit_offsets
-from reelrank.graph.scores import reputation_scores
+from reelrank.graph.scores import audience_walk, reputation_scores
 from reelrank.graph.similarity import similar_audiences, similar_movies
 from reelrank.learning.segments import genre_shares
 from reelrank.learning.unrated import fit_rating_model
@@ -159,3 +159,11 @@ def test_reputations_do_not_shuffle_the_votes_in_every_pass(spark, votes):
     with rows_moved(spark) as moved:
         assert reputation_scores(votes).count() == N_MOVIES
     assert moved["shuffled"] < N_VOTES / 3
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_walk_does_not_shuffle_the_votes_in_every_step(spark, votes):
+    with rows_moved(spark) as moved:
+        scores = audience_walk(votes.drop("rating"), spark.range(3).toDF("movie_id")).collect()
+    assert sum(row.score for row in scores) == pytest.approx(1)
+    assert moved["shuffled"] < N_VOTES / 3
