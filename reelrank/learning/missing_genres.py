@@ -11,7 +11,7 @@ from reelrank.functions.dates import decade_of
 from reelrank.functions.text import NO_GENRES, fold, title_words
 from reelrank.learning.evaluation import is_test_year, report
 from reelrank.operators.ordered import top_n
-from reelrank.operators.skew import lookup_join
+from reelrank.operators.skew import lookup_join, partitioned_by
 from reelrank.plans.catalog import listed_genres, split_year
 from reelrank.plans.staging import read_staged_movies
 from reelrank.sources.schemas import SERVING_GENRE_WIDTH
@@ -54,8 +54,9 @@ def fit_genre_model(training: DataFrame) -> DataFrame:
 def suggest_genres(model: DataFrame, movies: DataFrame) -> DataFrame:
     """The likeliest genre of each movie as (movie_id, suggested)."""
     terms = movies.select("movie_id", F.explode(F.array_append("terms", _ANY_MOVIE)).alias("term"))
+    # A movie meets most genres, so tasks are sized by the joined rows and not by the movies.
     scores = (
-        lookup_join(terms, model, ["term"])
+        partitioned_by(lookup_join(terms, model, ["term"]), ["movie_id"])
         .groupBy("movie_id", "label", "prior")
         .agg(F.round(F.log("prior") + F.sum("evidence"), 9).alias("score"))
     )

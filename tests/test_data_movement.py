@@ -10,6 +10,7 @@ from reelrank.graph.communities import audience_communities
 from reelrank.graph.offsets import fit_offsets
 from reelrank.graph.scores import audience_walk, reputation_scores
 from reelrank.graph.similarity import similar_audiences, similar_movies
+from reelrank.learning.missing_genres import suggest_genres
 from reelrank.learning.segments import genre_shares
 from reelrank.learning.unrated import fit_rating_model
 from reelrank.learning.user_ratings import predict_held_out_ratings
@@ -167,3 +168,15 @@ def test_a_walk_does_not_shuffle_the_votes_in_every_step(spark, votes):
         scores = audience_walk(votes.drop("rating"), spark.range(3).toDF("movie_id")).collect()
     assert sum(row.score for row in scores) == pytest.approx(1)
     assert moved["shuffled"] < N_VOTES / 3
+
+
+def test_genres_are_scored_in_tasks_of_bounded_size(spark):
+    model = spark.range(30).selectExpr(
+        "'word' AS term", "string(id) AS label", "0.1D AS prior", "double(id) AS evidence"
+    )
+    rows = [(movie, ["word"]) for movie in range(N_MOVIES)]
+    described = spark.createDataFrame(rows, "movie_id BIGINT, terms ARRAY<STRING>")
+    with rows_moved(spark) as moved:
+        suggested = rows_of(suggest_genres(model, described))
+    assert suggested == [(movie, "29") for movie in range(N_MOVIES)]
+    assert moved["most_shuffled"] < 2 * TASK_ROWS
