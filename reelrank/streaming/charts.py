@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.dates import utc_day, utc_week
 from reelrank.operators.ordered import top_n
-from reelrank.operators.skew import Lookup, broadcast_if_small
+from reelrank.operators.skew import Lookup, broadcast_if_small, partitioned_by
 from reelrank.plans.catalog import fits_serving, genre_rows, listable_movies, per_genre, rank_order
 from reelrank.plans.staging import read_staged_movies
 from reelrank.plans.votes import (
@@ -123,8 +123,13 @@ class MostVotedCharts(StreamJob):
         mondays = {start + offset for start in starts for offset in self._day_offsets}
         weeks = self.weekly.read().where(monday_no.isin(mondays))
         each_start = F.explode(F.array(*[monday_no - offset for offset in self._day_offsets]))
-        windows = weeks.withColumn("start_no", each_start).where(start_no.isin(starts))
-        totals = add_totals(windows, start_no, "movie_id")
+
+        def in_windows(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("start_no", each_start).where(start_no.isin(starts))
+
+        # A week is shuffled before it is repeated, and each task sums up only its own movies.
+        by_movie = partitioned_by(weeks, ["movie_id"], sized_like=in_windows(weeks))
+        totals = add_totals(in_windows(by_movie), start_no, "movie_id")
         leaders = top_n(totals, ["start_no"], [F.desc("n_votes"), "movie_id"], self.n)
         return leaders.withColumns(
             {"window_start": F.date_from_unix_date(start_no), "mean_rating": mean_of_totals()}

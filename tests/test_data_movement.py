@@ -16,6 +16,7 @@ from reelrank.learning.unrated import fit_rating_model
 from reelrank.learning.user_ratings import predict_held_out_ratings
 from reelrank.reports.audiences import best_unseen, genre_profiles
 from reelrank.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
+from reelrank.streaming.charts import MostVotedCharts
 from tests.comparing import rows_moved, rows_of
 from tests.samples import at, write_tables
 
@@ -180,3 +181,13 @@ def test_genres_are_scored_in_tasks_of_bounded_size(spark):
         suggested = rows_of(suggest_genres(model, described))
     assert suggested == [(movie, "29") for movie in range(N_MOVIES)]
     assert moved["most_shuffled"] < 2 * TASK_ROWS
+
+
+def test_charts_are_redrawn_in_tasks_of_bounded_size(spark, warehouse):
+    job = MostVotedCharts(warehouse, n=1)
+    batch = spark.range(N_VOTES).selectExpr("4 AS monday_no", "id AS movie_id", "3D AS rating")
+    job.write_batch(batch, "batch0")
+    with rows_moved(spark) as moved:
+        job.write_batch(batch.where("movie_id = 77"), "batch1")
+    assert rows_of(job.read(), "movie_id", "n_votes") == [(77, 2)] * 4
+    assert moved["most_shuffled"] < N_VOTES / 2
