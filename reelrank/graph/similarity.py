@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import in_millionths
-from reelrank.operators.cooccurrence import as_entries, audience_overlaps, item_sizes
+from reelrank.operators.cooccurrence import as_entries, audience_overlaps, both_ways, item_sizes
 from reelrank.operators.minhash import likely_overlaps
 from reelrank.operators.ordered import top_n
 from reelrank.plans.votes import current_votes, rated_pairs, read_ratings
-from reelrank.workspace import stored
+from reelrank.workspace import releasing_shuffles, stored
 
 
 def similar_movies(votes: DataFrame, n: int, min_common: int) -> DataFrame:
     """Each movie's ``n`` nearest by the cosine of their ratings, given one vote per user."""
-    entries = stored(as_entries(votes, "movie_id", F.col("rating")))
+    with releasing_shuffles(votes.sparkSession):
+        entries = stored(as_entries(votes, "movie_id", F.col("rating")))
     movies = item_sizes(entries).where(F.col("norm") > 0)
     pairs = audience_overlaps(entries, movies.withColumn("min_common", F.lit(min_common)), best=n)
-    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
-    neighbours = pairs.select(
-        both_ways.alias("movie_id", "other_movie_id"),
+    neighbours = (pairs if n else both_ways(pairs)).select(
+        F.col("item_a").alias("movie_id"),
+        F.col("item_b").alias("other_movie_id"),
         "n_common",
         F.col("cosine").alias("similarity"),
     )

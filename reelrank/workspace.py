@@ -5,13 +5,15 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
-from reelrank.session import is_local
+from reelrank.session import is_local, session_settings
 
 _OBSERVATION_WAIT_SECONDS = 3
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +54,14 @@ def stored(rows: DataFrame, **options: str | int) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark drops an action's shuffle files as soon as that action ends.
+
+    Otherwise they stay until a garbage collection, so the shuffles of successive steps pile up.
+    """
+    return session_settings(spark, {_SHUFFLE_CLEANUP: "true"})
+
+
 def measured(
     rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed, **aggregates: Column
 ) -> tuple[DataFrame, Row]:

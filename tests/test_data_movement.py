@@ -1,6 +1,7 @@
 """How much jobs shuffle, collect and give to one task once their lookups outgrow a broadcast."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -67,6 +68,31 @@ def test_nearest_movies_equal_brute_force_without_a_shuffle_for_every_tile(spark
     assert moved["shuffled"] < 3 * N_VOTES
 
 
+def test_candidates_for_nearest_movies_do_not_multiply_with_the_blocks(spark, votes):
+    with rows_moved(spark) as moved:
+        assert similar_movies(votes, n=10, min_common=3).count() == 10 * N_MOVIES
+    assert moved["written"] < N_VOTES + 41 * N_MOVIES
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_nearest_movies_shuffle_a_vote_once_though_the_movies_are_many(spark, votes):
+    with rows_moved(spark) as moved:
+        assert similar_movies(votes, n=1, min_common=3).count() == N_MOVIES
+    assert moved["shuffled"] < 2 * N_VOTES
+
+
+def test_nearest_movies_keep_no_shuffle_files_of_finished_steps(spark, votes):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {file for top in disk.localDirsString() for file in Path(top).rglob("shuffle*.data")}
+
+    earlier = shuffle_files()
+    nearest = similar_movies(votes.distinct(), n=1, min_common=3)
+    assert shuffle_files() <= earlier
+    assert nearest.count() == N_MOVIES
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_communities_do_not_shuffle_the_votes_in_every_pass(spark, votes):
     with rows_moved(spark) as moved:

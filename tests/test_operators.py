@@ -195,6 +195,35 @@ def test_overlaps_equal_brute_force_with_hot_items_and_users_who_vote_on_everyth
     assert rows_of(found, "item_a", "item_b", "n_common", "cosine") == wanted
 
 
+def test_best_overlaps_equal_brute_force_with_hot_items_dense_users_and_ties(spark):
+    rng = random.Random(3)
+    users = [-(2**63), 2**63 - 1, *range(-59, 59)]
+    weights = defaultdict(dict)
+    for (number, user), item in itertools.product(enumerate(users), range(40)):
+        if number < 3 or rng.random() < (0.8 if item < 3 else 0.05):
+            weights[item][user] = rng.choice([-1.0, 0.5, 3.0, 5.0])
+    weights |= {twin: weights[39] for twin in range(40, 60)}
+    votes = spark.createDataFrame(
+        [(user, item, weights[item][user]) for item in weights for user in weights[item]],
+        "user_id BIGINT, item BIGINT, weight DOUBLE",
+    )
+    items = item_sizes(votes).where("item != 5").withColumn("min_common", F.lit(3))
+    del weights[5]
+
+    wanted = defaultdict(list)
+    for a, b in itertools.permutations(weights, 2):
+        common = weights[a].keys() & weights[b].keys()
+        dot = sum(weights[a][user] * weights[b][user] for user in common)
+        lengths = math.hypot(*weights[a].values()) * math.hypot(*weights[b].values())
+        wanted[a].append((-round(dot / lengths, 6), b, len(common)))
+    found = defaultdict(list)
+    for pair in audience_overlaps(votes, items, best=2).collect():
+        found[pair.item_a].append((-round(pair.cosine, 6), pair.item_b, pair.n_common))
+    assert {a: sorted(found[a])[:2] for a in found} == {a: sorted(wanted[a])[:2] for a in wanted}
+    # Two from each of four strips and the three hot items, though 20 twins tie for first place.
+    assert len(found[39]) <= 11
+
+
 def test_items_with_one_audience_are_all_paired_though_their_buckets_are_split(spark):
     votes = spark.range(300).selectExpr("id % 12 AS user_id", "id DIV 12 AS item")
     found = likely_overlaps(votes, min_overlap=0.6, min_audience=3)
