Rank search candidates in the task that pairs them

Symptom: search_log_movie_exposure shuffled 164 MB for 0.10 GB of input.
Evidence: 93 MB were 2.4 million candidates: each year's best movies, copied with their titles for every year range that wants them.
Fix: Sort the ranges into tasks of equal size, send a movie once to each task that wants it, and rank it there by its place in its year; searches deeper than 1,000 rows keep the spread-out ranking.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 618 -> 574 s, shuffle 1.53 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.36 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 524 -> 181 MB; at 6 GB of input CPU 1762 -> 1433 s, shuffle 5.89 -> 2.96 GB, spill 0.10 -> 0.00 GB, read 2.66 -> 2.12 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 1078 -> 403 MB; with hot keys, at 1 GB of input CPU 617 -> 566 s, shuffle 1.45 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 491 -> 181 MB.

@@ -8,15 +8,17 @@ A *shelf* is the matches of one pattern in one genre. A *block* is one genre's p
 answer: the best rows of a shelf within a range of years.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import fold, genre_tokens, is_valid_pattern
-from reelrank.operators.ordered import top_n
+from reelrank.operators.ordered import running_sum, scan_groups, top_n
 from reelrank.operators.skew import lookup_join
-from reelrank.session import shuffle_partitions
+from reelrank.session import rows_per_task, shuffle_partitions
 from reelrank.sources.tables import FolderTable
-from reelrank.workspace import in_groups, measured, new_folder, stored
+from reelrank.workspace import checkpointed, in_groups, measured, new_folder, stored
 
 SHELF = ["pattern", "genre_key"]
 SHELF_YEAR = [*SHELF, "year"]
@@ -24,7 +26,11 @@ BLOCK_FILTER = [*SHELF, "year_from", "year_to"]
 ARGUMENTS = ["pattern", "year_from", "year_to", "genres", "top_n"]
 
 PATTERNS_PER_SCAN = 256
+# A filter of this depth has at most half a million candidates.
+DEEPEST_IN_ONE_TASK = 1000
 
+# A candidate carries texts, so it counts as this many of the rows that a task can take.
+_ROWS_PER_CANDIDATE = 4
 _REQUEST = ["pattern", "asked_for"]
 # What a search without a genre list asks for. As the separator of lists, it is no genre's key.
 _EVERY_GENRE = "|"
@@ -162,18 +168,68 @@ def leading_matches(blocks: DataFrame, matches: DataFrame) -> DataFrame:
     A filter gets as many as the largest ``top_n`` that it is used with. A match is behind the
     better ones of its own year and the best of every year ahead of that. Where those already fill
     the block it is left out, so a block of N compares at most N(N+1)/2 matches, whatever its range.
+
+    Those *candidates* are ranked in the task that pairs them with their filter. Only a filter that
+    is too deep for one task has them shuffled.
     """
+    depth = F.col("depth")
+    fits_a_task = depth <= DEEPEST_IN_ONE_TASK
     deepest_use = F.max_by(_leading_years(F.col("years")), "top_n").alias("years")
-    filters = blocks.groupBy(*BLOCK_FILTER).agg(F.max("top_n").alias("depth"), deepest_use)
-    filters, (deepest,) = measured(filters, deepest=F.max("depth"))
-    place, depth = F.col("place"), F.col("depth")
-
-    year_leaders = top_n(matches, SHELF_YEAR, match_order(), deepest or 0)
-    wanted = filters.select(*BLOCK_FILTER, depth, F.posexplode("years").alias("n_ahead", "year"))
-    offered = lookup_join(year_leaders, wanted, SHELF_YEAR)
-    candidates = offered.where(place + F.col("n_ahead") <= depth).drop("place", "n_ahead")
-    placed = top_n(candidates, BLOCK_FILTER, match_order(), deepest or 0)
-    return placed.where(place <= depth).drop("depth")
+    uses = blocks.groupBy(*BLOCK_FILTER, "n_matches")
+    filters, (deepest, deepest_fitting, n_candidates) = measured(
+        uses.agg(F.max("top_n").alias("depth"), deepest_use),
+        deepest=F.zeroifnull(F.max(depth)),
+        deepest_fitting=F.zeroifnull(F.max(F.when(fits_a_task, depth))),
+        n_candidates=F.zeroifnull(F.sum(F.when(fits_a_task, _most_candidates()))),
+    )
+    leaders = top_n(matches, SHELF_YEAR, match_order(), deepest, "year_place")
+
+    def ranked(offered: DataFrame, keys: list[str], n: int) -> DataFrame:
+        candidates = offered.where(F.col("year_place") + F.col("n_ahead") <= depth)
+        # The place within a year has settled all other ties, so titles need not travel for that.
+        placed = top_n(candidates, keys, [F.desc("rating"), F.desc("year"), "year_place"], n)
+        shown = placed.where(F.col("place") <= depth)
+        return shown.select(*matches.columns, "year_from", "year_to", "place")
+
+    offered = _paired_in_tasks(leaders, filters.where(fits_a_task), n_candidates)
+    placed = ranked(offered, ["filter_id", "task"], deepest_fitting)
+    if deepest > deepest_fitting:
+        offered = lookup_join(leaders, _wanted_years(filters.where(~fits_a_task)), SHELF_YEAR)
+        placed = placed.union(ranked(offered, BLOCK_FILTER, deepest))
+    return placed
+
+
+def _paired_in_tasks(leaders: DataFrame, filters: DataFrame, n_candidates: int) -> DataFrame:
+    """Each filter, under a ``filter_id``, with the leaders of its years, partitioned by ``task``.
+
+    The filters of a shelf want largely the same leaders. So filters are sorted and cut into tasks
+    with equally many candidates, and a leader is shuffled once for each task that wants it.
+    """
+    spark, meeting = filters.sparkSession, [*SHELF_YEAR, "task"]
+    fewest_tasks = math.ceil(_ROWS_PER_CANDIDATE * n_candidates / rows_per_task(spark))
+    n_tasks = max(fewest_tasks, shuffle_partitions(spark))
+    # Every filter has a candidate, so their running total also tells the filters apart.
+    filters = scan_groups(filters, [], BLOCK_FILTER, filter_id=running_sum(_most_candidates()))
+    task = F.col("filter_id") / (n_candidates + 1) * n_tasks
+    filters = checkpointed(filters.withColumn("task", task.cast("int")))
+
+    reach = F.max(F.col("depth") - F.col("n_ahead")).alias("reach")
+    routes = _wanted_years(filters).groupBy(*meeting).agg(reach)
+    sent = lookup_join(leaders, routes, SHELF_YEAR).where("year_place <= reach")
+    sent, filters = (rows.repartitionById(n_tasks, F.col("task")) for rows in (sent, filters))
+    # A task wants no more years than it has candidates, which bounds its hash table.
+    return sent.join(_wanted_years(filters).hint("shuffle_hash"), meeting)
+
+
+def _most_candidates() -> Column:
+    """How many matches a filter compares at most."""
+    n_years = F.size("years")
+    return F.least("n_matches", n_years * F.col("depth") - F.floor(n_years * (n_years - 1) / 2))
+
+
+def _wanted_years(filters: DataFrame) -> DataFrame:
+    """One row per filter and ``year``, with the number of its years that are ahead of that."""
+    return filters.select("*", F.posexplode("years").alias("n_ahead", "year")).drop("years")
 
 
 def _leading_years(years: Column) -> Column:
