@@ -8,15 +8,17 @@ from reelrank.operators.cooccurrence import as_entries, audience_overlaps, both_
 from reelrank.operators.minhash import likely_overlaps
 from reelrank.operators.ordered import top_n
 from reelrank.plans.votes import current_votes, rated_pairs, read_ratings
-from reelrank.workspace import releasing_shuffles, stored
+from reelrank.workspace import checkpointed, releasing_shuffles, stored
 
 
 def similar_movies(votes: DataFrame, n: int, min_common: int) -> DataFrame:
     """Each movie's ``n`` nearest by the cosine of their ratings, given one vote per user."""
     with releasing_shuffles(votes.sparkSession):
         entries = stored(as_entries(votes, "movie_id", F.col("rating")))
-    movies = item_sizes(entries).where(F.col("norm") > 0)
-    pairs = audience_overlaps(entries, movies.withColumn("min_common", F.lit(min_common)), best=n)
+        sizes = checkpointed(item_sizes(entries, with_crowds=True))
+    movies = sizes.where("crowd IS NULL AND norm > 0").withColumn("min_common", F.lit(min_common))
+    crowds = sizes.where("crowd IS NOT NULL")
+    pairs = audience_overlaps(entries, movies.drop("crowd"), best=n, crowds=crowds)
     neighbours = (pairs if n else both_ways(pairs)).select(
         F.col("item_a").alias("movie_id"),
         F.col("item_b").alias("other_movie_id"),

@@ -16,6 +16,9 @@ Both kinds of skew are handled without losing a pair:
   as a column of the items instead, and are added to the pairs that other users bring up. A pair
   that needs n common users shares one that is not among either item's n - 1 busiest. So only where
   an item has more dense users than that do the least busy of them bring up pairs too.
+
+Users that hash alike are a *crowd*. Crowds are few enough to be counted in the same scan as the
+items, and only one with more votes than a dense user needs can have such a user.
 """
 
 import itertools
@@ -26,7 +29,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.arrays import Columns, from_bytes, to_bytes
@@ -40,6 +43,8 @@ MAX_DENSE_USERS = 64
 # A packed vote takes a fraction of a row's room, so a block holds this many tasks' worth of them.
 _TASKS_PER_BLOCK = 2
 _FEWEST_STRIPS = 4
+# Up to billions of votes, an average crowd has fewer of them than a dense user.
+_CROWDS = 1 << 16
 _BLOCK = ["turn", "n_shards", "block", "shard"]
 _PACKED = (
     "n_shards BIGINT, block BIGINT, shard BIGINT, most_users BIGINT, fewest_needed BIGINT, "
@@ -64,7 +69,9 @@ _PRODUCTS_PER_BATCH = 1 << 16
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def audience_overlaps(votes: DataFrame, items: DataFrame, best: int | None = None) -> DataFrame:
+def audience_overlaps(
+    votes: DataFrame, items: DataFrame, best: int | None = None, crowds: DataFrame | None = None
+) -> DataFrame:
     """Each pair of items with enough common users, once, with ``item_a < item_b``.
 
     Args:
@@ -73,6 +80,7 @@ def audience_overlaps(votes: DataFrame, items: DataFrame, best: int | None = Non
             the length of their vector of weights, and the fewest users a pair with them must share.
         best: If given, pairs are listed per item instead, with that item as ``item_a``. It has at
             least its ``best`` ones, by their cosine in millionths and then by the lower ``item_b``.
+        crowds: The votes' (crowd, audience), if known, which spares counting them per user.
 
     Returns:
         (item_a, item_b, audience_a, audience_b, n_common, cosine).
@@ -85,9 +93,10 @@ def audience_overlaps(votes: DataFrame, items: DataFrame, best: int | None = Non
             n_votes=F.zeroifnull(F.sum("audience")),
         )
         # A column widens every vote, so it must spare more pairs than there are votes.
-        dense = dense_users(votes, MAX_DENSE_USERS, min_pairs=n_votes)
-        placed = _with_dense_weights(items, votes, dense)
-        blocks = _packed_blocks(_pairing_votes(votes, items, dense), placed, n_items, n_votes)
+        busy = votes if crowds is None else _of_large_crowds(votes, crowds, min_pairs=n_votes)
+        dense = dense_users(busy, MAX_DENSE_USERS, min_pairs=n_votes)
+        placed = _with_dense_weights(items, busy, dense)
+        blocks = _packed_blocks(_pairing_votes(votes, busy, items, dense), placed, n_items, n_votes)
 
     with session_settings(spark, _BLOCK_BY_BLOCK):
         tiles = _tiles(blocks, per_item=bool(best))
@@ -121,10 +130,18 @@ def as_entries(votes: DataFrame, item: str, weight: Column | float = 1.0) -> Dat
     return votes.select("user_id", F.col(item).alias("item"), F.lit(weight).alias("weight"))
 
 
-def item_sizes(votes: DataFrame) -> DataFrame:
-    """The (item, audience, norm) of (user_id, item, weight) rows."""
+def item_sizes(votes: DataFrame, with_crowds: bool = False) -> DataFrame:
+    """The (item, audience, norm) of (user_id, item, weight) rows.
+
+    ``with_crowds`` adds the column ``crowd``, which is null for items, and a row for each crowd.
+    """
+    if with_crowds:
+        votes = votes.withColumn("crowd", _crowd())
+        groups = votes.groupingSets([["item"], ["crowd"]], "item", "crowd")
+    else:
+        groups = votes.groupBy("item")
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
-    return votes.groupBy("item").agg(F.count("*").alias("audience"), norm.alias("norm"))
+    return groups.agg(F.count("*").alias("audience"), norm.alias("norm"))
 
 
 def dense_users(votes: DataFrame, at_most: int, min_pairs: int = 0) -> list[int]:
@@ -132,19 +149,39 @@ def dense_users(votes: DataFrame, at_most: int, min_pairs: int = 0) -> list[int]
     if at_most < 1:
         return []
     degrees = votes.groupBy("user_id").count()
-    n_pairs = max(min_pairs, rows_per_task(votes.sparkSession))
-    busy = degrees.where(F.col("count") > math.isqrt(2 * n_pairs))
+    busy = degrees.where(F.col("count") > _most_sparse_votes(votes.sparkSession, min_pairs))
     return [row.user_id for row in busy.orderBy(F.desc("count"), "user_id").take(at_most)]
 
 
-def _pairing_votes(votes: DataFrame, items: DataFrame, dense: list[int]) -> DataFrame:
-    """All votes but, for each item, those of its ``min_common - 1`` busiest dense users."""
+def _most_sparse_votes(spark: SparkSession, min_pairs: int) -> int:
+    """The most votes that a user can have without being dense."""
+    return math.isqrt(2 * max(min_pairs, rows_per_task(spark)))
+
+
+def _crowd() -> Column:
+    return F.pmod(F.hash("user_id"), F.lit(_CROWDS))
+
+
+def _of_large_crowds(votes: DataFrame, crowds: DataFrame, min_pairs: int) -> DataFrame:
+    """The votes of the crowds that may have a dense user. If there is none, no vote is read."""
+    is_large = F.col("audience") > _most_sparse_votes(votes.sparkSession, min_pairs)
+    large = [crowd for (crowd,) in crowds.where(is_large).select("crowd").collect()]
+    return stored(votes.where(_crowd().isin(large))) if large else votes.limit(0)
+
+
+def _pairing_votes(
+    votes: DataFrame, busy: DataFrame, items: DataFrame, dense: list[int]
+) -> DataFrame:
+    """All votes but, for each item, those of its ``min_common - 1`` busiest dense users.
+
+    ``busy`` is a part of the votes that has all those of the dense users.
+    """
     if not dense:
         return votes
     is_dense = F.col("user_id").isin(dense)
     busiest_first = F.array_position(F.lit(dense), F.col("user_id"))
     place = F.row_number().over(Window.partitionBy("item").orderBy(busiest_first))
-    ranked = votes.where(is_dense).withColumn("place", place).join(items, "item")
+    ranked = busy.where(is_dense).withColumn("place", place).join(items, "item")
     return votes.where(~is_dense).union(ranked.where("place >= min_common").select(votes.columns))
 
 

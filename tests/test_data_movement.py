@@ -81,6 +81,14 @@ def test_nearest_movies_shuffle_a_vote_once_though_the_movies_are_many(spark, vo
     assert moved["shuffled"] < 2 * N_VOTES
 
 
+@pytest.mark.parametrize(("n_dense_votes", "scans"), [(0, 2), (N_MOVIES, 3)])
+def test_nearest_movies_count_users_and_movies_in_one_scan(spark, votes, n_dense_votes, scans):
+    dense = spark.range(n_dense_votes).selectExpr("-1L", "id", "3D")
+    with rows_moved(spark) as moved:
+        assert similar_movies(votes.union(dense), n=1, min_common=3).count() == N_MOVIES
+    assert moved["read"] < (scans + 0.5) * N_VOTES
+
+
 def test_nearest_movies_keep_no_shuffle_files_of_finished_steps(spark, votes):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 

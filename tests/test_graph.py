@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 
 from reelrank.graph.communities import taste_communities
+from reelrank.graph.duckdb_sql import SIMILAR_MOVIES
 from reelrank.graph.duplicates import duplicate_listing_groups, duplicate_listings
 from reelrank.graph.rings import detect_vote_rings, vote_ring_members
 from reelrank.graph.scores import debiased_movie_scores, genre_audience_walk
+from reelrank.graph.similarity import similar_movies_by_votes
 from reelrank.plans.duckdb_sql import WITH_CATALOG
-from tests.comparing import rows_of, run_sql
+from tests.comparing import assert_matches_sql, rows_of, run_sql
 from tests.samples import at, with_odd_votes, write_tables
 
 
@@ -107,3 +109,13 @@ def test_a_ring_is_found_at_any_hour(spark, tmp_path):
     members = vote_ring_members(spark, write_tables(tmp_path, ratings=everyday + pushes))
     assert rows_of(members, "user_id", "n_pushed_up") == sorted({(row[0], 3) for row in pushes})
     assert members.select("ring_id").distinct().count() == 24
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_nearest_movies_with_dense_users_among_null_and_repeated_votes(spark, tmp_path):
+    dense = [vote(user, n, 1.0 + user * n % 5, 0) for user in (-1, 0, 1) for n in range(15)]
+    others = [vote(user, n, 2.0, 0) for user in range(2, 9) for n in (user, user + 1)]
+    odd = [vote(None, 1, 5.0, 0), vote(1, None, 5.0, 0), vote(1, 1, None, 1), vote(0, 2, 4.0, 1)]
+    no_length = [vote(user, 20, 0.0, 0) for user in range(3)]
+    data_dir = write_tables(tmp_path, ratings=2 * dense + others + odd + no_length)
+    assert_matches_sql(similar_movies_by_votes(spark, data_dir), data_dir, SIMILAR_MOVIES)
